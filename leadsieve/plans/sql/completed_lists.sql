@@ -1,0 +1,45 @@
+-- Every list that is scored by rules, brought to the 20 features. Within a list, rows are keyed by (text_key, number_key).
+WITH lists AS (
+    SELECT 'prospects' AS list, '' AS text_key, row_id AS number_key, * FROM prospect_list
+    UNION ALL BY NAME
+    SELECT 'crm' AS list, lead_id AS text_key, 0 AS number_key, COLUMNS(*)::VARCHAR FROM feature_table
+    UNION ALL BY NAME
+    SELECT 'deals' AS list, deal.id AS text_key, 0 AS number_key, lead_source, role AS owner_role
+    FROM crm_opportunities deal LEFT JOIN crm_users ON crm_users.id = owner_id
+), texts AS (
+    SELECT list, text_key, number_key,
+           regexp_replace(COLUMNS(lambda name: name NOT SIMILAR TO 'list|.*_(key|date)|row_id'),
+                          '^[\s\v\x85\pZ]+|[\s\v\x85\pZ]+$', '', 'g'),
+           try_cast(regexp_extract(COLUMNS('_date$'), '^\d{4}-\d\d-\d\d$') AS DATE)
+    FROM lists
+), numbers AS (
+    SELECT list, text_key, number_key, last_task_created_date, last_task_activity_date,
+           coalesce(nullif(COLUMNS(['status', 'lead_source', 'lead_owner_id', 'owner_role']), ''), 'Unknown'),
+           list_filter([try_cast(regexp_extract(COLUMNS('(count|ratio|velocity|score|clean)$|days'),
+                                                '^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$') AS DOUBLE)],
+                       lambda number: isfinite(number))[1]
+    FROM texts
+), derived AS (
+    SELECT * REPLACE (
+           IF(count(open_task_ratio) OVER own > 0, open_task_ratio,
+              open_task_count / nullif(task_count, 0)) AS open_task_ratio,
+           IF(count(closed_task_ratio) OVER own > 0, closed_task_ratio,
+              closed_task_count / nullif(task_count, 0)) AS closed_task_ratio,
+           IF(count(high_priority_task_ratio) OVER own > 0, high_priority_task_ratio,
+              high_priority_task_count / nullif(task_count, 0)) AS high_priority_task_ratio,
+           IF(count(task_velocity) OVER own > 0, task_velocity,
+              task_count / nullif(coalesce(lead_age_days, 0) + 1, 0)) AS task_velocity,
+           IF(count(high_priority_velocity) OVER own > 0, high_priority_velocity,
+              high_priority_task_count / nullif(coalesce(lead_age_days, 0) + 1, 0)) AS high_priority_velocity,
+           IF(count(task_count_per_owner_day_clean) OVER own > 0, task_count_per_owner_day_clean,
+              task_count / nullif(coalesce(owner_tenure_days, 0) + 1, 0)) AS task_count_per_owner_day_clean,
+           IF(count(days_since_last_task_created) OVER own > 0, days_since_last_task_created,
+              max(last_task_created_date) OVER own - last_task_created_date) AS days_since_last_task_created,
+           IF(count(days_since_last_task_activity) OVER own > 0, days_since_last_task_activity,
+              max(last_task_activity_date) OVER own - last_task_activity_date) AS days_since_last_task_activity)
+    FROM numbers
+    WINDOW own AS (PARTITION BY list)
+)
+SELECT list, text_key, number_key, status, lead_source, lead_owner_id, owner_role,
+       coalesce(COLUMNS('count$|days'), 0), coalesce(COLUMNS('(ratio|velocity|clean|score)$'), 0)
+FROM derived
