@@ -43,7 +43,8 @@ class Logistic:
         fitted = estimator.fit(_vectors(training, vocabulary))
         inputs = _input_terms(training.preprocessing, vocabulary)
         terms = (term._replace(coefficient=weight) for term, weight in zip(inputs, fitted.coefficients.toArray().tolist()))
-        return LinearModel((Term(INTERCEPT, INTERCEPT, None, 1.0, 0.0, 1.0, fitted.intercept), *terms))
+        # In the order of a loaded model, so that both add up their terms alike.
+        return LinearModel(tuple(sorted([Term(INTERCEPT, INTERCEPT, None, 1.0, 0.0, 1.0, fitted.intercept), *terms])))
 
 
 def _vocabulary(preprocessing: Preprocessing) -> dict[str, list[str]]:

@@ -1,6 +1,7 @@
 """What the jobs return, stated plainly in DuckDB SQL. The tests compare each job with its statement.
 
-A file holds one query. It may read the input tables, and the other files under their names.
+A file holds one query. It may read the input tables, and the other files under their names. A first line
+``-- NAME = FILE`` binds a name that the files it reads leave open.
 """
 
 import re
@@ -17,6 +18,9 @@ def with_definitions(query: str) -> str:
     definitions: dict[str, str] = {}
 
     def define_sources(text: str, reader: str) -> None:
+        if binding := re.match(r"-- (\w+) = (\w+)\n", text):
+            define_sources(f"FROM {binding[2]}", reader)
+            definitions[binding[1]] = f"FROM {binding[2]}\n"
         for name in re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", text):
             source = files(__name__) / f"{name}.sql"
             if name != reader and name not in definitions and source.is_file():

@@ -1,3 +1,3 @@
-SELECT row_id, lead_id, completed.* EXCLUDE (list, text_key, number_key)
-FROM completed_lists completed JOIN prospect_list ON row_id = number_key
-WHERE list = 'prospects'
+-- lead_list = prospect_list
+SELECT row_id, lead_id, completed.* EXCLUDE (text_key, number_key)
+FROM completed_list completed JOIN prospect_list USING (number_key)

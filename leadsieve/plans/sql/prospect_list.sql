@@ -1,4 +1,5 @@
-SELECT row_id, IF(COLUMNS(* EXCLUDE row_id) IN (FROM missing_markers), NULL, COLUMNS(* EXCLUDE row_id))
+SELECT row_id, '' AS text_key, row_id AS number_key,
+       IF(COLUMNS(* EXCLUDE row_id) IN (FROM missing_markers), NULL, COLUMNS(* EXCLUDE row_id))
 FROM (SELECT * RENAME (
           leadid AS lead_id, assigned_to AS lead_owner_id, stage AS status, channel AS lead_source,
           sales_role AS owner_role, tasks AS task_count, open_tasks AS open_task_count,

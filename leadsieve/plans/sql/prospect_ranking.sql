@@ -1,3 +1,3 @@
-SELECT row_id, lead_id, name, company, notes, ranking.* EXCLUDE (list, text_key, number_key)
-FROM rule_rankings ranking JOIN prospect_list ON row_id = number_key
-WHERE list = 'prospects'
+-- lead_list = prospect_list
+SELECT row_id, lead_id, name, company, notes, ranking.* EXCLUDE (text_key, number_key)
+FROM rule_ranking ranking JOIN prospect_list USING (number_key)

@@ -1,4 +1,4 @@
--- The rule scorecard, with reasons and rank, within each of the completed lists.
+-- The rule scorecard, with reasons and rank of lead_list.
 WITH with_context AS (
     SELECT * EXCLUDE (lead_owner_id) REPLACE (
            CASE lower(status) WHEN 'qualified' THEN 0.90 WHEN 'working' THEN 0.75 WHEN 'open' THEN 0.65
@@ -8,16 +8,16 @@ WITH with_context AS (
            END::DOUBLE AS lead_source,
            CASE lower(owner_role) WHEN 'ae' THEN 0.88 WHEN 'bdr' THEN 0.72 WHEN 'sdr' THEN 0.68 ELSE 0.55
            END::DOUBLE AS owner_role)
-    FROM completed_lists
+    FROM completed_list
 ), placed AS (
-    SELECT list, text_key, number_key, feature,
-           rank() OVER (PARTITION BY list, feature ORDER BY value)
-               + count(*) OVER (PARTITION BY list, feature ORDER BY value) AS numerator,
-           2 * count(*) OVER (PARTITION BY list, feature) AS denominator,
+    SELECT text_key, number_key, feature,
+           rank() OVER (PARTITION BY feature ORDER BY value)
+               + count(*) OVER (PARTITION BY feature ORDER BY value) AS numerator,
+           2 * count(*) OVER (PARTITION BY feature) AS denominator,
            IF(feature IN ('status', 'lead_source', 'owner_role'), value, numerator / denominator) AS p
-    FROM with_context UNPIVOT (value FOR feature IN (COLUMNS(* EXCLUDE (list, text_key, number_key))))
+    FROM with_context UNPIVOT (value FOR feature IN (COLUMNS(* EXCLUDE (text_key, number_key))))
 ), blocks AS (
-    SELECT list, text_key, number_key,
+    SELECT text_key, number_key,
            max(p) FILTER (feature = 'status') AS status_context_score,
            max(p) FILTER (feature = 'lead_source') AS lead_source_context_score,
            max(p) FILTER (feature = 'owner_role') AS owner_role_context_score,
@@ -28,7 +28,7 @@ WITH with_context AS (
            round(35 * context_score + 30 * urgency_score + 20 * engagement_score + 15 * activity_strength_score, 9)
                AS priority_score
     FROM placed JOIN scorecard_weights USING (feature)
-    GROUP BY list, text_key, number_key
+    GROUP BY text_key, number_key
 ), signals(number, feature, wording) AS (
     VALUES (1, 'days_since_last_task_activity', 'lower days since last task activity'),
            (2, 'days_since_last_task_created', 'lower days since last task created'),
@@ -42,23 +42,23 @@ WITH with_context AS (
            (10, 'lead_source', 'higher lead source context score'),
            (11, 'owner_role', 'higher owner role context score')
 ), reasons AS (
-    SELECT list, text_key, number_key,
+    SELECT text_key, number_key,
            array_agg(wording || ' increased priority'
                      ORDER BY IF(number <= 2, denominator - numerator, numerator) DESC, number) AS reason
     FROM placed JOIN signals USING (feature)
     GROUP BY ALL
 ), ranked AS (
-    SELECT *, (rank() OVER by_score + count(*) OVER by_score) / 2 / count(*) OVER (PARTITION BY list)
+    SELECT *, (rank() OVER by_score + count(*) OVER by_score) / 2 / count(*) OVER ()
                   AS priority_percentile
     FROM blocks
-    WINDOW by_score AS (PARTITION BY list ORDER BY priority_score)
+    WINDOW by_score AS (ORDER BY priority_score)
 )
 SELECT * EXCLUDE (above, up_to, reason),
        reason[1] AS reason_1, reason[2] AS reason_2, reason[3] AS reason_3,
        format('This lead is ranked higher because {}, {}, and {}.', reason_1, reason_2, reason_3) AS xai_summary,
        priority_score / 100 AS model_probability,
-       row_number() OVER (PARTITION BY list ORDER BY priority_score DESC, text_key, number_key) AS rank
-FROM completed_lists
-JOIN ranked USING (list, text_key, number_key)
-JOIN reasons USING (list, text_key, number_key)
+       row_number() OVER (ORDER BY priority_score DESC, text_key, number_key) AS rank
+FROM completed_list
+JOIN ranked USING (text_key, number_key)
+JOIN reasons USING (text_key, number_key)
 JOIN priority_buckets ON 100 * priority_percentile > above AND 100 * priority_percentile <= up_to

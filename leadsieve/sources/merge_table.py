@@ -32,14 +32,15 @@ class MergeTable:
     def __init__(self, spark: SparkSession, folder: str, combine: Callable[[DataFrame], DataFrame]):
         self._spark, self._folder, self._combine = spark, folder, combine
 
-    def merge(self, batch_id: str, changes: DataFrame) -> None:
-        """Add ``changes``, which have one row per key, unless a batch with this id is already in."""
+    def merge(self, batch_id: str, changes: DataFrame) -> bool:
+        """Add ``changes``, which have one row per key. Returns False, doing nothing, if the batch is already in."""
         last = self._last_commit()
         if batch_id in last.batches:
-            return
+            return False
         self._commit(last, parts=[*last.parts, self._write_part(changes)], batches=[*last.batches, batch_id])
         if len(last.parts) >= MAX_PARTS:
             self.compact()
+        return True
 
     def read(self) -> DataFrame:
         """The current rows."""

@@ -51,9 +51,13 @@ def keep_current(totals: DataFrame, keys: Sequence[str], folder: str) -> DataFra
         return summarize(rows, *keys, **{name: f"max_by({name}, _batch)" for name in measures}, _batch="max(_batch)")
 
     table = MergeTable(spark, f"{folder}/table", latest)
-    process_available(
-        totals, folder, lambda changed, batch: table.merge(str(batch), derive(changed, _batch=f"{batch}L")), "update"
-    )
+
+    def merge(changed: DataFrame, batch: int) -> None:
+        if not table.merge(str(batch), derive(changed, _batch=f"{batch}L")):
+            # A repeated batch must be computed all the same, or the stream's state would not advance.
+            changed.write.format("noop").mode("append").save()
+
+    process_available(totals, folder, merge, "update")
     return table.read().drop("_batch") if table.live_parts() else local_table(spark, [], totals.schema.toDDL())
 
 

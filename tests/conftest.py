@@ -15,6 +15,8 @@ def spark() -> SparkSession:
     options = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        # Tests are too short for the optimizing compiler to pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.ui.showConsoleProgress": "false",
         # A zone with daylight saving, on which no result may depend.
         "spark.sql.session.timeZone": "America/New_York",

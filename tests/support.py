@@ -49,6 +49,17 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return _sorted(map(tuple, (frame.selectExpr(*columns) if columns else frame).collect()))
 
 
+def in_three_batches(rows: DataFrame) -> list[DataFrame]:
+    """All rows, dealt out in no particular order."""
+    return [rows.where(f"pmod(xxhash64({', '.join(rows.columns)}), 3) = {batch}") for batch in range(3)]
+
+
+def final_plan(frame: DataFrame) -> str:
+    """The physical plan with which ``frame`` is in fact computed."""
+    frame.collect()
+    return frame._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
 def read_report(folder: Path | str) -> list[dict[str, str]]:
     """The rows of a written CSV report, in file order, read without Spark."""
     csv.field_size_limit(1 << 24)
