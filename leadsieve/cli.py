@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from leadsieve.errors import InputError
 from leadsieve.plans import (
     accounts,
+    arrivals,
     explanations,
     exports,
+    incremental,
     lead_lists,
     modeling,
     preparation,
@@ -27,23 +29,20 @@ from leadsieve.runtime import build_session, checkpoint
 from leadsieve.sources.csv_files import write_csv
 
 JOB_MODULES = (
-    lead_lists, uploads, exports, preparation, accounts, scoring, validation, modeling, explanations, profiling, quality,
+    lead_lists, uploads, exports, preparation, accounts, scoring,
+    validation, modeling, explanations, profiling, quality, incremental, arrivals,
 )
 OPTION_TYPES = {str: str, str | None: str, int: int, float: float, datetime.date: datetime.date.fromisoformat}
 SHOWN_ROWS = 10
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions that take a session and return a table, by command name."""
+    """The jobs of all modules, by command name."""
     return {
         name.replace("_", "-"): function
         for module in JOB_MODULES
         for name, function in vars(module).items()
-        if inspect.isfunction(function)
-        and function.__module__ == module.__name__
-        and not name.startswith("_")
-        and function.__annotations__.get("spark") is SparkSession
-        and function.__annotations__.get("return") is DataFrame
+        if inspect.isfunction(function) and function.__module__ == module.__name__ and _is_job(function)
     }
 
 
@@ -82,6 +81,14 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
+def _is_job(function: Callable) -> bool:
+    """A job is public, needs only a session and text, and returns a table."""
+    signature = inspect.signature(function)
+    needed = {each.annotation for each in signature.parameters.values() if each.default is each.empty}
+    is_public = not function.__name__.startswith("_")
+    return is_public and needed == {SparkSession, str} and signature.return_annotation is DataFrame
+
+
 def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     """Parameters that cannot be written as text, such as classifiers, keep their defaults."""
     option = f"--{parameter.name.replace('_', '-')}"
@@ -90,5 +97,5 @@ def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter
     elif parameter.annotation is bool:
         command.add_argument(option, action="store_true")
     elif parameter.annotation in OPTION_TYPES:
-        shown_default = None if parameter.default is None else "default: %(default)s"
-        command.add_argument(option, type=OPTION_TYPES[parameter.annotation], default=parameter.default, help=shown_default)
+        hint = None if parameter.default is None else "default: %(default)s"
+        command.add_argument(option, type=OPTION_TYPES[parameter.annotation], default=parameter.default, help=hint)

@@ -10,6 +10,11 @@ def ratio(numerator: str, denominator: str) -> str:
     return f"coalesce(try_divide({numerator}, {denominator}), 0D)"
 
 
+def total(number: str) -> str:
+    """An aggregate sum that is 0, not null, without values."""
+    return f"coalesce(sum({number}), 0)"
+
+
 def at_least_zero(number: str) -> str:
     """Negative numbers become 0. Null stays null, which ``greatest`` would not do."""
     return f"IF({number} < 0, 0, {number})"

@@ -1,117 +1,36 @@
-"""A linear model as a table of terms, which carries its own preprocessing: scoring and explaining with it.
-
-A term adds ``coefficient * (x - center) / spread`` to the logit. For a numeric feature x is the lead's value,
-and for a text feature it is 1 where the value is the term's category, else 0. Where the value is null or the
-feature is no column, as with the intercept, x is the term's fill value.
-
-Indicators are never spelled out per lead. All terms of a text feature are folded into one outcome per
-category, so a lead costs one lookup per feature, however many owners the model knows.
-"""
+"""A logistic model as a table of terms, which carries its own preprocessing: scoring and explaining with it."""
 
 import math
-from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from leadsieve.columns import LEAD_ID
 from leadsieve.errors import UnusableModelError
-from leadsieve.functions.expressions import call, derive, literal, one_row_each, project, quoted, record, summarize
-from leadsieve.functions.numeric import sigmoid
+from leadsieve.functions.expressions import call, derive, literal, project, quoted, record, summarize
 from leadsieve.functions.schema import text_columns
-from leadsieve.operators.lookups import lookup_each, slot_name, stack_columns
-from leadsieve.operators.reasons import REASON_COUNT, category_reason, numeric_reason, plain_name, with_reasons
+from leadsieve.models.preprocessing import category_counts
+from leadsieve.models.terms import TERM_SCHEMA, Contributions, Term
+from leadsieve.operators.long_form import slot_name
+from leadsieve.operators.reasons import plain_name, with_reasons
 from leadsieve.runtime import checkpoint_measured
 from leadsieve.sources.tables import local_table, write_table
 
 INTERCEPT = "intercept"
-TERM_SCHEMA = (
-    "term string, feature string, category string, fill_value double, center double, spread double, coefficient double"
-)
 
 # A model is held in memory, as in MLlib. One with more terms than this is refused, never cut down.
 MAX_TERMS = 2_000_000
 
-# Who holds a lead is no reason to call it.
-UNEXPLAINED_FEATURES = ("lead_owner_id",)
-
-REASON_TYPE = "struct<weakness: double, term: string, text: string>"
-OUTCOME_TYPE = f"struct<contribution: double, reasons: array<{REASON_TYPE}>>"
-
-
-class Term(NamedTuple):
-    term: str
-    feature: str
-    category: str | None
-    fill_value: float
-    center: float
-    spread: float
-    coefficient: float
-
-    def at(self, x: float) -> float:
-        """The contribution for an input. A spread of 0 counts as 1."""
-        return self.coefficient * (x - self.center) / (self.spread or 1.0)
-
-    def of_column(self) -> str:
-        """SQL for the contribution of a numeric column."""
-        x = f"coalesce(double({quoted(self.feature)}), {literal(self.fill_value)})"
-        return f"({literal(self.coefficient)} * ({x} - {literal(self.center)}) / {literal(self.spread or 1.0)})"
-
-
-class _Reason(NamedTuple):
-    """Sorts with the largest contribution first."""
-
-    weakness: float
-    term: str
-    text: str
-
+# Importances that agree to this many decimals tie.
+IMPORTANCE_DECIMALS = 9
 
-class _Outcome(NamedTuple):
-    """What all terms of a text feature add up to for one of its values."""
-
-    contribution: float
-    reasons: list[_Reason]
-
-    def sql(self) -> str:
-        reasons = (record(**{field: literal(value) for field, value in each._asdict().items()}) for each in self.reasons)
-        outcome = record(contribution=literal(self.contribution), reasons=call("array", reasons))
-        return f"CAST({outcome} AS {OUTCOME_TYPE})"
-
-
-class _Indicators:
-    """The terms of one text feature."""
-
-    def __init__(self, terms: Sequence[Term]):
-        self._terms = terms
-        self._by_category = _grouped(terms, "category")
-        self._all_off = math.fsum(term.at(0) for term in terms)
-        # A centered indicator contributes while it is off. Setting one category takes at most its own
-        # reasons out of this list, so twice the wanted number is enough.
-        per_category = (_reasons((term, 0) for term in own) for own in self._by_category.values())
-        self._reasons_off = sorted(reason for reasons in per_category for reason in reasons)[: 2 * REASON_COUNT]
-
-    def when_null(self) -> _Outcome:
-        inputs = [(term, term.fill_value) for term in self._terms]
-        return _Outcome(math.fsum(term.at(x) for term, x in inputs), _reasons(inputs))
-
-    def when(self, category: str | None) -> _Outcome:
-        """The outcome for a category; None stands for any that the model does not know."""
-        own = self._by_category[category] if category is not None else []
-        others = [reason for reason in self._reasons_off if all(reason.term != term.term for term in own)]
-        return _Outcome(
-            math.fsum([self._all_off, *(term.at(1) - term.at(0) for term in own)]),
-            sorted(_reasons((term, 1) for term in own) + others)[:REASON_COUNT],
-        )
-
-    def categories(self) -> list[str]:
-        return [category for category in self._by_category if category is not None]
+SHARES_TYPE = "array<struct<feature: string, contribution: double, shapley_value: double>>"
 
 
 @dataclass(frozen=True)
 class LinearModel:
-    """A logistic model."""
+    """``terms`` are added up in the order given."""
 
     terms: tuple[Term, ...]
 
@@ -120,48 +39,46 @@ class LinearModel:
         """Load and check a table of terms."""
         if absent := [field for field in Term._fields if field not in table.columns]:
             raise UnusableModelError(f"The model lacks the columns {', '.join(absent)}")
-        terms = sorted(Term(*row) for row in table.select(*Term._fields).fillna("", "term").limit(MAX_TERMS + 1).collect())
+        terms = [Term(*row) for row in project(table, *Term._fields).limit(MAX_TERMS + 1).collect()]
         if not 0 < len(terms) <= MAX_TERMS:
             raise UnusableModelError(f"A model must have between 1 and {MAX_TERMS} terms")
         for term in terms:
             numbers = (term.fill_value, term.center, term.spread, term.coefficient)
-            if term.feature is None or not all(number is not None and math.isfinite(number) for number in numbers):
+            if None in (term.term, term.feature, *numbers) or not all(map(math.isfinite, numbers)):
                 raise UnusableModelError(f"The model's term {term.term!r} is incomplete")
-        return cls(tuple(terms))
-
-    def to_table(self, spark: SparkSession) -> DataFrame:
-        return local_table(spark, self.terms, TERM_SCHEMA)
+        return cls(tuple(sorted(terms, key=lambda term: term.term)))
 
     def save(self, spark: SparkSession, path: str) -> None:
-        write_table(self.to_table(spark).coalesce(1), path)
+        """Replace the model at ``path``."""
+        write_table(local_table(spark, self.terms, TERM_SCHEMA).coalesce(1), path)
+
+    def weights(self) -> dict[str, float]:
+        """The signed coefficient of every term but the intercept."""
+        return {term.term: term.coefficient for term in self.terms if term.term != INTERCEPT}
 
     def predict(self, rows: DataFrame, row_key: Sequence[str] = (LEAD_ID,)) -> DataFrame:
         """Add ``logit`` and ``probability``."""
-        applied = _Applied(self.terms, rows, row_key)
-        return applied.with_prediction().drop(*applied.working_columns)
+        return Contributions(self.terms, rows, row_key).predicted()
 
     def explain(self, rows: DataFrame) -> DataFrame:
-        """As :meth:`predict`, with the three largest signed contributions as reasons."""
-        applied = _Applied(self.terms, rows, [LEAD_ID])
-        strongest = f"slice(sort_array({applied.reasons()}), 1, {REASON_COUNT}).text"
-        return with_reasons(applied.with_prediction(), strongest).drop(*applied.working_columns)
+        """As :meth:`predict`, with three reasons and a summary."""
+        contributions = Contributions(self.terms, rows, [LEAD_ID])
+        return with_reasons(contributions.predicted(_reasons=contributions.strongest_reasons()))
 
     def shapley_values(self, rows: DataFrame) -> DataFrame:
         """Per lead and feature, its contribution and how far that is from the mean over ``rows``."""
-        applied = _Applied(self.terms, rows, [LEAD_ID])
-        features = [feature for feature in applied.contributions if feature != INTERCEPT]
-        columns = {f"_share_{index}": feature for index, feature in enumerate(features)}
-        shares, means = checkpoint_measured(
-            project(applied.rows, LEAD_ID, **{column: applied.contributions[name] for column, name in columns.items()}),
-            leads="count(*)",
-            **{column: f"avg({column})" for column in columns},
+        contributions = Contributions(self.terms, rows, [LEAD_ID])
+        columns = {feature: f"_share_{index}" for index, feature in enumerate(contributions.by_feature)}
+        wide, means = checkpoint_measured(
+            project(contributions.rows, LEAD_ID, **dict(zip(columns.values(), contributions.by_feature.values()))),
+            **{column: f"avg({column})" for column in columns.values()},
         )
-        values = (
-            record(feature=literal(name), contribution=column, shapley_value=f"{column} - {literal(means[column])}")
-            for column, name in columns.items()
+        shares = (
+            record(feature=literal(feature), contribution=column, shapley_value=f"{column} - {literal(means[column])}")
+            for feature, column in columns.items()
+            if feature != INTERCEPT
         )
-        typed = f"CAST({call('array', values)} AS array<struct<feature: string, contribution: double, shapley_value: double>>)"
-        return shares.selectExpr(LEAD_ID, f"inline({typed})")
+        return wide.selectExpr(LEAD_ID, f"inline(CAST({call('array', shares)} AS {SHARES_TYPE}))")
 
     def importance(self, rows: DataFrame) -> DataFrame:
         """Per term but the intercept, its mean absolute contribution over all of ``rows``, which should be stored.
@@ -169,102 +86,41 @@ class LinearModel:
         An indicator has only three contributions (set, not set, null), so counting each category is enough.
         """
         terms = [term for term in self.terms if term.term != INTERCEPT]
-        texts = [name for name in text_columns(rows) if any(term.feature == name for term in terms)]
-        numeric = [term for term in terms if term.feature in rows.columns and term.feature not in texts]
-        totals = summarize(
-            rows,
-            leads="greatest(count(*), 1)",
-            nulls=call("array", (f"count_if({quoted(name)} IS NULL)" for name in texts)),
-            means=call("array", (f"avg(abs({term.of_column()}))" for term in numeric)),
-        ).first()
-        nulls, means = dict(zip(texts, totals.nulls, strict=True)), dict(zip(numeric, totals.means, strict=True))
-
-        def while_unset(term: Term) -> float | None:
-            if term in means:
-                return means[term]
-            filled = nulls.get(term.feature, totals.leads) / totals.leads
-            return filled * abs(term.at(term.fill_value)) + (1 - filled) * abs(term.at(0))
-
+        texts = sorted({term.feature for term in terms}.intersection(text_columns(rows)))
+        leads, while_unset = _means_while_unset(terms, rows, texts)
         per_term = local_table(
             rows.sparkSession,
-            [(*term[:3], plain_name(term.feature), while_unset(term), abs(term.at(1)) - abs(term.at(0))) for term in terms],
-            "term string, feature string, category string, friendly_feature string, unset double, gain double",
+            [
+                (term.term, term.feature, term.category, plain_name(term.feature), mean, term.at(1), term.at(0))
+                for term, mean in zip(terms, while_unset, strict=True)
+            ],
+            "term string, feature string, value string, friendly_feature string, mean double, set double, unset double",
         )
-        stacked = stack_columns(rows, [*map(quoted, texts), "string(NULL)"]).where("value IS NOT NULL")
-        counts = project(summarize(stacked, "slot", "value", n="count(*)"), "n", feature=slot_name([*texts, ""]), category="value")
-        return project(
-            per_term.join(counts, ["feature", "category"], "left"),
+        counts = derive(category_counts(rows, texts), feature=slot_name(texts))
+        means = project(
+            per_term.join(counts, ["feature", "value"], "left"),
             "term",
             "friendly_feature",
-            mean_abs_contribution=f"unset + gain * coalesce(n, 0) / {totals.leads}",
-        ).selectExpr("*", "row_number() OVER (ORDER BY round(mean_abs_contribution, 9) DESC, term) AS place")
-
-    def weights(self) -> dict[str, float]:
-        """The signed coefficient of every term but the intercept."""
-        return {term.term: term.coefficient for term in self.terms if term.term != INTERCEPT}
-
-
-class _Applied:
-    """A model's terms matched to the columns of one table."""
-
-    def __init__(self, terms: Iterable[Term], rows: DataFrame, row_key: Sequence[str]):
-        by_feature = _grouped(terms, "feature")
-        indicators = {name: _Indicators(by_feature[name]) for name in text_columns(rows) if name in by_feature}
-        self._outcomes = {name: f"_outcome_{slot}" for slot, name in enumerate(indicators)}
-        self._numeric = [term for term in terms if term.feature in rows.columns and term.feature not in indicators]
-        self.working_columns = list(self._outcomes.values())
-        self.rows = self._with_outcomes(rows, indicators, row_key) if indicators else rows
-        self.contributions = {}
-        for feature, own in by_feature.items():
-            if feature in indicators:
-                self.contributions[feature] = f"{self._outcomes[feature]}.contribution"
-            elif feature in rows.columns:
-                self.contributions[feature] = " + ".join(term.of_column() for term in own)
-            else:
-                self.contributions[feature] = literal(math.fsum(term.at(term.fill_value) for term in own))
-
-    def with_prediction(self) -> DataFrame:
-        return derive(derive(self.rows, logit=" + ".join(self.contributions.values())), probability=sigmoid("logit"))
-
-    def reasons(self) -> str:
-        """SQL for the array of all reasons that a lead could be given."""
-        numeric = (
-            record(
-                weakness=f"-{term.of_column()}",
-                term=literal(term.term),
-                text=call("IF", [f"{term.of_column()} >= 0", *(literal(numeric_reason(term.feature, up)) for up in (True, False))]),
-            )
-            for term in self._numeric
-        )
-        worded = (f"{outcome}.reasons" for name, outcome in self._outcomes.items() if name not in UNEXPLAINED_FEATURES)
-        return call("concat", [f"CAST({call('array', numeric)} AS array<{REASON_TYPE}>)", *worded])
-
-    def _with_outcomes(self, rows: DataFrame, indicators: dict[str, _Indicators], row_key: Sequence[str]) -> DataFrame:
-        known = local_table(
-            rows.sparkSession,
-            [(slot, value, own.when(value)) for slot, own in enumerate(indicators.values()) for value in own.categories()],
-            f"slot int, value string, result {OUTCOME_TYPE}",
+            mean_abs_contribution=f"mean + (abs(set) - abs(unset)) * coalesce(n, 0) / {leads}",
         )
-        found = lookup_each(rows, known, {column: quoted(name) for name, column in self._outcomes.items()}, row_key)
-        otherwise = {
-            column: f"IF({quoted(name)} IS NULL, {indicators[name].when_null().sql()}, {indicators[name].when(None).sql()})"
-            for name, column in self._outcomes.items()
-        }
-        return derive(found, **{column: f"coalesce({column}, {sql})" for column, sql in otherwise.items()})
-
-
-def _grouped(terms: Iterable[Term], field: str) -> dict[str | None, list[Term]]:
-    groups = defaultdict(list)
-    for term in terms:
-        groups[getattr(term, field)].append(term)
-    return dict(groups)
-
-
-def _reasons(inputs: Iterable[tuple[Term, float]]) -> list[_Reason]:
-    """The strongest of the indicators that raise the score at the given inputs."""
-    raising = (
-        _Reason(-term.at(x), term.term, category_reason(term.feature, term.category or ""))
-        for term, x in inputs
-        if term.at(x) > 0
-    )
-    return sorted(raising)[:REASON_COUNT]
+        order = f"round(mean_abs_contribution, {IMPORTANCE_DECIMALS}) DESC, term"
+        return derive(means, place=f"row_number() OVER (ORDER BY {order})")
+
+
+def _means_while_unset(terms: Sequence[Term], rows: DataFrame, texts: Sequence[str]) -> tuple[int, list[float | None]]:
+    """The number of leads, and each term's mean absolute contribution if no lead had any term's category."""
+    numbers = set(rows.columns).difference(texts)
+    numeric = [term for term in terms if term.feature in numbers]
+    totals = summarize(
+        rows,
+        leads="greatest(count(*), 1)",
+        nulls=call("array", (f"count_if({quoted(name)} IS NULL)" for name in texts)),
+        means=call("array", (f"avg(abs({term.of_column()}))" for term in numeric)),
+    ).first()
+    nulls, means = dict(zip(texts, totals.nulls, strict=True)), dict(zip(numeric, totals.means, strict=True))
+
+    def mean(term: Term) -> float:
+        filled = nulls.get(term.feature, totals.leads) / totals.leads
+        return filled * abs(term.at(term.fill_value)) + (1 - filled) * abs(term.at(0))
+
+    return totals.leads, [means[term] if term in means else mean(term) for term in terms]

@@ -1,6 +1,6 @@
 """Logistic regression on standardized numbers and sparse category indicators, fitted by MLlib."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame
 from leadsieve.columns import LABEL, LEAD_ID
 from leadsieve.errors import UnusableModelError
 from leadsieve.functions.expressions import derive
-from leadsieve.models.linear import INTERCEPT, MAX_TERMS, LinearModel, Term
+from leadsieve.models.linear import INTERCEPT, MAX_TERMS, LinearModel
 from leadsieve.models.preprocessing import Preprocessing, category_term, number_term
-from leadsieve.models.training_set import BALANCED_WEIGHT, TrainingSet
+from leadsieve.models.terms import Term
+from leadsieve.models.training_set import BALANCED_WEIGHT, VECTOR, TrainingSet
 from leadsieve.operators.lookups import lookup_each
-from leadsieve.runtime import checkpoint
 from leadsieve.sources.tables import local_table
 
 # Counts that add up to each other, and full sets of indicators, leave directions in which only the penalty
@@ -22,6 +22,8 @@ from leadsieve.sources.tables import local_table
 LOSS_TOLERANCE = 1e-3
 FINEST_TOLERANCE = 1e-12
 
+MIN_ROWS_PER_TASK = 50_000
+
 
 @dataclass(frozen=True)
 class Logistic:
@@ -33,6 +35,7 @@ class Logistic:
     def fit(self, training: TrainingSet) -> LinearModel:
         vocabulary = _vocabulary(training.preprocessing)
         estimator = LogisticRegression(
+            featuresCol=VECTOR,
             labelCol=LABEL,
             regParam=1 / training.size,
             standardization=False,
@@ -40,11 +43,12 @@ class Logistic:
             tol=max(LOSS_TOLERANCE / training.size, FINEST_TOLERANCE),
             **({"weightCol": BALANCED_WEIGHT} if self.balanced else {}),
         )
-        fitted = estimator.fit(_vectors(training, vocabulary))
-        inputs = _input_terms(training.preprocessing, vocabulary)
-        terms = (term._replace(coefficient=weight) for term, weight in zip(inputs, fitted.coefficients.toArray().tolist()))
+        fitted = estimator.fit(training.lay_out(_with_vectors(training, vocabulary), MIN_ROWS_PER_TASK))
+        inputs = zip(_input_terms(training.preprocessing, vocabulary), fitted.coefficients.toArray(), strict=True)
+        terms = [term._replace(coefficient=float(coefficient)) for term, coefficient in inputs]
+        terms.append(Term(INTERCEPT, INTERCEPT, fill_value=1.0, coefficient=fitted.intercept))
         # In the order of a loaded model, so that both add up their terms alike.
-        return LinearModel(tuple(sorted([Term(INTERCEPT, INTERCEPT, None, 1.0, 0.0, 1.0, fitted.intercept), *terms])))
+        return LinearModel(tuple(sorted(terms)))
 
 
 def _vocabulary(preprocessing: Preprocessing) -> dict[str, list[str]]:
@@ -58,22 +62,18 @@ def _vocabulary(preprocessing: Preprocessing) -> dict[str, list[str]]:
     return vocabulary
 
 
-def _input_terms(preprocessing: Preprocessing, vocabulary: Mapping[str, Sequence[str]]) -> list[Term]:
+def _input_terms(preprocessing: Preprocessing, vocabulary: Mapping[str, Sequence[str]]) -> Iterator[Term]:
     """One term per entry of the input vector, still without its coefficient."""
-    learned = preprocessing.statistics
-    numbers = [
-        Term(number_term(name), name, None, learned[name].fill_number, learned[name].center, learned[name].spread, 0.0)
-        for name in preprocessing.features.numbers
-    ]
-    indicators = [
-        Term(category_term(name, category), name, category, float(category == learned[name].fill_category), 0.0, 1.0, 0.0)
-        for name, categories in vocabulary.items()
-        for category in categories
-    ]
-    return numbers + indicators
+    for name in preprocessing.features.numbers:
+        learned = preprocessing.statistics[name]
+        yield Term(number_term(name), name, None, learned.fill_number, learned.center, learned.spread)
+    for name, categories in vocabulary.items():
+        commonest = preprocessing.statistics[name].fill_category
+        for category in categories:
+            yield Term(category_term(name, category), name, category, fill_value=float(category == commonest))
 
 
-def _vectors(training: TrainingSet, vocabulary: Mapping[str, Sequence[str]]) -> DataFrame:
+def _with_vectors(training: TrainingSet, vocabulary: Mapping[str, Sequence[str]]) -> DataFrame:
     numbers = training.preprocessing.features.numbers
     rows = derive(training.rows, **{name: training.preprocessing.standardized(name) for name in numbers})
     indicators = [f"_{name}_indicators" for name in vocabulary]
@@ -86,5 +86,4 @@ def _vectors(training: TrainingSet, vocabulary: Mapping[str, Sequence[str]]) ->
         indexes = {f"_{name}_index": name for name in vocabulary}
         rows = lookup_each(rows, positions, indexes, [LEAD_ID])
         rows = OneHotEncoder(inputCols=list(indexes), outputCols=indicators, dropLast=False).fit(rows).transform(rows)
-    assembled = VectorAssembler(inputCols=[*numbers, *indicators], outputCol="features").transform(rows)
-    return checkpoint(assembled.select(LABEL, BALANCED_WEIGHT, "features"))
+    return VectorAssembler(inputCols=[*numbers, *indicators], outputCol=VECTOR).transform(rows)

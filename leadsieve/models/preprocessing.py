@@ -13,8 +13,9 @@ from leadsieve.columns import CATEGORY_FEATURES, LEAD_ID, NUMERIC_FEATURES
 from leadsieve.functions.expressions import derive, literal, one_row_each, project, record, summarize
 from leadsieve.functions.numeric import ratio
 from leadsieve.operators.cleaning import union_all
-from leadsieve.operators.distributions import Distribution, column_slots
-from leadsieve.operators.lookups import lookup_each, stack_columns
+from leadsieve.operators.distributions import Distribution
+from leadsieve.operators.long_form import all_slots, stack_texts
+from leadsieve.operators.lookups import lookup_each
 
 Fills = Mapping[str, float | str | None]
 
@@ -35,14 +36,9 @@ def category_term(feature: str, category: str = "") -> str:
     return f"cat__{feature}_{category}"
 
 
-def filled(rows: DataFrame, fills: Fills) -> DataFrame:
-    """Replace the nulls of each column by its fill value."""
-    return derive(rows, **{feature: f"coalesce({feature}, {literal(fill)})" for feature, fill in fills.items()})
-
-
 def category_counts(train: DataFrame, categories: Sequence[str]) -> DataFrame:
     """(slot, value, n) per category column and non-null value."""
-    return summarize(stack_columns(train, categories).where("value IS NOT NULL"), "slot", "value", n="count(*)")
+    return summarize(stack_texts(train, categories).where("value IS NOT NULL"), "slot", "value", n="count(*)")
 
 
 def preprocessing_statistics(train: DataFrame, features: FeatureSet, size: int) -> DataFrame:
@@ -63,7 +59,7 @@ def preprocessing_statistics(train: DataFrame, features: FeatureSet, size: int)
         category_counts(train, features.categories), "slot", fill="min_by(value, struct(-n, value))", size="count(*)"
     )
     categories = project(
-        column_slots(train.sparkSession, features.categories).join(commonest, "slot", "left"),
+        all_slots(train.sparkSession, features.categories).join(commonest, "slot", "left"),
         feature="column_name",
         fill_category="fill",
         category_count="coalesce(size, 0)",
@@ -91,6 +87,10 @@ class Preprocessing:
             **{feature: self.statistics[feature].fill_category for feature in self.features.categories},
         }
 
+    def fill(self, rows: DataFrame) -> DataFrame:
+        """Replace the nulls of each feature by its fill value."""
+        return derive(rows, **{name: f"coalesce({name}, {literal(fill)})" for name, fill in self.fills.items()})
+
     def standardized(self, feature: str) -> str:
         """SQL for a filled number on the model's scale."""
         learned = self.statistics[feature]
@@ -99,7 +99,7 @@ class Preprocessing:
     def encode(self, rows: DataFrame) -> DataFrame:
         """The sparse model input, as (lead_id, term, value). A category that training never saw has no row."""
         seen = {f"_{feature}_seen": feature for feature in self.features.categories}
-        marked = lookup_each(filled(rows, self.fills), derive(self.categories, result="1D"), seen, [LEAD_ID])
+        marked = lookup_each(self.fill(rows), derive(self.categories, result="1D"), seen, [LEAD_ID])
         terms = [
             *(record(term=literal(number_term(name)), value=self.standardized(name)) for name in self.features.numbers),
             *(record(term=f"{literal(category_term(name))} || {name}", value=mark) for mark, name in seen.items()),

@@ -6,7 +6,7 @@ and the Shapley values of a product are integrals of polynomials, which Gauss qu
 """
 
 import math
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from leadsieve.columns import LEAD_ID
 from leadsieve.functions.expressions import literal, project
 from leadsieve.models.trees import INPUTS, Ensemble, TreeModel
-from leadsieve.operators.lookups import slot_name
+from leadsieve.operators.long_form import slot_name
 from leadsieve.runtime import scratch_folder
 
 # Leads are taken in blocks with about this many path steps in all, which keeps the arrays in the cache.
@@ -33,21 +33,25 @@ class _Step(NamedTuple):
     share: float = 1.0
 
 
+class _Leaf(NamedTuple):
+    """A leaf's part of the ensemble's output, and its path by input."""
+
+    output: float
+    path: Mapping[int, _Step]
+
+
 def tree_shapley_values(model: TreeModel, rows: DataFrame) -> DataFrame:
     """One row per lead and input. A lead's values and ``base_value`` add up to its ``model_output``.
 
     That output is the probability for a forest and the logit for boosted trees.
     """
     spark = rows.sparkSession
-    leaves = list(_leaves(spark, model.ensemble))
-    depth = max(1, *(len(path) for _, path in leaves))
-    # Shorter paths are padded with a step that every lead takes, which changes nothing.
-    padded = [[*((slot, *step) for slot, step in path.items()), *[(0, *_Step())] * (depth - len(path))] for _, path in leaves]
-    outputs, steps = np.array([output for output, _ in leaves]), np.array(padded).transpose(2, 1, 0).copy()
+    outputs, steps = _as_arrays(list(_leaves(spark, model.ensemble)))
     base_value = float(outputs @ steps[-1].prod(axis=0))
     # The number and depth of the trees bound the broadcast.
     explain = _explainer(spark.sparkContext.broadcast((outputs, steps)), len(model.inputs.names))
-    shares = model.inputs.apply(rows).select(LEAD_ID, INPUTS).mapInArrow(explain, f"{LEAD_ID} string, shares array<double>")
+    inputs = model.inputs.apply(rows).select(LEAD_ID, INPUTS)
+    shares = inputs.mapInArrow(explain, f"{LEAD_ID} string, shares array<double>")
     total = f"aggregate(shares, {literal(base_value)}, (total, share) -> total + share) AS model_output"
     return project(
         shares.selectExpr("*", total).selectExpr("*", "posexplode(shares) AS (slot, share)"),
@@ -59,8 +63,8 @@ def tree_shapley_values(model: TreeModel, rows: DataFrame) -> DataFrame:
     )
 
 
-def _leaves(spark: SparkSession, ensemble: Ensemble) -> Iterator[tuple[float, Mapping[int, _Step]]]:
-    """Each leaf's part of the output, and its path. MLlib shows a tree's nodes only in its saved form."""
+def _leaves(spark: SparkSession, ensemble: Ensemble) -> Iterator[_Leaf]:
+    """The leaves of all trees. MLlib shows a tree's nodes only in its saved form."""
     folder = scratch_folder(spark, "ensemble")
     ensemble.save(folder)
     nodes = {(row.treeID, row.nodeData.id): row.nodeData for row in spark.read.parquet(f"{folder}/data").collect()}
@@ -69,10 +73,13 @@ def _leaves(spark: SparkSession, ensemble: Ensemble) -> Iterator[tuple[float, Ma
     def cover(node: Row) -> float:
         return node.impurityStats[0] if boosted else sum(node.impurityStats)
 
-    def descend(tree: int, node: Row, path: dict[int, _Step]) -> Iterator[tuple[float, dict[int, _Step]]]:
+    def output(tree: int, leaf: Row) -> float:
+        # MLlib's boosted margin is half a logit.
+        return 2 * weights[tree] * leaf.prediction if boosted else leaf.impurityStats[1] / cover(leaf) / len(weights)
+
+    def descend(tree: int, node: Row, path: Mapping[int, _Step]) -> Iterator[_Leaf]:
         if node.leftChild < 0:
-            # MLlib's boosted margin is half a logit.
-            yield 2 * weights[tree] * node.prediction if boosted else node.impurityStats[1] / cover(node) / len(weights), path
+            yield _Leaf(output(tree, node), path)
             return
         slot, threshold = node.split.featureIndex, node.split.leftCategoriesOrThreshold[0]
         step = path.get(slot, _Step())
@@ -87,6 +94,19 @@ def _leaves(spark: SparkSession, ensemble: Ensemble) -> Iterator[tuple[float, Ma
         yield from descend(tree, nodes[tree, 0], {})
 
 
+def _as_arrays(leaves: Sequence[_Leaf]) -> tuple[np.ndarray, np.ndarray]:
+    """The outputs, and (input, above, at_most, share), each by step and leaf.
+
+    Shorter paths are padded with a step that every lead takes, which changes nothing.
+    """
+    depth = max(1, *(len(leaf.path) for leaf in leaves))
+    steps = np.full((len(leaves), depth, 4), (0, *_Step()))
+    for number, leaf in enumerate(leaves):
+        for place, (slot, step) in enumerate(leaf.path.items()):
+            steps[number, place] = (slot, *step)
+    return np.array([leaf.output for leaf in leaves]), steps.T.copy()
+
+
 def _explainer(leaves: Broadcast, width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """The function that a task runs. It is self-contained, so executors need not have this package."""
 

@@ -7,22 +7,21 @@ from pyspark.sql import DataFrame
 
 from leadsieve.columns import LABEL, LEAD_ID
 from leadsieve.errors import UnusableModelError
-from leadsieve.functions.expressions import derive, literal, project
+from leadsieve.functions.expressions import derive, project, summarize
 from leadsieve.functions.schema import require_columns
-from leadsieve.models.preprocessing import FeatureSet, Preprocessing, filled
-from leadsieve.runtime import checkpoint_measured
+from leadsieve.models.preprocessing import FeatureSet, Preprocessing
+from leadsieve.runtime import checkpoint
 
 # Gives both labels the same total weight.
 BALANCED_WEIGHT = "balanced_weight"
+VECTOR = "_vector"
 
-# Training makes hundreds of passes, so a task must have enough rows to be worth starting each time.
-MIN_ROWS_PER_TASK = 10_000
-MAX_ROWS_PER_TASK = 1_000_000
+MAX_ROWS_PER_TASK = 500_000
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """``rows`` are stored and have their gaps filled."""
+    """``rows`` have their gaps filled and a balanced weight."""
 
     rows: DataFrame
     size: int
@@ -30,18 +29,23 @@ class TrainingSet:
 
     @classmethod
     def of(cls, train: DataFrame, features: FeatureSet) -> "TrainingSet":
-        """Prepare a stored table with ``label``. Its rows are laid out by id, so seeded sampling can be repeated."""
+        """Prepare a stored table with ``label``."""
         inputs = (LEAD_ID, LABEL, *features.numbers, *features.categories)
-        size = require_columns(train, inputs, "The training table").count()
-        cores = train.sparkSession.sparkContext.defaultParallelism
-        tasks = max(min(size // MIN_ROWS_PER_TASK, cores), math.ceil(size / MAX_ROWS_PER_TASK), 1)
-        rows, measured = checkpoint_measured(
-            project(train, *inputs).repartition(tasks, LEAD_ID).sortWithinPartitions(LEAD_ID),
-            positives=f"count_if({LABEL} = 1)",
-        )
-        if measured["positives"] in (0, size):
+        rows = project(require_columns(train, inputs, "The training table"), *inputs)
+        size, positives = summarize(rows, size="count(*)", positives=f"count_if({LABEL} = 1)").first()
+        if positives in (0, size):
             raise UnusableModelError("Training needs both converted and unconverted leads")
-        weights = [literal(size / (2 * count)) for count in (measured["positives"], size - measured["positives"])]
         preprocessing = Preprocessing.fit(rows, features, size)
-        weighted = derive(filled(rows, preprocessing.fills), **{BALANCED_WEIGHT: f"IF({LABEL} = 1, {', '.join(weights)})"})
-        return cls(weighted, size, preprocessing)
+        weight = f"{size} / 2 / IF({LABEL} = 1, {positives}, {size - positives})"
+        return cls(derive(preprocessing.fill(rows), **{BALANCED_WEIGHT: weight}), size, preprocessing)
+
+    def lay_out(self, with_vectors: DataFrame, min_rows_per_task: int) -> DataFrame:
+        """Store these leads' label, weight and vector for the many passes of a fit.
+
+        A task must have enough rows to be worth starting in every pass. Rows are placed and ordered by id, so
+        that seeded sampling gives the same model each time.
+        """
+        cores = with_vectors.sparkSession.sparkContext.defaultParallelism
+        tasks = max(min(self.size // min_rows_per_task, cores), math.ceil(self.size / MAX_ROWS_PER_TASK))
+        ordered = with_vectors.repartition(tasks, LEAD_ID).sortWithinPartitions(LEAD_ID)
+        return checkpoint(ordered.select(LABEL, BALANCED_WEIGHT, VECTOR))

@@ -4,10 +4,10 @@ A category enters a tree as its smoothed training conversion rate. That keeps on
 indicators would cost every pass one input per owner.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.ml import Estimator
 from pyspark.ml.classification import (
     GBTClassificationModel,
     GBTClassifier,
@@ -22,10 +22,9 @@ from leadsieve.columns import LABEL, LEAD_ID
 from leadsieve.functions.expressions import call, derive, literal
 from leadsieve.functions.schema import require_columns
 from leadsieve.models.preprocessing import FeatureSet, Fills, number_term
-from leadsieve.models.training_set import BALANCED_WEIGHT, TrainingSet
+from leadsieve.models.training_set import BALANCED_WEIGHT, VECTOR, TrainingSet
 from leadsieve.operators.encodings import TargetEncoding
 from leadsieve.operators.splitting import SEED
-from leadsieve.runtime import checkpoint
 from leadsieve.sources import files
 from leadsieve.sources.tables import read_table, write_table
 
@@ -33,10 +32,11 @@ Ensemble = RandomForestClassificationModel | GBTClassificationModel
 ENSEMBLES = {kind.__name__: kind for kind in (RandomForestClassificationModel, GBTClassificationModel)}
 
 INPUTS = "_inputs"
-MLLIB_COLUMNS = {"labelCol": LABEL, "featuresCol": "_vector", "predictionCol": "_prediction"}
+OUTPUTS = {"rawPredictionCol": "_votes", "probabilityCol": "_chances", "predictionCol": "_prediction"}
 
-# A smaller leaf would only learn the noise of single leads.
-MIN_LEAF_SIZE = 20
+# A conversion rate over fewer leads than this is mostly noise. Small training sets get leaves in proportion.
+MIN_LEAF_SIZE = 100
+MIN_LEAF_SHARE = 0.025
 
 
 @dataclass(frozen=True)
@@ -50,7 +50,8 @@ class TreeInputs:
     @classmethod
     def fit(cls, training: TrainingSet) -> "TreeInputs":
         features = training.preprocessing.features
-        return cls(features, training.preprocessing.fills, TargetEncoding.fit(training.rows, features.categories, LABEL))
+        encoding = TargetEncoding.fit(training.rows, features.categories, LABEL)
+        return cls(features, training.preprocessing.fills, encoding)
 
     @property
     def names(self) -> list[str]:
@@ -64,7 +65,7 @@ class TreeInputs:
         encoded = self.encoding.apply(rows, rates, row_key, [values[name] for name in self.features.categories])
         numbers = (f"double({values[name]})" for name in self.features.numbers)
         arrays = derive(encoded, **{INPUTS: call("array", [*numbers, *rates])}).drop(*rates)
-        return arrays.withColumn(MLLIB_COLUMNS["featuresCol"], array_to_vector(F.col(INPUTS)))
+        return arrays.withColumn(VECTOR, array_to_vector(F.col(INPUTS)))
 
 
 @dataclass(frozen=True)
@@ -76,10 +77,10 @@ class TreeModel:
 
     def predict(self, rows: DataFrame, row_key: Sequence[str] = (LEAD_ID,)) -> DataFrame:
         """Add ``probability``."""
-        outputs = {self.ensemble.rawPredictionCol: "_votes", self.ensemble.probabilityCol: "_chances"}
+        outputs = {self.ensemble.getParam(name): column for name, column in OUTPUTS.items()}
         predicted = self.ensemble.transform(self.inputs.apply(rows, row_key), outputs)
-        working = (INPUTS, MLLIB_COLUMNS["featuresCol"], MLLIB_COLUMNS["predictionCol"], *outputs.values())
-        return predicted.withColumn("probability", vector_to_array(F.col("_chances"))[1]).drop(*working)
+        chances = vector_to_array(F.col(OUTPUTS["probabilityCol"]))
+        return predicted.withColumn("probability", chances[1]).drop(INPUTS, VECTOR, *OUTPUTS.values())
 
     def weights(self) -> dict[str, float]:
         """Each input's share of the impurity that the splits remove."""
@@ -123,12 +124,11 @@ class Forest:
             numTrees=self.trees,
             maxDepth=self.depth,
             featureSubsetStrategy="sqrt",
-            minInstancesPerNode=MIN_LEAF_SIZE,
             seed=self.seed,
             **({"weightCol": BALANCED_WEIGHT} if self.balanced else {}),
-            **MLLIB_COLUMNS,
         )
-        return _fit(estimator, training)
+        # A forest makes few passes, each for all of its trees.
+        return _fit(estimator, training, min_rows_per_task=2_000)
 
 
 @dataclass(frozen=True)
@@ -148,14 +148,13 @@ class Boosting:
             stepSize=self.learning_rate,
             subsamplingRate=self.sample,
             featureSubsetStrategy=str(self.sample) if self.sample < 1 else "all",
-            minInstancesPerNode=MIN_LEAF_SIZE,
             seed=self.seed,
-            **MLLIB_COLUMNS,
         )
-        return _fit(estimator, training)
+        return _fit(estimator, training, min_rows_per_task=10_000)
 
 
-def _fit(estimator: Estimator, training: TrainingSet) -> TreeModel:
+def _fit(estimator: RandomForestClassifier | GBTClassifier, training: TrainingSet, min_rows_per_task: int) -> TreeModel:
     inputs = TreeInputs.fit(training)
-    vectors = checkpoint(inputs.apply(training.rows).select(LABEL, BALANCED_WEIGHT, MLLIB_COLUMNS["featuresCol"]))
-    return TreeModel(inputs, estimator.fit(vectors))
+    leaf_size = min(MIN_LEAF_SIZE, math.ceil(MIN_LEAF_SHARE * training.size))
+    estimator.setParams(featuresCol=VECTOR, labelCol=LABEL, minInstancesPerNode=leaf_size)
+    return TreeModel(inputs, estimator.fit(training.lay_out(inputs.apply(training.rows), min_rows_per_task)))

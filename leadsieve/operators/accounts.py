@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame
 
 from leadsieve.columns import CONVERTED, DAY_COUNTS, LEAD_ID, TASK_COUNTS
 from leadsieve.functions.expressions import derive, literal, project, summarize
-from leadsieve.functions.numeric import days_between
+from leadsieve.functions.numeric import days_between, total
 from leadsieve.functions.parsing import is_true, to_date
 from leadsieve.functions.text import company_key
 from leadsieve.operators.cleaning import harmonize, union_all, without_copies
-from leadsieve.operators.lookups import lookup, stack_columns
+from leadsieve.operators.long_form import stack_texts
+from leadsieve.operators.lookups import lookup
 from leadsieve.runtime import checkpoint
 from leadsieve.sources.schemas import ACCOUNTS
 
@@ -33,7 +34,7 @@ def contact_rollup(contacts: DataFrame) -> DataFrame:
     Values are counted first and compared second. ``mode`` would hold all of an account's values in one task.
     """
     facts = derive(contacts.where("account_id IS NOT NULL"), main=is_true("is_primary"), day=to_date("created_date"))
-    stacked = stack_columns(facts, ["lead_source", "department", "title"], "account_id", "main", "day")
+    stacked = stack_texts(facts, ["lead_source", "department", "title"], "account_id", "main", "day")
     is_source, is_department, is_title = (f"slot = {slot}" for slot in range(3))
     per_value = summarize(stacked, "account_id", "slot", "value", n="count(*)", main="count_if(main)", day="max(day)")
     return summarize(
@@ -82,23 +83,27 @@ def accounts_by_name(accounts: DataFrame) -> DataFrame:
 
 
 def with_matched_account(leads: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Add ``company_norm``, at most one ``account_id`` and ``candidate_count`` to rows with ``lead_id`` and ``company``."""
+    """Add ``company_norm``, at most one ``account_id`` and ``candidate_count`` to leads with a ``company``."""
     keyed = derive(leads, company_norm=company_key("company"))
     return lookup(keyed, accounts_by_name(accounts), ["company_norm"], [LEAD_ID]).fillna(0, "candidate_count")
 
 
 def account_match_rate(leads: DataFrame, accounts: DataFrame) -> DataFrame:
-    """One row: how many raw leads can be tied to an account by name."""
-    matches = with_matched_account(project(leads, "company", lead_id="id"), accounts)
-    rows = union_all([project(matches, found="candidate_count > 0"), project(accounts, account="1")])
-    return summarize(
-        rows,
-        lead_rows="count(found)",
-        account_rows="count(account)",
-        matched="count_if(found)",
-        unmatched="count_if(NOT found)",
-        match_rate="avg(int(found))",
+    """One row: how many raw leads can be tied to an account by name. Both are counted per name; nothing is joined."""
+    names = union_all(
+        [
+            project(leads, key=company_key("company"), is_lead="true"),
+            project(accounts, key=company_key("name"), is_lead="false"),
+        ]
     )
+    per_name = summarize(names, "key", leads="count_if(is_lead)", accounts="count_if(NOT is_lead)")
+    totals = summarize(
+        per_name,
+        lead_rows=total("leads"),
+        account_rows=total("accounts"),
+        matched=total("IF(accounts > 0 AND key != '', leads, 0)"),
+    )
+    return derive(totals, unmatched="lead_rows - matched", match_rate="try_divide(matched, lead_rows)")
 
 
 def enriched_master(master: DataFrame, accounts: DataFrame, contacts: DataFrame, events: DataFrame) -> DataFrame:
@@ -146,20 +151,24 @@ def account_history_at_creation(
         [
             project(without_copies(contacts), "account_id", day=created, contact="1"),
             project(without_copies(events), account_id="what_id", day=created, event="1"),
-            matched.drop(LEAD_ID),
+            project(matched, "account_id", "day", lead="1"),
         ]
     ).where("account_id IS NOT NULL AND day IS NOT NULL")
+    per_day = summarize(
+        happenings, "account_id", "day", contacts="count(contact)", events="count(event)", leads="count(lead)"
+    )
     earlier = "OVER (PARTITION BY account_id ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     timeline = project(
-        summarize(happenings, "account_id", "day", contacts="count(contact)", events="count(event)"),
+        per_day,
         "account_id",
         "day",
+        "leads",
         earlier_contact_count=f"sum(contacts) {earlier}",
         earlier_event_count=f"sum(events) {earlier}",
         last_event=f"max(IF(events > 0, day, NULL)) {earlier}",
     )
     return project(
-        lookup(matched, timeline, ["account_id", "day"], [LEAD_ID]),
+        lookup(matched, timeline.where("leads > 0"), ["account_id", "day"], [LEAD_ID]),
         LEAD_ID,
         "account_id",
         earlier_contact_count="coalesce(earlier_contact_count, 0)",

@@ -8,10 +8,12 @@ percentile is then one hash lookup. Columns with very many values take the slice
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from leadsieve.functions.expressions import derive, literal, literals, project, quoted, summarize
-from leadsieve.operators.lookups import lookup_each, slot_name, stack_columns
+from leadsieve.functions.expressions import derive, literal, literals, project, quoted, record, summarize
+from leadsieve.operators.long_form import all_slots, slot_name, stack_numbers, stack_values
+from leadsieve.operators.lookups import lookup_each
 from leadsieve.operators.ordering import place
 from leadsieve.settings import SINGLE_SORT_VALUES
 
@@ -67,27 +69,17 @@ class Distribution:
         """
         quartiles = self.quartiles()
         # One row per column, so the broadcast is bounded by the schema.
-        around_median = self.table.join(quartiles.hint("broadcast"), "slot")
+        around_median = self.table.join(F.broadcast(quartiles), "slot")
         described = summarize(
             around_median,
             *quartiles.columns,
             deviation="sum(ties * (value - median))",
             squared_deviation="sum(ties * pow(value - median, 2))",
         )
-        every_column = column_slots(self.table.sparkSession, self.columns)
+        every_column = all_slots(self.table.sparkSession, self.columns)
         return every_column.join(described, "slot", "left").fillna(0, "value_count").drop("slot")
 
 
-def column_slots(spark: SparkSession, columns: Sequence[str]) -> DataFrame:
-    """(slot, column_name) for every column, so that a report also lists those without values."""
-    return project(spark.range(len(columns), numPartitions=1), slot="int(id)", column_name=slot_name(columns))
-
-
-def stack_numbers(rows: DataFrame, columns: Sequence[str], *kept: str) -> DataFrame:
-    """One row (slot, value) per row and column in which it is not null."""
-    return stack_columns(rows, [_as_double(column) for column in columns], *kept).where("value IS NOT NULL")
-
-
 def value_counts(rows: DataFrame, columns: Sequence[str], counted: str = "true") -> DataFrame:
     """(slot, value, ties) per column and distinct non-null value."""
     stacked = stack_numbers(derive(rows, _counted=counted), columns, "_counted")
@@ -123,10 +115,11 @@ def percentile_table(rows: DataFrame, columns: Sequence[str], row_key: Sequence[
     size = rows.count()
     ranks = [f"_rank_{slot}" for slot in range(len(columns))]
     ranked = distribution.attach(rows, ranks, AVERAGE_RANK, row_key)
-    entries = [f"named_struct('number', {_as_double(column)}, 'rank', {rank})" for column, rank in zip(columns, ranks)]
+    entries = [record(number=quoted(column), rank=rank) for column, rank in zip(columns, ranks, strict=True)]
+    long = stack_values(ranked, entries, "struct<number: double, rank: double>", *row_key)
     # One row per column, so the broadcast is bounded by the schema.
-    long = stack_columns(ranked, entries, *row_key).withColumnRenamed("value", "entry")
-    long = derive(long.join(fills.hint("broadcast"), "slot", "left"), nulls=f"{size} - coalesce(n, 0)")
+    long = long.withColumnRenamed("value", "entry").join(F.broadcast(fills), "slot", "left")
+    long = derive(long, nulls=f"{size} - coalesce(n, 0)")
     return project(
         long,
         *row_key,
@@ -161,8 +154,9 @@ def _quantile(share: float) -> str:
 def _median_fills(distribution: Distribution) -> DataFrame:
     """Per column with values: their number, their median, and how many lie below it and on it."""
     medians = distribution.quartiles().select("slot", "median")
+    # One row per column, so the broadcast is bounded by the schema.
     return summarize(
-        distribution.table.join(medians.hint("broadcast"), "slot"),
+        distribution.table.join(F.broadcast(medians), "slot"),
         "slot",
         "n",
         "median",

@@ -6,7 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from leadsieve.functions.expressions import derive, literal, project, summarize
-from leadsieve.operators.lookups import lookup_each, slot_name, slot_of, stack_columns
+from leadsieve.operators.long_form import slot_name, slot_of, stack_texts
+from leadsieve.operators.lookups import lookup_each
 from leadsieve.runtime import checkpoint_measured
 
 # A category is pulled towards the overall rate as if it had this many more leads, converting at that rate.
@@ -24,7 +25,7 @@ class TargetEncoding:
     @classmethod
     def fit(cls, rows: DataFrame, features: Sequence[str], label: str, smoothing: int = SMOOTHING) -> "TargetEncoding":
         """Learn the rates of all ``features`` in one pass. Rows with a null label are left out."""
-        stacked = stack_columns(rows.where(f"{label} IS NOT NULL"), features, label)
+        stacked = stack_texts(rows.where(f"{label} IS NOT NULL"), features, label)
         counts, measured = checkpoint_measured(
             summarize(stacked, "slot", "value", n="count(*)", positives=f"sum({label})"),
             prior="sum(positives) / sum(n)",

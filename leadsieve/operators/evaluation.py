@@ -8,8 +8,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from leadsieve.columns import CONTEXT_FEATURES, LABEL, LEAD_ID
-from leadsieve.functions.expressions import derive, literal, one_row_each, project, record, summarize, translated
+from leadsieve.functions.expressions import call, derive, literal, one_row_each, project, record, summarize, translated
 from leadsieve.functions.numeric import ratio
+from leadsieve.operators.cleaning import union_all
 from leadsieve.operators.ordering import POSITION, ROWS_TOTAL, average_rank, place
 
 # A score at or above the threshold predicts conversion. A mapping names the methods whose scores are no probabilities.
@@ -20,7 +21,8 @@ TOP_PERCENTS = (10, 20)
 LIST_LENGTHS = (50, 100, 200, 500, 1000)
 MIN_SEGMENT_SIZE = 20
 
-CLASS_MEASURES = ("accuracy", "precision", "recall", "f1")
+PER_CLASS_MEASURES = ("precision", "recall", "f1")
+CLASS_MEASURES = ("accuracy", *PER_CLASS_MEASURES)
 TOP_MEASURES = tuple(f"top_{percent}_{measure}" for percent in TOP_PERCENTS for measure in ("rate", "lift", "capture"))
 
 # The measures by which a leaderboard is ordered.
@@ -70,27 +72,28 @@ def leaderboard(metrics: DataFrame, measures: Sequence[str], name: str, *within:
 
 def classification_report(scores: DataFrame, threshold: Threshold = PROBABILITY_THRESHOLD) -> DataFrame:
     """Confusion counts, precision, recall and F1 per class, then their plain and support-weighted means."""
-    classes = (0, 1)
-    confusion = summarize(
-        derive(scores, predicted=_prediction(threshold)),
-        **{f"n{true}{said}": f"count_if({LABEL} = {true} AND predicted = {said})" for true in classes for said in classes},
+    confusion = summarize(derive(scores, predicted=_prediction(threshold)), LABEL, "predicted", n="count(*)")
+    # A cell without leads makes both classes appear, whatever the scores hold.
+    cells = confusion.union(scores.sparkSession.range(1).selectExpr("0", "0", "0L"))
+
+    def leads(condition: str) -> str:
+        return f"sum(IF({condition}, n, 0))"
+
+    is_class, said_class = f"{LABEL} = int(class_name)", "predicted = int(class_name)"
+    classes = summarize(
+        derive(cells, class_name="explode(array('0', '1'))"),
+        "class_name",
+        support=leads(is_class),
+        predicted_0=leads(f"{is_class} AND predicted = 0"),
+        predicted_1=leads(f"{is_class} AND predicted = 1"),
+        **_class_measures(leads(f"{is_class} AND {said_class}"), leads(said_class), leads(is_class)),
     )
-    supports = [f"(n{label}0 + n{label}1)" for label in classes]
-    measures = [_class_measures(f"n{label}{label}", f"(n0{label} + n1{label})", supports[label]) for label in classes]
-    rows = [
-        record(class_name=f"'{label}'", support=supports[label], predicted_0=f"n{label}0", predicted_1=f"n{label}1",
-               **measures[label])
-        for label in classes
-    ]
-    for name, (first, second) in {"macro avg": ("1", "1"), "weighted avg": supports}.items():
-        means = {
-            measure: ratio(f"{first} * {measures[0][measure]} + {second} * {measures[1][measure]}", f"{first} + {second}")
-            for measure in measures[0]
-        }
-        rows.append(
-            record(class_name=literal(name), support=" + ".join(supports), predicted_0="NULL", predicted_1="NULL", **means)
-        )
-    return confusion.selectExpr(one_row_each(rows))
+
+    def mean(name: str, weight: str) -> DataFrame:
+        means = {measure: ratio(f"sum({weight} * {measure})", f"sum({weight})") for measure in PER_CLASS_MEASURES}
+        return summarize(classes, class_name=literal(name), support="sum(support)", **means)
+
+    return union_all([classes, mean("macro avg", "1"), mean("weighted avg", "support")])
 
 
 def threshold_curve(scores: DataFrame) -> DataFrame:
@@ -133,7 +136,8 @@ def top_k_lift(scored: DataFrame, score: str, label: str, lengths: Sequence[int]
 
     A length above the number of leads is left out. Unlabelled leads take up places but enter no mean.
     """
-    sizes = {str(length): f"{length}L" for length in lengths} | {f"{share}%": _top_size(share) for share in TOP_PERCENTS}
+    sizes = {str(length): f"{length}L" for length in lengths}
+    sizes |= {f"{percent}%": _top_size(percent) for percent in TOP_PERCENTS}
     cutoffs = (
         record(cutoff=literal(name), k=f"max({size})", rate=f"avg(IF({POSITION} <= {size}, {label}, NULL))")
         for name, size in sizes.items()
@@ -142,7 +146,7 @@ def top_k_lift(scored: DataFrame, score: str, label: str, lengths: Sequence[int]
         place(scored.select(LEAD_ID, score, label), f"-{score}", [LEAD_ID]),
         leads="count(*)",
         overall=f"avg({label})",
-        cutoffs=f"array({', '.join(cutoffs)})",
+        cutoffs=call("array", cutoffs),
     )
     reachable = totals.selectExpr("inline(cutoffs)", "leads", "overall").where("k <= leads")
     return project(reachable, "cutoff", "k", "rate", lift="IF(overall = 0, 0D, rate / overall)")

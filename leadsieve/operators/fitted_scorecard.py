@@ -14,9 +14,9 @@ from leadsieve.columns import CONTEXT_FEATURES, LABEL, LEAD_ID
 from leadsieve.errors import MissingInputError
 from leadsieve.functions.expressions import derive, project, summarize
 from leadsieve.operators.cleaning import union_all
-from leadsieve.operators.distributions import Distribution, column_slots, value_counts
+from leadsieve.operators.distributions import Distribution, value_counts
 from leadsieve.operators.encodings import TargetEncoding
-from leadsieve.operators.lookups import slot_name, slot_of
+from leadsieve.operators.long_form import all_slots, slot_name, slot_of
 from leadsieve.operators.ordering import PLACE_COLUMNS, place
 from leadsieve.operators.scorecards import CONTEXT_INPUTS, RATES
 from leadsieve.operators.splitting import IS_TRAIN
@@ -31,7 +31,7 @@ SCORE = ("priority_score",)
 
 @dataclass(frozen=True)
 class FittedScorecard:
-    """A frozen scorecard. ``counts`` has a row (feature, value, ties) per training value of each input and the score."""
+    """``counts`` has a row (feature, value, ties) per training value of each input and of the score."""
 
     encoding: TargetEncoding
     counts: DataFrame
@@ -92,10 +92,10 @@ def with_holdout_priority(scored: DataFrame) -> DataFrame:
 
 
 def training_distributions(train: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """(feature, value, cum_count, n) per column and distinct value: ``cum_count`` of its ``n`` values reach no higher."""
+    """Per column and distinct value, how many (``cum_count``) of the column's ``n`` values do not exceed it."""
     table = Distribution.of(train, columns).table
     # The last entry of each column stands for it, so that the entries themselves are not joined by column.
-    without_values = column_slots(train.sparkSession, columns).join(table.where("cum_count = n"), "slot", "left_anti")
+    without_values = all_slots(train.sparkSession, columns).join(table.where("cum_count = n"), "slot", "left_anti")
     complete = union_all([table, derive(without_values, value="0D", cum_count="1L", n="1L")])
     return project(complete, feature=slot_name(columns), value="value", cum_count="cum_count", n="n")
 

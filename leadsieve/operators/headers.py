@@ -6,7 +6,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 
 from leadsieve.columns import FEATURES, LEAD_ID, TASK_DATES
-from leadsieve.functions.expressions import call, project, translated
+from leadsieve.functions.expressions import call, project, quoted, translated
 from leadsieve.functions.text import WHITE_SPACE, trimmed
 
 UNKNOWN_ROLE = "unknown"
@@ -82,14 +82,13 @@ def distinct_names(names: Iterable[str], reserved: Iterable[str] = ()) -> dict[s
     return usable
 
 
-def canonicalize_columns(rows: DataFrame, headers: Sequence[str] | None = None, role: str = "lead") -> DataFrame:
-    """Rename a table's columns, or the ``headers`` that belong to them. Of namesakes, the leftmost value wins."""
-    names = [canonical_name(header, role) for header in headers or rows.columns]
-    by_position = rows.toDF(*(f"_{position}" for position in range(len(names))))
-    return project(
-        by_position,
-        **{
-            usable: call("coalesce", (f"_{position}" for position, other in enumerate(names) if other == name))
-            for name, usable in distinct_names(names).items()
-        },
-    )
+def canonicalize_columns(rows: DataFrame, headers: Sequence[str] | None = None, kept: Sequence[str] = ()) -> DataFrame:
+    """Give a lead list its canonical column names. Of columns that get the same name, the leftmost value wins.
+
+    ``headers`` stand in for the names of the first columns; ``kept`` are the remaining ones, which stay as they are.
+    """
+    sources: dict[str, list[str]] = {}
+    for header, column in zip(headers or rows.columns, rows.columns):
+        sources.setdefault(canonical_name(header), []).append(quoted(column))
+    merged = {usable: call("coalesce", sources[name]) for name, usable in distinct_names(sources).items()}
+    return project(rows, *kept, **merged)

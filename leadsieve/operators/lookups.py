@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StringType
 
-from leadsieve.functions.expressions import call, derive, literals, one_row_each, project, quoted, record
+from leadsieve.functions.expressions import call, derive, literals, project, quoted, record
 from leadsieve.runtime import checkpoint_measured, end_generated_code, estimated_bytes
 from leadsieve.settings import BROADCAST_BYTES, SHUFFLE_PARTITIONS
 
@@ -42,21 +42,6 @@ def lookup(
     return rows.join(F.broadcast(table), list(on), "left")
 
 
-def stack_columns(rows: DataFrame, values: Sequence[str], *kept: str) -> DataFrame:
-    """One row (slot, value) per row and expression, where slot is the expression's place in ``values``."""
-    return rows.selectExpr(one_row_each(record(slot=str(slot), value=sql) for slot, sql in enumerate(values)), *kept)
-
-
-def slot_name(names: Sequence[str]) -> str:
-    """SQL for the name that belongs to ``slot``."""
-    return f"get(array({literals(names)}), slot)"
-
-
-def slot_of(name: str, names: Sequence[str]) -> str:
-    """SQL for the slot that belongs to a name."""
-    return f"int(array_position(array({literals(names)}), {name}) - 1)"
-
-
 def lookup_each(rows: DataFrame, table: DataFrame, values: Mapping[str, str], row_key: Sequence[str]) -> DataFrame:
     """Look several expressions up in one table of (slot, value, result). A null value finds a null entry.
 
@@ -71,22 +56,24 @@ def lookup_each(rows: DataFrame, table: DataFrame, values: Mapping[str, str], ro
     )
     small = _fitting({name: size or 0 for name, size in sizes.items()}, BROADCAST_BYTES.get(rows.sparkSession))
     shared = F.broadcast(entries.where(f"_slot IN ({literals([-1, *(slots[name] for name in small)])})"))
-    result = rows
+    result, working = rows, []
     for name, value in values.items():
         slot = slots[name]
         if name in small:
+            key, own_slot, own_value = columns = [f"{column}_{slot}" for column in ("_hash", "_slot", "_value")]
             # One integer is the fastest join key. The exact comparison is written so that the optimizer
             # neither adds it to that key nor filters, and so broadcasts, the table once per slot.
-            match = f"_hash = xxhash64({slot}, {value}) AND least(_slot = {slot}, _value <=> {value})"
-            result = result.join(shared, F.expr(match), "left")
+            match = f"{key} = xxhash64({slot}, {value}) AND least({own_slot} = {slot}, {own_value} <=> {value})"
+            result = result.join(shared.toDF(*columns, name), F.expr(match), "left")
+            working += columns
         else:
-            own = project(entries.where(f"_slot = {slot}"), "_result", _value=record(value="_value"))
-            key = {"_value": record(value=value)}
-            result = _salted_join(derive(result, **key), own, ["_value"], row_key, project(rows, **key))
-        result = result.withColumnRenamed("_result", name).drop("_hash", "_slot", "_value")
-        if (slot + 1) % JOINS_PER_METHOD == 0 or slot + 1 == len(values):
+            # Inside a struct, null equals null.
+            own = project(entries.where(f"_slot = {slot}"), _key=record(value="_value"), **{name: "_result"})
+            keys = {"_key": record(value=value)}
+            result = _salted_join(derive(result, **keys), own, ["_key"], row_key, project(rows, **keys)).drop("_key")
+        if (slot + 1) % JOINS_PER_METHOD == 0:
             result = end_generated_code(result)
-    return result
+    return end_generated_code(result.drop(*working))
 
 
 def _fitting(sizes: Mapping[str, int], limit: int) -> list[str]:

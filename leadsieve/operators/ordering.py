@@ -113,7 +113,7 @@ def _with_cells(keyed: DataFrame, tie_breakers: Sequence[str], size: int, slices
     )
     keys = project(keyed, key=key)
     cuts, key_type = _sample_cuts(keys, size, slices), keys.schema["key"].dataType.simpleString()
-    working = {"_sort_key": key, **search_steps("_slice", cuts, key_type, "_sort_key")}
+    working = {"_sort_key": f"CAST({key} AS {key_type})", **search_steps("_slice", cuts, key_type, "_sort_key")}
     ties = f"{constant_array(cuts, key_type)}.tie"
     side = f"CASE _sort_key.tie WHEN get({ties}, _slice - 1) THEN 0 WHEN get({ties}, _slice) THEN 2 ELSE 1 END"
     return derive(keyed, **working, _cell=f"3 * _slice + {side}").drop(*working)

@@ -4,10 +4,11 @@ from itertools import cycle
 
 from pyspark.sql import DataFrame
 
-from leadsieve.functions.expressions import project, summarize
+from leadsieve.functions.expressions import derive, project, summarize
 from leadsieve.functions.text import email_key, phone_key
 from leadsieve.operators.cleaning import without_copies
-from leadsieve.operators.lookups import lookup, lookup_each, stack_columns
+from leadsieve.operators.long_form import stack_texts
+from leadsieve.operators.lookups import lookup, lookup_each
 from leadsieve.runtime import checkpoint, spill
 
 CONTACT_KEY = ("contact_id",)
@@ -19,19 +20,14 @@ def duplicate_people(contacts: DataFrame) -> DataFrame:
     Contacts that share a key are never paired. The smallest of them stands for all, and a contact with two
     keys links the two that stand for it. A switchboard number therefore costs one link per contact at most.
     """
-    people = checkpoint(
-        project(without_copies(contacts), "account_id", contact_id="id", email=email_key("email"), phone=phone_key("phone"))
-    )
-    holders = stack_columns(people, ["email", "phone"], "contact_id").where("value IS NOT NULL")
+    keys = {"email": email_key("email"), "phone": phone_key("phone")}
+    people = checkpoint(project(without_copies(contacts), "account_id", contact_id="id", **keys))
+    holders = stack_texts(people, list(keys), "contact_id").where("value IS NOT NULL")
     shared = summarize(holders, "slot", "value", result="min(contact_id)", holders="count(*)").where("holders > 1")
     linked = lookup_each(people, shared, {"by_email": "email", "by_phone": "phone"}, CONTACT_KEY)
-    linked = checkpoint(
-        project(linked, "contact_id", "account_id", node="coalesce(by_email, by_phone, contact_id)", other="by_phone")
-    )
-    roots = connected_components(linked.select("node", "other"))
-    grouped = checkpoint(
-        project(lookup(linked, roots, ["node"], CONTACT_KEY), "contact_id", "account_id", group_id="coalesce(root, node)")
-    )
+    linked = checkpoint(derive(linked, node="coalesce(by_email, by_phone, contact_id)").drop(*keys, "by_email"))
+    rooted = lookup(linked, connected_components(project(linked, "node", other="by_phone")), ["node"], CONTACT_KEY)
+    grouped = checkpoint(project(rooted, "contact_id", "account_id", group_id="coalesce(root, node)"))
     sizes = summarize(grouped, "group_id", group_size="count(*)", account_count="count(DISTINCT account_id)")
     return project(
         lookup(grouped, sizes.where("group_size > 1"), ["group_id"], CONTACT_KEY),

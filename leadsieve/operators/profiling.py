@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from leadsieve.functions.expressions import call, derive, literal, project, quoted, record, summarize
 from leadsieve.functions.schema import numeric_columns
-from leadsieve.operators.distributions import Distribution, column_slots, stack_numbers
-from leadsieve.operators.lookups import slot_name, stack_columns
+from leadsieve.operators.distributions import Distribution
+from leadsieve.operators.long_form import all_slots, slot_name, stack_numbers, stack_texts
 from leadsieve.operators.ordering import top_per_group
 from leadsieve.runtime import checkpoint, checkpoint_measured
 
@@ -78,7 +78,7 @@ def numeric_summary(rows: DataFrame, columns: Sequence[str] | None = None) -> Da
 
 def top_values(rows: DataFrame, columns: Sequence[str], size: int = TOP_VALUES) -> DataFrame:
     """The most frequent values of each column. Null is a value of its own."""
-    counts = summarize(_stack_text(rows, columns), "slot", "value", lead_count="count(*)")
+    counts = summarize(stack_texts(rows, columns), "slot", "value", lead_count="count(*)")
     top = top_per_group(counts, ["slot"], "lead_count DESC, value NULLS LAST", size, "place")
     return project(top, column_name=slot_name(columns), place="place", value="value", lead_count="lead_count")
 
@@ -86,7 +86,7 @@ def top_values(rows: DataFrame, columns: Sequence[str], size: int = TOP_VALUES)
 def conversion_by_segment(rows: DataFrame, segments: Sequence[str], label: str) -> DataFrame:
     """Size, share and mean label per value of each segment column. The label as a segment gives its balance."""
     groups = summarize(
-        _stack_text(rows, segments, label), "slot", "value", lead_count="count(*)", conversion_rate=f"avg({label})"
+        stack_texts(rows, segments, label), "slot", "value", lead_count="count(*)", conversion_rate=f"avg({label})"
     )
     groups, measured = checkpoint_measured(groups, leads="sum(IF(slot = 0, lead_count, 0))")
     return project(
@@ -127,7 +127,7 @@ def histograms(rows: DataFrame, columns: Sequence[str], bins: int = HISTOGRAM_BI
         range_start="IF(low = high, low - 0.5D, low)",
         width=f"IF(low = high, 1D, high - low) / {bins}",
     )
-    ranges = checkpoint(column_slots(rows.sparkSession, columns).join(ranges, "slot", "left"))
+    ranges = checkpoint(all_slots(rows.sparkSession, columns).join(ranges, "slot", "left"))
     # One row per column, so the broadcast is bounded by the schema.
     binned = derive(
         values.join(F.broadcast(ranges), "slot"),
@@ -136,7 +136,3 @@ def histograms(rows: DataFrame, columns: Sequence[str], bins: int = HISTOGRAM_BI
     counts = summarize(binned, "slot", "bin", lead_count="count(*)")
     every_bin = derive(ranges, bin=f"explode(sequence(0, {bins - 1}))").join(counts, ["slot", "bin"], "left")
     return project(every_bin, "column_name", "bin", "range_start", "width", lead_count="coalesce(lead_count, 0)")
-
-
-def _stack_text(rows: DataFrame, columns: Sequence[str], *kept: str) -> DataFrame:
-    return stack_columns(rows, [f"string({quoted(column)})" for column in columns], *kept)

@@ -105,7 +105,7 @@ def duplicate_ids(tables: RawTables) -> DataFrame:
 
 
 def invalid_values(tables: RawTables) -> DataFrame:
-    """Per date, clock and flag column: how many values are filled, how many cannot be read, and the commonest of those."""
+    """Per date, clock and flag column: how many values are filled, how many are invalid, and the commonest such."""
     typed = {entity: tuple(name for name, kind in entity.columns.items() if kind in PARSERS) for entity in tables}
     columns = _Columns(tables, typed)
     invalid = columns.stack(lambda entity, column: f"IF({entity.parsed(column)} IS NULL, {column}, NULL)")

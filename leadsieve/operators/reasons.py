@@ -41,20 +41,21 @@ def word_signals(rows: DataFrame) -> DataFrame:
     """Replace ``_signals`` by three reasons and a summary."""
     phrases = f"array({literals(f'{signal} increased priority' for signal in SIGNALS.values())})"
     reasons = call("array", (f"{phrases}[_signals[{index}]]" for index in range(REASON_COUNT)))
-    return with_reasons(rows, reasons).drop("_signals")
+    return with_reasons(derive(rows, _reasons=reasons)).drop("_signals")
 
 
-def with_reasons(rows: DataFrame, reasons: str) -> DataFrame:
-    """Spread an array of up to three reasons over ``reason_1`` to ``reason_3``, and sum them up in a sentence."""
+def with_reasons(rows: DataFrame) -> DataFrame:
+    """Replace ``_reasons``, an array of up to three, by ``reason_1`` to ``reason_3`` and a sentence with them."""
     spread = derive(
-        derive(rows, _reasons=reasons),
+        rows,
         reason_1=f"coalesce(get(_reasons, 0), {literal(NO_REASON)})",
         reason_2="coalesce(get(_reasons, 1), '')",
         reason_3="coalesce(get(_reasons, 2), '')",
     )
     listed = """CASE size(_reasons) WHEN 3 THEN reason_1 || ', ' || reason_2 || ', and ' || reason_3
                                     WHEN 2 THEN reason_1 || ' and ' || reason_2 ELSE reason_1 END"""
-    return derive(spread, xai_summary=f"'This lead is ranked higher because ' || lower({listed}) || '.'").drop("_reasons")
+    summary = f"'This lead is ranked higher because ' || lower({listed}) || '.'"
+    return derive(spread, xai_summary=summary).drop("_reasons")
 
 
 def plain_name(feature: str) -> str:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from leadsieve.columns import LEAD_ID
 from leadsieve.functions.expressions import project, summarize
+from leadsieve.functions.numeric import total
 from leadsieve.functions.text import folded
 from leadsieve.operators.cleaning import owner_context, without_copies
 from leadsieve.operators.lookups import lookup
@@ -24,11 +25,11 @@ def opportunity_summary(opportunities: DataFrame, orders: DataFrame) -> DataFram
         deals.join(ordered, "opportunity_id", "left"),
         LEAD_ID,
         opportunity_count="count(*)",
-        opportunity_amount=_total("amount"),
+        opportunity_amount=total("amount"),
         won_count="count_if(won)",
-        won_amount=_total("IF(won, amount, 0)"),
-        order_count=_total("orders"),
-        order_amount=_total("ordered"),
+        won_amount=total("IF(won, amount, 0)"),
+        order_count=total("orders"),
+        order_amount=total("ordered"),
     )
 
 
@@ -39,8 +40,8 @@ def revenue_by_bucket(scored: DataFrame, sales: DataFrame) -> DataFrame:
         "priority_bucket",
         lead_count="count(*)",
         leads_with_opportunity="count(opportunity_count)",
-        **{name: _total(name) for name in ("opportunity_count", "won_amount", "order_count", "order_amount")},
-        order_amount_per_lead=f"{_total('order_amount')} / count(*)",
+        **{name: total(name) for name in ("opportunity_count", "won_amount", "order_count", "order_amount")},
+        order_amount_per_lead=f"{total('order_amount')} / count(*)",
     )
 
 
@@ -51,7 +52,3 @@ def deals_with_context(opportunities: DataFrame, users: DataFrame, accounts: Dat
     owned = lookup(deals, owner_context(users).select("lead_owner_id", "owner_role"), ["lead_owner_id"], key)
     names = project(without_copies(accounts), account_id="id", account_name="name")
     return lookup(owned, names, ["account_id"], key, keys_from=deals).drop("account_id", "lead_owner_id")
-
-
-def _total(amount: str) -> str:
-    return f"coalesce(sum({amount}), 0)"

@@ -7,9 +7,10 @@ from itertools import groupby
 
 from pyspark.sql import DataFrame
 
-from leadsieve.functions.expressions import derive, literal, literals, project, summarize
+from leadsieve.functions.expressions import derive, literals, project, summarize
 from leadsieve.functions.numeric import constant_array, search_steps
-from leadsieve.operators.distributions import QUARTILES, column_slots, stack_numbers
+from leadsieve.operators.distributions import QUARTILES
+from leadsieve.operators.long_form import all_slots, stack_numbers
 from leadsieve.runtime import end_generated_code
 
 # A sketch misplaces a value by at most one part in this many rows.
@@ -41,7 +42,7 @@ def with_estimated_percentiles(
         steps, percentiles = _staircase(found[slot].grid, found[slot].n) if slot in found else ([], [])
         search = search_steps("_step", steps, "double", f"double({column})")
         estimate = f"IF({column} IS NULL, 0D, get({constant_array(percentiles, 'double')}, _step))"
-        rows = project(derive(rows, **search), *rows.columns, **{name: f"1D - {estimate}" if column in reverse else estimate})
+        rows = derive(rows, **search, **{name: f"1D - {estimate}" if column in reverse else estimate}).drop(*search)
         if (slot + 1) % SEARCHES_PER_METHOD == 0:
             rows = end_generated_code(rows)
     return rows
@@ -58,7 +59,7 @@ def estimated_summary(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         quartiles=f"percentile_approx(value, array({literals(QUARTILES.values())}), {ACCURACY})",
     )
     return project(
-        column_slots(rows.sparkSession, columns).join(sketched, "slot", "left"),
+        all_slots(rows.sparkSession, columns).join(sketched, "slot", "left"),
         "column_name",
         value_count="coalesce(n, 0)",
         min_value="low",

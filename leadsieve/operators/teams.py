@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from leadsieve.columns import CONVERTED
-from leadsieve.functions.expressions import derive, project, summarize
+from leadsieve.functions.expressions import project, summarize
 from leadsieve.operators.lookups import lookup
 from leadsieve.runtime import spill
 
@@ -19,9 +19,9 @@ def team_priority_rollup(scorecard: DataFrame, users: DataFrame) -> DataFrame:
         "score_total": "sum(priority_score)",
     }
     per_owner = summarize(scorecard.withColumnRenamed("lead_owner_id", "id"), "id", **held)
-    staff = project(users, "id", parent="manager_id", team_size="1L").join(per_owner, "id", "left").fillna(0, list(held))
+    staff = project(users, "id", parent="manager_id", team_size="1L").join(per_owner, "id", "left")
     return project(
-        subtree_totals(staff, ["team_size", *held]).withColumnRenamed("id", "user_id"),
+        subtree_totals(staff.fillna(0, list(held)), ["team_size", *held]).withColumnRenamed("id", "user_id"),
         *("user_id", "team_size", "lead_count", "hot_count", "converted_count"),
         mean_priority_score="try_divide(score_total, lead_count)",
     )
@@ -56,11 +56,11 @@ def subtree_totals(nodes: DataFrame, measures: Sequence[str]) -> DataFrame:
 
 
 def _doubled(state: DataFrame, measures: Sequence[str]) -> DataFrame:
-    passed_up = summarize(state.where("jump IS NOT NULL"), "jump", **{f"more_{name}": f"sum({name})" for name in measures})
+    """One step: every node passes its totals to the node it jumps to, and then jumps twice as far."""
+    sums = {f"more_{name}": f"sum({name})" for name in measures}
+    passed_up = summarize(state.where("jump IS NOT NULL"), "jump", senders="count(*)", **sums)
     ahead = project(state, jump="id", next_jump="jump", next_lowest="lowest")
-    joined = lookup(state, ahead, ["jump"], ["id"]).join(
-        derive(passed_up, reached="true").withColumnRenamed("jump", "id"), "id", "left"
-    )
+    joined = lookup(state, ahead, ["jump"], ["id"]).join(passed_up.withColumnRenamed("jump", "id"), "id", "left")
     return project(
         joined,
         "id",
@@ -68,6 +68,6 @@ def _doubled(state: DataFrame, measures: Sequence[str]) -> DataFrame:
         jump="next_jump",
         lowest="least(lowest, next_lowest)",
         loop="next_lowest",
-        is_target="reached IS NOT NULL",
+        is_target="senders IS NOT NULL",
         renamed="next_lowest != lowest",
     )

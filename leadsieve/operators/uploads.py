@@ -5,7 +5,7 @@ a row per file says where each column stands, and every record is parsed by whic
 the column names leave the cluster.
 """
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable, Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -43,9 +43,14 @@ CLOSED_STATUS_PARTS = ("closed", "won", "done", "complete")
 
 TASK_KEYS = (LEAD_ID, "who_id")
 TASK_DETAILS = ("status", "is_closed", "priority", "created_date", "activity_date")
-USER_KEYS = ("lead_owner_id", "user_id")
 USER_DETAILS = ("owner_role", "owner_department", "owner_is_active", "owner_hire_date")
-ACCOUNT_KEYS = ("account_id", "converted_account_id")
+
+# Per role, the possible keys of the primary table and of that role's table. On each side the first present is used.
+JOIN_KEYS = {
+    "task": (TASK_KEYS, TASK_KEYS),
+    "user": (("lead_owner_id",), ("lead_owner_id", "user_id")),
+    "account": (("converted_account_id", "account_id"), ("account_id", "converted_account_id")),
+}
 
 SAMPLE_COLUMNS = 6
 
@@ -56,7 +61,7 @@ MAX_COLUMNS = 10_000
 class UploadBundle:
     """The files of one upload. ``roles`` corrects the role of files, by name, where the name misleads."""
 
-    def __init__(self, records: DataFrame, roles: dict[str, str] | None = None):
+    def __init__(self, records: DataFrame, roles: Mapping[str, str] | None = None):
         self._records = records
         self._files = checkpoint(_describe_files(records, roles or {}))
 
@@ -83,36 +88,25 @@ class UploadBundle:
             raise InputError(f"The upload has no usable file with any of the roles {', '.join(PRIMARY_ROLES)}")
         return role
 
-    def table(self, role: str, only: Iterable[str] | None = None) -> DataFrame:
+    def table(self, role: str, only: Collection[str] | None = None) -> DataFrame:
         """The data lines of a role's usable files, stacked by column name, with all values as text.
 
         Missing markers, absent fields and columns that a file lacks are null. Where several headers of a file
         share a name, the leftmost value wins.
         """
         repeats = {name: most for name, most in self._columns.get(role, {}).items() if only is None or name in only}
-        slots = {f"_at_{index}_{repeat}": (name, repeat) for index, name in enumerate(repeats) for repeat in range(repeats[name])}
-        layouts = project(
-            self._usable_files.where(f"role = {literal(role)}"),
-            "file_name",
-            "header_line",
-            **{
-                slot: f"get(filter(sequence(0, size(names) - 1), at -> names[at] = {literal(name)}), {repeat})"
-                for slot, (name, repeat) in slots.items()
-            },
-        )
+        slots = {
+            name: [f"_field_{index}_{repeat}" for repeat in range(most)]
+            for index, (name, most) in enumerate(repeats.items())
+        }
+        places = {slot: _place_of(name, repeat) for name, own in slots.items() for repeat, slot in enumerate(own)}
+        layouts = project(self._usable_files.where(f"role = {literal(role)}"), "file_name", "header_line", **places)
         lines = lookup(self._records, layouts, ["file_name"], ["line_no"]).where("line_no > header_line AND line != ''")
-        raw = project(
-            derive(lines, _fields=raw_fields("line")), *RECORD_KEY, **{slot: f"get(_fields, {slot})" for slot in slots}
-        )
-        texts = derive(raw, **{slot: unquoted(slot) for slot in slots})
-        return project(
-            texts,
-            *RECORD_KEY,
-            **{
-                usable: call("coalesce", (null_if_missing(slot) for slot, (other, _) in slots.items() if other == name))
-                for name, usable in distinct_names(repeats, RECORD_KEY).items()
-            },
-        )
+        raw = derive(derive(lines, _fields=raw_fields("line")), **{slot: f"get(_fields, {slot})" for slot in places})
+        texts = derive(raw, **{slot: unquoted(slot) for slot in places})
+        names = distinct_names(slots, RECORD_KEY)
+        values = {names[name]: call("coalesce", map(null_if_missing, own)) for name, own in slots.items()}
+        return project(texts, *RECORD_KEY, **values)
 
     def task_rollup(self) -> DataFrame:
         """The task rollup of all task files; empty if none of them names a lead."""
@@ -132,19 +126,15 @@ class UploadBundle:
         users or accounts with the same key, the first line counts.
         """
         primary = self.table(self.primary_role)
-        sides = {
-            "task": (TASK_KEYS, self.task_rollup, (LEAD_ID,)),
-            "user": (("lead_owner_id",), lambda: self.table("user", (*USER_KEYS, *USER_DETAILS)), USER_KEYS),
-            "account": (ACCOUNT_KEYS[::-1], lambda: self.table("account"), ACCOUNT_KEYS),
-        }
         joined = primary
-        for role, (own_keys, read_side, side_keys) in sides.items():
+        for role, (own_keys, side_keys) in JOIN_KEYS.items():
             own_key = _first_among(own_keys, primary.columns)
-            if own_key and role in self._columns:
-                side = read_side()
-                if side_key := _first_among(side_keys, side.columns):
-                    added = _one_row_per_key(side, side_key, own_key, f"_{role}")
-                    joined = lookup(joined.drop(*added.columns[1:]), added, [own_key], RECORD_KEY, keys_from=primary)
+            side_key = _first_among(side_keys, self._columns.get(role, {}))
+            if own_key and side_key:
+                side = self._one_row_per_key(role, side_key)
+                added = {f"{name}_{role}": quoted(name) for name in side.columns if name != side_key}
+                side = project(side, **{own_key: side_key}, **added)
+                joined = lookup(joined.drop(*added), side, [own_key], RECORD_KEY, keys_from=primary)
         return project(joined, *dict.fromkeys([*primary.columns, *joined.columns]))
 
     def scoring_input(self) -> DataFrame:
@@ -158,6 +148,12 @@ class UploadBundle:
         }
         return joined.withColumnsRenamed(stand_ins)
 
+    def _one_row_per_key(self, role: str, key: str) -> DataFrame:
+        if role == "task":
+            return self.task_rollup().withColumnRenamed(LEAD_ID, key)
+        lines = self.table(role, (key, *USER_DETAILS) if role == "user" else None)
+        return first_per_group(lines.where(f"{key} IS NOT NULL"), [key], ", ".join(RECORD_KEY)).drop(*RECORD_KEY)
+
     @property
     def _usable_files(self) -> DataFrame:
         return self._files.where("state = 'usable'")
@@ -178,19 +174,16 @@ class UploadBundle:
         return by_role
 
 
-def _first_among(candidates: Iterable[str], available: Iterable[str]) -> str | None:
+def _first_among(candidates: Iterable[str], available: Collection[str]) -> str | None:
     return next((candidate for candidate in candidates if candidate in available), None)
 
 
-def _one_row_per_key(side: DataFrame, key: str, joined_as: str, suffix: str) -> DataFrame:
-    keyed = side.where(f"{key} IS NOT NULL")
-    if "line_no" in side.columns:
-        keyed = first_per_group(keyed, [key], ", ".join(RECORD_KEY))
-    details = {name + suffix: quoted(name) for name in side.columns if name not in (key, *RECORD_KEY)}
-    return project(keyed, **{joined_as: key}, **details)
+def _place_of(name: str, repeat: int) -> str:
+    """SQL for where a file has a column for the given time, counted from 0; null if it has not."""
+    return f"get(filter(sequence(0, size(names) - 1), at -> names[at] = {literal(name)}), {repeat})"
 
 
-def _describe_files(records: DataFrame, roles: dict[str, str]) -> DataFrame:
+def _describe_files(records: DataFrame, roles: Mapping[str, str]) -> DataFrame:
     """One row per file, from a single partial aggregation of its records."""
     filled = derive(records, line="nullif(line, '')", line_no="IF(line != '', line_no, NULL)")
     files = summarize(

@@ -27,7 +27,8 @@ DETAIL_DECIMALS = 4
 def with_display_name(ranked: DataFrame) -> DataFrame:
     """Add a label such as ``Acme | Hot | 81.3``."""
     who = call("coalesce", [*present(ranked, DISPLAY_SOURCES), "'Lead'"])
-    return derive(ranked, display_name=f"concat_ws(' | ', {who}, priority_bucket, {fixed_decimals('priority_score', 1)})")
+    score = fixed_decimals("priority_score", 1)
+    return derive(ranked, display_name=f"concat_ws(' | ', {who}, priority_bucket, {score})")
 
 
 def best_row_per_lead(ranked: DataFrame) -> DataFrame:

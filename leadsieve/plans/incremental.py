@@ -14,8 +14,10 @@ from leadsieve.operators.activity import ROLLUP_TOTALS, task_rollup
 from leadsieve.operators.cleaning import clean_leads, latest_versions, union_all
 from leadsieve.operators.master import LEAD_COLUMNS, finish_master, with_owner
 from leadsieve.runtime import checkpoint
+from leadsieve.sources.crm import read_crm, read_raw
 from leadsieve.sources.merge_table import MergeTable
 from leadsieve.sources.outputs import Outputs
+from leadsieve.sources.schemas import LEADS, TASKS, USERS
 
 
 def upsert_task_exports(spark: SparkSession, exports: Mapping[str, DataFrame], table_dir: str) -> DataFrame:
@@ -52,5 +54,18 @@ class IncrementalLeadMaster:
         return self._outputs.table("lead_master", self.read(users))
 
 
+def merge_task_export(spark: SparkSession, export_dir: str, batch_id: str, table_dir: str) -> DataFrame:
+    """Merge the task export of one folder into the current task table."""
+    return upsert_task_exports(spark, {batch_id: read_raw(spark, export_dir, TASKS)}, table_dir)
+
+
+def update_lead_master(spark: SparkSession, export_dir: str, batch_id: str, master_dir: str) -> DataFrame:
+    """Bring a stored lead master up to date from a folder with new leads, new tasks and all users."""
+    leads, tasks, users = read_crm(spark, export_dir, LEADS, TASKS, USERS)
+    master = IncrementalLeadMaster(spark, master_dir)
+    master.apply(batch_id, leads, tasks)
+    return master.publish(users)
+
+
 def _one_row_per_person(rows: DataFrame) -> DataFrame:
     return summarize(rows, LEAD_ID, lead="max(lead)", **ROLLUP_TOTALS)

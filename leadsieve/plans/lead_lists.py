@@ -14,14 +14,15 @@ from leadsieve.models.selection import Model, load_model
 from leadsieve.operators import scorecards, views
 from leadsieve.operators.features import complete_features, model_inputs
 from leadsieve.operators.headers import canonicalize_columns
-from leadsieve.operators.ordering import POSITION, place
 from leadsieve.operators.reasons import word_signals
+from leadsieve.plans.inputs import saved_model
 from leadsieve.runtime import checkpoint, spread_if_small
 from leadsieve.sources.csv_files import read_header, read_text_columns, without_missing_markers, write_csv
 from leadsieve.sources.tables import read_table
 
 PROSPECT_ROWS = "prospect_rows.parquet"
 ROW_ID = "row_id"
+ROW_ORDER = "_row"
 
 
 def rank_lead_list(rows: DataFrame, row_key: Sequence[str], model: Model | None = None) -> DataFrame:
@@ -49,27 +50,13 @@ def export_ranked(ranked: DataFrame, output_path: str) -> DataFrame:
     return stored
 
 
-def read_lead_file(spark: SparkSession, path: str) -> DataFrame:
-    """A CSV file, or a folder of files with one header, under canonical column names.
-
-    Rows are identified by the file's ``row_id`` column or, if it has none, numbered in file order.
-    """
-    headers = read_header(spark, path)
-    rows = without_missing_markers(read_text_columns(spark, path, headers))
-    if ROW_ID in headers:
-        return derive(canonicalize_columns(rows, headers), row_id=f"try_cast({ROW_ID} AS BIGINT)")
-    # Only the order within a split is used, and that is the same in every attempt of a task.
-    located = derive(rows, _file="input_file_name()", _split="input_file_block_start()", _at="monotonically_increasing_id()")
-    numbered = project(place(located, "_file", ["_split", "_at"]), POSITION, *rows.columns)
-    return canonicalize_columns(numbered, [ROW_ID, *headers])
-
-
 def score_lead_file(
     spark: SparkSession, input_path: str, output_path: str | None = None, model_path: str | None = None
 ) -> DataFrame:
     """Turn any lead-like CSV file into a ranked list with score, next action and reasons, and export it if asked."""
     model = load_model(spark, model_path) if model_path else None
-    ranked = rank_lead_list(spread_if_small(read_lead_file(spark, input_path), ROW_ID), [ROW_ID], model)
+    rows = spread_if_small(_read_lead_file(spark, input_path), ROW_ORDER)
+    ranked = rank_lead_list(rows, [ROW_ORDER], model).drop(ROW_ORDER)
     return export_ranked(ranked, output_path) if output_path else ranked
 
 
@@ -81,7 +68,8 @@ def complete_prospect_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def rule_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the list from fixed context weights and percentiles within the list."""
     scored = _rule_scores(spark, data_dir)
-    return project(scorecards.with_priority(scored.select(ROW_ID, *present(scored, SCORECARD)), [ROW_ID]), ROW_ID, *SCORECARD)
+    scores = project(scored, ROW_ID, *present(scored, SCORECARD))
+    return project(scorecards.with_priority(scores, [ROW_ID]), ROW_ID, *SCORECARD)
 
 
 def rule_score_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,6 +83,12 @@ def priority_bucket_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return views.bucket_counts(scorecards.with_priority(scores, [ROW_ID]))
 
 
+def score_prospects_with_model(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Rank the list by the rules, and set a saved linear model's conversion probability beside each score."""
+    ranked = rank_lead_list(_prospects(spark, data_dir, LEAD_ID), [ROW_ID], saved_model(spark, data_dir, model_path))
+    return project(ranked, ROW_ID, "rank", LEAD_ID, "priority_score", "priority_bucket", "model_probability")
+
+
 def best_row_per_lead(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the best-scoring row of each lead that the list repeats, with a display name."""
     best = views.best_row_per_lead(_ranked(spark, data_dir))
@@ -113,6 +107,21 @@ def lead_detail(spark: SparkSession, data_dir: str, rank: int = 1) -> DataFrame:
     return views.lead_detail(_ranked(spark, data_dir), rank)
 
 
+def _read_lead_file(spark: SparkSession, path: str) -> DataFrame:
+    """A CSV file, or a folder of files with one header, under canonical column names, with ``_row`` to order it by.
+
+    That order is the number in the file's ``row_id`` if it has that column, else the order of its rows.
+    """
+    headers = read_header(spark, path)
+    # Only the order of the ids within a split is used, and that is the same in every attempt of a task.
+    in_file = "struct(input_file_name(), input_file_block_start(), monotonically_increasing_id())"
+    located = derive(without_missing_markers(read_text_columns(spark, path, headers)), **{ROW_ORDER: in_file})
+    rows = canonicalize_columns(located, headers, kept=[ROW_ORDER])
+    if ROW_ID not in rows.columns:
+        return rows
+    return derive(rows, **{ROW_ORDER: f"struct(try_cast({ROW_ID} AS BIGINT))"})
+
+
 def _prospects(spark: SparkSession, data_dir: str, *kept: str) -> DataFrame:
     """The list's inputs to scoring and the columns in ``kept``; long free text is never read."""
     raw = spread_if_small(read_table(spark, f"{data_dir}/{PROSPECT_ROWS}"), ROW_ID)

@@ -29,6 +29,7 @@ from leadsieve.runtime import checkpoint, concurrently
 from leadsieve.sources.crm import read_raw
 from leadsieve.sources.outputs import Outputs
 from leadsieve.sources.schemas import LEADS
+from leadsieve.sources.tables import read_table
 
 CANONICAL = FeatureSet()
 LEAD_TABLE = FeatureSet(CONTACT_NUMBERS, CONTACT_CATEGORIES)
@@ -110,11 +111,10 @@ def holdout_validation(spark: SparkSession, data_dir: str, output_dir: str | Non
         ],
     )
     model.save(spark, outputs.path("logistic_model"))
-    predicted = model.predict(scored.where(IS_TEST))
-    test = outputs.table(
-        "test_predictions", project(predicted, LEAD_ID, *FEATURES, *SCORECARD, model_probability="probability", label=LABEL)
-    )
-    scores = by_method(test, {SCORECARD_METHOD: "priority_score", LOGISTIC_METHOD: "model_probability"}, *CONTEXT_FEATURES)
+    test = model.predict(scored.where(IS_TEST)).withColumnRenamed("probability", "model_probability")
+    test = outputs.table("test_predictions", project(test, LEAD_ID, *FEATURES, *SCORECARD, "model_probability", LABEL))
+    methods = {SCORECARD_METHOD: "priority_score", LOGISTIC_METHOD: "model_probability"}
+    scores = by_method(test, methods, *CONTEXT_FEATURES)
 
     def comparison() -> DataFrame:
         thresholds = {SCORECARD_METHOD: median(scored.where(IS_TRAIN), "priority_score")}
@@ -134,6 +134,21 @@ def compare_models(
     return outputs.report("model_comparison", report)
 
 
+def compare_models_on_table(
+    spark: SparkSession, table_path: str, output_dir: str | None = None, classifiers: Classifiers = BENCHMARKS
+) -> DataFrame:
+    """Rank the classifiers by area under the curve on any stored lead table, and save the report and the best.
+
+    Every column that a model may see is a feature: no personal data, date, conversion id or scorecard output.
+    """
+    outputs = Outputs(spark, output_dir)
+    table = model_ready(read_table(spark, table_path), keep_owner_is_active=True)
+    split = stratified_split(project(table, LEAD_ID, label=f"coalesce({CONVERTED}, 0)"))
+    report, best = selection.compare(checkpoint(table.join(split, LEAD_ID)), _all_columns(table), classifiers, BY_AUC)
+    best.save(spark, outputs.path("best_model"))
+    return outputs.report("model_comparison", report)
+
+
 def owner_feature_ablation(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, classifiers: Classifiers = BENCHMARKS
 ) -> DataFrame:
@@ -144,8 +159,7 @@ def owner_feature_ablation(
     rows = checkpoint(table.join(split, LEAD_ID))
 
     def compare_on(dataset: str, keep_owner_id: bool) -> DataFrame:
-        inputs = model_ready(table, keep_owner_id=keep_owner_id).drop(LEAD_ID, CONVERTED)
-        features = FeatureSet(numeric_columns(inputs), text_columns(inputs))
+        features = _all_columns(model_ready(table, keep_owner_id=keep_owner_id))
         report, best = selection.compare(rows, features, classifiers, BY_AUC)
         best.save(spark, outputs.path(f"best_model_{dataset}"))
         tagged = report.selectExpr(f"{literal(dataset)} AS dataset", "model", *CLASS_MEASURES, "roc_auc", "place")
@@ -162,7 +176,8 @@ def cross_validate_models(
     classifiers: Classifiers = LEAD_TABLE_CANDIDATES,
 ) -> DataFrame:
     """Rank three classifiers on the bare lead table by five-fold cross-validation."""
-    return selection.cross_validate(_lead_table_inputs(read_raw(spark, data_dir, LEADS), as_of), LEAD_TABLE, classifiers)
+    rows = _lead_table_inputs(read_raw(spark, data_dir, LEADS), as_of)
+    return selection.cross_validate(rows, LEAD_TABLE, classifiers)
 
 
 def compare_model_with_rule_score(
@@ -180,7 +195,8 @@ def compare_model_with_rule_score(
     )
     winner = ranking.where("place = 1").first().model
     model = classifiers[winner].fit(TrainingSet.of(rows.where(IS_TRAIN), LEAD_TABLE))
-    scores = checkpoint(project(model.predict(rows), LEAD_ID, LABEL, "split", model=literal(winner), score="probability"))
+    predicted = model.predict(rows)
+    scores = checkpoint(project(predicted, LEAD_ID, LABEL, "split", model=literal(winner), score="probability"))
     Outputs(spark, output_dir).reports(
         {
             "test_metrics": partial(score_metrics, scores.where(IS_TEST), groups=["model"]),
@@ -198,6 +214,11 @@ def _holdout(spark: SparkSession, data_dir: str) -> tuple[TrainingSet, DataFrame
     return TrainingSet.of(features.where(IS_TRAIN), CANONICAL), features.where(IS_TEST)
 
 
+def _all_columns(table: DataFrame) -> FeatureSet:
+    inputs = table.drop(LEAD_ID, CONVERTED, *SCORECARD)
+    return FeatureSet(numeric_columns(inputs), text_columns(inputs))
+
+
 def _lead_table_inputs(leads: DataFrame, as_of: datetime.date) -> DataFrame:
     inputs = contact_features(leads, as_of).fillna(MISSING_CATEGORY, list(CONTACT_CATEGORIES))
     return checkpoint(inputs.join(stratified_split(training_labels(leads), LEAD_TABLE_TEST_SHARE), LEAD_ID))

@@ -1,7 +1,7 @@
 """Exploration reports on the raw tables, the features and the scorecards."""
 
 import logging
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +23,7 @@ from leadsieve.operators.cleaning import clean_leads, union_all
 from leadsieve.operators.evaluation import top_k_lift
 from leadsieve.operators.master import with_owner
 from leadsieve.plans.inputs import crm_features, stored_features
-from leadsieve.plans.scoring import context_priorities, context_scorecard_table
+from leadsieve.plans.scoring import context_priorities, context_scorecard_table, equal_scorecard_table
 from leadsieve.runtime import checkpoint
 from leadsieve.sources.crm import find_export, read_by_entity, read_crm
 from leadsieve.sources.outputs import Outputs
@@ -102,6 +102,13 @@ def profile_scorecard(spark: SparkSession, data_dir: str, output_dir: str | None
     return write_profile(scorecard, outputs)["conversion_by_bucket"]
 
 
+def profile_equal_scorecard(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write all exploration reports for the equal-weight scorecard; return size, scores and conversion per bucket."""
+    outputs = Outputs(spark, output_dir)
+    scorecard = outputs.table("equal_scorecard", equal_scorecard_table(stored_features(spark, data_dir)))
+    return write_profile(scorecard, outputs)["conversion_by_bucket"]
+
+
 def profile_stored_table(spark: SparkSession, table_path: str, output_dir: str | None = None) -> DataFrame:
     """Write all exploration reports for any stored model-ready table or scorecard; return its column profile."""
     return write_profile(read_table(spark, table_path), Outputs(spark, output_dir))["missing_values"]

@@ -97,4 +97,5 @@ def revenue_by_priority_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show whether the rule scorecard, which sees no outcome, puts leads with more deals and revenue higher."""
     scored = scorecards.rule_scores(fill_gaps(stored_features(spark, data_dir)), [LEAD_ID])
     buckets = scorecards.with_priority(scored.select(LEAD_ID, "priority_score"), [LEAD_ID])
-    return sales.revenue_by_bucket(buckets, sales.opportunity_summary(*read_crm(spark, data_dir, OPPORTUNITIES, ORDERS)))
+    per_lead = sales.opportunity_summary(*read_crm(spark, data_dir, OPPORTUNITIES, ORDERS))
+    return sales.revenue_by_bucket(buckets, per_lead)

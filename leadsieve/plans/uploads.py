@@ -3,6 +3,8 @@
 ``bundle_dir`` is a folder with the CSV files themselves, or with their records in the table ``upload_lines``.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from leadsieve.columns import CATEGORY_FEATURES, LEAD_ID, NEXT_STEP, REASONS, TASK_COUNTS, TASK_DATES
@@ -18,6 +20,9 @@ from leadsieve.sources.tables import read_table
 
 UPLOAD_LINES = "upload_lines.parquet"
 WHO = (LEAD_ID, "name", "company")
+MAIN_COLUMNS = (
+    *WHO, "status", "lead_source", "lead_owner_id", "lead_age_days", "owner_tenure_days", "converted_account_id",
+)
 
 # The added columns that the join reports, each with its name in the joined table and its type.
 REPORTED_ADDITIONS = {
@@ -28,10 +33,11 @@ REPORTED_ADDITIONS = {
 }
 
 
-def open_bundle(spark: SparkSession, bundle_dir: str) -> UploadBundle:
-    """The bundle in a folder."""
+def open_bundle(spark: SparkSession, bundle_dir: str, roles: Mapping[str, str] | None = None) -> UploadBundle:
+    """The bundle in a folder. ``roles`` corrects the role of files whose names mislead."""
     stored = f"{bundle_dir}/{UPLOAD_LINES}"
-    return UploadBundle(read_table(spark, stored) if files.exists(spark, stored) else read_records(spark, bundle_dir))
+    records = read_table(spark, stored) if files.exists(spark, stored) else read_records(spark, bundle_dir)
+    return UploadBundle(records, roles)
 
 
 def upload_intake_summary(spark: SparkSession, bundle_dir: str) -> DataFrame:
@@ -47,9 +53,8 @@ def upload_header_mapping(spark: SparkSession, bundle_dir: str) -> DataFrame:
 def upload_primary_rows(spark: SparkSession, bundle_dir: str) -> DataFrame:
     """Show the main columns of the table that would be scored, stacked from all of its files."""
     bundle = open_bundle(spark, bundle_dir)
-    shown = (*WHO, "status", "lead_source", "lead_owner_id", "lead_age_days", "owner_tenure_days", "converted_account_id")
-    rows = derive(bundle.table(bundle.primary_role, shown), role=literal(bundle.primary_role))
-    return project(with_absent_as_null(rows, shown), *RECORD_KEY, "role", *shown)
+    rows = derive(bundle.table(bundle.primary_role, MAIN_COLUMNS), role=literal(bundle.primary_role))
+    return project(with_absent_as_null(rows, MAIN_COLUMNS), *RECORD_KEY, "role", *MAIN_COLUMNS)
 
 
 def upload_task_rollup(spark: SparkSession, bundle_dir: str) -> DataFrame:
@@ -69,7 +74,11 @@ def upload_auto_join(spark: SparkSession, bundle_dir: str) -> DataFrame:
 
 
 def score_upload_bundle(
-    spark: SparkSession, bundle_dir: str, output_dir: str | None = None, model_path: str | None = None
+    spark: SparkSession,
+    bundle_dir: str,
+    output_dir: str | None = None,
+    model_path: str | None = None,
+    roles: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Join, rank and explain an upload; export all columns and return the main ones.
 
@@ -77,7 +86,7 @@ def score_upload_bundle(
     """
     outputs = Outputs(spark, output_dir)
     model = load_model(spark, model_path) if model_path else None
-    bundle = open_bundle(spark, bundle_dir)
+    bundle = open_bundle(spark, bundle_dir, roles)
     outputs.report("intake_summary", bundle.intake_summary())
     ranked = export_ranked(rank_lead_list(bundle.scoring_input(), RECORD_KEY, model), outputs.path("ranked_leads"))
     return project(

@@ -76,7 +76,8 @@ def segment_stability(spark: SparkSession, data_dir: str, model_path: str | None
 
 def top_k_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how much better than average the leads at the top of the context scorecard have converted."""
-    return evaluation.top_k_lift(scorecards.context_scores(stored_features(spark, data_dir)), "priority_score", CONVERTED)
+    scored = scorecards.context_scores(stored_features(spark, data_dir))
+    return evaluation.top_k_lift(scored, "priority_score", CONVERTED)
 
 
 def compare_scorecards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +93,7 @@ def compare_scorecards(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     scores = checkpoint(
         union_all(
-            project(scored.where(IS_TEST), LEAD_ID, LABEL, "priority_bucket", method=literal(name), score="priority_score")
+            by_method(scored.where(IS_TEST), {name: "priority_score"}, "priority_bucket")
             for name, scored in zip(methods, concurrently(spark, methods.values()), strict=True)
         )
     )

@@ -20,7 +20,7 @@ class Setting:
 BROADCAST_BYTES = Setting("spark.leadsieve.broadcastBytes", 64 * 1024 * 1024)
 
 # Most rows that one task may sort; larger tables are cut into slices first.
-SINGLE_SORT_ROWS = Setting("spark.leadsieve.singleSortRows", 20_000)
+SINGLE_SORT_ROWS = Setting("spark.leadsieve.singleSortRows", 65_536)
 
 # The same for tables of distinct values, whose rows are only a few numbers wide.
 SINGLE_SORT_VALUES = Setting("spark.leadsieve.singleSortValues", 500_000)

@@ -55,4 +55,5 @@ def without_missing_markers(frame: DataFrame, keep: Sequence[str] = ()) -> DataF
 
 def write_csv(frame: DataFrame, path: str) -> None:
     """Replace the folder at ``path`` with CSV files, each with a header. Their names follow the row order."""
-    frame.write.options(header=True, timestampNTZFormat=TIMESTAMP_FORMAT, **DIALECT).csv(path, mode="overwrite")
+    writer = frame.write.options(header=True, timestampNTZFormat=TIMESTAMP_FORMAT, **DIALECT)
+    writer.csv(files.require_replaceable(frame.sparkSession, path), mode="overwrite")

@@ -6,7 +6,7 @@ from typing import Any, NamedTuple
 
 from pyspark.sql import SparkSession
 
-from leadsieve.errors import MissingInputError
+from leadsieve.errors import InputError, MissingInputError
 
 
 class FileInfo(NamedTuple):
@@ -20,6 +20,11 @@ def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def _count(spark: SparkSession, path: str, pattern: str) -> int:
+    system, location = _locate(spark, path)
+    return len(system.listStatus(location, getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)))
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = _locate(spark, path)
     return system.exists(location)
@@ -32,6 +37,20 @@ def require(spark: SparkSession, path: str) -> str:
     return path
 
 
+def count_parts(spark: SparkSession, folder: str) -> int:
+    """The number of data files that Spark has written into a folder."""
+    return _count(spark, folder, "part-*")
+
+
+def require_replaceable(spark: SparkSession, path: str) -> str:
+    """Return ``path`` if it is free or holds only an earlier output, so that a mistyped path destroys nothing."""
+    if exists(spark, path):
+        written = _count(spark, path, "{part-*,_*,.*.crc,.draft-*,.spark-staging-*}")
+        if _count(spark, path, "*") > written:
+            raise InputError(f"{path} holds files that are no earlier output, and is not replaced")
+    return path
+
+
 def list_files(spark: SparkSession, path: str) -> list[FileInfo]:
     """The files at or below ``path``, in order, without the hidden ones that Spark would not read."""
     system, location = _locate(spark, path)

@@ -34,11 +34,10 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
         "line_no",
         text=r"array_join(sort_array(collect_list(struct(split, at, text))).text, '\n')",
     )
-    records = lines.where("starts AND ends").select(*spanning.columns).union(spanning)
+    whole = lines.where("starts AND ends").select(*spanning.columns).union(spanning)
+    records = project(whole, "file_name", "line_no", line=r"IF(endswith(text, '\r'), left(text, len(text) - 1), text)")
     listing = [(unquote(path.rpartition("/")[2]), 0, None) for path in text.inputFiles()]
-    return project(records, "file_name", "line_no", line=r"IF(endswith(text, '\r'), left(text, length(text) - 1), text)").union(
-        local_table(spark, listing, "file_name string, line_no bigint, line string")
-    )
+    return records.union(local_table(spark, listing, "file_name string, line_no bigint, line string"))
 
 
 def _with_states(steps: DataFrame, so_far: str) -> DataFrame:
@@ -49,9 +48,8 @@ def _with_states(steps: DataFrame, so_far: str) -> DataFrame:
     """
     counted = derive(steps, flips=f"sum(int(if_outside > if_inside)) {so_far}")
     anchored = derive(counted, anchor=f"last(IF(if_outside = if_inside, if_outside + flips, NULL), true) {so_far}")
-    return derive(
-        anchored, from_outside="(coalesce(anchor, 0) + flips) % 2", from_inside="(coalesce(anchor, 1) + flips) % 2"
-    )
+    states = {"from_outside": "(coalesce(anchor, 0) + flips) % 2", "from_inside": "(coalesce(anchor, 1) + flips) % 2"}
+    return derive(anchored, **states).drop("if_outside", "if_inside", "flips", "anchor")
 
 
 def _numbered(text: DataFrame) -> DataFrame:
@@ -66,10 +64,10 @@ def _numbered(text: DataFrame) -> DataFrame:
         if_outside=f"int({leaves_quote_open('value')})",
         if_inside=f"int({leaves_quote_open('(chr(34) || value)')})",
     )
-    lines = checkpoint(_with_states(lines, _LINES_SO_FAR).select("file_name", "split", "at", "text", "from_outside", "from_inside"))
-    settled = derive(lines.join(_split_starts(lines), ["file_name", "split"]), ends="IF(inside, from_inside, from_outside) = 0")
+    lines = checkpoint(_with_states(lines, _LINES_SO_FAR))
+    settled = lines.join(_split_starts(lines), ["file_name", "split"])
     return project(
-        settled,
+        derive(settled, ends="IF(inside, from_inside, from_outside) = 0"),
         *("file_name", "split", "at", "text", "ends", "closed_records"),
         starts="coalesce(lag(ends) OVER (PARTITION BY file_name, split ORDER BY at), NOT inside)",
         line_no=f"records_before + count_if(ends) {_LINES_SO_FAR} + int(NOT ends)",

@@ -17,7 +17,7 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
 
 def write_table(frame: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet table at ``path`` and return the stored rows."""
-    frame.write.mode("overwrite").parquet(path)
+    frame.write.mode("overwrite").parquet(files.require_replaceable(frame.sparkSession, path))
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 

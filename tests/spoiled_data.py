@@ -11,7 +11,8 @@ from leadsieve.sources.schemas import ENTITIES, FOREIGN_KEYS
 
 # Made up for the tests: text that trips up quoting, trimming, parsing or templating.
 AWKWARD_TEXT = (
-    "", " ", "\t\xa0", "NULL", "N/A", " Web ", "WEB", "ünïcødé 見積 🙂", 'say "hi", twice', "back\\slash\\", "${x}", "it's",
+    "", " ", "\t\xa0", "NULL", "N/A", " Web ", "WEB",
+    "ünïcødé 見積 🙂", 'say "hi", twice', "back\\slash\\", "${x}", "it's",
     "two\nlines", "cr\r\nlf", "2024-02-29", "2024-02-29\n", "2023-02-29", "1999-12-31T23:59:59", "-1", "-0", "1e400",
     " 2.5e1 ", "TRUE", "y", "x" * 25_000,
 )

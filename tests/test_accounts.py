@@ -16,7 +16,8 @@ def known(spark):
 def test_the_smallest_namesake_wins_and_empty_keys_never_match(spark, either_size, known):
     leads = local_table(spark, [("1", " acme  inc"), ("2", "見積"), ("3", None)], "lead_id string, company string")
     matched = accounts.with_matched_account(leads, known)
-    assert rows_of(matched, "lead_id", "account_id", "candidate_count") == [("1", "001a", 2), ("2", None, 0), ("3", None, 0)]
+    found = rows_of(matched, "lead_id", "account_id", "candidate_count")
+    assert found == [("1", "001a", 2), ("2", None, 0), ("3", None, 0)]
 
 
 def test_match_rate_without_leads_is_null(spark, known):
@@ -44,11 +45,17 @@ def test_the_enriched_model_ready_table_has_no_identifiers_or_dates(spark, small
 
 def test_order_lines_are_checked_exactly_even_where_products_overflow(spark):
     huge = 2**62
-    lines = {"rounded": (3, 33, 10, 90), "one off": (1, 100, None, 101), "huge": (huge, huge, 0, 5), "exact": (huge, 2, 50, huge)}
+    lines = {
+        "rounded": (3, 33, 10, 90),
+        "one off": (1, 100, None, 101),
+        "huge": (huge, huge, 0, 5),
+        "exact": (huge, 2, 50, huge),
+    }
     items = [
         dict(zip(("quantity", "unit_price", "discount_pct", "line_total"), line), id=name, order_id=name)
         for name, line in lines.items()
     ]
     orders = [{"id": name, "total_amount": line[-1]} for name, line in lines.items()]
     checked = quality.reconcile_orders(raw_table(spark, ORDERS, *orders), raw_table(spark, ORDER_ITEMS, *items, *items))
-    assert dict(rows_of(checked, "order_id", "verdict")) == {"rounded": "ok", "one off": "bad_lines", "huge": "bad_lines", "exact": "ok"}
+    verdicts = dict(rows_of(checked, "order_id", "verdict"))
+    assert verdicts == {"rounded": "ok", "one off": "bad_lines", "huge": "bad_lines", "exact": "ok"}

@@ -10,7 +10,7 @@ from leadsieve.sources.crm import read_raw
 from leadsieve.sources.csv_files import read_header, read_text_columns, write_csv
 from leadsieve.sources.records import read_records
 from leadsieve.sources.schemas import LEADS, ORDERS, TASKS
-from leadsieve.sources.tables import local_table
+from leadsieve.sources.tables import local_table, write_table
 from tests.spoiled_data import AWKWARD_TEXT
 from tests.support import rows_of, session_options
 
@@ -28,11 +28,21 @@ def test_any_text_survives_a_round_trip(spark, tmp_path):
     assert rows_of(read_text_columns(spark, str(tmp_path), read_header(spark, str(tmp_path)))) == sorted(records)
 
 
+@pytest.mark.parametrize("write", [write_csv, write_table])
+@pytest.mark.parametrize("target", [".", "notes.txt"])
+def test_only_earlier_output_is_replaced(spark, tmp_path, write, target):
+    (tmp_path / "notes.txt").write_text("keep me")
+    with pytest.raises(InputError, match="not replaced"):
+        write(spark.range(1), str(tmp_path / target))
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
 def test_an_export_is_read_by_name_into_its_declared_types(spark, tmp_path):
     with (tmp_path / ORDERS.export_file).open("w", newline="", encoding="utf-8-sig") as file:
         writer = csv.DictWriter(file, [*reversed(ORDERS.columns), "extra"])
         writer.writeheader()
-        writer.writerows([{"id": "NA", "status": "NA", "total_amount": "12.0"}, {"id": "b", "status": " x", "total_amount": "many"}])
+        writer.writerow({"id": "NA", "status": "NA", "total_amount": "12.0"})
+        writer.writerow({"id": "b", "status": " x", "total_amount": "many"})
     orders = read_raw(spark, str(tmp_path), ORDERS)
     assert orders.columns == list(ORDERS.columns)
     assert rows_of(orders, "id", "status", "total_amount") == [("NA", None, 12), ("b", " x", None)]
@@ -79,4 +89,4 @@ def test_records_are_found_wherever_a_file_is_split(spark, tmp_path, split_bytes
     (tmp_path / "notes.txt").write_text("not a table")
     with session_options(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
         found = rows_of(read_records(spark, str(tmp_path)))
-    assert found == [(name, number, line) for name, lines in contents.items() for number, line in enumerate([None, *lines])]
+    assert found == [(name, *numbered) for name, lines in contents.items() for numbered in enumerate([None, *lines])]

@@ -3,6 +3,7 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 
+from leadsieve.functions.expressions import project
 from leadsieve.operators import profiling, sketches
 from leadsieve.operators.correlation import correlation_matrix
 from leadsieve.operators.distributions import median, percentile_table, with_percentiles
@@ -70,7 +71,8 @@ def test_correlation_is_pairwise_and_null_for_constants(numbers, rows):
 
 def test_histogram_includes_lower_edges_the_maximum_and_empty_bins(spark):
     table = local_table(spark, [(0.0, 7), (0.3, 7), (0.3, None), (0.5, 7)], "x double, constant int")
-    found = rows_of(profiling.histograms(table, ["x", "constant"], bins=5), "column_name", "bin", "range_start", "lead_count")
+    histograms = profiling.histograms(table, ["x", "constant"], bins=5)
+    found = rows_of(histograms, "column_name", "bin", "range_start", "lead_count")
     assert [row[2:] for row in found] == [(6.5, n) for n in (0, 0, 3, 0, 0)] + [(0, n) for n in (1, 0, 0, 2, 1)]
 
 
@@ -96,7 +98,7 @@ def test_estimated_quartiles_are_values_near_the_right_rank(numbers, rows):
 
 
 def test_cardinality_is_close_and_counts_empty_text(spark):
-    table = spark.range(200_000).selectExpr("string(id) AS key", "id % 300 AS owner", "'' AS blank", "string(NULL) AS none")
+    table = project(spark.range(200_000), key="string(id)", owner="id % 300", blank="''", none="string(NULL)")
     found = {row.column_name: row[1:] for row in profiling.column_cardinality(table).collect()}
     assert found == {
         "key": (200_000, pytest.approx(200_000, rel=0.03)),

@@ -13,12 +13,14 @@ def scores(spark):
 
 
 def test_metrics_count_ties_half(either_size, scores):
-    assert_same_rows(rows_of(evaluation.score_metrics(scores, 0.8)), [("m", 4, 0.75, 2 / 3, 1, 0.8, 0.875, *(1, 2, 0.5) * 2)])
+    top = (1, 2, 0.5)
+    assert_same_rows(rows_of(evaluation.score_metrics(scores, 0.8)), [("m", 4, 0.75, 2 / 3, 1, 0.8, 0.875, *top, *top)])
 
 
 def test_without_positives_lift_and_area_are_null(scores):
     row = evaluation.score_metrics(scores.where("label = 0"), {"m": 2.0}).first()
-    assert (row.accuracy, row.precision, row.f1, row.roc_auc, row.top_10_lift, row.top_10_capture) == (1, 0, 0, None, None, None)
+    assert (row.accuracy, row.precision, row.f1) == (1, 0, 0)
+    assert (row.roc_auc, row.top_10_lift, row.top_10_capture) == (None, None, None)
 
 
 def test_classification_report(scores):
@@ -53,4 +55,5 @@ def test_unlabelled_leads_take_places_but_enter_no_mean(spark):
 
 def test_leaderboard_puts_null_last_and_settles_ties_by_name(spark):
     metrics = local_table(spark, [("a", None), ("c", 0.7), ("b", 0.7)], "model string, roc_auc double")
-    assert rows_of(evaluation.leaderboard(metrics, ["roc_auc"], "model"), "place", "model") == [(1, "b"), (2, "c"), (3, "a")]
+    ranked = evaluation.leaderboard(metrics, ["roc_auc"], "model")
+    assert rows_of(ranked, "place", "model") == [(1, "b"), (2, "c"), (3, "a")]

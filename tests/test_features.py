@@ -68,7 +68,8 @@ def test_ratios_pace_and_recency(crm, signed, gap):
     busy, new, _ = feature_table(lead_master(*crm), signed_task_gaps=signed).orderBy("lead_id").collect()
     assert (busy.open_task_ratio, busy.task_velocity, busy.high_priority_velocity) == (0.75, 0.4, 0.2)
     assert (busy.task_count_per_owner_day, busy.task_count_per_owner_day_clean) == (-2, 4)
-    assert (busy.days_since_last_task_activity, busy.task_activity_recency_score, busy.task_created_recency_score) == (gap, 1, 0.2)
+    assert busy.days_since_last_task_activity == gap
+    assert (busy.task_activity_recency_score, busy.task_created_recency_score) == (1, 0.2)
     assert (new.open_task_ratio, new.task_created_recency_score, new.task_count_per_owner_day_clean) == (0, 0, None)
 
 
@@ -83,7 +84,8 @@ def test_completion_counts_days_from_the_latest_date_and_leaves_no_gaps(spark):
     schema = "id int, last_task_activity_date string, task_count bigint, lead_age_days string"
     rows = local_table(spark, [(1, "2024-01-10", 3, "-1"), (2, "2024-01-03", 3, None), (3, "soon", None, "1")], schema)
     completed = complete_features(rows)
-    assert rows_of(completed, "id", "days_since_last_task_activity", "task_velocity") == [(1, 0, 0), (2, 7, 3), (3, 0, 0)]
+    found = rows_of(completed, "id", "days_since_last_task_activity", "task_velocity")
+    assert found == [(1, 0, 0), (2, 7, 3), (3, 0, 0)]
     assert completed.select(*FEATURES).dropna().count() == 3
 
 

@@ -29,12 +29,14 @@ def evaluate(spark, sql, values, data_type="string"):
         (
             parsing.to_date,
             {"2024-02-29": LEAP_DAY}
-            | dict.fromkeys(["2023-02-29", "2024-2-29", "2024-02-29\n", "2024-02-29T00:00:00", "0000-01-01", "2024", None]),
+            | dict.fromkeys(["2023-02-29", "0000-01-01", None])
+            | dict.fromkeys(["2024-2-29", "2024-02-29\n", "2024-02-29T00:00:00", "2024"]),
         ),
         (
             parsing.to_clock,
             {"2024-03-10T02:30:00": datetime.datetime(2024, 3, 10, 2, 30)}
-            | dict.fromkeys(["2024-03-10T24:00:00", "2024-03-10T02:30:00Z", "2024-03-10 02:30:00", "2024-02-30T10:00:00"]),
+            | dict.fromkeys(["2024-03-10T24:00:00", "2024-02-30T10:00:00"])
+            | dict.fromkeys(["2024-03-10T02:30:00Z", "2024-03-10 02:30:00"]),
         ),
         (
             parsing.to_number,
@@ -68,7 +70,8 @@ def test_text_is_read_strictly(spark, function, cases):
         (text.fixed_decimals("x", 1), {54.25: "54.3", 54.35: "54.4", 100.0: "100.0"}),
         (
             text.short_decimals("x", 4),
-            {3.0: "3", 100.0: "100", 0.25: "0.25", 0.0: "0", -1e-9: "0", -2.00005: "-2.0001", 1e21: "1" + "0" * 21, None: None},
+            {3.0: "3", 100.0: "100", 0.25: "0.25", 0.0: "0", None: None}
+            | {-1e-9: "0", -2.00005: "-2.0001", 1e21: "1" + "0" * 21},
         ),
     ],
     ids=["at_least_zero", "ratio", "sigmoid", "bin_label", "fixed_decimals", "short_decimals"],

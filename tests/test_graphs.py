@@ -47,5 +47,5 @@ def test_team_totals_with_deep_chains_loops_and_unknown_managers(spark):
             above.add(node)
             totals[node] += member
             node = parents[node]
-    nodes = local_table(spark, [(node, parent, node) for node, parent in parents.items()], "id int, parent int, load bigint")
+    nodes = local_table(spark, [(*link, link[0]) for link in parents.items()], "id int, parent int, load bigint")
     assert rows_of(subtree_totals(nodes, ["load"])) == sorted(totals.items())

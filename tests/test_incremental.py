@@ -49,4 +49,5 @@ def test_the_master_after_all_batches_is_that_of_the_whole_tables(spark, spoiled
     batches = dict(zip("abc", zip(in_three_batches(leads), in_three_batches(tasks))))
     for batch_id in "cabc":
         IncrementalLeadMaster(spark, str(tmp_path)).apply(batch_id, *batches[batch_id])
-    assert_matches_sql(IncrementalLeadMaster(spark, str(tmp_path)).publish(users), statement("lead_master"), spoiled_dir)
+    published = IncrementalLeadMaster(spark, str(tmp_path)).publish(users)
+    assert_matches_sql(published, statement("lead_master"), spoiled_dir)

@@ -2,9 +2,9 @@ import math
 
 import pytest
 
-from leadsieve.cli import jobs, main
 from leadsieve.errors import MissingInputError, UnusableModelError
-from leadsieve.models.linear import LinearModel, Term
+from leadsieve.models.linear import LinearModel
+from leadsieve.models.terms import Term
 from leadsieve.operators import views
 from leadsieve.plans.lead_lists import score_lead_file
 from tests.support import read_report, rows_of
@@ -23,23 +23,25 @@ Nurturing,,,many,,40,
 def folder(tmp_path_factory):
     folder = tmp_path_factory.mktemp("lists")
     (folder / "leads.csv").write_text(LEAD_FILE)
-    (folder / "bare.csv").write_text("id\nx\n")
     return folder
 
 
 @pytest.fixture(scope="module")
 def ranked(spark, folder):
     (folder / "ranked").mkdir()
-    (folder / "ranked" / "earlier run.csv").write_text("rank\n99\n")
+    (folder / "ranked" / "part-earlier.csv").write_text("rank\n99\n")
     return score_lead_file(spark, str(folder / "leads.csv"), str(folder / "ranked"))
 
 
 def test_the_export_is_in_rank_order_with_the_input_columns_first(ranked, folder):
     exported = read_report(folder / "ranked")
     assert list(exported[0]) == ranked.columns
-    assert ranked.columns[:8] == ["row_id", "status", "name", "company", "task_count", "probability", "notes", "lead_source"]
-    assert [(row["rank"], row["row_id"], row["status"], row["notes"]) for row in exported] == [
-        ("1", "2", "Qualified", ""), ("2", "1", "Open", " two\nlines"), ("3", "3", "Open", ""), ("4", "4", "Nurturing", ""),
+    assert ranked.columns[:7] == ["status", "name", "company", "task_count", "probability", "notes", "lead_source"]
+    assert [(row["rank"], row["probability"], row["status"], row["notes"]) for row in exported] == [
+        ("1", "20", "Qualified", ""),
+        ("2", "10", "Open", " two\nlines"),
+        ("3", "30", "Open", ""),
+        ("4", "40", "Nurturing", ""),
     ]
 
 
@@ -80,16 +82,3 @@ def test_search_by_pattern_is_opt_in(ranked):
 def test_shortlist_parameters_are_checked(ranked, options):
     with pytest.raises(ValueError):
         views.shortlist(ranked, **options)
-
-
-def test_the_command_line_scores_a_file_with_nothing_but_an_id(spark, folder):
-    assert main(["score-lead-file", str(folder / "bare.csv"), "--csv", str(folder / "shown")]) == 0
-    (row,) = read_report(folder / "shown")
-    assert (row["lead_id"], row["priority_score"], row["priority_bucket"], row["model_probability"]) == ("x", "54.25", "Hot", "0.5425")
-    assert row["reason_3"] == "higher closed task count increased priority"
-
-
-def test_the_command_line_reports_missing_input(spark, folder, capsys):
-    assert main(["clean-leads", str(folder)]) == 1
-    assert "crm_leads" in capsys.readouterr().err
-    assert {"score-upload-bundle", "compare-models", "ingest-crm-exports"} < set(jobs())

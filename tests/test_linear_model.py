@@ -3,7 +3,8 @@ import math
 import pytest
 
 from leadsieve.errors import MissingInputError, UnusableModelError
-from leadsieve.models.linear import TERM_SCHEMA, LinearModel, Term
+from leadsieve.models.linear import LinearModel
+from leadsieve.models.terms import TERM_SCHEMA, Term
 from leadsieve.plans import explanations
 from leadsieve.sources.tables import local_table
 from tests.support import assert_same_rows, read_report, rows_of

@@ -24,7 +24,8 @@ def test_hot_and_null_keys_are_spread_when_the_table_is_too_large_to_broadcast(s
 
 def test_each_slot_sees_only_its_own_entries(spark, either_size):
     rows = local_table(spark, [(1, 0.0, 0.0), (2, -0.0, None), (3, None, 5.0)], "id int, a double, b double")
-    table = local_table(spark, [(0, 0.0, "a0"), (1, 0.0, "b0"), (1, None, "b-")], "slot int, value double, result string")
+    entries = [(0, 0.0, "a0"), (1, 0.0, "b0"), (1, None, "b-")]
+    table = local_table(spark, entries, "slot int, value double, result string")
     found = lookup_each(rows, table, {"by_a": "a", "by_b": "b"}, ["id"])
     assert found.columns == ["id", "a", "b", "by_a", "by_b"]
     assert rows_of(found, "id", "by_a", "by_b") == [(1, "a0", "b0"), (2, "a0", "b-"), (3, None, None)]
@@ -37,5 +38,5 @@ def test_small_slots_share_one_broadcast_and_only_the_large_one_is_shuffled(spar
     with session_options(spark, AS_IF_LARGE | {settings.BROADCAST_BYTES.key: "10000"}):
         found = lookup_each(rows, table, {"a": "id % 10", "b": "id % 7", "c": "id"}, ["id"])
         plan = final_plan(found)
-    assert (plan.count("+- BroadcastExchange"), plan.count("BroadcastHashJoin"), plan.count("SortMergeJoin")) == (1, 2, 1)
+    assert [plan.count(step) for step in ("+- BroadcastExchange", "BroadcastHashJoin", "SortMergeJoin")] == [1, 2, 1]
     assert found.where("a = id % 10 + 1 AND b = id % 7 + 1 AND c = id + 1").count() == 5_000

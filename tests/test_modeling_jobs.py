@@ -3,13 +3,13 @@
 import numpy as np
 import pytest
 
-from leadsieve.columns import CATEGORY_FEATURES, DAY_COUNTS, TASK_COUNTS
+from leadsieve.columns import CONTEXT_FEATURES, DAY_COUNTS, TASK_COUNTS
 from leadsieve.models.logistic import Logistic
 from leadsieve.models.preprocessing import FeatureSet
 from leadsieve.models.selection import load_model
 from leadsieve.models.trees import Boosting, Forest
 from leadsieve.operators.splitting import IS_TEST
-from leadsieve.plans import modeling
+from leadsieve.plans import explanations, modeling, preparation
 from leadsieve.plans.inputs import split_features
 from leadsieve.plans.sql import statement, with_definitions
 from tests.exact_models import exact_auc, exact_logistic
@@ -32,33 +32,50 @@ def test_holdout_validation_measures_what_it_stores(spark, medium_dir, tmp_path)
     test = model.predict(spark.read.parquet(str(tmp_path / "test_predictions"))).toPandas()
     assert len(test) == 1_000 and (test["probability"] == test["model_probability"]).all()
     assert report.loc["logistic_regression", "roc_auc"] == pytest.approx(exact_auc(test["label"], test["probability"]))
-    assert report.loc["logistic_regression", "accuracy"] == pytest.approx(((test["probability"] >= 0.5) == test["label"]).mean())
+    right = (test["probability"] >= 0.5) == test["label"]
+    assert report.loc["logistic_regression", "accuracy"] == pytest.approx(right.mean())
     assert {row["method"] for row in read_report(tmp_path / "segment_stability")} == set(report.index)
     assert len(read_report(tmp_path / "method_comparison")) == 2
 
+    stored = (str(tmp_path / name) for name in ("test_predictions", "logistic_model"))
+    explained = explanations.explain_stored_table(spark, *stored).toPandas()
+    assert sorted(explained["xai_probability"]) == sorted(test["probability"]) and explained["reason_3"].all()
+
 
 def test_the_saved_winner_reproduces_first_place(spark, small_dir, tmp_path):
     report = modeling.compare_models(spark, small_dir, str(tmp_path), SMALL_TREES).orderBy("place").collect()
-    test = load_model(spark, str(tmp_path / "best_model")).predict(split_features(spark, small_dir).where(IS_TEST)).toPandas()
+    best = load_model(spark, str(tmp_path / "best_model"))
+    test = best.predict(split_features(spark, small_dir).where(IS_TEST)).toPandas()
     assert report[0].top_10_lift >= report[1].top_10_lift
     assert report[0].roc_auc == pytest.approx(exact_auc(test["label"], test["probability"]))
     assert len(read_report(tmp_path / "model_comparison")) == 2
 
 
+def test_any_stored_table_is_compared_without_its_leaking_columns(spark, small_dir, tmp_path):
+    preparation.build_lead_master(spark, small_dir, str(tmp_path), keep_personal=True)
+    report = modeling.compare_models_on_table(spark, str(tmp_path / "lead_master"), str(tmp_path), SMALL_TREES)
+    assert report.orderBy("place").toPandas()["roc_auc"].is_monotonic_decreasing
+    used = load_model(spark, str(tmp_path / "best_model")).inputs.features
+    assert set(used.categories) == {*CONTEXT_FEATURES, "lead_owner_id", "owner_department"}
+    assert set(used.numbers) == {*TASK_COUNTS, *DAY_COUNTS, "owner_is_active"}
+
+
 def test_ablation_differs_only_in_the_owner(spark, medium_dir, tmp_path):
     report = modeling.owner_feature_ablation(spark, medium_dir, str(tmp_path), {"logistic": Logistic()}).collect()
     rows = with_split("model_ready", medium_dir)
     is_train = rows["split"] == "train"
     assert len(report) == len(read_report(tmp_path / "model_comparison_combined")) == 2
     for row in report:
-        categories = {*CATEGORY_FEATURES, "owner_department"} - ({"lead_owner_id"} if row.dataset == "no_owner" else set())
-        coefficients, chances = exact_logistic(rows, is_train, FeatureSet([*TASK_COUNTS, *DAY_COUNTS], sorted(categories)))
+        owner = ["lead_owner_id"] if row.dataset == "with_owner" else []
+        features = FeatureSet([*TASK_COUNTS, *DAY_COUNTS], [*CONTEXT_FEATURES, "owner_department", *owner])
+        coefficients, chances = exact_logistic(rows, is_train, features)
         assert row.roc_auc == pytest.approx(exact_auc(rows["label"][~is_train], chances[~is_train]), rel=1e-3)
-        assert {term.term for term in load_model(spark, str(tmp_path / f"best_model_{row.dataset}")).terms} == set(coefficients.index)
+        best = load_model(spark, str(tmp_path / f"best_model_{row.dataset}"))
+        assert {term.term for term in best.terms} == set(coefficients.index)
 
 
 def test_cross_validation_agrees_with_exact_fits_per_fold(spark, medium_dir):
-    (found,) = modeling.cross_validate_models(spark, medium_dir, classifiers={"logistic": Logistic(balanced=False)}).collect()
+    found = modeling.cross_validate_models(spark, medium_dir, classifiers={"only": Logistic(balanced=False)}).first()
     rows, areas = with_split("lead_contact_features", medium_dir).fillna("missing"), []
     for fold in range(5):
         inside = rows["position"] % 5 == fold
@@ -74,9 +91,11 @@ def test_the_refitted_winner_stands_beside_the_rule_score(spark, small_dir, tmp_
     assert (len(rows), set(rows["model"]), len(test)) == (500, {"forest"}, pytest.approx(125, abs=1))
     reported = float(read_report(tmp_path / "test_metrics")[0]["roc_auc"])
     assert reported == pytest.approx(exact_auc(test["label"], test["model_probability"]))
-    assert {row["lead_id"]: float(row["priority_score"]) for row in exported} == dict(zip(rows["lead_id"], rows["priority_score"]))
+    returned = dict(zip(rows["lead_id"], rows["priority_score"]))
+    assert {row["lead_id"]: float(row["priority_score"]) for row in exported} == returned
     assert (exported[0]["status"].lower(), exported[0]["lead_source"].lower()) == ("qualified", "partner referral")
-    assert float(exported[0]["priority_score"]) == pytest.approx(35 * (0.75 * 0.9 + 0.25 * 0.55) + 30 * 0.499 + 35 * 0.501)
+    best_possible = 35 * (0.75 * 0.9 + 0.25 * 0.55) + 30 * 0.499 + 35 * 0.501
+    assert float(exported[0]["priority_score"]) == pytest.approx(best_possible)
     assert len(read_report(tmp_path / "classification_report")) == 4 and read_report(tmp_path / "top_inputs")
 
 

@@ -19,7 +19,7 @@ def records():
         (
             f"é\"'${number}",
             dice.choice(["a", "a", "a", "b", None, f"small {number % 40}"]),
-            dice.choice([0.5, 0.5, dice.random(), dice.random(), float(dice.randrange(-2, 3)), dice.choice([None, -0.0])]),
+            dice.choice([0.5, 0.5, dice.random(), dice.random(), dice.randrange(-2, 3), dice.choice([None, -0.0])]),
             dice.randrange(3),
         )
         for number in range(900)

@@ -7,7 +7,10 @@ from leadsieve.errors import MissingInputError
 from leadsieve.plans import preparation, profiling, scoring
 from tests.support import read_report, run_sql
 
-ALWAYS = {"column_profile", "missing_values", "numeric_summary", "correlation_matrix", "conversion_by_segment", "top_category_values"}
+ALWAYS = {
+    "column_profile", "missing_values", "numeric_summary",
+    "correlation_matrix", "conversion_by_segment", "top_category_values",
+}
 
 
 def test_missing_raw_tables_are_reported_and_skipped(spark, small_dir, tmp_path, caplog):

@@ -26,7 +26,7 @@ def split(spark, spoiled_dir):
     return split_features(spark, spoiled_dir)
 
 
-@pytest.mark.parametrize("scorecard", [weights.EQUAL, weights.CONTEXT, weights.RULES], ids=["equal", "context", "rules"])
+@pytest.mark.parametrize("scorecard", [weights.EQUAL, weights.CONTEXT, weights.RULES])
 def test_weights_keep_scores_between_0_and_100(scorecard):
     assert sum(block.points for block in scorecard.blocks.values()) == 100
     assert all(sum(block.weights.values()) == pytest.approx(1) for block in scorecard.blocks.values())
@@ -65,7 +65,8 @@ def test_the_split_is_exact_and_ignores_partitioning(spark):
     labels = project(spark.range(1_003), lead_id="string(id)", label="int(id < 103)")
     split = stratified_split(labels)
     assert rows_of(split.where(IS_TEST).groupBy("label").count()) == [(0, 180), (1, 21)]
-    assert rows_of(split) == rows_of(stratified_split(labels.repartition(3))) != rows_of(stratified_split(labels, seed=1))
+    assert rows_of(split) == rows_of(stratified_split(labels.repartition(3)))
+    assert rows_of(split) != rows_of(stratified_split(labels, seed=1))
 
 
 def test_splitting_needs_the_label(spark):
@@ -91,7 +92,7 @@ def test_a_saved_scorecard_gives_unseen_leads_their_holdout_scores(spark, split,
 
 def test_unseen_values_take_the_share_of_training_values_up_to_them(spark):
     def leads(ages):
-        rows = local_table(spark, [(str(number), age, 0) for number, age in enumerate(ages)], "lead_id string, age int, label int")
+        rows = derive(local_table(spark, enumerate(ages), "lead_id int, age int"), label="0")
         never_known = dict.fromkeys(["days_since_last_task_activity", "days_since_last_task_created"], "double(NULL)")
         return derive(fill_gaps(rows), lead_age_days="age", **never_known)
 

@@ -42,13 +42,15 @@ def test_before_any_file_the_table_is_empty(spark, tmp_path):
 def test_later_rows_correct_past_weeks(spark, tmp_path):
     def task(key, created, exported, priority=None, owner="u"):
         exported_at = datetime.datetime(2024, 1, exported, 23, 59)
-        return {"id": key, "owner_id": owner, "created_date": f"2024-01-{created:02}", "exported_at": exported_at, "priority": priority}
+        day = f"2024-01-{created:02}"
+        return {"id": key, "owner_id": owner, "created_date": day, "exported_at": exported_at, "priority": priority}
 
     deliveries = [
         [task("redeemed", 7, 30), task("late", 1, 9, " high"), task("next week", 8, 15)],
-        [task("redeemed", 7, 14, "HIGH"), task("late", 1, 9), task("undated", 32, 9), task("unowned", 1, 2, owner=None)],
+        [task("redeemed", 7, 14, "HIGH"), task("late", 1, 9), task("undated", 32, 9), task("stray", 1, 2, owner=None)],
     ]
-    table = run_with_stops(spark, tmp_path, TASKS, [raw_table(spark, TASKS, *rows) for rows in deliveries], keep_weekly_owner_activity)
+    files = [raw_table(spark, TASKS, *rows) for rows in deliveries]
+    table = run_with_stops(spark, tmp_path, TASKS, files, keep_weekly_owner_activity)
     assert rows_of(table) == [("u", datetime.date(2024, 1, 1), 2, 1, 1), ("u", datetime.date(2024, 1, 8), 1, 0, 0)]
 
 
@@ -59,7 +61,7 @@ def test_leads_scored_on_arrival_get_their_batch_scores(spark, spoiled_dir, tmp_
         score_arriving_leads(arriving(spark, str(tmp_path), LEADS), frozen, str(tmp_path / "state"))
     freeze_scoring(leads, tasks, users, saved_model(spark, spoiled_dir), frozen)
     table = run_with_stops(
-        spark, tmp_path, LEADS, in_three_batches(leads), lambda stream, folder: score_arriving_leads(stream, frozen, folder)
+        spark, tmp_path, LEADS, in_three_batches(leads), lambda rows, state: score_arriving_leads(rows, frozen, state)
     )
     stated = f"SELECT {', '.join(table.columns)} FROM fitted_scorecard JOIN saved_model_predictions USING (lead_id)"
     assert_matches_sql(table, with_definitions(stated), spoiled_dir)

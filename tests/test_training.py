@@ -70,7 +70,7 @@ def test_training_needs_both_labels(split):
 
 def test_constant_and_empty_features_do_no_harm(spark):
     rows = project(
-        spark.range(200), lead_id="string(id)", label="int(id >= 150)", x="id", same="1", none="int(NULL)", blank="string(NULL)"
+        spark.range(200), lead_id="id", label="int(id >= 150)", x="id", same="1", none="int(NULL)", blank="string(NULL)"
     )
     models = selection.fit_all(rows, FeatureSet(["x", "same", "none"], ["blank"]), CLASSIFIERS)
     predicted = selection.predict_all(models, rows).toPandas()
@@ -82,15 +82,18 @@ def test_shapley_values_agree_with_trying_every_order(spark, split, tmp_path, tr
     features = FeatureSet(["task_count", "lead_age_days", "closed_task_ratio"], ["status"])
     model = trees.fit(TrainingSet.of(split.where(IS_TRAIN), features))
     model.ensemble.save(str(tmp_path / "trees"))
-    nodes = {(row.treeID, row.nodeData.id): row.nodeData for row in spark.read.parquet(str(tmp_path / "trees/data")).collect()}
+    saved = spark.read.parquet(str(tmp_path / "trees/data")).collect()
+    nodes = {(row.treeID, row.nodeData.id): row.nodeData for row in saved}
     is_forest = isinstance(trees, Forest)
 
     def expected_output(tree, node, known):
         if node.leftChild < 0:
-            return node.impurityStats[1] / sum(node.impurityStats) / 3 if is_forest else 2 * weights[tree] * node.prediction
+            counts = node.impurityStats
+            return counts[1] / sum(counts) / 3 if is_forest else 2 * weights[tree] * node.prediction
         children = [nodes[tree, node.leftChild], nodes[tree, node.rightChild]]
         if node.split.featureIndex in known:
-            return expected_output(tree, children[known[node.split.featureIndex] > node.split.leftCategoriesOrThreshold[0]], known)
+            goes_right = known[node.split.featureIndex] > node.split.leftCategoriesOrThreshold[0]
+            return expected_output(tree, children[goes_right], known)
         covers = [sum(child.impurityStats) if is_forest else child.rawCount for child in children]
         return np.average([expected_output(tree, child, known) for child in children], weights=covers)
 
@@ -106,4 +109,5 @@ def test_shapley_values_agree_with_trying_every_order(spark, split, tmp_path, tr
         own = [found[lead.lead_id, term] for term in model.inputs.names]
         assert [row.shapley_value for row in own] == pytest.approx(shares, abs=1e-12)
         assert own[0].base_value + shares.sum() == pytest.approx(own[0].model_output)
-        assert own[0].model_output == pytest.approx(lead.probability if is_forest else -math.log(1 / lead.probability - 1))
+        logit = -math.log(1 / lead.probability - 1)
+        assert own[0].model_output == pytest.approx(lead.probability if is_forest else logit)

@@ -1,6 +1,5 @@
 import itertools
 
-import pyarrow.parquet as pq
 import pytest
 
 from leadsieve.errors import InputError
@@ -9,7 +8,7 @@ from leadsieve.operators.uploads import UploadBundle
 from leadsieve.plans import uploads
 from leadsieve.plans.sql import statement
 from leadsieve.sources.tables import local_table
-from tests.support import assert_matches_sql, read_report, rows_of
+from tests.support import assert_matches_sql, read_report, rows_of, run_sql
 
 
 def bundle_of(spark, roles=None, **files: list[str | None]) -> UploadBundle:
@@ -82,7 +81,7 @@ def test_joins_multiply_nothing_and_never_replace_the_primary_s_columns(spark, e
 
 
 def test_a_folder_of_files_is_scored_like_its_records(spark, small_dir, tmp_path):
-    records = pq.read_table(f"{small_dir}/upload_lines.parquet").sort_by([("file_name", "ascending"), ("line_no", "ascending")])
+    records = run_sql("FROM upload_lines ORDER BY file_name, line_no", small_dir)
     (tmp_path / "upload").mkdir()
     for name, lines in itertools.groupby(records.to_pylist(), lambda record: record["file_name"]):
         (tmp_path / "upload" / name).write_bytes("".join(f"{record['line']}\n" for record in lines).encode())
