@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leadsieve.columns import CONTEXT_FEATURES, LABEL, LEAD_ID
 from leadsieve.errors import MissingInputError
-from leadsieve.functions.expressions import derive, project, summarize
+from leadsieve.functions.expressions import derive, project
 from leadsieve.operators.cleaning import union_all
-from leadsieve.operators.distributions import Distribution, value_counts
+from leadsieve.operators.distributions import Distribution
 from leadsieve.operators.encodings import TargetEncoding
-from leadsieve.operators.long_form import all_slots, slot_name, slot_of
+from leadsieve.operators.frozen_distributions import FrozenDistribution, Grid
+from leadsieve.operators.long_form import all_slots, slot_name
 from leadsieve.operators.ordering import PLACE_COLUMNS, place
 from leadsieve.operators.scorecards import CONTEXT_INPUTS, RATES
 from leadsieve.operators.splitting import IS_TRAIN
@@ -26,62 +27,67 @@ from leadsieve.sources import files
 from leadsieve.sources.tables import read_table, write_table
 
 INPUTS = tuple(CONTEXT_INPUTS)
-SCORE = ("priority_score",)
+SHARES = tuple(CONTEXT_INPUTS.values())
 
 
 @dataclass(frozen=True)
 class FittedScorecard:
-    """``counts`` has a row (feature, value, ties) per training value of each input and of the score."""
+    """The scorecard in a form that can be stored and applied to later leads."""
 
     encoding: TargetEncoding
-    counts: DataFrame
+    inputs: FrozenDistribution
+    scores: FrozenDistribution
 
     @classmethod
     def fit(cls, train: DataFrame) -> "FittedScorecard":
         """Learn from a stored feature table with ``label``."""
         encoding = TargetEncoding.fit(train, CONTEXT_FEATURES, LABEL)
         encoded = encoding.apply(train, RATES, [LEAD_ID])
-        inputs = Distribution.of(encoded, INPUTS)
-        scores = value_counts(_weigh(encoded, inputs), SCORE)
-        return cls(encoding, union_all([_by_feature(inputs.table, INPUTS), _by_feature(scores, SCORE)]))
+        inputs = FrozenDistribution.of(encoded, INPUTS)
+        scored = _weigh(inputs.attach(encoded, SHARES, [LEAD_ID]))
+        return cls(encoding, inputs, FrozenDistribution.of(scored, ["priority_score"]))
 
     def apply(self, features: DataFrame) -> DataFrame:
         """Add scores, percentile, bucket and action to a stored feature table of any leads."""
         encoded = self.encoding.apply(features, RATES, [LEAD_ID])
-        scored = checkpoint(_weigh(encoded, self._distribution_for(encoded, INPUTS)))
-        return with_next_step(_with_shares(scored, self._distribution_for(scored, SCORE), ["priority_percentile"]))
+        scored = checkpoint(_weigh(self.inputs.attach(encoded, SHARES, [LEAD_ID])))
+        return with_next_step(self.scores.attach(scored, ["priority_percentile"], [LEAD_ID]))
 
     def save(self, path: str) -> None:
-        """Replace the scorecard at ``path``. The marker is written last, so half a scorecard is never loaded."""
+        """Replace the scorecard at ``path``."""
         write_table(self.encoding.table, f"{path}/encodings")
-        write_table(self.counts, f"{path}/counts")
-        files.write_marker(self.counts.sparkSession, _marker(path), {"prior": self.encoding.prior})
+        write_table(self.inputs.steps, f"{path}/inputs")
+        write_table(self.scores.steps, f"{path}/scores")
+        marker = {"prior": self.encoding.prior, "inputs": self.inputs.grids, "scores": self.scores.grids}
+        files.write_marker(self.encoding.table.sparkSession, _marker(path), marker)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "FittedScorecard":
         marker = files.read_marker(spark, _marker(path))
         if marker is None:
             raise MissingInputError(f"Missing input: no fitted scorecard in {path}")
-        encoding = TargetEncoding(read_table(spark, f"{path}/encodings"), CONTEXT_FEATURES, marker["prior"])
-        return cls(encoding, read_table(spark, f"{path}/counts"))
 
-    def _distribution_for(self, rows: DataFrame, columns: Sequence[str]) -> Distribution:
-        """The training distribution at the values of ``rows``, and at each column's minimum.
+        def distribution(name: str) -> FrozenDistribution:
+            grids = {column: Grid(*grid) for column, grid in marker[name].items()}
+            return FrozenDistribution(read_table(spark, f"{path}/{name}"), grids)
 
-        New values join the training values with a count of 0. The running total then places them, which turns
-        an as-of join into an equi-join.
-        """
-        trained = project(self.counts, "value", "ties", slot=slot_of("feature", columns)).where("slot >= 0")
-        asked = derive(value_counts(rows, columns, counted="false"), asked="true")
-        merged = summarize(union_all([trained, asked]), "slot", "value", ties="sum(ties)", asked="bool_or(asked)")
-        return Distribution(Distribution.from_counts(merged, columns).table.where("asked OR cum_count = ties"), columns)
+        encoding = TargetEncoding(read_table(spark, f"{path}/encodings"), CONTEXT_FEATURES, marker["prior"])
+        return cls(encoding, distribution("inputs"), distribution("scores"))
 
 
 def holdout_scores(features: DataFrame) -> DataFrame:
-    """Fit on the training leads of a stored, split feature table and score all of its leads, in one go."""
+    """Fit on the training leads of a stored, split feature table and score all of its leads, in one go.
+
+    The values of test leads enter the distributions with a count of 0, so no as-of join is needed.
+    """
     encoding = TargetEncoding.fit(features.where(IS_TRAIN), CONTEXT_FEATURES, LABEL)
     encoded = encoding.apply(features, RATES, [LEAD_ID])
-    return _weigh(encoded, Distribution.of(encoded, INPUTS, counted=IS_TRAIN))
+    values = Distribution.of(encoded, INPUTS, counted=IS_TRAIN).table
+    # The entry of the training minimum also serves null.
+    served = "explode(IF(ties > 0 AND cum_count = ties, array(value, NULL), array(value)))"
+    inputs = Distribution(derive(values, value=served), INPUTS)
+    shares = inputs.attach(encoded, SHARES, _share("value", "cum_count", "n"), [LEAD_ID])
+    return _weigh(shares.fillna(1.0, list(SHARES)))
 
 
 def with_holdout_priority(scored: DataFrame) -> DataFrame:
@@ -101,26 +107,14 @@ def training_distributions(train: DataFrame, columns: Sequence[str]) -> DataFram
 
 
 def _marker(path: str) -> str:
+    """It lies in the table that is replaced first and is written last, so half a scorecard is never loaded."""
     return f"{path}/encodings/_scorecard.json"
 
 
-def _by_feature(counts: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return project(counts, feature=slot_name(columns), value="value", ties="ties")
-
-
 def _share(value: str, reached: str, total: str) -> str:
     return f"coalesce(try_divide({reached}, {total}), IF({value} < 0, 0D, 1D))"
 
 
-def _with_shares(rows: DataFrame, distribution: Distribution, names: Sequence[str]) -> DataFrame:
-    # An entry without a value is found by the rows without one.
-    minimums = summarize(distribution.table.where("ties > 0"), "slot", "n", cum_count="min(cum_count)")
-    with_nulls = Distribution(union_all([distribution.table, minimums]), distribution.columns)
-    placed = with_nulls.attach(rows, names, _share("value", "cum_count", "n"), [LEAD_ID])
-    return placed.fillna(1.0, list(names))
-
-
-def _weigh(encoded: DataFrame, inputs: Distribution) -> DataFrame:
-    shares = _with_shares(encoded, inputs, list(CONTEXT_INPUTS.values()))
+def _weigh(shares: DataFrame) -> DataFrame:
     strengths = derive(shares, **{strength(feature): f"1D - {strength(feature)}" for feature in URGENCY})
     return CONTEXT.weigh(strengths).drop(*RATES)

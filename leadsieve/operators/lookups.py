@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StringType
 
 from leadsieve.functions.expressions import call, derive, literals, project, quoted, record
+from leadsieve.functions.numeric import total
 from leadsieve.runtime import checkpoint_measured, end_generated_code, estimated_bytes
 from leadsieve.settings import BROADCAST_BYTES, SHUFFLE_PARTITIONS
 
@@ -34,12 +35,16 @@ def lookup(
     ``row_key`` tells rows apart, so that those with one join key can be spread. ``keys_from`` is a table with
     the same join keys as ``rows`` that is cheaper to read, should frequent keys have to be found.
     """
-    limit = BROADCAST_BYTES.get(rows.sparkSession)
-    if estimated_bytes(table) * COMPRESSION_ALLOWANCE > limit:
-        table, measured = checkpoint_measured(table, size=f"coalesce(sum({_row_bytes(table)}), 0)")
-        if measured["size"] > limit:
-            return _salted_join(rows, table, on, row_key, rows if keys_from is None else keys_from)
-    return rows.join(F.broadcast(table), list(on), "left")
+    table, fits = _size_checked(table)
+    if fits:
+        return rows.join(F.broadcast(table), list(on), "left")
+    return _salted_join(rows, table, on, row_key, rows if keys_from is None else keys_from)
+
+
+def narrowed_to(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of a large table that match a row of ``keys``. For few keys, the table is only scanned."""
+    keys, fits = _size_checked(keys.distinct())
+    return table.join(F.broadcast(keys) if fits else keys, keys.columns, "left_semi")
 
 
 def lookup_each(rows: DataFrame, table: DataFrame, values: Mapping[str, str], row_key: Sequence[str]) -> DataFrame:
@@ -76,6 +81,15 @@ def lookup_each(rows: DataFrame, table: DataFrame, values: Mapping[str, str], ro
     return end_generated_code(result.drop(*working))
 
 
+def _size_checked(table: DataFrame) -> tuple[DataFrame, bool]:
+    """The table and whether it may be broadcast. Unless it is clearly small, it is stored and measured."""
+    limit = BROADCAST_BYTES.get(table.sparkSession)
+    if estimated_bytes(table) * COMPRESSION_ALLOWANCE <= limit:
+        return table, True
+    stored, measured = checkpoint_measured(table, size=total(_row_bytes(table)))
+    return stored, measured["size"] <= limit
+
+
 def _fitting(sizes: Mapping[str, int], limit: int) -> list[str]:
     """The smallest entries whose sizes together stay within ``limit``."""
     names = sorted(sizes, key=sizes.get)

@@ -5,7 +5,7 @@ import math
 from collections.abc import Collection, Mapping, Sequence
 from itertools import groupby
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from leadsieve.functions.expressions import derive, literals, project, summarize
 from leadsieve.functions.numeric import constant_array, search_steps
@@ -38,13 +38,13 @@ def with_estimated_percentiles(
         stack_numbers(rows, list(columns)), "slot", n="count(*)", grid=f"percentile_approx(value, {grid}, {ACCURACY})"
     )
     found = {row.slot: row for row in sketched.collect()}
-    for slot, (column, name) in enumerate(columns.items()):
-        steps, percentiles = _staircase(found[slot].grid, found[slot].n) if slot in found else ([], [])
-        search = search_steps("_step", steps, "double", f"double({column})")
-        estimate = f"IF({column} IS NULL, 0D, get({constant_array(percentiles, 'double')}, _step))"
-        rows = derive(rows, **search, **{name: f"1D - {estimate}" if column in reverse else estimate}).drop(*search)
-        if (slot + 1) % SEARCHES_PER_METHOD == 0:
-            rows = end_generated_code(rows)
+    searches = [
+        _estimate(column, name, found.get(slot), column in reverse)
+        for slot, (column, name) in enumerate(columns.items())
+    ]
+    for start in range(0, len(searches), SEARCHES_PER_METHOD):
+        steps = {name: sql for search in searches[start : start + SEARCHES_PER_METHOD] for name, sql in search.items()}
+        rows = end_generated_code(derive(rows, **steps).drop(*(steps.keys() - columns.values())))
     return rows
 
 
@@ -68,6 +68,14 @@ def estimated_summary(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
+def _estimate(column: str, name: str, sketch: Row | None, reverse: bool) -> dict[str, str]:
+    """The columns of a search on the sketch, ending in the estimate under ``name``."""
+    steps, percentiles = _staircase(sketch.grid, sketch.n) if sketch else ([], [])
+    search = search_steps(f"{name}_step", steps, "double", f"double({column})")
+    estimate = f"IF({column} IS NULL, 0D, get({constant_array(percentiles, 'double')}, {name}_step))"
+    return {**search, name: f"1D - {estimate}" if reverse else estimate}
+
+
 def _staircase(grid: Sequence[float], size: int) -> tuple[list[str], list[str]]:
     """As JSON, the values at which the estimate rises, and the estimate before the first and from each on."""
     steps, percentiles, passed = [], [0.5 / size], 0

@@ -17,12 +17,11 @@ from leadsieve.operators.headers import canonicalize_columns
 from leadsieve.operators.reasons import word_signals
 from leadsieve.plans.inputs import saved_model
 from leadsieve.runtime import checkpoint, spread_if_small
-from leadsieve.sources.csv_files import read_header, read_text_columns, without_missing_markers, write_csv
+from leadsieve.sources.csv_files import FILE_ORDER, read_header, read_text_columns, without_missing_markers, write_csv
 from leadsieve.sources.tables import read_table
 
 PROSPECT_ROWS = "prospect_rows.parquet"
 ROW_ID = "row_id"
-ROW_ORDER = "_row"
 
 
 def rank_lead_list(rows: DataFrame, row_key: Sequence[str], model: Model | None = None) -> DataFrame:
@@ -55,8 +54,8 @@ def score_lead_file(
 ) -> DataFrame:
     """Turn any lead-like CSV file into a ranked list with score, next action and reasons, and export it if asked."""
     model = load_model(spark, model_path) if model_path else None
-    rows = spread_if_small(_read_lead_file(spark, input_path), ROW_ORDER)
-    ranked = rank_lead_list(rows, [ROW_ORDER], model).drop(ROW_ORDER)
+    rows = spread_if_small(_read_lead_file(spark, input_path), FILE_ORDER)
+    ranked = rank_lead_list(rows, [FILE_ORDER], model).drop(FILE_ORDER)
     return export_ranked(ranked, output_path) if output_path else ranked
 
 
@@ -108,18 +107,12 @@ def lead_detail(spark: SparkSession, data_dir: str, rank: int = 1) -> DataFrame:
 
 
 def _read_lead_file(spark: SparkSession, path: str) -> DataFrame:
-    """A CSV file, or a folder of files with one header, under canonical column names, with ``_row`` to order it by.
-
-    That order is the number in the file's ``row_id`` if it has that column, else the order of its rows.
-    """
+    """The rows under canonical column names. A file that numbers its rows in ``row_id`` has that order."""
     headers = read_header(spark, path)
-    # Only the order of the ids within a split is used, and that is the same in every attempt of a task.
-    in_file = "struct(input_file_name(), input_file_block_start(), monotonically_increasing_id())"
-    located = derive(without_missing_markers(read_text_columns(spark, path, headers)), **{ROW_ORDER: in_file})
-    rows = canonicalize_columns(located, headers, kept=[ROW_ORDER])
-    if ROW_ID not in rows.columns:
-        return rows
-    return derive(rows, **{ROW_ORDER: f"struct(try_cast({ROW_ID} AS BIGINT))"})
+    texts = without_missing_markers(read_text_columns(spark, path, headers))
+    rows = canonicalize_columns(texts, headers, kept=[FILE_ORDER])
+    numbered = f"struct(try_cast({ROW_ID} AS BIGINT), {ROW_ID})"
+    return derive(rows, **{FILE_ORDER: numbered}) if ROW_ID in rows.columns else rows
 
 
 def _prospects(spark: SparkSession, data_dir: str, *kept: str) -> DataFrame:

@@ -6,40 +6,44 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from leadsieve.errors import InputError
-from leadsieve.functions.expressions import project, quoted
+from leadsieve.functions.csv_fields import raw_fields, unquoted
+from leadsieve.functions.expressions import derive, literals, project, quoted
 from leadsieve.functions.parsing import null_if_missing
+from leadsieve.settings import WHOLE_CSV_BYTES
 from leadsieve.sources import files
+from leadsieve.sources.records import read_records
 
 # Spark's defaults would escape with a backslash and strip padding.
 DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
-# Spark reads a file whose fields may hold line breaks in one task. Set this to false for exports that are
-# known to have none, and large files are split as well.
-MULTI_LINE_SETTING = "spark.leadsieve.csv.multiLine"
-
-
-def _reader_options(spark: SparkSession) -> dict:
-    return {**DIALECT, "multiLine": spark.conf.get(MULTI_LINE_SETTING, "true")}
+# Sorts rows into the order in which they stand in their files.
+FILE_ORDER = "_file_order"
 
 
 def read_header(spark: SparkSession, path: str) -> list[str]:
     """The header fields as written, repeats included, of a CSV file or a folder of files with one header."""
-    first = spark.read.options(**_reader_options(spark)).csv(files.require(spark, path)).first()
+    first = spark.read.options(multiLine=True, **DIALECT).csv(files.require(spark, path)).first()
     if first is None:
         raise InputError(f"No header in {path}")
     return [field or "" for field in first]
 
 
 def read_text_columns(spark: SparkSession, path: str, header: Sequence[str]) -> DataFrame:
-    """Every field as unchanged text; types are never inferred. A file with another header fails the read.
+    """Every field as unchanged text, followed by ``FILE_ORDER``. A file with another header fails the read.
 
-    A header with blank or repeated fields cannot name columns. They are then named by position, unchecked.
+    A header with blank or repeated fields cannot name columns; they are then named by position. Spark reads a
+    file whose fields may hold line breaks in one task, so files too large for that are first cut into records.
     """
-    usable = all(header) and len({name.lower() for name in header}) == len(header)
+    usable = all(header) and len({name.lower() for name in (*header, FILE_ORDER)}) == len(header) + 1
     names = header if usable else [f"_c{position}" for position in range(len(header))]
-    reader = spark.read.options(header=True, enforceSchema=not usable, **_reader_options(spark))
-    return reader.csv(path, StructType([StructField(name, StringType()) for name in names]))
+    limit = WHOLE_CSV_BYTES.get(spark)
+    if files.size(spark, path) > limit and not files.listing(spark, path).where(f"length > {limit}").isEmpty():
+        return _read_by_record(spark, path, header, names)
+    reader = spark.read.options(header=True, multiLine=True, enforceSchema=not usable, **DIALECT)
+    rows = reader.csv(path, StructType([StructField(name, StringType()) for name in names]))
+    # Only the order of the ids within a file is used, and that is the same in every attempt of a task.
+    return derive(rows, **{FILE_ORDER: "struct(input_file_name(), monotonically_increasing_id())"})
 
 
 def without_missing_markers(frame: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -57,3 +61,12 @@ def write_csv(frame: DataFrame, path: str) -> None:
     """Replace the folder at ``path`` with CSV files, each with a header. Their names follow the row order."""
     writer = frame.write.options(header=True, timestampNTZFormat=TIMESTAMP_FORMAT, **DIALECT)
     writer.csv(files.require_replaceable(frame.sparkSession, path), mode="overwrite")
+
+
+def _read_by_record(spark: SparkSession, path: str, header: Sequence[str], names: Sequence[str]) -> DataFrame:
+    records = derive(read_records(spark, path, pattern="*").where("line != ''"), fields=raw_fields("line"))
+    found_header = f"transform(fields, field -> {unquoted('field')})"
+    if other := records.where(f"line_no = 1 AND {found_header} != array({literals(header)})").first():
+        raise InputError(f"{other.file_name} has another header than the first file in {path}")
+    values = {name: f"nullif({unquoted(f'get(fields, {position})')}, '')" for position, name in enumerate(names)}
+    return project(records.where("line_no > 1"), **values, **{FILE_ORDER: "struct(file_name, line_no)"})

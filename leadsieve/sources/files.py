@@ -2,19 +2,13 @@
 
 import json
 import uuid
-from typing import Any, NamedTuple
+from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from leadsieve.errors import InputError, MissingInputError
 
 
-class FileInfo(NamedTuple):
-    path: str
-    size: int
-    modified: int
-
-
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
@@ -51,19 +45,22 @@ def require_replaceable(spark: SparkSession, path: str) -> str:
     return path
 
 
-def list_files(spark: SparkSession, path: str) -> list[FileInfo]:
-    """The files at or below ``path``, in order, without the hidden ones that Spark would not read."""
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of all files at or below ``path``."""
     system, location = _locate(spark, path)
-    found = []
-    for status in system.listStatus(location) if system.exists(location) else ():
-        child = status.getPath().toString()
-        if child.rpartition("/")[2].startswith(("_", ".")):
-            continue
-        if status.isDirectory():
-            found += list_files(spark, child)
-        else:
-            found.append(FileInfo(child, status.getLen(), status.getModificationTime()))
-    return sorted(found)
+    return system.getContentSummary(location).getLength()
+
+
+def last_match(spark: SparkSession, pattern: str) -> str | None:
+    """The last path, in order of name, that matches a glob pattern."""
+    system, location = _locate(spark, pattern)
+    matches = system.globStatus(location)
+    return matches[len(matches) - 1].getPath().toString() if matches else None
+
+
+def listing(spark: SparkSession, *paths: str) -> DataFrame:
+    """(path, modificationTime, length) of the non-empty data files at or below ``paths``. No file is opened."""
+    return spark.read.format("binaryFile").load(list(paths), recursiveFileLookup=True).drop("content")
 
 
 def read_marker(spark: SparkSession, path: str) -> Any:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from leadsieve.errors import MissingInputError
 from leadsieve.sources import files
 
-# Reading combines at most this many parts; one more and they are rewritten as one.
+# Reading combines at most this many parts; one more and the newer ones are rewritten as one.
 MAX_PARTS = 8
 
 
@@ -37,30 +37,38 @@ class MergeTable:
         last = self._last_commit()
         if batch_id in last.batches:
             return False
-        self._commit(last, parts=[*last.parts, self._write_part(changes)], batches=[*last.batches, batch_id])
-        if len(last.parts) >= MAX_PARTS:
-            self.compact()
+        last = self._commit(last, parts=[*last.parts, self._write_part(changes)], batches=[*last.batches, batch_id])
+        if len(last.parts) > MAX_PARTS:
+            self._rewrite_from(last, self._first_small_part(last))
         return True
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._rows(self._last_commit())
+        return self._rows(self._last_commit().parts)
 
     def compact(self) -> None:
         """Rewrite the table as one part, which any Parquet reader can then use as it is."""
         last = self._last_commit()
         if len(last.parts) > 1:
-            self._commit(last, parts=[self._write_part(self._rows(last))])
+            self._rewrite_from(last, 0)
 
     def live_parts(self) -> list[str]:
         """The folders that hold the current rows; none before the first merge."""
         return [self._part_path(part) for part in self._last_commit().parts]
 
-    def _rows(self, commit: _Commit) -> DataFrame:
-        if not commit.parts:
+    def _first_small_part(self, commit: _Commit) -> int:
+        """An old part is left alone while it outweighs all newer ones, so a row is rewritten only a few times."""
+        sizes = [files.size(self._spark, self._part_path(part)) for part in commit.parts]
+        return next((index for index, size in enumerate(sizes) if size <= sum(sizes[index + 1 :])), len(sizes) - 2)
+
+    def _rewrite_from(self, last: _Commit, first: int) -> None:
+        self._commit(last, parts=[*last.parts[:first], self._write_part(self._rows(last.parts[first:]))])
+
+    def _rows(self, parts: list[str]) -> DataFrame:
+        if not parts:
             raise MissingInputError(f"Missing input: nothing has been merged into {self._folder}")
-        rows = self._spark.read.parquet(*map(self._part_path, commit.parts))
-        return rows if len(commit.parts) == 1 else self._combine(rows)
+        rows = self._spark.read.parquet(*map(self._part_path, parts))
+        return rows if len(parts) == 1 else self._combine(rows)
 
     def _part_path(self, part: str) -> str:
         return f"{self._folder}/parts/{part}"
@@ -71,9 +79,10 @@ class MergeTable:
         return part
 
     def _last_commit(self) -> _Commit:
-        markers = files.list_files(self._spark, f"{self._folder}/commits")
-        return _Commit(**files.read_marker(self._spark, markers[-1].path)) if markers else _Commit()
+        marker = files.last_match(self._spark, f"{self._folder}/commits/*.json")
+        return _Commit(**files.read_marker(self._spark, marker)) if marker else _Commit()
 
-    def _commit(self, last: _Commit, **changed: list[str]) -> None:
+    def _commit(self, last: _Commit, **changed: list[str]) -> _Commit:
         commit = replace(last, number=last.number + 1, **changed)
         files.write_marker(self._spark, f"{self._folder}/commits/{commit.number:012}.json", asdict(commit))
+        return commit

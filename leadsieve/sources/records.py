@@ -21,12 +21,12 @@ _LINES_SO_FAR = "OVER (PARTITION BY file_name, split ORDER BY at ROWS UNBOUNDED
 _SPLITS_SO_FAR = "OVER (PARTITION BY file_name ORDER BY split ROWS UNBOUNDED PRECEDING)"
 
 
-def read_records(spark: SparkSession, folder: str) -> DataFrame:
+def read_records(spark: SparkSession, folder: str, pattern: str = CSV_FILES) -> DataFrame:
     """(file_name, line_no, line) per record, from 1 in each file. Line 0, which is null, lists even an empty file.
 
     Of a record whose quote is never closed only the first line is kept; it already marks the file as broken.
     """
-    text = spark.read.text(files.require(spark, folder), lineSep="\n", pathGlobFilter=CSV_FILES)
+    text = spark.read.text(files.require(spark, folder), lineSep="\n", pathGlobFilter=pattern)
     lines = checkpoint(_numbered(text))
     spanning = summarize(
         lines.where("NOT (starts AND ends) AND (starts OR line_no <= closed_records)"),

@@ -13,6 +13,7 @@ from leadsieve.operators.activity import task_rollup
 from leadsieve.operators.cleaning import clean_leads
 from leadsieve.operators.features import feature_table, model_inputs
 from leadsieve.operators.fitted_scorecard import FittedScorecard
+from leadsieve.operators.lookups import narrowed_to
 from leadsieve.operators.master import lead_master
 from leadsieve.operators.splitting import IS_TRAIN, stratified_split, training_labels
 from leadsieve.runtime import checkpoint
@@ -52,8 +53,7 @@ class FrozenScoring:
 
     def score(self, leads: DataFrame) -> DataFrame:
         """Scores and model probability of raw leads."""
-        # A semi-join can broadcast a small batch; the master's left join alone would shuffle all activity.
-        activity = self.task_activity.join(project(leads, lead_id="id"), LEAD_ID, "left_semi")
+        activity = narrowed_to(self.task_activity, project(leads, lead_id="id"))
         predicted = self.model.predict(_features(leads, activity, self.users, self.as_of))
         stored = checkpoint(project(predicted, LEAD_ID, *FEATURES, model_probability="probability"))
         return project(self.scorecard.apply(stored), LEAD_ID, *PRIORITY, "model_probability")

@@ -7,6 +7,7 @@ from leadsieve.functions.expressions import project
 from leadsieve.operators import profiling, sketches
 from leadsieve.operators.correlation import correlation_matrix
 from leadsieve.operators.distributions import median, percentile_table, with_percentiles
+from leadsieve.operators.frozen_distributions import FrozenDistribution
 from leadsieve.sources.tables import local_table
 from tests.support import assert_same_rows, rows_of
 
@@ -49,6 +50,16 @@ def test_percentile_table_agrees_with_pandas(either_size, numbers, rows):
     np.testing.assert_allclose(found["filled_percentile"][list(numbers)], filled.rank(pct=True))
 
 
+def test_a_frozen_distribution_places_unseen_values_like_a_binary_search(either_size, numbers, rows):
+    frozen = FrozenDistribution.of(rows.where("id < 1000"), list(numbers))
+    names = [f"{column}_share" for column in numbers]
+    found = frozen.attach(rows.where("id >= 900"), names, ["id"]).toPandas()
+    for column, name in zip(numbers, names, strict=True):
+        stored = sorted(numbers[column][:1000].dropna()) or [0]
+        expected = np.searchsorted(stored, found[column].fillna(stored[0]), side="right") / len(stored)
+        np.testing.assert_array_equal(found[name], expected)
+
+
 def test_summary_agrees_with_pandas(either_size, numbers, rows):
     expected = numbers.describe().T.replace(np.nan, None).itertuples()
     assert_same_rows(rows_of(profiling.numeric_summary(rows, list(numbers))), expected)

@@ -37,6 +37,17 @@ def test_compaction_keeps_the_rows_and_remembers_the_batches(spark, totals, monk
     assert rows_of(totals.read()) == rows_of(spark.read.parquet(only_part)) == [(0, 3)]
 
 
+def test_small_batches_do_not_rewrite_a_large_part(spark, totals, monkeypatch):
+    monkeypatch.setattr(merge_table, "MAX_PARTS", 2)
+    totals.merge("history", project(spark.range(50_000), "id", n="1L"))
+    (history,) = totals.live_parts()
+    for batch_id in ("a", "b"):
+        totals.merge(batch_id, project(spark.range(1), "id", n="1L"))
+    assert len(totals.live_parts()) == 2 and history in totals.live_parts()
+    totals.compact()
+    assert len(totals.live_parts()) == 1 and rows_of(totals.read().where("n != 1")) == [(0, 3)]
+
+
 def test_task_versions_merge_in_any_order(spark, spoiled_dir, tmp_path):
     tasks = read_raw(spark, spoiled_dir, TASKS)
     first, second, third = in_three_batches(tasks)
