@@ -9,22 +9,31 @@ QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
 FIELD = rf'(?:"{QUOTED_TEXT}"|(?!"))[^,]*+'
 
 
+def fields(line: str) -> str:
+    """The array of a record's fields, unquoted."""
+    unquoted = f"transform({_raw_fields(line)}, _field -> {_unquoted('_field')})"
+    return f"IF({_has_quote(line)}, {unquoted}, split({line}, ',', -1))"
+
+
+def field_count(line: str) -> str:
+    """The number of a record's fields."""
+    return f"size(IF({_has_quote(line)}, {_raw_fields(line)}, split({line}, ',', -1)))"
+
+
+def leaves_quote_open(line: str) -> str:
+    """Whether the text ends inside a quoted field."""
+    return rf"({_has_quote(line)} AND NOT {line} RLIKE r'\A{FIELD}(?:,{FIELD})*+\z')"
+
+
 def _has_quote(line: str) -> str:
     return f"""contains({line}, '"')"""
 
 
-def raw_fields(line: str) -> str:
-    """The array of a record's fields, still quoted."""
-    return f"IF({_has_quote(line)}, regexp_extract_all({line} || ',', r'({FIELD}),'), split({line}, ',', -1))"
+def _raw_fields(line: str) -> str:
+    return f"regexp_extract_all({line} || ',', r'({FIELD}),')"
 
 
-def unquoted(field: str) -> str:
-    """The text of one raw field."""
+def _unquoted(field: str) -> str:
     parts = f"""r'(?s)"({QUOTED_TEXT})"(.*)'"""
     inside = f"""replace(regexp_extract({field}, {parts}, 1), '""', '"')"""
     return f"""IF(startswith({field}, '"'), {inside} || regexp_extract({field}, {parts}, 2), {field})"""
-
-
-def leaves_quote_open(line: str) -> str:
-    """Whether the text ends inside a quoted field."""
-    return rf"({_has_quote(line)} AND NOT {line} RLIKE r'\A{FIELD}(?:,{FIELD})*+\z')"

@@ -103,6 +103,7 @@ class LinearModel:
             "friendly_feature",
             mean_abs_contribution=f"mean + (abs(set) - abs(unset)) * coalesce(n, 0) / {leads}",
         )
+        # One row per term, so MAX_TERMS bounds this window.
         order = f"round(mean_abs_contribution, {IMPORTANCE_DECIMALS}) DESC, term"
         return derive(means, place=f"row_number() OVER (ORDER BY {order})")
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from leadsieve.columns import FEATURES, LEAD_ID, TASK_DATES
 from leadsieve.errors import InputError
-from leadsieve.functions.csv_fields import leaves_quote_open, raw_fields, unquoted
+from leadsieve.functions.csv_fields import field_count, fields, leaves_quote_open
 from leadsieve.functions.expressions import call, derive, first_match, literal, literals, project, quoted, summarize
 from leadsieve.functions.parsing import null_if_missing
 from leadsieve.functions.schema import with_absent_as_null
@@ -20,7 +20,7 @@ from leadsieve.operators.activity import task_rollup
 from leadsieve.operators.headers import UNKNOWN_ROLE, canonical_name_sql, distinct_names
 from leadsieve.operators.lookups import lookup
 from leadsieve.operators.ordering import first_per_group
-from leadsieve.runtime import checkpoint
+from leadsieve.runtime import checkpoint, end_generated_code
 
 RECORD_KEY = ("file_name", "line_no")
 
@@ -77,8 +77,8 @@ class UploadBundle:
 
     def header_mapping(self) -> DataFrame:
         """Per header field of a usable file, the column name that it is read under."""
-        fields = self._usable_files.selectExpr("file_name", "posexplode(arrays_zip(headers, names)) AS (place, field)")
-        return project(fields, "file_name", position="place + 1", header="field.headers", canonical="field.names")
+        pairs = self._usable_files.selectExpr("file_name", "posexplode(arrays_zip(headers, names)) AS (place, field)")
+        return project(pairs, "file_name", position="place + 1", header="field.headers", canonical="field.names")
 
     @property
     def primary_role(self) -> str:
@@ -102,11 +102,10 @@ class UploadBundle:
         places = {slot: _place_of(name, repeat) for name, own in slots.items() for repeat, slot in enumerate(own)}
         layouts = project(self._usable_files.where(f"role = {literal(role)}"), "file_name", "header_line", **places)
         lines = lookup(self._records, layouts, ["file_name"], ["line_no"]).where("line_no > header_line AND line != ''")
-        raw = derive(derive(lines, _fields=raw_fields("line")), **{slot: f"get(_fields, {slot})" for slot in places})
-        texts = derive(raw, **{slot: unquoted(slot) for slot in places})
+        texts = derive(derive(lines, _fields=fields("line")), **{slot: f"get(_fields, {slot})" for slot in places})
         names = distinct_names(slots, RECORD_KEY)
         values = {names[name]: call("coalesce", map(null_if_missing, own)) for name, own in slots.items()}
-        return project(texts, *RECORD_KEY, **values)
+        return end_generated_code(project(texts, *RECORD_KEY, **values))
 
     def task_rollup(self) -> DataFrame:
         """The task rollup of all task files; empty if none of them names a lead."""
@@ -192,7 +191,7 @@ def _describe_files(records: DataFrame, roles: Mapping[str, str]) -> DataFrame:
         records="count(line)",
         header_line="min(line_no)",
         header="min_by(line, line_no)",
-        widest=f"max(size({raw_fields('line')}))",
+        widest=f"max({field_count('line')})",
         broken=f"bool_or({leaves_quote_open('line')})",
     )
     by_name = [(f"file_name = {literal(name)}", literal(role)) for name, role in roles.items()]
@@ -200,11 +199,7 @@ def _describe_files(records: DataFrame, roles: Mapping[str, str]) -> DataFrame:
         (f"lower(file_name) RLIKE {literal('|'.join(keywords))}", literal(role))
         for role, keywords in ROLE_KEYWORDS.items()
     ]
-    files = derive(
-        files,
-        role=first_match([*by_name, *by_keyword], literal(UNKNOWN_ROLE)),
-        headers=f"transform({raw_fields('header')}, field -> {unquoted('field')})",
-    )
+    files = derive(files, role=first_match([*by_name, *by_keyword], literal(UNKNOWN_ROLE)), headers=fields("header"))
     return derive(
         files,
         names=f"transform(headers, field -> {canonical_name_sql('field', 'role')})",

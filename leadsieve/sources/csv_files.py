@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from leadsieve.errors import InputError
-from leadsieve.functions.csv_fields import raw_fields, unquoted
+from leadsieve.functions.csv_fields import fields
 from leadsieve.functions.expressions import derive, literals, project, quoted
 from leadsieve.functions.parsing import null_if_missing
 from leadsieve.settings import WHOLE_CSV_BYTES
@@ -64,9 +64,8 @@ def write_csv(frame: DataFrame, path: str) -> None:
 
 
 def _read_by_record(spark: SparkSession, path: str, header: Sequence[str], names: Sequence[str]) -> DataFrame:
-    records = derive(read_records(spark, path, pattern="*").where("line != ''"), fields=raw_fields("line"))
-    found_header = f"transform(fields, field -> {unquoted('field')})"
-    if other := records.where(f"line_no = 1 AND {found_header} != array({literals(header)})").first():
+    records = derive(read_records(spark, path, pattern="*").where("line != ''"), fields=fields("line"))
+    if other := records.where(f"line_no = 1 AND fields != array({literals(header)})").first():
         raise InputError(f"{other.file_name} has another header than the first file in {path}")
-    values = {name: f"nullif({unquoted(f'get(fields, {position})')}, '')" for position, name in enumerate(names)}
+    values = {name: f"nullif(get(fields, {position}), '')" for position, name in enumerate(names)}
     return project(records.where("line_no > 1"), **values, **{FILE_ORDER: "struct(file_name, line_no)"})

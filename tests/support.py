@@ -58,7 +58,7 @@ def in_three_batches(rows: DataFrame) -> list[DataFrame]:
 def final_plan(frame: DataFrame) -> str:
     """The physical plan with which ``frame`` is in fact computed."""
     frame.collect()
-    return frame._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    return frame._jdf.queryExecution().executedPlan().toString().partition("\n+- == Initial Plan ==")[0]
 
 
 def read_report(folder: Path | str) -> list[dict[str, str]]:

@@ -99,8 +99,8 @@ def test_search_agrees_with_bisect_for_every_length(spark):
 def test_fields_agree_with_the_csv_module_on_all_short_lines(spark):
     lines = ["".join(chars) for length in range(1, 8) for chars in itertools.product('a,"', repeat=length)]
     lines += ['"' + 'x""\n' * 30_000 + '",end', "," * 5_000 + '"a"']
-    fields = f"transform({csv_fields.raw_fields('x')}, field -> {csv_fields.unquoted('field')})"
+    fields = f"struct({csv_fields.fields('x')}, {csv_fields.field_count('x')})"
     parsed = evaluate(spark, f"IF({csv_fields.leaves_quote_open('x')}, NULL, {fields})", lines)
     for line, found in zip(lines, parsed, strict=True):
         records = list(csv.reader([line + "\n", "next\n"]))
-        assert found == (records[0] if len(records) == 2 else None), line
+        assert found == ((records[0], len(records[0])) if len(records) == 2 else None), line
