@@ -1 +1 @@
-"""Column logic. Each function takes and returns Spark SQL expression text, so all of it runs in the JVM."""
+"""Column logic as Spark SQL expression text, so that all of it runs in the JVM, and helpers to apply it."""

@@ -1,15 +1,22 @@
-"""Logistic regression on standardized numbers and sparse category indicators, fitted by MLlib."""
+"""Logistic regression on standardized numbers and sparse category indicators, fitted by MLlib.
+
+Every iteration is a pass over the leads. Lead features are badly conditioned: counts add up to each other and
+share huge outliers, and each set of indicators adds up to 1. L-BFGS then needs hundreds of passes, and more
+the more leads there are, whereas Newton's method needs about ten. So Newton's is used as long as its matrix,
+with one entry per pair of terms, stays small.
+"""
 
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import ElementwiseProduct, OneHotEncoder, VectorAssembler
+from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.sql import DataFrame, SparkSession
 
 from leadsieve.columns import LABEL, LEAD_ID
 from leadsieve.errors import UnusableModelError
-from leadsieve.functions.expressions import derive
+from leadsieve.functions.expressions import derive, literal, project
 from leadsieve.models.linear import INTERCEPT, MAX_TERMS, LinearModel
 from leadsieve.models.preprocessing import Preprocessing, category_term, number_term
 from leadsieve.models.terms import Term
@@ -17,12 +24,20 @@ from leadsieve.models.training_set import BALANCED_WEIGHT, VECTOR, TrainingSet
 from leadsieve.operators.lookups import lookup_each
 from leadsieve.sources.tables import local_table
 
-# Counts that add up to each other, and full sets of indicators, leave directions in which only the penalty
-# decides. For the coefficients to settle there too, the tolerance applies to the summed loss, not to its mean.
+MAX_NEWTON_TERMS = 2_000
+MAX_NEWTON_PASSES = 50
+MAX_LBFGS_PASSES = 3_000
+
+# The input of the rows that stand in for the penalty. The smaller it is, the closer their loss is to a square.
+PENALTY_INPUT = 1e-3
+
+# Where only the penalty decides, a coefficient moves the summed loss and hardly its mean, so this applies to the sum.
 LOSS_TOLERANCE = 1e-3
 FINEST_TOLERANCE = 1e-12
 
-MIN_ROWS_PER_TASK = 50_000
+MIN_ROWS_PER_TASK = 10_000
+
+Vocabulary = Mapping[str, Sequence[str]]
 
 
 @dataclass(frozen=True)
@@ -30,28 +45,56 @@ class Logistic:
     """Minimizes the summed log loss plus half the sum of squared coefficients; the intercept is free."""
 
     balanced: bool = True
-    max_iterations: int = 3000
 
     def fit(self, training: TrainingSet) -> LinearModel:
         vocabulary = _vocabulary(training.preprocessing)
-        estimator = LogisticRegression(
-            featuresCol=VECTOR,
-            labelCol=LABEL,
-            regParam=1 / training.size,
-            standardization=False,
-            maxIter=self.max_iterations,
-            tol=max(LOSS_TOLERANCE / training.size, FINEST_TOLERANCE),
-            **({"weightCol": BALANCED_WEIGHT} if self.balanced else {}),
-        )
-        fitted = estimator.fit(training.lay_out(_with_vectors(training, vocabulary), MIN_ROWS_PER_TASK))
-        inputs = zip(_input_terms(training.preprocessing, vocabulary), fitted.coefficients.toArray(), strict=True)
-        terms = [term._replace(coefficient=float(coefficient)) for term, coefficient in inputs]
-        terms.append(Term(INTERCEPT, INTERCEPT, fill_value=1.0, coefficient=fitted.intercept))
+        inputs = list(_input_terms(training.preprocessing, vocabulary))
+        stored = training.lay_out(_with_vectors(training, vocabulary), MIN_ROWS_PER_TASK)
+        leads = project(stored, VECTOR, label=f"double({LABEL})", weight=BALANCED_WEIGHT if self.balanced else "1D")
+        coefficients = _by_newton(leads, len(inputs)) or _by_lbfgs(leads, training.size)
+        fitted = zip([*inputs, Term(INTERCEPT, INTERCEPT, fill_value=1.0)], coefficients, strict=True)
         # In the order of a loaded model, so that both add up their terms alike.
-        return LinearModel(tuple(sorted(terms)))
+        return LinearModel(tuple(sorted(term._replace(coefficient=coefficient) for term, coefficient in fitted)))
+
+
+def _by_newton(leads: DataFrame, width: int) -> list[float] | None:
+    """The coefficients with the intercept last; None if there are too many or the method does not settle."""
+    if width > MAX_NEWTON_TERMS:
+        return None
+    rows = derive(leads, constant="1D").unionByName(_penalty_rows(leads.sparkSession, width))
+    estimator = GeneralizedLinearRegression(
+        family="binomial", labelCol=LABEL, weightCol="weight", fitIntercept=False, maxIter=MAX_NEWTON_PASSES
+    )
+    fitted = estimator.fit(VectorAssembler(inputCols=[VECTOR, "constant"], outputCol="features").transform(rows))
+    return fitted.coefficients.toArray().tolist() if fitted.summary.numIterations < MAX_NEWTON_PASSES else None
+
+
+def _penalty_rows(spark: SparkSession, width: int) -> DataFrame:
+    """One row per term, whose log loss is half its squared coefficient plus a constant.
 
+    The estimator's own penalty is relative to a sum of working weights, which changes with every pass.
+    """
+    terms = spark.range(width, numPartitions=1)
+    units = OneHotEncoder(inputCol="id", outputCol="unit", dropLast=False).fit(terms).transform(terms)
+    scaled = ElementwiseProduct(scalingVec=[PENALTY_INPUT] * width, inputCol="unit", outputCol=VECTOR).transform(units)
+    return project(scaled, VECTOR, label="0.5D", weight=literal(4 / PENALTY_INPUT**2), constant="0D")
 
-def _vocabulary(preprocessing: Preprocessing) -> dict[str, list[str]]:
+
+def _by_lbfgs(leads: DataFrame, size: int) -> list[float]:
+    """The coefficients with the intercept last."""
+    fitted = LogisticRegression(
+        featuresCol=VECTOR,
+        labelCol=LABEL,
+        weightCol="weight",
+        regParam=1 / size,
+        standardization=False,
+        maxIter=MAX_LBFGS_PASSES,
+        tol=max(LOSS_TOLERANCE / size, FINEST_TOLERANCE),
+    ).fit(leads)
+    return [*fitted.coefficients.toArray().tolist(), fitted.intercept]
+
+
+def _vocabulary(preprocessing: Preprocessing) -> Vocabulary:
     """The training categories of each feature that has any. Each becomes a term, so the model's limit applies."""
     found = preprocessing.categories.select("slot", "value").limit(MAX_TERMS + 1).collect()
     if len(found) > MAX_TERMS:
@@ -62,8 +105,8 @@ def _vocabulary(preprocessing: Preprocessing) -> dict[str, list[str]]:
     return vocabulary
 
 
-def _input_terms(preprocessing: Preprocessing, vocabulary: Mapping[str, Sequence[str]]) -> Iterator[Term]:
-    """One term per entry of the input vector, still without its coefficient."""
+def _input_terms(preprocessing: Preprocessing, vocabulary: Vocabulary) -> Iterator[Term]:
+    """One term per number and indicator, still without its coefficient."""
     for name in preprocessing.features.numbers:
         learned = preprocessing.statistics[name]
         yield Term(number_term(name), name, None, learned.fill_number, learned.center, learned.spread)
@@ -73,17 +116,23 @@ def _input_terms(preprocessing: Preprocessing, vocabulary: Mapping[str, Sequence
             yield Term(category_term(name, category), name, category, fill_value=float(category == commonest))
 
 
-def _with_vectors(training: TrainingSet, vocabulary: Mapping[str, Sequence[str]]) -> DataFrame:
-    numbers = training.preprocessing.features.numbers
-    rows = derive(training.rows, **{name: training.preprocessing.standardized(name) for name in numbers})
-    indicators = [f"_{name}_indicators" for name in vocabulary]
-    if vocabulary:
-        positions = local_table(
-            rows.sparkSession,
-            [(slot, value, index) for slot, own in enumerate(vocabulary.values()) for index, value in enumerate(own)],
-            "slot int, value string, result int",
-        )
-        indexes = {f"_{name}_index": name for name in vocabulary}
-        rows = lookup_each(rows, positions, indexes, [LEAD_ID])
-        rows = OneHotEncoder(inputCols=list(indexes), outputCols=indicators, dropLast=False).fit(rows).transform(rows)
+def _with_vectors(training: TrainingSet, vocabulary: Vocabulary) -> DataFrame:
+    numbers = {name: training.preprocessing.standardized(name) for name in training.preprocessing.features.numbers}
+    rows, indicators = _with_indicators(derive(training.rows, **numbers), vocabulary)
     return VectorAssembler(inputCols=[*numbers, *indicators], outputCol=VECTOR).transform(rows)
+
+
+def _with_indicators(rows: DataFrame, vocabulary: Vocabulary) -> tuple[DataFrame, list[str]]:
+    """Add one sparse vector per feature, and return their names."""
+    if not vocabulary:
+        return rows, []
+    positions = local_table(
+        rows.sparkSession,
+        [(slot, value, index) for slot, own in enumerate(vocabulary.values()) for index, value in enumerate(own)],
+        "slot int, value string, result int",
+    )
+    indexes = {f"_{name}_index": name for name in vocabulary}
+    indexed = lookup_each(rows, positions, indexes, [LEAD_ID])
+    indicators = [f"_{name}_indicators" for name in vocabulary]
+    encoder = OneHotEncoder(inputCols=list(indexes), outputCols=indicators, dropLast=False)
+    return encoder.fit(indexed).transform(indexed), indicators

@@ -1 +1 @@
-"""DataFrame-to-DataFrame building blocks. They know columns, but no paths."""
+"""DataFrame-to-DataFrame building blocks, and the state that the scorecards learn."""

@@ -21,6 +21,8 @@ from leadsieve.functions.schema import move_last, present, require_columns
 from leadsieve.functions.text import label_or_unknown
 from leadsieve.runtime import checkpoint_measured
 
+FEATURE_INPUTS = (LEAD_ID, *CATEGORY_FEATURES, *TASK_COUNTS, *DAY_COUNTS, CONVERTED)
+
 # Bucket labels with the largest value that each holds.
 DAY_BUCKETS = {"0_30": 30, "31_90": 90, "91_180": 180, "181_365": 365, "366_730": 730}
 AGE_BUCKETS = {**DAY_BUCKETS, "730_plus": 2000}
@@ -42,13 +44,18 @@ CONTACT_CATEGORIES = ("status", "lead_source", "email_domain")
 
 
 def feature_table(master: DataFrame, *, signed_task_gaps: bool = False) -> DataFrame:
-    """Ratios, pace, recency scores and buckets per row of a master or model-ready table, label last.
+    """The features of each row of a master or model-ready table, label last."""
+    inputs = project(require_columns(master, FEATURE_INPUTS, "The lead master"), *FEATURE_INPUTS)
+    return move_last(with_features(inputs, signed_task_gaps=signed_task_gaps), CONVERTED)
+
 
-    Days since the last task are raised to 0 unless ``signed_task_gaps`` is set. Nothing is shuffled.
+def with_features(master: DataFrame, *, signed_task_gaps: bool = False) -> DataFrame:
+    """Add ratios, pace, recency scores and buckets. Nothing is shuffled.
+
+    Days since the last task are raised to 0 unless ``signed_task_gaps`` is set.
     """
-    inputs = (LEAD_ID, *CATEGORY_FEATURES, *TASK_COUNTS, *DAY_COUNTS, CONVERTED)
-    features = derive(
-        project(require_columns(master, inputs, "The lead master"), *inputs),
+    return derive(
+        master,
         **({} if signed_task_gaps else {gap: at_least_zero(gap) for gap in TASK_GAPS}),
         **RATIOS_AND_PACE,
         task_count_per_owner_day=TASKS_PER_OWNER_DAY,
@@ -59,7 +66,6 @@ def feature_table(master: DataFrame, *, signed_task_gaps: bool = False) -> DataF
         owner_tenure_bucket=bin_label("owner_tenure_days", TENURE_BUCKETS),
         task_count_bucket=bin_label("task_count", TASK_COUNT_BUCKETS),
     )
-    return move_last(features, CONVERTED)
 
 
 def model_inputs(features: DataFrame) -> DataFrame:

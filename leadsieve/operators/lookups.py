@@ -24,6 +24,7 @@ COMPRESSION_ALLOWANCE = 8
 HOT_KEY_SHARE = 0.001
 MAX_SALTS = 1000
 
+# More would make the generated method too long to be compiled.
 JOINS_PER_METHOD = 6
 
 
@@ -61,24 +62,29 @@ def lookup_each(rows: DataFrame, table: DataFrame, values: Mapping[str, str], ro
     )
     small = _fitting({name: size or 0 for name, size in sizes.items()}, BROADCAST_BYTES.get(rows.sparkSession))
     shared = F.broadcast(entries.where(f"_slot IN ({literals([-1, *(slots[name] for name in small)])})"))
-    result, working = rows, []
-    for name, value in values.items():
-        slot = slots[name]
+    result = rows
+    for name, slot in slots.items():
         if name in small:
-            key, own_slot, own_value = columns = [f"{column}_{slot}" for column in ("_hash", "_slot", "_value")]
-            # One integer is the fastest join key. The exact comparison is written so that the optimizer
-            # neither adds it to that key nor filters, and so broadcasts, the table once per slot.
-            match = f"{key} = xxhash64({slot}, {value}) AND least({own_slot} = {slot}, {own_value} <=> {value})"
-            result = result.join(shared.toDF(*columns, name), F.expr(match), "left")
-            working += columns
+            result = _join_shared(result, shared, slot, values[name], name)
         else:
             # Inside a struct, null equals null.
             own = project(entries.where(f"_slot = {slot}"), _key=record(value="_value"), **{name: "_result"})
-            keys = {"_key": record(value=value)}
-            result = _salted_join(derive(result, **keys), own, ["_key"], row_key, project(rows, **keys)).drop("_key")
+            key = {"_key": record(value=values[name])}
+            result = _salted_join(derive(result, **key), own, ["_key"], row_key, project(rows, **key))
         if (slot + 1) % JOINS_PER_METHOD == 0:
             result = end_generated_code(result)
-    return end_generated_code(result.drop(*working))
+    return end_generated_code(project(result, *rows.columns, *values))
+
+
+def _join_shared(rows: DataFrame, shared: DataFrame, slot: int, value: str, name: str) -> DataFrame:
+    """Join on a hash, since one integer is the fastest key, and then compare exactly.
+
+    The comparison uses ``least`` for AND. Otherwise the optimizer would add it to the key, and would filter,
+    and so broadcast, the table once per slot.
+    """
+    entries = shared.toDF(f"_hash_{slot}", f"_slot_{slot}", f"_value_{slot}", name)
+    exact = f"least(_slot_{slot} = {slot}, _value_{slot} <=> {value})"
+    return rows.join(entries, F.expr(f"_hash_{slot} = xxhash64({slot}, {value}) AND {exact}"), "left")
 
 
 def _size_checked(table: DataFrame) -> tuple[DataFrame, bool]:
@@ -93,7 +99,7 @@ def _size_checked(table: DataFrame) -> tuple[DataFrame, bool]:
 def _fitting(sizes: Mapping[str, int], limit: int) -> list[str]:
     """The smallest entries whose sizes together stay within ``limit``."""
     names = sorted(sizes, key=sizes.get)
-    return [name for name, total in zip(names, accumulate(sizes[name] for name in names)) if total <= limit]
+    return [name for name, so_far in zip(names, accumulate(sizes[name] for name in names)) if so_far <= limit]
 
 
 def _row_bytes(table: DataFrame) -> str:

@@ -6,6 +6,7 @@ from leadsieve.functions.expressions import call, derive, literal, literals, rec
 from leadsieve.operators.weights import strength
 
 REASON_COUNT = 3
+STRONGEST_SIGNALS = "_signals"
 NO_REASON = "No strong positive driver detected"
 
 # The fixed context scores are no percentiles, so they are ranked under these names to compete as reasons.
@@ -31,17 +32,17 @@ PLAIN_NAMES = {"lead_owner_id": "assigned owner", "task_count_per_owner_day_clea
 
 
 def pick_signals(strengths: DataFrame) -> DataFrame:
-    """Add ``_signals``, the numbers of a lead's strongest signals. They pass a shuffle more cheaply than words."""
+    """Add ``STRONGEST_SIGNALS`` as numbers, which pass a shuffle more cheaply than words."""
     candidates = (record(weakness=f"-{column}", number=str(number)) for number, column in enumerate(SIGNALS))
     strongest = f"slice(sort_array({call('array', candidates)}), 1, {REASON_COUNT}).number"
-    return derive(strengths, _signals=strongest).drop(*RANKED_CONTEXT.values())
+    return derive(strengths, **{STRONGEST_SIGNALS: strongest}).drop(*RANKED_CONTEXT.values())
 
 
 def word_signals(rows: DataFrame) -> DataFrame:
-    """Replace ``_signals`` by three reasons and a summary."""
+    """Replace ``STRONGEST_SIGNALS`` by three reasons and a summary."""
     phrases = f"array({literals(f'{signal} increased priority' for signal in SIGNALS.values())})"
-    reasons = call("array", (f"{phrases}[_signals[{index}]]" for index in range(REASON_COUNT)))
-    return with_reasons(derive(rows, _reasons=reasons)).drop("_signals")
+    reasons = call("array", (f"{phrases}[{STRONGEST_SIGNALS}[{index}]]" for index in range(REASON_COUNT)))
+    return with_reasons(derive(rows, _reasons=reasons)).drop(STRONGEST_SIGNALS)
 
 
 def with_reasons(rows: DataFrame) -> DataFrame:

@@ -10,11 +10,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from leadsieve.columns import CONTEXT_FEATURES, CONVERTED, LEAD_ID
-from leadsieve.functions.expressions import derive, literal, translated
+from leadsieve.functions.expressions import derive, literal, project, translated
 from leadsieve.operators.distributions import with_percentiles
 from leadsieve.operators.encodings import TargetEncoding
 from leadsieve.operators.ordering import PLACE_COLUMNS, POSITION, ROWS_TOTAL, average_rank, place
-from leadsieve.operators.reasons import RANKED_CONTEXT, pick_signals, word_signals
+from leadsieve.operators.reasons import RANKED_CONTEXT, STRONGEST_SIGNALS, pick_signals, word_signals
 from leadsieve.operators.sketches import with_estimated_percentiles
 from leadsieve.operators.weights import (
     CONTEXT,
@@ -61,7 +61,7 @@ def estimated_context_scorecard(features: DataFrame) -> DataFrame:
 def rule_scores(features: DataFrame, row_key: Sequence[str]) -> DataFrame:
     """Score without any label, from fixed context scores. The features must be complete, as after ``fill_gaps``.
 
-    Also adds ``_signals``, which ``word_signals`` turns into reasons.
+    Also adds each lead's strongest signals, which ``word_signals`` turns into reasons.
     """
     with_context = derive(
         features,
@@ -87,8 +87,11 @@ def with_priority(scored: DataFrame, row_key: Sequence[str]) -> DataFrame:
     return with_next_step(placed.drop(*PLACE_COLUMNS))
 
 
-def ranked_with_reasons(scored: DataFrame, row_key: Sequence[str]) -> DataFrame:
-    """Finish the output of :func:`rule_scores`: rank, bucket, action and reasons."""
+def rule_ranking(features: DataFrame, row_key: Sequence[str], only: Sequence[str] | None = None) -> DataFrame:
+    """The rule scorecard with rank, bucket, action and reasons. ``only`` limits the input columns that are kept."""
+    scored = rule_scores(features, row_key)
+    if only is not None:
+        scored = project(scored, *row_key, *only, "priority_score", STRONGEST_SIGNALS)
     return word_signals(with_priority(scored, row_key))
 
 

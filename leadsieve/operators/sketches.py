@@ -22,6 +22,7 @@ GRID_POINTS = 500
 # Most by which an estimated percentile differs from the exact one.
 PERCENTILE_ERROR = 0.5 / GRID_POINTS + 1 / ACCURACY
 
+# More would make the generated method too long to be compiled.
 SEARCHES_PER_METHOD = 3
 
 

@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadsieve.columns import CONVERTED, FEATURES, LEAD_ID
+from leadsieve.columns import FEATURES, LABEL, LEAD_ID
+from leadsieve.functions.expressions import project
 from leadsieve.models.linear import LinearModel
 from leadsieve.operators.activity import task_rollup
-from leadsieve.operators.features import feature_table, model_inputs
+from leadsieve.operators.features import FEATURE_INPUTS, feature_table, model_inputs, with_features
 from leadsieve.operators.master import lead_master
 from leadsieve.operators.splitting import stratified_split, training_labels
 from leadsieve.runtime import checkpoint, spread_if_small
@@ -18,8 +19,7 @@ MODEL_TERMS = "model_terms.parquet"
 
 def crm_master(spark: SparkSession, data_dir: str, keep_personal: bool = False) -> DataFrame:
     """The lead master of a data folder, not yet computed."""
-    leads, tasks, users = read_crm(spark, data_dir, LEADS, TASKS, USERS)
-    return lead_master(spread_if_small(leads, "id"), task_rollup(tasks), users, keep_personal=keep_personal)
+    return _master(*read_crm(spark, data_dir, LEADS, TASKS, USERS), keep_personal)
 
 
 def crm_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,18 +28,22 @@ def crm_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stored_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 20 features and the conversion flag of every lead, computed once for jobs that read them repeatedly."""
-    return checkpoint(crm_features(spark, data_dir).selectExpr(LEAD_ID, *FEATURES, CONVERTED))
+    """The feature table, for jobs that read it repeatedly. Ratios are cheaper to derive again than to store."""
+    return feature_table(checkpoint(project(crm_master(spark, data_dir), *FEATURE_INPUTS)))
 
 
 def split_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 20 features as models see them, with ``label`` and ``split``, computed once."""
+    """The 20 features as models see them, with ``label`` and ``split``, likewise stored."""
     leads, tasks, users = read_crm(spark, data_dir, LEADS, TASKS, USERS)
-    features = model_inputs(feature_table(lead_master(spread_if_small(leads, "id"), task_rollup(tasks), users)))
-    split = stratified_split(training_labels(leads)).drop("position")
-    return checkpoint(features.selectExpr(LEAD_ID, *FEATURES).join(split, LEAD_ID))
+    split = stratified_split(training_labels(leads))
+    stored = checkpoint(project(_master(leads, tasks, users).join(split, LEAD_ID), *FEATURE_INPUTS, LABEL, "split"))
+    return project(model_inputs(with_features(stored)), LEAD_ID, *FEATURES, LABEL, "split")
 
 
 def saved_model(spark: SparkSession, data_dir: str, model_path: str | None = None) -> LinearModel:
     """The linear model at ``model_path``, or else the one in the data folder."""
     return LinearModel.from_table(read_table(spark, model_path or f"{data_dir}/{MODEL_TERMS}"))
+
+
+def _master(leads: DataFrame, tasks: DataFrame, users: DataFrame, keep_personal: bool = False) -> DataFrame:
+    return lead_master(spread_if_small(leads, "id"), task_rollup(tasks), users, keep_personal=keep_personal)

@@ -30,7 +30,7 @@ def rank_lead_list(rows: DataFrame, row_key: Sequence[str], model: Model | None
     The list's own columns come first, then the features that it lacked, the scores, the reasons and the rank.
     Without a model, ``model_probability`` is just the score on a scale of 0 to 1.
     """
-    ranked = scorecards.ranked_with_reasons(scorecards.rule_scores(complete_features(rows), row_key), row_key)
+    ranked = scorecards.rule_ranking(complete_features(rows), row_key)
     if model is None:
         ranked = derive(ranked, model_probability="priority_score / 100")
     else:

@@ -226,6 +226,5 @@ def _lead_table_inputs(leads: DataFrame, as_of: datetime.date) -> DataFrame:
 
 def _rule_scored_leads(leads: DataFrame) -> DataFrame:
     """The rule scorecard on what the lead table alone offers: status and source."""
-    known = project(leads, lead_id="id", status="status", lead_source="lead_source")
-    scored = scorecards.rule_scores(fill_gaps(known), [LEAD_ID]).select(*known.columns, "priority_score", "_signals")
-    return checkpoint(scorecards.ranked_with_reasons(scored, [LEAD_ID]))
+    known = ("status", "lead_source")
+    return checkpoint(scorecards.rule_ranking(fill_gaps(project(leads, *known, lead_id="id")), [LEAD_ID], only=known))

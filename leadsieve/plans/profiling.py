@@ -84,7 +84,7 @@ def conversion_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def value_histograms(spark: SparkSession, data_dir: str, bins: int = profiling.HISTOGRAM_BINS) -> DataFrame:
     """Count the leads in equal-width bins of each derived feature and of the context scorecard's result."""
-    scored = context_priorities(checkpoint(crm_features(spark, data_dir)), *DERIVED_FEATURES)
+    scored = context_priorities(stored_features(spark, data_dir), *DERIVED_FEATURES)
     columns = (*DERIVED_FEATURES, *FINAL_SCORES)
     return profiling.histograms(checkpoint(scored.select(*columns)), columns, bins)
 
@@ -92,7 +92,10 @@ def value_histograms(spark: SparkSession, data_dir: str, bins: int = profiling.H
 def profile_feature_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write all exploration reports for the feature table; return its column profile."""
     outputs = Outputs(spark, output_dir)
-    return write_profile(outputs.table("features", crm_features(spark, data_dir)), outputs)["missing_values"]
+    features = outputs.table("features", crm_features(spark, data_dir))
+    # The owner's department is no feature, but is listed with the other categories.
+    top_values = partial(top_category_values, spark, data_dir)
+    return write_profile(features, outputs, top_category_values=top_values)["missing_values"]
 
 
 def profile_scorecard(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -114,8 +117,8 @@ def profile_stored_table(spark: SparkSession, table_path: str, output_dir: str |
     return write_profile(read_table(spark, table_path), Outputs(spark, output_dir))["missing_values"]
 
 
-def write_profile(table: DataFrame, outputs: Outputs) -> dict[str, DataFrame]:
-    """Write every report that the columns of a stored lead table allow, and return them by name."""
+def write_profile(table: DataFrame, outputs: Outputs, **replaced: Callable[[], DataFrame]) -> dict[str, DataFrame]:
+    """Write every report that the columns of a stored lead table allow, or its replacement; return them by name."""
     rows = require_columns(table, [CONVERTED]).drop(LEAD_ID)
     profile = profiling.column_profile(rows)
     reports = {
@@ -132,7 +135,7 @@ def write_profile(table: DataFrame, outputs: Outputs) -> dict[str, DataFrame]:
     if "priority_score" in rows.columns:
         reports["conversion_by_bucket"] = partial(profiling.bucket_profile, rows, CONVERTED)
         reports["top_k_lift"] = partial(top_k_lift, table, "priority_score", CONVERTED)
-    return outputs.reports(reports)
+    return outputs.reports(reports | replaced)
 
 
 def _delivered_tables(spark: SparkSession, data_dir: str) -> dict[Entity, DataFrame]:

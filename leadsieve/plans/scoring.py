@@ -67,9 +67,7 @@ def feature_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_crm_leads_by_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say which leads to contact first and why, without using any label."""
-    scored = scorecards.rule_scores(fill_gaps(stored_features(spark, data_dir)), [LEAD_ID])
-    wanted = project(scored, LEAD_ID, *CONTEXT_FEATURES, "priority_score", "_signals")
-    ranked = scorecards.ranked_with_reasons(wanted, [LEAD_ID])
+    ranked = scorecards.rule_ranking(fill_gaps(stored_features(spark, data_dir)), [LEAD_ID], only=CONTEXT_FEATURES)
     return project(ranked, LEAD_ID, "rank", *CONTEXT_FEATURES, *PRIORITY, *REASONS)
 
 

@@ -6,7 +6,7 @@ import pytest
 
 from leadsieve.errors import MissingColumnError, UnusableModelError
 from leadsieve.functions.expressions import derive, project
-from leadsieve.models import selection
+from leadsieve.models import logistic, selection
 from leadsieve.models.logistic import Logistic
 from leadsieve.models.preprocessing import FeatureSet
 from leadsieve.models.shapley import tree_shapley_values
@@ -34,13 +34,16 @@ def models(split):
     return selection.fit_all(split.where(IS_TRAIN), FeatureSet(), CLASSIFIERS)
 
 
-def test_the_logistic_fit_reaches_the_exact_optimum(spark, split, models):
-    rows = models["logistic"].predict(split).toPandas()
+@pytest.mark.parametrize(("newton_terms", "tolerance"), [(2_000, 1e-5), (0, 0.02)], ids=["newton", "lbfgs"])
+def test_the_logistic_fit_reaches_the_exact_optimum(spark, split, monkeypatch, newton_terms, tolerance):
+    monkeypatch.setattr(logistic, "MAX_NEWTON_TERMS", newton_terms)
+    model = Logistic().fit(TrainingSet.of(split.where(IS_TRAIN), FeatureSet()))
+    rows = model.predict(split).toPandas()
     coefficients, chances = exact_logistic(rows, rows["split"] == "train", FeatureSet())
-    fitted = {term.term: term.coefficient for term in models["logistic"].terms}
-    assert fitted == pytest.approx(coefficients.to_dict(), abs=0.02)
-    assert (rows["probability"] - chances).abs().quantile(0.999) < 0.002
-    top = selection.top_inputs(spark, models["logistic"], 3).collect()
+    fitted = {term.term: term.coefficient for term in model.terms}
+    assert fitted == pytest.approx(coefficients.to_dict(), abs=tolerance)
+    assert (rows["probability"] - chances).abs().quantile(0.999) < tolerance / 10
+    top = selection.top_inputs(spark, model, 3).collect()
     assert [row.term for row in top] == list(coefficients.drop("intercept").abs().nlargest(3).index)
 
 
