@@ -2,7 +2,7 @@
 
 
 class InputError(ValueError):
-    """The input of a job is absent or cannot be used."""
+    """An input or parameter of a job is absent or cannot be used."""
 
 
 class MissingInputError(InputError):

@@ -150,7 +150,7 @@ class Boosting:
             featureSubsetStrategy=str(self.sample) if self.sample < 1 else "all",
             seed=self.seed,
         )
-        return _fit(estimator, training, min_rows_per_task=10_000)
+        return _fit(estimator, training, min_rows_per_task=20_000)
 
 
 def _fit(estimator: RandomForestClassifier | GBTClassifier, training: TrainingSet, min_rows_per_task: int) -> TreeModel:

@@ -126,8 +126,8 @@ def enriched_master(master: DataFrame, accounts: DataFrame, contacts: DataFrame,
     )
     return project(
         enriched,
-        *(LEAD_ID, "company", "company_norm", "status", "lead_source"),
-        *("lead_owner_id", "owner_role", "owner_department", "owner_is_active"),
+        LEAD_ID, "company", "company_norm", "status", "lead_source",
+        "lead_owner_id", "owner_role", "owner_department", "owner_is_active",
         *TASK_COUNTS,
         *(name for name in known.columns if name not in gaps.values()),
         *DAY_COUNTS,

@@ -46,7 +46,7 @@ class Distribution:
         return cls(project(placed, *counts.columns, cum_count="held_through", n="held_total"), tuple(columns))
 
     def attach(self, rows: DataFrame, names: Sequence[str], result: str, row_key: Sequence[str]) -> DataFrame:
-        """Add, for each column, ``result`` as computed on the entry of the row's value; null for a null value."""
+        """Add, for each column, ``result`` as computed on the entry of the row's value; null without an entry."""
         values = {name: _as_double(column) for name, column in zip(names, self.columns, strict=True)}
         return lookup_each(rows, project(self.table, "slot", "value", result=result), values, row_key)
 

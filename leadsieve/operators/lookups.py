@@ -10,7 +10,7 @@ from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, StringType
+from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 from leadsieve.functions.expressions import call, derive, literals, project, quoted, record
 from leadsieve.functions.numeric import total
@@ -107,7 +107,7 @@ def _row_bytes(table: DataFrame) -> str:
     of_varying_width = (
         f"coalesce(octet_length(string({quoted(field.name)})), 0)"
         for field in table.schema
-        if isinstance(field.dataType, StringType) or not isinstance(field.dataType, AtomicType)
+        if isinstance(field.dataType, StringType | BinaryType) or not isinstance(field.dataType, AtomicType)
     )
     return " + ".join([f"{8 * (len(table.columns) + 1)}L", *of_varying_width])
 

@@ -19,8 +19,8 @@ PREVIEW_ROWS = 5
 # Keeps a value that lies on an edge, but for floating-point error, in the bin that starts there.
 EDGE_TOLERANCE = 1e-9
 
-# A distinct count keeps 2 to the power of this many registers, for a standard error of 0.6%.
-SKETCH_PRECISION = 15
+# A distinct count keeps 2 to the power of this many registers, for a standard error of 0.8%.
+SKETCH_PRECISION = 14
 
 
 def column_profile(rows: DataFrame) -> DataFrame:

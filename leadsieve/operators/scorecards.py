@@ -52,7 +52,7 @@ def context_scores(features: DataFrame) -> DataFrame:
 
 
 def estimated_context_scorecard(features: DataFrame) -> DataFrame:
-    """The context scorecard from sketched percentiles. No lead is shuffled; scores are off by 0.11 at most."""
+    """The context scorecard from sketched percentiles. No lead is shuffled; scores are off by 0.14 at most."""
     scored = CONTEXT.weigh(with_estimated_percentiles(_with_rates(features), CONTEXT_INPUTS, URGENCY))
     scores = checkpoint(scored.select(LEAD_ID, "priority_score"))
     return with_next_step(with_estimated_percentiles(scores, {"priority_score": "priority_percentile"}))

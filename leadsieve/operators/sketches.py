@@ -13,8 +13,8 @@ from leadsieve.operators.distributions import QUARTILES
 from leadsieve.operators.long_form import all_slots, stack_numbers
 from leadsieve.runtime import end_generated_code
 
-# A sketch misplaces a value by at most one part in this many rows.
-ACCURACY = 10_000
+# A sketch misplaces a value by at most one part in this many rows, and holds about as many entries.
+ACCURACY = 2_500
 
 # The distribution is kept as this many equal shares.
 GRID_POINTS = 500

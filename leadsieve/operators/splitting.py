@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from leadsieve.columns import LABEL, LEAD_ID
+from leadsieve.errors import InputError
 from leadsieve.functions.expressions import literal, project
 from leadsieve.functions.parsing import is_true
 from leadsieve.functions.schema import require_columns
@@ -28,7 +29,7 @@ def stratified_split(labels: DataFrame, test_share: float = TEST_SHARE, seed: in
     same split however the rows are partitioned.
     """
     if not 0 <= test_share <= 1:
-        raise ValueError(f"The test share must lie between 0 and 1, not {test_share}")
+        raise InputError(f"The test share must lie between 0 and 1, not {test_share}")
     placed = place_by_digest(labels, f"md5({literal(f'{seed}:')} || {LEAD_ID})", [LEAD_ID], within=[LABEL])
     test_size = f"floor({literal(float(test_share))} * {ROWS_TOTAL} + 0.5D)"
     return project(placed, LEAD_ID, LABEL, position=POSITION, split=f"IF({POSITION} <= {test_size}, 'test', 'train')")

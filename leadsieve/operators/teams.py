@@ -22,7 +22,7 @@ def team_priority_rollup(scorecard: DataFrame, users: DataFrame) -> DataFrame:
     staff = project(users, "id", parent="manager_id", team_size="1L").join(per_owner, "id", "left")
     return project(
         subtree_totals(staff.fillna(0, list(held)), ["team_size", *held]).withColumnRenamed("id", "user_id"),
-        *("user_id", "team_size", "lead_count", "hot_count", "converted_count"),
+        "user_id", "team_size", "lead_count", "hot_count", "converted_count",
         mean_priority_score="try_divide(score_total, lead_count)",
     )
 

@@ -102,7 +102,9 @@ class UploadBundle:
         places = {slot: _place_of(name, repeat) for name, own in slots.items() for repeat, slot in enumerate(own)}
         layouts = project(self._usable_files.where(f"role = {literal(role)}"), "file_name", "header_line", **places)
         lines = lookup(self._records, layouts, ["file_name"], ["line_no"]).where("line_no > header_line AND line != ''")
-        texts = derive(derive(lines, _fields=fields("line")), **{slot: f"get(_fields, {slot})" for slot in places})
+        # A generator keeps later filters from being pushed down with a parse of their own.
+        parsed = derive(lines, _fields=f"explode(array({fields('line')}))")
+        texts = derive(parsed, **{slot: f"get(_fields, {slot})" for slot in places})
         names = distinct_names(slots, RECORD_KEY)
         values = {names[name]: call("coalesce", map(null_if_missing, own)) for name, own in slots.items()}
         return end_generated_code(project(texts, *RECORD_KEY, **values))

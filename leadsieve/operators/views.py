@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadsieve.columns import CONVERTED, FEATURES, LEAD_ID, NEXT_STEP, PRIORITY, REASONS
+from leadsieve.errors import InputError
 from leadsieve.functions.expressions import call, derive, literal, one_row_each, project, record, summarize
 from leadsieve.functions.schema import present
 from leadsieve.functions.text import fixed_decimals, short_decimals
@@ -45,7 +46,7 @@ def bucket_counts(scored: DataFrame) -> DataFrame:
 def in_bucket(scored: DataFrame, bucket: str) -> DataFrame:
     """The leads of one bucket, or all of them for ``All``."""
     if bucket not in (*ACTIONS, ALL_BUCKETS):
-        raise ValueError(f"The bucket must be one of {', '.join(ACTIONS)} or {ALL_BUCKETS}, not {bucket!r}")
+        raise InputError(f"The bucket must be one of {', '.join(ACTIONS)} or {ALL_BUCKETS}, not {bucket!r}")
     return scored if bucket == ALL_BUCKETS else scored.where(f"priority_bucket = {literal(bucket)}")
 
 
@@ -68,7 +69,7 @@ def matching(leads: DataFrame, text: str, *, as_pattern: bool = False) -> DataFr
 def shortlist(ranked: DataFrame, bucket: str = ALL_BUCKETS, search: str = "", size: int = LIST_SIZE) -> DataFrame:
     """The best distinct leads of a bucket that match a search text."""
     if size not in SHORTLIST_SIZES:
-        raise ValueError(f"A shortlist holds {SHORTLIST_SIZES[0]} to {SHORTLIST_SIZES[-1]} leads, not {size}")
+        raise InputError(f"A shortlist holds {SHORTLIST_SIZES[0]} to {SHORTLIST_SIZES[-1]} leads, not {size}")
     candidates = matching(in_bucket(best_row_per_lead(ranked), bucket), search)
     return project(candidates, *SHORTLIST).orderBy("rank").limit(size)
 

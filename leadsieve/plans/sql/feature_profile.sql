@@ -4,6 +4,7 @@ SELECT column_name, lower(replace(column_type, 'VARCHAR', 'string')).replace('in
        row_number() OVER (ORDER BY missing_count DESC, column_name)::INTEGER AS missing_rank
 FROM (SELECT COLUMNS(* EXCLUDE lead_id)::VARCHAR FROM feature_table)
 UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))
-JOIN (FROM (SELECT DISTINCT typeof(COLUMNS(*)) FROM feature_table) UNPIVOT (column_type FOR column_name IN (COLUMNS(*))))
+JOIN (FROM (SELECT DISTINCT typeof(COLUMNS(*)) FROM feature_table)
+      UNPIVOT (column_type FOR column_name IN (COLUMNS(*))))
     USING (column_name)
 GROUP BY column_name, column_type

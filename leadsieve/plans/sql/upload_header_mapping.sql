@@ -4,7 +4,8 @@ WITH headers AS (
     WHERE is_header AND state = 'usable'
 ), names(name, synonyms) AS (
     VALUES ('status', ['leadstatus', 'stage', 'leadstage']), ('lead_source', ['source', 'channel']),
-           ('lead_owner_id', ['ownerid', 'assignedto', 'owner', 'rep']), ('owner_role', ['role', 'reprole', 'salesrole']),
+           ('lead_owner_id', ['ownerid', 'assignedto', 'owner', 'rep']),
+           ('owner_role', ['role', 'reprole', 'salesrole']),
            ('task_count', ['tasks']), ('open_task_count', ['opentasks']), ('closed_task_count', ['closedtasks']),
            ('high_priority_task_count', ['prioritytasks']),
            ('lead_age_days', ['agedays']), ('owner_tenure_days', ['tenuredays']),

@@ -2,9 +2,9 @@
 FROM (
     SELECT file_name AS text_key, line_no AS number_key, wanted,
            IF(wanted IN names, cell[wanted],
-              coalesce(to_json(tasks) ->> wanted, IF(wanted = 'owner_role', owner[wanted], NULL), account[wanted])) AS value
-    FROM (SELECT *, unnest(list_distinct(list_concat(names, json_keys(to_json(tasks)), ['owner_role'], map_keys(account))))
-                        AS wanted
+              coalesce(to_json(tasks) ->> wanted, IF(wanted = 'owner_role', owner[wanted], NULL), account[wanted]))
+               AS value
+    FROM (SELECT *, unnest(list_concat(names, json_keys(to_json(tasks)), ['owner_role'], map_keys(account))) AS wanted
           FROM upload_joined_rows)
 )
 PIVOT (first(value) FOR wanted IN (

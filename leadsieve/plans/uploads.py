@@ -91,6 +91,6 @@ def score_upload_bundle(
     ranked = export_ranked(rank_lead_list(bundle.scoring_input(), RECORD_KEY, model), outputs.path("ranked_leads"))
     return project(
         with_absent_as_null(ranked, WHO),
-        *(*RECORD_KEY, "rank", *WHO, *CATEGORY_FEATURES, "task_count"),
-        *("priority_score", "priority_percentile", "model_probability", *NEXT_STEP, *REASONS),
+        *RECORD_KEY, "rank", *WHO, *CATEGORY_FEATURES, "task_count",
+        "priority_score", "priority_percentile", "model_probability", *NEXT_STEP, *REASONS,
     )

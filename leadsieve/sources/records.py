@@ -68,7 +68,7 @@ def _numbered(text: DataFrame) -> DataFrame:
     settled = lines.join(_split_starts(lines), ["file_name", "split"])
     return project(
         derive(settled, ends="IF(inside, from_inside, from_outside) = 0"),
-        *("file_name", "split", "at", "text", "ends", "closed_records"),
+        "file_name", "split", "at", "text", "ends", "closed_records",
         starts="coalesce(lag(ends) OVER (PARTITION BY file_name, split ORDER BY at), NOT inside)",
         line_no=f"records_before + count_if(ends) {_LINES_SO_FAR} + int(NOT ends)",
     )
@@ -89,7 +89,7 @@ def _split_starts(lines: DataFrame) -> DataFrame:
     )
     return project(
         derive(started, records="IF(inside, ends_inside, ends_outside)"),
-        *("file_name", "split", "inside"),
+        "file_name", "split", "inside",
         records_before=f"sum(records) {_SPLITS_SO_FAR} - records",
         closed_records="sum(records) OVER (PARTITION BY file_name)",
     )

@@ -2,7 +2,7 @@ import math
 
 import pytest
 
-from leadsieve.errors import MissingInputError, UnusableModelError
+from leadsieve.errors import InputError, MissingInputError, UnusableModelError
 from leadsieve.models.linear import LinearModel
 from leadsieve.models.terms import Term
 from leadsieve.operators import views
@@ -80,5 +80,5 @@ def test_search_by_pattern_is_opt_in(ranked):
 
 @pytest.mark.parametrize("options", [{"size": 9}, {"size": 201}, {"bucket": "hot"}])
 def test_shortlist_parameters_are_checked(ranked, options):
-    with pytest.raises(ValueError):
+    with pytest.raises(InputError):
         views.shortlist(ranked, **options)
