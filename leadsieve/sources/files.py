@@ -2,11 +2,14 @@
 
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from leadsieve.errors import InputError, MissingInputError
+from leadsieve.runtime import scratch_folder
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
@@ -31,6 +34,32 @@ def require(spark: SparkSession, path: str) -> str:
     return path
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The full URI of a path, with the scheme of its file system."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Create a folder, or accept an empty one, and return its full URI."""
+    system, location = _locate(spark, path)
+    if system.exists(location) and _count(spark, path, "*"):
+        raise InputError(f"{path} is not empty")
+    system.mkdirs(location)
+    return qualified(spark, path)
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new folder, shared by all executors, that is removed when the block ends."""
+    folder = make_folder(spark, scratch_folder(spark, purpose))
+    try:
+        yield folder
+    finally:
+        system, location = _locate(spark, folder)
+        system.delete(location, True)
+
+
 def count_parts(spark: SparkSession, folder: str) -> int:
     """The number of data files that Spark has written into a folder."""
     return _count(spark, folder, "part-*")
