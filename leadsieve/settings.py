@@ -25,7 +25,5 @@ SINGLE_SORT_ROWS = Setting("spark.leadsieve.singleSortRows", 65_536)
 # The same for tables of distinct values, whose rows are only a few numbers wide.
 SINGLE_SORT_VALUES = Setting("spark.leadsieve.singleSortValues", 500_000)
 
-# Largest CSV file that one task may read whole.
-WHOLE_CSV_BYTES = Setting("spark.leadsieve.wholeCsvBytes", 1024 * 1024 * 1024)
-
 SHUFFLE_PARTITIONS = Setting("spark.sql.shuffle.partitions", 200)
+EARLY_GROUP_LIMIT = Setting("spark.sql.optimizer.windowGroupLimitThreshold", 1000)

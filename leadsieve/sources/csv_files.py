@@ -6,12 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from leadsieve.errors import InputError
-from leadsieve.functions.csv_fields import fields
-from leadsieve.functions.expressions import derive, literals, project, quoted
+from leadsieve.functions.expressions import derive, project, quoted
 from leadsieve.functions.parsing import null_if_missing
-from leadsieve.settings import WHOLE_CSV_BYTES
 from leadsieve.sources import files
-from leadsieve.sources.records import read_records
 
 # Spark's defaults would escape with a backslash and strip padding.
 DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -33,13 +30,10 @@ def read_text_columns(spark: SparkSession, path: str, header: Sequence[str]) ->
     """Every field as unchanged text, followed by ``FILE_ORDER``. A file with another header fails the read.
 
     A header with blank or repeated fields cannot name columns; they are then named by position. Spark reads a
-    file whose fields may hold line breaks in one task, so files too large for that are first cut into records.
+    file whose fields may hold line breaks in one task, so a very large export should come as a folder of files.
     """
     usable = all(header) and len({name.lower() for name in (*header, FILE_ORDER)}) == len(header) + 1
     names = header if usable else [f"_c{position}" for position in range(len(header))]
-    limit = WHOLE_CSV_BYTES.get(spark)
-    if files.size(spark, path) > limit and not files.listing(spark, path).where(f"length > {limit}").isEmpty():
-        return _read_by_record(spark, path, header, names)
     reader = spark.read.options(header=True, multiLine=True, enforceSchema=not usable, **DIALECT)
     rows = reader.csv(path, StructType([StructField(name, StringType()) for name in names]))
     # Only the order of the ids within a file is used, and that is the same in every attempt of a task.
@@ -61,11 +55,3 @@ def write_csv(frame: DataFrame, path: str) -> None:
     """Replace the folder at ``path`` with CSV files, each with a header. Their names follow the row order."""
     writer = frame.write.options(header=True, timestampNTZFormat=TIMESTAMP_FORMAT, **DIALECT)
     writer.csv(files.require_replaceable(frame.sparkSession, path), mode="overwrite")
-
-
-def _read_by_record(spark: SparkSession, path: str, header: Sequence[str], names: Sequence[str]) -> DataFrame:
-    records = derive(read_records(spark, path, pattern="*").where("line != ''"), fields=fields("line"))
-    if other := records.where(f"line_no = 1 AND fields != array({literals(header)})").first():
-        raise InputError(f"{other.file_name} has another header than the first file in {path}")
-    values = {name: f"nullif(get(fields, {position}), '')" for position, name in enumerate(names)}
-    return project(records.where("line_no > 1"), **values, **{FILE_ORDER: "struct(file_name, line_no)"})

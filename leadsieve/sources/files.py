@@ -80,18 +80,25 @@ def size(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
-def last_match(spark: SparkSession, pattern: str) -> str | None:
-    """The last path, in order of name, that matches a glob pattern."""
-    system, location = _locate(spark, pattern)
-    matches = system.globStatus(location)
-    return matches[len(matches) - 1].getPath().toString() if matches else None
-
-
 def listing(spark: SparkSession, *paths: str) -> DataFrame:
     """(path, modificationTime, length) of the non-empty data files at or below ``paths``. No file is opened."""
     return spark.read.format("binaryFile").load(list(paths), recursiveFileLookup=True).drop("content")
 
 
+def visible_copies(spark: SparkSession, folder: str, pattern: str, prefix: str) -> str | None:
+    """A new shared folder with a copy, named with ``prefix``, of each matching file whose name starts with ``_``.
+
+    Spark's readers pass over such names even when they are given them. None if there is no such file.
+    """
+    system, location = _locate(spark, folder)
+    matches = system.listStatus(location, getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(f"_{pattern}"))
+    hidden, copies = [match.getPath() for match in matches if match.isFile()], scratch_folder(spark, "visible")
+    for source in hidden:
+        target = _locate(spark, f"{copies}/{prefix}{source.getName()}")
+        getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").copy(system, source, *target, False, system.getConf())
+    return copies if hidden else None
+
+
 def read_marker(spark: SparkSession, path: str) -> Any:
     """The content of a JSON marker, or None if there is none."""
     system, location = _locate(spark, path)

@@ -1,6 +1,7 @@
 """A Parquet table with one current row per key, which takes batches of changes exactly once."""
 
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable
 from dataclasses import asdict, dataclass, field, replace
 
@@ -17,7 +18,7 @@ MAX_PARTS = 8
 class _Commit:
     number: int = 0
     parts: list[str] = field(default_factory=list)
-    batches: list[str] = field(default_factory=list)
+    batch: str | None = None
 
 
 class MergeTable:
@@ -35,9 +36,12 @@ class MergeTable:
     def merge(self, batch_id: str, changes: DataFrame) -> bool:
         """Add ``changes``, which have one row per key. Returns False, doing nothing, if the batch is already in."""
         last = self._last_commit()
-        if batch_id in last.batches:
+        if batch_id == last.batch or files.exists(self._spark, self._receipt_path(batch_id)):
             return False
-        last = self._commit(last, parts=[*last.parts, self._write_part(changes)], batches=[*last.batches, batch_id])
+        # A commit names only the latest batch, so that one gets its receipt before the next takes its place.
+        if last.batch is not None and not files.exists(self._spark, self._receipt_path(last.batch)):
+            files.write_marker(self._spark, self._receipt_path(last.batch), last.batch)
+        last = self._commit(last, parts=[*last.parts, self._write_part(changes)], batch=batch_id)
         if len(last.parts) > MAX_PARTS:
             self._rewrite_from(last, self._first_small_part(last))
         return True
@@ -78,11 +82,25 @@ class MergeTable:
         rows.write.parquet(self._part_path(part))
         return part
 
+    def _commit_path(self, number: int) -> str:
+        return f"{self._folder}/commits/{number:012}.json"
+
+    def _receipt_path(self, batch_id: str) -> str:
+        return f"{self._folder}/batches/{uuid.uuid5(uuid.NAMESPACE_OID, batch_id).hex}.json"
+
     def _last_commit(self) -> _Commit:
-        marker = files.last_match(self._spark, f"{self._folder}/commits/*.json")
-        return _Commit(**files.read_marker(self._spark, marker)) if marker else _Commit()
+        """Commits are numbered without gaps, so the last is found by doubling and bisection, without a listing."""
+
+        def is_unused(number: int) -> bool:
+            return not files.exists(self._spark, self._commit_path(number))
+
+        beyond = 1
+        while not is_unused(beyond):
+            beyond *= 2
+        count = bisect_left(range(1, beyond), True, key=is_unused)
+        return _Commit(**files.read_marker(self._spark, self._commit_path(count))) if count else _Commit()
 
-    def _commit(self, last: _Commit, **changed: list[str]) -> _Commit:
+    def _commit(self, last: _Commit, **changed: list[str] | str) -> _Commit:
         commit = replace(last, number=last.number + 1, **changed)
-        files.write_marker(self._spark, f"{self._folder}/commits/{commit.number:012}.json", asdict(commit))
+        files.write_marker(self._spark, self._commit_path(commit.number), asdict(commit))
         return commit

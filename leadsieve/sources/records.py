@@ -5,6 +5,7 @@ line starts inside one depends on all lines before it. So each split is worked o
 with one row per split settles which case holds, and only the lines of multi-line records are grouped.
 """
 
+import uuid
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,12 +22,14 @@ _LINES_SO_FAR = "OVER (PARTITION BY file_name, split ORDER BY at ROWS UNBOUNDED
 _SPLITS_SO_FAR = "OVER (PARTITION BY file_name ORDER BY split ROWS UNBOUNDED PRECEDING)"
 
 
-def read_records(spark: SparkSession, folder: str, pattern: str = CSV_FILES) -> DataFrame:
+def read_records(spark: SparkSession, folder: str) -> DataFrame:
     """(file_name, line_no, line) per record, from 1 in each file. Line 0, which is null, lists even an empty file.
 
     Of a record whose quote is never closed only the first line is kept; it already marks the file as broken.
     """
-    text = spark.read.text(files.require(spark, folder), lineSep="\n", pathGlobFilter=pattern)
+    prefix = uuid.uuid4().hex
+    folders = [files.require(spark, folder), files.visible_copies(spark, folder, CSV_FILES, prefix)]
+    text = spark.read.text(list(filter(None, folders)), lineSep="\n", pathGlobFilter=CSV_FILES)
     lines = checkpoint(_numbered(text))
     spanning = summarize(
         lines.where("NOT (starts AND ends) AND (starts OR line_no <= closed_records)"),
@@ -37,7 +40,8 @@ def read_records(spark: SparkSession, folder: str, pattern: str = CSV_FILES) ->
     whole = lines.where("starts AND ends").select(*spanning.columns).union(spanning)
     records = project(whole, "file_name", "line_no", line=r"IF(endswith(text, '\r'), left(text, len(text) - 1), text)")
     listing = [(unquote(path.rpartition("/")[2]), 0, None) for path in text.inputFiles()]
-    return records.union(local_table(spark, listing, "file_name string, line_no bigint, line string"))
+    listed = records.union(local_table(spark, listing, "file_name string, line_no bigint, line string"))
+    return derive(listed, file_name=f"replace(file_name, '{prefix}', '')")
 
 
 def _with_states(steps: DataFrame, so_far: str) -> DataFrame:

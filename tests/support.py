@@ -15,12 +15,11 @@ from leadsieve.sources.crm import raw_schema
 from leadsieve.sources.schemas import Entity
 from leadsieve.sources.tables import local_table
 
-# Makes small tables take the plans of very large ones: nothing is broadcast, and every sort and file is split.
+# Makes small tables take the plans of very large ones: nothing is broadcast, and every sort is split.
 AS_IF_LARGE = {
     settings.BROADCAST_BYTES.key: "0",
     settings.SINGLE_SORT_ROWS.key: "0",
     settings.SINGLE_SORT_VALUES.key: "0",
-    settings.WHOLE_CSV_BYTES.key: "0",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
 }
 

@@ -21,7 +21,7 @@ def random_texts(count: int) -> list[str]:
     return ["".join(dice.choices('ab ,""\n\r\\#\té', k=dice.randrange(1, 7))) for _ in range(count)]
 
 
-def test_any_text_survives_a_round_trip(spark, either_size, tmp_path):
+def test_any_text_survives_a_round_trip(spark, tmp_path):
     texts = [text for text in (*AWKWARD_TEXT, *random_texts(3_000)) if text]
     records = list(zip(texts, reversed(texts)))
     write_csv(local_table(spark, records, "a string, b string"), str(tmp_path))
@@ -29,6 +29,22 @@ def test_any_text_survives_a_round_trip(spark, either_size, tmp_path):
     assert [row[:2] for row in found.orderBy(FILE_ORDER).collect()] == records
 
 
+@pytest.mark.parametrize(
+    ("content", "rows"),
+    [
+        ('a,b\n1,x\n2,"y\n3,z\n4,w', [("1", "x"), ("2", "y\n3,z\n4,w")]),
+        ('a,b\n"Big" Co,x\n', [('"Big" Co', "x")]),
+        ("\na,b\n1,x\n", [("1", "x")]),
+        ("a,b\r1,x\r2,y\r", [("1", "x"), ("2", "y")]),
+    ],
+    ids=["unclosed quote", "text after a quote", "blank first line", "carriage returns"],
+)
+def test_untidy_files_give_the_same_rows_under_any_size_setting(spark, either_size, tmp_path, content, rows):
+    (tmp_path / "untidy.csv").write_bytes(content.encode())
+    with session_options(spark, {"spark.sql.files.maxPartitionBytes": "4"}):
+        assert rows_of(read_text_columns(spark, str(tmp_path), read_header(spark, str(tmp_path))), "a", "b") == rows
+
+
 @pytest.mark.parametrize("write", [write_csv, write_table])
 @pytest.mark.parametrize("target", [".", "notes.txt"])
 def test_only_earlier_output_is_replaced(spark, tmp_path, write, target):
@@ -38,7 +54,7 @@ def test_only_earlier_output_is_replaced(spark, tmp_path, write, target):
     assert (tmp_path / "notes.txt").read_text() == "keep me"
 
 
-def test_an_export_is_read_by_name_into_its_declared_types(spark, either_size, tmp_path):
+def test_an_export_is_read_by_name_into_its_declared_types(spark, tmp_path):
     with (tmp_path / ORDERS.export_file).open("w", newline="", encoding="utf-8-sig") as file:
         writer = csv.DictWriter(file, [*reversed(ORDERS.columns), "extra"])
         writer.writeheader()
@@ -59,10 +75,10 @@ def test_only_the_export_time_may_be_absent(spark, tmp_path):
         read_raw(spark, str(tmp_path), ORDERS)
 
 
-def test_a_file_with_another_header_is_not_read_by_position(spark, either_size, tmp_path):
+def test_a_file_with_another_header_is_not_read_by_position(spark, tmp_path):
     (tmp_path / "1.csv").write_text("a,b\n1,2\n")
     (tmp_path / "2.csv").write_text("b,a\n2,1\n")
-    with pytest.raises((Py4JJavaError, InputError), match="header"):
+    with pytest.raises(Py4JJavaError, match="header"):
         read_text_columns(spark, str(tmp_path), ["a", "b"]).collect()
 
 

@@ -62,3 +62,10 @@ def test_the_master_after_all_batches_is_that_of_the_whole_tables(spark, spoiled
         IncrementalLeadMaster(spark, str(tmp_path)).apply(batch_id, *batches[batch_id])
     published = IncrementalLeadMaster(spark, str(tmp_path)).publish(users)
     assert_matches_sql(published, statement("lead_master"), spoiled_dir)
+
+
+def test_commits_do_not_grow_with_the_batches_and_every_batch_is_remembered(spark, totals, tmp_path):
+    one = project(spark.range(1), "id", n="1L")
+    assert [totals.merge(f"export/{day}", one) for day in (1, 2, 3, 4, 5, 1, 4, 5)] == [True] * 5 + [False] * 3
+    assert [path.read_text().count("export/") for path in (tmp_path / "commits").glob("*.json")] == [1] * 5
+    assert rows_of(totals.read()) == [(0, 5)]
