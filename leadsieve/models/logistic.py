@@ -1,43 +1,45 @@
-"""Logistic regression on standardized numbers and sparse category indicators, fitted by MLlib.
+"""Logistic regression on standardized numbers and category indicators, by Newton's method at every size.
 
-Every iteration is a pass over the leads. Lead features are badly conditioned: counts add up to each other and
-share huge outliers, and each set of indicators adds up to 1. L-BFGS then needs hundreds of passes, and more
-the more leads there are, whereas Newton's method needs about ten. So Newton's is used as long as its matrix,
-with one entry per pair of terms, stays small.
+Lead features are badly conditioned: counts add up to each other and share huge outliers, and each set of
+indicators adds up to 1. MLlib's L-BFGS then needs hundreds of passes over the leads and still stops short, and its
+Newton solver holds a dense matrix that limits it to a few thousand terms. Here each of about ten passes is one
+aggregation of the gradient and of the sparse Hessian, which has an entry only for terms that some lead has together.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import product
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import ElementwiseProduct, OneHotEncoder, VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
 
 from leadsieve.columns import LABEL, LEAD_ID
 from leadsieve.errors import UnusableModelError
-from leadsieve.functions.expressions import derive, literal, project
+from leadsieve.functions.expressions import derive, project, record, summarize
 from leadsieve.models.linear import INTERCEPT, MAX_TERMS, LinearModel
 from leadsieve.models.preprocessing import Preprocessing, category_term, number_term
 from leadsieve.models.terms import Term
-from leadsieve.models.training_set import BALANCED_WEIGHT, VECTOR, TrainingSet
+from leadsieve.models.training_set import BALANCED_WEIGHT, TrainingSet
 from leadsieve.operators.lookups import lookup_each
-from leadsieve.sources.tables import local_table
+from leadsieve.operators.ordering import POSITION, place
 
-MAX_NEWTON_TERMS = 2_000
-MAX_NEWTON_PASSES = 50
-MAX_LBFGS_PASSES = 3_000
+# The fit ends with a step that moves no coefficient by more than this. What remains is about its square.
+LAST_STEP = 1e-3
+MAX_PASSES = 100
 
-# The input of the rows that stand in for the penalty. The smaller it is, the closer their loss is to a square.
-PENALTY_INPUT = 1e-3
+# A Newton step is solved for until its residual has shrunk by this factor.
+STEP_PRECISION = 1e-10
+MAX_STEP_ITERATIONS = 10_000
 
-# Where only the penalty decides, a coefficient moves the summed loss and hardly its mean, so this applies to the sum.
-LOSS_TOLERANCE = 1e-3
-FINEST_TOLERANCE = 1e-12
+# A loss that rises by less than this share has only been rounded differently.
+LOSS_ROUNDING = 1e-12
 
-MIN_ROWS_PER_TASK = 10_000
+ROWS_PER_TASK = 100_000
 
-Vocabulary = Mapping[str, Sequence[str]]
+# Stands for a term's number where a sum belongs to fewer than two terms: a gradient entry, or the loss.
+NO_TERM = -1
 
 
 @dataclass(frozen=True)
@@ -47,92 +49,109 @@ class Logistic:
     balanced: bool = True
 
     def fit(self, training: TrainingSet) -> LinearModel:
-        vocabulary = _vocabulary(training.preprocessing)
-        inputs = list(_input_terms(training.preprocessing, vocabulary))
-        stored = training.lay_out(_with_vectors(training, vocabulary), MIN_ROWS_PER_TASK)
-        leads = project(stored, VECTOR, label=f"double({LABEL})", weight=BALANCED_WEIGHT if self.balanced else "1D")
-        coefficients = _by_newton(leads, len(inputs)) or _by_lbfgs(leads, training.size)
-        fitted = zip([*inputs, Term(INTERCEPT, INTERCEPT, fill_value=1.0)], coefficients, strict=True)
+        """Fit to all training leads. A fit that does not converge is an error."""
+        terms = _terms(training.preprocessing)
+        coefficients = _minimize(_encoded_leads(training, BALANCED_WEIGHT if self.balanced else "1D"), len(terms))
+        fitted = (term._replace(coefficient=value) for term, value in zip(terms, coefficients.tolist(), strict=True))
         # In the order of a loaded model, so that both add up their terms alike.
-        return LinearModel(tuple(sorted(term._replace(coefficient=coefficient) for term, coefficient in fitted)))
+        return LinearModel(tuple(sorted(fitted)))
 
 
-def _by_newton(leads: DataFrame, width: int) -> list[float] | None:
-    """The coefficients with the intercept last; None if there are too many or the method does not settle."""
-    if width > MAX_NEWTON_TERMS:
-        return None
-    rows = derive(leads, constant="1D").unionByName(_penalty_rows(leads.sparkSession, width))
-    estimator = GeneralizedLinearRegression(
-        family="binomial", labelCol=LABEL, weightCol="weight", fitIntercept=False, maxIter=MAX_NEWTON_PASSES
-    )
-    fitted = estimator.fit(VectorAssembler(inputCols=[VECTOR, "constant"], outputCol="features").transform(rows))
-    return fitted.coefficients.toArray().tolist() if fitted.summary.numIterations < MAX_NEWTON_PASSES else None
+def _terms(preprocessing: Preprocessing) -> list[Term]:
+    """The intercept, the numbers and then the indicators by slot and value, still without their coefficients."""
+    if preprocessing.term_count >= MAX_TERMS:
+        raise UnusableModelError(f"A linear model cannot hold more than {MAX_TERMS} terms; use a tree model")
+    terms, learned = [Term(INTERCEPT, INTERCEPT, fill_value=1.0)], preprocessing.statistics
+    for name in preprocessing.features.numbers:
+        own = learned[name]
+        terms.append(Term(number_term(name), name, None, own.fill_number, own.center, own.spread))
+    for slot, category in sorted(preprocessing.categories.select("slot", "value").collect()):
+        name = preprocessing.features.categories[slot]
+        is_commonest = category == learned[name].fill_category
+        terms.append(Term(category_term(name, category), name, category, fill_value=float(is_commonest)))
+    return terms
 
 
-def _penalty_rows(spark: SparkSession, width: int) -> DataFrame:
-    """One row per term, whose log loss is half its squared coefficient plus a constant.
+def _encoded_leads(training: TrainingSet, weight: str) -> DataFrame:
+    """Label, weight and the dense inputs as doubles, then the term number of each category as a long.
 
-    The estimator's own penalty is relative to a sum of working weights, which changes with every pass.
+    That is null throughout for a feature that no lead has a value for.
     """
-    terms = spark.range(width, numPartitions=1)
-    units = OneHotEncoder(inputCol="id", outputCol="unit", dropLast=False).fit(terms).transform(terms)
-    scaled = ElementwiseProduct(scalingVec=[PENALTY_INPUT] * width, inputCol="unit", outputCol=VECTOR).transform(units)
-    return project(scaled, VECTOR, label="0.5D", weight=literal(4 / PENALTY_INPUT**2), constant="0D")
-
-
-def _by_lbfgs(leads: DataFrame, size: int) -> list[float]:
-    """The coefficients with the intercept last."""
-    fitted = LogisticRegression(
-        featuresCol=VECTOR,
-        labelCol=LABEL,
-        weightCol="weight",
-        regParam=1 / size,
-        standardization=False,
-        maxIter=MAX_LBFGS_PASSES,
-        tol=max(LOSS_TOLERANCE / size, FINEST_TOLERANCE),
-    ).fit(leads)
-    return [*fitted.coefficients.toArray().tolist(), fitted.intercept]
-
-
-def _vocabulary(preprocessing: Preprocessing) -> Vocabulary:
-    """The training categories of each feature that has any. Each becomes a term, so the model's limit applies."""
-    found = preprocessing.categories.select("slot", "value").limit(MAX_TERMS + 1).collect()
-    if len(found) > MAX_TERMS:
-        raise UnusableModelError(f"More than {MAX_TERMS} categories cannot be indicators; use a tree model")
-    vocabulary: dict[str, list[str]] = {}
-    for slot, category in sorted(found):
-        vocabulary.setdefault(preprocessing.features.categories[slot], []).append(category)
-    return vocabulary
-
-
-def _input_terms(preprocessing: Preprocessing, vocabulary: Vocabulary) -> Iterator[Term]:
-    """One term per number and indicator, still without its coefficient."""
-    for name in preprocessing.features.numbers:
-        learned = preprocessing.statistics[name]
-        yield Term(number_term(name), name, None, learned.fill_number, learned.center, learned.spread)
-    for name, categories in vocabulary.items():
-        commonest = preprocessing.statistics[name].fill_category
-        for category in categories:
-            yield Term(category_term(name, category), name, category, fill_value=float(category == commonest))
-
-
-def _with_vectors(training: TrainingSet, vocabulary: Vocabulary) -> DataFrame:
-    numbers = {name: training.preprocessing.standardized(name) for name in training.preprocessing.features.numbers}
-    rows, indicators = _with_indicators(derive(training.rows, **numbers), vocabulary)
-    return VectorAssembler(inputCols=[*numbers, *indicators], outputCol=VECTOR).transform(rows)
-
-
-def _with_indicators(rows: DataFrame, vocabulary: Vocabulary) -> tuple[DataFrame, list[str]]:
-    """Add one sparse vector per feature, and return their names."""
-    if not vocabulary:
-        return rows, []
-    positions = local_table(
-        rows.sparkSession,
-        [(slot, value, index) for slot, own in enumerate(vocabulary.values()) for index, value in enumerate(own)],
-        "slot int, value string, result int",
-    )
-    indexes = {f"_{name}_index": name for name in vocabulary}
-    indexed = lookup_each(rows, positions, indexes, [LEAD_ID])
-    indicators = [f"_{name}_indicators" for name in vocabulary]
-    encoder = OneHotEncoder(inputCols=list(indexes), outputCols=indicators, dropLast=False)
-    return encoder.fit(indexed).transform(indexed), indicators
+    preprocessing = training.preprocessing
+    dense = ["1D", *map(preprocessing.standardized, preprocessing.features.numbers)]
+    placed = place(preprocessing.categories, record(slot="slot", value="value"))
+    numbers = {f"_term_{slot}": name for slot, name in enumerate(preprocessing.features.categories)}
+    rows = lookup_each(training.rows, derive(placed, result=f"{POSITION} + {len(dense) - 1}"), numbers, [LEAD_ID])
+    inputs = {f"_input_{at}": f"double({sql})" for at, sql in enumerate([LABEL, weight, *dense])}
+    return training.lay_out(project(derive(rows, **inputs), LEAD_ID, *inputs, *numbers), ROWS_PER_TASK)
+
+
+def _minimize(leads: DataFrame, width: int) -> np.ndarray:
+    """A step that makes the objective worse is halved."""
+    penalized = np.arange(width) > 0
+    best, best_loss, step = np.zeros(width), np.inf, np.zeros(width)
+    for _ in range(MAX_PASSES):
+        trial = best + step
+        shared = leads.sparkSession.sparkContext.broadcast(trial)
+        partial = leads.mapInArrow(_derivatives(shared), "one bigint, other bigint, total double")
+        sums = summarize(partial, "one", "other", total="sum(total)").toArrow()
+        shared.unpersist()
+        one, other, totals = (column.to_numpy() for column in sums.columns)
+        loss = totals[one == NO_TERM].sum() + trial[penalized] @ trial[penalized] / 2
+        if not loss <= best_loss * (1 + LOSS_ROUNDING):
+            step /= 2
+            continue
+        is_slope, is_pair = (one != NO_TERM) & (other == NO_TERM), other != NO_TERM
+        gradient = np.bincount(one[is_slope], totals[is_slope], width) + penalized * trial
+        best, best_loss, step = trial, loss, _solve(one[is_pair], other[is_pair], totals[is_pair], penalized, -gradient)
+        if np.abs(step).max() <= LAST_STEP:
+            return best + step
+    raise UnusableModelError(f"The logistic fit has not converged in {MAX_PASSES} passes")
+
+
+def _solve(
+    one: np.ndarray, other: np.ndarray, entries: np.ndarray, ridge: np.ndarray, wanted: np.ndarray
+) -> np.ndarray:
+    """Conjugate gradients on a sparse symmetric matrix plus a diagonal, preconditioned by the diagonal of both."""
+    diagonal = np.bincount(one[one == other], entries[one == other], len(wanted)) + ridge
+    solution, residual, direction = np.zeros(len(wanted)), wanted, wanted / diagonal
+    size = first_size = residual @ direction
+    for _ in range(MAX_STEP_ITERATIONS):
+        if size <= STEP_PRECISION**2 * first_size:
+            return solution
+        image = np.bincount(one, entries * direction[other], len(wanted)) + ridge * direction
+        length = size / (direction @ image)
+        solution, residual = solution + length * direction, residual - length * image
+        size, earlier_size = residual @ (residual / diagonal), size
+        direction = residual / diagonal + size / earlier_size * direction
+    raise UnusableModelError("The logistic fit has not converged: its inputs are too badly conditioned")
+
+
+def _derivatives(coefficients: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The function that a task runs. It is self-contained, so executors need not have this package."""
+
+    def sums(label: np.ndarray, weight: np.ndarray, dense: np.ndarray, terms: list[np.ndarray]) -> Iterator[tuple]:
+        width, first = len(coefficients.value), np.arange(len(dense))
+        logit = coefficients.value[first] @ dense + sum(coefficients.value[own] for own in terms)
+        chance = (1 + np.tanh(logit / 2)) / 2
+        slope, curvature = weight * (chance - label), weight * chance * (1 - chance)
+        yield NO_TERM, NO_TERM, weight @ (np.logaddexp(0, logit) - label * logit)
+        yield first, NO_TERM, dense @ slope
+        yield first[:, None], first, dense * curvature @ dense.T
+        for own in terms:
+            seen, groups = np.unique(own, return_inverse=True)
+            mixed = np.array([np.bincount(groups, curvature * values) for values in dense])
+            yield seen, NO_TERM, np.bincount(groups, slope)
+            yield from [(first[:, None], seen, mixed), (seen, first[:, None], mixed)]
+        for one, other in product(terms, terms):
+            pairs, groups = np.unique(one * width + other, return_inverse=True)
+            yield pairs // width, pairs % width, np.bincount(groups, curvature)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            label, weight, *dense = (column.to_numpy() for column in batch.columns if column.type == pa.float64())
+            terms = [column.to_numpy() for column in batch.columns[len(dense) + 2 :] if not column.null_count]
+            parts = (map(np.ravel, np.broadcast_arrays(*part)) for part in sums(label, weight, np.array(dense), terms))
+            yield pa.record_batch(list(map(np.concatenate, zip(*parts))), names=["one", "other", "total"])
+
+    return run

@@ -16,6 +16,7 @@ from leadsieve.operators.cleaning import union_all
 from leadsieve.operators.distributions import Distribution
 from leadsieve.operators.long_form import all_slots, stack_texts
 from leadsieve.operators.lookups import lookup_each
+from leadsieve.runtime import checkpoint
 
 Fills = Mapping[str, float | str | None]
 
@@ -41,8 +42,8 @@ def category_counts(train: DataFrame, categories: Sequence[str]) -> DataFrame:
     return summarize(stack_texts(train, categories).where("value IS NOT NULL"), "slot", "value", n="count(*)")
 
 
-def preprocessing_statistics(train: DataFrame, features: FeatureSet, size: int) -> DataFrame:
-    """One row per feature of a stored training table with ``size`` rows.
+def preprocessing_statistics(train: DataFrame, features: FeatureSet, size: int, counts: DataFrame) -> DataFrame:
+    """One row per feature of a stored training table with ``size`` rows and these :func:`category_counts`.
 
     A number is filled with its median, then centered and divided by its spread, which is 1 if it is constant.
     A category is filled with its most frequent value.
@@ -55,9 +56,7 @@ def preprocessing_statistics(train: DataFrame, features: FeatureSet, size: int)
         center=f"fill_number + {shift}",
         spread=f"IF(min_value < max_value, sqrt(squared_deviation / {size} - pow({shift}, 2)), 1D)",
     )
-    commonest = summarize(
-        category_counts(train, features.categories), "slot", fill="min_by(value, struct(-n, value))", size="count(*)"
-    )
+    commonest = summarize(counts, "slot", fill="min_by(value, struct(-n, value))", size="count(*)")
     categories = project(
         all_slots(train.sparkSession, features.categories).join(commonest, "slot", "left"),
         feature="column_name",
@@ -77,8 +76,15 @@ class Preprocessing:
 
     @classmethod
     def fit(cls, train: DataFrame, features: FeatureSet, size: int) -> "Preprocessing":
-        statistics = {row.feature: row for row in preprocessing_statistics(train, features, size).collect()}
-        return cls(features, statistics, category_counts(train, features.categories))
+        counts = checkpoint(category_counts(train, features.categories))
+        statistics = {row.feature: row for row in preprocessing_statistics(train, features, size, counts).collect()}
+        return cls(features, statistics, counts)
+
+    @property
+    def term_count(self) -> int:
+        """The numbers, plus an indicator for each training category."""
+        indicators = sum(self.statistics[feature].category_count for feature in self.features.categories)
+        return len(self.features.numbers) + indicators
 
     @property
     def fills(self) -> Fills:

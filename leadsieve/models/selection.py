@@ -43,6 +43,8 @@ LEAD_TABLE_CANDIDATES: Classifiers = {
 class Comparison(NamedTuple):
     report: DataFrame
     best: Model
+    term_count: int
+    test_count: int
 
 
 def load_model(spark: SparkSession, path: str) -> Model:
@@ -50,10 +52,9 @@ def load_model(spark: SparkSession, path: str) -> Model:
     return TreeModel.load(spark, path) or LinearModel.from_table(read_table(spark, path))
 
 
-def fit_all(train: DataFrame, features: FeatureSet, classifiers: Classifiers) -> dict[str, Model]:
+def fit_all(training: TrainingSet, classifiers: Classifiers) -> dict[str, Model]:
     """Fit every classifier to the same leads, with one preprocessing."""
-    training = TrainingSet.of(train, features)
-    models = concurrently(train.sparkSession, (partial(each.fit, training) for each in classifiers.values()))
+    models = concurrently(training.rows.sparkSession, (partial(each.fit, training) for each in classifiers.values()))
     return dict(zip(classifiers, models, strict=True))
 
 
@@ -69,13 +70,14 @@ def compare(
     split: DataFrame, features: FeatureSet, classifiers: Classifiers = BENCHMARKS, by: Sequence[str] = BY_LIFT
 ) -> Comparison:
     """Fit to the training leads of a stored, split table, and rank the models by ``by`` on its test leads."""
-    models = fit_all(split.where(IS_TRAIN), features, classifiers)
+    training = TrainingSet.of(split.where(IS_TRAIN), features)
+    models = fit_all(training, classifiers)
     scores = derive(predict_all(models, split.where(IS_TEST)), score="probability")
-    report = checkpoint(leaderboard(score_metrics(scores, groups=["model"]).drop("n"), by, "model"))
+    report = checkpoint(leaderboard(score_metrics(scores, groups=["model"]), by, "model"))
     winner = report.where("place = 1").first()
     if winner is None:
         raise UnusableModelError("There are too few leads to hold any out for a comparison")
-    return Comparison(report, models[winner.model])
+    return Comparison(report.drop("n"), models[winner.model], training.preprocessing.term_count, winner.n)
 
 
 def cross_validate(
@@ -88,7 +90,8 @@ def cross_validate(
 
     def held_out(fold: int) -> DataFrame:
         inside = f"position % {folds} = {fold}"
-        predicted = predict_all(fit_all(rows.where(f"NOT {inside}"), features, classifiers), rows.where(inside))
+        models = fit_all(TrainingSet.of(rows.where(f"NOT {inside}"), features), classifiers)
+        predicted = predict_all(models, rows.where(inside))
         return checkpoint(project(predicted, "model", LEAD_ID, LABEL, fold=str(fold), score="probability"))
 
     scores = union_all(concurrently(rows.sparkSession, (partial(held_out, fold) for fold in range(folds))))

@@ -13,11 +13,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.ml.classification import GBTClassificationModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from leadsieve.columns import LEAD_ID
 from leadsieve.functions.expressions import literal, project
-from leadsieve.models.trees import INPUTS, Ensemble, TreeModel
+from leadsieve.models.trees import VECTOR, Ensemble, TreeModel
 from leadsieve.operators.long_form import slot_name
 from leadsieve.runtime import scratch_folder
 
@@ -50,7 +52,7 @@ def tree_shapley_values(model: TreeModel, rows: DataFrame) -> DataFrame:
     base_value = float(outputs @ steps[-1].prod(axis=0))
     # The number and depth of the trees bound the broadcast.
     explain = _explainer(spark.sparkContext.broadcast((outputs, steps)), len(model.inputs.names))
-    inputs = model.inputs.apply(rows).select(LEAD_ID, INPUTS)
+    inputs = model.inputs.apply(rows).select(LEAD_ID, vector_to_array(F.col(VECTOR)).alias("inputs"))
     shares = inputs.mapInArrow(explain, f"{LEAD_ID} string, shares array<double>")
     total = f"aggregate(shares, {literal(base_value)}, (total, share) -> total + share) AS model_output"
     return project(

@@ -1,22 +1,21 @@
 """Training leads with what every classifier needs to know about them."""
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
 from leadsieve.columns import LABEL, LEAD_ID
 from leadsieve.errors import UnusableModelError
-from leadsieve.functions.expressions import derive, project, summarize
+from leadsieve.functions.expressions import derive, literal, project, summarize
 from leadsieve.functions.schema import require_columns
 from leadsieve.models.preprocessing import FeatureSet, Preprocessing
+from leadsieve.operators.lookups import narrowed_to
+from leadsieve.operators.ordering import POSITION, place_by_digest
 from leadsieve.runtime import checkpoint
 
 # Gives both labels the same total weight.
 BALANCED_WEIGHT = "balanced_weight"
-VECTOR = "_vector"
-
-MAX_ROWS_PER_TASK = 500_000
 
 
 @dataclass(frozen=True)
@@ -25,6 +24,7 @@ class TrainingSet:
 
     rows: DataFrame
     size: int
+    positives: int
     preprocessing: Preprocessing
 
     @classmethod
@@ -36,16 +36,32 @@ class TrainingSet:
         if positives in (0, size):
             raise UnusableModelError("Training needs both converted and unconverted leads")
         preprocessing = Preprocessing.fit(rows, features, size)
-        weight = f"{size} / 2 / IF({LABEL} = 1, {positives}, {size - positives})"
-        return cls(derive(preprocessing.fill(rows), **{BALANCED_WEIGHT: weight}), size, preprocessing)
+        return cls(_balanced(preprocessing.fill(rows), size, positives), size, positives, preprocessing)
+
+    def at_most(self, size: int, seed: int) -> "TrainingSet":
+        """No more than ``size`` leads, chosen by a hash of their id, with the same conversion share.
+
+        The preprocessing stays that of all leads.
+        """
+        if size < 2:
+            raise UnusableModelError("Training needs at least two leads")
+        if self.size <= size:
+            return self
+        positives = min(max(round(size * self.positives / self.size), 1), size - 1)
+        digest = f"md5({literal(f'sample {seed}:')} || {LEAD_ID})"
+        placed = place_by_digest(self.rows.select(LEAD_ID, LABEL), digest, [LEAD_ID], within=[LABEL])
+        chosen = placed.where(f"{POSITION} <= IF({LABEL} = 1, {positives}, {size - positives})").select(LEAD_ID)
+        rows = _balanced(narrowed_to(self.rows, chosen), size, positives)
+        return replace(self, rows=rows, size=size, positives=positives)
 
-    def lay_out(self, with_vectors: DataFrame, min_rows_per_task: int) -> DataFrame:
-        """Store these leads' label, weight and vector for the many passes of a fit.
+    def lay_out(self, inputs: DataFrame, rows_per_task: int) -> DataFrame:
+        """Store the inputs of these leads, without their id, for the many passes of a fit.
 
-        A task must have enough rows to be worth starting in every pass. Rows are placed and ordered by id, so
-        that seeded sampling gives the same model each time.
+        Rows are placed and ordered by id alone, so that seeded sampling gives the same model on any cluster.
         """
-        cores = with_vectors.sparkSession.sparkContext.defaultParallelism
-        tasks = max(min(self.size // min_rows_per_task, cores), math.ceil(self.size / MAX_ROWS_PER_TASK))
-        ordered = with_vectors.repartition(tasks, LEAD_ID).sortWithinPartitions(LEAD_ID)
-        return checkpoint(ordered.select(LABEL, BALANCED_WEIGHT, VECTOR))
+        ordered = inputs.repartition(math.ceil(self.size / rows_per_task), LEAD_ID).sortWithinPartitions(LEAD_ID)
+        return checkpoint(ordered.drop(LEAD_ID))
+
+
+def _balanced(rows: DataFrame, size: int, positives: int) -> DataFrame:
+    return derive(rows, **{BALANCED_WEIGHT: f"{size} / 2 / IF({LABEL} = 1, {positives}, {size - positives})"})

@@ -1,10 +1,10 @@
 """Random forests and gradient-boosted trees, fitted by MLlib.
 
-A category enters a tree as its smoothed training conversion rate. That keeps one input per feature, whereas
-indicators would cost every pass one input per owner.
+A category enters a tree as a sparse indicator, so no input depends on any label. Only a category with enough
+training leads to fill a leaf gets one, since no split could use a rarer one. With the bound on the leads of a fit,
+that bounds the number of inputs however many owners or mail domains there are.
 """
 
-import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
@@ -14,58 +14,64 @@ from pyspark.ml.classification import (
     RandomForestClassificationModel,
     RandomForestClassifier,
 )
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadsieve.columns import LABEL, LEAD_ID
 from leadsieve.functions.expressions import call, derive, literal
 from leadsieve.functions.schema import require_columns
-from leadsieve.models.preprocessing import FeatureSet, Fills, number_term
-from leadsieve.models.training_set import BALANCED_WEIGHT, VECTOR, TrainingSet
-from leadsieve.operators.encodings import TargetEncoding
+from leadsieve.models.preprocessing import FeatureSet, Fills, Preprocessing, category_term, number_term
+from leadsieve.models.training_set import BALANCED_WEIGHT, TrainingSet
 from leadsieve.operators.splitting import SEED
 from leadsieve.sources import files
-from leadsieve.sources.tables import read_table, write_table
+from leadsieve.sources.tables import local_table, read_table, write_table
 
 Ensemble = RandomForestClassificationModel | GBTClassificationModel
 ENSEMBLES = {kind.__name__: kind for kind in (RandomForestClassificationModel, GBTClassificationModel)}
 
-INPUTS = "_inputs"
+VECTOR = "_vector"
 OUTPUTS = {"rawPredictionCol": "_votes", "probabilityCol": "_chances", "predictionCol": "_prediction"}
 
-# A conversion rate over fewer leads than this is mostly noise. Small training sets get leaves in proportion.
-MIN_LEAF_SIZE = 100
-MIN_LEAF_SHARE = 0.025
+# A conversion rate over fewer leads than this is mostly noise.
+LEAF_SIZE = 100
+
+# Boosting passes over its leads once per tree level, so more leads than this are sampled.
+MAX_LEADS = 200_000
 
 
 @dataclass(frozen=True)
 class TreeInputs:
-    """How a lead becomes an array of numbers."""
+    """How a lead becomes a vector. ``indicators`` lists the (slot, value) of each category that has one."""
 
     features: FeatureSet
     fills: Fills
-    encoding: TargetEncoding
+    indicators: Sequence[tuple[int, str]]
 
     @classmethod
-    def fit(cls, training: TrainingSet) -> "TreeInputs":
-        features = training.preprocessing.features
-        encoding = TargetEncoding.fit(training.rows, features.categories, LABEL)
-        return cls(features, training.preprocessing.fills, encoding)
+    def fit(cls, preprocessing: Preprocessing, fewest_leads: float) -> "TreeInputs":
+        frequent = preprocessing.categories.where(f"n >= {literal(fewest_leads)}").select("slot", "value")
+        return cls(preprocessing.features, preprocessing.fills, sorted(frequent.collect()))
 
     @property
     def names(self) -> list[str]:
-        return [*map(number_term, self.features.numbers), *(f"rate__{name}" for name in self.features.categories)]
+        categories = (category_term(self.features.categories[slot], value) for slot, value in self.indicators)
+        return [*map(number_term, self.features.numbers), *categories]
 
-    def apply(self, rows: DataFrame, row_key: Sequence[str] = (LEAD_ID,)) -> DataFrame:
-        """Add the inputs, as an array and as a vector. The table's own columns keep their gaps."""
+    def apply(self, rows: DataFrame) -> DataFrame:
+        """Add ``VECTOR``, without a shuffle. The table's own columns keep their gaps."""
         require_columns(rows, self.fills, "The table to be scored")
         values = {name: f"coalesce({name}, {literal(fill)})" for name, fill in self.fills.items()}
-        rates = [f"_rate_{name}" for name in self.features.categories]
-        encoded = self.encoding.apply(rows, rates, row_key, [values[name] for name in self.features.categories])
-        numbers = (f"double({values[name]})" for name in self.features.numbers)
-        arrays = derive(encoded, **{INPUTS: call("array", [*numbers, *rates])}).drop(*rates)
-        return arrays.withColumn(VECTOR, array_to_vector(F.col(INPUTS)))
+        parts = {f"_number_{slot}": f"double({values[name]})" for slot, name in enumerate(self.features.numbers)}
+        encoded, columns = derive(rows, **parts), list(parts)
+        if self.indicators:
+            own = (f"concat_ws(':', '{slot}', {values[name]})" for slot, name in enumerate(self.features.categories))
+            known = [f"{slot}:{value}" for slot, value in self.indicators]
+            encoder = CountVectorizerModel.from_vocabulary(known, "_categories", "_indicators")
+            encoded = encoder.transform(derive(encoded, _categories=call("array", own))).drop("_categories")
+            columns.append("_indicators")
+        return VectorAssembler(inputCols=columns, outputCol=VECTOR).transform(encoded).drop(*columns)
 
 
 @dataclass(frozen=True)
@@ -78,9 +84,9 @@ class TreeModel:
     def predict(self, rows: DataFrame, row_key: Sequence[str] = (LEAD_ID,)) -> DataFrame:
         """Add ``probability``."""
         outputs = {self.ensemble.getParam(name): column for name, column in OUTPUTS.items()}
-        predicted = self.ensemble.transform(self.inputs.apply(rows, row_key), outputs)
+        predicted = self.ensemble.transform(self.inputs.apply(rows), outputs)
         chances = vector_to_array(F.col(OUTPUTS["probabilityCol"]))
-        return predicted.withColumn("probability", chances[1]).drop(INPUTS, VECTOR, *OUTPUTS.values())
+        return predicted.withColumn("probability", chances[1]).drop(VECTOR, *OUTPUTS.values())
 
     def weights(self) -> dict[str, float]:
         """Each input's share of the impurity that the splits remove."""
@@ -88,13 +94,12 @@ class TreeModel:
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Replace the model at ``path``. The marker is written last, so half a model is never loaded."""
-        write_table(self.inputs.encoding.table, path)
+        write_table(local_table(spark, self.inputs.indicators, "slot int, value string").coalesce(1), path)
         self.ensemble.save(f"{path}/_ensemble")
         description = {
             "ensemble": type(self.ensemble).__name__,
             "features": asdict(self.inputs.features),
             "fills": self.inputs.fills,
-            "prior": self.inputs.encoding.prior,
         }
         files.write_marker(spark, f"{path}/_model.json", description)
 
@@ -105,18 +110,23 @@ class TreeModel:
         if description is None:
             return None
         features = FeatureSet(**description["features"])
-        encoding = TargetEncoding(read_table(spark, path), tuple(features.categories), description["prior"])
+        indicators = sorted(read_table(spark, path).collect())
         ensemble = ENSEMBLES[description["ensemble"]].load(f"{path}/_ensemble")
-        return cls(TreeInputs(features, description["fills"], encoding), ensemble)
+        return cls(TreeInputs(features, description["fills"], indicators), ensemble)
 
 
 @dataclass(frozen=True)
 class Forest:
-    """A random forest. Its depth is limited because the size of unpruned trees would grow with the leads."""
+    """A random forest. Its depth is limited because the size of unpruned trees would grow with the leads.
+
+    A leaf holds at least ``leaf_size`` leads. The fit sees a stratified, repeatable sample of ``max_leads`` at most.
+    """
 
     trees: int = 300
     depth: int = 6
     balanced: bool = True
+    leaf_size: int = LEAF_SIZE
+    max_leads: int = MAX_LEADS
     seed: int = SEED
 
     def fit(self, training: TrainingSet) -> TreeModel:
@@ -128,17 +138,22 @@ class Forest:
             **({"weightCol": BALANCED_WEIGHT} if self.balanced else {}),
         )
         # A forest makes few passes, each for all of its trees.
-        return _fit(estimator, training, min_rows_per_task=2_000)
+        return _fit(estimator, training, self, per_task=5_000)
 
 
 @dataclass(frozen=True)
 class Boosting:
-    """Gradient-boosted trees on the log loss. ``sample`` is the share of rows per tree and of inputs per split."""
+    """Gradient-boosted trees on the log loss. ``sample`` is the share of rows per tree and of inputs per split.
+
+    ``leaf_size`` and ``max_leads`` are as for :class:`Forest`.
+    """
 
     trees: int = 300
     depth: int = 5
     learning_rate: float = 0.05
     sample: float = 1.0
+    leaf_size: int = LEAF_SIZE
+    max_leads: int = MAX_LEADS
     seed: int = SEED
 
     def fit(self, training: TrainingSet) -> TreeModel:
@@ -150,11 +165,14 @@ class Boosting:
             featureSubsetStrategy=str(self.sample) if self.sample < 1 else "all",
             seed=self.seed,
         )
-        return _fit(estimator, training, min_rows_per_task=20_000)
+        return _fit(estimator, training, self, per_task=10_000)
 
 
-def _fit(estimator: RandomForestClassifier | GBTClassifier, training: TrainingSet, min_rows_per_task: int) -> TreeModel:
-    inputs = TreeInputs.fit(training)
-    leaf_size = min(MIN_LEAF_SIZE, math.ceil(MIN_LEAF_SHARE * training.size))
-    estimator.setParams(featuresCol=VECTOR, labelCol=LABEL, minInstancesPerNode=leaf_size)
-    return TreeModel(inputs, estimator.fit(training.lay_out(inputs.apply(training.rows), min_rows_per_task)))
+def _fit(
+    estimator: RandomForestClassifier | GBTClassifier, training: TrainingSet, trees: Forest | Boosting, per_task: int
+) -> TreeModel:
+    sample = training.at_most(trees.max_leads, trees.seed)
+    inputs = TreeInputs.fit(training.preprocessing, trees.leaf_size * training.size / sample.size)
+    vectors = inputs.apply(sample.rows).select(LEAD_ID, LABEL, BALANCED_WEIGHT, VECTOR)
+    estimator.setParams(featuresCol=VECTOR, labelCol=LABEL, minInstancesPerNode=trees.leaf_size)
+    return TreeModel(inputs, estimator.fit(sample.lay_out(vectors, per_task)))

@@ -41,10 +41,8 @@ class TargetEncoding:
         )
         return cls(table, tuple(features), measured["prior"])
 
-    def apply(
-        self, rows: DataFrame, names: Sequence[str], row_key: Sequence[str], values: Sequence[str] | None = None
-    ) -> DataFrame:
-        """Add the rate of each feature, or of ``values`` in their place. Null and unseen categories get the prior."""
+    def apply(self, rows: DataFrame, names: Sequence[str], row_key: Sequence[str]) -> DataFrame:
+        """Add the rate of each feature. Null and unseen categories get the prior."""
         rates = project(self.table, slot=slot_of("feature", self.features), value="category", result="rate")
-        encoded = lookup_each(rows, rates, dict(zip(names, values or self.features, strict=True)), row_key)
+        encoded = lookup_each(rows, rates, dict(zip(names, self.features, strict=True)), row_key)
         return derive(encoded, **{name: f"coalesce({name}, {literal(self.prior)})" for name in names})

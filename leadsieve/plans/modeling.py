@@ -6,11 +6,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from leadsieve.columns import CONTEXT_FEATURES, CONVERTED, FEATURES, LABEL, LEAD_ID, SCORECARD
-from leadsieve.functions.expressions import literal, project
-from leadsieve.functions.schema import numeric_columns, text_columns
+from leadsieve.functions.expressions import derive, literal, project
+from leadsieve.functions.schema import numeric_columns, require_columns, text_columns
 from leadsieve.models import selection, shapley
 from leadsieve.models.logistic import Logistic
-from leadsieve.models.preprocessing import FeatureSet, Preprocessing, preprocessing_statistics
+from leadsieve.models.preprocessing import FeatureSet, Preprocessing, category_counts, preprocessing_statistics
 from leadsieve.models.selection import BENCHMARKS, BOOSTED, LEAD_TABLE_CANDIDATES, Classifiers
 from leadsieve.models.training_set import TrainingSet
 from leadsieve.models.trees import Boosting, Forest
@@ -45,7 +45,7 @@ EXPLAINED_FOREST = LEAD_TABLE_CANDIDATES["random_forest"]
 def fit_preprocessing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from the training leads how to fill and standardize each feature."""
     train = split_features(spark, data_dir).where(IS_TRAIN)
-    return preprocessing_statistics(train, CANONICAL, train.count())
+    return preprocessing_statistics(train, CANONICAL, train.count(), category_counts(train, CANONICAL.categories))
 
 
 def encode_model_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,9 +77,8 @@ def train_random_forest(spark: SparkSession, data_dir: str, forest: Forest = FOR
 
 def train_boosted_trees(spark: SparkSession, data_dir: str, classifiers: Classifiers = BOOSTED) -> DataFrame:
     """Train two gradient-boosted models; return the predictions of each for the test leads."""
-    features = split_features(spark, data_dir)
-    models = selection.fit_all(features.where(IS_TRAIN), CANONICAL, classifiers)
-    return selection.predict_all(models, features.where(IS_TEST))
+    training, test = _holdout(spark, data_dir)
+    return selection.predict_all(selection.fit_all(training, classifiers), test)
 
 
 def tree_feature_importance(
@@ -129,7 +128,7 @@ def compare_models(
 ) -> DataFrame:
     """Train four classifiers on one split, rank them by top-decile lift, and save the report and the best."""
     outputs = Outputs(spark, output_dir)
-    report, best = selection.compare(split_features(spark, data_dir), CANONICAL, classifiers)
+    report, best, *_ = selection.compare(split_features(spark, data_dir), CANONICAL, classifiers)
     best.save(spark, outputs.path("best_model"))
     return outputs.report("model_comparison", report)
 
@@ -142,10 +141,12 @@ def compare_models_on_table(
     Every column that a model may see is a feature: no personal data, date, conversion id or scorecard output.
     """
     outputs = Outputs(spark, output_dir)
-    table = model_ready(read_table(spark, table_path), keep_owner_is_active=True)
+    table = model_ready(require_columns(read_table(spark, table_path), [LEAD_ID]), keep_owner_is_active=True)
     split = stratified_split(project(table, LEAD_ID, label=f"coalesce({CONVERTED}, 0)"))
-    report, best = selection.compare(checkpoint(table.join(split, LEAD_ID)), _all_columns(table), classifiers, BY_AUC)
-    best.save(spark, outputs.path("best_model"))
+    found = selection.compare(checkpoint(table.join(split, LEAD_ID)), _all_columns(table), classifiers, BY_AUC)
+    found.best.save(spark, outputs.path("best_model"))
+    counts = {"term_count": f"{found.term_count}L", "test_count": f"{found.test_count}L"}
+    report = project(derive(found.report, **counts), "model", *counts, *CLASS_MEASURES, "roc_auc", "place")
     return outputs.report("model_comparison", report)
 
 
@@ -160,7 +161,7 @@ def owner_feature_ablation(
 
     def compare_on(dataset: str, keep_owner_id: bool) -> DataFrame:
         features = _all_columns(model_ready(table, keep_owner_id=keep_owner_id))
-        report, best = selection.compare(rows, features, classifiers, BY_AUC)
+        report, best, *_ = selection.compare(rows, features, classifiers, BY_AUC)
         best.save(spark, outputs.path(f"best_model_{dataset}"))
         tagged = report.selectExpr(f"{literal(dataset)} AS dataset", "model", *CLASS_MEASURES, "roc_auc", "place")
         return outputs.report(f"model_comparison_{dataset}", tagged)

@@ -1,5 +1,6 @@
 import itertools
 import math
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -11,7 +12,7 @@ from leadsieve.models.logistic import Logistic
 from leadsieve.models.preprocessing import FeatureSet
 from leadsieve.models.shapley import tree_shapley_values
 from leadsieve.models.training_set import TrainingSet
-from leadsieve.models.trees import INPUTS, Boosting, Forest
+from leadsieve.models.trees import VECTOR, Boosting, Forest
 from leadsieve.operators.splitting import IS_TEST, IS_TRAIN
 from leadsieve.plans.inputs import split_features
 from tests.exact_models import exact_auc, exact_logistic
@@ -31,13 +32,18 @@ def split(spark, medium_dir):
 
 @pytest.fixture(scope="module")
 def models(split):
-    return selection.fit_all(split.where(IS_TRAIN), FeatureSet(), CLASSIFIERS)
+    return selection.fit_all(TrainingSet.of(split.where(IS_TRAIN), FeatureSet()), CLASSIFIERS)
 
 
-@pytest.mark.parametrize(("newton_terms", "tolerance"), [(2_000, 1e-5), (0, 0.02)], ids=["newton", "lbfgs"])
-def test_the_logistic_fit_reaches_the_exact_optimum(spark, split, monkeypatch, newton_terms, tolerance):
-    monkeypatch.setattr(logistic, "MAX_NEWTON_TERMS", newton_terms)
+@pytest.mark.parametrize(
+    ("owner", "fewest_terms"),
+    [("lead_owner_id", 300), ("concat(lead_owner_id, pmod(xxhash64(lead_id), 12))", 2_000)],
+    ids=["given owners", "thousands of owners"],
+)
+def test_the_logistic_fit_reaches_the_exact_optimum(spark, split, owner, fewest_terms):
+    split, tolerance = derive(split, lead_owner_id=owner), 1e-5
     model = Logistic().fit(TrainingSet.of(split.where(IS_TRAIN), FeatureSet()))
+    assert len(model.terms) > fewest_terms
     rows = model.predict(split).toPandas()
     coefficients, chances = exact_logistic(rows, rows["split"] == "train", FeatureSet())
     fitted = {term.term: term.coefficient for term in model.terms}
@@ -64,6 +70,34 @@ def test_saved_models_replace_each_other_and_predict_the_same(spark, split, mode
         assert before == after and all(0 <= chance <= 1 for _, chance in after)
 
 
+def test_a_logistic_fit_that_does_not_converge_is_an_error(split, monkeypatch):
+    monkeypatch.setattr(logistic, "MAX_PASSES", 1)
+    with pytest.raises(UnusableModelError, match="not converged"):
+        Logistic().fit(TrainingSet.of(split, FeatureSet(["task_count"], ["status"])))
+
+
+def test_trees_give_no_credit_to_random_owners(spark, split):
+    noise = "IF(pmod(hash(lead_id), 2) = 0, pmod(xxhash64(lead_id), 8), pmod(xxhash64(lead_id), 300))"
+    training = TrainingSet.of(derive(split.where(IS_TRAIN), lead_owner_id=f"string({noise})"), FeatureSet())
+    model = Forest(trees=50).fit(training)
+    top = [row.term for row in selection.top_inputs(spark, model, 10).collect()]
+    assert any(term.startswith("cat__status_") for term in top) and not any("lead_owner_id" in term for term in top)
+    of_owners = [weight for term, weight in model.weights().items() if term.startswith("cat__lead_owner_id_")]
+    assert len(of_owners) == 8 and sum(of_owners) < 0.02
+
+
+def test_a_bounded_fit_sees_a_stratified_repeatable_sample_and_scores_every_lead(split):
+    training = TrainingSet.of(split.where(IS_TRAIN), FeatureSet())
+    sample = rows_of(training.at_most(1_000, seed=42).rows, "lead_id", "label", "balanced_weight")
+    assert (len(sample), sum(row[1] for row in sample)) == (1_000, round(training.positives / 4))
+    assert sum(label * weight for _, label, weight in sample) == pytest.approx(500)
+    trees = Boosting(trees=3, depth=2, sample=0.8, max_leads=1_000)
+    first, second = (trees.fit(each) for each in (training, replace(training, rows=training.rows.repartition(7))))
+    chances = rows_of(first.predict(split), "lead_id", "probability")
+    assert len(chances) == 5_000 and chances == rows_of(second.predict(split), "lead_id", "probability")
+    assert replace(trees, leaf_size=501).fit(training).ensemble.totalNumNodes == 3
+
+
 def test_training_needs_both_labels(split):
     with pytest.raises(UnusableModelError, match="both"):
         TrainingSet.of(split.where("label = 1"), FeatureSet())
@@ -75,14 +109,16 @@ def test_constant_and_empty_features_do_no_harm(spark):
     rows = project(
         spark.range(200), lead_id="id", label="int(id >= 150)", x="id", same="1", none="int(NULL)", blank="string(NULL)"
     )
-    models = selection.fit_all(rows, FeatureSet(["x", "same", "none"], ["blank"]), CLASSIFIERS)
+    small = {name: replace(each, leaf_size=5) for name, each in CLASSIFIERS.items() if name != "logistic"}
+    models = selection.fit_all(TrainingSet.of(rows, FeatureSet(["x", "same", "none"], ["blank"])), CLASSIFIERS | small)
     predicted = selection.predict_all(models, rows).toPandas()
     assert all(exact_auc(own["label"], own["probability"]) > 0.97 for _, own in predicted.groupby("model"))
 
 
 @pytest.mark.parametrize("trees", [Forest(trees=3, depth=5), Boosting(trees=3, depth=4)], ids=["forest", "boosted"])
 def test_shapley_values_agree_with_trying_every_order(spark, split, tmp_path, trees):
-    features = FeatureSet(["task_count", "lead_age_days", "closed_task_ratio"], ["status"])
+    split = derive(split, status="IF(status = 'Qualified', status, 'other')")
+    features = FeatureSet(["task_count", "lead_age_days"], ["status"])
     model = trees.fit(TrainingSet.of(split.where(IS_TRAIN), features))
     model.ensemble.save(str(tmp_path / "trees"))
     saved = spark.read.parquet(str(tmp_path / "trees/data")).collect()
@@ -106,7 +142,7 @@ def test_shapley_values_agree_with_trying_every_order(spark, split, tmp_path, tr
     for lead in model.inputs.apply(model.predict(leads)).collect():
         shares = np.zeros(4)
         for order in itertools.permutations(range(4)):
-            known = ({slot: lead[INPUTS][slot] for slot in order[:count]} for count in range(5))
+            known = ({slot: float(lead[VECTOR][slot]) for slot in order[:count]} for count in range(5))
             outputs = [sum(expected_output(tree, nodes[tree, 0], each) for tree in range(3)) for each in known]
             shares[list(order)] += np.diff(outputs) / 24
         own = [found[lead.lead_id, term] for term in model.inputs.names]
