@@ -36,3 +36,6 @@ NEXT_STEP = ("priority_bucket", "recommended_action")
 PRIORITY = ("priority_score", "priority_percentile", *NEXT_STEP)
 SCORECARD = (*CONTEXT_SCORES, "context_score", *ACTIVITY_SCORES, *PRIORITY)
 REASONS = ("reason_1", "reason_2", "reason_3", "xai_summary")
+
+# What ranking adds to a list after the features.
+RANKING = (*SCORECARD, "model_probability", *REASONS, "rank")

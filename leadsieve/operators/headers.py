@@ -5,7 +5,7 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
-from leadsieve.columns import FEATURES, LEAD_ID, TASK_DATES
+from leadsieve.columns import FEATURES, LEAD_ID, RANKING, TASK_DATES
 from leadsieve.functions.expressions import call, project, quoted, translated
 from leadsieve.functions.text import WHITE_SPACE, trimmed
 
@@ -67,11 +67,11 @@ def distinct_names(names: Iterable[str], reserved: Iterable[str] = ()) -> dict[s
     """A usable column name for each canonical name; nearly always the name itself.
 
     Spark ignores case in column names, and working columns start with an underscore. A name that would be
-    mistaken for another, or for one of ``reserved``, gets the prefix ``input_``.
+    mistaken for another, for a result of ranking or for one of ``reserved`` gets the prefix ``input_``.
     """
     names = list(dict.fromkeys(names))
     known = {*CANONICAL_NAMES, *VERBATIM_NAMES}
-    taken = {"", *known, *reserved}
+    taken = {"", *known, *RANKING, "display_name", *reserved}
     usable = {}
     for name in names:
         candidate = name

@@ -19,7 +19,7 @@ from leadsieve.functions.schema import with_absent_as_null
 from leadsieve.operators.activity import task_rollup
 from leadsieve.operators.headers import UNKNOWN_ROLE, canonical_name_sql, distinct_names
 from leadsieve.operators.lookups import lookup
-from leadsieve.operators.ordering import first_per_group
+from leadsieve.operators.ordering import first_per_group, top_per_group
 from leadsieve.runtime import checkpoint, end_generated_code
 
 RECORD_KEY = ("file_name", "line_no")
@@ -53,6 +53,7 @@ JOIN_KEYS = {
 }
 
 SAMPLE_COLUMNS = 6
+PREVIEW_ROWS = 10
 
 # More distinct headers than this do not make a table; such files most likely lack their header lines.
 MAX_COLUMNS = 10_000
@@ -80,6 +81,22 @@ class UploadBundle:
         pairs = self._usable_files.selectExpr("file_name", "posexplode(arrays_zip(headers, names)) AS (place, field)")
         return project(pairs, "file_name", position="place + 1", header="field.headers", canonical="field.names")
 
+    def preview(self, size: int = PREVIEW_ROWS) -> DataFrame:
+        """One row per header field of the first data lines of each usable file. Missing markers are null."""
+        layouts = self._usable_files.select("file_name", "header_line", "headers")
+        filled = self._records.where("line != ''")
+        first = top_per_group(filled, ["file_name"], "line_no", size + 1, "_line").join(layouts, "file_name")
+        parsed = derive(first.where("line_no > header_line"), _fields=fields("line"))
+        return project(
+            parsed.selectExpr("*", "posexplode(headers) AS (place, header)"),
+            "file_name",
+            row_no="_line - 1",
+            line_no="line_no",
+            position="place + 1",
+            header="header",
+            value=null_if_missing("get(_fields, place)"),
+        )
+
     @property
     def primary_role(self) -> str:
         """The role of the table to be scored."""
@@ -123,8 +140,8 @@ class UploadBundle:
     def joined(self) -> DataFrame:
         """The primary table with tasks, owners and accounts added, where both sides have a key for that.
 
-        Added columns end in ``_task``, ``_user`` or ``_account``. Rows are neither lost nor multiplied: of
-        users or accounts with the same key, the first line counts.
+        Added columns have their :meth:`added_name`. Rows are neither lost nor multiplied: of users or accounts
+        with the same key, the first line counts.
         """
         primary = self.table(self.primary_role)
         joined = primary
@@ -133,11 +150,21 @@ class UploadBundle:
             side_key = _first_among(side_keys, self._columns.get(role, {}))
             if own_key and side_key:
                 side = self._one_row_per_key(role, side_key)
-                added = {f"{name}_{role}": quoted(name) for name in side.columns if name != side_key}
+                added = {self.added_name(name, role): quoted(name) for name in side.columns if name != side_key}
                 side = project(side, **{own_key: side_key}, **added)
-                joined = lookup(joined.drop(*added), side, [own_key], RECORD_KEY, keys_from=primary)
+                joined = lookup(joined, side, [own_key], RECORD_KEY, keys_from=primary)
         return project(joined, *dict.fromkeys([*primary.columns, *joined.columns]))
 
+    def added_name(self, column: str, role: str) -> str:
+        """A joined column is named ``COLUMN_ROLE``, with ``ROLE_`` before it if the primary table has that name."""
+        own = {name.lower() for name in distinct_names(self._columns[self.primary_role], RECORD_KEY).values()}
+        name = f"{column}_{role}"
+        if name.lower() in own:
+            own |= {f"{other}_{role}".lower() for other in self._columns.get(role, {})}
+        while name.lower() in own:
+            name = f"{role}_{name}"
+        return name
+
     def scoring_input(self) -> DataFrame:
         """:meth:`joined`, in which an added column stands in for a feature that the primary table lacks."""
         joined = self.joined()
@@ -145,7 +172,7 @@ class UploadBundle:
             added: name
             for name in (*FEATURES, *TASK_DATES)
             if name not in joined.columns
-            and (added := _first_among([f"{name}_task", f"{name}_user", f"{name}_account"], joined.columns))
+            and (added := _first_among([self.added_name(name, role) for role in JOIN_KEYS], joined.columns))
         }
         return joined.withColumnsRenamed(stand_ins)
 

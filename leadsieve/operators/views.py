@@ -1,11 +1,23 @@
 """What a sales team looks at: headline counts, shortlists, call lists and the detail of one lead."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadsieve.columns import CONVERTED, FEATURES, LEAD_ID, NEXT_STEP, PRIORITY, REASONS
 from leadsieve.errors import InputError
-from leadsieve.functions.expressions import call, derive, literal, one_row_each, project, record, summarize
+from leadsieve.functions.expressions import (
+    call,
+    derive,
+    literal,
+    one_row_each,
+    project,
+    quoted,
+    record,
+    summarize,
+    translated,
+)
 from leadsieve.functions.schema import present
 from leadsieve.functions.text import fixed_decimals, short_decimals
 from leadsieve.operators.ordering import first_per_group, top_per_group
@@ -21,6 +33,7 @@ SEARCHED = ("display_name", "lead_owner_id", "lead_source", "status", "owner_rol
 SHORTLIST = (
     "rank", "display_name", "lead_source", "status", "owner_role", "model_probability", "priority_score", *NEXT_STEP,
 )
+REVIEWED = ("rank", *LEAD_IDENTITY, *SHORTLIST[1:], "xai_summary")
 DETAIL = ("display_name", LEAD_ID, "name", "company", *FEATURES, "model_probability", *PRIORITY, *REASONS)
 DETAIL_DECIMALS = 4
 
@@ -68,20 +81,34 @@ def matching(leads: DataFrame, text: str, *, as_pattern: bool = False) -> DataFr
 
 def shortlist(ranked: DataFrame, bucket: str = ALL_BUCKETS, search: str = "", size: int = LIST_SIZE) -> DataFrame:
     """The best distinct leads of a bucket that match a search text."""
+    return shortlist_of_distinct(best_row_per_lead(ranked), bucket, search, size)
+
+
+def shortlist_of_distinct(best: DataFrame, bucket: str, search: str, size: int) -> DataFrame:
+    """:func:`shortlist` for the result of :func:`best_row_per_lead`."""
     if size not in SHORTLIST_SIZES:
         raise InputError(f"A shortlist holds {SHORTLIST_SIZES[0]} to {SHORTLIST_SIZES[-1]} leads, not {size}")
-    candidates = matching(in_bucket(best_row_per_lead(ranked), bucket), search)
+    candidates = matching(in_bucket(best, bucket), search)
     return project(candidates, *SHORTLIST).orderBy("rank").limit(size)
 
 
-def lead_detail(ranked: DataFrame, rank: int) -> DataFrame:
-    """(field, value) for every filled field of the lead with that rank."""
+def with_standing(leads: DataFrame, counts: DataFrame, shortlisted: DataFrame) -> DataFrame:
+    """Add ``bucket_count`` from :func:`bucket_counts`, and ``shortlist_place`` for the leads of a shortlist."""
+    sizes = counts.first()
+    # SHORTLIST_SIZES bounds both the window and the broadcast.
+    places = project(shortlisted, "rank", shortlist_place="row_number() OVER (ORDER BY rank)")
+    size = translated("priority_bucket", {bucket: sizes[bucket.lower()] for bucket in ACTIONS})
+    return derive(leads, bucket_count=f"bigint({size})").join(F.broadcast(places), "rank", "left")
+
+
+def lead_detail(ranked: DataFrame, rank: int, shown: Sequence[str] = DETAIL) -> DataFrame:
+    """(field, value) for every filled field among ``shown`` of the lead with that rank."""
     lead = with_display_name(ranked.where(F.col("rank") == rank))
-    types = dict(lead.dtypes)
-    fields = (
-        record(field=literal(name), value=name if types[name] == "string" else short_decimals(name, DETAIL_DECIMALS))
-        for name in present(lead, DETAIL)
-    )
+    values = {
+        name: quoted(name) if kind == "string" else short_decimals(quoted(name), DETAIL_DECIMALS)
+        for name, kind in project(lead, *present(lead, shown)).dtypes
+    }
+    fields = (record(field=literal(name), value=value) for name, value in values.items())
     return lead.selectExpr(one_row_each(fields)).where("value IS NOT NULL")
 
 

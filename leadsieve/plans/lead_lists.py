@@ -1,23 +1,25 @@
 """Lead lists from other systems: ranked and explained without labels, and the views on the result.
 
-``score_lead_file`` takes any CSV file. The other jobs read the list ``prospect_rows`` of a data folder.
+``score_lead_file`` takes any CSV file and ``review_ranked_list`` any ranked export. The other jobs read the list
+``prospect_rows`` of a data folder.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadsieve.columns import FEATURES, LEAD_ID, REASONS, SCORECARD, TASK_DATES
+from leadsieve.columns import CATEGORY_FEATURES, FEATURES, LEAD_ID, NEXT_STEP, RANKING, REASONS, SCORECARD, TASK_DATES
 from leadsieve.functions.expressions import derive, project
-from leadsieve.functions.schema import present, with_absent_as_null
+from leadsieve.functions.schema import present, require_columns, with_absent_as_null
 from leadsieve.models.selection import Model, load_model
 from leadsieve.operators import scorecards, views
 from leadsieve.operators.features import complete_features, model_inputs
 from leadsieve.operators.headers import canonicalize_columns
 from leadsieve.operators.reasons import word_signals
 from leadsieve.plans.inputs import saved_model
-from leadsieve.runtime import checkpoint, spread_if_small
+from leadsieve.runtime import checkpoint, spill, spread_if_small
 from leadsieve.sources.csv_files import FILE_ORDER, read_header, read_text_columns, without_missing_markers, write_csv
+from leadsieve.sources.outputs import Outputs
 from leadsieve.sources.tables import read_table
 
 PROSPECT_ROWS = "prospect_rows.parquet"
@@ -38,15 +40,23 @@ def rank_lead_list(rows: DataFrame, row_key: Sequence[str], model: Model | None
         inputs = model_inputs(project(ranked, *row_key, *FEATURES, _ranked="struct(*)"))
         predicted = model.predict(inputs, row_key).selectExpr("_ranked.*", "probability AS _probability")
         ranked = derive(predicted, model_probability="_probability")
-    added = (*FEATURES, *SCORECARD, "model_probability", *REASONS, "rank")
-    return project(ranked, *dict.fromkeys([*present(ranked, rows.columns), *added]))
+    return _in_export_order(ranked, rows)
+
+
+def rank_wide_list(rows: DataFrame, row_key: Sequence[str], model: Model | None = None) -> DataFrame:
+    """:func:`rank_lead_list` for a list that is costly to parse and may hold long text. ``row_key`` must be unique.
+
+    The list is stored once by columns. Only the inputs of the score are ranked; the rest is joined back at the end.
+    """
+    stored, scored = spill(rows), present(rows, (*FEATURES, *TASK_DATES))
+    ranked = checkpoint(rank_lead_list(project(stored, *row_key, *scored), row_key, model))
+    return _in_export_order(stored.drop(*scored).join(ranked, list(row_key)), rows)
 
 
 def export_ranked(ranked: DataFrame, output_path: str) -> DataFrame:
     """Replace the CSV export at ``output_path`` with the rows in rank order, and return them."""
-    stored = checkpoint(ranked)
-    write_csv(stored.orderBy("rank"), output_path)
-    return stored
+    write_csv(ranked.orderBy("rank"), output_path)
+    return ranked
 
 
 def score_lead_file(
@@ -55,10 +65,36 @@ def score_lead_file(
     """Turn any lead-like CSV file into a ranked list with score, next action and reasons, and export it if asked."""
     model = load_model(spark, model_path) if model_path else None
     rows = spread_if_small(_read_lead_file(spark, input_path), FILE_ORDER)
-    ranked = rank_lead_list(rows, [FILE_ORDER], model).drop(FILE_ORDER)
+    ranked = rank_wide_list(rows, [FILE_ORDER], model).drop(FILE_ORDER)
     return export_ranked(ranked, output_path) if output_path else ranked
 
 
+def review_ranked_list(
+    spark: SparkSession,
+    list_path: str,
+    output_dir: str | None = None,
+    bucket: str = views.ALL_BUCKETS,
+    search: str = "",
+    size: int = views.LIST_SIZE,
+    rank: int = 1,
+) -> DataFrame:
+    """Write the headline counts, a shortlist and one lead's detail for a ranked export, without scoring it again.
+
+    The export is that of a file or of an upload bundle. Returns its best row per lead, with the size of the row's
+    bucket and its place on the shortlist.
+    """
+    ranked = spill(_read_ranked_list(spark, list_path))
+    best = spill(project(views.best_row_per_lead(with_absent_as_null(ranked, views.LEAD_IDENTITY)), *views.REVIEWED))
+    reports = Outputs(spark, output_dir).reports(
+        {
+            "bucket_counts": lambda: checkpoint(views.bucket_counts(ranked)),
+            "shortlist": lambda: checkpoint(views.shortlist_of_distinct(best, bucket, search, size)),
+            "lead_detail": lambda: views.lead_detail(ranked, rank, ["display_name", *ranked.columns]),
+        }
+    )
+    return views.with_standing(best, reports["bucket_counts"], reports["shortlist"])
+
+
 def complete_prospect_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring the list to the 20 canonical features, deriving what it lacks and filling what is missing."""
     return project(complete_features(_prospects(spark, data_dir, LEAD_ID)), ROW_ID, LEAD_ID, *FEATURES)
@@ -106,12 +142,24 @@ def lead_detail(spark: SparkSession, data_dir: str, rank: int = 1) -> DataFrame:
     return views.lead_detail(_ranked(spark, data_dir), rank)
 
 
+def _in_export_order(ranked: DataFrame, rows: DataFrame) -> DataFrame:
+    return project(ranked, *dict.fromkeys([*rows.columns, *FEATURES, *RANKING]))
+
+
+def _read_ranked_list(spark: SparkSession, path: str) -> DataFrame:
+    """The text of an export stays exactly as it was written; its rank, features and scores become numbers again."""
+    texts = read_text_columns(spark, path, read_header(spark, path)).drop(FILE_ORDER)
+    require_columns(texts, (*FEATURES, *RANKING), f"The ranked list {path}")
+    numbers = (name for name in (*FEATURES, *RANKING) if name not in (*CATEGORY_FEATURES, *NEXT_STEP, *REASONS))
+    return derive(texts, **{name: f"{'bigint' if name == 'rank' else 'double'}({name})" for name in numbers})
+
+
 def _read_lead_file(spark: SparkSession, path: str) -> DataFrame:
     """The rows under canonical column names. A file that numbers its rows in ``row_id`` has that order."""
     headers = read_header(spark, path)
     texts = without_missing_markers(read_text_columns(spark, path, headers))
     rows = canonicalize_columns(texts, headers, kept=[FILE_ORDER])
-    numbered = f"struct(try_cast({ROW_ID} AS BIGINT), {ROW_ID})"
+    numbered = f"struct(try_cast({ROW_ID} AS BIGINT) AS number, {ROW_ID}, {FILE_ORDER})"
     return derive(rows, **{FILE_ORDER: numbered}) if ROW_ID in rows.columns else rows
 
 

@@ -11,8 +11,8 @@ from leadsieve.columns import CATEGORY_FEATURES, LEAD_ID, NEXT_STEP, REASONS, TA
 from leadsieve.functions.expressions import derive, literal, project
 from leadsieve.functions.schema import with_absent_as_null
 from leadsieve.models.selection import load_model
-from leadsieve.operators.uploads import RECORD_KEY, UploadBundle
-from leadsieve.plans.lead_lists import export_ranked, rank_lead_list
+from leadsieve.operators.uploads import PREVIEW_ROWS, RECORD_KEY, UploadBundle
+from leadsieve.plans.lead_lists import export_ranked, rank_wide_list
 from leadsieve.sources import files
 from leadsieve.sources.outputs import Outputs
 from leadsieve.sources.records import read_records
@@ -24,12 +24,12 @@ MAIN_COLUMNS = (
     *WHO, "status", "lead_source", "lead_owner_id", "lead_age_days", "owner_tenure_days", "converted_account_id",
 )
 
-# The added columns that the join reports, each with its name in the joined table and its type.
+# The added columns that the join reports, each with its name in its own table, that table's role, and its type.
 REPORTED_ADDITIONS = {
-    **{name: (f"{name}_task", "bigint") for name in TASK_COUNTS},
-    **{name: (f"{name}_task", "date") for name in TASK_DATES},
-    **{name: (f"{name}_user", "string") for name in ("owner_role", "owner_department")},
-    **{name: (name, "string") for name in ("name_account", "industry_account", "lead_owner_id_account")},
+    **{name: (name, "task", "bigint") for name in TASK_COUNTS},
+    **{name: (name, "task", "date") for name in TASK_DATES},
+    **{name: (name, "user", "string") for name in ("owner_role", "owner_department")},
+    **{f"{name}_account": (name, "account", "string") for name in ("name", "industry", "lead_owner_id")},
 }
 
 
@@ -45,6 +45,16 @@ def upload_intake_summary(spark: SparkSession, bundle_dir: str) -> DataFrame:
     return open_bundle(spark, bundle_dir).intake_summary()
 
 
+def upload_preview(
+    spark: SparkSession, bundle_dir: str, output_dir: str | None = None, size: int = PREVIEW_ROWS
+) -> DataFrame:
+    """Show the first rows of each usable file under its own headers, and report the files that were skipped."""
+    bundle = open_bundle(spark, bundle_dir)
+    skipped = bundle.intake_summary().where("state != 'usable'").select("file_name", "state")
+    Outputs(spark, output_dir).report("skipped_files", skipped)
+    return bundle.preview(size)
+
+
 def upload_header_mapping(spark: SparkSession, bundle_dir: str) -> DataFrame:
     """Show the column name under which each header is read."""
     return open_bundle(spark, bundle_dir).header_mapping()
@@ -64,11 +74,11 @@ def upload_task_rollup(spark: SparkSession, bundle_dir: str) -> DataFrame:
 
 def upload_auto_join(spark: SparkSession, bundle_dir: str) -> DataFrame:
     """Show what the task, user and account files add to each row of the primary table."""
-    own = (*WHO, "lead_owner_id")
-    joined = with_absent_as_null(open_bundle(spark, bundle_dir).joined(), own)
+    own, bundle = (*WHO, "lead_owner_id"), open_bundle(spark, bundle_dir)
+    joined = with_absent_as_null(bundle.joined(), own)
     additions = {
-        name: source if source in joined.columns else f"CAST(NULL AS {data_type})"
-        for name, (source, data_type) in REPORTED_ADDITIONS.items()
+        name: added if (added := bundle.added_name(source, role)) in joined.columns else f"CAST(NULL AS {data_type})"
+        for name, (source, role, data_type) in REPORTED_ADDITIONS.items()
     }
     return project(joined, *RECORD_KEY, *own, **additions)
 
@@ -88,7 +98,7 @@ def score_upload_bundle(
     model = load_model(spark, model_path) if model_path else None
     bundle = open_bundle(spark, bundle_dir, roles)
     outputs.report("intake_summary", bundle.intake_summary())
-    ranked = export_ranked(rank_lead_list(bundle.scoring_input(), RECORD_KEY, model), outputs.path("ranked_leads"))
+    ranked = export_ranked(rank_wide_list(bundle.scoring_input(), RECORD_KEY, model), outputs.path("ranked_leads"))
     return project(
         with_absent_as_null(ranked, WHO),
         *RECORD_KEY, "rank", *WHO, *CATEGORY_FEATURES, "task_count",

@@ -2,11 +2,11 @@ import math
 
 import pytest
 
-from leadsieve.errors import InputError, MissingInputError, UnusableModelError
+from leadsieve.errors import InputError, MissingColumnError, MissingInputError, UnusableModelError
 from leadsieve.models.linear import LinearModel
 from leadsieve.models.terms import Term
-from leadsieve.operators import views
-from leadsieve.plans.lead_lists import score_lead_file
+from leadsieve.operators import scorecards, views
+from leadsieve.plans.lead_lists import review_ranked_list, score_lead_file
 from tests.support import read_report, rows_of
 
 # The people and companies are made up for the tests.
@@ -82,3 +82,37 @@ def test_search_by_pattern_is_opt_in(ranked):
 def test_shortlist_parameters_are_checked(ranked, options):
     with pytest.raises(InputError):
         views.shortlist(ranked, **options)
+
+
+def test_input_columns_named_like_results_and_repeated_row_ids_are_kept(spark, tmp_path):
+    (tmp_path / "own.csv").write_text("row_id,Rank,Priority_Score,tasks\n7,first,high,1\n7,second,low,5\n")
+    scored = score_lead_file(spark, str(tmp_path / "own.csv"))
+    assert scored.columns[:4] == ["row_id", "input_Rank", "input_Priority_Score", "task_count"]
+    assert rows_of(scored, "rank", "input_Rank", "input_Priority_Score") == [(1, "second", "low"), (2, "first", "high")]
+
+
+def test_text_that_only_passes_through_stays_out_of_percentiles_and_ranking(spark, folder, monkeypatch):
+    seen, rule_ranking = [], scorecards.rule_ranking
+    monkeypatch.setattr(scorecards, "rule_ranking", lambda rows, key: seen.append(rows) or rule_ranking(rows, key))
+    assert "notes" in score_lead_file(spark, str(folder / "leads.csv")).columns
+    assert "task_count" in seen[0].columns and not {"notes", "name", "company", "probability"} & set(seen[0].columns)
+
+
+def test_a_stored_list_is_reviewed_without_being_scored_again(spark, ranked, folder, tmp_path, monkeypatch):
+    monkeypatch.delattr(scorecards, "rule_ranking")
+    best = review_ranked_list(spark, str(folder / "ranked"), str(tmp_path), search=" inc. ", size=10, rank=2)
+    assert rows_of(best, "rank", "lead_id", "company", "priority_bucket", "bucket_count", "shortlist_place") == [
+        (1, None, "a.c.m.e", "Hot", 1, None), (2, None, "Acme, Inc.", "Warm", 2, 1), (4, None, None, "Cold", 1, None),
+    ]
+    assert read_report(tmp_path / "bucket_counts") == [dict(total="4", hot="1", warm="2", cool="0", cold="1")]
+    assert [(row["rank"], *row) for row in read_report(tmp_path / "shortlist")] == [("2", *views.SHORTLIST)]
+    detail = {row["field"]: row["value"] for row in read_report(tmp_path / "lead_detail")}
+    assert [detail[name] for name in ("notes", "probability", "task_count", "rank")] == [" two\nlines", "10", "1", "2"]
+    assert detail["display_name"].startswith("Ana | Warm | ") and detail["priority_percentile"] == "0.625"
+
+
+def test_only_a_ranked_list_can_be_reviewed(spark, folder):
+    with pytest.raises(MissingInputError):
+        review_ranked_list(spark, str(folder / "nothing"))
+    with pytest.raises(MissingColumnError, match="priority_score"):
+        review_ranked_list(spark, str(folder / "leads.csv"))

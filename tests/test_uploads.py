@@ -89,3 +89,27 @@ def test_a_folder_of_files_is_scored_like_its_records(spark, small_dir, tmp_path
     assert_matches_sql(ranked, statement("upload_ranking"), small_dir)
     assert [int(row["rank"]) for row in read_report(tmp_path / "ranked_leads")] == list(range(1, ranked.count() + 1))
     assert {row["state"] for row in read_report(tmp_path / "intake_summary")} == {"usable", "empty", "unreadable"}
+
+
+def test_a_primary_column_with_the_name_of_an_added_one_keeps_its_values(spark, tmp_path):
+    (tmp_path / "leads.csv").write_text("id,account_id,name_account\n1,x,mine\n2,unknown,also mine\n")
+    (tmp_path / "accounts.csv").write_text("id,name\nx,Acme\n")
+    joined = uploads.open_bundle(spark, str(tmp_path)).joined()
+    assert rows_of(joined, "name_account", "account_name_account") == [("also mine", None), ("mine", "Acme")]
+    assert rows_of(uploads.upload_auto_join(spark, str(tmp_path)), "lead_id", "name_account") == [
+        ("1", "Acme"), ("2", None),
+    ]
+
+
+def test_files_whose_names_start_with_an_underscore_are_previewed_or_listed(spark, tmp_path):
+    (tmp_path / "_more_leads.csv").write_text('id,Note,Note\n\n1," a,\nb",NA\n2\n3\n')
+    (tmp_path / "_no_leads.csv").touch()
+    assert rows_of(uploads.upload_preview(spark, str(tmp_path), str(tmp_path / "out"), size=2)) == [
+        ("_more_leads.csv", 1, 3, 1, "id", "1"),
+        ("_more_leads.csv", 1, 3, 2, "Note", " a,\nb"),
+        ("_more_leads.csv", 1, 3, 3, "Note", None),
+        ("_more_leads.csv", 2, 4, 1, "id", "2"),
+        ("_more_leads.csv", 2, 4, 2, "Note", None),
+        ("_more_leads.csv", 2, 4, 3, "Note", None),
+    ]
+    assert read_report(tmp_path / "out/skipped_files") == [{"file_name": "_no_leads.csv", "state": "unreadable"}]
