@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from leadsieve.errors import InputError
 from leadsieve.functions.expressions import derive, literal, project, summarize
 from leadsieve.llm.ragged import Ragged
-from leadsieve.llm.rows import row_key, unused_name
+from leadsieve.llm.rows import row_key, with_row_values
 from leadsieve.llm.string_tiling import greedy_tiles
 from leadsieve.llm.tasks import Columns, Store, map_partitions, map_slices, workspace
 from leadsieve.llm.text import Kind, Words, characters, kinds, lower_case, ngram_hashes, scramble, tokens_left, words
@@ -63,9 +63,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, tiling: Tiling = T
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, tiling: Tiling = Tiling()) -> DataFrame:
     """The rows, with all their columns unchanged, that :func:`find_contamination` does not report."""
-    key = unused_name(docs, "_key")
-    contaminated = project(_matches(docs, benchmark, tiling), **{key: "doc"})
-    return project(derive(docs, **{key: row_key("text")}).join(contaminated, key, "left_anti"), *docs.columns)
+    contaminated = project(_matches(docs, benchmark, tiling), key="doc", value="true").distinct()
+    marked, is_contaminated = with_row_values(docs, contaminated, "text")
+    return marked.where(f"{is_contaminated} IS NULL").drop(is_contaminated)
 
 
 def _matches(docs: DataFrame, benchmark: DataFrame, tiling: Tiling) -> DataFrame:

@@ -5,8 +5,9 @@ are never written out as pairs. Each set gets a home instead, a chunk of bounded
 its candidates, and a task verifies one chunk. A set then visits the other chunks in which it has candidates.
 
 When only the groups are wanted, most visits are needless: a signature whose sets are already connected is settled,
-and otherwise only the sets outside its largest component travel. So a third of the corpus may be near copies of
-one text without the work growing with the square of their number.
+and otherwise only the sets outside its largest component travel. While those are many, each component first sends
+a few delegates, which joins up the pieces of a group that fills many chunks. So a third of the corpus may be linked
+near copies of one text without the work growing with the square of their number.
 """
 
 import math
@@ -18,18 +19,20 @@ from pyspark.sql import DataFrame
 from leadsieve.errors import InputError
 from leadsieve.functions.expressions import derive, project, summarize
 from leadsieve.llm.part_enum import PartEnum
-from leadsieve.llm.rows import row_key, unused_name
+from leadsieve.llm.rows import with_row_values
 from leadsieve.llm.set_verification import verified_links
 from leadsieve.llm.shingle_sets import NODE, profile_documents
 from leadsieve.llm.tasks import Store, map_groups, workspace
 from leadsieve.operators.lookups import lookup
-from leadsieve.operators.ordering import first_per_group
+from leadsieve.operators.ordering import first_per_group, top_per_group
 from leadsieve.operators.people import connected_components
 from leadsieve.runtime import spill
 
 # What a set weighs in its chunk besides its shingles, which bounds the number of sets there.
 SET_WEIGHT = 200
 
+DELEGATES = 8
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -71,29 +74,27 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tup
     """
     with workspace(docs.sparkSession, "jaccard") as store:
         join = _Join(docs, similarity, store)
-        links = join.links_at_home(every_link=True).union(join.all_links_abroad())
         ends = {"doc_id": "least(node, other).doc_id", "other_id": "greatest(node, other).doc_id"}
         members = project(join.members, doc_id="member.doc_id", representative_id="node.doc_id")
-        return spill(project(links, **ends, jaccard="jaccard")), spill(members)
+        return spill(project(join.all_links(), **ends, jaccard="jaccard")), spill(members)
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row, with all its columns, of each of the :func:`similarity_components`: that with the smallest id."""
-    key, rows = unused_name(docs, "_key"), unused_name(docs, "_rows")
-    roots = project(_grouped(docs, similarity).where("node = root"), **{key: "node"})
-    kept, keyed = spill(summarize(roots, key, **{rows: "count(*)"})), derive(docs, **{key: row_key("text")})
-    single, repeated = (keyed.join(kept.where(f"{rows} {test} 1"), key, "left_semi") for test in ("=", ">"))
-    return project(single.union(first_per_group(repeated, [key], "xxhash64(to_json(struct(*)))")), *docs.columns)
+    grouped = _grouped(docs, similarity)
+    surplus = summarize(grouped, "node", is_root="min(node = root)", rows="count(*)").where("rows > 1 OR NOT is_root")
+    surplus = spill(project(surplus, key="node", value="is_root"))
+    marked, is_root = with_row_values(docs, surplus, "text")
+    kept = marked.where(f"{is_root} IS NULL")
+    if not surplus.where("value").isEmpty():
+        kept = kept.union(first_per_group(marked.where(is_root), ["doc_id", "text"], "to_json(struct(*))"))
+    return kept.drop(is_root)
 
 
 def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
     with workspace(docs.sparkSession, "jaccard") as store:
         join = _Join(docs, similarity, store)
-        roots = connected_components(store(join.links_at_home(every_link=False)))
-        bridges = store(join.bridges(roots))
-        if not bridges.isEmpty():
-            roots = connected_components(bridges.select("node", "other").union(roots))
-        rooted = join.members.join(roots, "node", "left")
+        rooted = join.members.join(join.roots(), "node", "left")
         return spill(project(rooted, node="member", n_shingles="n_shingles", root="coalesce(root, node)"))
 
 
@@ -114,48 +115,70 @@ class _Join:
 
         self._sets = hopeful.drop("digest")
         distinct = self._sets.join(representatives, "node", "left_semi")
-        signed = store(project(distinct, "node", signature="explode(signatures)"))
-        buckets = summarize(signed, "signature", anchor="min(xxhash64(node))", last="max(xxhash64(node))")
-        self._postings = store(signed.join(store(buckets.where("anchor < last").drop("last")), "signature"))
-        anchored = summarize(self._postings, "node", anchor="min(anchor)").join(representatives, "node")
-        self._homes = self._dealt(store(project(anchored, "node", "anchor", weight=f"n_shingles + {SET_WEIGHT}")))
-
-    def links_at_home(self, every_link: bool) -> DataFrame:
-        return self._verified(derive(self._homes, component="node", tile="0L", visiting="false"), every_link)
-
-    def all_links_abroad(self) -> DataFrame:
-        """The links between sets of different chunks. The set of the earlier chunk travels."""
+        over, under = similarity.exact_threshold.as_integer_ratio()
+        # The size of the largest set that its shared shingles, of eight bytes each, could make a set similar to.
+        reach = f"bigint(length(shingles) / 8) * {over + under} div {over} - n_shingles"
+        reaching = derive(distinct, reach=reach)
+        signed = store(project(reaching, "node", "n_shingles", "reach", signature="explode(signatures)"))
+        buckets = summarize(signed, "signature", anchor="min(xxhash64(node))", smallest="min(n_shingles)", n="count(*)")
+        postings = signed.join(store(buckets.where("n > 1")), "signature").where("smallest <= reach")
+        self._postings = store(project(postings, "signature", "node", "anchor", weight=f"n_shingles + {SET_WEIGHT}"))
+        anchored = store(summarize(self._postings, "node", "weight", anchor="min(anchor)"))
+        self._chunks = math.ceil((anchored.selectExpr("sum(weight)").first()[0] or 1) / similarity.chunk_shingles)
+        self._homes = self._dealt(anchored)
+
+    def all_links(self) -> DataFrame:
+        """Every link once. Of two sets in different chunks, that of the earlier chunk travels."""
         homes = derive(self._homes, component="node")
         postings = self._store(self._postings.select("signature", "node").join(homes, "node"))
-        return self._visited(homes, postings, postings, "chunk < destination", every_link=True)
-
-    def bridges(self, roots: DataFrame) -> DataFrame:
-        """Enough of the links between different chunks to connect whatever ``roots`` wrongly keeps apart."""
-        homes = self._store(derive(self._homes.join(roots, "node", "left"), component="coalesce(root, node)"))
-        placed = self._postings.select("signature", "node").join(homes.drop("root"), "node")
-        spread = summarize(placed, "signature", spread="min(chunk) < max(chunk)").where("spread")
-        postings = self._store(placed.join(self._store(spread), "signature", "left_semi"))
-        sizes = summarize(postings, "signature", "component", size="count(*)")
-        largest = summarize(sizes, "signature", largest="max(struct(size, component)).component", count="count(*)")
-        unsettled = self._store(postings.join(self._store(largest.where("count > 1")), "signature"))
-        travelling = unsettled.where("component != largest")
-        return self._visited(homes, travelling, unsettled, "chunk != destination", every_link=False)
+        abroad = self._visited(homes, self._routes(postings, postings).where("chunk < destination"), every_link=True)
+        return self._links_at_home(every_link=True).union(abroad)
+
+    def roots(self) -> DataFrame:
+        """(node, root) for every set that is not the smallest of its component.
+
+        Delegates are sent again only while that at least halves the travellers. The last trip is always complete.
+        """
+        roots = connected_components(self._store(self._links_at_home(every_link=False)))
+        postings, travellers, is_complete = self._postings, math.inf, self._chunks == 1
+        while not is_complete:
+            homes = self._store(derive(self._homes.join(roots, "node", "left"), component="coalesce(root, node)"))
+            postings = self._unsettled(postings, homes)
+            travelling = postings.where("component != largest.component")
+            travellers, earlier = travelling.count(), travellers
+            if not travellers:
+                break
+            is_complete = not self._similarity.chunk_shingles < travellers <= earlier / 2
+            routes = self._routes(travelling, postings) if is_complete else _delegates(travelling)
+            bridges = self._store(self._visited(homes, routes.where("chunk != destination"), every_link=False))
+            if not bridges.isEmpty():
+                roots = connected_components(bridges.select("node", "other").union(roots))
+        return roots
 
     def _dealt(self, anchored: DataFrame) -> DataFrame:
         """Sets with the same anchor, the first of all their candidates, share a chunk as far as they fit one."""
-        limit = self._similarity.chunk_shingles
-        chunks = math.ceil(summarize(anchored, weight="coalesce(sum(weight), 1)").first().weight / limit)
-        large = summarize(anchored, "anchor", pieces=f"ceil(sum(weight) / {limit})").where("pieces > 1")
-        piece = "pmod(xxhash64(node), coalesce(pieces, 1))"
-        cut = lookup(anchored, large, ["anchor"], ["node"])
-        return self._store(project(cut, "node", "weight", chunk=f"(pmod(anchor, {chunks}) + {piece}) % {chunks}"))
-
-    def _visited(
-        self, homes: DataFrame, travelling: DataFrame, staying: DataFrame, route: str, every_link: bool
-    ) -> DataFrame:
-        """Send sets to the chunks that have their signatures. A chunk is copied for each load of visitors."""
-        destinations = self._store(project(staying, "signature", destination="chunk").distinct())
-        routes = travelling.join(destinations, "signature").where(route)
+        groups = summarize(anchored, "anchor", pieces=f"ceil(sum(weight) / {self._similarity.chunk_shingles})")
+        cut = lookup(anchored, groups.where("pieces > 1"), ["anchor"], ["node"])
+        chunk = f"(pmod(anchor, {self._chunks}) + pmod(xxhash64(node), coalesce(pieces, 1))) % {self._chunks}"
+        return self._store(project(cut, "node", "weight", chunk=chunk))
+
+    def _links_at_home(self, every_link: bool) -> DataFrame:
+        return self._verified(derive(self._homes, component="node", tile="0L", visiting="false"), every_link)
+
+    def _unsettled(self, postings: DataFrame, homes: DataFrame) -> DataFrame:
+        """The postings of signatures that span several chunks and components, with the ``largest`` of the latter."""
+        placed = self._store(postings.select("signature", "node").join(homes.drop("root"), "node"))
+        parts = summarize(placed, "signature", "component", size="count(*)", first="min(chunk)", last="max(chunk)")
+        is_open = "count(*) > 1 AND min(first) < max(last)"
+        signatures = summarize(parts, "signature", largest="max(struct(size, component, first))", is_open=is_open)
+        return self._store(placed.join(self._store(signatures.where("is_open")), "signature"))
+
+    def _routes(self, travelling: DataFrame, postings: DataFrame) -> DataFrame:
+        """Add as ``destination`` every chunk that has the signature."""
+        return travelling.join(self._store(project(postings, "signature", destination="chunk").distinct()), "signature")
+
+    def _visited(self, homes: DataFrame, routes: DataFrame, every_link: bool) -> DataFrame:
+        """Verify sets at their destinations. A chunk is copied for each load of visitors."""
         visits = self._store(project(routes, "node", "weight", "component", chunk="destination").distinct())
         loads = self._store(summarize(visits, "chunk", tiles=f"ceil(sum(weight) / {self._similarity.chunk_shingles})"))
         visitors = derive(visits.join(loads, "chunk"), tile="pmod(xxhash64(chunk, node), tiles)", visiting="true")
@@ -170,3 +193,9 @@ class _Join:
         return map_groups(
             seats.join(sets, "node"), ["chunk", "tile"], lambda tile: verified_links(tile, threshold, every_link), ddl
         )
+
+
+def _delegates(travelling: DataFrame) -> DataFrame:
+    """A few postings of each component, bound for the largest components that it shares a signature with."""
+    bound = derive(travelling, destination="largest.first").where("chunk != destination")
+    return top_per_group(bound, ["component"], "largest DESC, xxhash64(node)", DELEGATES, "place")

@@ -61,7 +61,7 @@ def fit_language_model(
     ``max_texts_per_language`` whole texts chosen by a hash of ``doc_id`` and text; copies among them count once.
     An empty table gives a model that knows no language.
     """
-    rows = project(labelled.where("lang IS NOT NULL AND text IS NOT NULL"), "doc_id", "text", "lang")
+    rows = project(labelled.where("lang IS NOT NULL"), "doc_id", "text", "lang")
     languages = rows.select("lang").distinct().count()
     if languages * centroids_per_language * FEATURES * 4 > MAX_MODEL_BYTES:
         raise UnusableModelError(f"{languages} languages of {centroids_per_language} centroids are too many to hold")

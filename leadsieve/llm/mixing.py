@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame
 
 from leadsieve.errors import InputError
 from leadsieve.functions.expressions import derive, first_match, literal, literals, project, record, summarize
-from leadsieve.llm.rows import row_key, unused_name
+from leadsieve.llm.rows import row_key, with_row_values
 from leadsieve.operators.lookups import lookup
 from leadsieve.operators.ordering import POSITION, place
-from leadsieve.runtime import checkpoint
+from leadsieve.runtime import checkpoint, spill
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -58,10 +58,10 @@ def mix_plan(docs: DataFrame, mix: Mix = Mix()) -> DataFrame:
 
 def mix_documents(docs: DataFrame, mix: Mix = Mix()) -> DataFrame:
     """Every row of ``docs``, with all its columns, as many times as :func:`mix_plan` says."""
-    key, copies, copy = (unused_name(docs, name) for name in ("_key", "_copies", "_copy"))
-    taken = project(_sampled(docs, mix).where("copies > 0"), **{key: "key", copies: "copies"})
-    joined = derive(docs, **{key: row_key("source", "text")}).join(taken, key)
-    return project(derive(joined, **{copy: f"explode(sequence(1, {copies}))"}), *docs.columns)
+    changed = spill(project(_sampled(docs, mix).where("copies != 1"), "key", value="copies"))
+    marked, copies = with_row_values(docs, changed, "source", "text")
+    repeated = derive(marked, **{copies: f"explode(array_repeat(0, int(coalesce({copies}, 1))))"})
+    return repeated.drop(copies)
 
 
 def _sampled(docs: DataFrame, mix: Mix) -> DataFrame:

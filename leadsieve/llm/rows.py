@@ -22,6 +22,12 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
+def with_row_values(docs: DataFrame, values: DataFrame, *content: str) -> tuple[DataFrame, str]:
+    """Look the :func:`row_key` of each row up in a table of (key, value). Also returns the added column's name."""
+    added, keyed = unused_name(docs, "_value"), project(docs, row="struct(*)", key=row_key(*content))
+    return lookup(keyed, values, ["key"], ["key"]).selectExpr("row.*", f"value AS {added}"), added
+
+
 def sample_per_class(rows: DataFrame, label: str, key: Sequence[str], limit: int) -> DataFrame:
     """The ``limit`` rows of each ``label`` whose ``key`` has the smallest hash, or all rows of a smaller class.
 

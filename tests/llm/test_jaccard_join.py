@@ -5,7 +5,7 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
-from leadsieve.llm import jobs
+from leadsieve.llm import jaccard_join, jobs
 from leadsieve.llm.jaccard_join import Similarity, drop_near_duplicates, similar_pairs, similarity_components
 from leadsieve.llm.part_enum import PartEnum
 from leadsieve.llm.ragged import Ragged
@@ -82,6 +82,21 @@ def test_groups_that_span_many_chunks_match_brute_force(spark, tangled_texts):
     assert found == expected_groups(tangled_texts, 3, Fraction(4, 5))
 
 
+def test_a_group_that_fills_many_chunks_is_joined_up_with_few_visits(spark, monkeypatch):
+    chance, seated, verify = random.Random(4), [], jaccard_join.map_groups
+    base = invented_words(chance, 100)
+    texts = dict(enumerate(" ".join(edited(chance, base, 2)) for _ in range(3000)))
+
+    def counting(rows, *arguments):
+        seated.append(rows.count())
+        return verify(rows, *arguments)
+
+    monkeypatch.setattr(jaccard_join, "map_groups", counting)
+    found = similarity_components(documents(spark, texts.items()), Similarity(3, 0.7, chunk_shingles=20_000))
+    assert {row.component_id for row in found.collect()} == {0}
+    assert len(seated) > 1 and sum(seated) < 2 * len(texts)
+
+
 def test_pairs_and_membership_give_every_link_once(spark, tangled_texts):
     sets = {key: shingles(text, 3) for key, text in tangled_texts.items()}
     first = {elements: key for key, elements in reversed(sets.items())}
