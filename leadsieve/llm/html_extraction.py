@@ -6,55 +6,33 @@ kept, with those of its siblings that score well too or are plain paragraphs. El
 that they are no part of an article earn nothing and are never kept.
 """
 
-import re
-from enum import Enum, auto
-from functools import lru_cache
+from collections import Counter
+from collections.abc import Iterable
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from leadsieve.functions.expressions import derive, project
+from leadsieve.llm.html_roles import Role, role_of
 from leadsieve.llm.html_tree import BLOCKS, HEADINGS, Page
 from leadsieve.llm.tasks import Columns, map_slices
 from leadsieve.llm.text import strings
 
-# Tags, ARIA roles and words in classes or ids that mark what surrounds an article, and what holds one.
-FURNITURE_TAGS = frozenset(
-    "aside audio button canvas dialog footer label menu nav object search select svg template video".split()
-)
-FURNITURE_ROLES = frozenset(
-    "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search toolbar".split()
-)
-FURNITURE_WORDS = frozenset(
-    """ad ads adsbygoogle advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs consent
-    cookie cookies copyright disclaimer foot footer gdpr login masthead menu modal nav navbar navigation newsletter
-    notice pager pagination popup promo recommended related share sharing side sidebar signup social sponsor sponsored
-    subscribe toolbar topbar widget widgets""".split()
-)
-DISCUSSION_WORDS = frozenset("comment commentlist comments discussion disqus replies reply respond responses".split())
-ARTICLE_WORDS = frozenset("article body content entry main post story text".split())
-
-PARAGRAPH_TAGS = HEADINGS | {"p", "pre", "blockquote", "li", "dd", "dt", "figcaption", "caption", "address"}
-PARTS_OF_TEXT = PARAGRAPH_TAGS | {"ul", "ol", "dl", "figure", "table", "thead", "tbody", "tfoot", "tr"}
-
-ATTRIBUTE = re.compile(r"""([^\s=/"']++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
-NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Elements that are pieces of a text rather than containers of one.
+PARAGRAPHS = HEADINGS | {"p", "pre", "blockquote", "li", "dd", "dt", "figcaption", "caption", "address"}
+PARTS_OF_TEXT = PARAGRAPHS | {"ul", "ol", "dl", "figure", "table", "thead", "tbody", "tfoot", "tr"}
 
 # The shares of a paragraph's points that go to its container and the ancestors above that.
 ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 FULL_PARAGRAPH_CHARS = 25
-ARTICLE_POINTS = 25
-SIBLING_SHARE, SIBLING_POINTS = 0.2, 10
-MENU_LINK_DENSITY = 0.5
 
+# A container's head start for a name such as "article", or "content" unless it is a mere wrapper, and the most that
+# it gains from a headline of its own.
+NAME_POINTS, HEADLINE_POINTS = 25, 15
 
-class Role(Enum):
-    PLAIN = auto()
-    ARTICLE = auto()
-    HEADER = auto()
-    LIKELY_FURNITURE = auto()
-    FURNITURE = auto()
+# A sibling must score this share of the best score, and this many points.
+SIBLING_SHARE, SIBLING_POINTS = 0.2, 10
+MENU_LINK_DENSITY = 0.5
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -74,133 +52,147 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
 def main_text(html: str) -> str:
     """The blocks of the article, one per line, with references decoded and runs of white space as one space."""
-    page = Page(html.removeprefix("\ufeff"))
+    page = Page(html.removeprefix("\N{BYTE ORDER MARK}"))
     kept = _ScoredPage(page).kept_elements()
     lines = (" ".join("".join(text for element, text in block if kept[element]).split()) for block in page.blocks)
     return "\n".join(filter(None, lines))
 
 
-@lru_cache(maxsize=1024)
-def _role(tag: str, attributes: str) -> Role:
-    values = {name.lower(): "".join(value) for name, *value in ATTRIBUTE.findall(attributes)}
-    names = " ".join(values.get(name, "") for name in ("class", "id", "itemprop"))
-    words, aria = {word.lower() for word in NAME_WORD.findall(names)}, values.get("role", "").lower()
-    hidden = "hidden" in values or values.get("aria-hidden") == "true" or HIDING_STYLE.search(values.get("style", ""))
-    if hidden or tag in FURNITURE_TAGS or aria in FURNITURE_ROLES or words & DISCUSSION_WORDS:
-        return Role.FURNITURE
-    if tag == "form" or words & FURNITURE_WORDS:
-        return Role.LIKELY_FURNITURE
-    if tag == "header" or words & {"head", "header"}:
-        return Role.HEADER
-    is_article = tag in ("article", "main") or aria in ("article", "main") or words & ARTICLE_WORDS
-    return Role.ARTICLE if is_article and tag in BLOCKS else Role.PLAIN
-
-
 class _ScoredPage:
     """Every list has an entry per element, and children come after their parents."""
 
     def __init__(self, page: Page):
-        self.page, self.elements = page, page.elements
-        self.roles = [_role(element.tag, element.attributes) for element in self.elements]
-        self.in_link = self._passed_down([element.tag == "a" for element in self.elements])
-        self.dropped = self._passed_down([role is Role.FURNITURE for role in self.roles])
-        self.dropped = self._passed_down(self._likely_furniture())
-        self.chars, self.link_chars = self._text_sizes()
-        self.scores = self._scores()
+        self.blocks, self.elements = page.blocks, page.elements
+        self.tags = [element.tag for element in self.elements]
+        self.roles = [role_of(element.tag, element.attributes) for element in self.elements]
+        self.in_link = self._passed_down(tag == "a" for tag in self.tags)
+        self.dropped = self._furniture()
+        self.chars, self.link_chars = self._text_sizes(self.dropped)
+        self.containers = self._containers()
+        self.headlined = {self.containers[at] for at, tag in enumerate(self.tags) if tag == "h1" and self.chars[at]}
+        own, self.prose = self._paragraph_points()
+        self.scores = self._scores(own)
 
     def kept_elements(self) -> list[bool]:
-        if not self.scores:
-            return [False] * len(self.elements)
-        top = max(self.scores, key=lambda position: (self.scores[position], -position))
-        best = self._whole_article(top)
-        needed = max(SIBLING_POINTS, SIBLING_SHARE * self.scores[top])
-        kept, holds_top = [best == 0], self._summed_up([position == top for position in range(len(self.elements))])
+        top = max(self.scores, key=lambda position: (self.scores[position], -position), default=0)
+        best, needed = self._whole_article(top), max(SIBLING_POINTS, SIBLING_SHARE * self.scores.get(top, 0))
+        belongs, holds_top = [best == 0], self._summed_up(position == top for position in range(len(self.tags)))
         for position, element in enumerate(self.elements[1:], 1):
             if best and element.parent == self.elements[best].parent:
-                belongs = position == best or self._continues(position, best, needed)
+                belongs.append(position == best or self._continues(position, best, needed))
             else:
-                belongs = kept[element.parent] and bool(holds_top[position] or not self._is_menu(position))
-            kept.append(belongs and not self.dropped[position])
-        return kept
-
-    def _scores(self) -> dict[int, float]:
-        points: dict[int, float] = {}
-        for block in self.page.blocks:
-            text = "".join(text for element, text in block if not self.dropped[element]).strip()
-            if not text:
-                continue
-            commas = text.count(",") + text.count("，") + text.count("、")
-            earned = min(len(text) / FULL_PARAGRAPH_CHARS, 1) + commas + min(len(text) / 100, 3)
-            container = self.elements[block[0][0]].block
-            while self.elements[container].tag in PARTS_OF_TEXT:
-                container = self._block_above(container)
+                belongs.append(belongs[element.parent] and bool(holds_top[position] or not self._is_menu(position)))
+        return [inside and not dropped for inside, dropped in zip(belongs, self.dropped)]
+
+    def _paragraph_points(self) -> tuple[Counter, Counter]:
+        """Per container, the points of its own paragraphs: of all, and of those that are no headings."""
+        earned, blocks = Counter(), Counter()
+        for block in self.blocks:
+            if text := "".join(text for element, text in block if not self.dropped[element]).strip():
+                holder, commas = self.elements[block[0][0]].block, sum(map(text.count, ",，、"))
+                earned[holder] += min(len(text) / FULL_PARAGRAPH_CHARS, 1) + commas + min(len(text) / 100, 3)
+                blocks[holder] += 1
+        own, prose = Counter(), Counter()
+        for holder, points in earned.items():
+            above = self.containers[self.elements[holder].parent]
+            is_plain_line = self.tags[holder] == "div" and blocks[holder] == 1 and self.roles[holder] is Role.PLAIN
+            stands_for_paragraph = is_plain_line and (above in self.headlined or not self.elements[holder].attributes)
+            container = above if stands_for_paragraph else self.containers[holder]
+            own[container] += points
+            prose[container] += points * (self.tags[holder] not in HEADINGS)
+        return own, prose
+
+    def _scores(self, own: Counter) -> dict[int, float]:
+        points = Counter()
+        for container, earned in own.items():
             for share in ANCESTOR_SHARES:
-                points[container] = points.get(container, 0) + share * earned
+                points[container] += share * earned
                 if not container:
                     break
-                container = self._block_above(container)
-        return {
-            position: (earned + ARTICLE_POINTS * (self.roles[position] is Role.ARTICLE)) * (1 - self._links(position))
-            for position, earned in points.items()
-        }
+                container = self.containers[self.elements[container].parent]
+        for container, earned in points.items():
+            if container in self.headlined:
+                points[container] += min(HEADLINE_POINTS, 4 * (earned - own[container] + self.prose[container]))
+            if self.roles[container] is Role.ARTICLE or self.roles[container] is Role.CONTENT and container in own:
+                points[container] += NAME_POINTS
+        return {position: earned * (1 - self._links(position)) for position, earned in points.items()}
 
     def _whole_article(self, top: int) -> int:
         """The ``<article>`` of which the best container is a part, or else its outermost wrapper without more text."""
         wrapper = position = top
-        while position and self.elements[position].tag != "article":
+        while position and self.tags[position] != "article":
             position = self.elements[position].parent
             if self.chars[position] == self.chars[top]:
                 wrapper = position
         return position or wrapper
 
     def _continues(self, sibling: int, best: int, needed: float) -> bool:
-        """An ``<article>`` says where it ends, so only another well-scoring one continues it."""
+        """Only a sibling's own paragraphs count, since boxes within a box are more often comments or teasers.
+
+        An ``<article>`` says where it ends, so only another one can continue it.
+        """
         own, other = self.elements[sibling], self.elements[best]
-        scores_well = self.scores.get(sibling, 0) - ARTICLE_POINTS * (own.tag == "article") >= needed
+        scores_well = self.prose[sibling] * (1 - self._links(sibling)) >= needed
         if other.tag in ("article", "main"):
             return scores_well and own.tag == other.tag
-        is_twin = (own.tag, own.attributes) == (other.tag, other.attributes) and (own.attributes or own.tag != "div")
-        return scores_well or bool(is_twin or own.tag in PARTS_OF_TEXT) and self._links(sibling) < MENU_LINK_DENSITY
+        is_alike = (own.tag, own.attributes) == (other.tag, other.attributes)
+        is_twin = is_alike and (own.tag == "section" or "class" in own.attributes)
+        is_text = own.tag in PARTS_OF_TEXT and other.tag not in PARTS_OF_TEXT
+        shares_headline = own.parent > 0 and own.parent in self.headlined and best not in self.headlined
+        is_under_headline = shares_headline and (self.prose[sibling] > 0 or self.roles[sibling] is Role.HEADER)
+        return scores_well or (is_twin or is_text or is_under_headline) and self._links(sibling) < MENU_LINK_DENSITY
 
     def _is_menu(self, position: int) -> bool:
         """A list or box of links. A paragraph, a list item or a cell may be all link and still belong to the text."""
-        tag = self.elements[position].tag
-        is_box = tag in BLOCKS and tag not in PARAGRAPH_TAGS and tag not in ("tr", "td", "th")
+        tag = self.tags[position]
+        is_box = tag in BLOCKS and tag not in PARAGRAPHS and tag not in ("tr", "td", "th", "header")
         return is_box and self._links(position) > MENU_LINK_DENSITY
 
-    def _likely_furniture(self) -> list[bool]:
-        """Names mislead: a form or a ``has-sidebar`` may wrap the whole page, and a header may hold the headline."""
-        in_article = self._passed_down([element.tag == "article" for element in self.elements])
-        hints = (element.tag == "h1" or role is Role.ARTICLE for element, role in zip(self.elements, self.roles))
-        articles = self._summed_up([hint and not gone for hint, gone in zip(hints, self.dropped)])
-        plain = [chars - link_chars for chars, link_chars in zip(*self._text_sizes())]
-        dropped = []
-        for position, role in enumerate(self.roles):
-            suspect = role is Role.LIKELY_FURNITURE or role is Role.HEADER and not in_article[position]
-            holds_article = articles[position] or self.elements[position].tag in ("article", "main")
-            wraps_page = holds_article and 2 * plain[position] > plain[0] and role is not Role.HEADER
-            dropped.append(self.dropped[position] or suspect and not wraps_page)
-        return dropped
-
-    def _text_sizes(self) -> tuple[list[int], list[int]]:
+    def _furniture(self) -> list[bool]:
+        """Names mislead: a form or a ``has-sidebar`` may wrap the page, and an article's header holds its headline."""
+        certain = self._passed_down(role is Role.FURNITURE for role in self.roles)
+        plain = [chars - link_chars for chars, link_chars in zip(*self._text_sizes(certain))]
+        headlines = self._summed_up(tag in ("h1", "main") and not gone for tag, gone in zip(self.tags, certain))
+        named = self._summed_up(role in (Role.ARTICLE, Role.CONTENT) for role in self.roles)
+
+        def wraps_page(at: int) -> bool:
+            is_named = (named[at] or self.tags[at] == "article") and self.roles[at] is not Role.DISCUSSION
+            return plain[at] > plain[0] * (0.5 if headlines[at] else 0.9 if is_named else 1)
+
+        suspects = (Role.LIKELY_FURNITURE, Role.DISCUSSION)
+        likely = self._passed_down(role in suspects and not wraps_page(at) for at, role in enumerate(self.roles))
+        in_header = self._passed_down(
+            role is Role.HEADER and not (named[at] and wraps_page(at)) for at, role in enumerate(self.roles)
+        )
+        in_article = self._passed_down(role is Role.ARTICLE for role in self.roles)
+        in_title = self._passed_down(tag in HEADINGS and inside for tag, inside in zip(self.tags, in_article))
+        return [certain[at] or likely[at] or in_header[at] and not in_title[at] for at in range(len(self.tags))]
+
+    def _text_sizes(self, dropped: list[bool]) -> tuple[list[int], list[int]]:
         own = [0] * len(self.elements)
-        for block in self.page.blocks:
+        for block in self.blocks:
             for element, text in block:
-                own[element] += 0 if self.dropped[element] else len(text.strip())
-        return self._summed_up(own), self._summed_up([size * linked for size, linked in zip(own, self.in_link)])
+                own[element] += 0 if dropped[element] else len(text.strip())
+        return self._summed_up(own), self._summed_up(size * linked for size, linked in zip(own, self.in_link))
 
     def _links(self, position: int) -> float:
         return self.link_chars[position] / max(self.chars[position], 1)
 
-    def _block_above(self, position: int) -> int:
-        return self.elements[self.elements[position].parent].block
+    def _containers(self) -> list[int]:
+        """The nearest block at or above each element that could hold an article."""
+        containers = [0]
+        for position, element in enumerate(self.elements[1:], 1):
+            could = element.tag in BLOCKS and element.tag not in PARTS_OF_TEXT and not self.dropped[position]
+            containers.append(position if could else containers[element.parent])
+        return containers
 
-    def _passed_down(self, flags: list[bool]) -> list[bool]:
+    def _passed_down(self, own: Iterable[bool]) -> list[bool]:
+        flags = list(own)
         for position, element in enumerate(self.elements):
             flags[position] = flags[position] or flags[element.parent]
         return flags
 
-    def _summed_up(self, own: list[int]) -> list[int]:
+    def _summed_up(self, own: Iterable[int]) -> list[int]:
         totals = list(own)
         for position in range(len(totals) - 1, 0, -1):
             totals[self.elements[position].parent] += totals[position]

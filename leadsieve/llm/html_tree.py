@@ -11,7 +11,7 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 RAW_TEXT = frozenset("iframe noembed noframes noscript script style textarea title".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 BLOCKS = HEADINGS | frozenset(
-    """address article aside blockquote body caption center dd details dialog dir div dl dt fieldset figcaption figure
+    """address article aside blockquote caption center dd details dialog dir div dl dt fieldset figcaption figure
     footer form header hgroup hr legend li main menu nav ol p pre search section summary table tbody td tfoot th thead
     tr ul""".split()
 )
@@ -55,7 +55,7 @@ class Page:
     """``elements`` are in page order below a root. Each of ``blocks`` lists its pieces as (element, text)."""
 
     def __init__(self, html: str):
-        self.elements = [Element("body", "", 0, 0)]
+        self.elements = [Element("html", "", 0, 0)]
         self.blocks: list[list[tuple[int, str]]] = [[]]
         self._current, self._open, position = 0, Counter(), 0
         while found := MARKUP.search(html, position):

@@ -34,6 +34,9 @@ LINKS = "<ul>" + "<li><a href='/x'>Another story, with a long headline, that you
         f"<div><div class=a><p>{FIRST}</div><div class=b>{LINKS}</div><div class=a><p>{SECOND}</div></div>",
         f"<div><p>{FIRST}</p><div><p>{SECOND}</p></div>{LINKS}</div>",
         f"<article><section><p>{FIRST}</section><section><blockquote><p>{SECOND}</blockquote></section></article>",
+        f"<div class='post has-comments'><h1></h1>{STORY}<div class=comments><p class=text>{OTHER}</div></div>",
+        f"<div class=c3ad7f>{STORY}</div><div class=c4>{'<div class=c5><p>Well said, and true, I think.</div>' * 4}",
+        f"<div><h1>Site</h1><p>News of the valley</p></div><div>{STORY}</div>",
         f"<title>a<p>b</title><SCRIPT>x = '</p><p>no, no'</SCRIPT ><style>p{{}}</style><!-- <p>no -->{STORY}<script>y",
         f"<p title='a > b' data-x=\"<p>\"><b>{FIRST}<br><p>{SECOND}</i></div><a href='unfinished",
     ],
@@ -48,6 +51,30 @@ def test_nothing_of_the_article_is_lost():
     assert main_text(page) == f"Flood\n{FIRST}\nOf.\nOf.\nA link\none\ntwo too far\na b\n1\n2\ntail"
 
 
+def test_an_article_s_header_gives_only_its_headline_and_a_page_s_header_nothing():
+    header = "<header><h1>Flood</h1><p>By our reporter</header>"
+    assert main_text(f"<div class=post>{header}<div class=post-body>{STORY}</div></div>") == f"Flood\n{FIRST}\n{SECOND}"
+    assert main_text(f"{header}<nav>{LINKS}</nav><div class=cookies><p>{OTHER}</div>") == ""
+
+
+@pytest.mark.parametrize(
+    "body",
+    [
+        f"<div class=k7>{STORY}</div>",
+        f"<div>{FIRST}</div><div>{SECOND}</div>",
+        f"<div class=k7><p>{FIRST}</div><div class=k8><a href=x>Buy now</a></div><div class=k9><p>{SECOND}</div>",
+    ],
+)
+def test_a_headline_holds_an_article_together_where_names_say_nothing(body):
+    remarks = "<h3>Your views</h3>" + "<div class=k3><a href=u>Ann</a><p>Well said, and true, I think.</div>" * 3
+    page = f"<div><div class=k1><h1>Flood</h1>{body}</div><div class=k2>{remarks}</div>{LINKS}</div><p>Imprint"
+    assert main_text(page) == f"Flood\n{FIRST}\n{SECOND}"
+
+
+def test_a_well_scoring_sibling_continues_the_best_container():
+    assert main_text(f"<div id=a>{STORY * 3}</div><div id=b>Hello</div><div id=c>{STORY * 2}</div>").count("\n") == 9
+
+
 def test_references_are_decoded_once_and_white_space_collapses():
     page = f"<p> a&amp;amp;b &lt;p&gt;\t\n&#233;&#x1F600;&nbsp;c<i>d</i> 1 < 2 &#{'0' * 5000}65;&#{'9' * 5000};</p>"
     assert main_text(page) == "a&amp;b <p> é😀 cd 1 < 2 A�"
