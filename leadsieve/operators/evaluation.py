@@ -37,13 +37,18 @@ def by_method(rows: DataFrame, scores: Mapping[str, str], *kept: str) -> DataFra
 
 
 def score_metrics(
-    scores: DataFrame, threshold: Threshold = PROBABILITY_THRESHOLD, groups: Sequence[str] = ("method",)
+    scores: DataFrame,
+    threshold: Threshold = PROBABILITY_THRESHOLD,
+    groups: Sequence[str] = ("method",),
+    stored_size: int | None = None,
 ) -> DataFrame:
     """Per group: ``n``, the class measures at ``threshold``, ``roc_auc`` and the top measures, from one ranking.
 
-    The area under the ROC curve is the rank-sum statistic, in which ties count half.
+    The area under the ROC curve is the rank-sum statistic, in which ties count half. ``stored_size`` is the
+    number of ``scores`` if they are a stored table.
     """
-    placed = derive(place(scores, "-score", [LEAD_ID], within=groups), predicted=_prediction(threshold))
+    placed = place(scores, "-score", [LEAD_ID], within=groups, stored_size=stored_size)
+    placed = derive(placed, predicted=_prediction(threshold))
     positives = f"sum({LABEL})"
     rank_sum = f"sum({LABEL} * {average_rank(descending=True)})"
     top = {}

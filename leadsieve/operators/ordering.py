@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame
 
 from leadsieve.functions.expressions import call, derive, project, record, summarize
 from leadsieve.functions.numeric import constant_array, search_steps
-from leadsieve.runtime import checkpoint_measured
-from leadsieve.settings import SHUFFLE_PARTITIONS, SINGLE_SORT_ROWS, Setting
+from leadsieve.runtime import checkpoint, checkpoint_measured
+from leadsieve.settings import EARLY_GROUP_LIMIT, SHUFFLE_PARTITIONS, SINGLE_SORT_ROWS, Setting
 
 # What place() adds to each row, counted within its group.
 POSITION = "_position"
@@ -39,16 +39,19 @@ def place(
     within: Sequence[str] = (),
     weights: Mapping[str, str] | None = None,
     single_sort: Setting = SINGLE_SORT_ROWS,
+    stored_size: int | None = None,
 ) -> DataFrame:
     """Place every row among the rows of its ``within`` group, in ascending ``order``.
 
     Adds ``_position`` (from 1, ties settled by ``tie_breakers``), ``_rows_before`` (rows with a smaller
     value), ``_rows_through`` (rows with a smaller or the same value) and ``_rows_total``. Each of ``weights``
     is added up likewise, as ``NAME_through`` and ``NAME_total``. Columns that go unused cost nothing.
+    The rows are stored first, unless ``stored_size`` says that they are already, and how many they are.
     """
     spark = rows.sparkSession
-    keyed = derive(rows, _group=_group(within), _order=order)
-    keyed, measured = checkpoint_measured(keyed, size="count(*)")
+    keyed, measured = derive(rows, _group=_group(within), _order=order), {"size": stored_size}
+    if stored_size is None:
+        keyed, measured = checkpoint_measured(keyed, size="count(*)")
     if measured["size"] <= single_sort.get(spark):
         return _place_whole_groups(keyed, tie_breakers, weights or {})
     slices = min(SLICES_PER_PARTITION * SHUFFLE_PARTITIONS.get(spark), MAX_SLICES)
@@ -61,7 +64,7 @@ def place_by_digest(
     """As :func:`place`, in the order of a hexadecimal hash. Its first digits cut evenly, so nothing is sampled."""
     slices = min(SLICES_PER_PARTITION * SHUFFLE_PARTITIONS.get(rows.sparkSession), MAX_SLICES)
     cell = f"bigint(conv(left(_order, 6), 16, 10)) * {slices} div {16**6}"
-    return _place_cells(derive(rows, _group=_group(within), _order=digest, _cell=cell), tie_breakers, {})
+    return _place_cells(checkpoint(derive(rows, _group=_group(within), _order=digest, _cell=cell)), tie_breakers, {})
 
 
 def average_rank(descending: bool = False) -> str:
@@ -73,10 +76,13 @@ def average_rank(descending: bool = False) -> str:
 def top_per_group(rows: DataFrame, group: Sequence[str], order: str, size: int, position: str) -> DataFrame:
     """The first ``size`` rows of each group, numbered from 1.
 
-    Spark applies the limit in every task before the shuffle, so a large group arrives already cut down.
+    Spark applies the limit in every task before the shuffle, so a large group arrives already cut down. It
+    does so only for a small ``size``; for a larger one, each task's share of a group is cut in a step of its own.
     """
-    numbered = derive(rows, **{position: f"row_number() OVER (PARTITION BY {', '.join(group)} ORDER BY {order})"})
-    return numbered.where(f"{position} <= {size}")
+    if size > EARLY_GROUP_LIMIT.get(rows.sparkSession):
+        shares = derive(rows, _share="spark_partition_id()")
+        rows = _numbered_up_to(shares, [*group, "_share"], order, size, position).drop("_share", position)
+    return _numbered_up_to(rows, group, order, size, position)
 
 
 def first_per_group(rows: DataFrame, group: Sequence[str], order: str) -> DataFrame:
@@ -84,6 +90,11 @@ def first_per_group(rows: DataFrame, group: Sequence[str], order: str) -> DataFr
     return top_per_group(rows, group, order, 1, POSITION).drop(POSITION)
 
 
+def _numbered_up_to(rows: DataFrame, group: Sequence[str], order: str, size: int, position: str) -> DataFrame:
+    numbered = derive(rows, **{position: f"row_number() OVER (PARTITION BY {', '.join(group)} ORDER BY {order})"})
+    return numbered.where(f"{position} <= {size}")
+
+
 def _group(within: Sequence[str]) -> str:
     """One join key for the group columns; structs are equal even where they hold nulls."""
     return call("struct", within) if within else "0"

@@ -1,9 +1,12 @@
 """The starting points that many jobs share."""
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from leadsieve.columns import FEATURES, LABEL, LEAD_ID
-from leadsieve.functions.expressions import project
+from leadsieve.functions.expressions import literal, project
+from leadsieve.functions.parsing import to_date
 from leadsieve.models.linear import LinearModel
 from leadsieve.operators.activity import task_rollup
 from leadsieve.operators.features import FEATURE_INPUTS, feature_table, model_inputs, with_features
@@ -11,7 +14,7 @@ from leadsieve.operators.master import lead_master
 from leadsieve.operators.splitting import stratified_split, training_labels
 from leadsieve.runtime import checkpoint, spread_if_small
 from leadsieve.sources.crm import read_crm
-from leadsieve.sources.schemas import LEADS, TASKS, USERS
+from leadsieve.sources.schemas import EXPORTED_AT, LEADS, TASKS, USERS
 from leadsieve.sources.tables import read_table
 
 MODEL_TERMS = "model_terms.parquet"
@@ -32,12 +35,21 @@ def stored_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return feature_table(checkpoint(project(crm_master(spark, data_dir), *FEATURE_INPUTS)))
 
 
-def split_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 20 features as models see them, with ``label`` and ``split``, likewise stored."""
+def features_before(spark: SparkSession, data_dir: str, day: datetime.date) -> DataFrame:
+    """:func:`stored_features` from only the leads created, and the tasks exported, before a day."""
+    leads, tasks, users = read_crm(spark, data_dir, LEADS, TASKS, USERS)
+    leads = leads.where(f"{to_date('created_date')} < {literal(day)}")
+    tasks = tasks.where(f"date({EXPORTED_AT}) < {literal(day)}")
+    return feature_table(checkpoint(project(_master(leads, tasks, users), *FEATURE_INPUTS)))
+
+
+def split_features(spark: SparkSession, data_dir: str, whole_table: bool = False) -> DataFrame:
+    """The 20 features, or the whole feature table, as models see them, stored with ``label`` and ``split``."""
     leads, tasks, users = read_crm(spark, data_dir, LEADS, TASKS, USERS)
     split = stratified_split(training_labels(leads))
     stored = checkpoint(project(_master(leads, tasks, users).join(split, LEAD_ID), *FEATURE_INPUTS, LABEL, "split"))
-    return project(model_inputs(with_features(stored)), LEAD_ID, *FEATURES, LABEL, "split")
+    features = model_inputs(with_features(stored))
+    return features if whole_table else project(features, LEAD_ID, *FEATURES, LABEL, "split")
 
 
 def saved_model(spark: SparkSession, data_dir: str, model_path: str | None = None) -> LinearModel:

@@ -15,7 +15,7 @@ from leadsieve.operators.master import with_owner
 from leadsieve.operators.splitting import IS_TEST, IS_TRAIN
 from leadsieve.operators.weights import CONTEXT, SCORE_DECIMALS
 from leadsieve.plans.inputs import saved_model, split_features, stored_features
-from leadsieve.runtime import checkpoint, concurrently
+from leadsieve.runtime import checkpoint, checkpoint_measured, concurrently
 from leadsieve.sources.crm import read_crm, read_raw
 from leadsieve.sources.schemas import LEADS, USERS
 
@@ -50,14 +50,15 @@ def fitted_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scorecard_holdout_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the fitted scorecard on the test leads, with the median training score as its threshold."""
-    scores, threshold = _test_scores_and_threshold(spark, data_dir)
-    metrics = derive(score_metrics(scores, threshold, groups=()), threshold=f"double({literal(threshold)})")
+    scores, size, threshold = _test_scores(spark, data_dir)
+    metrics = derive(score_metrics(scores, threshold, (), size), threshold=f"double({literal(threshold)})")
     return project(metrics, "n", "threshold", *CLASS_MEASURES, "roc_auc", *TOP_MEASURES)
 
 
 def scorecard_classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the confusion counts and per-class measures of the fitted scorecard on the test leads."""
-    return evaluation.classification_report(*_test_scores_and_threshold(spark, data_dir))
+    scores, _, threshold = _test_scores(spark, data_dir)
+    return evaluation.classification_report(scores, threshold)
 
 
 def score_threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +70,7 @@ def score_threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 def segment_stability(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Show whether the fitted scorecard and a saved model rank well within each status, source and owner role."""
     model = saved_model(spark, data_dir, model_path)
-    test = model.predict(holdout_scores(split_features(spark, data_dir)).where(IS_TEST))
+    test = model.predict(holdout_scores(split_features(spark, data_dir, whole_table=True)).where(IS_TEST))
     methods = {SCORECARD_METHOD: "priority_score", "saved_model": f"round(logit, {SCORE_DECIMALS})"}
     return evaluation.segment_stability(by_method(test, methods, *CONTEXT_FEATURES))
 
@@ -105,7 +106,8 @@ def compare_scorecards(spark: SparkSession, data_dir: str) -> DataFrame:
     return leaderboard(metrics, ["top_10_lift", "roc_auc"], "method")
 
 
-def _test_scores_and_threshold(spark: SparkSession, data_dir: str) -> tuple[DataFrame, float | None]:
-    scored = holdout_scores(split_features(spark, data_dir))
-    scores = checkpoint(project(scored, LEAD_ID, "split", LABEL, score="priority_score"))
-    return scores.where(IS_TEST), median(scores.where(IS_TRAIN), "score")
+def _test_scores(spark: SparkSession, data_dir: str) -> tuple[DataFrame, int, float | None]:
+    """The stored scores of the test leads, their number, and the median score of the training leads."""
+    scored = project(holdout_scores(split_features(spark, data_dir)), LEAD_ID, "split", LABEL, score="priority_score")
+    scores, measured = checkpoint_measured(scored, size=f"count_if({IS_TEST})")
+    return scores.where(IS_TEST), measured["size"], median(scores.where(IS_TRAIN), "score")
