@@ -6,6 +6,7 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,24 +33,25 @@ JOB_MODULES = (
     lead_lists, uploads, exports, preparation, accounts, scoring,
     validation, modeling, explanations, profiling, quality, incremental, arrivals,
 )
-OPTION_TYPES = {str: str, str | None: str, int: int, float: float, datetime.date: datetime.date.fromisoformat}
+PARSERS = {str: str, int: int, float: float, datetime.date: datetime.date.fromisoformat}
+OPTION_TYPES = {**PARSERS, **{kind | None: parse for kind, parse in PARSERS.items()}}
 SHOWN_ROWS = 10
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """The jobs of all modules, by command name."""
     return {
         name.replace("_", "-"): function
-        for module in JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and _is_job(function)
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="leadsieve", description="Rank CRM leads on Spark.")
+def build_parser(modules: Sequence[ModuleType]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="leadsieve", description="Run one of the library's jobs on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
@@ -60,9 +62,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES) -> int:
     """Run one job and print the start of its result."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(modules).parse_args(arguments))
     job, shown, csv_path = options.pop("job"), options.pop("show"), options.pop("csv")
     logging.basicConfig(format="%(message)s")
     logging.getLogger("leadsieve").setLevel(logging.INFO)

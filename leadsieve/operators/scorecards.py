@@ -48,7 +48,12 @@ def context_scores(features: DataFrame) -> DataFrame:
 
     The rates include each lead's own label. To judge the ranking, use ``FittedScorecard`` on held-out leads.
     """
-    return CONTEXT.weigh(with_percentiles(_with_rates(features), CONTEXT_INPUTS, [LEAD_ID], URGENCY)).drop(*RATES)
+    return CONTEXT.weigh(context_strengths(features))
+
+
+def context_strengths(features: DataFrame) -> DataFrame:
+    """Add the strength of each of the context scorecard's inputs."""
+    return with_percentiles(_with_rates(features), CONTEXT_INPUTS, [LEAD_ID], URGENCY).drop(*RATES)
 
 
 def estimated_context_scorecard(features: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Scorecards over the CRM tables, and the lists and totals that managers draw from them."""
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from leadsieve.columns import (
@@ -13,16 +15,17 @@ from leadsieve.columns import (
     REASONS,
     SCORECARD,
 )
-from leadsieve.functions.expressions import project
-from leadsieve.operators import sales, scorecards, teams, views
+from leadsieve.functions.expressions import project, summarize
+from leadsieve.operators import sales, score_reviews, scorecards, teams, views
 from leadsieve.operators.distributions import percentile_table
 from leadsieve.operators.features import fill_gaps
 from leadsieve.operators.weights import CONTEXT
-from leadsieve.plans.inputs import stored_features
+from leadsieve.plans.inputs import features_before, stored_features
 from leadsieve.runtime import checkpoint
 from leadsieve.sources.crm import read_crm, read_raw
 from leadsieve.sources.outputs import Outputs
 from leadsieve.sources.schemas import ACCOUNTS, OPPORTUNITIES, ORDERS, USERS
+from leadsieve.sources.tables import read_table
 
 
 def equal_scorecard_table(features: DataFrame) -> DataFrame:
@@ -49,10 +52,39 @@ def build_equal_scorecard(spark: SparkSession, data_dir: str, output_dir: str |
     return Outputs(spark, output_dir).table("equal_scorecard", table).drop(*FEATURES)
 
 
-def build_context_scorecard(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Score every lead on context, urgency, engagement and activity and store the scorecard; return its scores."""
-    table = context_scorecard_table(stored_features(spark, data_dir))
-    return Outputs(spark, output_dir).table("context_scorecard", table).drop(*FEATURES)
+def build_context_scorecard(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, before: datetime.date | None = None
+) -> DataFrame:
+    """Score every lead on context, urgency, engagement and activity and store the scorecard; return its scores.
+
+    ``before`` rebuilds an earlier run, from the leads created and the tasks exported before that day.
+    """
+    features = features_before(spark, data_dir, before) if before else stored_features(spark, data_dir)
+    return Outputs(spark, output_dir).table("context_scorecard", context_scorecard_table(features)).drop(*FEATURES)
+
+
+def explain_scorecard_ranks(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rank: int = 1, other_rank: int = 2
+) -> DataFrame:
+    """Name the inputs that lift and lower each lead most on the context scorecard.
+
+    Also stores every lead's points for all inputs, and reports where those of the leads with two ranks differ.
+    """
+    outputs = Outputs(spark, output_dir)
+    points = outputs.table("scorecard_points", score_reviews.points_per_input(stored_features(spark, data_dir)))
+    outputs.report("points_compared", score_reviews.points_compared(points, rank, other_rank))
+    return score_reviews.strongest_and_weakest_inputs(points)
+
+
+def priority_changes(
+    spark: SparkSession, previous_path: str, current_path: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store which leads are new, rose or fell between two stored scorecards, and report the leads per move."""
+    outputs = Outputs(spark, output_dir)
+    changes = score_reviews.priority_changes(read_table(spark, previous_path), read_table(spark, current_path))
+    stored = outputs.table("priority_changes", changes)
+    outputs.report("bucket_moves", summarize(stored, "previous_bucket", "priority_bucket", lead_count="count(*)"))
+    return stored
 
 
 def approx_context_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:

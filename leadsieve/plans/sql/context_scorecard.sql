@@ -1,20 +1,4 @@
-WITH inputs AS (
-    SELECT lead_id, feature,
-           CASE WHEN category IS NULL OR count(lead_is_converted) OVER own = 0 THEN prior
-                ELSE (sum(lead_is_converted) OVER own + 50 * prior) / (count(lead_is_converted) OVER own + 50)
-           END AS value
-    FROM context_values
-    JOIN (SELECT lead_id, lead_is_converted, avg(lead_is_converted) OVER () AS prior FROM feature_table) USING (lead_id)
-    WINDOW own AS (PARTITION BY feature, category)
-    UNION ALL
-    FROM feature_values
-), placed AS (
-    SELECT lead_id, feature,
-           IF(value IS NULL, 0, (rank() OVER (PARTITION BY feature ORDER BY value)
-               + count(*) OVER (PARTITION BY feature ORDER BY value))
-               / 2 / count(value) OVER (PARTITION BY feature)) AS p
-    FROM inputs
-), blocks AS (
+WITH blocks AS (
     SELECT lead_id,
            max(p) FILTER (feature = 'status') AS status_context_score,
            max(p) FILTER (feature = 'lead_source') AS lead_source_context_score,
@@ -25,7 +9,7 @@ WITH inputs AS (
            sum(context * p) FILTER (block = 'strength') AS activity_strength_score,
            round(40 * context_score + 30 * urgency_score + 20 * engagement_score + 10 * activity_strength_score, 9)
                AS priority_score
-    FROM placed JOIN scorecard_weights USING (feature)
+    FROM context_percentiles JOIN scorecard_weights USING (feature)
     GROUP BY lead_id
 ), ranked AS (
     SELECT *, (rank() OVER (ORDER BY priority_score) + count(*) OVER (ORDER BY priority_score)) / 2 / count(*) OVER ()
