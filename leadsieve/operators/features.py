@@ -70,7 +70,7 @@ def with_features(master: DataFrame, *, signed_task_gaps: bool = False) -> DataF
 
 def model_inputs(features: DataFrame) -> DataFrame:
     """The feature table as models see it: an owner hired after the lead was created has a tenure of 0."""
-    return derive(features, owner_tenure_days=at_least_zero("owner_tenure_days"))
+    return derive(features, **{name: at_least_zero(name) for name in present(features, ["owner_tenure_days"])})
 
 
 def contact_features(leads: DataFrame, as_of: datetime.date) -> DataFrame:

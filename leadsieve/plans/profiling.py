@@ -16,8 +16,8 @@ from leadsieve.columns import (
     VELOCITIES,
 )
 from leadsieve.errors import MissingInputError
-from leadsieve.functions.expressions import literal
-from leadsieve.functions.schema import numeric_columns, present, require_columns, text_columns
+from leadsieve.functions.expressions import literal, project
+from leadsieve.functions.schema import numeric_columns, present, with_absent_as_null
 from leadsieve.operators import correlation, profiling, sketches
 from leadsieve.operators.cleaning import clean_leads, union_all
 from leadsieve.operators.evaluation import top_k_lift
@@ -35,6 +35,9 @@ log = logging.getLogger(__name__)
 SEGMENTS = ("status", "lead_source", *FEATURE_BUCKETS, CONVERTED)
 DERIVED_FEATURES = (*TASK_RATIOS, *VELOCITIES, *RECENCY_SCORES, "task_count_per_owner_day")
 FINAL_SCORES = ("priority_score", "priority_percentile")
+LEAD_CATEGORIES = (*CATEGORY_FEATURES, "owner_department")
+REPORTED_CATEGORIES = (*LEAD_CATEGORIES, "account_type", "account_industry", "priority_bucket")
+NUMBER_PROFILE = ("mean", "std", "min_value", "q1", "median", "q3", "max_value", "label_correlation")
 
 
 def profile_raw_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -74,7 +77,7 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_category_values(spark: SparkSession, data_dir: str, size: int = profiling.TOP_VALUES) -> DataFrame:
     """List the most frequent values of each categorical lead column."""
     leads, users = read_crm(spark, data_dir, LEADS, USERS)
-    return profiling.top_values(with_owner(clean_leads(leads), users), (*CATEGORY_FEATURES, "owner_department"), size)
+    return profiling.top_values(with_owner(clean_leads(leads), users), LEAD_CATEGORIES, size)
 
 
 def conversion_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,26 +116,42 @@ def profile_equal_scorecard(spark: SparkSession, data_dir: str, output_dir: str
 
 
 def profile_stored_table(spark: SparkSession, table_path: str, output_dir: str | None = None) -> DataFrame:
-    """Write all exploration reports for any stored model-ready table or scorecard; return its column profile."""
-    return write_profile(read_table(spark, table_path), Outputs(spark, output_dir))["missing_values"]
+    """Write all exploration reports for any stored lead table; return one row per column.
+
+    The row has the column's type and nulls and, for a number, its summary and its correlation with conversion.
+    """
+    reports = write_profile(read_table(spark, table_path), Outputs(spark, output_dir))
+    profile = reports["missing_values"]
+    if "numeric_summary" in reports:
+        with_label = reports["correlation_matrix"].where(f"column_b = {literal(CONVERTED)}")
+        with_label = project(with_label, column_name="column_a", label_correlation="correlation")
+        numbers = reports["numeric_summary"].drop("value_count").join(with_label, "column_name", "left")
+        profile = profile.join(numbers, "column_name", "left")
+    return with_absent_as_null(profile, NUMBER_PROFILE, "double")
 
 
 def write_profile(table: DataFrame, outputs: Outputs, **replaced: Callable[[], DataFrame]) -> dict[str, DataFrame]:
-    """Write every report that the columns of a stored lead table allow, or its replacement; return them by name."""
-    rows = require_columns(table, [CONVERTED]).drop(LEAD_ID)
-    profile = profiling.column_profile(rows)
+    """Write every report that the columns of a stored lead table allow, or its replacement; return them by name.
+
+    The reports per column are stored, so using them again does not read the table again.
+    """
+    rows = table.drop(LEAD_ID)
+    profile = checkpoint(profiling.column_profile(rows))
     reports = {
         "column_profile": lambda: profile,
         "missing_values": partial(profiling.missing_report, profile.drop("position")),
-        "numeric_summary": partial(profiling.numeric_summary, rows),
-        "correlation_matrix": partial(correlation.correlation_matrix, rows, numeric_columns(rows)),
-        "conversion_by_segment": partial(profiling.conversion_by_segment, rows, present(rows, SEGMENTS), CONVERTED),
     }
-    if categories := text_columns(rows):
+    if numbers := numeric_columns(rows):
+        reports["numeric_summary"] = lambda: checkpoint(profiling.numeric_summary(rows))
+        reports["correlation_matrix"] = lambda: checkpoint(correlation.correlation_matrix(rows, numbers))
+    if categories := present(rows, REPORTED_CATEGORIES):
         reports["top_category_values"] = partial(profiling.top_values, rows, categories)
     if charted := present(rows, FINAL_SCORES) or present(rows, DERIVED_FEATURES):
         reports["value_histograms"] = partial(profiling.histograms, rows, charted)
-    if "priority_score" in rows.columns:
+    if CONVERTED in rows.columns:
+        segments = present(rows, SEGMENTS)
+        reports["conversion_by_segment"] = partial(profiling.conversion_by_segment, rows, segments, CONVERTED)
+    if CONVERTED in rows.columns and "priority_score" in rows.columns:
         reports["conversion_by_bucket"] = partial(profiling.bucket_profile, rows, CONVERTED)
         reports["top_k_lift"] = partial(top_k_lift, table, "priority_score", CONVERTED)
     return outputs.reports(reports | replaced)

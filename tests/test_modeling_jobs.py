@@ -3,19 +3,22 @@
 import numpy as np
 import pytest
 
-from leadsieve.columns import CONTEXT_FEATURES, DAY_COUNTS, TASK_COUNTS
+from leadsieve.columns import CONTEXT_FEATURES, DAY_COUNTS, REASONS, TASK_COUNTS
+from leadsieve.errors import MissingColumnError
+from leadsieve.models.linear import LinearModel
 from leadsieve.models.logistic import Logistic
 from leadsieve.models.preprocessing import FeatureSet
 from leadsieve.models.selection import load_model
+from leadsieve.models.terms import Term
 from leadsieve.models.trees import Boosting, Forest
 from leadsieve.operators.splitting import IS_TEST
-from leadsieve.plans import explanations, modeling, preparation
+from leadsieve.plans import explanations, modeling, preparation, validation
 from leadsieve.plans.inputs import split_features
 from leadsieve.plans.sql import statement, with_definitions
 from tests.exact_models import exact_auc, exact_logistic
 from tests.support import read_report, run_sql
 
-SMALL_TREES = {"forest": Forest(trees=5, depth=3), "stumps": Boosting(trees=2, depth=1)}
+SMALL_TREES = {"forest": Forest(trees=5, depth=3, leaf_size=10), "stumps": Boosting(trees=2, depth=1, leaf_size=10)}
 
 
 def with_split(table: str, data_dir: str):
@@ -39,7 +42,13 @@ def test_holdout_validation_measures_what_it_stores(spark, medium_dir, tmp_path)
 
     stored = (str(tmp_path / name) for name in ("test_predictions", "logistic_model"))
     explained = explanations.explain_stored_table(spark, *stored).toPandas()
-    assert sorted(explained["xai_probability"]) == sorted(test["probability"]) and explained["reason_3"].all()
+    shown = ["lead_id", "label", *CONTEXT_FEATURES, "priority_bucket", "recommended_action"]
+    assert list(explained) == [*shown, "xai_logit", "xai_probability", *REASONS] and explained["reason_3"].all()
+    both = explained.merge(test, on=shown)
+    assert len(both) == 1_000 and (both["xai_probability"] == both["model_probability"]).all()
+    spark.createDataFrame(test[["lead_id"]]).write.parquet(str(tmp_path / "bare"))
+    with pytest.raises(MissingColumnError, match="none of the model's features"):
+        explanations.explain_stored_table(spark, str(tmp_path / "bare"), str(tmp_path / "logistic_model"))
 
 
 def test_the_saved_winner_reproduces_first_place(spark, small_dir, tmp_path):
@@ -58,6 +67,9 @@ def test_any_stored_table_is_compared_without_its_leaking_columns(spark, small_d
     used = load_model(spark, str(tmp_path / "best_model")).inputs.features
     assert set(used.categories) == {*CONTEXT_FEATURES, "lead_owner_id", "owner_department"}
     assert set(used.numbers) == {*TASK_COUNTS, *DAY_COUNTS, "owner_is_active"}
+    train = with_split("model_ready", small_dir).query("split == 'train'")
+    term_count = len(used.numbers) + train[list(used.categories)].nunique().sum()
+    assert {(row.term_count, row.test_count) for row in report.collect()} == {(term_count, 100)}
 
 
 def test_ablation_differs_only_in_the_owner(spark, medium_dir, tmp_path):
@@ -100,6 +112,45 @@ def test_the_refitted_winner_stands_beside_the_rule_score(spark, small_dir, tmp_
 
 
 def test_tree_importances_are_shares_in_descending_order(spark, small_dir):
-    found = modeling.tree_feature_importance(spark, small_dir, size=20, trees=SMALL_TREES["forest"]).toPandas()
-    assert list(found["place"]) == list(range(1, 21))
+    found = modeling.tree_feature_importance(spark, small_dir, size=99, trees=SMALL_TREES["forest"]).toPandas()
+    assert list(found["place"]) == list(range(1, len(found) + 1)) and "cat__status_Open" in set(found["term"])
     assert found["importance"].is_monotonic_decreasing and found["importance"].sum() == pytest.approx(1)
+
+
+def test_tree_shapley_values_add_up_for_every_test_lead(spark, small_dir):
+    leads = modeling.tree_shapley_values(spark, small_dir, SMALL_TREES["forest"]).toPandas().groupby("lead_id")
+    assert len(leads) == 100 and leads.size().nunique() == 1 and leads["model_output"].first().nunique() > 10
+    assert np.allclose(leads["base_value"].first() + leads["shapley_value"].sum(), leads["model_output"].first())
+
+
+def test_the_logistic_jobs_return_the_exact_optimum_and_the_forest_comes_close(spark, medium_dir):
+    rows = with_split("feature_table", medium_dir).set_index("lead_id")
+    rows["owner_tenure_days"] = rows["owner_tenure_days"].clip(lower=0)
+    coefficients, chances = exact_logistic(rows, rows["split"] == "train", FeatureSet())
+    test = modeling.train_logistic_model(spark, medium_dir).toPandas().set_index("lead_id")
+    assert test["probability"].to_dict() == pytest.approx(chances[rows["split"] == "test"].to_dict(), abs=1e-5)
+    top = modeling.logistic_top_coefficients(spark, medium_dir).toPandas()
+    assert list(top["term"]) == list(coefficients.drop("intercept").abs().nlargest(15).index)
+    assert list(top["coefficient"]) == pytest.approx(list(coefficients[top["term"]]), abs=1e-5)
+    forest = modeling.train_random_forest(spark, medium_dir).toPandas()
+    assert sorted(forest["lead_id"]) == sorted(test.index)
+    assert exact_auc(forest["label"], forest["probability"]) >= exact_auc(test["label"], test["probability"]) - 0.07
+
+
+def test_boosted_models_each_score_every_test_lead(spark, small_dir):
+    found = modeling.train_boosted_trees(spark, small_dir, dict.fromkeys("ab", SMALL_TREES["stumps"])).toPandas()
+    assert found.groupby("model")["lead_id"].nunique().to_dict() == {"a": 100, "b": 100}
+    assert len(found) == 200 and found["probability"].between(0, 1).all()
+
+
+def test_segments_are_ranked_by_terms_outside_the_canonical_features_too(spark, medium_dir, tmp_path):
+    pace = Term("num__task_count_per_owner_day", "task_count_per_owner_day", coefficient=1.0)
+    busy = Term("cat__task_count_bucket_6_10", "task_count_bucket", "6_10", coefficient=0.02)
+    LinearModel((pace, busy)).save(spark, str(tmp_path))
+    report = validation.segment_stability(spark, medium_dir, str(tmp_path))
+    found = report.where("segment = 'status' AND method = 'saved_model'").collect()
+    rows = with_split("feature_table", medium_dir).query("split == 'test'")
+    logits = (rows[pace.feature] + 0.02 * (rows[busy.feature] == "6_10")).round(9)
+    labels = rows.assign(order=-logits).sort_values(["order", "lead_id"]).groupby("status")["label"]
+    expected = {status: own.iloc[: len(own) // 10].mean() for status, own in labels if len(own) >= 20}
+    assert {row.segment_value: row.top10_rate for row in found} == pytest.approx(expected)

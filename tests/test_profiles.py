@@ -5,6 +5,7 @@ import pytest
 
 from leadsieve.errors import MissingInputError
 from leadsieve.plans import preparation, profiling, scoring
+from leadsieve.plans.sql import statement
 from tests.support import read_report, run_sql
 
 ALWAYS = {
@@ -38,3 +39,37 @@ def test_the_equal_scorecard_also_gets_buckets_histograms_and_lift(spark, small_
     written = {path.name for path in (tmp_path / "out").iterdir() if read_report(path)}
     assert written == ALWAYS | {"conversion_by_bucket", "value_histograms", "top_k_lift"}
     assert sum(int(row["lead_count"]) for row in read_report(tmp_path / "out/value_histograms")) == 500
+
+
+def test_a_table_without_label_or_numbers_keeps_a_row_per_column(spark, tmp_path):
+    table = spark.range(2).selectExpr("string(id) AS lead_id", "IF(id = 0, '', NULL) AS note")
+    table.write.parquet(f"{tmp_path}/table")
+    profile = profiling.profile_stored_table(spark, f"{tmp_path}/table")
+    assert profile.collect() == [("note", "string", 2, 1, 50.0, 1, *[None] * 8)]
+
+
+def test_previews_show_the_smallest_ids_of_every_table(spark, small_dir):
+    found = profiling.preview_raw_tables(spark, small_dir).toPandas().groupby("table_name")["id"]
+    assert len(found) == 9
+    for table, ids in found:
+        assert list(ids) == run_sql(f"SELECT id FROM {table} ORDER BY id LIMIT 5", small_dir)["id"].to_pylist()
+
+
+def test_estimated_distinct_counts_are_within_five_percent(spark, medium_dir):
+    for table, columns in profiling.approx_column_cardinality(spark, medium_dir).toPandas().groupby("table_name"):
+        rows = run_sql(f"FROM {table}", medium_dir).to_pandas()
+        assert dict(zip(columns["column_name"], columns["filled_count"])) == rows.count().to_dict()
+        estimates = dict(zip(columns["column_name"], columns["distinct_estimate"]))
+        assert estimates == pytest.approx(rows.nunique().to_dict(), rel=0.05, abs=1)
+
+
+def test_estimated_quartiles_keep_their_rank_error(spark, medium_dir):
+    features = run_sql(statement("feature_table"), medium_dir).to_pandas().select_dtypes("number")
+    found = profiling.approx_numeric_summary(spark, medium_dir).collect()
+    assert {row.column_name for row in found} == set(features)
+    for row in found:
+        values = sorted(features[row.column_name].dropna())
+        size = len(values)
+        assert (row.value_count, row.min_value, row.max_value) == (size, values[0], values[-1])
+        for share, estimate in ((0.25, row.q1), (0.5, row.median), (0.75, row.q3)):
+            assert estimate in [value for at, value in enumerate(values, 1) if abs(at - share * size) <= size / 1e3 + 1]
