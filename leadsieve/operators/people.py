@@ -1,15 +1,14 @@
 """Contacts that are probably the same person: those chained by shared e-mail addresses or phone numbers."""
 
-from itertools import cycle
-
 from pyspark.sql import DataFrame
 
 from leadsieve.functions.expressions import derive, project, summarize
 from leadsieve.functions.text import email_key, phone_key
 from leadsieve.operators.cleaning import without_copies
+from leadsieve.operators.components import connected_components
 from leadsieve.operators.long_form import stack_texts
 from leadsieve.operators.lookups import lookup, lookup_each
-from leadsieve.runtime import checkpoint, spill
+from leadsieve.runtime import checkpoint
 
 CONTACT_KEY = ("contact_id",)
 
@@ -36,34 +35,3 @@ def duplicate_people(contacts: DataFrame) -> DataFrame:
         group_size="coalesce(group_size, 1)",
         account_count="coalesce(account_count, int(account_id IS NOT NULL))",
     )
-
-
-def connected_components(links: DataFrame) -> DataFrame:
-    """(node, root) for every node of undirected links (node, other) that is not the smallest of its component.
-
-    Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce and
-    Beyond" (2014). The links never grow in number, and long chains are shortened by half in a pass.
-    """
-    edges = project(links.where("node != other"), node="greatest(node, other)", other="least(node, other)")
-    edges, steps, steps_without_change = spill(edges.distinct()), cycle([_large_star, _small_star]), 0
-    while steps_without_change < 2:
-        edges = spill(summarize(next(steps)(edges), "node", "other", moved="bool_or(moved)"))
-        steps_without_change = steps_without_change + 1 if edges.where("moved").isEmpty() else 0
-    return project(edges, "node", root="other")
-
-
-def _smallest_neighbours(edges: DataFrame) -> DataFrame:
-    """Every edge leads from a node to a smaller one, so nodes without a smaller neighbour have no row."""
-    return summarize(edges, "node", smallest="min(other)")
-
-
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Tie the larger neighbours of every node to the smallest node around it."""
-    onward = lookup(edges, _smallest_neighbours(edges).withColumnRenamed("node", "other"), ["other"], ["node"])
-    return project(onward, "node", other="coalesce(smallest, other)", moved="smallest IS NOT NULL")
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Tie every node and its smaller neighbours to the smallest of them."""
-    around = lookup(edges, _smallest_neighbours(edges), ["node"], ["other"])
-    return project(around, node="IF(other = smallest, node, other)", other="smallest", moved="other != smallest")

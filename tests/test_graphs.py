@@ -1,6 +1,7 @@
 import random
 
-from leadsieve.operators.people import connected_components, duplicate_people
+from leadsieve.operators.components import connected_components
+from leadsieve.operators.people import duplicate_people
 from leadsieve.operators.teams import subtree_totals
 from leadsieve.sources.schemas import CONTACTS
 from leadsieve.sources.tables import local_table
