@@ -65,7 +65,7 @@ class _ScoredPage:
         self.blocks, self.elements = page.blocks, page.elements
         self.tags = [element.tag for element in self.elements]
         self.roles = [role_of(element.tag, element.attributes) for element in self.elements]
-        self.in_link = self._passed_down(tag == "a" for tag in self.tags)
+        self.in_link = self._passed_down(own.tag == "a" and "href" in own.attributes.lower() for own in self.elements)
         self.dropped = self._furniture()
         self.chars, self.link_chars = self._text_sizes(self.dropped)
         self.containers = self._containers()

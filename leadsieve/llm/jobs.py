@@ -42,12 +42,12 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents that hold half or more of a benchmark item, with that item and the matching spans."""
     docs, benchmark = (corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
-    return decontamination.find_contamination(docs, benchmark)
+    return decontamination.find_contamination(spread_if_small(docs, "doc_id"), benchmark)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document go into a mix that weighs the sources 1, 2, 3, 1, 2, 3 and so on."""
-    return mixing.mix_plan(corpus_table(spark, data_dir, "documents"))
+    return mixing.mix_plan(spread_if_small(corpus_table(spark, data_dir, "documents"), "doc_id"))
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -100,7 +100,8 @@ def drop_unidentified(docs: DataFrame, model: LanguageModel, tolerance: float =
         kept = batch.filter(~_classify(batch["text"], shared.value, tolerance)["rejected"])
         return dict(zip(kept.column_names, kept.columns))
 
-    return map_slices(docs, accepted, docs.schema.toDDL())
+    numbered = docs.toDF(*(name if name == "text" else f"column_{place}" for place, name in enumerate(docs.columns)))
+    return map_slices(numbered, accepted, numbered.schema.toDDL()).toDF(*docs.columns)
 
 
 def _ngram_counts(texts: pa.Array) -> tuple[Ragged, np.ndarray]:

@@ -35,7 +35,8 @@ SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabl
 def slices(batches: Iterable[pa.RecordBatch], column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches that hold at most ``limit`` bytes of ``column``, or else a single row."""
     for batch in batches:
-        offsets, start = offsets_of(pc.binary_length(batch[column]).fill_null(0).to_numpy()), 0
+        sizes = pc.binary_length(batch[column].cast(pa.large_binary())).fill_null(0)
+        offsets, start = offsets_of(sizes.to_numpy()), 0
         while start < len(batch):
             end = max(int(np.searchsorted(offsets, offsets[start] + limit, "right")) - 1, start + 1)
             yield batch.slice(start, end - start)

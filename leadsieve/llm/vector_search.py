@@ -99,9 +99,7 @@ def _search_tile(asked: pa.Table, offered: pa.Table, width: int, search: Search)
     for start in range(0, len(queries), step):
         group, group_ids = queries[start : start + step], query_ids[start : start + step]
         query, candidate = layout.contenders(group, (group_ids[:, None] == ids) & search.skip_own_id, search.k)
-        scores = np.zeros(len(query), candidates.dtype)
-        for dimension in range(width):
-            scores += group[query, dimension] * candidates[candidate, dimension]
+        scores = sum((group[query, block] * candidates[candidate, block]).sum(axis=1) for block in layout.blocks)
         order = np.lexsort((ids[candidate], -scores, query))
         best = order[ranges(0, np.diff(run_offsets(query[order]))) < search.k]
         found.append((group_ids[query[best]], ids[candidate[best]], scores[best]))
@@ -120,24 +118,24 @@ class VerticalLayout:
 
     def __init__(self, candidates: np.ndarray, dimension_block: int):
         self._order = np.argsort(-np.square(candidates, dtype=np.float64).mean(axis=0), kind="stable")
-        self._blocks = [slice(at, at + dimension_block) for at in range(0, len(self._order), dimension_block)]
+        self.blocks = [slice(at, at + dimension_block) for at in range(0, len(self._order), dimension_block)]
         self._columns, self._mass = self._vertical(candidates)
 
     def contenders(self, queries: np.ndarray, barred: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """(query, candidate) positions, none ``barred``, that include each query's best ``k`` with all ties."""
         columns, mass = self._vertical(queries)
-        partial, done = np.where(barred, -np.inf, 0.0), math.ceil(len(self._blocks) / 2)
-        for block in self._blocks[:done]:
+        partial, done = np.where(barred, -np.inf, 0.0), math.ceil(len(self.blocks) / 2)
+        for block in self.blocks[:done]:
             partial += columns[block].T @ self._columns[block]
         floor = self._kth_score_at_least(columns, partial, k) - ROUNDING_MARGIN * mass[0] * self._mass[0].max()
         while True:
             alive = (partial + np.outer(mass[done], self._mass[done]) >= floor[:, None]) & ~barred
-            if done == len(self._blocks) or np.count_nonzero(alive) < COMPACT_BELOW * alive.size:
+            if done == len(self.blocks) or np.count_nonzero(alive) < COMPACT_BELOW * alive.size:
                 break
-            partial += columns[self._blocks[done]].T @ self._columns[self._blocks[done]]
+            partial += columns[self.blocks[done]].T @ self._columns[self.blocks[done]]
             done += 1
         (query, candidate), partial = np.nonzero(alive), partial[alive]
-        for after, block in enumerate(self._blocks[done:], done + 1):
+        for after, block in enumerate(self.blocks[done:], done + 1):
             partial += np.einsum("dp,dp->p", columns[block, query], self._columns[block, candidate])
             alive = partial + mass[after, query] * self._mass[after, candidate] >= floor[query]
             query, candidate, partial = query[alive], candidate[alive], partial[alive]
@@ -146,7 +144,7 @@ class VerticalLayout:
     def _vertical(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """A row per dimension, and a row per block with the norm of what is left from that block on."""
         columns = np.ascontiguousarray(vectors.T[self._order], np.float64)
-        squares = [*(np.square(columns[block]).sum(axis=0) for block in self._blocks), np.zeros(len(vectors))]
+        squares = [*(np.square(columns[block]).sum(axis=0) for block in self.blocks), np.zeros(len(vectors))]
         return columns, np.sqrt(np.cumsum(squares[::-1], axis=0)[::-1])
 
     def _kth_score_at_least(self, columns: np.ndarray, partial: np.ndarray, k: int) -> np.ndarray:
@@ -155,6 +153,6 @@ class VerticalLayout:
             return np.full(len(partial), -np.inf)
         promising = np.argpartition(partial, -probes)[:, -probes:]
         scores = np.where(np.isneginf(np.take_along_axis(partial, promising, 1)), -np.inf, 0.0)
-        for of_queries, of_candidates in zip(columns, self._columns):
-            scores += of_queries[:, None] * of_candidates[promising]
+        for block in self.blocks:
+            scores += np.einsum("dq,dqp->qp", columns[block], self._columns[block, promising])
         return np.partition(scores, -k)[:, -k]

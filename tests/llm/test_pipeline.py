@@ -6,7 +6,12 @@ import pyarrow.parquet as pq
 
 import corpus_pipeline
 from leadsieve.llm.token_files import read_token_files
-from tests.llm.corpora import edited, invented_words
+from leadsieve.runtime import spill
+from leadsieve.sources.tables import local_table
+from tests.llm.corpora import edited, invented_words, with_clashing_columns
+from tests.support import rows_of
+
+DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 
 
 def test_every_stage_takes_effect_and_clean_documents_stay(spark, tmp_path):
@@ -32,3 +37,25 @@ def test_every_stage_takes_effect_and_clean_documents_stay(spark, tmp_path):
     assert by_source[0] in (13, 14) and by_source[1] in (26, 27)
     assert [row.doc_id for row in sorted(result, key=lambda row: row.start)] == mixed
     assert read_token_files(spark, str(tmp_path / "out" / "token_files")).count() == len(mixed)
+
+
+def test_odd_rows_and_clashing_columns_pass_through_every_stage(spark, small_dir):
+    chance = random.Random(2)
+    first, second, long = (" ".join(invented_words(chance, count, "aeikt")) for count in (300, 300, 60_000))
+    kept = [(None, first, None, None, None), (1, second, "aa", None, 5), (2, long, "aa", None, None)]
+    rows = [*kept, kept[1], (3, None, "aa", "a", 0), (4, "", None, "a", 0), (None, None, None, None, None)]
+    docs = with_clashing_columns(local_table(spark, rows, DOCUMENTS), "key", "row", "_value", "score", "`a.b`")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        before, docs = docs.columns, spill(stage(spark, docs, small_dir))
+        assert docs.columns == before
+    assert rows_of(docs) == [(*row, *["mine"] * 5) for row in kept]
+    assert [row[1] for row in rows_of(corpus_pipeline.write_tokens(spark, docs, small_dir), "start", "doc_id")] == [
+        None, 1, 2,
+    ]
+
+
+def test_an_empty_corpus_gives_no_tokens(spark, small_dir):
+    docs = local_table(spark, [], DOCUMENTS)
+    for _, stage in corpus_pipeline.STAGES:
+        docs = spill(stage(spark, docs, small_dir))
+    assert (docs.columns, docs.count()) == (["doc_id", "start", "n_tokens", "ids_crc32"], 0)
