@@ -3,6 +3,9 @@
 Run it as ``spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR``, where ``DATA_DIR`` holds ``documents.parquet`` and
 ``benchmark.parquet``. Every stage is stored as Parquet and read again by the next, so a lost executor costs at most
 the stage that is running.
+
+Every stage reads whole texts, however long, takes a null id for an id like any other, and turns an empty table into
+an empty one. All but the last return the columns that they were given, unchanged, whatever their names.
 """
 
 import argparse
@@ -13,34 +16,44 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leadsieve.llm import decontamination, jaccard_join, jobs, language_id, mixing
 from leadsieve.runtime import build_session, spread_if_small
+from leadsieve.sources import files
 from leadsieve.sources.outputs import Outputs
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are far from every language that the corpus is labelled with."""
+    """Drop the documents that are far from every language that the corpus is labelled with.
+
+    Texts that are null or have no letter go too. A null ``lang`` teaches nothing, but its document is judged alike.
+    """
     docs = spread_if_small(docs, "doc_id")
     return language_id.drop_unidentified(docs, language_id.fit_language_model(docs))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group under a Jaccard similarity of 0.8 on shingles of five words."""
+    """Keep the smallest id of each group under a Jaccard similarity of 0.8 on shingles of five words.
+
+    Of rows that are equal in id and text, one stays. Texts without words form no group.
+    """
     return jaccard_join.drop_near_duplicates(docs, jaccard_join.Similarity(shingle_words=5, threshold=0.8))
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold half or more of a benchmark item."""
+    """Drop the documents that hold half or more of a benchmark item. Null and empty texts are clean."""
     return decontamination.drop_contaminated(docs, jobs.corpus_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop and repeat documents until the sources weigh 1, 2, 3, 1, 2, 3 and so on. Copies keep their id."""
+    """Drop and repeat documents until the sources weigh 1, 2, 3, 1, 2, 3 and so on. Copies keep their id.
+
+    A null source is the last source, a null text has size 0, and repeated rows all count.
+    """
     return mixing.mix_documents(docs)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, folder: str | None = None) -> DataFrame:
-    """Write every row, copies included, to token files and return where each lies in them."""
+    """Write every row, copies included, to token files and return where each lies in them. A null text is empty."""
     return jobs.tokenize(docs, folder)
 
 
@@ -54,8 +67,9 @@ STAGES: list[tuple[str, Stage]] = [
 
 
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply the stages to ``documents``. ``output_dir`` gets a table per stage, and the folder ``token_files``."""
+    """Apply the stages to ``documents``. ``output_dir``, new or empty, gets a table per stage and ``token_files``."""
     outputs, docs = Outputs(spark, output_dir), jobs.corpus_table(spark, sf_dir, "documents")
+    files.make_folder(spark, outputs.folder)
     for name, stage in STAGES:
         placed = partial(stage, folder=outputs.path("token_files")) if stage is write_tokens else stage
         docs = outputs.table(name, placed(spark, docs, sf_dir))
