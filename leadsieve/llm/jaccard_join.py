@@ -112,17 +112,8 @@ class _Join:
         representatives = store(summarize(hopeful, "digest", node="min(node)", n_shingles="min(n_shingles)"))
         copies = project(hopeful, "digest", member="node").join(representatives, "digest")
         self.members = project(alone, "node", "n_shingles", member="node").unionByName(copies.drop("digest"))
-
-        self._sets = hopeful.drop("digest")
-        distinct = self._sets.join(representatives, "node", "left_semi")
-        over, under = similarity.exact_threshold.as_integer_ratio()
-        # The size of the largest set that its shared shingles, of eight bytes each, could make a set similar to.
-        reach = f"bigint(length(shingles) / 8) * {over + under} div {over} - n_shingles"
-        reaching = derive(distinct, reach=reach)
-        signed = store(project(reaching, "node", "n_shingles", "reach", signature="explode(signatures)"))
-        buckets = summarize(signed, "signature", anchor="min(xxhash64(node))", smallest="min(n_shingles)", n="count(*)")
-        postings = signed.join(store(buckets.where("n > 1")), "signature").where("smallest <= reach")
-        self._postings = store(project(postings, "signature", "node", "anchor", weight=f"n_shingles + {SET_WEIGHT}"))
+        self._sets = store(hopeful.drop("digest").join(representatives, "node", "left_semi").dropDuplicates(["node"]))
+        self._postings = self._shared_signatures()
         anchored = store(summarize(self._postings, "node", "weight", anchor="min(anchor)"))
         self._chunks = math.ceil((anchored.selectExpr("sum(weight)").first()[0] or 1) / similarity.chunk_shingles)
         self._homes = self._dealt(anchored)
@@ -155,6 +146,18 @@ class _Join:
                 roots = connected_components(bridges.select("node", "other").union(roots))
         return roots
 
+    def _shared_signatures(self) -> DataFrame:
+        """A posting per set and signature that it shares with a set small enough to be similar to it.
+
+        A set's ``reach`` is the size of the largest set that its shared shingles, of eight bytes each, suffice for.
+        """
+        over, under = self._similarity.exact_threshold.as_integer_ratio()
+        sets = derive(self._sets, reach=f"length(shingles) div 8 * {over + under} div {over} - n_shingles")
+        signed = project(sets, "node", "n_shingles", "reach", signature="explode(signatures)")
+        buckets = summarize(signed, "signature", anchor="min(xxhash64(node))", smallest="min(n_shingles)", n="count(*)")
+        postings = signed.join(self._store(buckets.where("n > 1")), "signature").where("smallest <= reach")
+        return self._store(project(postings, "signature", "node", "anchor", weight=f"n_shingles + {SET_WEIGHT}"))
+
     def _dealt(self, anchored: DataFrame) -> DataFrame:
         """Sets with the same anchor, the first of all their candidates, share a chunk as far as they fit one."""
         groups = summarize(anchored, "anchor", pieces=f"ceil(sum(weight) / {self._similarity.chunk_shingles})")
@@ -188,11 +191,8 @@ class _Join:
     def _verified(self, placed: DataFrame, every_link: bool) -> DataFrame:
         threshold = self._similarity.exact_threshold
         seats = project(placed, "node", "chunk", "tile", "visiting", component="string(component)")
-        sets = self._sets.join(seats, "node", "left_semi").dropDuplicates(["node"])
-        ddl = f"node {NODE}, other {NODE}, jaccard double"
-        return map_groups(
-            seats.join(sets, "node"), ["chunk", "tile"], lambda tile: verified_links(tile, threshold, every_link), ddl
-        )
+        sets, ddl = seats.join(self._sets, "node"), f"node {NODE}, other {NODE}, jaccard double"
+        return map_groups(sets, ["chunk", "tile"], lambda tile: verified_links(tile, threshold, every_link), ddl)
 
 
 def _delegates(travelling: DataFrame) -> DataFrame:
