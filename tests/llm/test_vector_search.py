@@ -3,11 +3,11 @@ import math
 import numpy as np
 import pytest
 
-from leadsieve.llm import jobs
+from leadsieve.llm import jobs, statements
 from leadsieve.llm.vector_search import Search, VerticalLayout, quantized, top_inner_products
 from leadsieve.sources.tables import local_table
-from tests.llm.corpora import stored_rows, with_clashing_columns
-from tests.support import assert_same_rows, rows_of
+from tests.llm.corpora import with_clashing_columns
+from tests.support import assert_matches_sql, assert_same_rows, rows_of
 
 
 def brute_force(vectors, query_ids, k):
@@ -19,12 +19,8 @@ def brute_force(vectors, query_ids, k):
     return sorted(rows)
 
 
-def test_job_matches_brute_force(spark, small_dir):
-    stored = stored_rows(small_dir, "embeddings")
-    vectors = {row["vec_id"]: [math.floor(256 * x) for x in row["embedding"]] for row in stored}
-    found = jobs.nearest_embeddings(spark, small_dir)
-    assert found.dtypes == [("query_id", "bigint"), ("rank", "int"), ("vec_id", "bigint"), ("score", "bigint")]
-    assert rows_of(found) == brute_force(vectors, [key for key in vectors if key % 50 == 0], 5)
+def test_job_matches_brute_force(spark, medium_dir):
+    assert_matches_sql(jobs.nearest_embeddings(spark, medium_dir), statements.NEAREST_EMBEDDINGS, medium_dir)
 
 
 def test_many_blocks_and_a_third_of_equal_vectors_change_nothing(spark):

@@ -4,17 +4,18 @@ import io
 import random
 import struct
 
+import pyarrow.parquet as pq
 import pytest
 import zstandard
 from pyspark.errors import PySparkException
 
-from leadsieve.llm import jobs
+from leadsieve.llm import jobs, statements
 from leadsieve.llm.binary_files import CorruptFileError
 from leadsieve.llm.warc import read_warc, resolve_revisits, write_warc
 from leadsieve.llm.warc_format import Frames, parse_record, write_archive
 from leadsieve.sources.tables import local_table
-from tests.llm.corpora import invented_words, stored_rows, with_clashing_columns
-from tests.support import rows_of
+from tests.llm.corpora import invented_words, with_clashing_columns
+from tests.support import assert_matches_sql, rows_of, run_sql
 
 # The records, pages and damage in this file are made up for the tests.
 PAGES = "page_id bigint, url string, html string"
@@ -27,10 +28,10 @@ def foreign_record(body=b"hello"):
     return head + digest + b"Content-Length: %d\r\n\r\n%s\r\n\r\n" % (len(body), body)
 
 
-def test_job_reads_back_every_page(spark, medium_dir):
-    payloads = {row["page_id"]: row["html"].encode() for row in stored_rows(medium_dir, "pages")}
-    expected = [(key, len(data), hashlib.sha256(data).hexdigest(), "response", None) for key, data in payloads.items()]
-    assert rows_of(jobs.archived_pages(spark, medium_dir)) == sorted(expected)
+def test_job_reads_back_every_page_and_its_copies(spark, medium_dir, tmp_path):
+    copies = "SELECT -page_id - 1, url, html FROM pages WHERE page_id % 3 = 0"
+    pq.write_table(run_sql(f"FROM pages UNION ALL {copies}", medium_dir), tmp_path / "pages.parquet")
+    assert_matches_sql(jobs.archived_pages(spark, str(tmp_path)), statements.ARCHIVED_PAGES, str(tmp_path))
 
 
 def test_equal_payloads_are_stored_once_and_odd_pages_come_back(spark, tmp_path, either_size):
