@@ -23,7 +23,7 @@ def verified_links(sets: pa.Table, threshold: Fraction, every_link: bool) -> Col
     members = Ragged.of_lengths(buckets.owners()[np.argsort(buckets.values)], np.bincount(buckets.values))
     members = members.keep(~visiting[members.values])
     components = sets["component"].combine_chunks().dictionary_encode().indices.to_numpy().copy()
-    shared_sizes, present = elements.lengths, np.zeros(len(elements.values), bool)
+    shared_sizes, present = elements.lengths, np.zeros(elements.values.max(initial=0) + 1, bool)
     over, under = threshold.as_integer_ratio()
 
     links = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]

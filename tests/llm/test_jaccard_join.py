@@ -3,12 +3,16 @@ from collections import Counter
 from fractions import Fraction
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
-from leadsieve.llm import jaccard_join, jobs
+from leadsieve.llm import jaccard_join, jobs, statements
 from leadsieve.llm.jaccard_join import Similarity, drop_near_duplicates, similar_pairs, similarity_components
 from leadsieve.llm.part_enum import PartEnum
 from leadsieve.llm.ragged import Ragged
+from leadsieve.llm.set_verification import verified_links
 from tests.llm.corpora import (
     all_links,
     components,
@@ -16,12 +20,12 @@ from tests.llm.corpora import (
     edited,
     invented_words,
     shingles,
-    stored_rows,
     with_clashing_columns,
 )
-from tests.support import AS_IF_LARGE, assert_same_rows, rows_of, session_options
+from tests.support import AS_IF_LARGE, assert_matches_sql, assert_same_rows, rows_of, session_options
 
 IN_SMALL_PIECES = Similarity(shingle_words=3, threshold=0.8, shard_bytes=10_000, chunk_shingles=2500)
+SMALL_SETS = st.frozensets(st.integers(0, 6), min_size=1) | st.frozensets(st.integers(0, 99), min_size=1)
 
 
 def expected_groups(texts, width, threshold):
@@ -71,9 +75,21 @@ def test_a_stock_passage_brings_no_unrelated_sets_together():
     assert set(Counter(signature for row in signatures for signature in row).values()) == {2}
 
 
-def test_job_matches_brute_force(spark, small_dir):
-    texts = {row["doc_id"]: row["text"] for row in stored_rows(small_dir, "documents")}
-    assert rows_of(jobs.near_duplicate_groups(spark, small_dir)) == expected_groups(texts, 4, Fraction(17, 20))
+@settings(deadline=None, database=None, max_examples=300)
+@given(st.lists(SMALL_SETS, min_size=1))
+def test_a_task_finds_the_links_among_its_sets_whatever_else_they_hold(sets):
+    rows = [
+        dict(node=key, component=key, visiting=False, n_shingles=len(own), signatures=[0], shingles=own.tobytes())
+        for key, own in enumerate(np.array(sorted(elements), np.uint64) for elements in sets)
+    ]
+    nodes, expected = range(len(sets)), all_links(dict(enumerate(sets)), Fraction(1, 2))
+    every, enough = (verified_links(pa.Table.from_pylist(rows), Fraction(1, 2), flag) for flag in (True, False))
+    every, enough = (list(zip(found["node"].to_pylist(), found["other"].to_pylist())) for found in (every, enough))
+    assert every == list(expected) and components(nodes, enough) == components(nodes, expected)
+
+
+def test_job_matches_brute_force(spark, medium_dir):
+    assert_matches_sql(jobs.near_duplicate_groups(spark, medium_dir), statements.NEAR_DUPLICATE_GROUPS, medium_dir)
 
 
 def test_groups_that_span_many_chunks_match_brute_force(spark, tangled_texts):
