@@ -17,12 +17,16 @@ from leadsieve.llm.rows import row_key, with_row_values
 from leadsieve.operators.lookups import lookup
 from leadsieve.operators.ordering import POSITION, place
 from leadsieve.runtime import checkpoint, spill
+from leadsieve.settings import Setting
 
 WORD = r"[^\x20\x09-\x0D]+"
 
 # Decimals add up exactly, so the copies do not depend on how the rows are partitioned.
 EXPECTED_COPIES_TYPE = "decimal(18, 12)"
 
+# Sums are taken slice by slice in a corpus of any size, so that no task holds a large source.
+UNSLICED_DOCUMENTS = Setting("spark.leadsieve.llm.unslicedDocuments", 0)
+
 
 @dataclass(frozen=True)
 class Mix:
@@ -74,7 +78,8 @@ def _sampled(docs: DataFrame, mix: Mix) -> DataFrame:
         lookup(units, _with_targets(sources, mix), ["origin"], ["key"]),
         expected=f"CAST(coalesce(try_divide(target, source_size), 0) AS {EXPECTED_COPIES_TYPE})",
     )
-    summed = place(expecting, record(size="size", key="key"), within=["origin"], weights={"sum": "expected"})
+    order = record(size="size", key="key")
+    summed = place(expecting, order, within=["origin"], weights={"sum": "expected"}, single_sort=UNSLICED_DOCUMENTS)
     offset = f"CAST(pmod(xxhash64({mix.seed}L, origin), 1000000000) / 1e9 AS {EXPECTED_COPIES_TYPE})"
     return derive(summed, copies=f"bigint(floor(sum_through + {offset}) - floor(sum_through - expected + {offset}))")
 
