@@ -25,15 +25,19 @@ PARTS_OF_TEXT = PARAGRAPHS | {"ul", "ol", "dl", "figure", "table", "thead", "tbo
 # The shares of a paragraph's points that go to its container and the ancestors above that.
 ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 FULL_PARAGRAPH_CHARS = 25
+TYPICAL_PARAGRAPH_POINTS = 3.75
 
-# A container's head start for a name such as "article", or "content" unless it is a mere wrapper, and the most that
-# it gains from a headline of its own.
+# A container's head start for a name such as "article", or "content" unless it is a mere wrapper, and for a headline
+# of its own with a paragraph's worth of text below it.
 NAME_POINTS, HEADLINE_POINTS = 25, 15
 
 # A sibling must score this share of the best score, and this many points.
 SIBLING_SHARE, SIBLING_POINTS = 0.2, 10
 MENU_LINK_DENSITY = 0.5
 
+# The share of a page's text above which a badly named element is a wrapper, if it holds a headline or a good name.
+HEADLINED_WRAPPER, NAMED_WRAPPER = 0.5, 0.9
+
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """(page_id, url, text, n_chars) for every row, without a shuffle. Other columns are ignored.
@@ -112,7 +116,8 @@ class _ScoredPage:
                 container = self.containers[self.elements[container].parent]
         for container, earned in points.items():
             if container in self.headlined:
-                points[container] += min(HEADLINE_POINTS, 4 * (earned - own[container] + self.prose[container]))
+                below_headline = earned - own[container] + self.prose[container]
+                points[container] += HEADLINE_POINTS * min(below_headline / TYPICAL_PARAGRAPH_POINTS, 1)
             if self.roles[container] is Role.ARTICLE or self.roles[container] is Role.CONTENT and container in own:
                 points[container] += NAME_POINTS
         return {position: earned * (1 - self._links(position)) for position, earned in points.items()}
@@ -157,7 +162,7 @@ class _ScoredPage:
 
         def wraps_page(at: int) -> bool:
             is_named = (named[at] or self.tags[at] == "article") and self.roles[at] is not Role.DISCUSSION
-            return plain[at] > plain[0] * (0.5 if headlines[at] else 0.9 if is_named else 1)
+            return plain[at] > plain[0] * (HEADLINED_WRAPPER if headlines[at] else NAMED_WRAPPER if is_named else 1)
 
         suspects = (Role.LIKELY_FURNITURE, Role.DISCUSSION)
         likely = self._passed_down(role in suspects and not wraps_page(at) for at, role in enumerate(self.roles))

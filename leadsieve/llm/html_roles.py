@@ -4,7 +4,7 @@ import re
 from enum import Enum, auto
 from functools import lru_cache
 
-from leadsieve.llm.html_tree import BLOCKS
+from leadsieve.llm.html_tree import BLOCKS, HEADINGS
 
 # Tags, ARIA roles and words in classes or ids that mark what surrounds an article, and what holds one.
 FURNITURE_TAGS = frozenset(
@@ -57,6 +57,6 @@ def role_of(tag: str, attributes: str) -> Role:
     if tag == "form" or words & FURNITURE_WORDS:
         return Role.LIKELY_FURNITURE
     for role, marks in ((Role.HEADER, HEADER_WORDS), (Role.ARTICLE, ARTICLE_WORDS), (Role.CONTENT, CONTENT_WORDS)):
-        if tag in BLOCKS and marks & {tag, aria, *words}:
+        if tag in BLOCKS and tag not in HEADINGS and marks & {tag, aria, *words}:
             return role
     return Role.PLAIN
