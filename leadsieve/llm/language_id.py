@@ -1,12 +1,12 @@
 """Language identification by the nearest of several centroids per language.
 
-A text is the unit vector of the TF-IDF weights of its hashed character n-grams. The training texts of a language
-are clustered by spherical k-means, which gives its scripts and genres a centroid each, and a text takes the
-language of the centroid with the greatest cosine.
+A text is the unit vector of the TF-IDF weights of its hashed character n-grams. Counts enter by their logarithm, so
+that a repeated line does not outweigh the rest. The training texts of a language are clustered by spherical k-means,
+which gives its scripts and genres a centroid each, and a text takes the language of the nearest centroid by cosine.
 
 A short text lies far from every centroid by chance alone: with ``n`` n-grams drawn from a language, the cosine is
 about ``sqrt(n / (n + noise))``, where ``noise`` is learned per language. A text is rejected if its cosine is below
-``tolerance`` times the square of that, so long texts are held to ``tolerance`` and short ones to much less.
+``tolerance`` times that.
 """
 
 import math
@@ -123,7 +123,7 @@ def _ngram_counts(texts: pa.Array) -> tuple[Ragged, np.ndarray]:
 def _unit_vectors(texts: pa.Array, idf: np.ndarray) -> tuple[Ragged, Ragged, np.ndarray]:
     """The features of each text, their weights, and the text's number of n-grams."""
     features, counts = _ngram_counts(texts)
-    weights = counts.astype(np.float32) * idf[features.values]
+    weights = (1 + np.log(counts, dtype=np.float32)) * idf[features.values]
     weights /= np.repeat(np.sqrt(features.holding(weights * weights).sums()), features.lengths)
     return features, features.holding(weights), features.holding(counts).sums()
 
@@ -207,5 +207,5 @@ def _classify(texts: pa.Array, model: LanguageModel, tolerance: float) -> Column
     return {
         "lang_pred": [model.languages[centroid] if size else UNDETERMINED for centroid, size in zip(nearest, sizes)],
         "score": scores,
-        "rejected": (sizes == 0) | (scores * (sizes + model.noise[nearest]) < tolerance * sizes),
+        "rejected": (sizes == 0) | (scores * np.sqrt(sizes + model.noise[nearest]) < tolerance * np.sqrt(sizes)),
     }

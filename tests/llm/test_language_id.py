@@ -47,6 +47,11 @@ def test_each_script_of_a_language_has_a_centroid_and_foreign_text_is_rejected(s
     assert found[3].rejected and found[3].lang_pred in model.languages
 
 
+def test_a_repeated_foreign_line_does_not_outweigh_the_text(spark, model):
+    text = prose(OTHER_LATIN, 1) + f"\n{prose(LATIN, 2, 20)}" * 20
+    assert rows_of(identify_languages(documents(spark, [(1, text)]), model), "lang_pred", "rejected") == [("aa", False)]
+
+
 def test_odd_rows(spark, model):
     long = prose(LATIN, 5, 100_000)
     rows = [(1, None), (2, ""), (3, "12 ?! ́"), (4, long), (4, long), (None, prose(OTHER_LATIN, 6).upper())]
