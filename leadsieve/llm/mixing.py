@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from leadsieve.errors import InputError
 from leadsieve.functions.expressions import derive, first_match, literal, literals, project, record, summarize
-from leadsieve.llm.rows import row_key, with_row_values
+from leadsieve.llm.rows import row_key
 from leadsieve.operators.lookups import lookup
 from leadsieve.operators.ordering import POSITION, place
 from leadsieve.runtime import checkpoint, spill
@@ -61,11 +61,13 @@ def mix_plan(docs: DataFrame, mix: Mix = Mix()) -> DataFrame:
 
 
 def mix_documents(docs: DataFrame, mix: Mix = Mix()) -> DataFrame:
-    """Every row of ``docs``, with all its columns, as many times as :func:`mix_plan` says."""
-    changed = spill(project(_sampled(docs, mix).where("copies != 1"), "key", value="copies"))
-    marked, copies = with_row_values(docs, changed, "source", "text")
-    repeated = derive(marked, **{copies: f"explode(array_repeat(0, int(coalesce({copies}, 1))))"})
-    return repeated.drop(copies)
+    """Every row of ``docs``, with all its columns, as many times as :func:`mix_plan` says.
+
+    The plan is as long as the corpus, so it is joined by shuffle.
+    """
+    taken = spill(_sampled(docs, mix).where("copies > 0").select("key", "copies"))
+    keyed = project(docs, row="struct(*)", key=row_key("source", "text"))
+    return keyed.join(taken, "key").selectExpr("inline(array_repeat(row, int(copies)))")
 
 
 def _sampled(docs: DataFrame, mix: Mix) -> DataFrame:
