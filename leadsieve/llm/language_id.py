@@ -1,8 +1,9 @@
 """Language identification by the nearest of several centroids per language.
 
-A text is the unit vector of the TF-IDF weights of its hashed character n-grams. Counts enter by their logarithm, so
-that a repeated line does not outweigh the rest. The training texts of a language are clustered by spherical k-means,
-which gives its scripts and genres a centroid each, and a text takes the language of the nearest centroid by cosine.
+A text is the unit vector of the TF-IDF weights of its hashed character n-grams. A repeated line counts once and
+counts enter by their square root, so that boilerplate does not outweigh the rest. The training texts of a language
+are clustered by spherical k-means, which gives its scripts and genres a centroid each, and a text takes the language
+of the centroid with the greatest cosine.
 
 A short text lies far from every centroid by chance alone: with ``n`` n-grams drawn from a language, the cosine is
 about ``sqrt(n / (n + noise))``, where ``noise`` is learned per language. A text is rejected if its cosine is below
@@ -19,10 +20,10 @@ from pyspark.sql import DataFrame
 
 from leadsieve.errors import UnusableModelError
 from leadsieve.functions.expressions import project, summarize
-from leadsieve.llm.ragged import Ragged
+from leadsieve.llm.ragged import Ragged, ranges
 from leadsieve.llm.rows import sample_per_class
 from leadsieve.llm.tasks import Columns, map_groups, map_partitions, map_slices, slices
-from leadsieve.llm.text import Kind, characters, kinds, lower_case
+from leadsieve.llm.text import Kind, characters, kinds, lower_case, scramble, words
 
 UNDETERMINED = "und"
 NGRAM_SIZES = range(2, 5)
@@ -108,7 +109,8 @@ def _ngram_counts(texts: pa.Array) -> tuple[Ragged, np.ndarray]:
     """The features of each text and their counts. Letters are lower-cased, and all else between them is one space."""
     text = characters(texts)
     kind = kinds().take(text.values)
-    in_word = (kind >= Kind.MARK) & np.repeat(text.holding(kind >= Kind.LETTER).sums(bool), text.lengths)
+    has_letter = np.repeat(text.holding(kind >= Kind.LETTER).sums(bool), text.lengths)
+    in_word = (kind >= Kind.MARK) & has_letter & ~_in_repeated_line(text)
     symbols = text.holding(lower_case().take(text.values) * in_word + np.uint32(1)).keep(in_word | np.roll(in_word, 1))
     hashes, features = symbols.values * HASH_FACTOR, np.empty((len(symbols.values), len(NGRAM_SIZES)), np.uint32)
     for column in features.T:
@@ -120,10 +122,20 @@ def _ngram_counts(texts: pa.Array) -> tuple[Ragged, np.ndarray]:
     return Ragged(features.ravel(), symbols.offsets * len(NGRAM_SIZES)).counted()
 
 
+def _in_repeated_line(text: Ragged) -> np.ndarray:
+    """For each character, whether its line has already stood earlier in its text."""
+    lines = words(text, text.values != ord("\n"))
+    first = np.unique(lines.hashes.values + scramble(lines.hashes.owners()), return_index=True)[1]
+    starts, ends = np.delete(lines.starts, first), np.delete(lines.ends, first)
+    repeated = np.zeros(len(text.values), bool)
+    repeated[ranges(starts, ends - starts)] = True
+    return repeated
+
+
 def _unit_vectors(texts: pa.Array, idf: np.ndarray) -> tuple[Ragged, Ragged, np.ndarray]:
     """The features of each text, their weights, and the text's number of n-grams."""
     features, counts = _ngram_counts(texts)
-    weights = (1 + np.log(counts, dtype=np.float32)) * idf[features.values]
+    weights = np.sqrt(counts, dtype=np.float32) * idf[features.values]
     weights /= np.repeat(np.sqrt(features.holding(weights * weights).sums()), features.lengths)
     return features, features.holding(weights), features.holding(counts).sums()
 
