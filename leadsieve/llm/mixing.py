@@ -15,14 +15,17 @@ from leadsieve.errors import InputError
 from leadsieve.functions.expressions import derive, first_match, literal, literals, project, record, summarize
 from leadsieve.llm.rows import row_key
 from leadsieve.operators.lookups import lookup
-from leadsieve.operators.ordering import POSITION, place
+from leadsieve.operators.ordering import POSITION, ROWS_BEFORE, ROWS_THROUGH, place
 from leadsieve.runtime import checkpoint, spill
 from leadsieve.settings import Setting
 
 WORD = r"[^\x20\x09-\x0D]+"
 
-# Decimals add up exactly, so the copies do not depend on how the rows are partitioned.
-EXPECTED_COPIES_TYPE = "decimal(18, 12)"
+# Copies are added up in whole parts, exactly, so that they do not depend on how the rows are partitioned.
+PARTS_PER_COPY = 10**12
+PARTS_TYPE = "decimal(19, 0)"
+
+DOCUMENT_KEY = row_key("source IS NULL", "source", "text")
 
 # Sums are taken slice by slice in a corpus of any size, so that no task holds a large source.
 UNSLICED_DOCUMENTS = Setting("spark.leadsieve.llm.unslicedDocuments", 0)
@@ -53,9 +56,9 @@ def mix_plan(docs: DataFrame, mix: Mix = Mix()) -> DataFrame:
 
     Reads ``doc_id``, ``text`` and ``source``. A null or blank text has size 0, a null source is a source like any
     other, and a source without words gives no copies. Rows that are equal in these three columns, even with a null
-    id, all count and get the same number of copies. An empty table gives an empty plan. Reruns agree.
+    id, are each a document of their own. An empty table gives an empty plan. Reruns agree.
     """
-    rows = derive(_sampled(docs, mix), _repeat="explode(sequence(1, repeats))")
+    rows = derive(_lined_up(docs, mix), copies=_copies("equals_before"))
     columns = {"source_size": "source_size", "target": "target", "taken": "copies * size", "copies": "copies"}
     return project(rows, doc_id="key.doc_id", size="size", **columns, source="origin.source")
 
@@ -63,27 +66,47 @@ def mix_plan(docs: DataFrame, mix: Mix = Mix()) -> DataFrame:
 def mix_documents(docs: DataFrame, mix: Mix = Mix()) -> DataFrame:
     """Every row of ``docs``, with all its columns, as many times as :func:`mix_plan` says.
 
-    The plan is as long as the corpus, so it is joined by shuffle.
+    The plan is as long as the corpus, so it is joined by shuffle. Rows that it cannot tell apart are numbered by a
+    hash of their other columns, across tasks, since they may be many.
     """
-    taken = spill(_sampled(docs, mix).where("copies > 0").select("key", "copies"))
-    keyed = project(docs, row="struct(*)", key=row_key("source", "text"))
-    return keyed.join(taken, "key").selectExpr("inline(array_repeat(row, int(copies)))")
+    firsts = _lined_up(docs, mix).where(f"equals_before = 0 AND (equals > 1 OR {_copies('0')} > 0)")
+    plan = spill(firsts.select("key", "equals", "expected", "phase"))
+    keyed, repeated = project(docs, row="struct(*)", key=DOCUMENT_KEY), plan.where("equals > 1")
+    taken = keyed.join(project(plan.where("equals = 1"), "key", copies=_copies("0")), "key").select("row", "copies")
+    if not repeated.isEmpty():
+        alike = derive(keyed.join(repeated, "key"), serial="monotonically_increasing_id()")
+        numbered = place(alike, "xxhash64(to_json(row))", ["serial"], within=["key"], single_sort=UNSLICED_DOCUMENTS)
+        taken = taken.union(project(numbered, "row", copies=_copies(f"{POSITION} - 1")))
+    return taken.selectExpr("inline(array_repeat(row, int(copies)))")
+
 
+def _lined_up(docs: DataFrame, mix: Mix) -> DataFrame:
+    """Each row's ``expected`` parts of a copy and its place in its source's sum. No text is shuffled or stored.
 
-def _sampled(docs: DataFrame, mix: Mix) -> DataFrame:
-    """One row per distinct document with its copies. No text is shuffled or stored."""
+    A row stands together with its ``equals``, whose stretches begin ``phase`` parts above an integer.
+    """
     size = f"bigint(coalesce(regexp_count(text, {literal(WORD)}), 0))"
-    sized = project(docs, key=row_key("source", "text"), origin=record(source="source"), size=size)
-    units = checkpoint(summarize(sized, "key", "origin", "size", repeats="count(*)"))
-    sources = summarize(units, "origin", source_size="sum(size * repeats)")
+    described = {"key": DOCUMENT_KEY, "origin": record(source="source"), "size": size}
+    sized = checkpoint(project(docs, **described, serial="monotonically_increasing_id()"))
+    sources = summarize(sized, "origin", source_size="sum(size)")
     expecting = derive(
-        lookup(units, _with_targets(sources, mix), ["origin"], ["key"]),
-        expected=f"CAST(coalesce(try_divide(target, source_size), 0) AS {EXPECTED_COPIES_TYPE})",
+        lookup(sized, _with_targets(sources, mix), ["origin"], ["serial"]),
+        expected=f"CAST(coalesce(try_divide(target, source_size), 0) * {PARTS_PER_COPY} AS {PARTS_TYPE})",
     )
-    order = record(size="size", key="key")
-    summed = place(expecting, order, within=["origin"], weights={"sum": "expected"}, single_sort=UNSLICED_DOCUMENTS)
-    offset = f"CAST(pmod(xxhash64({mix.seed}L, origin), 1000000000) / 1e9 AS {EXPECTED_COPIES_TYPE})"
-    return derive(summed, copies=f"bigint(floor(sum_through + {offset}) - floor(sum_through - expected + {offset}))")
+    order, weights = record(size="size", key="key"), {"sum": "expected"}
+    summed = place(expecting, order, ["serial"], within=["origin"], weights=weights, single_sort=UNSLICED_DOCUMENTS)
+    offset = f"pmod(xxhash64({mix.seed}L, origin), {PARTS_PER_COPY})"
+    return derive(
+        summed,
+        equals=f"{ROWS_THROUGH} - {ROWS_BEFORE}",
+        equals_before=f"{POSITION} - 1 - {ROWS_BEFORE}",
+        phase=f"bigint((sum_through - equals * expected + {offset}) % {PARTS_PER_COPY})",
+    )
+
+
+def _copies(equals_before: str) -> str:
+    """SQL for the number of integers that a row's stretch crosses."""
+    return f"((phase + ({equals_before}) * expected) % {PARTS_PER_COPY} + expected) div {PARTS_PER_COPY}"
 
 
 def _with_targets(sources: DataFrame, mix: Mix) -> DataFrame:

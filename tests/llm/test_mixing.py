@@ -63,6 +63,17 @@ def test_odd_rows_are_planned_and_emitted_alike(spark):
     )
 
 
+def test_a_row_that_is_a_third_of_the_corpus_does_not_push_its_source_off_target(spark, either_size):
+    rows = [(7, "the same row", "a")] * 200 + [(key, "w " * (1 + key % 4), "ab"[key % 2]) for key in range(10, 410)]
+    table = corpus(spark, rows).selectExpr("*", "map('kept', doc_id) AS serial")
+    plan = mix_plan(table).collect()
+    assert_near_targets(plan)
+    assert {row.copies for row in plan if row.doc_id == 7} == {0, 1}
+    assert Counter(row.serial["kept"] for row in mix_documents(table.repartition(3)).collect()) == Counter(
+        row.doc_id for row in plan for _ in range(row.copies)
+    )
+
+
 def test_named_weights_leave_other_sources_out(spark):
     table = corpus(spark, [(key, "w", "abc"[key % 3]) for key in range(30)])
     mixed = mix_documents(table, Mix(weights={"a": 1, "b": 4}, volume=0.5))
