@@ -15,7 +15,7 @@ from leadsieve.llm import binary_files
 from leadsieve.llm.binary_files import CorruptFileError
 from leadsieve.llm.rows import unused_name
 from leadsieve.llm.tasks import Columns, map_partitions, slices
-from leadsieve.llm.warc_format import Frames, Record, format_record, parse_record, write_archive
+from leadsieve.llm.warc_format import Frames, format_record, parse_record, write_archive
 from leadsieve.operators.lookups import lookup, narrowed_to
 from leadsieve.runtime import spill
 
@@ -78,9 +78,9 @@ def write_warc(
 def read_warc(spark: SparkSession, path: str, strict: bool = True) -> DataFrame:
     """One row of ``RECORD_COLUMNS`` per record of the archives at or below ``path``, which are streamed.
 
-    A record whose header, length or digest is wrong is an error. Without ``strict`` it gives a row with only
-    ``path``, ``offset`` and ``error``, and reading goes on at the next frame. A frame that cannot be decoded gives
-    such a row too, and ends its file.
+    A frame that cannot be decoded is an error, as is a record whose header, length or digest is wrong. Without
+    ``strict`` either gives a row with only ``path``, ``offset`` and ``error``, and reading goes on at the next frame,
+    so damage costs only the records that it touches.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -145,18 +145,21 @@ def _record_id(page_id: int | None, digest: str) -> str:
 
 
 def _archive_rows(path: str, frames: Frames) -> Iterator[dict]:
-    try:
-        for frame in frames:
-            try:
-                row = _record_row(parse_record(frame))
-            except CorruptFileError as error:
-                row = {"error": str(error)}
-            yield {"path": path, "offset": frames.offset, **row}
-    except CorruptFileError as error:
-        yield {"path": path, "offset": frames.offset, "error": str(error)}
+    while True:
+        try:
+            for frame in frames:
+                yield {"path": path, "offset": frames.offset, **_record_row(frame)}
+            return
+        except CorruptFileError as error:
+            yield {"path": path, "offset": frames.offset, "error": str(error)}
+            frames.skip_damage()
 
 
-def _record_row(parsed: Record) -> dict:
+def _record_row(frame: bytes) -> dict:
+    try:
+        parsed = parse_record(frame)
+    except CorruptFileError as error:
+        return {"error": str(error)}
     fields = parsed.fields
     page_id, target = fields.get("page-id", ""), fields.get("warc-target-uri", UNKNOWN_TARGET).strip("<>")
     return {

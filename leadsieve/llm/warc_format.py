@@ -111,6 +111,17 @@ class Frames:
         except zstandard.ZstdError as error:
             raise CorruptFileError(str(error)) from error
 
+    def skip_damage(self) -> None:
+        """Move from the latest frame to the next place where one could start, if any. Iteration goes on there."""
+        self._stream.seek(self.offset + 1)
+        tail = b""
+        while piece := self._stream.read(READ_BYTES):
+            window = tail + piece
+            if (start := window.find(zstandard.FRAME_HEADER)) >= 0:
+                self._stream.seek(start - len(window), 1)
+                return
+            tail = window[1 - len(zstandard.FRAME_HEADER) :]
+
     def _load_dictionary(self, content: bytes) -> None:
         if content.startswith(zstandard.FRAME_HEADER):
             content = zstandard.decompress(content, max_output_size=MAX_FRAME_BYTES)

@@ -12,7 +12,7 @@ from pyspark.errors import PySparkException
 from leadsieve.llm import jobs, statements
 from leadsieve.llm.binary_files import CorruptFileError
 from leadsieve.llm.warc import read_warc, resolve_revisits, write_warc
-from leadsieve.llm.warc_format import Frames, parse_record, write_archive
+from leadsieve.llm.warc_format import READ_BYTES, Frames, parse_record, write_archive
 from leadsieve.sources.tables import local_table
 from tests.llm.corpora import invented_words, with_clashing_columns
 from tests.support import assert_matches_sql, rows_of, run_sql
@@ -104,3 +104,27 @@ def test_damage_is_an_error_or_a_row_but_never_passed_over(spark, tmp_path):
     ]
     with pytest.raises(PySparkException, match=f"at byte {len(good)}"):
         read_warc(spark, str(tmp_path)).collect()
+
+
+def test_records_behind_an_undecodable_frame_are_still_read(spark, tmp_path):
+    chance, stream = random.Random(2), io.BytesIO()
+    bodies = [" ".join(invented_words(chance, chance.choice([30, 3000]))).encode() for _ in range(120)]
+    write_archive(stream, map(foreign_record, bodies))
+    data, frames = bytearray(stream.getvalue()), Frames(io.BytesIO(stream.getvalue()))
+    starts = [frames.offset for _ in frames]
+    del data[starts[90] + 20 : starts[91]]
+    data[(starts[40] + starts[41]) // 2] ^= 0xFF
+    data[starts[3]] ^= 0xFF
+    (tmp_path / "damaged.warc.zst").write_bytes(data)
+    found = rows_of(read_warc(spark, str(tmp_path), strict=False), "offset", "payload", "error")
+    assert [offset for offset, _, error in found if error] == [starts[3], starts[40], starts[90]]
+    assert [payload for _, payload, _ in found] == [None if n in (3, 40, 90) else body for n, body in enumerate(bodies)]
+
+
+@pytest.mark.parametrize("junk", range(READ_BYTES - 3, READ_BYTES + 2))
+def test_the_next_frame_is_found_across_the_end_of_a_read(junk):
+    frames = Frames(io.BytesIO(b"x" * junk + zstandard.compress(b"whole")))
+    with pytest.raises(CorruptFileError):
+        list(frames)
+    frames.skip_damage()
+    assert [(frames.offset, frame) for frame in frames] == [(junk, b"whole")]
