@@ -28,6 +28,8 @@ CONTROL_STRINGS = {"<": r"\||/?s>", r"\|": ">", r"\[": r"/?INST\]"}
 ESTIMATED_TOKEN = r"[\p{L}\p{M}\p{N}]+|\S"
 TEMPLATE_TOKENS_PER_TURN = 4
 
+DIGEST_COLUMNS = ("conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars", "n_windows")
+
 
 @dataclass(frozen=True)
 class WindowBudget:
@@ -59,6 +61,17 @@ def format_conversations(
     null. A null role or text is empty, and rows with a null ``conv_id`` are one conversation. Rows go by turn with
     nulls last, then by role, then by a hash of the text; repeated rows all stay. An empty table gives no windows.
     """
+    # No segment is empty. A plain inline would have Spark check that, by formatting it a second time.
+    return format_segments(turns, budget, token_counts).selectExpr("conv_id", "inline_outer(windows)")
+
+
+def format_segments(
+    turns: DataFrame, budget: WindowBudget = WindowBudget(), token_counts: str | None = None
+) -> DataFrame:
+    """The windows of :func:`format_conversations`, nested as (conv_id, is_whole, windows).
+
+    A conversation of up to ``segment_turns`` is one row, and ``is_whole``. A longer one has a row per segment.
+    """
     segments = derive(_segments(_entries(turns, token_counts), budget), sums=_prefix_sums("turns.tokens"))
     spanned = derive(segments, spans=_spans(budget))
     window = record(
@@ -67,53 +80,49 @@ def format_conversations(
         shown="concat(slice(turns, 1, pinned), "
         "slice(turns, span.history + 1, coalesce(get(spans, n + 1).start, size(turns)) - span.history))",
     )
-    return _rendered(spanned.selectExpr("conversation.conv_id", f"inline(transform(spans, (span, n) -> {window}))"))
+    windows = _rendered(f"transform(spans, (span, n) -> {window})")
+    return project(spanned, conv_id="conversation.conv_id", is_whole="is_whole", windows=windows)
 
 
 def parse_windows(windows: DataFrame) -> DataFrame:
     """Add what the text of each window says, unescaped: its new ``turns`` as (role, text), and its ``targets``."""
-    pieces = f"split(text, {literal(TURN_END)}, -1)"
-    role_end = f"instr(piece, {literal(ROLE_END)})"
-    turn = record(
-        role=_unescaped(f"substr(piece, {len(ROLE_START) + 1}, {role_end} - {len(ROLE_START) + 1})"),
-        text=_unescaped(f"substr(piece, {role_end} + {len(ROLE_END)})"),
-    )
-    return derive(
-        windows,
-        turns=f"transform(filter({pieces}, (piece, n) -> n >= repeated_turns AND piece != ''), piece -> {turn})",
-        targets=f"transform(loss_spans, span -> {_unescaped('substr(text, span.start + 1, span.length)')})",
-    )
+    return derive(windows, turns=_new_turns("text", "repeated_turns"), targets=_targets("text", "loss_spans"))
 
 
 def conversation_digests(windows: DataFrame) -> DataFrame:
+    """:func:`segment_digests` for a table with a row per window, all of whose text has to be shuffled."""
+    return segment_digests(project(windows, "conv_id", is_whole="false", windows="array(struct(*))"))
+
+
+def segment_digests(segments: DataFrame) -> DataFrame:
     """Read the windows back and sum each conversation up, to show that no turn was lost, altered or learned twice.
 
-    SHA-256 cannot be computed in parts, so this audit, unlike the formatting, holds a conversation in one row.
+    A whole conversation is hashed where it lies. SHA-256 cannot be computed in parts, so this audit, unlike the
+    formatting, brings the text of a longer one together in one row.
     """
-    parts = project(
-        parse_windows(windows),
-        "conv_id",
-        new_turns="size(turns)",
-        chars="length(text)",
-        part=record(
-            first_turn="first_turn",
-            said=r"array_join(transform(turns, turn -> concat(turn.role, '\n', turn.text, '\n')), '')",
-            learned="array_join(targets, '')",
-        ),
-    )
-    whole = summarize(
-        parts, "conv_id", n_turns="sum(new_turns)", chars="sum(chars)", parts="sort_array(collect_list(part))"
+    parsed = derive(
+        segments,
+        turns=f"flatten(transform(windows, w -> {_new_turns('w.text', 'w.repeated_turns')}))",
+        learned=f"array_join(flatten(transform(windows, w -> {_targets('w.text', 'w.loss_spans')})), '')",
     )
-    return project(
-        whole,
+    parts = derive(parsed, said=r"array_join(transform(turns, turn -> concat(turn.role, '\n', turn.text, '\n')), '')")
+    summed = summarize(
+        parts,
         "conv_id",
-        "n_turns",
-        turns_sha256="sha2(array_join(parts.said, ''), 256)",
-        loss_chars="bigint(length(array_join(parts.learned, '')))",
-        loss_sha256="sha2(array_join(parts.learned, ''), 256)",
-        formatted_chars="chars",
-        n_windows="bigint(size(parts))",
+        n_turns="sum(size(turns))",
+        loss_chars="sum(length(learned))",
+        formatted_chars="sum(aggregate(windows, 0L, (total, w) -> total + length(w.text)))",
+        n_windows="sum(size(windows))",
+        said="max(sha2(said, 256)) FILTER (WHERE is_whole)",
+        learned="max(sha2(learned, 256)) FILTER (WHERE is_whole)",
+        parts="sort_array(collect_list(struct(windows[0].first_turn, said, learned)) FILTER (WHERE NOT is_whole))",
     )
+    digested = derive(
+        summed,
+        turns_sha256="coalesce(said, sha2(array_join(parts.said, ''), 256))",
+        loss_sha256="coalesce(learned, sha2(array_join(parts.learned, ''), 256))",
+    )
+    return digested.select(*DIGEST_COLUMNS)
 
 
 def _entries(turns: DataFrame, token_counts: str | None) -> DataFrame:
@@ -132,7 +141,7 @@ def _segments(entries: DataFrame, budget: WindowBudget) -> DataFrame:
     size = budget.segment_turns
     lengths = spill(summarize(entries, "conversation", length="count(*)").where(f"length > {size}"))
     measured = lookup(entries, lengths, ["conversation"], ["entry"])
-    whole = project(measured.where("length IS NULL"), "conversation", "entry", home="0L", opens="false", segment="0L")
+    whole = derive(measured.where("length IS NULL"), home="0L", opens="false", segment="0L")
     numbered = derive(
         place(measured.where("length IS NOT NULL"), "entry.key", within=["conversation"]),
         home=f"({POSITION} - 1) div {size}",
@@ -147,6 +156,7 @@ def _segments(entries: DataFrame, budget: WindowBudget) -> DataFrame:
         turns="sort_array(collect_list(entry))",
         carried="int(count_if(home < segment))",
         opened="bool_or(opens)",
+        is_whole="bool_and(length IS NULL)",
     )
     return derive(segments, pinned="int(IF(segment = 0, turns[0].key.role = 'system', opened))")
 
@@ -173,24 +183,43 @@ def _spans(budget: WindowBudget) -> str:
             array_append(found, {record(history=history, start="i")})))"""
 
 
-def _rendered(windows: DataFrame) -> DataFrame:
+def _rendered(windows: str) -> str:
+    """SQL that gives each of an array of windows a text and a loss mask in place of its ``shown`` turns."""
     piece = record(
         head=f"concat({literal(ROLE_START)}, {_escaped('turn.key.role')}, {literal(ROLE_END)})",
         body=_escaped("turn.text"),
-        target="n >= repeated_turns AND turn.key.role = 'assistant'",
+        target="n >= w.repeated_turns AND turn.key.role = 'assistant'",
     )
-    pieces = derive(windows, pieces=f"transform(shown, (turn, n) -> {piece})")
-    lengths = f"transform(pieces, piece -> length(piece.head) + length(piece.body) + {len(TURN_END)})"
-    body = record(start="int(starts[n] + length(piece.head))", length="length(piece.body)")
-    return project(
-        derive(pieces, starts=_prefix_sums(lengths)),
-        "conv_id",
-        "first_turn",
-        "repeated_turns",
-        n_tokens="aggregate(shown.tokens, 0L, (total, x) -> total + x)",
-        text=f"array_join(transform(pieces, piece -> concat(piece.head, piece.body, {literal(TURN_END)})), '')",
-        loss_spans=f"array_compact(transform(pieces, (piece, n) -> IF(piece.target, {body}, NULL)))",
+    lengths = f"transform(w.pieces, piece -> length(piece.head) + length(piece.body) + {len(TURN_END)})"
+    body = record(start="int(w.starts[n] + length(piece.head))", length="length(piece.body)")
+    kept = {"first_turn": "w.first_turn", "repeated_turns": "w.repeated_turns"}
+    escaped = record(
+        **kept,
+        n_tokens="aggregate(w.shown.tokens, 0L, (total, x) -> total + x)",
+        pieces=f"transform(w.shown, (turn, n) -> {piece})",
+    )
+    measured = record(**kept, n_tokens="w.n_tokens", pieces="w.pieces", starts=_prefix_sums(lengths))
+    written = record(
+        **kept,
+        n_tokens="w.n_tokens",
+        text=f"array_join(transform(w.pieces, piece -> concat(piece.head, piece.body, {literal(TURN_END)})), '')",
+        loss_spans=f"array_compact(transform(w.pieces, (piece, n) -> IF(piece.target, {body}, NULL)))",
+    )
+    return f"transform(transform(transform({windows}, w -> {escaped}), w -> {measured}), w -> {written})"
+
+
+def _new_turns(text: str, repeated_turns: str) -> str:
+    role_end = f"instr(piece, {literal(ROLE_END)})"
+    turn = record(
+        role=_unescaped(f"substr(piece, {len(ROLE_START) + 1}, {role_end} - {len(ROLE_START) + 1})"),
+        text=_unescaped(f"substr(piece, {role_end} + {len(ROLE_END)})"),
     )
+    pieces = f"filter(split({text}, {literal(TURN_END)}, -1), (piece, n) -> n >= {repeated_turns} AND piece != '')"
+    return f"transform({pieces}, piece -> {turn})"
+
+
+def _targets(text: str, loss_spans: str) -> str:
+    return f"transform({loss_spans}, span -> {_unescaped(f'substr({text}, span.start + 1, span.length)')})"
 
 
 def _escaped(text: str) -> str:

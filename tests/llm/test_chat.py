@@ -3,7 +3,14 @@ import random
 from collections import defaultdict
 
 from leadsieve.llm import jobs
-from leadsieve.llm.chat import WindowBudget, conversation_digests, format_conversations, parse_windows
+from leadsieve.llm.chat import (
+    WindowBudget,
+    conversation_digests,
+    format_conversations,
+    format_segments,
+    parse_windows,
+    segment_digests,
+)
 from leadsieve.sources.tables import local_table
 from tests.llm.corpora import stored_rows, with_clashing_columns
 from tests.support import final_plan, rows_of
@@ -67,6 +74,17 @@ def test_a_very_long_conversation_is_split_across_tasks_within_the_budget(spark,
         assert window.text.startswith("".join(f"<|{row[2]}|>\n{row[3]}</s>\n" for row in [rows[0], *history]))
 
 
+def test_whole_and_split_conversations_have_the_same_digests_as_their_windows(spark):
+    said = {size: [(("user", "assistant")[n % 2], f"</s> {n}") for n in range(size)] for size in (1, 7, 8, 9, 30)}
+    rows = [(key, place, *turn) for key, turns in said.items() for place, turn in enumerate(turns)]
+    table, budget = local_table(spark, rows, TURNS), WindowBudget(max_tokens=30, segment_turns=8)
+    segments = format_segments(table, budget)
+    assert rows_of(segments.where("is_whole"), "conv_id") == [(1,), (7,), (8,)]
+    summed = sorted(segment_digests(segments).collect())
+    assert [row[:5] for row in summed] == list(digests(said))
+    assert summed == sorted(conversation_digests(format_conversations(table, budget)).collect())
+
+
 def test_odd_rows(spark):
     long = "word " * 100_000
     rows = [(1, None, "assistant", "last"), (1, 0, None, None), (1, 1, "assistant", "a"), (1, 1, "assistant", "a")]
@@ -80,4 +98,5 @@ def test_odd_rows(spark):
         3: [("system", "alone")],
     }
     assert {row[:5] for row in conversation_digests(format_conversations(table)).collect()} == set(digests(expected))
+    assert {row[:5] for row in segment_digests(format_segments(table)).collect()} == set(digests(expected))
     assert rows_of(format_conversations(table.limit(0))) == []
