@@ -1,6 +1,7 @@
 """Per-lead features: from the CRM master, from the bare lead table, and from a foreign list."""
 
 import datetime
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
@@ -99,11 +100,11 @@ def fill_gaps(rows: DataFrame) -> DataFrame:
     )
 
 
-def complete_features(rows: DataFrame) -> DataFrame:
+def complete_features(rows: DataFrame, store: Callable[..., tuple[DataFrame, dict]] = checkpoint_measured) -> DataFrame:
     """Bring a foreign list with canonical column names to the 20 features; its other columns stay.
 
     A ratio, pace or days-since column is derived only if no row has a value for it. A partly filled column
-    is the sender's own measure, and its gaps become 0. The list is parsed once, into a checkpoint.
+    is the sender's own measure, and its gaps become 0. The list is parsed once, and kept and measured by ``store``.
     """
     parsed = derive(
         rows,
@@ -111,7 +112,7 @@ def complete_features(rows: DataFrame) -> DataFrame:
         **{name: to_date(f"string({name})") for name in present(rows, TASK_DATES)},
     )
     formulas = {**RATIOS_AND_PACE, "task_count_per_owner_day_clean": TASKS_PER_OWNER_DAY}
-    parsed, largest = checkpoint_measured(
+    parsed, largest = store(
         parsed, **{name: f"max({_column_or_null(rows, name)})" for name in (*formulas, *TASK_GAPS, *TASK_DATES)}
     )
     for gap, date in zip(TASK_GAPS, TASK_DATES, strict=True):

@@ -6,6 +6,7 @@ the other side comes straight from an aggregation.
 """
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
@@ -14,7 +15,7 @@ from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 from leadsieve.functions.expressions import call, derive, literals, project, quoted, record
 from leadsieve.functions.numeric import total
-from leadsieve.runtime import checkpoint_measured, end_generated_code, estimated_bytes
+from leadsieve.runtime import checkpoint_measured, concurrently, end_generated_code, estimated_bytes
 from leadsieve.settings import BROADCAST_BYTES, SHUFFLE_PARTITIONS
 
 # The planner estimates sizes from compressed files, so its estimate has to leave this much room.
@@ -36,10 +37,15 @@ def lookup(
     ``row_key`` tells rows apart, so that those with one join key can be spread. ``keys_from`` is a table with
     the same join keys as ``rows`` that is cheaper to read, should frequent keys have to be found.
     """
-    table, fits = _size_checked(table)
-    if fits:
-        return rows.join(F.broadcast(table), list(on), "left")
-    return _salted_join(rows, table, on, row_key, rows if keys_from is None else keys_from)
+    return _left_join(rows, *_size_checked(table), on, row_key, rows if keys_from is None else keys_from)
+
+
+def lookup_all(rows: DataFrame, tables: Sequence[tuple[DataFrame, Sequence[str]]], row_key: Sequence[str]) -> DataFrame:
+    """A :func:`lookup` for each (table, on), all on columns of ``rows``. The tables are computed side by side."""
+    checked, joined = concurrently(rows.sparkSession, (partial(_size_checked, table) for table, _ in tables)), rows
+    for (table, fits), (_, on) in zip(checked, tables, strict=True):
+        joined = _left_join(joined, table, fits, on, row_key, rows)
+    return joined
 
 
 def narrowed_to(table: DataFrame, keys: DataFrame) -> DataFrame:
@@ -76,6 +82,14 @@ def lookup_each(rows: DataFrame, table: DataFrame, values: Mapping[str, str], ro
     return end_generated_code(project(result, *rows.columns, *values))
 
 
+def _left_join(
+    rows: DataFrame, table: DataFrame, fits: bool, on: Sequence[str], row_key: Sequence[str], keys_from: DataFrame
+) -> DataFrame:
+    if fits:
+        return rows.join(F.broadcast(table), list(on), "left")
+    return _salted_join(rows, table, on, row_key, keys_from)
+
+
 def _join_shared(rows: DataFrame, shared: DataFrame, slot: int, value: str, name: str) -> DataFrame:
     """Join on a hash, since one integer is the fastest key, and then compare exactly.
 

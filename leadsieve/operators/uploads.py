@@ -18,7 +18,7 @@ from leadsieve.functions.parsing import null_if_missing
 from leadsieve.functions.schema import with_absent_as_null
 from leadsieve.operators.activity import task_rollup
 from leadsieve.operators.headers import UNKNOWN_ROLE, canonical_name_sql, distinct_names
-from leadsieve.operators.lookups import lookup
+from leadsieve.operators.lookups import lookup, lookup_all
 from leadsieve.operators.ordering import first_per_group, top_per_group
 from leadsieve.runtime import checkpoint, end_generated_code
 
@@ -143,16 +143,15 @@ class UploadBundle:
         Added columns have their :meth:`added_name`. Rows are neither lost nor multiplied: of users or accounts
         with the same key, the first line counts.
         """
-        primary = self.table(self.primary_role)
-        joined = primary
+        primary, sides = self.table(self.primary_role), []
         for role, (own_keys, side_keys) in JOIN_KEYS.items():
             own_key = _first_among(own_keys, primary.columns)
             side_key = _first_among(side_keys, self._columns.get(role, {}))
             if own_key and side_key:
                 side = self._one_row_per_key(role, side_key)
                 added = {self.added_name(name, role): quoted(name) for name in side.columns if name != side_key}
-                side = project(side, **{own_key: side_key}, **added)
-                joined = lookup(joined, side, [own_key], RECORD_KEY, keys_from=primary)
+                sides.append((project(side, **{own_key: side_key}, **added), [own_key]))
+        joined = lookup_all(primary, sides, RECORD_KEY)
         return project(joined, *dict.fromkeys([*primary.columns, *joined.columns]))
 
     def added_name(self, column: str, role: str) -> str:

@@ -15,9 +15,9 @@ from leadsieve.models.selection import Model, load_model
 from leadsieve.operators import scorecards, views
 from leadsieve.operators.features import complete_features, model_inputs
 from leadsieve.operators.headers import canonicalize_columns
-from leadsieve.operators.reasons import word_signals
+from leadsieve.operators.reasons import STRONGEST_SIGNALS, word_signals
 from leadsieve.plans.inputs import saved_model
-from leadsieve.runtime import checkpoint, spill, spread_if_small
+from leadsieve.runtime import checkpoint, spill, spill_measured, spread_if_small
 from leadsieve.sources.csv_files import FILE_ORDER, read_header, read_text_columns, without_missing_markers, write_csv
 from leadsieve.sources.outputs import Outputs
 from leadsieve.sources.tables import read_table
@@ -33,24 +33,20 @@ def rank_lead_list(rows: DataFrame, row_key: Sequence[str], model: Model | None
     Without a model, ``model_probability`` is just the score on a scale of 0 to 1.
     """
     ranked = scorecards.rule_ranking(complete_features(rows), row_key)
-    if model is None:
-        ranked = derive(ranked, model_probability="priority_score / 100")
-    else:
-        # The model sees the features only, so that it cannot touch the list's own columns.
-        inputs = model_inputs(project(ranked, *row_key, *FEATURES, _ranked="struct(*)"))
-        predicted = model.predict(inputs, row_key).selectExpr("_ranked.*", "probability AS _probability")
-        ranked = derive(predicted, model_probability="_probability")
-    return _in_export_order(ranked, rows)
+    return _in_export_order(_with_probability(ranked, row_key, model), rows)
 
 
 def rank_wide_list(rows: DataFrame, row_key: Sequence[str], model: Model | None = None) -> DataFrame:
     """:func:`rank_lead_list` for a list that is costly to parse and may hold long text. ``row_key`` must be unique.
 
-    The list is stored once by columns. Only the inputs of the score are ranked; the rest is joined back at the end.
+    The parsed list is stored once by columns. Percentiles read its features alone, only the scores are ranked, and
+    the text is joined back at the end.
     """
-    stored, scored = spill(rows), present(rows, (*FEATURES, *TASK_DATES))
-    ranked = checkpoint(rank_lead_list(project(stored, *row_key, *scored), row_key, model))
-    return _in_export_order(stored.drop(*scored).join(ranked, list(row_key)), rows)
+    stored = complete_features(rows, store=spill_measured)
+    scored = _with_probability(scorecards.rule_scores(project(stored, *row_key, *FEATURES), row_key), row_key, model)
+    scores = project(scored, *row_key, *present(scored, RANKING), STRONGEST_SIGNALS)
+    ranked = spill(scorecards.with_priority(scores, row_key))
+    return _in_export_order(word_signals(stored.join(ranked, list(row_key))), rows)
 
 
 def export_ranked(ranked: DataFrame, output_path: str) -> DataFrame:
@@ -142,6 +138,15 @@ def lead_detail(spark: SparkSession, data_dir: str, rank: int = 1) -> DataFrame:
     return views.lead_detail(_ranked(spark, data_dir), rank)
 
 
+def _with_probability(scored: DataFrame, row_key: Sequence[str], model: Model | None) -> DataFrame:
+    if model is None:
+        return derive(scored, model_probability="priority_score / 100")
+    # The model sees the features only, so that it cannot touch the list's own columns.
+    inputs = model_inputs(project(scored, *row_key, *FEATURES, _scored="struct(*)"))
+    predicted = model.predict(inputs, row_key).selectExpr("_scored.*", "probability AS _probability")
+    return derive(predicted, model_probability="_probability")
+
+
 def _in_export_order(ranked: DataFrame, rows: DataFrame) -> DataFrame:
     return project(ranked, *dict.fromkeys([*rows.columns, *FEATURES, *RANKING]))
 

@@ -4,6 +4,7 @@
 """
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +14,7 @@ from leadsieve.functions.schema import with_absent_as_null
 from leadsieve.models.selection import load_model
 from leadsieve.operators.uploads import PREVIEW_ROWS, RECORD_KEY, UploadBundle
 from leadsieve.plans.lead_lists import export_ranked, rank_wide_list
+from leadsieve.runtime import concurrently
 from leadsieve.sources import files
 from leadsieve.sources.outputs import Outputs
 from leadsieve.sources.records import read_records
@@ -97,8 +99,9 @@ def score_upload_bundle(
     outputs = Outputs(spark, output_dir)
     model = load_model(spark, model_path) if model_path else None
     bundle = open_bundle(spark, bundle_dir, roles)
-    outputs.report("intake_summary", bundle.intake_summary())
-    ranked = export_ranked(rank_wide_list(bundle.scoring_input(), RECORD_KEY, model), outputs.path("ranked_leads"))
+    report_intake = partial(outputs.report, "intake_summary", bundle.intake_summary())
+    _, rows = concurrently(spark, [report_intake, bundle.scoring_input])
+    ranked = export_ranked(rank_wide_list(rows, RECORD_KEY, model), outputs.path("ranked_leads"))
     return project(
         with_absent_as_null(ranked, WHO),
         *RECORD_KEY, "rank", *WHO, *CATEGORY_FEATURES, "task_count",

@@ -10,7 +10,7 @@ from typing import Any, TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from leadsieve.functions.expressions import named
+from leadsieve.functions.expressions import named, record
 
 T = TypeVar("T")
 
@@ -85,6 +85,13 @@ def spill(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def spill_measured(frame: DataFrame, /, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
+    """Like :func:`checkpoint_measured`, for a wide table. The aggregates and later steps read only their columns."""
+    stored = spill(frame)
+    measured = stored.selectExpr(f"to_json({record(**measures)}, map('ignoreNullFields', 'false'))")
+    return stored, json.loads(measured.first()[0])
+
+
 def estimated_bytes(frame: DataFrame) -> int:
     """The planner's estimate of a table's size, which starts from the sizes of its files."""
     return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

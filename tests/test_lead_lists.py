@@ -7,7 +7,7 @@ from leadsieve.models.linear import LinearModel
 from leadsieve.models.terms import Term
 from leadsieve.operators import scorecards, views
 from leadsieve.plans.lead_lists import review_ranked_list, score_lead_file
-from tests.support import read_report, rows_of
+from tests.support import final_plan, read_report, rows_of, session_options
 
 # The people and companies are made up for the tests.
 LEAD_FILE = """Stage,name,Company,Tasks,status,probability, notes
@@ -92,14 +92,19 @@ def test_input_columns_named_like_results_and_repeated_row_ids_are_kept(spark, t
 
 
 def test_text_that_only_passes_through_stays_out_of_percentiles_and_ranking(spark, folder, monkeypatch):
-    seen, rule_ranking = [], scorecards.rule_ranking
-    monkeypatch.setattr(scorecards, "rule_ranking", lambda rows, key: seen.append(rows) or rule_ranking(rows, key))
+    seen = []
+    for name, step in (("rule_scores", scorecards.rule_scores), ("with_priority", scorecards.with_priority)):
+        monkeypatch.setattr(scorecards, name, lambda rows, key, step=step: seen.append(rows) or step(rows, key))
     assert "notes" in score_lead_file(spark, str(folder / "leads.csv")).columns
-    assert "task_count" in seen[0].columns and not {"notes", "name", "company", "probability"} & set(seen[0].columns)
+    scored, placed = (set(rows.columns) for rows in seen)
+    assert "task_count" in scored - placed and not {"notes", "name", "company", "probability"} & (scored | placed)
+    with session_options(spark, {"spark.sql.maxMetadataStringLength": "10000"}):
+        read = final_plan(seen[0]).partition("ReadSchema")[2]
+    assert "task_count" in read and "notes" not in read
 
 
 def test_a_stored_list_is_reviewed_without_being_scored_again(spark, ranked, folder, tmp_path, monkeypatch):
-    monkeypatch.delattr(scorecards, "rule_ranking")
+    monkeypatch.delattr(scorecards, "rule_scores")
     best = review_ranked_list(spark, str(folder / "ranked"), str(tmp_path), search=" inc. ", size=10, rank=2)
     assert rows_of(best, "rank", "lead_id", "company", "priority_bucket", "bucket_count", "shortlist_place") == [
         (1, None, "a.c.m.e", "Hot", 1, None), (2, None, "Acme, Inc.", "Warm", 2, 1), (4, None, None, "Cold", 1, None),
