@@ -1,5 +1,6 @@
-"""Naming and sampling the rows of a table whose ids may be missing or repeated."""
+"""SQL that the operators share, chiefly to name and sample the rows of a table whose ids may be missing or repeated."""
 
+import string
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -9,6 +10,11 @@ from leadsieve.operators.lookups import lookup
 from leadsieve.operators.ordering import top_per_group
 
 
+def ascii_lower(text: str) -> str:
+    """SQL that lower-cases A to Z and no other letter."""
+    return f"translate({text}, '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
+
+
 def row_key(*content: str, id_column: str = "doc_id") -> str:
     """SQL for a join key that is equal for rows with the same id, be it null, and the same content."""
     return record(**{id_column: f"bigint({id_column})"}, content=call("xxhash64", content))
