@@ -12,21 +12,27 @@ from leadsieve.functions.expressions import project
 from leadsieve.llm import (
     chat,
     decontamination,
+    hard_negatives,
     html_extraction,
     jaccard_join,
     language_id,
     mixing,
     quality,
+    spelling,
     token_files,
+    url_filter,
     vector_search,
     warc,
 )
+from leadsieve.llm.vector_blocks import quantized
 from leadsieve.runtime import scratch_folder, spill, spread_if_small
 from leadsieve.sources.tables import read_table
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_OF_DOCUMENT_ID = 2
 
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+
 
 def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the tables of a data folder."""
@@ -35,7 +41,7 @@ def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every 50th vector, the five others with the greatest inner product, in steps of 1/256 per component."""
-    vectors = vector_search.quantized(corpus_table(spark, data_dir, "embeddings"), steps=256)
+    vectors = quantized(corpus_table(spark, data_dir, "embeddings"), steps=256)
     return vector_search.top_inner_products(vectors.where("vec_id % 50 = 0"), vectors, vector_search.Search(k=5))
 
 
@@ -112,6 +118,32 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return project(identified, "doc_id", held_out=held_out, lang_pred="lang_pred", score="score", rejected="rejected")
 
 
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every word of five letters and three occurrences, with the much more frequent spelling that is one edit away."""
+    docs = spread_if_small(corpus_table(spark, data_dir, "documents"), "doc_id")
+    return spelling.group_variants(spelling.word_occurrences(docs))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str, rules_path: str | None = None) -> DataFrame:
+    """Allow or block every page, by the longest rule for its URL or else by the links around its host.
+
+    ``rules_path`` is a Parquet table of (host, path, verdict) that replaces ``URL_RULES``.
+    """
+    rules = read_table(spark, rules_path) if rules_path else url_filter.rule_table(spark, URL_RULES)
+    return url_filter.judge_urls(corpus_table(spark, data_dir, "pages"), rules)
+
+
+def training_triplets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every 100th vector and its five best positives, five of other labels that score 80 to 100% of each."""
+    return mine_triplets(corpus_table(spark, data_dir, "embeddings"))
+
+
+def mine_triplets(embeddings: DataFrame) -> DataFrame:
+    """The result of :func:`training_triplets` for any table of embeddings, in steps of 1/256 per component."""
+    vectors = quantized(embeddings, steps=256)
+    return hard_negatives.mine_hard_negatives(vectors.where("vec_id % 100 = 0"), vectors)
+
+
 def _in_fold(fold: int, of: int) -> str:
     """SQL for a split by id that is the same in every run and every engine."""
     return f"(crc32(binary(string(doc_id))) % {of} <=> {fold})"
