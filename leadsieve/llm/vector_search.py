@@ -1,30 +1,26 @@
 """Exact top-k search by inner product, with a columnar branch and bound.
 
-Queries and candidates are dealt into blocks of bounded size, and a task searches one block of candidates for one
-block of queries. It holds the candidates in a vertical layout, one row per dimension, and adds up the scores one
-block of dimensions at a time. The dimensions still to come can add no more than the product of the two vectors'
-remaining norms; a candidate that cannot reach the k-th best score even so is dropped, and the survivors are
-compacted. See Kuffo, Krippner and Boncz, "PDX: A Data Layout for Vector Similarity Search" (2025).
+A task streams its candidates past a bounded block of queries. It holds a batch of them in a vertical layout, one row
+per dimension, and adds up the scores one block of dimensions at a time. The dimensions still to come can add no more
+than the product of the two vectors' remaining norms; a candidate that cannot reach the k-th best score even so is
+dropped, and the survivors are compacted. That score is carried from batch to batch, so the bounds tighten as the
+task goes on. See Kuffo, Krippner and Boncz, "PDX: A Data Layout for Vector Similarity Search" (2025).
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import IntegralType
 
 from leadsieve.errors import InputError
-from leadsieve.functions.expressions import derive, project, summarize
-from leadsieve.llm.ragged import ranges, run_offsets
-from leadsieve.llm.tasks import Columns, map_cogroups
-from leadsieve.operators.ordering import top_per_group
-from leadsieve.runtime import spill
-
-# Partial scores that a task holds at a time.
-SCORES_AT_ONCE = 1 << 18
+from leadsieve.functions.expressions import project
+from leadsieve.llm.tasks import Columns
+from leadsieve.llm.vector_blocks import LONG, Leaders, best_in_blocks, exact_score, matrix, query_groups, usable_vectors
 
 # Gathering survivors costs more per pair than a dense product, so they are compacted once they are this rare.
 COMPACT_BELOW = 0.05
@@ -43,7 +39,7 @@ class Search:
     k: int = 5
     skip_own_id: bool = True
     dimension_block: int = 8
-    block_values: int = 1 << 20
+    block_values: int = 1 << 22
 
     def __post_init__(self) -> None:
         if min(self.k, self.dimension_block, self.block_values) < 1:
@@ -54,97 +50,83 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, search: Search
     """(query_id, rank, vec_id, score): each query's ``k`` best candidates, ties going to the smaller ``vec_id``.
 
     Both tables have ``vec_id`` and ``embedding``; other columns are ignored. Scores are exact longs if both hold
-    integers, and doubles otherwise. A row takes no part if its id or vector is null, if a component is null or not
-    finite, or if its squared norm overflows the score's type. Rows with the same id count once, with the greatest
-    of their vectors. Shorter vectors are padded with zeros. An empty table on either side gives no rows.
+    integers, and doubles otherwise. Components may be of any size; only a returned integer score that does not fit a
+    long is an error. A row takes no part if its id or vector is null, or if a component is null or not finite. Rows
+    with the same id count once, with the greatest of their vectors. Shorter vectors are padded with zeros. An empty
+    table on either side gives no rows.
     """
     whole = all(isinstance(t.schema["embedding"].dataType.elementType, IntegralType) for t in (queries, candidates))
-    number = "bigint" if whole else "double"
-    queries, candidates = _usable(queries, number), _usable(candidates, number)
-    shapes = [summarize(t, rows="count(*)", width="max(size(vector))").first() for t in (queries, candidates)]
-    width = max(shape.width or 1 for shape in shapes)
-    across, down = (max(math.ceil(shape.rows * width / search.block_values), 1) for shape in shapes)
-    best_per_tile = map_cogroups(
-        derive(queries, x=f"int(pmod(xxhash64(id), {across}))", y=f"explode(sequence(0, {down - 1}))"),
-        derive(candidates, x=f"explode(sequence(0, {across - 1}))", y=f"int(pmod(xxhash64(id), {down}))"),
-        ["x", "y"],
-        lambda asked, offered: _search_tile(asked, offered, width, search),
-        f"query_id bigint, vec_id bigint, score {number}",
-    )
-    best = top_per_group(best_per_tile, ["query_id"], "score DESC, vec_id", search.k, "rank")
-    return best.select("query_id", "rank", "vec_id", "score")
-
-
-def quantized(vectors: DataFrame, steps: int = 256) -> DataFrame:
-    """(vec_id, embedding) with every finite component x as floor(steps * x), and null for the others."""
-    component = f"IF(abs(double(x)) < double('inf'), floor({steps} * double(x)), NULL)"
-    return project(vectors, "vec_id", embedding=f"transform(embedding, x -> {component})")
-
-
-def _usable(vectors: DataFrame, number: str) -> DataFrame:
-    """A null or non-finite component makes the squared norm null or non-finite, which fails the comparison."""
-    rows = project(vectors, id="bigint(vec_id)", vector=f"CAST(embedding AS array<{number}>)")
-    limit = "pow(2, 63)" if number == "bigint" else "double('inf')"
-    usable = rows.where(f"id IS NOT NULL AND aggregate(vector, 0D, (total, x) -> total + double(x) * x) < {limit}")
-    return spill(summarize(usable, "id", vector="max(vector)"))
-
-
-def _search_tile(asked: pa.Table, offered: pa.Table, width: int, search: Search) -> Columns:
-    if not len(asked) or not len(offered):
-        return {"query_id": [], "vec_id": [], "score": []}
-    query_ids, ids = asked["id"].to_numpy(), offered["id"].to_numpy()
-    queries, candidates = _matrix(asked["vector"], width), _matrix(offered["vector"], width)
-    layout = VerticalLayout(candidates, search.dimension_block)
-    found, step = [], max(SCORES_AT_ONCE // len(ids), 1)
-    for start in range(0, len(queries), step):
-        group, group_ids = queries[start : start + step], query_ids[start : start + step]
-        query, candidate = layout.contenders(group, (group_ids[:, None] == ids) & search.skip_own_id, search.k)
-        scores = sum((group[query, block] * candidates[candidate, block]).sum(axis=1) for block in layout.blocks)
-        order = np.lexsort((ids[candidate], -scores, query))
-        best = order[ranges(0, np.diff(run_offsets(query[order]))) < search.k]
-        found.append((group_ids[query[best]], ids[candidate[best]], scores[best]))
-    return dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*found))))
-
-
-def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
-    values, lengths = pc.list_flatten(vectors).to_numpy(), pc.list_value_length(vectors).to_numpy()
-    matrix = np.zeros((len(lengths), width), values.dtype)
-    matrix[np.arange(width) < lengths[:, None]] = values
-    return matrix
+    queries, candidates = (usable_vectors(table, "bigint" if whole else "double") for table in (queries, candidates))
+    scan = partial(_search_partition, search=search)
+    best = best_in_blocks(queries, candidates, scan, "query_id bigint", search.k, search.block_values)
+    return project(best, "query_id", "rank", vec_id="id", score=exact_score("score") if whole else "score")
+
+
+def _search_partition(
+    block: pa.RecordBatch, batches: Iterator[pa.RecordBatch], width: int, search: Search
+) -> Iterator[Columns]:
+    query_ids, queries = block["id"].to_numpy(), matrix(block["vector"], width)
+    best = Leaders(len(queries), search.k, queries.dtype)
+    for batch in batches:
+        ids, candidates = batch["id"].to_numpy(), matrix(batch["vector"], width)
+        layout = VerticalLayout(candidates, search.dimension_block)
+        for group in query_groups(len(queries), len(ids)):
+            barred = (query_ids[group, None] == ids) & search.skip_own_id
+            reached = np.where(best.floor[group] > LONG.min, best.floor[group], -np.inf)
+            query, candidate = layout.contenders(queries[group], barred, search.k, reached)
+            best.offer(query + group.start, ids[candidate], layout.scores(queries[group], query, candidate))
+    query, ids, scores = best.entries()
+    yield {"query_id": query_ids[query], "id": ids, "score": scores}
 
 
 class VerticalLayout:
     """Candidates stored dimension by dimension, the heaviest dimensions first so that the bounds tighten early."""
 
     def __init__(self, candidates: np.ndarray, dimension_block: int):
+        self._candidates = candidates
         self._order = np.argsort(-np.square(candidates, dtype=np.float64).mean(axis=0), kind="stable")
-        self.blocks = [slice(at, at + dimension_block) for at in range(0, len(self._order), dimension_block)]
+        self._blocks = [slice(at, at + dimension_block) for at in range(0, len(self._order), dimension_block)]
         self._columns, self._mass = self._vertical(candidates)
 
-    def contenders(self, queries: np.ndarray, barred: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """(query, candidate) positions, none ``barred``, that include each query's best ``k`` with all ties."""
+    def contenders(
+        self, queries: np.ndarray, barred: np.ndarray, k: int, reached: np.ndarray | float = -np.inf
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """(query, candidate) positions, none ``barred``, that include each query's best ``k`` with all ties.
+
+        ``reached`` is each query's k-th best score among earlier candidates. A bound that overflows drops nothing.
+        """
         columns, mass = self._vertical(queries)
-        partial, done = np.where(barred, -np.inf, 0.0), math.ceil(len(self.blocks) / 2)
-        for block in self.blocks[:done]:
+        partial, done = np.where(barred, -np.inf, 0.0), math.ceil(len(self._blocks) / 2)
+        for block in self._blocks[:done]:
             partial += columns[block].T @ self._columns[block]
-        floor = self._kth_score_at_least(columns, partial, k) - ROUNDING_MARGIN * mass[0] * self._mass[0].max()
+        floor = np.maximum(self._kth_score_at_least(columns, partial, k), reached)
+        floor -= ROUNDING_MARGIN * mass[0] * self._mass[0].max()
         while True:
-            alive = (partial + np.outer(mass[done], self._mass[done]) >= floor[:, None]) & ~barred
-            if done == len(self.blocks) or np.count_nonzero(alive) < COMPACT_BELOW * alive.size:
+            alive = ~(barred | (partial + np.outer(mass[done], self._mass[done]) < floor[:, None]))
+            if done == len(self._blocks) or np.count_nonzero(alive) < COMPACT_BELOW * alive.size:
                 break
-            partial += columns[self.blocks[done]].T @ self._columns[self.blocks[done]]
+            partial += columns[self._blocks[done]].T @ self._columns[self._blocks[done]]
             done += 1
         (query, candidate), partial = np.nonzero(alive), partial[alive]
-        for after, block in enumerate(self.blocks[done:], done + 1):
+        for after, block in enumerate(self._blocks[done:], done + 1):
             partial += np.einsum("dp,dp->p", columns[block, query], self._columns[block, candidate])
-            alive = partial + mass[after, query] * self._mass[after, candidate] >= floor[query]
+            alive = ~(partial + mass[after, query] * self._mass[after, candidate] < floor[query])
             query, candidate, partial = query[alive], candidate[alive], partial[alive]
         return query, candidate
 
+    def scores(self, queries: np.ndarray, query: np.ndarray, candidate: np.ndarray) -> np.ndarray:
+        """The scores of these pairs in the vectors' own type. Where a long could wrap around, Python adds up."""
+        scores = sum((queries[query, block] * self._candidates[candidate, block]).sum(axis=1) for block in self._blocks)
+        if scores.dtype == LONG.dtype:
+            for pair in np.flatnonzero(self._vertical(queries)[1][0, query] * self._mass[0, candidate] > LONG.max / 2):
+                score = queries[query[pair]].astype(object) @ self._candidates[candidate[pair]].astype(object)
+                scores[pair] = min(max(score, LONG.min), LONG.max)
+        return scores
+
     def _vertical(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """A row per dimension, and a row per block with the norm of what is left from that block on."""
         columns = np.ascontiguousarray(vectors.T[self._order], np.float64)
-        squares = [*(np.square(columns[block]).sum(axis=0) for block in self.blocks), np.zeros(len(vectors))]
+        squares = [*(np.square(columns[block]).sum(axis=0) for block in self._blocks), np.zeros(len(vectors))]
         return columns, np.sqrt(np.cumsum(squares[::-1], axis=0)[::-1])
 
     def _kth_score_at_least(self, columns: np.ndarray, partial: np.ndarray, k: int) -> np.ndarray:
@@ -153,6 +135,6 @@ class VerticalLayout:
             return np.full(len(partial), -np.inf)
         promising = np.argpartition(partial, -probes)[:, -probes:]
         scores = np.where(np.isneginf(np.take_along_axis(partial, promising, 1)), -np.inf, 0.0)
-        for block in self.blocks:
+        for block in self._blocks:
             scores += np.einsum("dq,dqp->qp", columns[block], self._columns[block, promising])
         return np.partition(scores, -k)[:, -k]

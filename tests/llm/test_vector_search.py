@@ -2,9 +2,11 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 
 from leadsieve.llm import jobs, statements
-from leadsieve.llm.vector_search import Search, VerticalLayout, quantized, top_inner_products
+from leadsieve.llm.vector_blocks import quantized
+from leadsieve.llm.vector_search import Search, VerticalLayout, top_inner_products
 from leadsieve.sources.tables import local_table
 from tests.llm.corpora import with_clashing_columns
 from tests.support import assert_matches_sql, assert_same_rows, rows_of
@@ -28,7 +30,7 @@ def test_many_blocks_and_a_third_of_equal_vectors_change_nothing(spark):
     values[::3] = 2
     vectors = dict(enumerate(values.tolist()))
     table = local_table(spark, vectors.items(), "vec_id bigint, embedding array<int>")
-    found = top_inner_products(table.where("vec_id < 70"), table, Search(k=4, dimension_block=3, block_values=400))
+    found = top_inner_products(table.where("vec_id < 70"), table, Search(k=4, dimension_block=3, block_values=1200))
     assert rows_of(found) == brute_force(vectors, range(70), 4)
 
 
@@ -41,7 +43,7 @@ def test_real_vectors_get_real_scores(spark):
 
 def test_odd_rows_take_no_part_and_short_vectors_are_padded(spark):
     usable = [(0, [1.0, -0.001]), (1, [0.5]), (1, [0.5]), (1, [0.25, 9.0]), (2, []), (3, [-1.0, 0.0])]
-    unusable = [(4, None), (5, [1.0, None]), (6, [math.nan]), (7, [1.0, -math.inf]), (8, [1e30]), (None, [1.0])]
+    unusable = [(4, None), (5, [1.0, None]), (6, [math.nan]), (7, [1.0, -math.inf]), (None, [1.0])]
     table = local_table(spark, usable + unusable, "vec_id bigint, embedding array<float>")
     vectors = with_clashing_columns(quantized(table), "id", "vector", "x", "score", "rank")
     found = top_inner_products(vectors.where("vec_id IN (0, 5, 6)"), vectors)
@@ -50,6 +52,18 @@ def test_odd_rows_take_no_part_and_short_vectors_are_padded(spark):
     assert rows_of(top_inner_products(vectors.limit(0), vectors)) == []
 
 
+def test_huge_vectors_take_part_and_only_a_returned_score_beyond_a_long_is_an_error(spark):
+    rows = [(0, [1.0, 0.0]), (1, [2e7, 0.0]), (2, [1.0, 2e7]), (3, [-2e7, 0.0])]
+    vectors = quantized(local_table(spark, rows, "vec_id bigint, embedding array<double>"))
+    huge = 256**2 * 20_000_000
+    found = top_inner_products(vectors.where("vec_id < 2"), vectors, Search(k=2))
+    assert rows_of(found) == [(0, 1, 1, huge), (0, 2, 2, 256**2), (1, 1, 0, huge), (1, 2, 2, huge)]
+    with pytest.raises(PySparkException, match="does not fit a long"):
+        top_inner_products(vectors.where("vec_id = 1"), vectors, Search(k=3)).collect()
+    with pytest.raises(PySparkException, match="Too large"):
+        quantized(local_table(spark, [([1e30],)], "embedding array<float>")).collect()
+
+
 @pytest.mark.parametrize("k", [1, 5])
 def test_bounds_prune_most_candidates_but_never_a_result(k):
     chance = np.random.default_rng(3)
