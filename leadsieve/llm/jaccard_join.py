@@ -1,35 +1,49 @@
 """The exact self-join of documents by the Jaccard similarity of their word shingles, through PartEnum signatures.
 
-Documents with equal sets are collapsed to the smallest of them. Sets that share a signature are candidates, but
-are never written out as pairs. Each set gets a home instead, a chunk of bounded size that it shares with most of
-its candidates, and a task verifies one chunk. A set then visits the other chunks in which it has candidates.
-
-When only the groups are wanted, most visits are needless: a signature whose sets are already connected is settled,
-and otherwise only the sets outside its largest component travel. While those are many, each component first sends
-a few delegates, which joins up the pieces of a group that fills many chunks. So a third of the corpus may be linked
-near copies of one text without the work growing with the square of their number.
+1. Every document is signed where it lies, and documents with equal sets are collapsed by their digests.
+2. The signatures are shuffled, with nothing but a number for their set. Those that the same sets share are merged
+   into one bucket. A set goes on only if it shares a quorum of its signatures; just these sets are ever stored.
+3. Candidates are never written out as pairs. Each set gets a home instead, a chunk of bounded size that it shares
+   with most of its candidates, and a task verifies one chunk.
+4. A set with candidates in other chunks sends its sketch to their region, a run of chunks whose sketches fit one
+   task. It follows with its shingles only into the chunks in which the sketch leaves a link possible.
+
+When only the groups are wanted, most visits are needless: a bucket whose sets are already connected is settled,
+and otherwise only the sets outside its largest component travel. While those are many, large components first
+send a few delegates, which joins up the pieces of a group that fills many chunks. So a third of the corpus may be
+linked near copies of one text without the work growing with the square of their number.
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from leadsieve.errors import InputError
 from leadsieve.functions.expressions import derive, project, summarize
+from leadsieve.functions.numeric import total
 from leadsieve.llm.part_enum import PartEnum
-from leadsieve.llm.rows import with_row_values
-from leadsieve.llm.set_verification import verified_links
-from leadsieve.llm.shingle_sets import NODE, profile_documents
-from leadsieve.llm.tasks import Store, map_groups, workspace
+from leadsieve.llm.rows import row_key, with_row_values
+from leadsieve.llm.set_verification import screened_visits, verified_links
+from leadsieve.llm.shingle_sets import Signer
+from leadsieve.llm.tasks import Columns, Store, map_groups, workspace
 from leadsieve.operators.components import connected_components
-from leadsieve.operators.lookups import lookup
+from leadsieve.operators.lookups import lookup, narrowed_to
 from leadsieve.operators.ordering import first_per_group, top_per_group
-from leadsieve.runtime import spill
+from leadsieve.runtime import spill, spread_if_small
+
+LINKS = "node bigint, other bigint, jaccard double"
 
 # What a set weighs in its chunk besides its shingles, which bounds the number of sets there.
 SET_WEIGHT = 200
+WEIGHT = f"sum(n_shingles + {SET_WEIGHT})"
+
+# A sketch takes at most this fraction of the room of its set.
+CHUNKS_PER_REGION = 16
 
 DELEGATES = 8
 
@@ -38,16 +52,15 @@ DELEGATES = 8
 class Similarity:
     """Documents link if their sets of ``shingle_words`` have a Jaccard similarity of at least ``threshold``.
 
-    ``shard_bytes`` of text and ``chunk_shingles`` are what a task holds at a time; they never change a result.
+    ``chunk_shingles`` is what a task holds at a time; it never changes a result.
     """
 
     shingle_words: int = 5
     threshold: float = 0.8
-    shard_bytes: int = 8 * 1024 * 1024
     chunk_shingles: int = 1_000_000
 
     def __post_init__(self) -> None:
-        if min(self.shingle_words, self.shard_bytes, self.chunk_shingles) < 1 or not 0 < self.threshold <= 1:
+        if min(self.shingle_words, self.chunk_shingles) < 1 or not 0 < self.threshold <= 1:
             raise InputError("Sizes must be positive, and the threshold above 0 and at most 1")
 
     @property
@@ -58,12 +71,12 @@ class Similarity:
 def similarity_components(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """(doc_id, n_shingles, component_id) for every row; the component is the smallest id that links lead to.
 
-    Reads ``doc_id`` and the whole ``text``. A text with fewer words than a shingle is one shingle. One that is null
-    or has no words links with nothing. Rows that repeat an id are documents of their own, and a null id counts as
-    the smallest. An empty table gives no rows. Shingles are compared by 64-bit hashes.
+    Reads ``doc_id`` and the whole ``text``, however long. A text with fewer words than a shingle is one shingle. One
+    that is null or has no words has no shingle and links with nothing. Rows that repeat an id are documents of their
+    own, and a null id counts as the smallest. An empty table gives no rows. Shingles are compared by 64-bit hashes.
     """
     grouped = _grouped(docs, similarity)
-    return project(grouped, doc_id="node.doc_id", n_shingles="n_shingles", component_id="root.doc_id")
+    return project(grouped, doc_id="document.doc_id", n_shingles="n_shingles", component_id="first.doc_id")
 
 
 def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tuple[DataFrame, DataFrame]:
@@ -74,56 +87,55 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tup
     """
     with workspace(docs.sparkSession, "jaccard") as store:
         join = _Join(docs, similarity, store)
-        ends = {"doc_id": "least(node, other).doc_id", "other_id": "greatest(node, other).doc_id"}
-        members = project(join.members, doc_id="member.doc_id", representative_id="node.doc_id")
-        return spill(project(join.all_links(), **ends, jaccard="jaccard")), spill(members)
+        ids = join.homes.select("node", "document.doc_id")
+        links = store(join.all_links()).join(ids, "node").join(ids.toDF("other", "other_id"), "other")
+        links = project(links, "jaccard", ids="sort_array(array(doc_id, other_id))")
+        members = project(join.members, doc_id="document.doc_id", representative_id="representative.doc_id")
+        return spill(project(links, doc_id="ids[0]", other_id="ids[1]", jaccard="jaccard")), spill(members)
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row, with all its columns, of each of the :func:`similarity_components`: that with the smallest id."""
-    grouped = _grouped(docs, similarity)
-    surplus = summarize(grouped, "node", is_root="min(node = root)", rows="count(*)").where("rows > 1 OR NOT is_root")
-    surplus = spill(project(surplus, key="node", value="is_root"))
-    marked, is_root = with_row_values(docs, surplus, "text")
-    kept = marked.where(f"{is_root} IS NULL")
+    alike = summarize(_grouped(docs, similarity), "document", is_first="min(document = first)", rows="count(*)")
+    surplus = spill(project(alike.where("rows > 1 OR NOT is_first"), key="document", value="is_first"))
+    marked, is_first = with_row_values(docs, surplus, "text")
+    kept = marked.where(f"{is_first} IS NULL")
     if not surplus.where("value").isEmpty():
-        kept = kept.union(first_per_group(marked.where(is_root), ["doc_id", "text"], "to_json(struct(*))"))
-    return kept.drop(is_root)
+        kept = kept.union(first_per_group(marked.where(is_first), ["doc_id", "text"], "to_json(struct(*))"))
+    return kept.drop(is_first)
 
 
 def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """(document, n_shingles, first) per row, with the first document of its component."""
     with workspace(docs.sparkSession, "jaccard") as store:
         join = _Join(docs, similarity, store)
-        rooted = join.members.join(join.roots(), "node", "left")
-        return spill(project(rooted, node="member", n_shingles="n_shingles", root="coalesce(root, node)"))
+        homes = join.homes_in(join.roots())
+        firsts = lookup(homes, summarize(homes, "component", first="min(document)"), ["component"], ["node"])
+        grouped = lookup(join.members, firsts.select("node", "first"), ["node"], ["serial"])
+        return spill(project(grouped, "document", "n_shingles", first="coalesce(first, representative)"))
 
 
 class _Join:
-    """A ``node`` names a document and, among the candidates, its set.
-
-    Every join is between stored tables, where adaptive execution splits the tasks of frequent keys.
-    """
+    """A ``node`` is the serial number of a set's first document. ``members`` gives every document its node."""
 
     def __init__(self, docs: DataFrame, similarity: Similarity, store: Store):
-        self._similarity, self._store = similarity, store
-        scheme = PartEnum(similarity.exact_threshold)
-        profiles = store(profile_documents(docs, similarity.shingle_words, scheme, similarity.shard_bytes))
-        hopeful, alone = profiles.where("digest IS NOT NULL"), profiles.where("digest IS NULL")
-        representatives = store(summarize(hopeful, "digest", node="min(node)", n_shingles="min(n_shingles)"))
-        copies = project(hopeful, "digest", member="node").join(representatives, "digest")
-        self.members = project(alone, "node", "n_shingles", member="node").unionByName(copies.drop("digest"))
-        self._sets = store(hopeful.drop("digest").join(representatives, "node", "left_semi").dropDuplicates(["node"]))
-        self._postings = self._shared_signatures()
-        anchored = store(summarize(self._postings, "node", "weight", anchor="min(anchor)"))
-        self._chunks = math.ceil((anchored.selectExpr("sum(weight)").first()[0] or 1) / similarity.chunk_shingles)
-        self._homes = self._dealt(anchored)
+        self._threshold, self._capacity, self._store = similarity.exact_threshold, similarity.chunk_shingles, store
+        docs = spread_if_small(docs.select("doc_id", "text"), "doc_id")
+        signer = Signer.for_corpus(docs, similarity.shingle_words, PartEnum(self._threshold))
+        self.members = self._collapsed(store(derive(signer.profiles(docs), serial="monotonically_increasing_id()")))
+        distinct = self.members.where("node = serial")
+        self._postings = store(self._shared_signatures(distinct))
+        self._chunks, self.homes = self._dealt(distinct)
+        texts = lookup(project(docs, "text", document=row_key("text")), self.homes, ["document"], ["document"])
+        texts = texts.where("node IS NOT NULL").select("node", "n_shingles", "chunk", "text").dropDuplicates(["node"])
+        self._sets = store(signer.contents(texts))
 
     def all_links(self) -> DataFrame:
         """Every link once. Of two sets in different chunks, that of the earlier chunk travels."""
-        homes = derive(self._homes, component="node")
-        postings = self._store(self._postings.select("signature", "node").join(homes, "node"))
-        abroad = self._visited(homes, self._routes(postings, postings).where("chunk < destination"), every_link=True)
-        return self._links_at_home(every_link=True).union(abroad)
+        homes = derive(self.homes, component="node")
+        postings = self._unsettled(self._postings, homes)
+        visits = self._screened(homes, postings, postings).where("chunk <= destination")
+        return self._links_at_home(every_link=True).union(self._links_abroad(visits, every_link=True))
 
     def roots(self) -> DataFrame:
         """(node, root) for every set that is not the smallest of its component.
@@ -133,69 +145,105 @@ class _Join:
         roots = connected_components(self._store(self._links_at_home(every_link=False)))
         postings, travellers, is_complete = self._postings, math.inf, self._chunks == 1
         while not is_complete:
-            homes = self._store(derive(self._homes.join(roots, "node", "left"), component="coalesce(root, node)"))
+            homes = self.homes_in(roots)
             postings = self._unsettled(postings, homes)
             travelling = postings.where("component != largest.component")
-            travellers, earlier = travelling.count(), travellers
-            if not travellers:
+            if travelling.isEmpty():
                 break
-            is_complete = not self._similarity.chunk_shingles < travellers <= earlier / 2
-            routes = self._routes(travelling, postings) if is_complete else _delegates(travelling)
-            bridges = self._store(self._visited(homes, routes.where("chunk != destination"), every_link=False))
+            crowds = summarize(homes, "component", sets="count(*)").where(f"sets > {DELEGATES}")
+            crowded = travelling.join(crowds, "component", "left_semi")
+            travellers, earlier = crowded.selectExpr(total("signatures")).first()[0], travellers
+            is_complete = not self._capacity < travellers <= earlier / 2
+            visits = self._screened(homes, travelling, postings) if is_complete else _delegates(homes, crowded)
+            bridges = self._store(self._links_abroad(visits, every_link=False))
             if not bridges.isEmpty():
                 roots = connected_components(bridges.select("node", "other").union(roots))
         return roots
 
-    def _shared_signatures(self) -> DataFrame:
-        """A posting per set and signature that it shares with a set small enough to be similar to it.
+    def homes_in(self, roots: DataFrame) -> DataFrame:
+        """The homes with the ``component`` of each set."""
+        return self._store(derive(self.homes.join(roots, "node", "left"), component="coalesce(root, node)"))
 
-        A set's ``reach`` is the size of the largest set that its shared shingles, of eight bytes each, suffice for.
+    def _collapsed(self, profiles: DataFrame) -> DataFrame:
+        equal = summarize(profiles, "digest", twin="min(struct(document, serial))", copies="count(digest)")
+        twinned = lookup(profiles, self._store(equal.where("copies > 1").drop("copies")), ["digest"], ["serial"])
+        return derive(twinned, node="coalesce(twin.serial, serial)", representative="coalesce(twin.document, document)")
+
+    def _shared_signatures(self, sets: DataFrame) -> DataFrame:
+        """(bucket, anchor, node, signatures). The anchor stands for one of the bucket's sets, drawn by a hash.
+
+        Rare signatures are shuffled once. A common one may be in a third of all sets, so it is summed up first.
         """
-        over, under = self._similarity.exact_threshold.as_integer_ratio()
-        sets = derive(self._sets, reach=f"length(shingles) div 8 * {over + under} div {over} - n_shingles")
-        signed = project(sets, "node", "n_shingles", "reach", signature="explode(signatures)")
-        buckets = summarize(signed, "signature", anchor="min(xxhash64(node))", smallest="min(n_shingles)", n="count(*)")
-        postings = signed.join(self._store(buckets.where("n > 1")), "signature").where("smallest <= reach")
-        return self._store(project(postings, "signature", "node", "anchor", weight=f"n_shingles + {SET_WEIGHT}"))
-
-    def _dealt(self, anchored: DataFrame) -> DataFrame:
-        """Sets with the same anchor, the first of all their candidates, share a chunk as far as they fit one."""
-        groups = summarize(anchored, "anchor", pieces=f"ceil(sum(weight) / {self._similarity.chunk_shingles})")
+        measures = {"bucket": "bit_xor(xxhash64(node))", "anchor": "min(xxhash64(node))", "sets": "count(*)"}
+        rare, common = (project(sets, "node", signature=f"explode({kind})") for kind in ("rare", "common"))
+        rare = derive(rare, **{name: f"{sql} OVER (PARTITION BY signature)" for name, sql in measures.items()})
+        common = self._store(common)
+        buckets = self._store(summarize(common, "signature", **measures).where("sets > 1"))
+        postings = rare.unionByName(lookup(common, buckets, ["signature"], ["node"])).where("sets > 1")
+        return summarize(postings, "bucket", "anchor", "node", signatures="count(*)")
+
+    def _dealt(self, sets: DataFrame) -> tuple[int, DataFrame]:
+        """The number of chunks, and the homes. Sets with the same first anchor share a chunk as far as they fit one."""
+        sharing = summarize(self._postings, "node", anchor="min(anchor)", signatures="sum(signatures)")
+        described = sets.select("node", "document", "n_shingles", "quorum").join(sharing.hint("merge"), "node")
+        anchored = self._store(described.where("signatures >= quorum"))
+        chunks = math.ceil((anchored.selectExpr(WEIGHT).first()[0] or 1) / self._capacity)
+        groups = summarize(anchored, "anchor", pieces=f"ceil({WEIGHT} / {self._capacity})")
         cut = lookup(anchored, groups.where("pieces > 1"), ["anchor"], ["node"])
-        chunk = f"(pmod(anchor, {self._chunks}) + pmod(xxhash64(node), coalesce(pieces, 1))) % {self._chunks}"
-        return self._store(project(cut, "node", "weight", chunk=chunk))
-
-    def _links_at_home(self, every_link: bool) -> DataFrame:
-        return self._verified(derive(self._homes, component="node", tile="0L", visiting="false"), every_link)
+        chunk = f"(pmod(anchor, {chunks}) + pmod(xxhash64(anchor, node), coalesce(pieces, 1))) % {chunks}"
+        return chunks, self._store(project(cut, "node", "document", "n_shingles", "quorum", chunk=chunk))
 
     def _unsettled(self, postings: DataFrame, homes: DataFrame) -> DataFrame:
-        """The postings of signatures that span several chunks and components, with the ``largest`` of the latter."""
-        placed = self._store(postings.select("signature", "node").join(homes.drop("root"), "node"))
-        parts = summarize(placed, "signature", "component", size="count(*)", first="min(chunk)", last="max(chunk)")
+        """The postings of buckets that span several chunks and components, with the ``largest`` of the latter."""
+        located = homes.select("node", "chunk", "component")
+        placed = self._store(postings.select("bucket", "node", "signatures").join(located, "node"))
+        parts = summarize(placed, "bucket", "component", size="count(*)", first="min(chunk)", last="max(chunk)")
         is_open = "count(*) > 1 AND min(first) < max(last)"
-        signatures = summarize(parts, "signature", largest="max(struct(size, component, first))", is_open=is_open)
-        return self._store(placed.join(self._store(signatures.where("is_open")), "signature"))
-
-    def _routes(self, travelling: DataFrame, postings: DataFrame) -> DataFrame:
-        """Add as ``destination`` every chunk that has the signature."""
-        return travelling.join(self._store(project(postings, "signature", destination="chunk").distinct()), "signature")
-
-    def _visited(self, homes: DataFrame, routes: DataFrame, every_link: bool) -> DataFrame:
-        """Verify sets at their destinations. A chunk is copied for each load of visitors."""
-        visits = self._store(project(routes, "node", "weight", "component", chunk="destination").distinct())
-        loads = self._store(summarize(visits, "chunk", tiles=f"ceil(sum(weight) / {self._similarity.chunk_shingles})"))
-        visitors = derive(visits.join(loads, "chunk"), tile="pmod(xxhash64(chunk, node), tiles)", visiting="true")
-        residents = derive(homes.join(loads, "chunk"), tile="explode(sequence(0, tiles - 1))", visiting="false")
-        return self._verified(visitors.unionByName(residents, allowMissingColumns=True), every_link)
-
-    def _verified(self, placed: DataFrame, every_link: bool) -> DataFrame:
-        threshold = self._similarity.exact_threshold
-        seats = project(placed, "node", "chunk", "tile", "visiting", component="string(component)")
-        sets, ddl = seats.join(self._sets, "node"), f"node {NODE}, other {NODE}, jaccard double"
-        return map_groups(sets, ["chunk", "tile"], lambda tile: verified_links(tile, threshold, every_link), ddl)
-
-
-def _delegates(travelling: DataFrame) -> DataFrame:
-    """A few postings of each component, bound for the largest components that it shares a signature with."""
+        buckets = summarize(parts, "bucket", largest="max(struct(size, component, first))", is_open=is_open)
+        return self._store(placed.join(self._store(buckets.where("is_open")), "bucket"))
+
+    def _screened(self, homes: DataFrame, travelling: DataFrame, postings: DataFrame) -> DataFrame:
+        """The homes of travellers and their hosts, once for each ``destination`` in which they may have a link.
+
+        Every signature of an undiscovered link is carried by one of its two sets, so one carries half its quorum.
+        """
+        region = f"chunk div {CHUNKS_PER_REGION}"
+        routes = travelling.join(self._store(project(postings, "bucket", place=region).distinct()), "bucket")
+        carried = summarize(routes, "node", "place", signatures="sum(signatures)").join(homes, "node")
+        residents = derive(homes.join(postings, "node", "left_semi"), place=region)
+        seats = self._seats(residents, carried.where("2 * signatures >= quorum"), self._capacity * CHUNKS_PER_REGION)
+        sketches = self._sets.drop("shingles", "signatures")
+        screen = partial(screened_visits, threshold=self._threshold)
+        visits = _in_tiles(seats, sketches, screen, "node bigint, destination bigint")
+        return self._store(visits.distinct().join(homes, "node"))
+
+    def _links_at_home(self, every_link: bool) -> DataFrame:
+        verify = partial(verified_links, threshold=self._threshold, every_link=every_link)
+        return map_groups(derive(self._sets, component="node", visiting="false"), ["chunk"], verify, LINKS)
+
+    def _links_abroad(self, visits: DataFrame, every_link: bool) -> DataFrame:
+        placed = derive(visits, place="destination")
+        seats = self._seats(placed.where("chunk = place"), placed.where("chunk != place"), self._capacity)
+        verify = partial(verified_links, threshold=self._threshold, every_link=every_link)
+        return _in_tiles(seats, self._sets, verify, LINKS)
+
+    def _seats(self, residents: DataFrame, visitors: DataFrame, capacity: int) -> DataFrame:
+        """Deal the visitors of each ``place`` into tiles of bounded weight, each with a copy of its residents."""
+        visitors = self._store(visitors.select("node", "n_shingles", "component", "place").distinct())
+        loads = summarize(visitors, "place", tiles=f"ceil({WEIGHT} / {capacity})")
+        guests = derive(visitors.join(loads, "place"), tile="pmod(xxhash64(place, node), tiles)", visiting="true")
+        hosts = derive(residents.join(loads, "place"), tile="explode(sequence(0, tiles - 1))", visiting="false")
+        columns = ("node", "place", "tile", "visiting", "component")
+        return self._store(guests.select(*columns).union(hosts.select(*columns)))
+
+
+def _in_tiles(seats: DataFrame, sets: DataFrame, examine: Callable[[pa.Table], Columns], ddl: str) -> DataFrame:
+    """Only the sets that have a seat are moved."""
+    return map_groups(narrowed_to(sets, seats.select("node")).join(seats, "node"), ["place", "tile"], examine, ddl)
+
+
+def _delegates(homes: DataFrame, travelling: DataFrame) -> DataFrame:
+    """Every set is at home, and a few of each component visit the largest ones that it shares a bucket with."""
     bound = derive(travelling, destination="largest.first").where("chunk != destination")
-    return top_per_group(bound, ["component"], "largest DESC, xxhash64(node)", DELEGATES, "place")
+    chosen = top_per_group(bound, ["component"], "largest DESC, xxhash64(node)", DELEGATES, "rank")
+    return chosen.select("node", "destination").join(homes, "node").unionByName(derive(homes, destination="chunk"))

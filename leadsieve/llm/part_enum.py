@@ -1,15 +1,15 @@
 """PartEnum signatures (Arasu, Ganti and Kaushik, "Efficient Exact Set-Similarity Joins", 2006).
 
 Similar sets of about the same size differ in few elements. The domain of elements is cut into parts, so many that
-in one of them the two sets differ in at most ``tolerated`` elements. Each part is cut into ``cells``, and a set has
+in some of them the two sets differ in at most ``tolerated`` elements. Each part is cut into ``cells``, and a set has
 a signature for every way of leaving ``tolerated`` cells out: a hash of its elements in the others. The two sets
 agree on one of those. Sizes are grouped into bands that share their cuts, and a pair meets in the band of its
 larger set.
 
-There are more parts than that argument needs, which lets a set keep only its rarest signatures: in an order that
-all sets share, the first so many that the permitted differences cannot spoil them all. The first signature that two
-similar sets have in common is then kept by both. Signatures of empty cells and of stock passages, which would bring
-unrelated sets together, come last.
+There are more parts than that argument needs, which has two uses. Similar sets share not one signature but a quorum
+of them, which chance encounters do not reach. And a set keeps only its rarest signatures: in an order that all sets
+share, the first so many that the permitted differences leave a quorum unspoiled. The first signatures that two
+similar sets have in common are then kept by both. Signatures of empty cells and of stock passages come last.
 """
 
 import math
@@ -27,8 +27,17 @@ from leadsieve.llm.text import scramble
 # How many times the parts that the largest sets of a band need. A band holds the sizes of one bit length.
 SPARE_PARTS = 1.5
 
-# The frequency given to a signature without elements, above that of any element.
-EVERYWHERE = 1 << 16
+# The quorum grows by one for so many permitted differences, since large sets meet by chance more often.
+SMALLEST_QUORUM = 2
+DIFFERENCES_PER_VOTE = 8
+
+# Of equally rare signatures, those with fewer elements than this come later. Then the first subset of every part
+# goes before the others, since one difference can spoil two signatures of the same part.
+ENOUGH_ELEMENTS = 2
+RANKS_PER_LEVEL = 2 * (ENOUGH_ELEMENTS + 1)
+
+# The frequency level of a signature without elements, above that of any element.
+EVERYWHERE = 127
 
 
 @dataclass(frozen=True)
@@ -43,23 +52,27 @@ class PartEnum:
         if not 0 < self.threshold <= 1 or not 0 <= self.tolerated < self.cells:
             raise InputError("The threshold must be above 0 and at most 1, and a signature must keep a cell")
 
-    def signatures(self, sets: Ragged, frequencies: np.ndarray) -> Ragged:
-        """The signatures under which each set has to be looked for.
+    def signatures(self, sets: Ragged, levels: np.ndarray) -> tuple[Ragged, np.ndarray]:
+        """The signatures under which each set has to be looked for, and the level of the rarest element in each.
 
-        The elements of a set are ascending 64-bit hashes. ``frequencies`` rates each of them, alike in all sets and
-        below ``EVERYWHERE``; 1 promises that no other set has it. Signatures with such an element match nothing,
-        so they count as kept but are not returned.
+        The elements are 64-bit hashes. ``levels`` rates how frequent each is, from 0 to below ``EVERYWHERE``. Any
+        rating that is alike in all sets keeps the guarantee of :meth:`quorum`; a good one brings few others together.
         """
         owners, bands = self._bands(sets.lengths)
-        farthest = self._farthest_in_band(bands)
-        parts = np.ceil(SPARE_PARTS * (farthest + 1) / (self.tolerated + 1)).astype(np.int64)
-        rated = sets.holding(frequencies).take(owners)
-        signatures, rarity = self._enumerate(sets.take(owners), rated.values, bands, parts)
-        shared = rated.holding(rated.values > 1).sums(np.int64)
         over, under = self.threshold.as_integer_ratio()
-        kept = self._rarest(signatures, rarity, parts, np.minimum(farthest, shared * (under - over) // over))
-        wanted = signatures.keep(kept & (rarity > 1))
-        return Ragged.of_lengths(wanted.values, np.bincount(owners, wanted.lengths, len(sets)).astype(np.int64))
+        sizes, largest = sets.lengths[owners], (1 << bands) - 1
+        farthest = 2 * largest * (under - over) // (under + over)
+        parts = np.ceil(SPARE_PARTS * (farthest + self._votes(largest)) / (self.tolerated + 1)).astype(np.int64)
+        signatures, ranks = self._enumerate(sets.take(owners), sets.holding(levels).take(owners).values, bands, parts)
+        kept = self._first(ranks, parts, np.minimum(farthest, self._differences(sizes)) + self._votes(sizes))
+        wanted = ranks.holding(signatures).keep(kept)
+        counts = np.bincount(owners, wanted.lengths, len(sets)).astype(np.int64)
+        return Ragged.of_lengths(scramble(wanted.values), counts), ranks.values[kept] // RANKS_PER_LEVEL
+
+    def quorum(self, sizes: np.ndarray) -> np.ndarray:
+        """How many signatures a set of each size shares, at least, with every set that is similar to it."""
+        over, under = self.threshold.as_integer_ratio()
+        return self._votes(sizes * over // under)
 
     @cached_property
     def _subsets(self) -> np.ndarray:
@@ -67,11 +80,19 @@ class PartEnum:
 
     @cached_property
     def _spoiling_costs(self) -> np.ndarray:
-        """How many more differences it takes to spoil the first, second, ... signature of one part as well."""
+        """How many more differences, 0 or 1, it takes to spoil the first, second, ... signature of a part as well."""
         count, size = self._subsets.shape
         spoiled = [count - math.comb(self.cells - differences, size) for differences in range(self.tolerated + 2)]
         return np.diff(np.searchsorted(spoiled, np.arange(count + 1)))
 
+    def _differences(self, sizes: np.ndarray) -> np.ndarray:
+        over, under = self.threshold.as_integer_ratio()
+        return sizes * (under - over) // over
+
+    def _votes(self, sizes: np.ndarray) -> np.ndarray:
+        """How many of the signatures that a set keeps are sure to occur in any similar set."""
+        return SMALLEST_QUORUM + self._differences(sizes) // DIFFERENCES_PER_VOTE
+
     def _bands(self, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(set, band) for the bands of all sizes from a set's own to that of its largest possible partner."""
         over, under = self.threshold.as_integer_ratio()
@@ -79,32 +100,37 @@ class PartEnum:
         counts = np.where(sizes > 0, last - own + 1, 0)
         return np.repeat(np.arange(len(sizes)), counts), ranges(own, counts)
 
-    def _farthest_in_band(self, bands: np.ndarray) -> np.ndarray:
-        over, under = self.threshold.as_integer_ratio()
-        return 2 * ((1 << bands) - 1) * (under - over) // (under + over)
-
     def _enumerate(
-        self, sets: Ragged, frequencies: np.ndarray, bands: np.ndarray, parts: np.ndarray
-    ) -> tuple[Ragged, np.ndarray]:
-        """All signatures of each set, part after part, and the frequency of the rarest element in each."""
+        self, sets: Ragged, levels: np.ndarray, bands: np.ndarray, parts: np.ndarray
+    ) -> tuple[np.ndarray, Ragged]:
+        """All signatures of each set, part after part, and the rank of each in the shared order."""
         cells = Ragged.of_lengths(np.zeros(parts.sum() * self.cells, np.uint64), parts * self.cells)
         within = (sets.values >> np.uint64(32)).view(np.int64) * np.repeat(cells.lengths, sets.lengths) >> 32
-        cell, rarity = np.repeat(cells.offsets[:-1], sets.lengths) + within, np.full(len(cells.values), EVERYWHERE)
-        np.add.at(cells.values, cell, scramble(sets.values))
-        np.minimum.at(rarity, cell, frequencies.astype(rarity.dtype))
+        cell = np.repeat(cells.offsets[:-1], sets.lengths) + within
+        rarest = np.full(len(cells.values), EVERYWHERE, np.int16)
+        np.add.at(cells.values, cell, sets.values)
+        np.minimum.at(rarest, cell, levels.astype(rarest.dtype))
+        sizes = np.minimum(np.bincount(cell, minlength=len(rarest)), ENOUGH_ELEMENTS).astype(rarest.dtype)
+        lacking = np.maximum(ENOUGH_ELEMENTS - self._per_subset(np.add, sizes), 0)
+        ranks = self._per_subset(np.minimum, rarest) * RANKS_PER_LEVEL + 2 * lacking + 1
+        ranks[:: len(self._subsets)] -= 1
         counts = parts * len(self._subsets)
         names = scramble(ranges(bands << 40, counts))
-        contents = cells.values.reshape(-1, self.cells)[:, self._subsets].sum(axis=2).ravel()
-        rarity = rarity.reshape(-1, self.cells)[:, self._subsets].min(axis=2).ravel()
-        return Ragged.of_lengths(scramble(names + contents), counts), rarity
+        return names + self._per_subset(np.add, cells.values), Ragged.of_lengths(ranks, counts)
+
+    def _per_subset(self, combine: np.ufunc, cells: np.ndarray) -> np.ndarray:
+        return combine.reduce(cells.reshape(-1, self.cells).T[self._subsets], axis=1, dtype=cells.dtype).T.ravel()
 
-    def _rarest(self, signatures: Ragged, rarity: np.ndarray, parts: np.ndarray, farthest: np.ndarray) -> np.ndarray:
-        """Keep a signature if ``farthest`` differences could spoil all that come before it."""
-        order = np.lexsort((signatures.values, rarity, signatures.owners()))
+    def _first(self, ranks: Ragged, parts: np.ndarray, budgets: np.ndarray) -> np.ndarray:
+        """Keep a signature if fewer than ``budgets`` differences could spoil all that come before it.
+
+        Equal ranks go by position, which a signature has alike in every set of its band.
+        """
+        order = np.argsort(ranks.owners() << 16 | ranks.values, kind="stable")
         by_part = np.argsort(order // len(self._subsets), kind="stable")
         costs = np.empty(len(order), np.int64)
         costs[by_part] = np.tile(self._spoiling_costs, parts.sum())
         before = np.cumsum(costs) - costs
         kept = np.empty(len(order), bool)
-        kept[order] = before <= np.repeat(before[signatures.offsets[:-1]] + farthest, signatures.lengths)
+        kept[order] = before < np.repeat(before[ranks.offsets[:-1]] + budgets, ranks.lengths)
         return kept

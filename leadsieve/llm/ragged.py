@@ -56,6 +56,10 @@ class Ragged:
         offsets, values = self.offsets * self.values.itemsize, np.ascontiguousarray(self.values)
         return pa.Array.from_buffers(pa.large_binary(), len(self), [None, pa.py_buffer(offsets), pa.py_buffer(values)])
 
+    def to_lists(self) -> pa.Array:
+        """One list per row, for Spark to take apart."""
+        return pa.ListArray.from_arrays(self.offsets.astype(np.int32), self.values)
+
     def __len__(self) -> int:
         return len(self.offsets) - 1
 

@@ -1,53 +1,76 @@
-"""The exact Jaccard test of the sets in one task that share a signature."""
+"""What a task does with its sets: screen visitors by their sketches, or test candidates exactly."""
 
+from collections.abc import Iterator
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 from leadsieve.llm.ragged import Ragged
+from leadsieve.llm.set_sketches import possible_partners
 from leadsieve.llm.tasks import Columns
 
 
+def screened_visits(sets: pa.Table, threshold: Fraction) -> Columns:
+    """(node, destination) for visitors and residents whose sketches allow a link. They meet in the resident's chunk."""
+    chunks, is_wanted, rows, destinations = sets["chunk"].to_numpy(), np.zeros(len(sets), bool), [], []
+    for one, others in _unconnected_partners(sets, sets["component"].to_numpy(), threshold):
+        others = others[chunks[others] != chunks[one]]
+        is_wanted[others] = True
+        destinations.append(np.unique(chunks[others]))
+        rows.append(np.full(len(destinations[-1]), one))
+    nodes = sets["node"].take(np.concatenate([*rows, np.flatnonzero(is_wanted)]))
+    return {"node": nodes, "destination": np.concatenate([*destinations, chunks[is_wanted]])}
+
+
 def verified_links(sets: pa.Table, threshold: Fraction, every_link: bool) -> Columns:
-    """(node, other, jaccard) for similar sets: among the residents or, if there are visitors, between the two.
+    """(node, other, jaccard) for the similar sets among those that share a signature.
 
-    Unless ``every_link`` is wanted, sets that are known to be connected, by their ``component`` or by the links
-    found so far, are not compared. A group of near copies then costs about one comparison per member.
+    Residents are compared with each other or, if there are visitors, with those. Unless ``every_link`` is wanted,
+    sets that are known to be connected, by their ``component`` or by the links found so far, are not compared.
+    A group of near copies then costs about one comparison per member.
     """
-    sizes, visiting = sets["n_shingles"].to_numpy(), sets["visiting"].to_numpy()
-    elements = _shared_codes(Ragged.from_binary(sets["shingles"], np.uint64))
-    signatures = pc.list_flatten(sets["signatures"]).to_numpy()
-    buckets = _shared_codes(Ragged.of_lengths(signatures, pc.list_value_length(sets["signatures"]).to_numpy()))
-    members = Ragged.of_lengths(buckets.owners()[np.argsort(buckets.values)], np.bincount(buckets.values))
-    members = members.keep(~visiting[members.values])
-    components = sets["component"].combine_chunks().dictionary_encode().indices.to_numpy().copy()
-    shared_sizes, present = elements.lengths, np.zeros(elements.values.max(initial=0) + 1, bool)
+    sizes, components = sets["n_shingles"].to_numpy(), sets["component"].to_numpy().copy()
+    signatures, shingles = (_Overlaps(Ragged.from_binary(sets[name], np.uint64)) for name in ("signatures", "shingles"))
     over, under = threshold.as_integer_ratio()
-
     links = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-    for one in np.flatnonzero((visiting if visiting.any() else True) & (buckets.lengths > 0)):
-        others = np.flatnonzero(np.bincount(members.take(buckets[one]).values))
-        others = others[(visiting[one] | (others > one)) & (components[others] != components[one])]
-        needed = -(-(sizes[one] + sizes[others]) * over // (over + under))
-        reachable = np.minimum(shared_sizes[one], shared_sizes[others]) >= needed
-        if not reachable.any():
-            continue
-        others, theirs = others[reachable], elements.take(others[reachable])
-        present[elements[one]] = True
-        overlaps = theirs.holding(present[theirs.values]).sums(np.int64)
-        present[elements[one]] = False
-        similar = overlaps >= needed[reachable]
-        others, overlaps = others[similar], overlaps[similar]
-        links.append((np.full(len(others), one), others, overlaps / (sizes[one] + sizes[others] - overlaps)))
-        if not every_link:
+    for one, others in _unconnected_partners(sets, components, threshold):
+        others = others[signatures.between(one, others) > 0]
+        overlaps = shingles.between(one, others)
+        unions = sizes[one] + sizes[others] - overlaps
+        similar = overlaps * under >= unions * over
+        others = others[similar]
+        links.append((np.full(len(others), one), others, (overlaps / unions)[similar]))
+        if len(others) and not every_link:
             components[np.isin(components, components[others])] = components[one]
     ones, others, similarities = map(np.concatenate, zip(*links))
     return {"node": sets["node"].take(ones), "other": sets["node"].take(others), "jaccard": similarities}
 
 
-def _shared_codes(sets: Ragged) -> Ragged:
-    """Number the values that several of the sets have, and drop the others."""
-    codes = pa.array(sets.values).dictionary_encode().indices.to_numpy()
-    return sets.holding(codes).keep(np.bincount(codes)[codes] > 1)
+def _unconnected_partners(
+    sets: pa.Table, components: np.ndarray, threshold: Fraction
+) -> Iterator[tuple[int, np.ndarray]]:
+    """Each pair at most once. The caller may merge ``components`` along the way."""
+    visiting, sketches = sets["visiting"].to_numpy(), Ragged.from_binary(sets["sketch"], np.uint64)
+    residents = np.flatnonzero(~visiting)
+    asking = np.flatnonzero(visiting) if visiting.any() else residents
+    for one, others in possible_partners(sketches, sets["n_shingles"].to_numpy(), asking, residents, threshold):
+        others = others[(visiting[one] | (others > one)) & (components[others] != components[one])]
+        if len(others):
+            yield one, others
+
+
+class _Overlaps:
+    """Counts the values that rows have in common. Values are numbered, and those of a single row dropped."""
+
+    def __init__(self, rows: Ragged):
+        codes = pa.array(rows.values).dictionary_encode().indices.to_numpy()
+        counts = np.bincount(codes)
+        self._rows, self._present = rows.holding(codes).keep(counts[codes] > 1), np.zeros(len(counts), bool)
+
+    def between(self, one: int, others: np.ndarray) -> np.ndarray:
+        theirs = self._rows.take(others)
+        self._present[self._rows[one]] = True
+        overlaps = theirs.holding(self._present[theirs.values]).sums(np.int64)
+        self._present[self._rows[one]] = False
+        return overlaps

@@ -1,28 +1,40 @@
 """Documents as sets of word shingles, each with the signatures under which its similar sets are found.
 
-Choosing the rarest signatures needs the frequency of every shingle in the whole corpus. The documents are dealt
-into shards of a few megabytes. Each shard counts its own shingles and sends the counts, as one packed message per
-range of hashes, to be added up; a shingle that a third of the corpus has thus costs one entry per shard. Only the
-totals of shingles in several documents come back.
+Choosing the rarest signatures needs to know which shingles are frequent. That is read from a hashed table of fixed
+size, to which every text contributes. The table only orders the signatures, and any order that all sets share finds
+every link. So the documents are signed where they lie, and no text is shuffled for it.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
-from leadsieve.functions.expressions import project
-from leadsieve.llm.part_enum import EVERYWHERE, PartEnum
+from leadsieve.functions.expressions import project, summarize
+from leadsieve.llm.part_enum import PartEnum
 from leadsieve.llm.ragged import Ragged, run_offsets
 from leadsieve.llm.rows import row_key
-from leadsieve.llm.tasks import Columns, map_cogroups, map_groups, shard_count, slices
+from leadsieve.llm.set_sketches import parity_sketches
+from leadsieve.llm.tasks import Columns, map_partitions, map_slices, slices
 from leadsieve.llm.text import characters, ngram_hashes, tokens_left, words
 
-NODE = "struct<doc_id: bigint, content: bigint>"
-MESSAGES = "shard int, bucket int, prints binary, counts binary"
-PROFILES = f"node {NODE}, n_shingles bigint, digest binary, shingles binary, signatures array<bigint>"
+DOCUMENT = "struct<doc_id: bigint, content: bigint>"
+PROFILES = f"""document {DOCUMENT}, n_shingles bigint, digest binary, quorum bigint,
+    rare array<bigint>, common array<bigint>"""
+CONTENTS = "shingles binary, signatures binary, sketch binary"
+
+# A task counts this many shingles at a time, and reports those that several different sets among them have.
+COUNTED_AT_ONCE = 2_000_000
+SEVERAL = 3
+
+# The table has a byte per slot. Only its highest slots are kept, so that few rare shingles seem frequent.
+SLOTS = 1 << 22
+FILLED_SHARE = 1 / 8
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Ragged:
@@ -38,83 +50,81 @@ def shingle_sets(texts: pa.Array, width: int) -> Ragged:
     return ngram_hashes(tokens, width).keep(is_whole).counted()[0]
 
 
-def profile_documents(docs: DataFrame, width: int, scheme: PartEnum, shard_bytes: int) -> DataFrame:
-    """A row of ``PROFILES`` per document. The last three columns are null if it can be similar to no other."""
-    shards = _Shards(width, scheme, shard_count(docs, shard_bytes))
-    shard = f"int(pmod(xxhash64(doc_id, text), {shards.count}))"
-    sharded = project(docs, shard=shard, node=row_key("text"), text="text")
-    counted = map_groups(sharded, ["shard"], shards.count_shingles, MESSAGES)
-    totals = map_groups(counted, ["bucket"], _add_up, MESSAGES)
-    return map_cogroups(sharded, totals, ["shard"], shards.profile, PROFILES)
-
-
 @dataclass(frozen=True)
-class _Shards:
-    """There are as many buckets as shards. Within its bucket, a shingle is known by 32 bits of its hash.
-
-    Shingles that agree in those are counted together, which only makes them seem more frequent than they are.
-    """
+class Signer:
+    """Turns texts into sets and signatures. ``levels`` holds the bit length of each slot's count."""
 
     width: int
     scheme: PartEnum
-    count: int
-
-    def count_shingles(self, shard: pa.Table) -> Columns:
-        batches = slices(shard.to_batches(), "text")
-        keys = np.concatenate([self._keys(shingle_sets(batch["text"], self.width)) for batch in batches])
-        keys.sort()
-        runs = run_offsets(keys)
-        buckets, prints, counts = _messages(keys[runs[:-1]], np.diff(runs))
-        sender = shard["shard"][0].as_py()
-        return {"shard": [sender] * len(buckets), "bucket": buckets, "prints": prints, "counts": counts}
-
-    def profile(self, shard: pa.Table, totals: pa.Table) -> Columns:
-        keys, counts = _unpacked(totals.sort_by("bucket"), "bucket")
-        keys, counts = np.append(keys, np.iinfo(np.int64).max), np.append(counts, 1)
-        over, under = self.scheme.threshold.as_integer_ratio()
-        sizes, found = [], []
-        for batch in slices(shard.to_batches(), "text"):
-            sets = shingle_sets(batch["text"], self.width)
-            own = self._keys(sets)
-            places = np.searchsorted(keys, own)
-            frequencies = sets.holding(np.where(keys[places] == own, counts[places], 1))
-            shared = sets.holding(frequencies.values > 1).sums(np.int64)
-            hopeful = np.flatnonzero(shared * under >= sets.lengths * over)
-            signatures = self.scheme.signatures(sets.take(hopeful), frequencies.take(hopeful).values)
-            rows = [(None, None, None)] * len(sets)
-            for row, kept in zip(hopeful, signatures):
-                if len(kept):
-                    common = sets[row][frequencies[row] > 1]
-                    rows[row] = (xxhash.xxh3_128_digest(sets[row]), common.tobytes(), kept.view(np.int64))
-            sizes += sets.lengths.tolist()
-            found += rows
-        described = {name: [row[at] for row in found] for at, name in enumerate(("digest", "shingles", "signatures"))}
-        return {"node": shard["node"], "n_shingles": sizes, **described}
-
-    def _keys(self, sets: Ragged) -> np.ndarray:
-        """The bucket in the upper half and the fingerprint in the lower."""
-        buckets = (sets.values >> np.uint64(32)) * np.uint64(self.count) >> np.uint64(32)
-        return (buckets << np.uint64(32) | sets.values & np.uint64(0xFFFFFFFF)).view(np.int64)
-
-
-def _add_up(bucket: pa.Table) -> Columns:
-    keys, counts = _unpacked(bucket.sort_by("shard"), "shard")
-    by_print = np.sort(keys << 32 | np.arange(len(keys)))
-    order, runs = by_print & 0xFFFFFFFF, run_offsets(by_print >> 32)
-    totals = np.empty(len(keys), np.int64)
-    totals[order] = np.repeat(Ragged(counts[order], runs).sums(np.int64), np.diff(runs))
-    shards, prints, counts = _messages(keys[totals > 1], totals[totals > 1])
-    return {"shard": shards, "bucket": [bucket["bucket"][0].as_py()] * len(shards), "prints": prints, "counts": counts}
-
-
-def _messages(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, pa.Array, pa.Array]:
-    """Cut ascending keys by their upper half: each such address, and the packed fingerprints and counts for it."""
-    runs = run_offsets(keys >> 32)
-    packed = (keys.astype(np.uint32), np.minimum(counts, EVERYWHERE - 1).astype(np.uint16))
-    return keys[runs[:-1]] >> 32, *(Ragged(values, runs).to_binary() for values in packed)
-
-
-def _unpacked(messages: pa.Table, address: str) -> tuple[np.ndarray, np.ndarray]:
-    prints = Ragged.from_binary(messages["prints"], np.uint32)
-    addresses = np.repeat(messages[address].to_numpy().astype(np.int64), prints.lengths)
-    return addresses << 32 | prints.values, Ragged.from_binary(messages["counts"], np.uint16).values
+    levels: Broadcast
+
+    @classmethod
+    def for_corpus(cls, docs: DataFrame, width: int, scheme: PartEnum) -> Self:
+        counted = map_partitions(docs.select("text"), lambda texts: _repeated(texts, width), "slot int, sets bigint")
+        filled = summarize(counted, "slot", level="tinyint(length(bin(sum(sets))))").toArrow()
+        levels = np.zeros(SLOTS, np.int8)
+        levels[filled["slot"].to_numpy()] = filled["level"].to_numpy()
+        slots_from = np.cumsum(np.bincount(levels)[::-1])[::-1]
+        levels[levels < np.count_nonzero(slots_from > FILLED_SHARE * SLOTS)] = 0
+        return cls(width, scheme, docs.sparkSession.sparkContext.broadcast(levels))
+
+    def profiles(self, docs: DataFrame) -> DataFrame:
+        """A row of ``PROFILES`` per document. Equal sets have the same ``digest``, and an empty one has none.
+
+        A ``rare`` signature holds a shingle that is not frequent, so only a minute share of all sets can have it.
+        """
+        return map_slices(project(docs, document=row_key("text"), text="text"), self._profile, PROFILES)
+
+    def contents(self, texts: DataFrame) -> DataFrame:
+        """The same rows with ``CONTENTS`` in place of their ``text``."""
+        return map_slices(texts, self._content, f"{texts.drop('text').schema.toDDL()}, {CONTENTS}")
+
+    def _signed(self, texts: pa.Array) -> tuple[Ragged, Ragged, np.ndarray]:
+        sets = shingle_sets(texts, self.width)
+        return sets, *self.scheme.signatures(sets, self.levels.value[_slots(sets.values)])
+
+    def _profile(self, batch: pa.RecordBatch) -> Columns:
+        sets, signatures, levels = self._signed(batch["text"])
+        signatures = signatures.holding(signatures.values.view(np.int64))
+        return {
+            "document": batch["document"],
+            "n_shingles": sets.lengths,
+            "digest": [xxhash.xxh3_128_digest(elements) if len(elements) else None for elements in sets],
+            "quorum": self.scheme.quorum(sets.lengths),
+            "rare": signatures.keep(levels == 0).to_lists(),
+            "common": signatures.keep(levels > 0).to_lists(),
+        }
+
+    def _content(self, batch: pa.RecordBatch) -> Columns:
+        sets, signatures, _ = self._signed(batch["text"])
+        packed = {"shingles": sets, "signatures": signatures, "sketch": parity_sketches(sets)}
+        return dict(zip(batch.column_names, batch.columns)) | {name: rows.to_binary() for name, rows in packed.items()}
+
+
+def _slots(shingles: np.ndarray) -> np.ndarray:
+    return (shingles & np.uint64(SLOTS - 1)).view(np.int64)
+
+
+def _repeated(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[Columns]:
+    totals = np.zeros(SLOTS, np.uint32)
+    for shingles in _blocks_of_distinct_sets(batches, width):
+        shingles.sort()
+        surplus = shingles[SEVERAL - 1 :][shingles[SEVERAL - 1 :] == shingles[: 1 - SEVERAL]]
+        runs = run_offsets(surplus)
+        np.add.at(totals, _slots(surplus[runs[:-1]]), (np.diff(runs) + SEVERAL - 1).astype(totals.dtype))
+    filled = np.flatnonzero(totals)
+    yield {"slot": filled, "sets": totals[filled]}
+
+
+def _blocks_of_distinct_sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[np.ndarray]:
+    """The shingles of a partition, block by block. Copies count once in a block, since they are signed as one."""
+    block, size = {}, 0
+    for batch in slices(batches, "text"):
+        sets = shingle_sets(batch["text"], width)
+        block.update(zip(sets.sums().tolist(), sets))
+        size += len(sets.values) + len(sets)
+        if size >= COUNTED_AT_ONCE:
+            yield np.concatenate(list(block.values()))
+            block, size = {}, 0
+    if block:
+        yield np.concatenate(list(block.values()))

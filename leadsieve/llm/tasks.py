@@ -64,15 +64,6 @@ def map_groups(rows: DataFrame, keys: list[str], convert: Callable[[pa.Table], C
     return rows.groupBy(*keys).applyInArrow(lambda group: pa.Table.from_pydict(convert(group), schema), ddl)
 
 
-def map_cogroups(
-    left: DataFrame, right: DataFrame, keys: list[str], convert: Callable[[pa.Table, pa.Table], Columns], ddl: str
-) -> DataFrame:
-    """As :func:`map_groups`, with the rows of two tables. Either side of a group may be empty."""
-    schema = _prepare(left, ddl)
-    groups = left.groupBy(*keys).cogroup(right.groupBy(*keys))
-    return groups.applyInArrow(lambda first, second: pa.Table.from_pydict(convert(first, second), schema), ddl)
-
-
 def shard_count(docs: DataFrame, shard_bytes: int) -> int:
     """Into how many parts to cut the texts: none above ``shard_bytes`` on average, and enough to use the cores."""
     size = docs.selectExpr("coalesce(sum(coalesce(octet_length(text), 0) + 16L), 1)").first()[0]

@@ -12,6 +12,7 @@ from leadsieve.llm import jaccard_join, jobs, statements
 from leadsieve.llm.jaccard_join import Similarity, drop_near_duplicates, similar_pairs, similarity_components
 from leadsieve.llm.part_enum import PartEnum
 from leadsieve.llm.ragged import Ragged
+from leadsieve.llm.set_sketches import parity_sketches, possible_partners
 from leadsieve.llm.set_verification import verified_links
 from tests.llm.corpora import (
     all_links,
@@ -24,21 +25,51 @@ from tests.llm.corpora import (
 )
 from tests.support import AS_IF_LARGE, assert_matches_sql, assert_same_rows, rows_of, session_options
 
-IN_SMALL_PIECES = Similarity(shingle_words=3, threshold=0.8, shard_bytes=10_000, chunk_shingles=2500)
+IN_SMALL_PIECES = Similarity(shingle_words=3, threshold=0.8, chunk_shingles=2500)
 SMALL_SETS = st.frozensets(st.integers(0, 6), min_size=1) | st.frozensets(st.integers(0, 99), min_size=1)
 
 
 def expected_groups(texts, width, threshold):
-    sets = {key: shingles(text, width) for key, text in texts.items()}
+    sets = {key: frozenset(map(hash, shingles(text, width))) for key, text in texts.items()}
     roots = components(sets, all_links(sets, threshold))
     return sorted((key, len(sets[key]), roots[key]) for key in sets)
 
 
-def signatures_of(scheme, sets):
-    counts = Counter(element for elements in sets for element in elements)
+def ragged(sets):
     elements = [element for elements in sets for element in sorted(elements)]
-    rows = Ragged.of_lengths(np.array(elements, np.uint64), np.array([len(elements) for elements in sets]))
-    return [set(row.tolist()) for row in scheme.signatures(rows, np.array([counts[element] for element in elements]))]
+    return Ragged.of_lengths(np.array(elements, np.uint64), np.array([len(elements) for elements in sets]))
+
+
+def signatures_of(scheme, sets):
+    rows, counts = ragged(sets), Counter(element for elements in sets for element in elements)
+    signatures, _ = scheme.signatures(rows, np.array([counts[element] for element in rows.values.tolist()]))
+    return [set(row.tolist()) for row in signatures]
+
+
+def barely_similar_sets(threshold):
+    """In threes: two sets that differ as much as the threshold allows, and one with half of their elements."""
+    chance, sets = random.Random(1), []
+    for union in [*range(1, 150), *range(240, 330, 3), 2100]:
+        elements = [chance.getrandbits(64) for _ in range(union)]
+        differences = int(union * (1 - threshold))
+        own = chance.choice([0, chance.randint(0, differences)])
+        sets += [elements[differences - own :], elements[: differences - own] + elements[differences:]]
+        sets.append(chance.sample(elements, union // 2))
+    return sets
+
+
+@pytest.fixture
+def shuffled_sets(monkeypatch):
+    """How many sets, with their shingles, each pass of the join sends to its tasks."""
+    counts, examine = [], jaccard_join.map_groups
+
+    def counting(rows, *arguments):
+        if "shingles" in rows.columns:
+            counts.append(rows.count())
+        return examine(rows, *arguments)
+
+    monkeypatch.setattr(jaccard_join, "map_groups", counting)
+    return counts
 
 
 @pytest.fixture(scope="module")
@@ -55,16 +86,20 @@ def tangled_texts():
 
 @pytest.mark.parametrize("threshold", [Fraction(3, 10), Fraction(4, 5), Fraction(17, 20), Fraction(1)])
 @pytest.mark.parametrize(("cells", "tolerated"), [(1, 0), (3, 1), (5, 2)])
-def test_similar_sets_always_share_a_signature(threshold, cells, tolerated):
-    chance, sets = random.Random(1), []
-    for union in [*range(1, 150), *range(240, 330, 3), 2100]:
-        elements = [chance.getrandbits(64) for _ in range(union)]
-        differences = int(union * (1 - threshold))
-        own = chance.choice([0, chance.randint(0, differences)])
-        sets += [elements[differences - own :], elements[: differences - own] + elements[differences:]]
-        sets.append(chance.sample(elements, union // 2))
-    signatures = signatures_of(PartEnum(threshold, cells, tolerated), sets)
-    assert all(one & other for one, other in zip(signatures[::3], signatures[1::3]))
+def test_similar_sets_always_share_a_quorum_of_signatures(threshold, cells, tolerated):
+    scheme, sets = PartEnum(threshold, cells, tolerated), barely_similar_sets(threshold)
+    signatures, quorums = signatures_of(scheme, sets), scheme.quorum(ragged(sets).lengths)
+    for at in range(0, len(sets), 3):
+        assert len(signatures[at] & signatures[at + 1]) >= max(quorums[at : at + 2]) > 1
+
+
+@pytest.mark.parametrize("threshold", [Fraction(3, 10), Fraction(17, 20), Fraction(1)])
+def test_sketches_never_rule_a_similar_set_out(threshold):
+    sets = ragged(barely_similar_sets(threshold))
+    rows = np.flatnonzero(sets.lengths)
+    partners = dict(possible_partners(parity_sketches(sets), sets.lengths, rows, rows, threshold))
+    assert all(at + 1 in partners[at] and at in partners[at + 1] for at in range(0, len(sets), 3))
+    assert threshold < 0.5 or max(map(len, partners.values())) <= 3
 
 
 def test_a_stock_passage_brings_no_unrelated_sets_together():
@@ -78,14 +113,13 @@ def test_a_stock_passage_brings_no_unrelated_sets_together():
 @settings(deadline=None, database=None, max_examples=300)
 @given(st.lists(SMALL_SETS, min_size=1))
 def test_a_task_finds_the_links_among_its_sets_whatever_else_they_hold(sets):
-    rows = [
-        dict(node=key, component=key, visiting=False, n_shingles=len(own), signatures=[0], shingles=own.tobytes())
-        for key, own in enumerate(np.array(sorted(elements), np.uint64) for elements in sets)
-    ]
-    nodes, expected = range(len(sets)), all_links(dict(enumerate(sets)), Fraction(1, 2))
-    every, enough = (verified_links(pa.Table.from_pylist(rows), Fraction(1, 2), flag) for flag in (True, False))
+    nodes, rows, expected = range(len(sets)), ragged(sets), all_links(dict(enumerate(sets)), Fraction(1, 2))
+    packed = {"shingles": rows, "sketch": parity_sketches(rows), "signatures": ragged([[0]] * len(sets))}
+    seats = {"node": nodes, "component": nodes, "visiting": [False] * len(sets), "n_shingles": rows.lengths}
+    table = pa.table(seats | {name: values.to_binary() for name, values in packed.items()})
+    every, enough = (verified_links(table, Fraction(1, 2), flag) for flag in (True, False))
     every, enough = (list(zip(found["node"].to_pylist(), found["other"].to_pylist())) for found in (every, enough))
-    assert every == list(expected) and components(nodes, enough) == components(nodes, expected)
+    assert sorted(every) == list(expected) and components(nodes, enough) == components(nodes, expected)
 
 
 def test_job_matches_brute_force(spark, medium_dir):
@@ -98,19 +132,23 @@ def test_groups_that_span_many_chunks_match_brute_force(spark, tangled_texts):
     assert found == expected_groups(tangled_texts, 3, Fraction(4, 5))
 
 
-def test_a_group_that_fills_many_chunks_is_joined_up_with_few_visits(spark, monkeypatch):
-    chance, seated, verify = random.Random(4), [], jaccard_join.map_groups
+def test_a_group_that_fills_many_chunks_is_joined_up_with_few_visits(spark, shuffled_sets):
+    chance = random.Random(4)
     base = invented_words(chance, 100)
     texts = dict(enumerate(" ".join(edited(chance, base, 2)) for _ in range(3000)))
-
-    def counting(rows, *arguments):
-        seated.append(rows.count())
-        return verify(rows, *arguments)
-
-    monkeypatch.setattr(jaccard_join, "map_groups", counting)
     found = similarity_components(documents(spark, texts.items()), Similarity(3, 0.7, chunk_shingles=20_000))
     assert {row.component_id for row in found.collect()} == {0}
-    assert len(seated) > 1 and sum(seated) < 2 * len(texts)
+    assert len(shuffled_sets) > 1 and sum(shuffled_sets) < 2 * len(texts)
+
+
+def test_texts_from_one_template_that_rarely_link_do_not_visit_every_chunk(spark, shuffled_sets):
+    chance = random.Random(5)
+    choices = [invented_words(chance, 3 if place % 10 == 5 else 1) for place in range(200)]
+    texts = {key: " ".join(map(chance.choice, choices)) for key in range(1000)}
+    found = similarity_components(documents(spark, texts.items()), Similarity(4, 0.8, chunk_shingles=40_000))
+    expected = expected_groups(texts, 4, Fraction(4, 5))
+    assert rows_of(found) == expected and 800 < len({root for _, _, root in expected}) < 990
+    assert sum(shuffled_sets) < 2 * len(texts)
 
 
 def test_pairs_and_membership_give_every_link_once(spark, tangled_texts):
@@ -129,11 +167,17 @@ def test_odd_rows_and_the_exact_threshold(spark):
     kept += [(8, " ".join(long)), (10, " ".join(short)), (12, " ".join(short[5:]))]
     dropped = [(4, "Two  Words"), (5, "two\twords"), (9, " ".join(edited(chance, long, 300))), (13, "No id")]
     dropped.append((11, " ".join(short[:20])))
-    table = with_clashing_columns(documents(spark, dropped + kept), "_key", "_rows", "node", "shard", "root")
+    table = with_clashing_columns(documents(spark, dropped + kept), "_key", "_rows", "node", "document", "root")
     found = drop_near_duplicates(table)
     assert found.columns == table.columns
     assert rows_of(found, "doc_id", "text", "_key") == rows_of(documents(spark, kept), "*", "'mine'")
 
 
+def test_texts_without_words_have_no_shingles_and_no_links(spark):
+    rows = [(1, None), (2, None), (3, ""), (4, " \t"), (5, "one"), (6, "One"), (6, "One")]
+    expected = [(1, 0, 1), (2, 0, 2), (3, 0, 3), (4, 0, 4), (5, 1, 5), (6, 1, 5), (6, 1, 5)]
+    assert rows_of(similarity_components(documents(spark, rows))) == expected
+
+
 def test_empty_table(spark):
     assert rows_of(similarity_components(documents(spark, []))) == []
