@@ -1,7 +1,7 @@
 """Documents that contain a benchmark item, even reformatted, lightly edited or with its passages reordered.
 
-1. A seed is a run of as many words as the shortest tile. The corpus is read once, through a Bloom filter of the
-   benchmark's seeds, and only the words inside possible seeds are kept of a document: its excerpt.
+1. A seed is a run of as many words as the shortest tile, or all of a shorter item. The corpus is read once, through
+   a Bloom filter of the benchmark's seeds, and only the words inside possible seeds are kept: a document's excerpt.
 2. Excerpts and items are joined on their seeds. An item's most frequent seeds stay out of the join as long as they
    alone cannot cover enough of it, so a stock phrase does not pair every item with every document.
 3. Each pair is tiled greedily, and the document is contaminated if the tiles cover enough of the item.
@@ -9,7 +9,7 @@
 The first two steps lose no pair that the third would accept. Only the filter, whose size is bounded, is broadcast.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,7 +22,18 @@ from leadsieve.llm.ragged import Ragged
 from leadsieve.llm.rows import row_key, with_row_values
 from leadsieve.llm.string_tiling import greedy_tiles
 from leadsieve.llm.tasks import Columns, Store, map_partitions, map_slices, workspace
-from leadsieve.llm.text import Kind, Words, characters, kinds, lower_case, ngram_hashes, scramble, tokens_left, words
+from leadsieve.llm.text import (
+    Kind,
+    Words,
+    characters,
+    kinds,
+    lower_case,
+    ngram_hashes,
+    scramble,
+    tokens_left,
+    unspaced,
+    words,
+)
 from leadsieve.runtime import spill
 
 DOCUMENT_KEY = "struct<doc_id: bigint, content: bigint>"
@@ -39,23 +50,29 @@ GAP = np.uint64(0)
 
 @dataclass(frozen=True)
 class Tiling:
-    """Runs of at least ``shortest_tile`` shared words count, and must cover ``coverage`` of an item's words."""
+    """Runs of at least ``shortest_tile`` shared words count, and must cover ``coverage`` of an item's words.
+
+    An item with fewer words than a tile is a tile of its own. One with fewer than ``shortest_quote``, such as "Yes",
+    occurs in clean prose by chance, so it contaminates only the documents that say nothing else.
+    """
 
     shortest_tile: int = 5
     coverage: float = 0.5
+    shortest_quote: int = 2
 
     def __post_init__(self) -> None:
-        if self.shortest_tile < 1 or not 0 < self.coverage <= 1:
-            raise InputError("Tiles need at least one word, and the coverage must be above 0 and at most 1")
+        if not 1 <= self.shortest_quote <= self.shortest_tile or not 0 < self.coverage <= 1:
+            raise InputError("A quote needs a word and a tile no fewer, and the coverage must be above 0 and at most 1")
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, tiling: Tiling = Tiling()) -> DataFrame:
     """(doc_id, item_id, coverage, tiles) for every document and item that it covers well enough.
 
     A tile gives its first word in the item, its number of words, and its span of code points in the document.
-    Words are runs of letters and digits, compared without case. Reads ``doc_id``, ``item_id`` and each ``text``.
-    A null text, or one with fewer words than a tile, matches nothing. Rows that are equal in id and text count
-    once; a null id is an id like any other. An empty table on either side gives no rows.
+    Words are runs of letters and digits, compared without case; in scripts without spaces, such as Chinese, every
+    character is a word. Reads ``doc_id``, ``item_id`` and each whole ``text``, however long. A text that is null or
+    has no word matches nothing. Rows that are equal in id and text count once; a null id is an id like any other.
+    An empty table on either side gives no rows.
     """
     found = _matches(docs, benchmark, tiling)
     return project(found, doc_id="doc.doc_id", item_id="item.item_id", coverage="coverage", tiles="tiles")
@@ -72,15 +89,16 @@ def _matches(docs: DataFrame, benchmark: DataFrame, tiling: Tiling) -> DataFrame
     width = tiling.shortest_tile
     with workspace(docs.sparkSession, "decontamination") as store:
         named_items = project(benchmark, item=row_key("text", id_column="item_id"), text="text").distinct()
-        ddl = f"item {ITEM_KEY}, item_words binary, seeds array<bigint>"
+        ddl = f"item {ITEM_KEY}, item_words binary, width bigint, seeds array<bigint>"
         items = store(map_slices(named_items, lambda batch: _item_seeds(batch, width), ddl))
         seed_filter = docs.sparkSession.sparkContext.broadcast(_seed_filter(items))
+        widths = [row.width for row in items.select("width").where("width > 0").distinct().collect()]
         ddl = f"doc {DOCUMENT_KEY}, words binary, starts binary, ends binary, seeds array<bigint>"
         named_docs = project(docs, doc=row_key("text"), text="text")
-        excerpts = store(map_slices(named_docs, lambda batch: _excerpts(batch, width, seed_filter.value), ddl))
+        excerpts = store(map_slices(named_docs, lambda batch: _excerpts(batch, widths, tiling, seed_filter.value), ddl))
         hits = project(excerpts, "doc", seed="explode(seeds)")
         pairs = store(hits.join(_telling_seeds(items, hits, tiling, store), "seed").select("doc", "item").distinct())
-        sequences = pairs.join(excerpts.drop("seeds"), "doc").join(items.drop("seeds"), "item")
+        sequences = pairs.join(excerpts.drop("seeds"), "doc").join(items.select("item", "item_words"), "item")
         ddl = f"doc {DOCUMENT_KEY}, item {ITEM_KEY}, coverage double, tiles {TILES}"
         tiled = map_slices(sequences, lambda batch: _tile_pairs(batch, width), ddl, "words")
         return spill(tiled.where(f"coverage >= {literal(float(tiling.coverage))}"))
@@ -90,15 +108,17 @@ def _words(texts: pa.Array) -> tuple[Words, np.ndarray]:
     """The words of a batch, and where each text starts among its characters."""
     text = characters(texts)
     lowered = text.holding(lower_case().take(text.values))
-    return words(lowered, kinds().take(text.values) >= Kind.DIGIT), text.offsets[:-1]
+    return words(lowered, kinds().take(text.values) >= Kind.DIGIT, unspaced().take(text.values)), text.offsets[:-1]
 
 
 def _item_seeds(batch: pa.RecordBatch, width: int) -> Columns:
     """An entry per word: the seed that starts there, or null near the end."""
     tokens = _words(batch["text"])[0].hashes
-    seeds = pa.array(ngram_hashes(tokens, width).values.view(np.int64), mask=tokens_left(tokens) < width)
+    widths = np.minimum(tokens.lengths, width)
+    is_cut_off = tokens_left(tokens) < np.repeat(widths, tokens.lengths)
+    seeds = pa.array(ngram_hashes(tokens, width).values.view(np.int64), mask=is_cut_off)
     listed = pa.ListArray.from_arrays(tokens.offsets.astype(np.int32), seeds)
-    return {"item": batch["item"], "item_words": tokens.to_binary(), "seeds": listed}
+    return {"item": batch["item"], "item_words": tokens.to_binary(), "width": widths, "seeds": listed}
 
 
 def _filter_bits(seeds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -125,27 +145,30 @@ def _seed_filter(items: DataFrame) -> np.ndarray:
     return seed_filter.view(np.uint64)
 
 
-def _excerpts(batch: pa.RecordBatch, width: int, seed_filter: np.ndarray) -> Columns:
-    """A row per document with a possible seed. The word after each run of seeds is kept as a gap."""
+def _excerpts(batch: pa.RecordBatch, widths: Sequence[int], tiling: Tiling, seed_filter: np.ndarray) -> Columns:
+    """A row per document with a possible seed of any width. The word after each run of seeds is kept as a gap."""
     found, text_starts = _words(batch["text"])
-    tokens, seeds = found.hashes, ngram_hashes(found.hashes, width)
-    places, bits = _filter_bits(seeds.values, len(seed_filter))
-    is_hit = (seed_filter[places] & bits == bits) & (tokens_left(tokens) >= width)
-    inside, hits = np.zeros(len(is_hit), bool), np.flatnonzero(is_hit)
-    for step in range(width):
-        inside[hits + step] = True
-    kept, distinct = inside | np.roll(inside, 1), seeds.keep(is_hit).counted()[0]
+    tokens, left = found.hashes, tokens_left(found.hashes)
+    seeds = np.empty((len(left), len(widths)), np.uint64)
+    is_hit, inside = np.zeros(seeds.shape, bool), np.zeros(len(left), bool)
+    for column, width in enumerate(widths):
+        seeds[:, column] = ngram_hashes(tokens, width).values
+        places, bits = _filter_bits(seeds[:, column], len(seed_filter))
+        counts = np.repeat((tokens.lengths == width) | (width >= tiling.shortest_quote), tokens.lengths)
+        hits = np.flatnonzero((seed_filter[places] & bits == bits) & (left >= width) & counts)
+        is_hit[hits, column] = inside[hits[:, None] + np.arange(width)] = True
+    kept = inside | np.roll(inside, 1)
+    distinct = Ragged(seeds.ravel(), tokens.offsets * len(widths)).keep(is_hit.ravel()).counted()[0]
     rows, base = np.flatnonzero(distinct.lengths), np.repeat(text_starts, tokens.lengths)
     per_word = {
         "words": np.where(inside, tokens.values, GAP),
         "starts": (found.starts - base).astype(np.int32),
         "ends": (found.ends - base).astype(np.int32),
     }
-    distinct = distinct.take(rows)
     return {
         "doc": batch["doc"].take(rows),
         **{name: tokens.holding(values).keep(kept).take(rows).to_binary() for name, values in per_word.items()},
-        "seeds": pa.ListArray.from_arrays(distinct.offsets.astype(np.int32), distinct.values.view(np.int64)),
+        "seeds": distinct.holding(distinct.values.view(np.int64)).take(rows).to_lists(),
     }
 
 
@@ -172,7 +195,7 @@ def _tile_pairs(batch: pa.RecordBatch, shortest: int) -> Columns:
     spans = (Ragged.from_binary(batch[name], np.int32) for name in ("starts", "ends"))
     coverages, tilings = [], []
     for item, excerpt, starts, ends in zip(*sequences, *spans):
-        tiles = sorted(greedy_tiles(item, excerpt, shortest))
+        tiles = sorted(greedy_tiles(item, excerpt, min(shortest, len(item))))
         coverages.append(sum(tile.length for tile in tiles) / len(item))
         tilings.append([(word, length, starts[at], ends[at + length - 1]) for word, at, length in tiles])
     return {"doc": batch["doc"], "item": batch["item"], "coverage": coverages, "tiles": tilings}

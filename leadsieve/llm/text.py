@@ -23,6 +23,12 @@ LONGEST_POLYNOMIAL = 64
 # Unicode has no letters or digits beyond its first four planes.
 LETTER_PLANES_END = 0x40000
 
+# The Unicode blocks of scripts that leave no space between words: Thai and Lao, Myanmar, Khmer, kana, and Han.
+UNSPACED_BLOCKS = (
+    (0x0E00, 0x0EFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x3040, 0x30FF), (0x3400, 0x9FFF), (0xF900, 0xFAFF),
+    (0x20000, 0x3FFFF),
+)
+
 
 class Kind(IntEnum):
     """Classes of characters. Words consist of those from ``DIGIT`` on, letters are those from ``LETTER`` on."""
@@ -82,6 +88,15 @@ def lower_case() -> np.ndarray:
     return table
 
 
+@cache
+def unspaced() -> np.ndarray:
+    """Whether each code point is a word character of the ``UNSPACED_BLOCKS``."""
+    table = np.zeros(sys.maxunicode + 1, bool)
+    for first, last in UNSPACED_BLOCKS:
+        table[first : last + 1] = True
+    return table & (kinds() >= Kind.DIGIT)
+
+
 def strings(texts: pa.Array | pa.ChunkedArray) -> list[str]:
     """The values of a text column. Null is empty, and bytes that are no UTF-8 become U+FFFD."""
     return [raw.decode(errors="replace") if raw else "" for raw in texts.cast(pa.large_binary()).to_pylist()]
@@ -104,9 +119,12 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return mixed ^ (mixed >> np.uint64(31))
 
 
-def words(text: Ragged, in_word: np.ndarray) -> Words:
-    """The longest runs of :func:`characters` for which ``in_word`` holds."""
+def words(text: Ragged, in_word: np.ndarray, alone: np.ndarray | None = None) -> Words:
+    """The longest runs of :func:`characters` for which ``in_word`` holds. Those that stand ``alone`` are a word each."""
     edges = np.flatnonzero(np.diff(in_word, prepend=False))
+    if alone is not None and alone.any():
+        parted = np.flatnonzero(in_word[:-1] & in_word[1:] & (alone[:-1] | alone[1:])) + 1
+        edges = np.sort(np.concatenate([edges, parted, parted]))
     starts, ends = edges[::2], edges[1::2]
     hashes = RunningHash(text.values + np.uint32(1)).between(starts, ends)
     for word in np.flatnonzero(ends - starts > LONGEST_POLYNOMIAL):

@@ -80,6 +80,15 @@ def test_reordered_and_reformatted_passages_are_located(spark):
     assert [(tile.item_word, text[tile.start : tile.end]) for tile in row.tiles] == [(0, early), (13, late)]
 
 
+def test_short_items_and_those_in_unspaced_scripts_are_found(spark):
+    items = benchmark(spark, enumerate(["Who wrote Hamlet?", "哪一位守塔人最先点亮了灯？", "Yes", "Define entropy."]))
+    texts = ["Quiz: who wrote HAMLET, and when?", "Who wrote that Hamlet?", "请问哪一位守塔人最先点亮了灯呢", "守塔人点灯"]
+    docs = documents(spark, enumerate([*texts, "Yes!", "Yes, define entropy"]))
+    found = rows_of(find_contamination(docs, items), "doc_id", "item_id", "coverage", "tiles[0].start", "tiles[0].end")
+    assert found == [(0, 0, 1.0, 6, 22), (2, 1, 1.0, 2, 14), (4, 2, 1.0, 0, 3), (5, 3, 1.0, 5, 19)]
+    assert (5, 2) in rows_of(find_contamination(docs, items, Tiling(shortest_quote=1)), "doc_id", "item_id")
+
+
 def test_odd_rows(spark):
     clean = [(None, "clean"), (1, None), (2, ""), (3, "Yes, it is"), (3, "Yes, it is"), (4, "clean too")]
     leaked = [(None, ITEM), (4, ITEM), (5, ITEM), (5, ITEM), (6, "filler " * 100_000 + ITEM), (7, "la " * 50_000)]
