@@ -5,7 +5,8 @@ of their vectors. The sum over all pairs is half the square of the sum less the
 scored in time linear in its features.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,10 +23,14 @@ from leadsieve.operators.ordering import first_per_group
 
 @dataclass(frozen=True)
 class Training:
-    """The model is fitted in one task, by AdaGrad, on at most ``max_documents`` labelled documents."""
+    """The model is fitted in one task, by AdaGrad, on at most ``max_documents`` labelled documents.
+
+    It sees all of them in each of its shuffled ``epochs``, and a small sample until it has made so many ``steps``.
+    """
 
     max_documents: int = 10_000
     rank: int = 8
+    epochs: int = 2
     steps: int = 400
     batch_size: int = 32
     learning_rate: float = 0.1
@@ -80,7 +85,8 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """(doc_id, score) for every row, without a shuffle. The score estimates the probability of label 1.
 
     It depends on the whole ``text`` and the model's metadata columns alone, so equal rows score the same. A null
-    text is empty, and null metadata is a value like any other. Ids pass through, null or repeated.
+    text is empty, and null metadata is a value like any other. Ids pass through, null or repeated. An empty table
+    gives no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -114,6 +120,12 @@ def _probabilities(bias: float, terms: Ragged) -> tuple[np.ndarray, np.ndarray]:
     return (1 + np.tanh(logits / 2)) / 2, sums[:, 1:]
 
 
+def _shuffled_batches(size: int, training: Training, random: np.random.Generator) -> Iterator[np.ndarray]:
+    batches = math.ceil(size / training.batch_size)
+    for _ in range(max(training.epochs, math.ceil(training.steps / batches))):
+        yield from np.array_split(random.permutation(size), batches)
+
+
 def _fit(sample: pa.Table, training: Training) -> Columns:
     """Minimize the log loss. A step updates, and penalizes, only the features of its batch."""
     sample = sample.sort_by("doc_id")
@@ -130,8 +142,7 @@ def _fit(sample: pa.Table, training: Training) -> Columns:
     rates = np.array([training.learning_rate, *[training.factor_learning_rate] * training.rank], np.float32)
     squared_gradients = np.full_like(parameters, 0.01)
     bias = float(np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1)))
-    for _ in range(training.steps):
-        rows = random.integers(len(labels), size=training.batch_size)
+    for rows in _shuffled_batches(len(labels), training, random):
         batch, amounts = features.take(rows), values.take(rows).values[:, None]
         terms = parameters.take(batch.values, axis=0) * amounts
         probabilities, sums = _probabilities(bias, batch.holding(terms))

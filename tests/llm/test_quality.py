@@ -1,14 +1,18 @@
+import math
 import random
 import zlib
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from leadsieve.llm import jobs
 from leadsieve.llm.quality import QualityModel, Training, fit_quality_model, score_quality
-from leadsieve.llm.quality_features import WORD_FEATURES
+from leadsieve.llm.quality_features import FIRST_STATISTIC, RAMPS, WORD_FEATURES, document_features
 from leadsieve.llm.ragged import Ragged
+from leadsieve.llm.text import BASE, scramble
 from leadsieve.sources.tables import local_table
 from tests.llm.corpora import documents, invented_words, stored_rows, with_clashing_columns
 from tests.support import rows_of
@@ -16,6 +20,48 @@ from tests.support import rows_of
 LABELS = "doc_id bigint, quality int"
 
 
+def plain_features(text):
+    words, lines, size = text.lower().split(), list(filter(None, text.split("\n"))), len(text) + 1
+    n_words, n_lines, marks = len(words) or 1, len(lines) or 1, ".,;:?'\"()-"
+
+    def share(test):
+        return sum(map(test, text)) / size
+
+    def repeated(items, width=1):
+        return 1 - len({tuple(items[at : at + width]) for at in range(len(items))}) / len(items) if items else 0
+
+    statistics = [
+        math.log(1 + len(words), 50_000),
+        math.log(max(n_words / n_lines, 1), 1000),
+        sum(map(len, words)) / n_words / 16,
+        share(str.isalpha),
+        share(str.isupper) ** 0.5,
+        share(str.isdigit) ** 0.5,
+        (4 * share(marks.__contains__)) ** 0.5,
+        (2 * share(lambda char: not (char.isalnum() or char.isspace() or char in marks))) ** 0.5,
+        sum(line[-1] in '.?!"' for line in lines) / n_lines,
+        sum(line[0].isupper() for line in lines) / n_lines,
+        sum(len(line) < 30 for line in lines) / n_lines,
+        repeated(lines),
+        repeated(words),
+        sum(n * (n - 1) for n in Counter(words).values()) ** 0.5 / n_words,
+        repeated(words, 2),
+        repeated(words, 5),
+    ]
+    hashes = [sum((ord(char) + 1) * BASE**at for at, char in enumerate(word)) % 2**64 for word in words]
+    slots = Counter((scramble(np.array(hashes, np.uint64)) % WORD_FEATURES).tolist())
+    ramps = (min(max(value * RAMPS - ramp, 0), 1) for value in statistics for ramp in range(RAMPS))
+    return {slot: (n / n_words) ** 0.5 for slot, n in slots.items()} | dict(enumerate(ramps, FIRST_STATISTIC))
+
+
+def test_features_equal_those_worked_out_text_by_text():
+    chance, parts = random.Random(2), ["The", "the", "mill.", "Über", "42", "#!", "(a)", " ", " ", " ", "\n", "\n\n"]
+    texts = ["", "same line\n" * 9, *("".join(chance.choices(parts, k=chance.randint(1, 200))) for _ in range(30))]
+    features, values = document_features(pa.array(texts), [])
+    for text, slots, amounts in zip(texts, features, features.holding(values), strict=True):
+        assert dict(zip(slots.tolist(), amounts.tolist())) == pytest.approx(plain_features(text), abs=1e-5)
+
+
 def test_the_sum_of_squares_identity_equals_the_sum_over_all_pairs():
     chance = np.random.default_rng(1)
     parameters, values, features = chance.normal(0, 0.3, (9, 5)), chance.normal(size=6), np.array([0, 2, 3, 5, 7, 8])
@@ -56,6 +102,14 @@ def test_the_fit_reads_no_more_than_its_bound(spark):
     assert np.count_nonzero(model.parameters[:WORD_FEATURES].any(axis=1)) == 10
 
 
+def test_every_document_of_a_large_sample_is_learned_from(spark):
+    texts = list(map(" ".join, zip(*[iter(invented_words(random.Random(3), 1200))] * 2)))
+    labels = local_table(spark, [(key, key % 2) for key in range(600)], LABELS)
+    model = fit_quality_model(documents(spark, enumerate(texts)), labels, training=Training(steps=1))
+    words = {slot for text in texts for slot in plain_features(text) if slot < WORD_FEATURES}
+    assert set(np.flatnonzero(model.parameters[:WORD_FEATURES, 0])) == words
+
+
 def test_odd_rows(spark):
     long = " ".join(invented_words(random.Random(1), 100_000))
     rows = [(None, "no id", None), (1, None, 0), (2, "", 0), (3, long, -5), (3, long, -5), (4, "\n\n", None)]
