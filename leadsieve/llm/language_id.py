@@ -10,6 +10,7 @@ about ``sqrt(n / (n + noise))``, where ``noise`` is learned per language. A text
 ``tolerance`` times that.
 """
 
+import logging
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -18,12 +19,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from leadsieve.errors import UnusableModelError
-from leadsieve.functions.expressions import project, summarize
+from leadsieve.functions.expressions import derive, literal, project, summarize
 from leadsieve.llm.ragged import Ragged, ranges
 from leadsieve.llm.rows import sample_per_class
 from leadsieve.llm.tasks import Columns, map_groups, map_partitions, map_slices, slices
 from leadsieve.llm.text import Kind, characters, kinds, lower_case, scramble, words
+from leadsieve.runtime import spill
+
+log = logging.getLogger(__name__)
 
 UNDETERMINED = "und"
 NGRAM_SIZES = range(2, 5)
@@ -39,17 +42,29 @@ CLUSTERING_PASSES = 5
 # A smaller share of a language's texts makes no centroid: it is more likely junk than a genre.
 SMALLEST_CLUSTER_SHARE = 0.05
 
-# The model goes to every executor. This is room for 256 languages of four centroids.
-MAX_MODEL_BYTES = 256 * 1024 * 1024
+# Centroids go to every executor in blocks of about this size, which is room for 256 languages of four centroids.
+BLOCK_BYTES = 256 * 1024 * 1024
+
+# What is known of a text before it has met a centroid.
+UNJUDGED = {"lang_pred": literal(UNDETERMINED), "score": "-1D", "rejected": "true"}
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``centroids`` has a unit column per centroid; ``languages`` and ``noise`` have an entry for each."""
+    """``centroids`` is a stored table of (lang, cluster, centroid, noise) with ``size`` rows."""
+
+    idf: np.ndarray
+    centroids: DataFrame
+    size: int
+
+
+@dataclass(frozen=True)
+class _Block:
+    """``centroids`` has a unit column per centroid; the ascending ``languages`` and ``noise`` have an entry each."""
 
     idf: np.ndarray
     centroids: np.ndarray
-    languages: tuple[str, ...]
+    languages: np.ndarray
     noise: np.ndarray
 
 
@@ -60,12 +75,9 @@ def fit_language_model(
 
     Document frequencies are counted over all rows. The centroids are fitted, a task per language, on at most
     ``max_texts_per_language`` whole texts chosen by a hash of ``doc_id`` and text; copies among them count once.
-    An empty table gives a model that knows no language.
+    There may be any number of languages. An empty table gives a model that knows none.
     """
     rows = project(labelled.where("lang IS NOT NULL"), "doc_id", "text", "lang")
-    languages = rows.select("lang").distinct().count()
-    if languages * centroids_per_language * FEATURES * 4 > MAX_MODEL_BYTES:
-        raise UnusableModelError(f"{languages} languages of {centroids_per_language} centroids are too many to hold")
     idf = _inverse_document_frequencies(rows)
     fitted = map_groups(
         sample_per_class(rows, "lang", ["doc_id", "text"], max_texts_per_language),
@@ -73,9 +85,8 @@ def fit_language_model(
         lambda texts: _fit_language(texts, idf, centroids_per_language),
         "lang string, cluster int, centroid binary, noise double",
     )
-    table = fitted.toArrow().sort_by([("lang", "ascending"), ("cluster", "ascending")])
-    centroids = Ragged.from_binary(table["centroid"], np.float32).values.reshape(-1, FEATURES)
-    return LanguageModel(idf, centroids.T.copy(), tuple(table["lang"].to_pylist()), table["noise"].to_numpy())
+    centroids = spill(fitted)
+    return LanguageModel(idf, centroids, centroids.count())
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, tolerance: float = 0.4) -> DataFrame:
@@ -83,26 +94,43 @@ def identify_languages(docs: DataFrame, model: LanguageModel, tolerance: float =
 
     ``score`` is the cosine with the nearest centroid, the first language in order of code points winning a tie.
     A rejected text still names that language. A null text, one without a letter, and any text under a model
-    without languages is ``und``, scores 0 and is rejected. Ids pass through, null or repeated.
+    without languages is ``und``, scores 0 and is rejected. Ids pass through, null or repeated. An empty table gives
+    no rows.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    return map_slices(
-        project(docs, doc_id="bigint(doc_id)", text="text"),
-        lambda batch: {"doc_id": batch["doc_id"], **_classify(batch["text"], shared.value, tolerance)},
-        "doc_id bigint, lang_pred string, score double, rejected boolean",
-    )
+    judged = _judged(project(docs, doc_id="bigint(doc_id)", text="text"), model, tolerance, keep_text=False)
+    return derive(judged, score="greatest(score, 0)")
 
 
 def drop_unidentified(docs: DataFrame, model: LanguageModel, tolerance: float = 0.4) -> DataFrame:
-    """The rows, with all their columns unchanged, that :func:`identify_languages` does not reject."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def accepted(batch: pa.RecordBatch) -> Columns:
-        kept = batch.filter(~_classify(batch["text"], shared.value, tolerance)["rejected"])
-        return dict(zip(kept.column_names, kept.columns))
+    """The rows, with all their columns unchanged, that :func:`identify_languages` does not reject.
 
+    A model without languages has nothing to judge by. It keeps every row, with a warning.
+    """
+    if not model.size:
+        log.warning("No language could be learned, so no document is dropped for its language")
+        return docs
     numbered = docs.toDF(*(name if name == "text" else f"column_{place}" for place, name in enumerate(docs.columns)))
-    return map_slices(numbered, accepted, numbered.schema.toDDL()).toDF(*docs.columns)
+    return _judged(numbered, model, tolerance, keep_text=True).where("NOT rejected").drop(*UNJUDGED).toDF(*docs.columns)
+
+
+def _judged(rows: DataFrame, model: LanguageModel, tolerance: float, keep_text: bool) -> DataFrame:
+    """Add the columns of ``UNJUDGED``. Each block of centroids takes a pass over the texts and may improve on them."""
+    rows, blocks = derive(rows, **UNJUDGED), math.ceil(model.size * FEATURES * 4 / BLOCK_BYTES)
+    for number in reversed(range(blocks)):
+        table = model.centroids.where(f"pmod(xxhash64(lang), {blocks}) = {number}").toArrow()
+        shared = rows.sparkSession.sparkContext.broadcast(_as_block(table, model.idf))
+        ddl = (rows if number or keep_text else rows.drop("text")).schema.toDDL()
+        rows = map_slices(rows, lambda batch, shared=shared: _improve(batch, shared.value, tolerance), ddl)
+        if number:
+            rows = spill(rows)
+            shared.destroy()
+    return rows if keep_text else rows.drop("text")
+
+
+def _as_block(table: pa.Table, idf: np.ndarray) -> _Block:
+    table = table.sort_by([("lang", "ascending"), ("cluster", "ascending")])
+    centroids = Ragged.from_binary(table["centroid"], np.float32).values.reshape(-1, FEATURES)
+    return _Block(idf, centroids.T.copy(), table["lang"].to_numpy(), table["noise"].to_numpy())
 
 
 def _ngram_counts(texts: pa.Array) -> tuple[Ragged, np.ndarray]:
@@ -209,15 +237,15 @@ def _noise(vectors: list[tuple]) -> float:
     return float(np.median(sizes * (1 / np.clip(squared_cosines, 1e-6, 1) - 1)))
 
 
-def _classify(texts: pa.Array, model: LanguageModel, tolerance: float) -> Columns:
-    if not model.languages:
-        count = len(texts)
-        return {"lang_pred": [UNDETERMINED] * count, "score": np.zeros(count), "rejected": np.ones(count, bool)}
-    features, weights, sizes = _unit_vectors(texts, model.idf)
-    cosines = _cosines(zip(features, weights), model.centroids)
+def _improve(batch: pa.RecordBatch, block: _Block, tolerance: float) -> Columns:
+    columns = dict(zip(batch.column_names, batch.columns))
+    if not len(block.languages):
+        return columns
+    features, weights, sizes = _unit_vectors(batch["text"], block.idf)
+    cosines = _cosines(zip(features, weights), block.centroids)
     nearest, scores = cosines.argmax(axis=1), cosines.max(axis=1).astype(np.float64).clip(0, 1)
-    return {
-        "lang_pred": [model.languages[centroid] if size else UNDETERMINED for centroid, size in zip(nearest, sizes)],
-        "score": scores,
-        "rejected": (sizes == 0) | (scores * np.sqrt(sizes + model.noise[nearest]) < tolerance * np.sqrt(sizes)),
-    }
+    rejected = scores * np.sqrt(sizes + block.noise[nearest]) < tolerance * np.sqrt(sizes)
+    found = {"lang_pred": block.languages[nearest], "score": scores, "rejected": rejected}
+    known = {name: batch[name].to_numpy(zero_copy_only=False) for name in found}
+    is_better = np.where(scores == known["score"], found["lang_pred"] < known["lang_pred"], scores > known["score"])
+    return columns | {name: np.where(is_better & (sizes > 0), found[name], known[name]) for name in found}

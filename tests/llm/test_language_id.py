@@ -1,9 +1,11 @@
+import math
 import random
 import zlib
+from collections import Counter
 
 import pytest
 
-from leadsieve.llm import jobs
+from leadsieve.llm import jobs, language_id
 from leadsieve.llm.language_id import drop_unidentified, fit_language_model, identify_languages
 from leadsieve.llm.rows import sample_per_class
 from leadsieve.sources.tables import local_table
@@ -38,13 +40,43 @@ def test_job_is_right_on_held_out_documents_and_rejects_no_good_one(spark, mediu
     assert all(0 <= row.score <= 1 and not (row.rejected and row.doc_id in good) for row in found)
 
 
+def test_scores_are_the_cosines_of_plain_tf_idf_vectors(spark):
+    def ngrams(text):
+        return Counter(f" {text} "[max(end - size, 0) : end] for end in range(2, len(text) + 3) for size in (2, 3, 4))
+
+    def unit(vector):
+        length = math.hypot(*vector.values())
+        return Counter({gram: weight / length for gram, weight in vector.items()})
+
+    def tf_idf(text):
+        return unit({gram: n**0.5 * (1 + math.log(21 / (1 + texts_with[gram]))) for gram, n in ngrams(text).items()})
+
+    rows = [(key, prose(letters, key, 12), letters) for key, letters in enumerate(["aek", "akt"] * 10)]
+    texts_with = Counter(gram for _, text, _ in rows for gram in ngrams(text))
+    centroids = {rows[at][2]: unit(sum((tf_idf(row[1]) for row in rows[at::2]), Counter())) for at in (0, 1)}
+    texts = [prose(letters, 50, 15) for letters in ("aek", "akt", "aeekt", "atttx")]
+    model = fit_language_model(local_table(spark, rows, LABELLED), centroids_per_language=1)
+    for text, row in zip(texts, rows_of(identify_languages(documents(spark, enumerate(texts)), model)), strict=True):
+        best = max((sum(x * own[gram] for gram, x in tf_idf(text).items()), lang) for lang, own in centroids.items())
+        assert row[1:3] == (best[1], pytest.approx(best[0], abs=0.01))
+
+
+def test_hundreds_of_languages_are_scored_in_blocks_and_ties_go_to_the_first(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "BLOCK_BYTES", 30 * 1024 * 1024)
+    rows = [(key, prose([chr(0x4E00 + 3 * key + n) for n in range(3)], key, 9), f"l{key:03}") for key in range(300)]
+    twins = [(key, "a", f"twin{key}") for key in range(300, 310)]
+    table = local_table(spark, rows + twins, LABELLED)
+    found = rows_of(identify_languages(table, fit_language_model(table, 1)), "doc_id", "lang_pred")
+    assert found == [(key, lang if key < 300 else "twin300") for key, _, lang in rows + twins]
+
+
 def test_each_script_of_a_language_has_a_centroid_and_foreign_text_is_rejected(spark, model):
     texts = [prose(letters, 99, 1000) for letters in (OTHER_LATIN, LATIN, CYRILLIC, GREEK)] + ["Kite!"]
     found = sorted(identify_languages(documents(spark, enumerate(texts)), model).collect())
-    assert set(model.languages) == {"aa", "bb"}
+    assert set(rows_of(model.centroids, "lang")) == {("aa",), ("bb",)}
     assert [row.lang_pred for row in found if not row.rejected] == ["aa", "bb", "bb", "bb"]
     assert min(row.score for row in found[:3]) > 0.9
-    assert found[3].rejected and found[3].lang_pred in model.languages
+    assert found[3].rejected and found[3].lang_pred in ("aa", "bb")
 
 
 def test_a_repeated_foreign_line_does_not_outweigh_the_text(spark, model):
@@ -63,9 +95,11 @@ def test_odd_rows(spark, model):
     assert rows_of(identify_languages(table.limit(0), model)) == []
 
 
-def test_a_model_of_no_rows_knows_no_language(spark):
+def test_a_model_of_no_rows_knows_no_language_and_drops_nothing(spark, caplog):
     model = fit_language_model(local_table(spark, [], LABELLED))
     assert rows_of(identify_languages(documents(spark, [(1, "words")]), model)) == [(1, "und", 0.0, True)]
+    assert rows_of(drop_unidentified(documents(spark, [(1, "words")]), model)) == [(1, "words")]
+    assert "No language could be learned" in caplog.text
 
 
 def test_the_sample_is_bounded_and_repeatable_and_keeps_small_classes_whole(spark):
