@@ -26,6 +26,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Drop the documents that are far from every language that the corpus is labelled with.
 
     Texts that are null or have no letter go too. A null ``lang`` teaches nothing, but its document is judged alike.
+    A corpus without any ``lang`` passes unchanged, with a warning.
     """
     docs = spread_if_small(docs, "doc_id")
     return language_id.drop_unidentified(docs, language_id.fit_language_model(docs))
