@@ -15,8 +15,9 @@ from leadsieve.llm import binary_files
 from leadsieve.llm.binary_files import CorruptFileError
 from leadsieve.llm.rows import unused_name
 from leadsieve.llm.tasks import Columns, map_partitions, slices
-from leadsieve.llm.warc_format import Frames, format_record, parse_record, write_archive
+from leadsieve.llm.warc_format import MAX_RECORD_BYTES, Frames, format_record, parse_record, write_archive
 from leadsieve.operators.lookups import lookup, narrowed_to
+from leadsieve.operators.ordering import POSITION, place
 from leadsieve.runtime import spill
 
 SUFFIX = ".warc.zst"
@@ -50,43 +51,47 @@ def write_warc(
     folder: str,
     captured_at: datetime.datetime | None = None,
     smallest_revisited_bytes: int = SMALLEST_REVISITED_BYTES,
+    max_record_bytes: int = MAX_RECORD_BYTES,
 ) -> DataFrame:
     """Write a record per row into a new or empty folder, and return (file, records) per archive.
 
     Reads ``page_id``, ``url`` and ``html``; a null ``html`` is empty. Of pages with equal payloads of at least
     ``smallest_revisited_bytes``, the rows with the smallest id are responses and the others revisits. Rows without
     an id are always responses. White space, control characters and angle brackets in a URL are percent-encoded.
-    An empty table gives a folder without records. Equal payloads are found by shuffling their digests alone.
+    Every record has an id of its own, even those of repeated rows. A page is written whole, however long; a record
+    above ``max_record_bytes`` is an error. An empty table gives a folder without records. Equal payloads are found by
+    shuffling their digests alone.
     """
     date = (captured_at or datetime.datetime.now()).astimezone(datetime.UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     rows = project(pages, page_id="bigint(page_id)", url="binary(url)", payload="binary(coalesce(html, ''))")
-    rows = derive(rows, digest="sha2(payload, 256)")
-    large = rows.where(f"length(payload) >= {smallest_revisited_bytes}")
-    repeated = summarize(large, "digest", original="min(page_id)", copies="count(*)").where("copies > 1")
-    marked = lookup(rows, spill(repeated.drop("copies")), ["digest"], ["page_id", "url"])
+    marked = _with_originals(derive(rows, digest="sha2(payload, 256)"), smallest_revisited_bytes)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        records = (_page_record(date, **page) for some in slices(batches, "payload") for page in some.to_pylist())
+        listed = enumerate(page for some in slices(batches, "payload") for page in some.to_pylist())
         with binary_files.partition_file(target, SUFFIX) as (name, stream):
-            count = write_archive(stream, records)
+            records = (_page_record(date, f"{target}/{name}#{number}", **page) for number, page in listed)
+            count = write_archive(stream, (format_record(*parts, max_record_bytes) for parts in records))
         yield {"file": [name], "records": [count]}
 
     with binary_files.output_folder(pages.sparkSession, folder) as target:
         return spill(map_partitions(marked, write, "file string, records bigint"))
 
 
-def read_warc(spark: SparkSession, path: str, strict: bool = True) -> DataFrame:
+def read_warc(
+    spark: SparkSession, path: str, strict: bool = True, max_record_bytes: int = MAX_RECORD_BYTES
+) -> DataFrame:
     """One row of ``RECORD_COLUMNS`` per record of the archives at or below ``path``, which are streamed.
 
     A frame that cannot be decoded is an error, as is a record whose header, length or digest is wrong. Without
     ``strict`` either gives a row with only ``path``, ``offset`` and ``error``, and reading goes on at the next frame,
-    so damage costs only the records that it touches.
+    so damage costs only the records that it touches. A record above ``max_record_bytes``, which bounds the memory of a
+    task, is no damage and is never passed over: it is an error either way.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for file, stream in binary_files.open_listed(batches):
             rows, size = [], 0
-            for row in _archive_rows(file["path"], Frames(io.BufferedReader(stream, BATCH_BYTES))):
+            for row in _archive_rows(file["path"], Frames(io.BufferedReader(stream, BATCH_BYTES), max_record_bytes)):
                 if strict and "error" in row:
                     raise CorruptFileError(f"{row['path']} at byte {row['offset']}: {row['error']}")
                 rows.append(row)
@@ -106,26 +111,48 @@ def resolve_revisits(records: DataFrame, columns: tuple[str, ...] = ("payload",)
     They are null if that record is absent. ``records`` is read more than once, so it should be a stored table.
     """
     original = unused_name(records, "_original")
-    content = record(page="page_id", **{f"value_{place}": quoted(name) for place, name in enumerate(columns)})
+    content = record(page="page_id", **{f"value_{at}": quoted(name) for at, name in enumerate(columns)})
     stored = project(records.where("record_type != 'revisit'"), refers_to_record="record_id", **{original: content})
     wanted = narrowed_to(stored, records.where("record_type = 'revisit'").select("refers_to_record"))
     originals = spill(summarize(wanted, "refers_to_record", **{original: f"min({original})"}))
     is_revisit = "record_type = 'revisit'"
     return derive(
         lookup(records, originals, ["refers_to_record"], ["record_id"]),
-        **{name: f"IF({is_revisit}, {original}.value_{place}, {quoted(name)})" for place, name in enumerate(columns)},
+        **{name: f"IF({is_revisit}, {original}.value_{at}, {quoted(name)})" for at, name in enumerate(columns)},
         refers_to=f"IF({is_revisit}, {original}.page, NULL)",
     ).drop(original)
 
 
+def _with_originals(rows: DataFrame, smallest_bytes: int) -> DataFrame:
+    """Add the smallest id with each repeated payload as ``original``, and mark the one row that revisits refer to."""
+    large = summarize(rows.where(f"length(payload) >= {smallest_bytes}"), "digest", "page_id", rows="count(*)")
+    shared = summarize(large, "digest", original="min(page_id)", rivals="min_by(rows, page_id)", ids="count(page_id)")
+    shared = spill(shared.where("ids > 1").drop("ids"))
+    marked = derive(lookup(rows, shared, ["digest"], ["page_id", "url"]), is_referred_to="(page_id = original) IS TRUE")
+    if not shared.where("rivals > 1").isEmpty():
+        is_tied = "is_referred_to AND rivals > 1"
+        tied = place(marked.where(is_tied), "monotonically_increasing_id()", within=["digest"])
+        settled = derive(tied, is_referred_to=f"{POSITION} = 1").select(*marked.columns)
+        marked = marked.where(f"NOT ({is_tied})").union(spill(settled))
+    return marked.drop("rivals")
+
+
 def _page_record(
-    date: str, page_id: int | None, url: bytes | None, payload: bytes, digest: str, original: int | None
-) -> bytes:
+    date: str,
+    location: str,
+    page_id: int | None,
+    url: bytes | None,
+    payload: bytes,
+    digest: str,
+    original: int | None,
+    is_referred_to: bool,
+) -> tuple[dict[str, str], bytes]:
+    """The fields and the block. The id of an original follows from its page, so a revisit can name it unseen."""
     is_revisit = None not in (original, page_id) and original != page_id
     target = UNSAFE_IN_TARGET.sub(lambda found: quote(found[0]), (url or b"").decode(errors="replace"))
     fields = {
         "WARC-Type": "revisit" if is_revisit else "response",
-        "WARC-Record-ID": _record_id(page_id, digest),
+        "WARC-Record-ID": _record_id(f"{original}:{digest}" if is_referred_to else location),
         "WARC-Date": date,
         "WARC-Target-URI": target or UNKNOWN_TARGET,
         "WARC-Payload-Digest": f"sha256:{digest}",
@@ -134,14 +161,13 @@ def _page_record(
     if page_id is not None:
         fields["Page-ID"] = str(page_id)
     if is_revisit:
-        fields |= {"WARC-Profile": REVISIT_PROFILE, "WARC-Refers-To": _record_id(original, digest)}
+        fields |= {"WARC-Profile": REVISIT_PROFILE, "WARC-Refers-To": _record_id(f"{original}:{digest}")}
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n"
-    return format_record(fields, http.encode() + (b"" if is_revisit else payload))
+    return fields, http.encode() + (b"" if is_revisit else payload)
 
 
-def _record_id(page_id: int | None, digest: str) -> str:
-    """Derived from the page, so that a revisit can name its response without seeing it."""
-    return f"<{uuid.uuid5(uuid.NAMESPACE_OID, f'{page_id}:{digest}').urn}>"
+def _record_id(name: str) -> str:
+    return f"<{uuid.uuid5(uuid.NAMESPACE_OID, name).urn}>"
 
 
 def _archive_rows(path: str, frames: Frames) -> Iterator[dict]:

@@ -15,6 +15,7 @@ from typing import BinaryIO
 
 import zstandard
 
+from leadsieve.errors import InputError
 from leadsieve.llm.binary_files import CorruptFileError
 
 # Magic numbers of Zstandard's skippable frames, and the one of them that marks a WARC dictionary.
@@ -33,11 +34,18 @@ BLANK_LINE = b"\r\n\r\n"
 DICTIONARY_BYTES = 32 * 1024
 TRAINING_BYTES = 1024 * 1024
 
-# A frame that expands beyond this is taken for damaged rather than held in memory.
-MAX_FRAME_BYTES = 1 << 30
+# The most that a value of a Spark row can hold, and so by default the most that a record may.
+MAX_RECORD_BYTES = 2**31 - 1024
 READ_BYTES = 4096
 
 
+class RecordTooLargeError(InputError):
+    """A record, damaged or not, is larger than the caller allows a task to hold."""
+
+    def __init__(self, limit: int):
+        super().__init__(f"A record has more than max_record_bytes, which is {limit}")
+
+
 @dataclass(frozen=True)
 class Record:
     """``fields`` has lower-case names. The payload is the block without its HTTP header, if it has one."""
@@ -46,11 +54,14 @@ class Record:
     payload: bytes
 
 
-def format_record(fields: Mapping[str, str], block: bytes) -> bytes:
+def format_record(fields: Mapping[str, str], block: bytes, max_bytes: int = MAX_RECORD_BYTES) -> bytes:
     """A record with the given fields, its block's digest and its length."""
     measured = {"WARC-Block-Digest": f"sha256:{hashlib.sha256(block).hexdigest()}", "Content-Length": len(block)}
     lines = [VERSIONS[-1], *(f"{name}: {value}" for name, value in {**fields, **measured}.items())]
-    return b"".join(["\r\n".join(lines).encode(), BLANK_LINE, block, BLANK_LINE])
+    record = b"".join(["\r\n".join(lines).encode(), BLANK_LINE, block, BLANK_LINE])
+    if len(record) > max_bytes:
+        raise RecordTooLargeError(max_bytes)
+    return record
 
 
 def parse_record(data: bytes) -> Record:
@@ -94,8 +105,9 @@ def write_archive(stream: BinaryIO, records: Iterable[bytes], level: int = 3) ->
 class Frames:
     """Iterates over the decoded frames of an archive. ``offset`` is where the latest one starts in the file."""
 
-    def __init__(self, stream: BinaryIO):
-        self._stream, self._decompressor, self.offset = stream, zstandard.ZstdDecompressor(), 0
+    def __init__(self, stream: BinaryIO, max_bytes: int = MAX_RECORD_BYTES):
+        self._stream, self._max_bytes = stream, max_bytes
+        self._decompressor, self.offset = zstandard.ZstdDecompressor(), 0
 
     def __iter__(self) -> Iterator[bytes]:
         try:
@@ -104,7 +116,7 @@ class Frames:
                 magic, size = SKIPPABLE_HEAD.unpack(head.ljust(SKIPPABLE_HEAD.size, b"\xff"))
                 if magic not in SKIPPABLE_MAGICS:
                     yield self._decode(head)
-                elif size > MAX_FRAME_BYTES or len(content := self._stream.read(size)) < size:
+                elif size > MAX_RECORD_BYTES or len(content := self._stream.read(size)) < size:
                     raise CorruptFileError("the file ends inside a skippable frame")
                 elif magic == DICTIONARY_MAGIC:
                     self._load_dictionary(content)
@@ -124,7 +136,7 @@ class Frames:
 
     def _load_dictionary(self, content: bytes) -> None:
         if content.startswith(zstandard.FRAME_HEADER):
-            content = zstandard.decompress(content, max_output_size=MAX_FRAME_BYTES)
+            content = zstandard.decompress(content, max_output_size=MAX_RECORD_BYTES)
         self._decompressor = zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(content))
 
     def _decode(self, head: bytes) -> bytes:
@@ -134,8 +146,8 @@ class Frames:
             if not (compressed := self._stream.read(READ_BYTES)):
                 raise CorruptFileError("the file ends inside a frame")
             content += frame.decompress(compressed)
-            if len(content) > MAX_FRAME_BYTES:
-                raise CorruptFileError(f"a frame of more than {MAX_FRAME_BYTES} bytes")
+            if len(content) > self._max_bytes:
+                raise RecordTooLargeError(self._max_bytes)
         self._stream.seek(-len(frame.unused_data), 1)
         return bytes(content)
 

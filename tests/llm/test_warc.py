@@ -44,10 +44,38 @@ def test_equal_payloads_are_stored_once_and_odd_pages_come_back(spark, tmp_path,
         (5, "http://a/%20b%0D%0AX:%20y", 0),
         (9, None, 0),
     ]
+    assert records.select("record_id").distinct().count() == len(rows)
     found = rows_of(resolve_revisits(records), "coalesce(page_id, 0)", "string(payload)", "refers_to")
     assert found == sorted((key or 0, html or "", 3 if key in (5, 9) else None) for key, _, html in rows)
 
 
+def test_a_plain_reader_finds_the_records_that_a_plain_writer_would_give(spark, tmp_path):
+    chance, records = random.Random(3), {}
+    bodies = [" ".join(invented_words(chance, count)) for count in (2, 30, 30, 30, 300)]
+    pages = dict(enumerate(chance.choices(bodies, k=150)))
+    write_warc(local_table(spark, [(key, "u", html) for key, html in pages.items()], PAGES).coalesce(1), str(tmp_path))
+    data = (tmp_path / "part-00000000.warc.zst").read_bytes()
+    size = int.from_bytes(data[4:8], "little")
+    decoder = zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(zstandard.decompress(data[8 : 8 + size])))
+    for text in decoder.stream_reader(data[8 + size :], read_across_frames=True).read().decode().split("WARC/1.1")[1:]:
+        head, _, payload, _ = text.split("\r\n\r\n")
+        fields = dict(line.split(": ", 1) for line in head.strip().splitlines())
+        records[int(fields["Page-ID"])] = fields["WARC-Record-ID"], fields.get("WARC-Refers-To"), payload
+    for key, html in pages.items():
+        first = min(other for other in pages if pages[other] == html)
+        assert records[key][1:] == ((records[first][0], "") if first < key and len(html) >= 100 else (None, html))
+
+
+def test_a_record_above_the_bound_is_refused_and_never_taken_for_damage(spark, tmp_path):
+    pages = local_table(spark, [(1, "u", "x" * 5000)], PAGES)
+    with pytest.raises(Exception, match="more than max_record_bytes"):
+        write_warc(pages, str(tmp_path / "refused"), max_record_bytes=5000)
+    write_warc(pages, str(tmp_path / "written"), max_record_bytes=6000)
+    assert read_warc(spark, str(tmp_path / "written"), max_record_bytes=6000).first().payload == b"x" * 5000
+    with pytest.raises(PySparkException, match="more than max_record_bytes"):
+        read_warc(spark, str(tmp_path / "written"), strict=False, max_record_bytes=5000).collect()
+
+
 def test_empty_table(spark, tmp_path):
     write_warc(local_table(spark, [], PAGES), str(tmp_path))
     assert read_warc(spark, str(tmp_path)).collect() == []
