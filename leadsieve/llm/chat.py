@@ -14,18 +14,20 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from leadsieve.errors import InputError
-from leadsieve.functions.expressions import derive, literal, project, quoted, record, summarize
+from leadsieve.functions.expressions import derive, literal, one_row_each, project, quoted, record, summarize
+from leadsieve.llm.text import UNSPACED_BLOCKS
 from leadsieve.operators.lookups import lookup
 from leadsieve.operators.ordering import POSITION, place
-from leadsieve.runtime import spill
+from leadsieve.runtime import spill, spill_measured
 
 ROLE_START, ROLE_END, TURN_END = "<|", "|>\n", "</s>\n"
 
 # The first character of each control string, and what follows it, as regular expressions.
 CONTROL_STRINGS = {"<": r"\||/?s>", r"\|": ">", r"\[": r"/?INST\]"}
 
-# Without counts from a tokenizer, every word and every other visible character is taken for a token.
-ESTIMATED_TOKEN = r"[\p{L}\p{M}\p{N}]+|\S"
+# Without counts from a tokenizer, a token is up to sixteen letters of a word, or any other visible character.
+UNSPACED = "".join(rf"\x{{{first:X}}}-\x{{{last:X}}}" for first, last in UNSPACED_BLOCKS)
+ESTIMATED_TOKEN = rf"[a-z[\p{{L}}\p{{M}}\p{{N}}&&[^{UNSPACED}]]]{{1,16}}|\S"
 TEMPLATE_TOKENS_PER_TURN = 4
 
 DIGEST_COLUMNS = ("conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars", "n_windows")
@@ -35,8 +37,8 @@ DIGEST_COLUMNS = ("conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha2
 class WindowBudget:
     """A window has at most ``max_tokens``, unless one turn and the system turn exceed that: turns are never cut.
 
-    It repeats up to ``history_turns`` earlier turns, as far as they fit it and ``history_tokens``. A new window
-    also begins every ``segment_turns`` turns, which bounds what one task holds of a very long conversation.
+    It repeats up to ``history_turns`` earlier turns, as far as they fit it and ``history_tokens``. A conversation of
+    more than ``segment_turns`` is shared among tasks, between two of its windows; that never changes a window.
     """
 
     max_tokens: int = 512
@@ -48,6 +50,11 @@ class WindowBudget:
         if self.max_tokens < 1 or self.history_tokens < 0 or not 0 <= self.history_turns < self.segment_turns:
             raise InputError("A window needs room for tokens, and its history must be shorter than a segment")
 
+    @property
+    def block_turns(self) -> int:
+        """So many turns in a row always include the start of a window."""
+        return max(self.segment_turns, self.max_tokens // TEMPLATE_TOKENS_PER_TURN, 2)
+
 
 def format_conversations(
     turns: DataFrame, budget: WindowBudget = WindowBudget(), token_counts: str | None = None
@@ -72,10 +79,9 @@ def format_segments(
 
     A conversation of up to ``segment_turns`` is one row, and ``is_whole``. A longer one has a row per segment.
     """
-    segments = derive(_segments(_entries(turns, token_counts), budget), sums=_prefix_sums("turns.tokens"))
-    spanned = derive(segments, spans=_spans(budget))
+    spanned = derive(_segments(_entries(turns, token_counts), budget), spans=_spans(budget))
     window = record(
-        first_turn=f"segment * {budget.segment_turns} + span.start - carried",
+        first_turn="first_turn + span.start - carried",
         repeated_turns="pinned + span.start - span.history",
         shown="concat(slice(turns, 1, pinned), "
         "slice(turns, span.history + 1, coalesce(get(spans, n + 1).start, size(turns)) - span.history))",
@@ -128,7 +134,7 @@ def segment_digests(segments: DataFrame) -> DataFrame:
 def _entries(turns: DataFrame, token_counts: str | None) -> DataFrame:
     given = quoted(token_counts) if token_counts else "NULL"
     order = record(missing="turn IS NULL", turn="turn", role="coalesce(role, '')", tie="xxhash64(coalesce(text, ''))")
-    tokens = f"bigint(coalesce({given}, regexp_count(text, {literal(ESTIMATED_TOKEN)}), 0))"
+    tokens = f"bigint(greatest(coalesce({given}, regexp_count(text, {literal(ESTIMATED_TOKEN)})), 0))"
     entry = record(key=order, text="coalesce(text, '')", tokens=f"{tokens} + {TEMPLATE_TOKENS_PER_TURN}")
     return project(turns, conversation=record(conv_id="conv_id"), entry=entry)
 
@@ -136,29 +142,71 @@ def _entries(turns: DataFrame, token_counts: str | None) -> DataFrame:
 def _segments(entries: DataFrame, budget: WindowBudget) -> DataFrame:
     """One row per segment. Its ``turns`` begin with ``carried`` earlier ones, of which ``pinned`` are the system turn.
 
-    A conversation that fits one segment is shuffled once. The turns of a longer one are numbered across tasks first.
+    A conversation that fits one segment is shuffled once. The turns of a longer one are numbered across tasks first,
+    and a segment runs from the first window that starts in one block of turns to the first that starts in the next.
     """
-    size = budget.segment_turns
-    lengths = spill(summarize(entries, "conversation", length="count(*)").where(f"length > {size}"))
+    lengths = summarize(entries, "conversation", length="count(*)").where(f"length > {budget.segment_turns}")
+    lengths, found = spill_measured(lengths, longest="max(length)")
     measured = lookup(entries, lengths, ["conversation"], ["entry"])
-    whole = derive(measured.where("length IS NULL"), home="0L", opens="false", segment="0L")
-    numbered = derive(
-        place(measured.where("length IS NOT NULL"), "entry.key", within=["conversation"]),
-        home=f"({POSITION} - 1) div {size}",
-        opens=f"{POSITION} = 1 AND entry.key.role = 'system'",
-    )
-    last_shown_in = f"(IF(opens, length, least({POSITION} + {budget.history_turns}, length)) - 1) div {size}"
-    dealt = project(numbered, *whole.columns[:-1], segment=f"explode(sequence(home, {last_shown_in}))")
+    dealt = derive(measured.where("length IS NULL"), turn="0L", opens="false", home="0L", segment="0L")
+    if found["longest"]:
+        placed = place(measured.where("length IS NOT NULL"), "entry.key", within=["conversation"])
+        numbers = {"turn": f"{POSITION} - 1", "opens": "turn = 0 AND entry.key.role = 'system'"}
+        numbered = spill(project(placed, *measured.columns, **numbers, block=f"turn div {budget.block_turns}"))
+        cut = lookup(numbered, _first_windows(numbered, found["longest"], budget), ["conversation", "block"], ["turn"])
+        homed = derive(cut, home=_segment_of("turn"))
+        last = f"IF(opens, (length - 1) div {budget.block_turns}, {_segment_of(f'turn + {budget.history_turns}')})"
+        dealt = dealt.union(project(homed, *dealt.columns[:-1], segment=f"explode(sequence(home, {last}))"))
+    return _gathered(dealt).where("first_turn IS NOT NULL")
+
+
+def _segment_of(turn: str) -> str:
+    return f"block - int(({turn} < cut) IS TRUE) + int(({turn} >= next_cut) IS TRUE)"
+
+
+def _gathered(dealt: DataFrame) -> DataFrame:
     segments = summarize(
-        whole.union(dealt),
+        dealt,
         "conversation",
         "segment",
         turns="sort_array(collect_list(entry))",
         carried="int(count_if(home < segment))",
+        first_turn="min(IF(home = segment, turn, NULL))",
         opened="bool_or(opens)",
         is_whole="bool_and(length IS NULL)",
     )
-    return derive(segments, pinned="int(IF(segment = 0, turns[0].key.role = 'system', opened))")
+    pinned = "int(IF(segment = 0, turns[0].key.role = 'system', opened))"
+    return derive(segments, pinned=pinned, sums=_prefix_sums("turns.tokens"))
+
+
+def _first_windows(numbered: DataFrame, longest: int, budget: WindowBudget) -> DataFrame:
+    """Per block, the turn at which its first window starts, and the same for the next block, from token counts alone.
+
+    Where a window starts depends on all windows before it. So each block works out, for every turn at which its
+    first window might start, where that of the next block then would. These maps are chained, twice as far each pass.
+    """
+    size = budget.block_turns
+    counts = derive(numbered, entry=record(key="entry.key", tokens="entry.tokens"), home="block")
+    last = f"IF(opens, length, turn + {budget.history_turns}) div {size}"
+    dealt = derive(counts, segment=f"explode(sequence(block - 1, {last}))")
+    blocks = _gathered(dealt.where(f"segment >= 0 AND (segment + 1) * {size} < length"))
+    filled_at = f"sums[{_history(budget)}] + {budget.max_tokens} - sums[pinned]"
+    reaches = f"transform(sequence(carried, carried + {size - 1}), i -> {filled_at})"
+    following = "greatest(size(filter(sums, total -> total <= reach)) - 1, carried + n + 1, pinned + 1) - carried"
+    exits = f"""aggregate(
+        reverse(transform({reaches}, (reach, n) -> {following})),
+        CAST(array() AS array<int>),
+        (later, next) -> array_prepend(later, IF(next < {size}, later[next - {size} + size(later)], next - {size})))"""
+    mapped = derive(blocks, exits=exits)
+    chained = spill(mapped.select("conversation", "segment", "exits"))
+    for step in range(max((longest - 1) // size - 1, 0).bit_length()):
+        before = project(chained, "conversation", entries="exits", segment=f"segment + {1 << step}")
+        joined = chained.join(before, ["conversation", "segment"], "left")
+        chained = spill(derive(joined, exits="coalesce(transform(entries, at -> exits[at]), exits)").drop("entries"))
+    start = f"(segment + 1) * {size} + exits[0]"
+    sides = record(block="segment", cut="NULL", next_cut=start), record(block="segment + 1", cut=start, next_cut="NULL")
+    cuts = chained.selectExpr("conversation", one_row_each(sides))
+    return summarize(cuts, "conversation", "block", cut="max(cut)", next_cut="max(next_cut)")
 
 
 def _prefix_sums(numbers: str) -> str:
@@ -166,21 +214,26 @@ def _prefix_sums(numbers: str) -> str:
     return f"aggregate({numbers}, array(0L), (totals, x) -> array_append(totals, element_at(totals, -1) + x))"
 
 
-def _spans(budget: WindowBudget) -> str:
-    """SQL for where the history and the new turns of each window start. Turn ``i`` opens one if it fits no other."""
+def _fits(history: str, budget: WindowBudget) -> str:
+    """SQL for whether the system turn and those from ``history`` through turn ``i`` fit a window."""
+    return f"sums[pinned] + sums[i + 1] - sums[{history}] <= {budget.max_tokens}"
 
-    def fits(history: str) -> str:
-        return f"sums[pinned] + sums[i + 1] - sums[{history}] <= {budget.max_tokens}"
 
+def _history(budget: WindowBudget) -> str:
+    """SQL for the first turn that a window shows, after the system turn, if turn ``i`` opens it."""
     earlier = f"sequence(greatest(i - {budget.history_turns}, pinned), greatest(i, pinned))"
-    history = f"filter({earlier}, j -> j >= i OR sums[i] - sums[j] <= {budget.history_tokens} AND {fits('j')})[0]"
+    return f"filter({earlier}, j -> j >= i OR sums[i] - sums[j] <= {budget.history_tokens} AND {_fits('j', budget)})[0]"
+
+
+def _spans(budget: WindowBudget) -> str:
+    """SQL for where the history and the new turns of each window start. Turn ``i`` opens one if it fits no other."""
     return f"""aggregate(
         sequence(carried, size(turns) - 1),
         CAST(array() AS array<struct<history: int, start: int>>),
         (found, i) -> IF(
-            i > carried AND (i = pinned OR {fits("try_element_at(found, -1).history")}),
+            i > carried AND (i = pinned OR {_fits("try_element_at(found, -1).history", budget)}),
             found,
-            array_append(found, {record(history=history, start="i")})))"""
+            array_append(found, {record(history=_history(budget), start="i")})))"""
 
 
 def _rendered(windows: str) -> str:

@@ -28,6 +28,39 @@ def digests(conversations):
         yield key, len(turns), sha("".join(f"{role}\n{text}\n" for role, text in turns)), len(learned), sha(learned)
 
 
+def plain_windows(tokens, pinned, budget):
+    """(first_turn, repeated_turns, n_tokens) of each window, filled turn by turn."""
+    start = 0
+    while start < len(tokens):
+        history, end = max(start, pinned), max(start, pinned) + 1
+        room = budget.max_tokens - sum(tokens[:pinned])
+        while history > max(start - budget.history_turns, pinned):
+            if sum(tokens[history - 1 : start]) > budget.history_tokens or sum(tokens[history - 1 : end]) > room:
+                break
+            history -= 1
+        while end < len(tokens) and sum(tokens[history : end + 1]) <= room:
+            end += 1
+        yield start, pinned + start - history, sum(tokens[:pinned] + tokens[history:end])
+        start = end
+
+
+def test_windows_equal_those_of_a_plain_loop_wherever_conversations_are_split(spark):
+    chance, rows, expected = random.Random(3), [], []
+    budget = WindowBudget(max_tokens=40, history_turns=3, history_tokens=15, segment_turns=6)
+    for key, length in enumerate([*range(1, 45), 170, 333]):
+        counts, pinned = chance.choices([0, 0, 0, 1, 5, 20, 90][: 1 + key % 7], k=length), key % 2
+        rows += [(key, turn, "system" if turn < pinned else "user", "", count) for turn, count in enumerate(counts)]
+        expected += [(key, *window) for window in plain_windows([count + 4 for count in counts], pinned, budget)]
+    windows = format_conversations(local_table(spark, rows, f"{TURNS}, tokens int"), budget, token_counts="tokens")
+    assert rows_of(windows, "conv_id", "first_turn", "repeated_turns", "n_tokens") == expected
+
+
+def test_the_budget_binds_in_unspaced_text_and_tied_turns_go_by_role(spark):
+    rows = [(1, 0, "user", "灯" * 30), (1, 0, "assistant", "a" * 480), (1, 1, "user", "Grüße, 2 x")]
+    windows = parse_windows(format_conversations(local_table(spark, rows, TURNS), WindowBudget(45, history_turns=0)))
+    assert rows_of(windows, "n_tokens", "turns.role") == [(34, ["assistant"]), (42, ["user", "user"])]
+
+
 def test_job_reads_back_whole_and_runs_no_python(spark, medium_dir):
     conversations = defaultdict(list)
     for row in sorted(stored_rows(medium_dir, "conversations"), key=lambda row: row["turn"]):
