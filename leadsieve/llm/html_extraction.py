@@ -2,18 +2,21 @@
 
 Every paragraph earns points for its length and its commas and passes them to its ancestors, less to the more
 distant ones. A container's score is discounted by the share of its text that is link text. The best container is
-kept, with those of its siblings that score well too or are plain paragraphs. Elements whose tag, role or name says
-that they are no part of an article earn nothing and are never kept.
+kept, with those of its siblings that score well too or are plain paragraphs.
+
+Elements whose tag or role, or a name such as "share-buttons", says that they are no part of an article earn nothing
+and are never kept. A name that could also be a subject, such as "side-effects", only costs points: the element stays
+if its own paragraphs outweigh that.
 """
 
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from leadsieve.functions.expressions import derive, project
-from leadsieve.llm.html_roles import Role, role_of
+from leadsieve.llm.html_roles import COMMENTS_HEADING, LITERAL_TEXT, Role, role_of
 from leadsieve.llm.html_tree import BLOCKS, HEADINGS, Page
 from leadsieve.llm.tasks import Columns, map_slices
 from leadsieve.llm.text import strings
@@ -31,6 +34,10 @@ TYPICAL_PARAGRAPH_POINTS = 3.75
 # of its own with a paragraph's worth of text below it.
 NAME_POINTS, HEADLINE_POINTS = 25, 15
 
+# What a doubtful name costs a box, and a section or a box with a heading. In the choice of the best container,
+# paragraphs under such a name count only for a share.
+DOUBT_POINTS, SECTION_DOUBT_POINTS, DOUBTED_SHARE = 3, 0.5, 0.25
+
 # A sibling must score this share of the best score, and this many points.
 SIBLING_SHARE, SIBLING_POINTS = 0.2, 10
 MENU_LINK_DENSITY = 0.5
@@ -43,7 +50,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """(page_id, url, text, n_chars) for every row, without a shuffle. Other columns are ignored.
 
     The whole ``html`` is read, however long, deep or malformed. A null page, or one without an article, has an empty
-    text. Ids and URLs pass through, null or repeated. Of containers with the same score, the first one wins.
+    text. Ids and URLs pass through, null or repeated. Of containers with the same score, the first one wins. An empty
+    table gives no rows.
     """
 
     def extract(batch: pa.RecordBatch) -> Columns:
@@ -62,15 +70,21 @@ def main_text(html: str) -> str:
     return "\n".join(filter(None, lines))
 
 
+def _points(paragraph: str) -> float:
+    commas = sum(map(paragraph.count, ",，、"))
+    return min(len(paragraph) / FULL_PARAGRAPH_CHARS, 1) + commas + min(len(paragraph) / 100, 3)
+
+
 class _ScoredPage:
     """Every list has an entry per element, and children come after their parents."""
 
     def __init__(self, page: Page):
         self.blocks, self.elements = page.blocks, page.elements
         self.tags = [element.tag for element in self.elements]
-        self.roles = [role_of(element.tag, element.attributes) for element in self.elements]
+        literal = self._passed_down(tag in LITERAL_TEXT for tag in self.tags)
+        self.roles = [role_of(own.tag, own.attributes, inside) for own, inside in zip(self.elements, literal)]
         self.in_link = self._passed_down(own.tag == "a" and "href" in own.attributes.lower() for own in self.elements)
-        self.dropped = self._furniture()
+        self.dropped = self._outweighed(self._furniture())
         self.chars, self.link_chars = self._text_sizes(self.dropped)
         self.containers = self._containers()
         self.headlined = {self.containers[at] for at, tag in enumerate(self.tags) if tag == "h1" and self.chars[at]}
@@ -91,18 +105,16 @@ class _ScoredPage:
     def _paragraph_points(self) -> tuple[Counter, Counter]:
         """Per container, the points of its own paragraphs: of all, and of those that are no headings."""
         earned, blocks = Counter(), Counter()
-        for block in self.blocks:
-            if text := "".join(text for element, text in block if not self.dropped[element]).strip():
-                holder, commas = self.elements[block[0][0]].block, sum(map(text.count, ",，、"))
-                earned[holder] += min(len(text) / FULL_PARAGRAPH_CHARS, 1) + commas + min(len(text) / 100, 3)
-                blocks[holder] += 1
-        own, prose = Counter(), Counter()
+        for holder, text in self._paragraphs(self.dropped):
+            earned[holder] += _points(text)
+            blocks[holder] += 1
+        own, prose, doubted = Counter(), Counter(), self._passed_down(role is Role.DOUBTFUL for role in self.roles)
         for holder, points in earned.items():
             above = self.containers[self.elements[holder].parent]
             is_plain_line = self.tags[holder] == "div" and blocks[holder] == 1 and self.roles[holder] is Role.PLAIN
             stands_for_paragraph = is_plain_line and (above in self.headlined or not self.elements[holder].attributes)
             container = above if stands_for_paragraph else self.containers[holder]
-            own[container] += points
+            own[container] += points * (DOUBTED_SHARE if doubted[holder] else 1)
             prose[container] += points * (self.tags[holder] not in HEADINGS)
         return own, prose
 
@@ -137,7 +149,8 @@ class _ScoredPage:
         An ``<article>`` says where it ends, so only another one can continue it.
         """
         own, other = self.elements[sibling], self.elements[best]
-        scores_well = self.prose[sibling] * (1 - self._links(sibling)) >= needed
+        share = DOUBTED_SHARE if self.roles[sibling] is Role.DOUBTFUL and own.tag != "section" else 1
+        scores_well = share * self.prose[sibling] * (1 - self._links(sibling)) >= needed
         if other.tag in ("article", "main"):
             return scores_well and own.tag == other.tag
         is_alike = (own.tag, own.attributes) == (other.tag, other.attributes)
@@ -164,6 +177,8 @@ class _ScoredPage:
             is_named = (named[at] or self.tags[at] == "article") and self.roles[at] is not Role.DISCUSSION
             return plain[at] > plain[0] * (HEADLINED_WRAPPER if headlines[at] else NAMED_WRAPPER if is_named else 1)
 
+        for position in self._under_comment_headings(certain, plain):
+            self.roles[position] = Role.DISCUSSION
         suspects = (Role.LIKELY_FURNITURE, Role.DISCUSSION)
         likely = self._passed_down(role in suspects and not wraps_page(at) for at, role in enumerate(self.roles))
         in_header = self._passed_down(
@@ -173,6 +188,52 @@ class _ScoredPage:
         in_title = self._passed_down(tag in HEADINGS and inside for tag, inside in zip(self.tags, in_article))
         return [certain[at] or likely[at] or in_header[at] and not in_title[at] for at in range(len(self.tags))]
 
+    def _under_comment_headings(self, dropped: list[bool], sizes: list[int]) -> Iterator[int]:
+        """Each heading of readers' comments, or the box that holds just it, and its siblings up to the next heading.
+
+        The bare word "Comments" above a listing is more likely about code.
+        """
+        starts, ranks = {}, {}
+        last_listing = max((at for at, tag in enumerate(self.tags) if tag == "pre"), default=0)
+        for holder, text in self._paragraphs(dropped, HEADINGS - {"h1"}):
+            found, box = COMMENTS_HEADING.fullmatch(" ".join(text.split())), holder
+            if found and (not found["bare"] or holder > last_listing):
+                while (parent := self.elements[box].parent) and sizes[parent] == sizes[holder]:
+                    box = parent
+                starts[box] = self.tags[holder]
+        for position, element in enumerate(self.elements if starts else ()):
+            if position in starts:
+                ranks[element.parent] = starts[position]
+            elif element.tag in HEADINGS and element.tag <= ranks.get(element.parent, ""):
+                del ranks[element.parent]
+            if element.parent in ranks:
+                yield position
+
+    def _outweighed(self, dropped: list[bool]) -> list[bool]:
+        """Drop too the elements whose prose, discounted by its links, does not make up for their doubtful name."""
+        if Role.DOUBTFUL not in self.roles:
+            return dropped
+        own = [0.0] * len(self.tags)
+        for holder, text in self._paragraphs(dropped):
+            own[holder] += _points(text) * (self.tags[holder] not in HEADINGS)
+        points, headings = self._summed_up(own), self._summed_up(tag in HEADINGS for tag in self.tags)
+        chars, link_chars = self._text_sizes(dropped)
+
+        def falls_short(at: int) -> bool:
+            cost = SECTION_DOUBT_POINTS if headings[at] or self.tags[at] == "section" else DOUBT_POINTS
+            return points[at] * (chars[at] - link_chars[at]) < cost * chars[at]
+
+        doubtful = (role is Role.DOUBTFUL and falls_short(at) for at, role in enumerate(self.roles))
+        return self._passed_down(map(max, dropped, doubtful))
+
+    def _paragraphs(self, dropped: list[bool], tags: frozenset[str] | None = None) -> Iterator[tuple[int, str]]:
+        """What is left of each block of text, or of those in the given tags, with the element that holds it."""
+        for block in filter(None, self.blocks):
+            holder = self.elements[block[0][0]].block
+            if tags is None or self.tags[holder] in tags:
+                if text := "".join(text for element, text in block if not dropped[element]).strip():
+                    yield holder, text
+
     def _text_sizes(self, dropped: list[bool]) -> tuple[list[int], list[int]]:
         own = [0] * len(self.elements)
         for block in self.blocks:
@@ -197,7 +258,7 @@ class _ScoredPage:
             flags[position] = flags[position] or flags[element.parent]
         return flags
 
-    def _summed_up(self, own: Iterable[int]) -> list[int]:
+    def _summed_up(self, own: Iterable[float]) -> list[float]:
         totals = list(own)
         for position in range(len(totals) - 1, 0, -1):
             totals[self.elements[position].parent] += totals[position]

@@ -6,6 +6,8 @@ from functools import lru_cache
 
 from leadsieve.llm.html_tree import BLOCKS, HEADINGS
 
+LITERAL_TEXT = HEADINGS | {"code", "kbd", "pre", "samp"}
+
 # Tags, ARIA roles and words in classes or ids that mark what surrounds an article, and what holds one.
 FURNITURE_TAGS = frozenset(
     "aside audio button canvas dialog footer label menu nav object search select svg template video".split()
@@ -24,6 +26,30 @@ HEADER_WORDS = frozenset(("head", "header"))
 ARTICLE_WORDS = frozenset(("article", "entry", "post", "story"))
 CONTENT_WORDS = frozenset(("body", "content", "main", "text"))
 
+# Those of the words above that may just as well name the subject of a text, as in "side-effects".
+SUBJECT_WORDS = frozenset(
+    """advertising alert banner consent cookie cookies copyright discussion foot login menu modal navigation notice
+    recommended related responses share sharing side social sponsor""".split()
+)
+
+# Words that only say what kind of box an element is or where it stands, and so name no subject.
+LAYOUT_WORDS = HEADER_WORDS | ARTICLE_WORDS | CONTENT_WORDS | frozenset(
+    """area articles bar block bottom box btn button buttons col column container dialog icon icons info inline inner
+    item items left link links list message overlay page panel posts right row section site stories this top wrap
+    wrapper""".split()
+)
+
+# A name that starts with one of these files the text under a subject, or tells what else the page has.
+REMARK_WORDS = ("category", "has", "no", "tag", "topic", "with")
+
+# The heading of what readers have written.
+COMMENTS_HEADING = re.compile(
+    r"(?:(?:[0-9][0-9,.]*|no|one|readers?['’]?|user|your) (?:comments?|repl(?:y|ies))(?: (?:on|to) .*)?"
+    r"|(?:[0-9]+|one) (?:responses?(?: to .*)?|thoughts? on [\"“].*)|(?:add|leave|post) a (?:comment|reply)"
+    r"|(?:comments|replies|responses) ?\(?[0-9]+|(?P<bare>comments))\W*",
+    re.IGNORECASE,
+)
+
 ATTRIBUTE = re.compile(r"""([^\s=/"']++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -39,24 +65,43 @@ class Role(Enum):
     ARTICLE = auto()
     CONTENT = auto()
     HEADER = auto()
+    DOUBTFUL = auto()
     DISCUSSION = auto()
     LIKELY_FURNITURE = auto()
     FURNITURE = auto()
 
 
 @lru_cache(maxsize=1024)
-def role_of(tag: str, attributes: str) -> Role:
+def role_of(tag: str, attributes: str, in_literal_text: bool = False) -> Role:
+    """Names say nothing on a heading or on code, or inside one, where they are anchors and highlighting."""
     values = {name.lower(): "".join(value) for name, *value in ATTRIBUTE.findall(attributes)}
-    names = GENERATED_NAME.sub("", " ".join(values.get(name, "") for name in ("class", "id", "itemprop")))
-    words, aria = {word.lower() for word in NAME_WORD.findall(names)}, values.get("role", "").lower()
+    aria = values.get("role", "").lower()
     hidden = "hidden" in values or values.get("aria-hidden") == "true" or HIDING_STYLE.search(values.get("style", ""))
     if hidden or tag in FURNITURE_TAGS or aria in FURNITURE_ROLES:
         return Role.FURNITURE
-    if words & DISCUSSION_WORDS:
-        return Role.DISCUSSION
-    if tag == "form" or words & FURNITURE_WORDS:
+    names = [] if tag in LITERAL_TEXT or in_literal_text and tag not in BLOCKS else _names(values)
+    words = set().union(*names)
+    if damning := set().union(*(name for name in names if _is_outspoken(name, tag))):
+        return Role.DISCUSSION if damning & DISCUSSION_WORDS else Role.LIKELY_FURNITURE
+    if tag == "form":
         return Role.LIKELY_FURNITURE
+    if tag in BLOCKS and tag not in ("article", "main", "header") and words & SUBJECT_WORDS:
+        return Role.DOUBTFUL
     for role, marks in ((Role.HEADER, HEADER_WORDS), (Role.ARTICLE, ARTICLE_WORDS), (Role.CONTENT, CONTENT_WORDS)):
         if tag in BLOCKS and tag not in HEADINGS and marks & {tag, aria, *words}:
             return role
     return Role.PLAIN
+
+
+def _names(values: dict[str, str]) -> list[set[str]]:
+    """The words of each class, id and item property."""
+    names = GENERATED_NAME.sub("", " ".join(values.get(name, "") for name in ("class", "id", "itemprop"))).split()
+    worded = ([word.lower() for word in NAME_WORD.findall(name)] for name in names)
+    return [set(words) for words in worded if words and words[0] not in REMARK_WORDS]
+
+
+def _is_outspoken(name: set[str], tag: str) -> bool:
+    """Whether a name marks furniture or a discussion, and cannot be read as the subject of a part of the article."""
+    listed = name & FURNITURE_WORDS | name & DISCUSSION_WORDS
+    may_be_subject = len(listed) == 1 and listed <= SUBJECT_WORDS and (tag == "section" or name - listed - LAYOUT_WORDS)
+    return bool(listed) and not may_be_subject

@@ -1,5 +1,7 @@
 import html
+import random
 import re
+from xml.etree import ElementTree
 
 import pytest
 from hypothesis import given, settings
@@ -15,7 +17,7 @@ from tests.support import rows_of
 FIRST = "The river rose overnight, covered the lower meadows, and reached the mill before anyone had woken."
 SECOND = "By noon, the miller had moved his flour, his tools, and two offended hens into the loft."
 OTHER = "Unrelated words, with commas, many commas, that go on, and on, for longer than the article itself does. " * 4
-STORY = f"<p>{FIRST}</p><p>{SECOND}</p>"
+STORY, BOTH = f"<p>{FIRST}</p><p>{SECOND}</p>", f"{FIRST}\n{SECOND}"
 LINKS = "<ul>" + "<li><a href='/x'>Another story, with a long headline, that you may like</a>" * 6 + "</ul>"
 
 
@@ -37,6 +39,10 @@ LINKS = "<ul>" + "<li><a href='/x'>Another story, with a long headline, that you
         f"<div class='post has-comments'><h1></h1>{STORY}<div class=comments><p class=text>{OTHER}</div></div>",
         f"<div class=c3ad7f>{STORY}</div><div class=c4>{'<div class=c5><p>Well said, and true, I think.</div>' * 4}",
         f"<div><h1>Site</h1><p>News of the valley</p></div><div>{STORY}</div>",
+        f"<article>{STORY}<section><h2>3 Comments</h2><div><p>{OTHER}</div></section></article>",
+        f"<article>{STORY}<div><h3>Leave a reply</h3></div><div><p>{OTHER}</div><p>{OTHER}</article>",
+        f"<article>{STORY}<section id=related><h2>More</h2>{LINKS}</section><div class=share-it>Share</div></article>",
+        f"<div class=cookie-law><p>{OTHER}</div><div>{STORY}</div>",
         f"<title>a<p>b</title><SCRIPT>x = '</p><p>no, no'</SCRIPT ><style>p{{}}</style><!-- <p>no -->{STORY}<script>y",
         f"<p title='a > b' data-x=\"<p>\"><b>{FIRST}<br><p>{SECOND}</i></div><a href='unfinished",
     ],
@@ -51,6 +57,67 @@ def test_nothing_of_the_article_is_lost():
     assert main_text(page) == f"Flood\n{FIRST}\nOf.\nOf.\nA link\none\ntwo too far\na b\n1\n2\ntail"
 
 
+@pytest.mark.parametrize(
+    ("part", "text"),
+    [
+        (f"<section id=side-effects><p>{FIRST}</section><section id=related-work><p>{SECOND}</section>", BOTH),
+        (f"<section id=discussion><h2>Discussion</h2>{STORY}</section>", f"Discussion\n{BOTH}"),
+        (f"<div class=social-history>{STORY}</div>", BOTH),
+        ("<h2 id=social-history>Then</h2><h2><span id=Ads>Ads</span></h2>", "Then\nAds"),
+        ("<h2>Comments</h2><pre><code>x <span class=hljs-comment># one</span></code></pre>", "Comments\nx # one"),
+        ("<h2>2 comments</h2><p>First!<h2>Aftermath</h2><p>All dried.", "Aftermath\nAll dried."),
+    ],
+)
+def test_a_name_alone_removes_no_part_of_an_article(part, text):
+    assert main_text(f"<article><p>{FIRST}</p>{part}</article>") == f"{FIRST}\n{text}"
+
+
+def test_an_article_is_not_mistaken_for_its_category():
+    page = f"<p>News of the valley</p><article class='post category-social'><h2>Flood</h2>{STORY}</article>"
+    assert main_text(page) == f"Flood\n{BOTH}"
+
+
+def random_box(chance, depth):
+    if depth and chance.random() < 0.7:
+        parts = "".join(random_box(chance, depth - 1) for _ in range(chance.randint(2, 4)))
+        return f'<div id="k{chance.getrandbits(40)}">{parts}</div>'
+    text = "x" * chance.randint(5, 400) + "," * chance.randint(0, 6)
+    return f'<p><a href="/">{text}</a></p>' if chance.random() < 0.25 else f"<p>{text}</p>"
+
+
+def plain_tree_scoring(page):
+    def texts(node):
+        return list(node.itertext())
+
+    def links(node):
+        return sum(len(link.text) for link in node.iter("a")) / len("".join(texts(node)))
+
+    def score(node, shares=(1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)):
+        below = ((share, texts(p)[0]) for level, share in enumerate(shares) for p in node.findall("div/" * level + "p"))
+        points = sum(share * (min(len(t) / 25, 1) + t.count(",") + min(len(t) / 100, 3)) for share, t in below)
+        return points * (1 - links(node))
+
+    def kept(node):
+        parts = (part for part in node if part.tag == "p" or links(part) <= 0.5)
+        return texts(node) if node.tag == "p" else [text for part in parts for text in kept(part)]
+
+    root = ElementTree.fromstring(f"<div>{page}</div>")
+    best = max(root.iter("div"), key=score)
+    family, needed = next((list(box) for box in root.iter() if best in list(box)), [best]), max(10, score(best) / 5)
+    chosen = (box for box in family if box is best or score(box, [1]) >= needed or box.tag == "p" and links(box) < 0.5)
+    return "\n".join(text for box in chosen for text in kept(box))
+
+
+def test_unnamed_trees_give_what_a_plain_scorer_chooses():
+    chance = random.Random(1)
+    for page in (random_box(chance, 4) + random_box(chance, 3) for _ in range(200)):
+        assert main_text(page) == plain_tree_scoring(page)
+
+
+def test_of_two_articles_that_score_alike_the_first_wins():
+    assert main_text("<div><article><p>One</article>a</div><div><article><p>Two</article>b</div>") == "One"
+
+
 def test_an_article_s_header_gives_only_its_headline_and_a_page_s_header_nothing():
     header = "<header><h1>Flood</h1><p>By our reporter</header>"
     assert main_text(f"<div class=post>{header}<div class=post-body>{STORY}</div></div>") == f"Flood\n{FIRST}\n{SECOND}"
