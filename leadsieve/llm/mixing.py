@@ -54,9 +54,10 @@ class Mix:
 def mix_plan(docs: DataFrame, mix: Mix = Mix()) -> DataFrame:
     """Per row of ``docs``: (doc_id, size, source_size, target, taken, copies, source). Sizes count words.
 
-    Reads ``doc_id``, ``text`` and ``source``. A null or blank text has size 0, a null source is a source like any
-    other, and a source without words gives no copies. Rows that are equal in these three columns, even with a null
-    id, are each a document of their own. An empty table gives an empty plan. Reruns agree.
+    Reads ``doc_id``, ``source`` and the whole ``text``, which is taken whole or not at all, however long. A null or
+    blank text has size 0, a null source is a source like any other, and a source without words gives no copies.
+    Documents of one size line up by id. Rows that are equal in these three columns, even with a null id, are each a
+    document of their own. An empty table gives an empty plan. Reruns agree.
     """
     rows = derive(_lined_up(docs, mix), copies=_copies("equals_before"))
     columns = {"source_size": "source_size", "target": "target", "taken": "copies * size", "copies": "copies"}

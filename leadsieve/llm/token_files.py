@@ -49,8 +49,9 @@ def write_token_files(
 ) -> DataFrame:
     """Write the ids of every text, each followed by ``end_id``, and return (file, documents, ids) per file.
 
-    Reads ``doc_id`` and ``text``. A null text is empty. Every row is written, also those that repeat an id, which
-    go by a hash of their text; rows without an id come first. An empty table gives a folder without documents.
+    Reads ``doc_id`` and the whole ``text``, however long; a document never spans two files. A null text is empty.
+    Every row is written, also those that repeat an id, which go by a hash of their text; rows without an id come
+    first. An empty table gives a folder without documents.
     ``folder`` must be new or empty. ``tokenizer_file`` is read where the application starts.
     """
     spark = docs.sparkSession

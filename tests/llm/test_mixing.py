@@ -1,10 +1,12 @@
+import math
+import random
 from collections import Counter, defaultdict
 
 import pytest
 
 from leadsieve.errors import InputError
 from leadsieve.llm import jobs
-from leadsieve.llm.mixing import Mix, mix_documents, mix_plan
+from leadsieve.llm.mixing import PARTS_PER_COPY, Mix, mix_documents, mix_plan
 from leadsieve.sources.tables import local_table
 from tests.llm.corpora import split_words, stored_rows, with_clashing_columns
 from tests.support import AS_IF_LARGE, rows_of, session_options
@@ -35,6 +37,20 @@ def test_job_shares_all_words_by_repeating_weights(spark, medium_dir):
     assert_near_targets(plan)
 
 
+def test_copies_equal_those_of_a_plain_systematic_sampler(spark):
+    chance, weights, expected = random.Random(1), {"a": 1, "b": 2, "c": 3}, {}
+    docs = sorted((chance.randint(1, 9), key, chance.choice("aaabbc")) for key in range(300))
+    for source, weight in weights.items():
+        own = [(size, key) for size, key, origin in docs if origin == source]
+        rate = sum(size for size, *_ in docs) * weight / 6 / sum(size for size, _ in own)
+        position = spark.sql(f"SELECT xxhash64(0L, '{source}')").first()[0] % PARTS_PER_COPY / PARTS_PER_COPY
+        for _, key in own:
+            expected[key] = math.floor(position + rate) - math.floor(position)
+            position += rate
+    table = corpus(spark, [(key, "w " * size, source) for size, key, source in chance.sample(docs, len(docs))])
+    assert rows_of(mix_plan(table, Mix(max_epochs=9)), "doc_id", "copies") == sorted(expected.items())
+
+
 def test_excess_is_reshared_until_no_source_is_above_its_cap_at_any_size(spark):
     # In order B, a, é and null, with weights 1, 2, 3 and 1. Source a reaches its cap only with é's excess.
     counts = {"B": 680, "a": 110, "é": 10, None: 200}

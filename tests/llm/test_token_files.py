@@ -80,6 +80,12 @@ def test_odd_rows_keep_their_order_across_many_files(spark, tmp_path, tokenizer,
     assert [row.start for row in found] == [0, *np.cumsum([len(ids) for _, ids in expected[:-1]])]
 
 
+def test_different_texts_under_one_id_have_one_order(spark):
+    rows = [(7, f"text {number}") for number in range(9)]
+    first, second = (rows_of(jobs.tokenize(documents(spark, order))) for order in (rows, rows[::-1]))
+    assert first == second and len({row[-1] for row in first}) == len(rows)
+
+
 def test_empty_table(spark, tmp_path, tokenizer_file):
     write_token_files(documents(spark, []), str(tmp_path), tokenizer_file, 2)
     assert read_token_files(spark, str(tmp_path)).collect() == []
