@@ -120,7 +120,7 @@ def scramble(values: np.ndarray) -> np.ndarray:
 
 
 def words(text: Ragged, in_word: np.ndarray, alone: np.ndarray | None = None) -> Words:
-    """The longest runs of :func:`characters` for which ``in_word`` holds. Those that stand ``alone`` are a word each."""
+    """The longest runs of :func:`characters` for which ``in_word`` holds. One that stands ``alone`` is a word."""
     edges = np.flatnonzero(np.diff(in_word, prepend=False))
     if alone is not None and alone.any():
         parted = np.flatnonzero(in_word[:-1] & in_word[1:] & (alone[:-1] | alone[1:])) + 1

@@ -75,7 +75,7 @@ def test_hosts_without_a_rule_are_judged_by_the_company_they_keep(spark):
 
 
 def test_only_links_that_a_page_shows_and_vouches_for_count(spark):
-    html = """<A class=x\nHREF = 'HTTP://One.test/a'><a href=//two.test><a href="/to?http://no.test"><abbr href=//no.test>
+    html = """<A id=x\nHREF = 'HTTP://One.test/a'><a href=//two.test><a href="/to?http://no.test"><abbr href=//no.test>
         <a rel="noopener nofollow" href="https://no.test"><a href=//no.test rel=ugc><a rel=me href="//three.test/ugc">
         <!-- <a href="http://no.test"> --><script>'<a href="http://no.test">'</script><a href="mailto:a@no.test">"""
     pages = local_table(spark, [(1, "u", html + "<a " * 100_000), (2, "u", None)], PAGES)
