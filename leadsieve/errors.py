@@ -13,5 +13,9 @@ class MissingColumnError(InputError):
     """A table lacks a column that the job needs."""
 
 
+class MalformedRecordError(InputError):
+    """A CSV file has records that cannot be read under its header."""
+
+
 class UnusableModelError(InputError):
     """A model cannot be trained from the given rows, or cannot be applied."""

@@ -8,6 +8,13 @@ quote is kept. All repetitions are possessive: the patterns run in linear time a
 QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
 FIELD = rf'(?:"{QUOTED_TEXT}"|(?!"))[^,]*+'
 
+# A field whose closing quote, if it has one, either ends it or stands on the same line as the opening one.
+TIDY_FIELD = rf'(?>"{QUOTED_TEXT}"(?=,|\z)|"(?:[^"\r\n]++|"")*+"[^,]*+|(?!")[^,]*+)'
+LINE_BREAK = r"\r\n?|\n"
+
+# The faults for which a record cannot be read under its header.
+OPEN_QUOTE, EXTRA_FIELDS = "open_quote", "extra_fields"
+
 
 def fields(line: str) -> str:
     """The array of a record's fields, unquoted."""
@@ -25,6 +32,22 @@ def leaves_quote_open(line: str) -> str:
     return rf"({_has_quote(line)} AND NOT {line} RLIKE r'\A{FIELD}(?:,{FIELD})*+\z')"
 
 
+def closed_field_count(line: str) -> str:
+    """The number of a record's fields, or null if it leaves a quote open."""
+    return f"IF({leaves_quote_open(line)}, NULL, {field_count(line)})"
+
+
+def fault(line: str, width: int) -> str:
+    """Why a record cannot be read under a header of ``width`` fields, or null. A short record can."""
+    fits = rf"{line} RLIKE r'\A{FIELD}(?:,{FIELD}){{0,{width - 1}}}+\z'"
+    return f"CASE WHEN {fits} THEN NULL WHEN {leaves_quote_open(line)} THEN '{OPEN_QUOTE}' ELSE '{EXTRA_FIELDS}' END"
+
+
+def swallows_lines(text: str) -> str:
+    """Whether a stray quote may have joined lines: it is never closed, or on a later line in the middle of a field."""
+    return rf"({_has_quote(text)} AND NOT {text} RLIKE r'\A{TIDY_FIELD}(?:,{TIDY_FIELD})*+\z')"
+
+
 def _has_quote(line: str) -> str:
     return f"""contains({line}, '"')"""
 

@@ -14,6 +14,9 @@ from leadsieve.sources.schemas import EXPORTED_AT, Entity, Kind
 
 RAW_TYPES = {Kind.INTEGER: "BIGINT", Kind.TIMESTAMP: "TIMESTAMP_NTZ"}
 
+# Set to true where no field of the CSV exports holds a line break, so that many tasks can read each file.
+SINGLE_LINE_EXPORTS = "spark.leadsieve.singleLineExports"
+
 
 def find_export(spark: SparkSession, data_dir: str, entity: Entity) -> str | None:
     """Where an entity lies: for leads, the first of ``crm_leads.parquet``, ``crm_leads.csv`` and ``lead.csv``."""
@@ -55,7 +58,8 @@ def read_by_entity(spark: SparkSession, data_dir: str, *entities: Entity) -> dic
 
 def _read_csv_export(spark: SparkSession, path: str) -> DataFrame:
     """An id is kept as it is written, even where it looks like a missing marker."""
-    rows = require_columns(read_text_columns(spark, path, read_header(spark, path)), ["id"], path)
+    single_line = spark.conf.get(SINGLE_LINE_EXPORTS, "false").lower() == "true"
+    rows = require_columns(read_text_columns(spark, path, read_header(spark, path), single_line), ["id"], path)
     return without_missing_markers(rows, keep=["id"]).fillna("", "id")
 
 

@@ -1,17 +1,23 @@
-"""CSV with a header, in which quoted fields may hold commas, doubled quotes and line breaks."""
+"""CSV with a header, in which quoted fields may hold commas, doubled quotes and line breaks.
+
+Left to itself, Spark's reader cuts a record with too many fields short, and lets a stray quote swallow the records
+after it. So the text of every record is checked first, and a malformed one either fails the read or is set aside.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
-from leadsieve.errors import InputError
-from leadsieve.functions.expressions import derive, project, quoted
+from leadsieve.errors import InputError, MalformedRecordError
+from leadsieve.functions.csv_fields import fault, fields
+from leadsieve.functions.expressions import derive, literal, literals, project, quoted, summarize
 from leadsieve.functions.parsing import null_if_missing
+from leadsieve.operators.lookups import lookup
+from leadsieve.runtime import checkpoint
 from leadsieve.sources import files
+from leadsieve.sources.records import DIALECT, numbered, scan_records
 
-# Spark's defaults would escape with a backslash and strip padding.
-DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 # Sorts rows into the order in which they stand in their files.
@@ -26,18 +32,35 @@ def read_header(spark: SparkSession, path: str) -> list[str]:
     return [field or "" for field in first]
 
 
-def read_text_columns(spark: SparkSession, path: str, header: Sequence[str]) -> DataFrame:
+def read_text_columns(
+    spark: SparkSession, path: str, header: Sequence[str], single_line: bool = False, rejects_path: str | None = None
+) -> DataFrame:
     """Every field as unchanged text, followed by ``FILE_ORDER``. A file with another header fails the read.
 
-    A header with blank or repeated fields cannot name columns; they are then named by position. Spark reads a
-    file whose fields may hold line breaks in one task, so a very large export should come as a folder of files.
+    So does a record that leaves a quote open or has more fields than the header, unless ``rejects_path`` is given:
+    such records are then reported there, as (file_name, line_no, verdict, line), and the others are returned.
+    ``single_line`` declares that no field holds a line break, which lets many tasks read one file. A header with blank
+    or repeated fields cannot name columns; they are then named by position.
     """
     usable = all(header) and len({name.lower() for name in (*header, FILE_ORDER)}) == len(header) + 1
     names = header if usable else [f"_c{position}" for position in range(len(header))]
-    reader = spark.read.options(header=True, multiLine=True, enforceSchema=not usable, **DIALECT)
-    rows = reader.csv(path, StructType([StructField(name, StringType()) for name in names]))
-    # Only the order of the ids within a file is used, and that is the same in every attempt of a task.
-    return derive(rows, **{FILE_ORDER: "struct(input_file_name(), monotonically_increasing_id())"})
+    schema = StructType([StructField(name, StringType()) for name in names])
+    scanned, verdict = scan_records(spark, [path], single_line), fault("line", len(header))
+    if rejects_path:
+        records = _below_header(derive(numbered(scanned), verdict=verdict), header)
+        rejects = records.where("verdict IS NOT NULL").select("file_name", "line_no", "verdict", "line")
+        write_csv(rejects, files.require_apart(spark, rejects_path, path))
+        return _parsed(records.where("verdict IS NULL"), schema)
+    if malformed := scanned.where(f"{verdict} IS NOT NULL").count():
+        first = derive(numbered(scanned), verdict=verdict).dropna().orderBy("file_name", "line_no").first()
+        raise MalformedRecordError(
+            f"Malformed records in {path}: {malformed}. The first is record {first.line_no} of {first.file_name} "
+            f"({first.verdict}). Set them aside with a rejects path or with quarantine-upload-records."
+        )
+    reader = spark.read.options(header=True, multiLine=not single_line, enforceSchema=not usable, **DIALECT)
+    # Only the order of the ids within a split is used, and that is the same in every attempt of a task.
+    order = "struct(input_file_name(), input_file_block_start(), monotonically_increasing_id())"
+    return derive(reader.csv(path, schema), **{FILE_ORDER: order})
 
 
 def without_missing_markers(frame: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -55,3 +78,20 @@ def write_csv(frame: DataFrame, path: str) -> None:
     """Replace the folder at ``path`` with CSV files, each with a header. Their names follow the row order."""
     writer = frame.write.options(header=True, timestampNTZFormat=TIMESTAMP_FORMAT, **DIALECT)
     writer.csv(files.require_replaceable(frame.sparkSession, path), mode="overwrite")
+
+
+def _below_header(records: DataFrame, header: Sequence[str]) -> DataFrame:
+    filled = records.where("line != ''")
+    firsts = summarize(filled, "file_name", header_line="min(line_no)", line="min_by(line, line_no)")
+    fits = f"{fault('line', len(header))} IS NULL AND {fields('line')} = array({literals(header)})"
+    headers = checkpoint(project(firsts, "file_name", "header_line", fits=fits))
+    if other := headers.where("NOT fits").first():
+        raise MalformedRecordError(f"The header of {other.file_name} is malformed or differs from that of another file")
+    return lookup(filled, headers, ["file_name"], ["line_no"]).where("line_no > header_line")
+
+
+def _parsed(records: DataFrame, schema: StructType) -> DataFrame:
+    """A separator that no record holds keeps the parser from ending one at a line break."""
+    options = literals(str(item) for option in {**DIALECT, "lineSep": "\uffff"}.items() for item in option)
+    values = f"inline(array(from_csv(line, {literal(schema.toDDL())}, map({options}))))"
+    return records.selectExpr(values, f"struct(file_name, line_no) AS {FILE_ORDER}")

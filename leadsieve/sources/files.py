@@ -2,7 +2,7 @@
 
 import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from typing import Any
 
@@ -11,15 +11,22 @@ from pyspark.sql import DataFrame, SparkSession
 from leadsieve.errors import InputError, MissingInputError
 from leadsieve.runtime import scratch_folder
 
+# Lists the files of an output that have names of their own.
+NAMED_FILES = "_files.json"
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def _count(spark: SparkSession, path: str, pattern: str) -> int:
+def _matches(spark: SparkSession, path: str, pattern: str) -> Any:
     system, location = _locate(spark, path)
-    return len(system.listStatus(location, getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)))
+    return system.listStatus(location, getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern))
+
+
+def _count(spark: SparkSession, path: str, pattern: str) -> int:
+    return len(_matches(spark, path, pattern))
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -65,15 +72,39 @@ def count_parts(spark: SparkSession, folder: str) -> int:
     return _count(spark, folder, "part-*")
 
 
+def holds_parquet(spark: SparkSession, path: str) -> bool:
+    """Whether a file, or any file of a folder, is named as Parquet."""
+    return _count(spark, path, "*.parquet") > 0
+
+
 def require_replaceable(spark: SparkSession, path: str) -> str:
     """Return ``path`` if it is free or holds only an earlier output, so that a mistyped path destroys nothing."""
-    if exists(spark, path):
-        written = _count(spark, path, "{part-*,_*,.*.crc,.draft-*,.spark-staging-*}")
-        if _count(spark, path, "*") > written:
+    written = "{part-*,_*,.*.crc,.draft-*,.spark-staging-*}"
+    if exists(spark, path) and _count(spark, path, "*") > _count(spark, path, written):
+        present, own = ({match.getPath().getName() for match in _matches(spark, path, each)} for each in ("*", written))
+        if present.difference(own, read_marker(spark, f"{path}/{NAMED_FILES}") or ()):
             raise InputError(f"{path} holds files that are no earlier output, and is not replaced")
     return path
 
 
+def require_apart(spark: SparkSession, output_path: str, input_path: str) -> str:
+    """Return ``output_path`` unless replacing what lies there would touch the input."""
+    if f"{qualified(spark, input_path)}/".startswith(f"{qualified(spark, output_path)}/"):
+        raise InputError(f"Writing to {output_path} would replace the input {input_path}")
+    return output_path
+
+
+def name_partitions(spark: SparkSession, folder: str, names: Mapping[str, str]) -> None:
+    """Turn each partition folder that Spark has just written, with its one part, into a file of the given name."""
+    write_marker(spark, f"{folder}/{NAMED_FILES}", [*names, *names.values()])
+    for partition, name in names.items():
+        system, location = _locate(spark, f"{folder}/{partition}")
+        (part,) = _matches(spark, f"{folder}/{partition}", "part-*")
+        if not system.rename(part.getPath(), _locate(spark, f"{folder}/{name}")[1]):
+            raise OSError(f"{folder}/{name} cannot be created")
+        system.delete(location, True)
+
+
 def size(spark: SparkSession, path: str) -> int:
     """The bytes of all files at or below ``path``."""
     system, location = _locate(spark, path)
@@ -90,8 +121,7 @@ def visible_copies(spark: SparkSession, folder: str, pattern: str, prefix: str)
 
     Spark's readers pass over such names even when they are given them. None if there is no such file.
     """
-    system, location = _locate(spark, folder)
-    matches = system.listStatus(location, getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(f"_{pattern}"))
+    system, matches = _locate(spark, folder)[0], _matches(spark, folder, f"_{pattern}")
     hidden, copies = [match.getPath() for match in matches if match.isFile()], scratch_folder(spark, "visible")
     for source in hidden:
         target = _locate(spark, f"{copies}/{prefix}{source.getName()}")

@@ -1,99 +1,80 @@
-"""The records of a folder of CSV files, numbered per file, with large files split over many tasks.
+"""The records of CSV files as unchanged text, whatever their headers and however malformed they are.
 
-Spark can split a file at line breaks, but a break inside a quoted field does not end a record, and whether a
-line starts inside one depends on all lines before it. So each split is worked out for both cases, a table
-with one row per split settles which case holds, and only the lines of multi-line records are grouped.
+Spark's CSV reader finds where records end, at LF, CRLF or CR outside quotes. It has to read such a file from its
+start, in one task. A caller who knows that no field holds a line break says ``single_line``: every text line is then
+a record, and many tasks share one file. The size of a file never decides between the two.
 """
 
 import uuid
+from collections.abc import Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadsieve.functions.csv_fields import leaves_quote_open
+from leadsieve.errors import InputError
+from leadsieve.functions.csv_fields import LINE_BREAK, swallows_lines
 from leadsieve.functions.expressions import derive, project, summarize
+from leadsieve.operators.lookups import lookup
 from leadsieve.runtime import checkpoint
 from leadsieve.sources import files
 from leadsieve.sources.tables import local_table
 
 CSV_FILES = "*.[cC][sS][vV]"
 
-_LINES_SO_FAR = "OVER (PARTITION BY file_name, split ORDER BY at ROWS UNBOUNDED PRECEDING)"
-_SPLITS_SO_FAR = "OVER (PARTITION BY file_name ORDER BY split ROWS UNBOUNDED PRECEDING)"
+# Spark's defaults would escape with a backslash and strip padding.
+DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
-def read_records(spark: SparkSession, folder: str) -> DataFrame:
-    """(file_name, line_no, line) per record, from 1 in each file. Line 0, which is null, lists even an empty file.
+def scan_records(spark: SparkSession, paths: Sequence[str], single_line: bool = False, **options: str) -> DataFrame:
+    """(file_name, split, at, line) per record, headers included. ``at`` counts up within a split of a file.
 
-    Of a record whose quote is never closed only the first line is kept; it already marks the file as broken.
+    Lines that a stray quote has run together are parted again, so that only its own line is malformed.
     """
+    reader = spark.read.options(**options)
+    if single_line:
+        scanned, line = reader.text(list(paths)), "value"
+    else:
+        # The reader hands over the text of each record that does not fit its schema, and none fits this one.
+        never = uuid.uuid4().hex
+        unfit = {"dateFormat": f"'{never}'", "nullValue": never, "enableDateTimeParsingFallback": False}
+        reader = reader.options(multiLine=True, columnNameOfCorruptRecord="text", **DIALECT, **unfit)
+        scanned = reader.csv(list(paths), "never date, text string").where("coalesce(string(never), text) != ''")
+        line = f"explode(IF({swallows_lines('text')}, array_remove(split(text, r'{LINE_BREAK}'), ''), array(text)))"
+    name = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
+    records = project(scanned, file_name=name, split="_metadata.file_block_start", line=line)
+    # Only differences within a split are used, and those are the same in every attempt of a task.
+    return derive(records, at="monotonically_increasing_id()")
+
+
+def numbered(scanned: DataFrame) -> DataFrame:
+    """Store what :func:`scan_records` finds as (file_name, line_no, line), from 1 in each file. No record is shuffled.
+
+    Empty lines take a number only in a ``single_line`` scan, where ``line_no`` is that of the text line.
+    """
+    stored = checkpoint(scanned)
+    splits = summarize(stored, "file_name", "split", last="max(at)", records="count(*)")
+    through = "sum(records) OVER (PARTITION BY file_name ORDER BY split)"
+    shifts = project(splits, "file_name", "split", shift=f"{through} - last")
+    shifted = lookup(stored, shifts, ["file_name", "split"], ["at"])
+    return project(shifted, "file_name", line_no="at + shift", line="line")
+
+
+def read_records(spark: SparkSession, path: str, single_line: bool = False) -> DataFrame:
+    """The :func:`numbered` records of a CSV file or of those in a folder. Line 0, which is null, lists every file."""
     prefix = uuid.uuid4().hex
-    folders = [files.require(spark, folder), files.visible_copies(spark, folder, CSV_FILES, prefix)]
-    text = spark.read.text(list(filter(None, folders)), lineSep="\n", pathGlobFilter=CSV_FILES)
-    lines = checkpoint(_numbered(text))
-    spanning = summarize(
-        lines.where("NOT (starts AND ends) AND (starts OR line_no <= closed_records)"),
-        "file_name",
-        "line_no",
-        text=r"array_join(sort_array(collect_list(struct(split, at, text))).text, '\n')",
-    )
-    whole = lines.where("starts AND ends").select(*spanning.columns).union(spanning)
-    records = project(whole, "file_name", "line_no", line=r"IF(endswith(text, '\r'), left(text, len(text) - 1), text)")
-    listing = [(unquote(path.rpartition("/")[2]), 0, None) for path in text.inputFiles()]
-    listed = records.union(local_table(spark, listing, "file_name string, line_no bigint, line string"))
+    paths = list(filter(None, [files.require(spark, path), files.visible_copies(spark, path, CSV_FILES, prefix)]))
+    scanned = scan_records(spark, paths, single_line, pathGlobFilter=CSV_FILES)
+    listing = [(unquote(path.rpartition("/")[2]), 0, None) for path in scanned.inputFiles()]
+    listed = numbered(scanned).union(local_table(spark, listing, "file_name string, line_no bigint, line string"))
     return derive(listed, file_name=f"replace(file_name, '{prefix}', '')")
 
 
-def _with_states(steps: DataFrame, so_far: str) -> DataFrame:
-    """Chain lines, or splits, that end inside quotes ``if_outside`` or ``if_inside`` at their start, as 1 or 0.
-
-    Adds ``from_outside`` and ``from_inside``, the same for the whole chain up to here. A step either sets
-    the state, keeps it or flips it, so the last setting and the number of flips since then decide.
-    """
-    counted = derive(steps, flips=f"sum(int(if_outside > if_inside)) {so_far}")
-    anchored = derive(counted, anchor=f"last(IF(if_outside = if_inside, if_outside + flips, NULL), true) {so_far}")
-    states = {"from_outside": "(coalesce(anchor, 0) + flips) % 2", "from_inside": "(coalesce(anchor, 1) + flips) % 2"}
-    return derive(anchored, **states).drop("if_outside", "if_inside", "flips", "anchor")
-
-
-def _numbered(text: DataFrame) -> DataFrame:
-    """Each line with its record's number, and whether it starts and ends that record."""
-    lines = project(
-        text,
-        file_name="url_decode(replace(_metadata.file_name, '+', '%2B'))",
-        split="_metadata.file_block_start",
-        # Only the order within a split is used, and that is the same in every attempt of a task.
-        at="monotonically_increasing_id()",
-        text="value",
-        if_outside=f"int({leaves_quote_open('value')})",
-        if_inside=f"int({leaves_quote_open('(chr(34) || value)')})",
-    )
-    lines = checkpoint(_with_states(lines, _LINES_SO_FAR))
-    settled = lines.join(_split_starts(lines), ["file_name", "split"])
-    return project(
-        derive(settled, ends="IF(inside, from_inside, from_outside) = 0"),
-        "file_name", "split", "at", "text", "ends", "closed_records",
-        starts="coalesce(lag(ends) OVER (PARTITION BY file_name, split ORDER BY at), NOT inside)",
-        line_no=f"records_before + count_if(ends) {_LINES_SO_FAR} + int(NOT ends)",
-    )
-
-
-def _split_starts(lines: DataFrame) -> DataFrame:
-    """Per split: whether it starts inside quotes, and how many records end before it and in its whole file."""
-    splits = summarize(
-        lines,
-        "file_name",
-        "split",
-        **{f"if_{start}": f"max_by(from_{start}, at)" for start in ("outside", "inside")},
-        **{f"ends_{start}": f"count_if(from_{start} = 0)" for start in ("outside", "inside")},
-    )
-    started = derive(
-        _with_states(splits, _SPLITS_SO_FAR),
-        inside="lag(from_outside, 1, 0) OVER (PARTITION BY file_name ORDER BY split) = 1",
-    )
-    return project(
-        derive(started, records="IF(inside, ends_inside, ends_outside)"),
-        "file_name", "split", "inside",
-        records_before=f"sum(records) {_SPLITS_SO_FAR} - records",
-        closed_records="sum(records) OVER (PARTITION BY file_name)",
-    )
+def write_records(records: DataFrame, folder: str) -> None:
+    """Replace ``folder`` with a file per name of a stored table of (file_name, line_no, line). A task writes each."""
+    spark, keyed = records.sparkSession, derive(records, file="md5(file_name)")
+    names = dict(keyed.select("file", "file_name").distinct().collect())
+    if unfit := [name for name in names.values() if not name.strip(".") or {"/", ":"} & set(name)]:
+        raise InputError(f"{unfit[0]!r} cannot be the name of a file")
+    ordered = keyed.repartition("file").sortWithinPartitions("file", "line_no").select("file", "line")
+    ordered.write.partitionBy("file").mode("overwrite").text(files.require_replaceable(spark, folder))
+    files.name_partitions(spark, folder, {f"file={key}": name for key, name in names.items()})

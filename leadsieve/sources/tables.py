@@ -1,6 +1,6 @@
 """Parquet tables, and small tables of values that a job holds in memory."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -15,9 +15,10 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(files.require(spark, path))
 
 
-def write_table(frame: DataFrame, path: str) -> DataFrame:
+def write_table(frame: DataFrame, path: str, options: Mapping[str, str] | None = None) -> DataFrame:
     """Replace the Parquet table at ``path`` and return the stored rows."""
-    frame.write.mode("overwrite").parquet(files.require_replaceable(frame.sparkSession, path))
+    writer = frame.write.options(**(options or {})).mode("overwrite")
+    writer.parquet(files.require_replaceable(frame.sparkSession, path))
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 

@@ -5,14 +5,14 @@ import random
 import pytest
 from py4j.protocol import Py4JJavaError
 
-from leadsieve.errors import InputError, MissingColumnError, MissingInputError
-from leadsieve.sources.crm import read_raw
+from leadsieve.errors import InputError, MalformedRecordError, MissingColumnError, MissingInputError
+from leadsieve.sources.crm import SINGLE_LINE_EXPORTS, read_raw
 from leadsieve.sources.csv_files import FILE_ORDER, read_header, read_text_columns, write_csv
 from leadsieve.sources.records import read_records
 from leadsieve.sources.schemas import LEADS, ORDERS, TASKS
 from leadsieve.sources.tables import local_table, write_table
 from tests.spoiled_data import AWKWARD_TEXT
-from tests.support import rows_of, session_options
+from tests.support import read_report, rows_of, session_options
 
 
 def random_texts(count: int) -> list[str]:
@@ -21,23 +21,25 @@ def random_texts(count: int) -> list[str]:
     return ["".join(dice.choices('ab ,""\n\r\\#\té', k=dice.randrange(1, 7))) for _ in range(count)]
 
 
-def test_any_text_survives_a_round_trip(spark, tmp_path):
+@pytest.mark.parametrize("rejects", [None, "_rejects"])
+def test_any_text_survives_a_round_trip(spark, tmp_path, rejects):
     texts = [text for text in (*AWKWARD_TEXT, *random_texts(3_000)) if text]
     records = list(zip(texts, reversed(texts)))
     write_csv(local_table(spark, records, "a string, b string"), str(tmp_path))
-    found = read_text_columns(spark, str(tmp_path), read_header(spark, str(tmp_path)))
+    header, rejects_path = read_header(spark, str(tmp_path)), rejects and str(tmp_path / rejects)
+    found = read_text_columns(spark, str(tmp_path), header, rejects_path=rejects_path)
     assert [row[:2] for row in found.orderBy(FILE_ORDER).collect()] == records
 
 
 @pytest.mark.parametrize(
     ("content", "rows"),
     [
-        ('a,b\n1,x\n2,"y\n3,z\n4,w', [("1", "x"), ("2", "y\n3,z\n4,w")]),
+        ('a,b\n1\n2,"y\n3,z"', [("1", None), ("2", "y\n3,z")]),
         ('a,b\n"Big" Co,x\n', [('"Big" Co', "x")]),
         ("\na,b\n1,x\n", [("1", "x")]),
         ("a,b\r1,x\r2,y\r", [("1", "x"), ("2", "y")]),
     ],
-    ids=["unclosed quote", "text after a quote", "blank first line", "carriage returns"],
+    ids=["short and long records", "text after a quote", "blank first line", "carriage returns"],
 )
 def test_untidy_files_give_the_same_rows_under_any_size_setting(spark, either_size, tmp_path, content, rows):
     (tmp_path / "untidy.csv").write_bytes(content.encode())
@@ -45,6 +47,40 @@ def test_untidy_files_give_the_same_rows_under_any_size_setting(spark, either_si
         assert rows_of(read_text_columns(spark, str(tmp_path), read_header(spark, str(tmp_path))), "a", "b") == rows
 
 
+@pytest.mark.parametrize("single_line", [False, True])
+@pytest.mark.parametrize(
+    ("broken", "last", "verdict"),
+    [
+        ('2,"y', "4,w", "open_quote"),
+        ('2,"y', '4,"w"', "open_quote"),
+        ('"2,y', "4,w", "open_quote"),
+        ("2,y,", "4,w", "extra_fields"),
+    ],
+    ids=["never closed", "closed by a later field", "first field", "too many fields"],
+)
+def test_a_malformed_record_is_reported_and_costs_no_other(spark, tmp_path, single_line, broken, last, verdict):
+    # The damage is made up for the test.
+    path, rejects = tmp_path / "leads.csv", tmp_path / "rejects"
+    path.write_text(f'a,b\n1," x, ""y"""\n{broken}\n3\n{last}')
+    with pytest.raises(MalformedRecordError, match=rf"1\. The first is record 3 of leads.csv \({verdict}\)"):
+        read_text_columns(spark, str(path), ["a", "b"], single_line)
+    rows = read_text_columns(spark, str(path), ["a", "b"], single_line, str(rejects)).orderBy(FILE_ORDER).collect()
+    assert [row[:2] for row in rows] == [("1", ' x, "y"'), ("3", None), ("4", "w")]
+    assert read_report(rejects) == [{"file_name": "leads.csv", "line_no": "3", "verdict": verdict, "line": broken}]
+
+
+def test_many_tasks_read_one_file_in_order_only_if_it_is_declared_single_line(spark, tmp_path):
+    rows = [(str(number), f'"{number}", a') for number in range(3000)]
+    with (tmp_path / "one.csv").open("w", newline="") as file:
+        csv.writer(file).writerows([("a", "b"), *rows])
+    (tmp_path / LEADS.export_file).write_text(",".join(LEADS.columns) + "\nx" * 5000)
+    with session_options(spark, {"spark.sql.files.maxPartitionBytes": "5000", SINGLE_LINE_EXPORTS: "true"}):
+        whole, split = (read_text_columns(spark, str(tmp_path / "one.csv"), ["a", "b"], flag) for flag in (False, True))
+        assert whole.rdd.getNumPartitions() == 1 and split.rdd.getNumPartitions() > 8
+        assert [row[:2] for row in split.orderBy(FILE_ORDER).collect()] == rows
+        assert read_raw(spark, str(tmp_path), LEADS).rdd.getNumPartitions() > 1
+
+
 @pytest.mark.parametrize("write", [write_csv, write_table])
 @pytest.mark.parametrize("target", [".", "notes.txt"])
 def test_only_earlier_output_is_replaced(spark, tmp_path, write, target):
@@ -80,6 +116,8 @@ def test_a_file_with_another_header_is_not_read_by_position(spark, tmp_path):
     (tmp_path / "2.csv").write_text("b,a\n2,1\n")
     with pytest.raises(Py4JJavaError, match="header"):
         read_text_columns(spark, str(tmp_path), ["a", "b"]).collect()
+    with pytest.raises(MalformedRecordError, match="header of 2.csv"):
+        read_text_columns(spark, str(tmp_path), ["a", "b"], rejects_path=str(tmp_path / "_rejects"))
 
 
 def test_a_file_without_a_header_is_an_error(spark, tmp_path):
@@ -88,22 +126,28 @@ def test_a_file_without_a_header_is_an_error(spark, tmp_path):
         read_header(spark, str(tmp_path / "empty.csv"))
 
 
-@pytest.mark.parametrize("split_bytes", ["300", "1m"])
-def test_records_are_found_wherever_a_file_is_split(spark, tmp_path, split_bytes):
+@pytest.mark.parametrize("line_end", ["\n", "\r\n", "\r"])
+def test_records_keep_their_text_whatever_ends_their_lines(spark, tmp_path, line_end):
     def as_record(fields):
         text = io.StringIO()
         csv.writer(text).writerow(fields)
         return text.getvalue().removesuffix("\r\n")
 
     texts = random_texts(400)
-    records = [as_record(pair) for pair in zip(texts, reversed(texts))]
-    records[100:100] = [as_record(["longer than a split\n" * 60]), 'a 5" screen,b', ""]
-    contents = {"50% + more.csv": records, "cut off.CSV": ["a,b", '1,"never closed'], "empty.csv": []}
+    records = ["a,b", *(as_record(pair) for pair in zip(texts, reversed(texts)))]
+    records[100:100] = [as_record(["longer than a split\n" * 60]), 'a 5" screen,b', " ", '"Big" Co', "2024-01-01", '""']
+    contents = {"50% + more.csv": records, "cut off.CSV": ["a,b", '1,"never closed', *["next"] * 100], "empty.csv": []}
     for name, lines in contents.items():
-        (tmp_path / name).write_bytes("".join(f"{line}\r\n" for line in lines).encode())
-    with (tmp_path / "cut off.CSV").open("a") as file:
-        file.write("swallowed\n" * 100)
+        (tmp_path / name).write_bytes("".join(line + line_end for line in lines).encode())
     (tmp_path / "notes.txt").write_text("not a table")
-    with session_options(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+    with session_options(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
         found = rows_of(read_records(spark, str(tmp_path)))
     assert found == [(name, *numbered) for name, lines in contents.items() for numbered in enumerate([None, *lines])]
+
+
+def test_text_lines_are_numbered_across_the_splits_of_a_file(spark, either_size, tmp_path):
+    lines = ["" if number % 7 == 3 else f'{number},"' for number in range(500)]
+    (tmp_path / "lines.csv").write_bytes("\r\n".join(lines).encode())
+    with session_options(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
+        found = rows_of(read_records(spark, str(tmp_path), single_line=True), "line_no", "line")
+    assert found == list(enumerate([None, *lines]))

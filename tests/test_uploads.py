@@ -1,5 +1,6 @@
 import itertools
 
+import pyarrow.parquet as pq
 import pytest
 
 from leadsieve.errors import InputError
@@ -80,13 +81,16 @@ def test_joins_multiply_nothing_and_never_replace_the_primary_s_columns(spark, e
     assert rows_of(bundle.scoring_input(), *shown) == [("a", "99", 2, "AE", None, "Acme", "Open"), ("b", *[None] * 6)]
 
 
-def test_a_folder_of_files_is_scored_like_its_records(spark, small_dir, tmp_path):
-    records = run_sql("FROM upload_lines ORDER BY file_name, line_no", small_dir)
+def test_a_folder_of_files_with_any_line_ends_is_scored_like_its_records(spark, small_dir, tmp_path):
+    records, ends = run_sql("FROM upload_lines ORDER BY file_name, line_no", small_dir), ["\n", "\r", "\r\n"] * 99
     (tmp_path / "upload").mkdir()
-    for name, lines in itertools.groupby(records.to_pylist(), lambda record: record["file_name"]):
-        (tmp_path / "upload" / name).write_bytes("".join(f"{record['line']}\n" for record in lines).encode())
+    for (name, lines), end in zip(itertools.groupby(records.to_pylist(), lambda record: record["file_name"]), ends):
+        (tmp_path / "upload" / name).write_bytes("".join(record["line"] + end for record in lines).encode())
+    numbers = "row_number() OVER (PARTITION BY file_name ORDER BY line_no) AS line_no"
+    filled = run_sql(f"SELECT * REPLACE ({numbers}) FROM upload_lines WHERE line != ''", small_dir)
+    pq.write_table(filled, tmp_path / "upload_lines.parquet")
     ranked = uploads.score_upload_bundle(spark, str(tmp_path / "upload"), str(tmp_path))
-    assert_matches_sql(ranked, statement("upload_ranking"), small_dir)
+    assert_matches_sql(ranked, statement("upload_ranking"), str(tmp_path))
     assert [int(row["rank"]) for row in read_report(tmp_path / "ranked_leads")] == list(range(1, ranked.count() + 1))
     assert {row["state"] for row in read_report(tmp_path / "intake_summary")} == {"usable", "empty", "unreadable"}
 
@@ -105,11 +109,11 @@ def test_files_whose_names_start_with_an_underscore_are_previewed_or_listed(spar
     (tmp_path / "_more_leads.csv").write_text('id,Note,Note\n\n1," a,\nb",NA\n2\n3\n')
     (tmp_path / "_no_leads.csv").touch()
     assert rows_of(uploads.upload_preview(spark, str(tmp_path), str(tmp_path / "out"), size=2)) == [
-        ("_more_leads.csv", 1, 3, 1, "id", "1"),
-        ("_more_leads.csv", 1, 3, 2, "Note", " a,\nb"),
-        ("_more_leads.csv", 1, 3, 3, "Note", None),
-        ("_more_leads.csv", 2, 4, 1, "id", "2"),
-        ("_more_leads.csv", 2, 4, 2, "Note", None),
-        ("_more_leads.csv", 2, 4, 3, "Note", None),
+        ("_more_leads.csv", 1, 2, 1, "id", "1"),
+        ("_more_leads.csv", 1, 2, 2, "Note", " a,\nb"),
+        ("_more_leads.csv", 1, 2, 3, "Note", None),
+        ("_more_leads.csv", 2, 3, 1, "id", "2"),
+        ("_more_leads.csv", 2, 3, 2, "Note", None),
+        ("_more_leads.csv", 2, 3, 3, "Note", None),
     ]
     assert read_report(tmp_path / "out/skipped_files") == [{"file_name": "_no_leads.csv", "state": "unreadable"}]
