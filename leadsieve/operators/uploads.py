@@ -64,7 +64,7 @@ class UploadBundle:
 
     def __init__(self, records: DataFrame, roles: Mapping[str, str] | None = None):
         self._records = records
-        self._files = checkpoint(_describe_files(records, roles or {}))
+        self._files = checkpoint(describe_files(records, roles or {}))
 
     def intake_summary(self) -> DataFrame:
         """Per file: its role, whether it is usable, empty or unreadable, and its size."""
@@ -201,16 +201,7 @@ class UploadBundle:
         return by_role
 
 
-def _first_among(candidates: Iterable[str], available: Collection[str]) -> str | None:
-    return next((candidate for candidate in candidates if candidate in available), None)
-
-
-def _place_of(name: str, repeat: int) -> str:
-    """SQL for where a file has a column for the given time, counted from 0; null if it has not."""
-    return f"get(filter(sequence(0, size(names) - 1), at -> names[at] = {literal(name)}), {repeat})"
-
-
-def _describe_files(records: DataFrame, roles: Mapping[str, str]) -> DataFrame:
+def describe_files(records: DataFrame, roles: Mapping[str, str]) -> DataFrame:
     """One row per file, from a single partial aggregation of its records."""
     filled = derive(records, line="nullif(line, '')", line_no="IF(line != '', line_no, NULL)")
     files = summarize(
@@ -234,3 +225,12 @@ def _describe_files(records: DataFrame, roles: Mapping[str, str]) -> DataFrame:
         state="""CASE WHEN records = 0 OR broken OR widest > size(headers) THEN 'unreadable'
                       WHEN records = 1 THEN 'empty' ELSE 'usable' END""",
     )
+
+
+def _first_among(candidates: Iterable[str], available: Collection[str]) -> str | None:
+    return next((candidate for candidate in candidates if candidate in available), None)
+
+
+def _place_of(name: str, repeat: int) -> str:
+    """SQL for where a file has a column for the given time, counted from 0; null if it has not."""
+    return f"get(filter(sequence(0, size(names) - 1), at -> names[at] = {literal(name)}), {repeat})"

@@ -1,6 +1,7 @@
 """A client's upload of mixed CSV files: what was received, how it was joined, and the ranked list.
 
 ``bundle_dir`` is a folder with the CSV files themselves, or with their records in the table ``upload_lines``.
+``single_line`` declares that no field of those files holds a line break, so that many tasks can read each.
 """
 
 from collections.abc import Mapping
@@ -12,15 +13,17 @@ from leadsieve.columns import CATEGORY_FEATURES, LEAD_ID, NEXT_STEP, REASONS, TA
 from leadsieve.functions.expressions import derive, literal, project
 from leadsieve.functions.schema import with_absent_as_null
 from leadsieve.models.selection import load_model
+from leadsieve.operators.quarantine import ScreenedUpload
 from leadsieve.operators.uploads import PREVIEW_ROWS, RECORD_KEY, UploadBundle
 from leadsieve.plans.lead_lists import export_ranked, rank_wide_list
 from leadsieve.runtime import concurrently
 from leadsieve.sources import files
 from leadsieve.sources.outputs import Outputs
-from leadsieve.sources.records import read_records
-from leadsieve.sources.tables import read_table
+from leadsieve.sources.records import read_records, write_records
+from leadsieve.sources.tables import read_table, write_table
 
 UPLOAD_LINES = "upload_lines.parquet"
+SCREENING_OUTPUTS = ("repaired", "repaired_files", "quarantine", "records_per_file")
 WHO = (LEAD_ID, "name", "company")
 MAIN_COLUMNS = (
     *WHO, "status", "lead_source", "lead_owner_id", "lead_age_days", "owner_tenure_days", "converted_account_id",
@@ -35,48 +38,76 @@ REPORTED_ADDITIONS = {
 }
 
 
-def open_bundle(spark: SparkSession, bundle_dir: str, roles: Mapping[str, str] | None = None) -> UploadBundle:
+def open_bundle(
+    spark: SparkSession, bundle_dir: str, roles: Mapping[str, str] | None = None, single_line: bool = False
+) -> UploadBundle:
     """The bundle in a folder. ``roles`` corrects the role of files whose names mislead."""
-    stored = f"{bundle_dir}/{UPLOAD_LINES}"
-    records = read_table(spark, stored) if files.exists(spark, stored) else read_records(spark, bundle_dir)
-    return UploadBundle(records, roles)
+    return UploadBundle(_records(spark, bundle_dir, single_line), roles)
 
 
-def upload_intake_summary(spark: SparkSession, bundle_dir: str) -> DataFrame:
+def upload_intake_summary(spark: SparkSession, bundle_dir: str, single_line: bool = False) -> DataFrame:
     """Tell what each file was taken for, how large it is and whether it could be read."""
-    return open_bundle(spark, bundle_dir).intake_summary()
+    return open_bundle(spark, bundle_dir, single_line=single_line).intake_summary()
+
+
+def quarantine_upload_records(
+    spark: SparkSession,
+    bundle_dir: str,
+    output_dir: str | None = None,
+    single_line: bool = False,
+    as_files: bool = False,
+    roles: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Set the malformed records of an upload aside and deliver the rest; return the verdict on every record.
+
+    ``repaired`` is a bundle that the other jobs take, as a table that all tasks write together. ``as_files`` also
+    writes it to ``repaired_files`` as CSV files under their own names, one task each. The reports are ``quarantine``
+    and ``records_per_file``.
+    """
+    outputs = Outputs(spark, output_dir)
+    bundle, named, *_ = (files.require_apart(spark, outputs.path(name), bundle_dir) for name in SCREENING_OUTPUTS)
+    screened = ScreenedUpload(_records(spark, bundle_dir, single_line), roles)
+    repaired = write_table(screened.repaired(), f"{bundle}/{UPLOAD_LINES}")
+    if as_files:
+        write_records(repaired, named)
+    outputs.reports({"quarantine": screened.quarantined, "records_per_file": screened.file_report})
+    return screened.verdicts
 
 
 def upload_preview(
-    spark: SparkSession, bundle_dir: str, output_dir: str | None = None, size: int = PREVIEW_ROWS
+    spark: SparkSession,
+    bundle_dir: str,
+    output_dir: str | None = None,
+    size: int = PREVIEW_ROWS,
+    single_line: bool = False,
 ) -> DataFrame:
     """Show the first rows of each usable file under its own headers, and report the files that were skipped."""
-    bundle = open_bundle(spark, bundle_dir)
+    bundle = open_bundle(spark, bundle_dir, single_line=single_line)
     skipped = bundle.intake_summary().where("state != 'usable'").select("file_name", "state")
     Outputs(spark, output_dir).report("skipped_files", skipped)
     return bundle.preview(size)
 
 
-def upload_header_mapping(spark: SparkSession, bundle_dir: str) -> DataFrame:
+def upload_header_mapping(spark: SparkSession, bundle_dir: str, single_line: bool = False) -> DataFrame:
     """Show the column name under which each header is read."""
-    return open_bundle(spark, bundle_dir).header_mapping()
+    return open_bundle(spark, bundle_dir, single_line=single_line).header_mapping()
 
 
-def upload_primary_rows(spark: SparkSession, bundle_dir: str) -> DataFrame:
+def upload_primary_rows(spark: SparkSession, bundle_dir: str, single_line: bool = False) -> DataFrame:
     """Show the main columns of the table that would be scored, stacked from all of its files."""
-    bundle = open_bundle(spark, bundle_dir)
+    bundle = open_bundle(spark, bundle_dir, single_line=single_line)
     rows = derive(bundle.table(bundle.primary_role, MAIN_COLUMNS), role=literal(bundle.primary_role))
     return project(with_absent_as_null(rows, MAIN_COLUMNS), *RECORD_KEY, "role", *MAIN_COLUMNS)
 
 
-def upload_task_rollup(spark: SparkSession, bundle_dir: str) -> DataFrame:
+def upload_task_rollup(spark: SparkSession, bundle_dir: str, single_line: bool = False) -> DataFrame:
     """Sum up task activity per lead from task files whose columns and wording vary."""
-    return open_bundle(spark, bundle_dir).task_rollup()
+    return open_bundle(spark, bundle_dir, single_line=single_line).task_rollup()
 
 
-def upload_auto_join(spark: SparkSession, bundle_dir: str) -> DataFrame:
+def upload_auto_join(spark: SparkSession, bundle_dir: str, single_line: bool = False) -> DataFrame:
     """Show what the task, user and account files add to each row of the primary table."""
-    own, bundle = (*WHO, "lead_owner_id"), open_bundle(spark, bundle_dir)
+    own, bundle = (*WHO, "lead_owner_id"), open_bundle(spark, bundle_dir, single_line=single_line)
     joined = with_absent_as_null(bundle.joined(), own)
     additions = {
         name: added if (added := bundle.added_name(source, role)) in joined.columns else f"CAST(NULL AS {data_type})"
@@ -91,6 +122,7 @@ def score_upload_bundle(
     output_dir: str | None = None,
     model_path: str | None = None,
     roles: Mapping[str, str] | None = None,
+    single_line: bool = False,
 ) -> DataFrame:
     """Join, rank and explain an upload; export all columns and return the main ones.
 
@@ -98,7 +130,7 @@ def score_upload_bundle(
     """
     outputs = Outputs(spark, output_dir)
     model = load_model(spark, model_path) if model_path else None
-    bundle = open_bundle(spark, bundle_dir, roles)
+    bundle = open_bundle(spark, bundle_dir, roles, single_line)
     report_intake = partial(outputs.report, "intake_summary", bundle.intake_summary())
     _, rows = concurrently(spark, [report_intake, bundle.scoring_input])
     ranked = export_ranked(rank_wide_list(rows, RECORD_KEY, model), outputs.path("ranked_leads"))
@@ -107,3 +139,8 @@ def score_upload_bundle(
         *RECORD_KEY, "rank", *WHO, *CATEGORY_FEATURES, "task_count",
         "priority_score", "priority_percentile", "model_probability", *NEXT_STEP, *REASONS,
     )
+
+
+def _records(spark: SparkSession, bundle_dir: str, single_line: bool) -> DataFrame:
+    stored = f"{bundle_dir}/{UPLOAD_LINES}"
+    return read_table(spark, stored) if files.exists(spark, stored) else read_records(spark, bundle_dir, single_line)
