@@ -2,44 +2,34 @@
 
 Lead features are badly conditioned: counts add up to each other and share huge outliers, and each set of
 indicators adds up to 1. MLlib's L-BFGS then needs hundreds of passes over the leads and still stops short, and its
-Newton solver holds a dense matrix that limits it to a few thousand terms. Here each of about ten passes is one
-aggregation of the gradient and of the sparse Hessian, which has an entry only for terms that some lead has together.
+Newton solver holds a dense matrix that limits it to a few thousand terms. Hence :mod:`leadsieve.models.newton`.
 """
 
-from collections.abc import Callable, Iterator
+from collections import Counter
+from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import product
+from itertools import accumulate
 
 import numpy as np
-import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from leadsieve.columns import LABEL, LEAD_ID
 from leadsieve.errors import UnusableModelError
-from leadsieve.functions.expressions import derive, project, record, summarize
+from leadsieve.functions.expressions import derive, project, record
 from leadsieve.models.linear import INTERCEPT, MAX_TERMS, LinearModel
+from leadsieve.models.newton import LogLoss
 from leadsieve.models.preprocessing import Preprocessing, category_term, number_term
 from leadsieve.models.terms import Term
 from leadsieve.models.training_set import BALANCED_WEIGHT, TrainingSet
 from leadsieve.operators.lookups import lookup_each
 from leadsieve.operators.ordering import POSITION, place
 
-# The fit ends with a step that moves no coefficient by more than this. What remains is about its square.
-LAST_STEP = 1e-3
-MAX_PASSES = 100
-
-# A Newton step is solved for until its residual has shrunk by this factor.
-STEP_PRECISION = 1e-10
-MAX_STEP_ITERATIONS = 10_000
-
-# A loss that rises by less than this share has only been rounded differently.
-LOSS_ROUNDING = 1e-12
-
 ROWS_PER_TASK = 100_000
 
-# Stands for a term's number where a sum belongs to fewer than two terms: a gradient entry, or the loss.
-NO_TERM = -1
+# The solver's core takes categorical features, the smallest first, up to so many terms and so many numbers in all.
+# It only decides how many passes a fit needs.
+CORE_TERMS = 80
+CORE_VALUES = 1 << 23
 
 
 @dataclass(frozen=True)
@@ -51,7 +41,8 @@ class Logistic:
     def fit(self, training: TrainingSet) -> LinearModel:
         """Fit to all training leads. A fit that does not converge is an error."""
         terms = _terms(training.preprocessing)
-        coefficients = _minimize(_encoded_leads(training, BALANCED_WEIGHT if self.balanced else "1D"), len(terms))
+        leads = _encoded_leads(training, BALANCED_WEIGHT if self.balanced else "1D")
+        coefficients = LogLoss(leads, len(terms), _core(terms)).minimum()
         fitted = (term._replace(coefficient=value) for term, value in zip(terms, coefficients.tolist(), strict=True))
         # In the order of a loaded model, so that both add up their terms alike.
         return LinearModel(tuple(sorted(fitted)))
@@ -86,72 +77,9 @@ def _encoded_leads(training: TrainingSet, weight: str) -> DataFrame:
     return training.lay_out(project(derive(rows, **inputs), LEAD_ID, *inputs, *numbers), ROWS_PER_TASK)
 
 
-def _minimize(leads: DataFrame, width: int) -> np.ndarray:
-    """A step that makes the objective worse is halved."""
-    penalized = np.arange(width) > 0
-    best, best_loss, step = np.zeros(width), np.inf, np.zeros(width)
-    for _ in range(MAX_PASSES):
-        trial = best + step
-        shared = leads.sparkSession.sparkContext.broadcast(trial)
-        partial = leads.mapInArrow(_derivatives(shared), "one bigint, other bigint, total double")
-        sums = summarize(partial, "one", "other", total="sum(total)").toArrow()
-        shared.unpersist()
-        one, other, totals = (column.to_numpy() for column in sums.columns)
-        loss = totals[one == NO_TERM].sum() + trial[penalized] @ trial[penalized] / 2
-        if not loss <= best_loss * (1 + LOSS_ROUNDING):
-            step /= 2
-            continue
-        is_slope, is_pair = (one != NO_TERM) & (other == NO_TERM), other != NO_TERM
-        gradient = np.bincount(one[is_slope], totals[is_slope], width) + penalized * trial
-        best, best_loss, step = trial, loss, _solve(one[is_pair], other[is_pair], totals[is_pair], penalized, -gradient)
-        if np.abs(step).max() <= LAST_STEP:
-            return best + step
-    raise UnusableModelError(f"The logistic fit has not converged in {MAX_PASSES} passes")
-
-
-def _solve(
-    one: np.ndarray, other: np.ndarray, entries: np.ndarray, ridge: np.ndarray, wanted: np.ndarray
-) -> np.ndarray:
-    """Conjugate gradients on a sparse symmetric matrix plus a diagonal, preconditioned by the diagonal of both."""
-    diagonal = np.bincount(one[one == other], entries[one == other], len(wanted)) + ridge
-    solution, residual, direction = np.zeros(len(wanted)), wanted, wanted / diagonal
-    size = first_size = residual @ direction
-    for _ in range(MAX_STEP_ITERATIONS):
-        if size <= STEP_PRECISION**2 * first_size:
-            return solution
-        image = np.bincount(one, entries * direction[other], len(wanted)) + ridge * direction
-        length = size / (direction @ image)
-        solution, residual = solution + length * direction, residual - length * image
-        size, earlier_size = residual @ (residual / diagonal), size
-        direction = residual / diagonal + size / earlier_size * direction
-    raise UnusableModelError("The logistic fit has not converged: its inputs are too badly conditioned")
-
-
-def _derivatives(coefficients: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """The function that a task runs. It is self-contained, so executors need not have this package."""
-
-    def sums(label: np.ndarray, weight: np.ndarray, dense: np.ndarray, terms: list[np.ndarray]) -> Iterator[tuple]:
-        width, first = len(coefficients.value), np.arange(len(dense))
-        logit = coefficients.value[first] @ dense + sum(coefficients.value[own] for own in terms)
-        chance = (1 + np.tanh(logit / 2)) / 2
-        slope, curvature = weight * (chance - label), weight * chance * (1 - chance)
-        yield NO_TERM, NO_TERM, weight @ (np.logaddexp(0, logit) - label * logit)
-        yield first, NO_TERM, dense @ slope
-        yield first[:, None], first, dense * curvature @ dense.T
-        for own in terms:
-            seen, groups = np.unique(own, return_inverse=True)
-            mixed = np.array([np.bincount(groups, curvature * values) for values in dense])
-            yield seen, NO_TERM, np.bincount(groups, slope)
-            yield from [(first[:, None], seen, mixed), (seen, first[:, None], mixed)]
-        for one, other in product(terms, terms):
-            pairs, groups = np.unique(one * width + other, return_inverse=True)
-            yield pairs // width, pairs % width, np.bincount(groups, curvature)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            label, weight, *dense = (column.to_numpy() for column in batch.columns if column.type == pa.float64())
-            terms = [column.to_numpy() for column in batch.columns[len(dense) + 2 :] if not column.null_count]
-            parts = (map(np.ravel, np.broadcast_arrays(*part)) for part in sums(label, weight, np.array(dense), terms))
-            yield pa.record_batch(list(map(np.concatenate, zip(*parts))), names=["one", "other", "total"])
-
-    return run
+def _core(terms: Sequence[Term]) -> np.ndarray:
+    """The intercept, the numbers, and the indicators of the features with few categories."""
+    sizes = Counter(term.feature for term in terms if term.category is not None)
+    room, names = min(CORE_TERMS, CORE_VALUES // len(terms)) - len(terms) + sizes.total(), sorted(sizes, key=sizes.get)
+    large = {name for name, so_far in zip(names, accumulate(map(sizes.get, names))) if so_far > room}
+    return np.flatnonzero([term.category is None or term.feature not in large for term in terms])
