@@ -4,6 +4,7 @@ Training is a long series of short jobs, so independent models are fitted side b
 """
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from functools import partial
 from typing import NamedTuple
 
@@ -14,6 +15,7 @@ from leadsieve.errors import UnusableModelError
 from leadsieve.functions.expressions import derive, literal, project, summarize
 from leadsieve.models.linear import LinearModel
 from leadsieve.models.logistic import Logistic
+from leadsieve.models.outside import OutsideModel
 from leadsieve.models.preprocessing import FeatureSet
 from leadsieve.models.training_set import TrainingSet
 from leadsieve.models.trees import Boosting, Forest, TreeModel
@@ -23,7 +25,8 @@ from leadsieve.operators.splitting import IS_TEST, IS_TRAIN
 from leadsieve.runtime import checkpoint, concurrently
 from leadsieve.sources.tables import local_table, read_table
 
-Model = LinearModel | TreeModel
+TrainedModel = LinearModel | TreeModel
+Model = TrainedModel | OutsideModel
 Classifiers = Mapping[str, Logistic | Forest | Boosting]
 
 FOLDS = 5
@@ -42,17 +45,18 @@ LEAD_TABLE_CANDIDATES: Classifiers = {
 
 class Comparison(NamedTuple):
     report: DataFrame
-    best: Model
+    best: TrainedModel
     term_count: int
     test_count: int
 
 
 def load_model(spark: SparkSession, path: str) -> Model:
-    """The saved model of either kind at ``path``."""
-    return TreeModel.load(spark, path) or LinearModel.from_table(read_table(spark, path))
+    """The saved model at ``path``: trees or a table of terms from this library, or any fitted MLlib pipeline."""
+    model = TreeModel.load(spark, path) or OutsideModel.load(spark, path)
+    return model or LinearModel.from_table(read_table(spark, path))
 
 
-def fit_all(training: TrainingSet, classifiers: Classifiers) -> dict[str, Model]:
+def fit_all(training: TrainingSet, classifiers: Classifiers) -> dict[str, TrainedModel]:
     """Fit every classifier to the same leads, with one preprocessing."""
     models = concurrently(training.rows.sparkSession, (partial(each.fit, training) for each in classifiers.values()))
     return dict(zip(classifiers, models, strict=True))
@@ -100,7 +104,25 @@ def cross_validate(
     return leaderboard(means, ["mean_auc"], "model")
 
 
-def top_inputs(spark: SparkSession, model: Model, size: int = TOP_INPUTS) -> DataFrame:
+def compare_depths(split: DataFrame, features: FeatureSet, forest: Forest, depths: Sequence[int | None]) -> DataFrame:
+    """Per depth limit, null for none: the forest's size, and its area under the curve on training and test leads.
+
+    The forests are grown one after another, so that the memory bound of one holds for the comparison.
+    """
+    training, shapes, scores = TrainingSet.of(split.where(IS_TRAIN), features), [], []
+    for number, own in enumerate(replace(forest, depth=depth) for depth in depths):
+        model = own.fit(training)
+        deepest = max(tree.depth for tree in model.ensemble.trees)
+        shapes.append((number, own.depth, deepest, own.leaf_size_for(training.size), model.ensemble.totalNumNodes))
+        predicted = project(model.predict(split), LEAD_ID, LABEL, "split", number=str(number), score="probability")
+        scores.append(checkpoint(predicted))
+    areas = {f"{name}_auc": f"max(IF(split = '{name}', roc_auc, NULL))" for name in ("train", "test")}
+    measured = summarize(score_metrics(union_all(scores), groups=["number", "split"]), "number", **areas)
+    ddl = "number int, depth_limit int, deepest_tree int, leaf_size int, node_count bigint"
+    return local_table(split.sparkSession, shapes, ddl).join(measured, "number").drop("number")
+
+
+def top_inputs(spark: SparkSession, model: TrainedModel, size: int = TOP_INPUTS) -> DataFrame:
     """(place, term, weight) for the inputs with the largest absolute coefficient or importance."""
     ranked = sorted(model.weights().items(), key=lambda item: (-abs(item[1]), item[0]))[:size]
     rows = [(place, term, weight) for place, (term, weight) in enumerate(ranked, start=1)]

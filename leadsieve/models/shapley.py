@@ -28,12 +28,25 @@ STEPS_PER_BLOCK = 200_000
 
 
 class _Step(NamedTuple):
-    """All that a path asks of one input, and the share of training leads that went along."""
+    """All that a path asks of one input, and the share of training leads that went along.
+
+    A number must lie in a range, and a code must not be among the ``barred`` ones.
+    """
 
     above: float = -math.inf
     at_most: float = math.inf
+    barred: frozenset[int] = frozenset()
     share: float = 1.0
 
+    def parted(self, split: Row) -> tuple["_Step", "_Step"]:
+        """What is asked on the left and on the right of a further split."""
+        if split.numCategories < 0:
+            (threshold,) = split.leftCategoriesOrThreshold
+            return self._replace(at_most=min(self.at_most, threshold)), self._replace(above=max(self.above, threshold))
+        left = frozenset(map(int, split.leftCategoriesOrThreshold))
+        right = frozenset(range(split.numCategories)) - left
+        return self._replace(barred=self.barred | right), self._replace(barred=self.barred | left)
+
 
 class _Leaf(NamedTuple):
     """A leaf's part of the ensemble's output, and its path by input."""
@@ -48,10 +61,10 @@ def tree_shapley_values(model: TreeModel, rows: DataFrame) -> DataFrame:
     That output is the probability for a forest and the logit for boosted trees.
     """
     spark = rows.sparkSession
-    outputs, steps = _as_arrays(list(_leaves(spark, model.ensemble)))
+    outputs, steps, allowed = _as_arrays(list(_leaves(spark, model.ensemble)), model.inputs.bins)
     base_value = float(outputs @ steps[-1].prod(axis=0))
     # The number and depth of the trees bound the broadcast.
-    explain = _explainer(spark.sparkContext.broadcast((outputs, steps)), len(model.inputs.names))
+    explain = _explainer(spark.sparkContext.broadcast((outputs, steps, allowed)), len(model.inputs.names))
     inputs = model.inputs.apply(rows).select(LEAD_ID, vector_to_array(F.col(VECTOR)).alias("inputs"))
     shares = inputs.mapInArrow(explain, f"{LEAD_ID} string, shares array<double>")
     total = f"aggregate(shares, {literal(base_value)}, (total, share) -> total + share) AS model_output"
@@ -83,43 +96,43 @@ def _leaves(spark: SparkSession, ensemble: Ensemble) -> Iterator[_Leaf]:
         if node.leftChild < 0:
             yield _Leaf(output(tree, node), path)
             return
-        slot, threshold = node.split.featureIndex, node.split.leftCategoriesOrThreshold[0]
-        step = path.get(slot, _Step())
-        for child_id, bounds in (
-            (node.leftChild, (step.above, min(step.at_most, threshold))),
-            (node.rightChild, (max(step.above, threshold), step.at_most)),
-        ):
+        slot = node.split.featureIndex
+        for child_id, step in zip((node.leftChild, node.rightChild), path.get(slot, _Step()).parted(node.split)):
             child = nodes[tree, child_id]
-            yield from descend(tree, child, {**path, slot: _Step(*bounds, step.share * cover(child) / cover(node))})
+            taken = step._replace(share=step.share * cover(child) / cover(node))
+            yield from descend(tree, child, {**path, slot: taken})
 
     for tree in range(len(weights)):
         yield from descend(tree, nodes[tree, 0], {})
 
 
-def _as_arrays(leaves: Sequence[_Leaf]) -> tuple[np.ndarray, np.ndarray]:
-    """The outputs, and (input, above, at_most, share), each by step and leaf.
+def _as_arrays(leaves: Sequence[_Leaf], codes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The outputs, then (input, above, at_most, rule, share) each by step and leaf, then the codes that a rule allows.
 
-    Shorter paths are padded with a step that every lead takes, which changes nothing.
+    Shorter paths are padded with a step that every lead takes, which changes nothing. Rule 0 allows everything.
     """
-    depth = max(1, *(len(leaf.path) for leaf in leaves))
-    steps = np.full((len(leaves), depth, 4), (0, *_Step()))
+    depth, rules = max(1, *(len(leaf.path) for leaf in leaves)), {frozenset(): 0}
+    steps = np.full((len(leaves), depth, 5), (0, -math.inf, math.inf, 0, 1))
     for number, leaf in enumerate(leaves):
         for place, (slot, step) in enumerate(leaf.path.items()):
-            steps[number, place] = (slot, *step)
-    return np.array([leaf.output for leaf in leaves]), steps.T.copy()
+            steps[number, place] = slot, step.above, step.at_most, rules.setdefault(step.barred, len(rules)), step.share
+    allowed = np.array([~np.isin(np.arange(codes), list(barred)) for barred in rules])
+    return np.array([leaf.output for leaf in leaves]), steps.T.copy(), allowed
 
 
 def _explainer(leaves: Broadcast, width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """The function that a task runs. It is self-contained, so executors need not have this package."""
 
     def explain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        outputs, (slots, above, at_most, share) = leaves.value
-        slots = slots.astype(int)
+        outputs, (slots, above, at_most, rules, share), allowed = leaves.value
+        slots, rules, is_coded = slots.astype(int), rules.astype(int), rules > 0
         points, weights = np.polynomial.legendre.leggauss((len(slots) + 1) // 2)
 
         def explain_block(inputs: np.ndarray) -> np.ndarray:
             values = inputs[:, slots]
-            gain = ((values > above) & (values <= at_most)) - share
+            goes_along = (values > above) & (values <= at_most)
+            goes_along[:, is_coded] = allowed[rules[is_coded], values[:, is_coded].astype(int)]
+            gain = goes_along - share
             others = np.zeros_like(gain)
             for point, weight in zip((points + 1) / 2, weights / 2, strict=True):
                 factors = share + gain * point

@@ -1,12 +1,14 @@
 """Random forests and gradient-boosted trees, fitted by MLlib.
 
-A category enters a tree as a sparse indicator, so no input depends on any label. Only a category with enough
-training leads to fill a leaf gets one, since no split could use a rarer one. With the bound on the leads of a fit,
-that bounds the number of inputs however many owners or mail domains there are.
+No input depends on any label. A category with enough training leads to fill a leaf has a sparse indicator. Rarer ones,
+such as most owners, can only be split off together, so their feature also enters as a code, which MLlib parts into
+two sets of categories. Such a split has the freedom to fit noise. It is offered only for a feature whose rare
+categories differ in conversion clearly more than chance would make them.
 """
 
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+import math
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.ml.classification import (
     GBTClassificationModel,
@@ -14,16 +16,19 @@ from pyspark.ml.classification import (
     RandomForestClassificationModel,
     RandomForestClassifier,
 )
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
+from pyspark.ml.feature import CountVectorizerModel, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadsieve.columns import LABEL, LEAD_ID
-from leadsieve.functions.expressions import call, derive, literal
+from leadsieve.errors import InputError
+from leadsieve.functions.expressions import call, derive, literal, summarize
 from leadsieve.functions.schema import require_columns
-from leadsieve.models.preprocessing import FeatureSet, Fills, Preprocessing, category_term, number_term
+from leadsieve.models.preprocessing import FeatureSet, Fills, category_term, number_term
 from leadsieve.models.training_set import BALANCED_WEIGHT, TrainingSet
+from leadsieve.operators.long_form import stack_texts
+from leadsieve.operators.ordering import top_per_group
 from leadsieve.operators.splitting import SEED
 from leadsieve.sources import files
 from leadsieve.sources.tables import local_table, read_table, write_table
@@ -40,24 +45,45 @@ LEAF_SIZE = 100
 # Boosting passes over its leads once per tree level, so more leads than this are sampled.
 MAX_LEADS = 200_000
 
+# A feature has codes for so many of its most frequent categories. All others count as the commonest.
+MAX_CODES = 1000
+
+# Rare categories matter if their rates vary this many times as much as by chance, and by so many standard errors more.
+SPREAD_RATIO, SPREAD_ERRORS = 2, 4
+
+# MLlib's default number of bins per input, and its greatest depth.
+BINS = 32
+FULL_DEPTH = 30
+
 
 @dataclass(frozen=True)
 class TreeInputs:
-    """How a lead becomes a vector. ``indicators`` lists the (slot, value) of each category that has one."""
+    """How a lead becomes a vector.
+
+    ``indicators`` lists the (slot, value) of each category that has one, and ``codes`` the coded categories by feature.
+    """
 
     features: FeatureSet
     fills: Fills
     indicators: Sequence[tuple[int, str]]
+    codes: Mapping[str, Sequence[str]]
 
     @classmethod
-    def fit(cls, preprocessing: Preprocessing, fewest_leads: float) -> "TreeInputs":
-        frequent = preprocessing.categories.where(f"n >= {literal(fewest_leads)}").select("slot", "value")
-        return cls(preprocessing.features, preprocessing.fills, sorted(frequent.collect()))
+    def fit(cls, training: TrainingSet, sample: TrainingSet, leaf_size: int) -> "TreeInputs":
+        """The inputs for a fit to ``sample``. Its size bounds their number, however many categories there are."""
+        learned = training.preprocessing
+        frequent = learned.categories.where(f"n >= {literal(leaf_size * training.size / sample.size)}")
+        indicators = sorted(frequent.select("slot", "value").collect())
+        return cls(learned.features, learned.fills, indicators, _telling_codes(sample, leaf_size))
 
     @property
     def names(self) -> list[str]:
         categories = (category_term(self.features.categories[slot], value) for slot, value in self.indicators)
-        return [*map(number_term, self.features.numbers), *categories]
+        return [*map(number_term, self.features.numbers), *categories, *(f"cat__{name}" for name in self.codes)]
+
+    @property
+    def bins(self) -> int:
+        return max([BINS, *(len(categories) + 1 for categories in self.codes.values())])
 
     def apply(self, rows: DataFrame) -> DataFrame:
         """Add ``VECTOR``, without a shuffle. The table's own columns keep their gaps."""
@@ -71,6 +97,10 @@ class TreeInputs:
             encoder = CountVectorizerModel.from_vocabulary(known, "_categories", "_indicators")
             encoded = encoder.transform(derive(encoded, _categories=call("array", own))).drop("_categories")
             columns.append("_indicators")
+        for place, (name, categories) in enumerate(self.codes.items()):
+            columns.append(f"_code_{place}")
+            coder = StringIndexerModel.from_labels(list(categories), "_category", columns[-1], handleInvalid="keep")
+            encoded = coder.transform(derive(encoded, _category=values[name])).drop("_category")
         return VectorAssembler(inputCols=columns, outputCol=VECTOR).transform(encoded).drop(*columns)
 
 
@@ -100,6 +130,7 @@ class TreeModel:
             "ensemble": type(self.ensemble).__name__,
             "features": asdict(self.inputs.features),
             "fills": self.inputs.fills,
+            "codes": self.inputs.codes,
         }
         files.write_marker(spark, f"{path}/_model.json", description)
 
@@ -112,40 +143,57 @@ class TreeModel:
         features = FeatureSet(**description["features"])
         indicators = sorted(read_table(spark, path).collect())
         ensemble = ENSEMBLES[description["ensemble"]].load(f"{path}/_ensemble")
-        return cls(TreeInputs(features, description["fills"], indicators), ensemble)
+        return cls(TreeInputs(features, description["fills"], indicators, description.get("codes", {})), ensemble)
 
 
 @dataclass(frozen=True)
 class Forest:
-    """A random forest. Its depth is limited because the size of unpruned trees would grow with the leads.
+    """A random forest. Without a ``depth`` its trees are fully grown, as far as ``leaf_size`` leads per leaf allow.
 
-    A leaf holds at least ``leaf_size`` leads. The fit sees a stratified, repeatable sample of ``max_leads`` at most.
+    The fit sees a stratified, repeatable sample of ``max_leads`` at most. Memory is bounded on both sides: leaves are
+    made larger where the forest could otherwise outgrow ``max_nodes``, and a task works on as many nodes at a time as
+    fit ``split_memory_mb``.
     """
 
     trees: int = 300
-    depth: int = 6
+    depth: int | None = 6
     balanced: bool = True
     leaf_size: int = LEAF_SIZE
     max_leads: int = MAX_LEADS
     seed: int = SEED
+    max_nodes: int = 1_000_000
+    split_memory_mb: int = 256
+
+    def __post_init__(self) -> None:
+        if not 0 < self.trees <= self.max_nodes or self.leaf_size < 1 or not 0 <= (self.depth or 0) <= FULL_DEPTH:
+            raise InputError(f"A forest needs trees, room for them, leaves with leads and a depth up to {FULL_DEPTH}")
+
+    def leaf_size_for(self, leads: int) -> int:
+        """The fewest leads in a leaf when so many are learned from. A tree of n leaves has 2n - 1 nodes."""
+        leaves = (self.max_nodes // self.trees + 1) // 2
+        if self.depth is not None and 2**self.depth <= leaves:
+            return self.leaf_size
+        return max(self.leaf_size, math.ceil(min(leads, self.max_leads) / leaves))
 
     def fit(self, training: TrainingSet) -> TreeModel:
         estimator = RandomForestClassifier(
             numTrees=self.trees,
-            maxDepth=self.depth,
+            maxDepth=FULL_DEPTH if self.depth is None else self.depth,
+            maxMemoryInMB=self.split_memory_mb,
             featureSubsetStrategy="sqrt",
             seed=self.seed,
             **({"weightCol": BALANCED_WEIGHT} if self.balanced else {}),
         )
         # A forest makes few passes, each for all of its trees.
-        return _fit(estimator, training, self, per_task=5_000)
+        return _fit(estimator, training, replace(self, leaf_size=self.leaf_size_for(training.size)), per_task=5_000)
 
 
 @dataclass(frozen=True)
 class Boosting:
     """Gradient-boosted trees on the log loss. ``sample`` is the share of rows per tree and of inputs per split.
 
-    ``leaf_size`` and ``max_leads`` are as for :class:`Forest`.
+    ``leaf_size`` and ``max_leads`` are as for :class:`Forest`. The last two settings change only the time of a fit:
+    whether MLlib keeps each lead's node between levels, and after how many trees it stores the predictions so far.
     """
 
     trees: int = 300
@@ -155,6 +203,8 @@ class Boosting:
     leaf_size: int = LEAF_SIZE
     max_leads: int = MAX_LEADS
     seed: int = SEED
+    cache_node_ids: bool = False
+    checkpoint_trees: int = 10
 
     def fit(self, training: TrainingSet) -> TreeModel:
         estimator = GBTClassifier(
@@ -163,6 +213,8 @@ class Boosting:
             stepSize=self.learning_rate,
             subsamplingRate=self.sample,
             featureSubsetStrategy=str(self.sample) if self.sample < 1 else "all",
+            cacheNodeIds=self.cache_node_ids,
+            checkpointInterval=self.checkpoint_trees,
             seed=self.seed,
         )
         return _fit(estimator, training, self, per_task=10_000)
@@ -172,7 +224,24 @@ def _fit(
     estimator: RandomForestClassifier | GBTClassifier, training: TrainingSet, trees: Forest | Boosting, per_task: int
 ) -> TreeModel:
     sample = training.at_most(trees.max_leads, trees.seed)
-    inputs = TreeInputs.fit(training.preprocessing, trees.leaf_size * training.size / sample.size)
+    inputs = TreeInputs.fit(training, sample, trees.leaf_size)
     vectors = inputs.apply(sample.rows).select(LEAD_ID, LABEL, BALANCED_WEIGHT, VECTOR)
-    estimator.setParams(featuresCol=VECTOR, labelCol=LABEL, minInstancesPerNode=trees.leaf_size)
+    estimator.setParams(featuresCol=VECTOR, labelCol=LABEL, minInstancesPerNode=trees.leaf_size, maxBins=inputs.bins)
     return TreeModel(inputs, estimator.fit(sample.lay_out(vectors, per_task)))
+
+
+def _telling_codes(sample: TrainingSet, leaf_size: int) -> dict[str, list[str]]:
+    """The categories to be coded, for the features whose rare ones pass a chi-squared test of equal rates."""
+    names, rate = sample.preprocessing.features.categories, sample.positives / sample.size
+    stacked = stack_texts(sample.rows, names, LABEL).where("value IS NOT NULL")
+    counts = summarize(stacked, "slot", "value", n="count(*)", rate=f"avg({LABEL})")
+    by_feature, codes = {name: [] for name in names}, {}
+    for category in top_per_group(counts, ["slot"], "n DESC, value", MAX_CODES, "place").collect():
+        by_feature[names[category.slot]].append(category)
+    for name, categories in by_feature.items():
+        rare = [category for category in categories if category.n < leaf_size]
+        spread = math.fsum(own.n * (own.rate - rate) ** 2 for own in rare) / (rate * (1 - rate))
+        needed = max(SPREAD_RATIO * len(rare), len(rare) + SPREAD_ERRORS * math.sqrt(2 * len(rare)))
+        if sum(own.n for own in rare) >= 2 * leaf_size and spread > needed:
+            codes[name] = sorted(category.value for category in categories if category.place > 1)
+    return codes

@@ -1,6 +1,7 @@
 """Classifiers as benchmarks for the scorecards: training, comparison and what they rely on."""
 
 import datetime
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,6 +41,7 @@ LEAD_TABLE_TEST_SHARE = 0.25
 
 FOREST = BENCHMARKS["random_forest"]
 EXPLAINED_FOREST = LEAD_TABLE_CANDIDATES["random_forest"]
+FOREST_DEPTHS = (3, 6, 12, None)
 
 
 def fit_preprocessing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,6 +77,34 @@ def train_random_forest(spark: SparkSession, data_dir: str, forest: Forest = FOR
     return forest.fit(training).predict(test).select(LEAD_ID, LABEL, "probability")
 
 
+def train_full_forest(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    trees: int = FOREST.trees,
+    max_nodes: int = FOREST.max_nodes,
+) -> DataFrame:
+    """Train and save a forest that is grown as far as ``max_nodes`` allows; return its test predictions."""
+    training, test = _holdout(spark, data_dir)
+    model = Forest(trees, depth=None, leaf_size=1, max_nodes=max_nodes).fit(training)
+    model.save(spark, Outputs(spark, output_dir).path("full_forest"))
+    return model.predict(test).select(LEAD_ID, LABEL, "probability")
+
+
+def compare_forest_depths(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    trees: int = 50,
+    max_nodes: int = 100_000,
+    depths: Sequence[int | None] = FOREST_DEPTHS,
+) -> DataFrame:
+    """Show what deeper trees cost and bring: size and ranking quality of a forest at several depths and fully grown."""
+    forest = Forest(trees, leaf_size=1, max_nodes=max_nodes)
+    report = selection.compare_depths(split_features(spark, data_dir), CANONICAL, forest, depths)
+    return Outputs(spark, output_dir).report("forest_depths", checkpoint(report))
+
+
 def train_boosted_trees(spark: SparkSession, data_dir: str, classifiers: Classifiers = BOOSTED) -> DataFrame:
     """Train two gradient-boosted models; return the predictions of each for the test leads."""
     training, test = _holdout(spark, data_dir)

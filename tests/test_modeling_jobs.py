@@ -16,7 +16,7 @@ from leadsieve.plans import explanations, modeling, preparation, validation
 from leadsieve.plans.inputs import split_features
 from leadsieve.plans.sql import statement, with_definitions
 from tests.exact_models import exact_auc, exact_logistic
-from tests.support import read_report, run_sql
+from tests.support import read_report, rows_of, run_sql
 
 SMALL_TREES = {"forest": Forest(trees=5, depth=3, leaf_size=10), "stumps": Boosting(trees=2, depth=1, leaf_size=10)}
 
@@ -137,6 +137,14 @@ def test_the_logistic_jobs_return_the_exact_optimum_and_the_forest_comes_close(s
     assert exact_auc(forest["label"], forest["probability"]) >= exact_auc(test["label"], test["probability"]) - 0.07
 
 
+def test_deeper_forests_are_larger_and_fit_their_training_leads_more_closely(spark, small_dir, tmp_path):
+    full, shallow = rows_of(modeling.compare_forest_depths(spark, small_dir, str(tmp_path), trees=9, depths=[2, None]))
+    assert shallow[:3] == (2, 2, 1) and shallow[3] <= 9 * 7 < full[3] and full[1] > 9 and full[4] > shallow[4] + 0.1
+    predicted = modeling.train_full_forest(spark, small_dir, str(tmp_path), trees=9).toPandas()
+    assert exact_auc(predicted["label"], predicted["probability"]) == pytest.approx(full[5])
+    assert load_model(spark, str(tmp_path / "full_forest")).ensemble.totalNumNodes == full[3]
+
+
 def test_boosted_models_each_score_every_test_lead(spark, small_dir):
     found = modeling.train_boosted_trees(spark, small_dir, dict.fromkeys("ab", SMALL_TREES["stumps"])).toPandas()
     assert found.groupby("model")["lead_id"].nunique().to_dict() == {"a": 100, "b": 100}

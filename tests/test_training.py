@@ -7,8 +7,8 @@ import pytest
 
 from leadsieve.errors import MissingColumnError, UnusableModelError
 from leadsieve.functions.expressions import derive, project
-from leadsieve.models import logistic, selection
-from leadsieve.models.logistic import Logistic
+from leadsieve.models import newton, selection
+from leadsieve.models.logistic import CORE_TERMS, Logistic
 from leadsieve.models.preprocessing import FeatureSet
 from leadsieve.models.shapley import tree_shapley_values
 from leadsieve.models.training_set import TrainingSet
@@ -25,11 +25,27 @@ CLASSIFIERS = {
 }
 
 
+def area(model, rows):
+    predicted = model.predict(rows).toPandas()
+    return exact_auc(predicted["label"], predicted["probability"])
+
+
 @pytest.fixture(scope="module")
 def split(spark, medium_dir):
     return split_features(spark, medium_dir)
 
 
+@pytest.fixture(scope="module")
+def with_gifted_owners(split):
+    """Of 200 equally small owners, half convert most of their leads. The 200 strangers have no effect."""
+    return derive(
+        split,
+        lead_owner_id="string(pmod(xxhash64(lead_id), 200))",
+        stranger="string(pmod(xxhash64(1, lead_id), 200))",
+        label="IF(pmod(hash(pmod(xxhash64(lead_id), 200)), 2) = 0 AND pmod(hash(lead_id), 10) < 7, 1, label)",
+    )
+
+
 @pytest.fixture(scope="module")
 def models(split):
     return selection.fit_all(TrainingSet.of(split.where(IS_TRAIN), FeatureSet()), CLASSIFIERS)
@@ -53,6 +69,20 @@ def test_the_logistic_fit_reaches_the_exact_optimum(spark, split, owner, fewest_
     assert [row.term for row in top] == list(coefficients.drop("intercept").abs().nlargest(3).index)
 
 
+def test_several_large_features_are_fitted_from_vectors_as_long_as_the_model(split, monkeypatch):
+    passes, summed = [], newton.LogLoss._summed
+    monkeypatch.setattr(newton.LogLoss, "_summed", lambda *given: passes.append(summed(*given)) or passes[-1])
+    monkeypatch.setattr("leadsieve.models.logistic.ROWS_PER_TASK", 2_000)
+    split = derive(split, city="string(pmod(xxhash64(lead_id), 400))", team="string(pmod(hash(lead_owner_id), 150))")
+    features = FeatureSet(["task_count", "lead_age_days"], ["status", "lead_owner_id", "city", "team"])
+    model = Logistic().fit(TrainingSet.of(split.where(IS_TRAIN), features))
+    rows = split.toPandas()
+    coefficients, _ = exact_logistic(rows, rows["split"] == "train", features)
+    assert {term.term: term.coefficient for term in model.terms} == pytest.approx(coefficients.to_dict(), abs=1e-5)
+    assert all(vectors <= CORE_TERMS and width == len(model.terms) for vectors, width in map(np.shape, passes))
+    assert 0 < sum(len(sums) == newton.SLOPES + 1 for sums in passes) < len(model.terms) / 10
+
+
 @pytest.mark.parametrize("name", CLASSIFIERS)
 def test_every_model_finds_the_signal_in_held_out_leads(split, models, name):
     test = models[name].predict(split.where(IS_TEST)).toPandas()
@@ -71,7 +101,7 @@ def test_saved_models_replace_each_other_and_predict_the_same(spark, split, mode
 
 
 def test_a_logistic_fit_that_does_not_converge_is_an_error(split, monkeypatch):
-    monkeypatch.setattr(logistic, "MAX_PASSES", 1)
+    monkeypatch.setattr(newton, "MAX_STEPS", 1)
     with pytest.raises(UnusableModelError, match="not converged"):
         Logistic().fit(TrainingSet.of(split, FeatureSet(["task_count"], ["status"])))
 
@@ -86,6 +116,31 @@ def test_trees_give_no_credit_to_random_owners(spark, split):
     assert len(of_owners) == 8 and sum(of_owners) < 0.02
 
 
+def test_trees_find_an_effect_of_owners_who_are_each_too_rare_for_a_leaf(spark, with_gifted_owners, tmp_path):
+    train, test = with_gifted_owners.where(IS_TRAIN), with_gifted_owners.where(IS_TEST)
+    trees = {name: CLASSIFIERS[name] for name in ("forest", "boosted")}
+    blind, seeing = (
+        selection.fit_all(TrainingSet.of(train, FeatureSet(["task_count"], ["status", "stranger", *owner])), trees)
+        for owner in ([], ["lead_owner_id"])
+    )
+    for name, model in seeing.items():
+        assert list(model.inputs.codes) == ["lead_owner_id"] and not blind[name].inputs.codes
+        assert selection.top_inputs(spark, model, 1).first().term == "cat__lead_owner_id"
+        model.save(spark, str(tmp_path))
+        assert area(selection.load_model(spark, str(tmp_path)), test) > area(blind[name], test) + 0.1
+    unseen = seeing["forest"].predict(derive(test, lead_owner_id="IF(label = 1, 'new', NULL)")).toPandas()
+    assert unseen["probability"].between(0, 1).all()
+
+
+def test_a_fully_grown_forest_fits_its_training_leads_but_keeps_to_its_nodes(split):
+    training = TrainingSet.of(split.where(IS_TRAIN), FeatureSet())
+    full = Forest(trees=8, depth=None, leaf_size=1)
+    unbounded, bounded = full.fit(training), replace(full, max_nodes=800, split_memory_mb=1).fit(training)
+    assert bounded.ensemble.totalNumNodes <= 800 < unbounded.ensemble.totalNumNodes
+    assert min(tree.depth for tree in unbounded.ensemble.trees) > 15
+    assert area(unbounded, split.where(IS_TRAIN)) > 0.95 > area(bounded, split.where(IS_TRAIN))
+
+
 def test_a_bounded_fit_sees_a_stratified_repeatable_sample_and_scores_every_lead(split):
     training = TrainingSet.of(split.where(IS_TRAIN), FeatureSet())
     sample = rows_of(training.at_most(1_000, seed=42).rows, "lead_id", "label", "balanced_weight")
@@ -116,9 +171,9 @@ def test_constant_and_empty_features_do_no_harm(spark):
 
 
 @pytest.mark.parametrize("trees", [Forest(trees=3, depth=5), Boosting(trees=3, depth=4)], ids=["forest", "boosted"])
-def test_shapley_values_agree_with_trying_every_order(spark, split, tmp_path, trees):
-    split = derive(split, status="IF(status = 'Qualified', status, 'other')")
-    features = FeatureSet(["task_count", "lead_age_days"], ["status"])
+def test_shapley_values_agree_with_trying_every_order(spark, with_gifted_owners, tmp_path, trees):
+    split = derive(with_gifted_owners, status="IF(status = 'Qualified', status, 'other')")
+    features = FeatureSet(["task_count", "lead_age_days"], ["status", "lead_owner_id"])
     model = trees.fit(TrainingSet.of(split.where(IS_TRAIN), features))
     model.ensemble.save(str(tmp_path / "trees"))
     saved = spark.read.parquet(str(tmp_path / "trees/data")).collect()
@@ -131,20 +186,21 @@ def test_shapley_values_agree_with_trying_every_order(spark, split, tmp_path, tr
             return counts[1] / sum(counts) / 3 if is_forest else 2 * weights[tree] * node.prediction
         children = [nodes[tree, node.leftChild], nodes[tree, node.rightChild]]
         if node.split.featureIndex in known:
-            goes_right = known[node.split.featureIndex] > node.split.leftCategoriesOrThreshold[0]
+            value, left = known[node.split.featureIndex], node.split.leftCategoriesOrThreshold
+            goes_right = value > left[0] if node.split.numCategories < 0 else value not in left
             return expected_output(tree, children[goes_right], known)
         covers = [sum(child.impurityStats) if is_forest else child.rawCount for child in children]
         return np.average([expected_output(tree, child, known) for child in children], weights=covers)
 
     weights, leads = model.ensemble.treeWeights, split.where(IS_TEST).orderBy("lead_id").limit(8)
     found = {(row.lead_id, row.term): row for row in tree_shapley_values(model, leads).collect()}
-    assert len(found) == 8 * 4
+    assert len(found) == 8 * 5
     for lead in model.inputs.apply(model.predict(leads)).collect():
-        shares = np.zeros(4)
-        for order in itertools.permutations(range(4)):
-            known = ({slot: float(lead[VECTOR][slot]) for slot in order[:count]} for count in range(5))
+        shares = np.zeros(5)
+        for order in itertools.permutations(range(5)):
+            known = ({slot: float(lead[VECTOR][slot]) for slot in order[:count]} for count in range(6))
             outputs = [sum(expected_output(tree, nodes[tree, 0], each) for tree in range(3)) for each in known]
-            shares[list(order)] += np.diff(outputs) / 24
+            shares[list(order)] += np.diff(outputs) / 120
         own = [found[lead.lead_id, term] for term in model.inputs.names]
         assert [row.shapley_value for row in own] == pytest.approx(shares, abs=1e-12)
         assert own[0].base_value + shares.sum() == pytest.approx(own[0].model_output)
