@@ -34,6 +34,7 @@ SHORTLIST = (
     "rank", "display_name", "lead_source", "status", "owner_role", "model_probability", "priority_score", *NEXT_STEP,
 )
 REVIEWED = ("rank", *LEAD_IDENTITY, *SHORTLIST[1:], "xai_summary")
+LOOKED_UP = ("rank", "display_name", LEAD_ID, "name", "company", "lead_owner_id", *SHORTLIST[2:], *REASONS)
 DETAIL = ("display_name", LEAD_ID, "name", "company", *FEATURES, "model_probability", *PRIORITY, *REASONS)
 DETAIL_DECIMALS = 4
 

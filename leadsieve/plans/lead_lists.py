@@ -1,7 +1,7 @@
 """Lead lists from other systems: ranked and explained without labels, and the views on the result.
 
-``score_lead_file`` takes any CSV file and ``review_ranked_list`` any ranked export. The other jobs read the list
-``prospect_rows`` of a data folder.
+``score_lead_file`` and ``score_with_outside_model`` take any CSV file. The jobs with a ``list_path`` take any ranked
+export. The others read the list ``prospect_rows`` of a data folder.
 """
 
 from collections.abc import Sequence
@@ -11,16 +11,19 @@ from pyspark.sql import DataFrame, SparkSession
 from leadsieve.columns import CATEGORY_FEATURES, FEATURES, LEAD_ID, NEXT_STEP, RANKING, REASONS, SCORECARD, TASK_DATES
 from leadsieve.functions.expressions import derive, project
 from leadsieve.functions.schema import present, require_columns, with_absent_as_null
+from leadsieve.models.outside import OutsideModel
 from leadsieve.models.selection import Model, load_model
 from leadsieve.operators import scorecards, views
 from leadsieve.operators.features import complete_features, model_inputs
 from leadsieve.operators.headers import canonicalize_columns
+from leadsieve.operators.lead_directory import MATCH_KEY, LeadDirectory
 from leadsieve.operators.reasons import STRONGEST_SIGNALS, word_signals
 from leadsieve.plans.inputs import saved_model
 from leadsieve.runtime import checkpoint, spill, spill_measured, spread_if_small
+from leadsieve.sources import files
 from leadsieve.sources.csv_files import FILE_ORDER, read_header, read_text_columns, without_missing_markers, write_csv
 from leadsieve.sources.outputs import Outputs
-from leadsieve.sources.tables import read_table
+from leadsieve.sources.tables import local_table, read_table
 
 PROSPECT_ROWS = "prospect_rows.parquet"
 ROW_ID = "row_id"
@@ -32,8 +35,8 @@ def rank_lead_list(rows: DataFrame, row_key: Sequence[str], model: Model | None
     The list's own columns come first, then the features that it lacked, the scores, the reasons and the rank.
     Without a model, ``model_probability`` is just the score on a scale of 0 to 1.
     """
-    ranked = scorecards.rule_ranking(complete_features(rows), row_key)
-    return _in_export_order(_with_probability(ranked, row_key, model), rows)
+    stored = complete_features(rows)
+    return _in_export_order(_with_probability(scorecards.rule_ranking(stored, row_key), stored, row_key, model), rows)
 
 
 def rank_wide_list(rows: DataFrame, row_key: Sequence[str], model: Model | None = None) -> DataFrame:
@@ -43,7 +46,8 @@ def rank_wide_list(rows: DataFrame, row_key: Sequence[str], model: Model | None
     the text is joined back at the end.
     """
     stored = complete_features(rows, store=spill_measured)
-    scored = _with_probability(scorecards.rule_scores(project(stored, *row_key, *FEATURES), row_key), row_key, model)
+    scored = scorecards.rule_scores(project(stored, *row_key, *FEATURES), row_key)
+    scored = _with_probability(scored, stored, row_key, model)
     scores = project(scored, *row_key, *present(scored, RANKING), STRONGEST_SIGNALS)
     ranked = spill(scorecards.with_priority(scores, row_key))
     return _in_export_order(word_signals(stored.join(ranked, list(row_key))), rows)
@@ -55,16 +59,67 @@ def export_ranked(ranked: DataFrame, output_path: str) -> DataFrame:
     return ranked
 
 
+def read_lead_list(spark: SparkSession, path: str) -> DataFrame:
+    """Show any lead-like table under canonical column names: Parquet if its files are named so, and otherwise CSV."""
+    if not files.holds_parquet(spark, files.require(spark, path)):
+        return _read_lead_file(spark, path).drop(FILE_ORDER)
+    return canonicalize_columns(without_missing_markers(read_table(spark, path)))
+
+
 def score_lead_file(
-    spark: SparkSession, input_path: str, output_path: str | None = None, model_path: str | None = None
+    spark: SparkSession,
+    input_path: str,
+    output_path: str | None = None,
+    model_path: str | None = None,
+    single_line: bool = False,
+    rejects_path: str | None = None,
 ) -> DataFrame:
-    """Turn any lead-like CSV file into a ranked list with score, next action and reasons, and export it if asked."""
+    """Turn any lead-like CSV file into a ranked list with score, next action and reasons, and export it if asked.
+
+    ``single_line`` declares that no field holds a line break, so that many tasks can read the file. A malformed record
+    is an error, unless ``rejects_path`` says where to set such records aside.
+    """
     model = load_model(spark, model_path) if model_path else None
-    rows = spread_if_small(_read_lead_file(spark, input_path), FILE_ORDER)
+    rows = spread_if_small(_read_lead_file(spark, input_path, single_line, rejects_path), FILE_ORDER)
     ranked = rank_wide_list(rows, [FILE_ORDER], model).drop(FILE_ORDER)
     return export_ranked(ranked, output_path) if output_path else ranked
 
 
+def score_with_outside_model(
+    spark: SparkSession, input_path: str, model_path: str, output_path: str | None = None, single_line: bool = False
+) -> DataFrame:
+    """Export a CSV file as a ranked list, with the conversion chance that a model trained elsewhere gives each row.
+
+    ``model_path`` is any fitted MLlib pipeline that ends in a classifier with probabilities. It is offered the 20
+    completed features and the file's other columns, and changes no score or rank.
+    """
+    output_path = output_path or Outputs(spark).path("ranked_leads")
+    return score_lead_file(spark, input_path, output_path, files.require(spark, model_path), single_line)
+
+
+def index_ranked_list(spark: SparkSession, list_path: str, directory_path: str) -> DataFrame:
+    """Store a ranked export as a directory, in which looking a lead up reads only a few row groups."""
+    files.require_apart(spark, directory_path, list_path)
+    return LeadDirectory.of(spill(_read_ranked_list(spark, list_path))).save(directory_path).leads
+
+
+def look_up_scored_leads(
+    spark: SparkSession, list_path: str, requests: Sequence[str], full_record: bool = False
+) -> DataFrame:
+    """Fetch rank, next action and reasons for the given ids, names or companies, without scoring again.
+
+    ``list_path`` is a ranked export of a file or an upload, or the directory that ``index_ranked_list`` made of one.
+    Every match comes back, and a request without any has ``match_no`` 0. ``full_record`` gives all stored columns.
+    """
+    directory = LeadDirectory.load(spark, list_path) or LeadDirectory.of(spill(_read_ranked_list(spark, list_path)))
+    found = views.with_display_name(directory.look_up(local_table(spark, zip(requests), "request string")))
+    found = derive(found, display_name="IF(match_no > 0, display_name, NULL)")
+    if full_record:
+        return found
+    found = derive(with_absent_as_null(found, (ROW_ID, *views.LEAD_IDENTITY)), row_id=f"try_cast({ROW_ID} AS BIGINT)")
+    return project(found, *MATCH_KEY, ROW_ID, *views.LOOKED_UP)
+
+
 def review_ranked_list(
     spark: SparkSession,
     list_path: str,
@@ -138,10 +193,13 @@ def lead_detail(spark: SparkSession, data_dir: str, rank: int = 1) -> DataFrame:
     return views.lead_detail(_ranked(spark, data_dir), rank)
 
 
-def _with_probability(scored: DataFrame, row_key: Sequence[str], model: Model | None) -> DataFrame:
+def _with_probability(scored: DataFrame, stored: DataFrame, row_key: Sequence[str], model: Model | None) -> DataFrame:
     if model is None:
         return derive(scored, model_probability="priority_score / 100")
-    # The model sees the features only, so that it cannot touch the list's own columns.
+    if isinstance(model, OutsideModel):
+        chances = model.probabilities(stored, row_key).withColumnRenamed("probability", "model_probability")
+        return scored.join(chances, list(row_key))
+    # A model of this library sees the features only, so that it cannot touch the list's own columns.
     inputs = model_inputs(project(scored, *row_key, *FEATURES, _scored="struct(*)"))
     predicted = model.predict(inputs, row_key).selectExpr("_scored.*", "probability AS _probability")
     return derive(predicted, model_probability="_probability")
@@ -159,10 +217,12 @@ def _read_ranked_list(spark: SparkSession, path: str) -> DataFrame:
     return derive(texts, **{name: f"{'bigint' if name == 'rank' else 'double'}({name})" for name in numbers})
 
 
-def _read_lead_file(spark: SparkSession, path: str) -> DataFrame:
+def _read_lead_file(
+    spark: SparkSession, path: str, single_line: bool = False, rejects_path: str | None = None
+) -> DataFrame:
     """The rows under canonical column names. A file that numbers its rows in ``row_id`` has that order."""
     headers = read_header(spark, path)
-    texts = without_missing_markers(read_text_columns(spark, path, headers))
+    texts = without_missing_markers(read_text_columns(spark, path, headers, single_line, rejects_path))
     rows = canonicalize_columns(texts, headers, kept=[FILE_ORDER])
     numbered = f"struct(try_cast({ROW_ID} AS BIGINT) AS number, {ROW_ID}, {FILE_ORDER})"
     return derive(rows, **{FILE_ORDER: numbered}) if ROW_ID in rows.columns else rows
