@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leadsieve.columns import CONTEXT_FEATURES, CONVERTED, FEATURES, LABEL, LEAD_ID, SCORECARD
 from leadsieve.functions.expressions import derive, literal, project, summarize
+from leadsieve.models.calibration import Calibration, expected_conversions
 from leadsieve.operators import evaluation, scorecards, splitting
 from leadsieve.operators.cleaning import clean_leads, union_all
 from leadsieve.operators.distributions import median
@@ -17,7 +18,9 @@ from leadsieve.operators.weights import CONTEXT, SCORE_DECIMALS
 from leadsieve.plans.inputs import saved_model, split_features, stored_features
 from leadsieve.runtime import checkpoint, checkpoint_measured, concurrently
 from leadsieve.sources.crm import read_crm, read_raw
+from leadsieve.sources.outputs import Outputs
 from leadsieve.sources.schemas import LEADS, USERS
+from leadsieve.sources.tables import local_table, read_table
 
 # The name of the fitted scorecard in reports.
 SCORECARD_METHOD = "scorecard_v8"
@@ -48,6 +51,35 @@ def fitted_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return project(with_holdout_priority(scored), LEAD_ID, "split", LABEL, *SCORECARD)
 
 
+def calibrate_scorecard(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, chance: float = 0.5
+) -> DataFrame:
+    """Turn the fitted scorecard's points into conversion chances, learned from the training leads only.
+
+    Saves the ``calibration``. Reports the expected and actual conversions of the test leads per bucket, and the
+    lowest training score whose rate reaches ``chance``.
+    """
+    outputs = Outputs(spark, output_dir)
+    shown = (LEAD_ID, "split", LABEL, "priority_score", "priority_bucket")
+    scored = checkpoint(fitted_scorecard(spark, data_dir).select(*shown))
+    calibration = Calibration.fit(scored.where(IS_TRAIN))
+    threshold, calibrated = calibration.lowest_score_reaching(chance), calibration.apply(scored)
+    reached = [(chance, threshold is not None, threshold)], "chance double, is_reached boolean, lowest_score double"
+    calibration.save(spark, outputs.path("calibration"))
+    outputs.reports(
+        {
+            "expected_conversions": lambda: expected_conversions(calibrated.where(IS_TEST)),
+            "action_threshold": lambda: local_table(spark, *reached),
+        }
+    )
+    return calibrated
+
+
+def apply_calibration(spark: SparkSession, table_path: str, calibration_path: str) -> DataFrame:
+    """Add the conversion chance from a saved calibration to any stored table with fitted scores."""
+    return Calibration.load(spark, calibration_path).apply(read_table(spark, table_path))
+
+
 def scorecard_holdout_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the fitted scorecard on the test leads, with the median training score as its threshold."""
     scores, size, threshold = _test_scores(spark, data_dir)
