@@ -19,6 +19,7 @@ from leadsieve.plans import (
     incremental,
     lead_lists,
     modeling,
+    monitoring,
     preparation,
     profiling,
     quality,
@@ -31,7 +32,7 @@ from leadsieve.sources.csv_files import write_csv
 
 JOB_MODULES = (
     lead_lists, uploads, exports, preparation, accounts, scoring,
-    validation, modeling, explanations, profiling, quality, incremental, arrivals,
+    validation, modeling, monitoring, explanations, profiling, quality, incremental, arrivals,
 )
 PARSERS = {str: str, int: int, float: float, datetime.date: datetime.date.fromisoformat}
 OPTION_TYPES = {**PARSERS, **{kind | None: parse for kind, parse in PARSERS.items()}}
@@ -84,18 +85,20 @@ def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] =
 
 
 def _is_job(function: Callable) -> bool:
-    """A job is public, needs only a session and text, and returns a table."""
+    """A job is public, needs only a session and texts, and returns a table."""
     signature = inspect.signature(function)
     needed = {each.annotation for each in signature.parameters.values() if each.default is each.empty}
     is_public = not function.__name__.startswith("_")
-    return is_public and needed == {SparkSession, str} and signature.return_annotation is DataFrame
+    return is_public and needed - {Sequence[str]} == {SparkSession, str} and signature.return_annotation is DataFrame
 
 
 def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     """Parameters that cannot be written as text, such as classifiers, keep their defaults."""
     option = f"--{parameter.name.replace('_', '-')}"
     if parameter.default is parameter.empty:
-        command.add_argument(parameter.name)
+        command.add_argument(parameter.name, nargs="+" if parameter.annotation == Sequence[str] else None)
+    elif parameter.annotation == Sequence[str]:
+        command.add_argument(option, nargs="+", default=parameter.default, help="default: %(default)s")
     elif parameter.annotation is bool:
         command.add_argument(option, action="store_true")
     elif parameter.annotation in OPTION_TYPES:

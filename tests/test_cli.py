@@ -53,6 +53,15 @@ def test_options_are_typed(run, small_dir):
     assert {row["split"] for row in run("stratified-split", small_dir, "--test-share", "1")} == {"test"}
 
 
+def test_lists_of_texts_are_arguments_and_options(run, small_dir, tmp_path):
+    (tmp_path / "leads.csv").write_text("id,name\nx,Ana\ny,Ben\n")
+    run("score-lead-file", tmp_path / "leads.csv", "--output-path", tmp_path / "ranked", "--single-line")
+    found = run("look-up-scored-leads", tmp_path / "ranked", "ana", "y")
+    assert sorted((row["request"], row["name"]) for row in found) == [("ana", "Ana"), ("y", "Ben")]
+    readings = run("standardize-crm-dates", small_dir, "--date-formats", "a=yyyy-MM-dd", "b=dd/MM/yyyy")
+    assert "a" in {row["format_name"] for row in readings if row["column_name"] == "created_date"} <= {"a", "b", ""}
+
+
 def test_batch_updates(run, small_dir, tmp_path):
     tasks = run("merge-task-export", small_dir, "monday", tmp_path / "tasks")
     assert len(tasks) == len(run_sql("SELECT DISTINCT id FROM crm_tasks", small_dir))
