@@ -6,7 +6,6 @@ from dataclasses import dataclass
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.classification import ProbabilisticClassificationModel
 from pyspark.ml.feature import Binarizer, Bucketizer, ImputerModel, RFormulaModel, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.tuning import CrossValidatorModel, TrainValidationSplitModel
@@ -43,7 +42,7 @@ class OutsideModel:
     pipeline: PipelineModel
 
     def __post_init__(self) -> None:
-        if not any(isinstance(stage, ProbabilisticClassificationModel) for stage in _flattened(self.pipeline)):
+        if not any(map(_gives_probabilities, _flattened(self.pipeline))):
             raise UnusableModelError("The pipeline has no classifier that gives probabilities")
 
     @classmethod
@@ -59,7 +58,7 @@ class OutsideModel:
             saved = SAVED_FORMS[form.rpartition(".")[2]].load(folder)
         except (*SPARK_ERRORS, ImportError) as error:
             raise UnusableModelError(f"The model in {path} cannot be loaded: {_reason(error)}") from error
-        return cls(PipelineModel([getattr(saved, "bestModel", saved)]))
+        return cls(PipelineModel([saved]))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Replace the model at ``path``."""
@@ -78,7 +77,8 @@ class OutsideModel:
         """
         chances = vector_to_array(F.col(quoted(self._stages[-1].getProbabilityCol())))
         try:
-            predicted = self._transformed(rows).withColumn("probability", F.get(chances, self._place_of_label_1()))
+            chance = F.get(chances, self._place_of_label_1(rows))
+            predicted = self._transformed(rows.drop(self._raw_label)).withColumn("probability", chance)
             stored, found = checkpoint_measured(
                 project(predicted, *row_key, "probability"), rows="count(*)", valid="count_if(probability <= 1)"
             )
@@ -92,37 +92,43 @@ class OutsideModel:
     def _stages(self) -> list[Transformer]:
         """The stages up to the last classifier. Later ones only put its prediction into words."""
         stages = list(_flattened(self.pipeline))
-        while not isinstance(stages[-1], ProbabilisticClassificationModel):
+        while not _gives_probabilities(stages[-1]):
             stages.pop()
         return stages
 
-    def _label_indexer(self) -> tuple[str, Sequence[str]] | None:
-        """The raw label column and its values in class order, if the pipeline numbers its labels itself."""
+    @property
+    def _raw_label(self) -> str:
+        """The column that held the label in training, before a formula or an indexer made a class of it."""
         label = self._stages[-1].getLabelCol()
-        for stage in self._stages:
-            if isinstance(stage, StringIndexerModel) and label in (outputs := _columns(stage, OUTPUT_PARAMETERS)):
-                return _columns(stage, INPUT_PARAMETERS)[outputs.index(label)], stage.labelsArray[outputs.index(label)]
-        return None
-
-    def _place_of_label_1(self) -> int:
-        _, labels = self._label_indexer() or (None, ("0", "1"))
+        for stage in reversed(self._stages):
+            if isinstance(stage, RFormulaModel) and stage.getLabelCol() == label:
+                label = stage.getFormula().partition("~")[0].strip(" `") or label
+            elif isinstance(stage, StringIndexerModel):
+                sources = dict(zip(_columns(stage, OUTPUT_PARAMETERS), _columns(stage, INPUT_PARAMETERS)))
+                label = sources.get(label, label)
+        return label
+
+    def _place_of_label_1(self, rows: DataFrame) -> int:
+        """A pipeline that numbers its labels itself, usually by frequency, lists them in the schema that it makes."""
+        labelled = self._transformed(derive(rows, **{self._raw_label: "1D"}))
+        described = labelled.schema[self._stages[-1].getLabelCol()].metadata
+        labels = described.get("ml_attr", {}).get("vals", ("0", "1"))
         places = [place for place, label in enumerate(labels) if label.lower().removesuffix(".0") in TRUE_WORDS]
         if len(places) != 1:
             raise UnusableModelError(f"It is not clear which of the model's labels {', '.join(labels)} is 1")
         return places[0]
 
     def _transformed(self, rows: DataFrame) -> DataFrame:
-        """A column of the list that has the name of a stage's output, or of the label, gives way."""
-        label, _ = self._label_indexer() or (self._stages[-1].getLabelCol(), None)
-        rows = rows.drop(label)
+        """A column of the list that has the name of a stage's output gives way."""
+        label = self._raw_label
         for stage in self._stages:
             inputs = [name for name in _columns(stage, INPUT_PARAMETERS) if name != label]
             if absent := [name for name in inputs if name not in rows.columns]:
                 raise MissingColumnError(f"The list lacks the columns {', '.join(absent)}, which the model needs")
             if isinstance(stage, NUMERIC_STAGES):
                 rows = derive(rows, **{name: to_number(quoted(name)) for name in text_columns(rows) if name in inputs})
-            assembled = ("featuresCol",) if isinstance(stage, RFormulaModel) else ()
-            outputs = set(_columns(stage, OUTPUT_PARAMETERS + assembled)).difference(inputs)
+            assembled = ("featuresCol", "labelCol") if isinstance(stage, RFormulaModel) else ()
+            outputs = set(_columns(stage, OUTPUT_PARAMETERS + assembled)).difference(inputs, [label])
             rows = stage.transform(rows.drop(*outputs))
         return rows
 
@@ -131,10 +137,16 @@ def _flattened(stage: Transformer) -> Iterator[Transformer]:
     if isinstance(stage, PipelineModel):
         for inner in stage.stages:
             yield from _flattened(inner)
+    elif isinstance(stage, CrossValidatorModel | TrainValidationSplitModel):
+        yield from _flattened(stage.bestModel)
     else:
         yield stage
 
 
+def _gives_probabilities(stage: Transformer) -> bool:
+    return stage.hasParam("probabilityCol") and stage.hasParam("labelCol")
+
+
 def _columns(stage: Transformer, parameters: Sequence[str]) -> list[str]:
     """The columns that a stage names in these parameters. A list of columns overrules the default of a single one."""
     values = {name: stage.getOrDefault(name) for name in parameters if stage.hasParam(name) and stage.isDefined(name)}

@@ -23,12 +23,11 @@ from pyspark.sql import functions as F
 
 from leadsieve.columns import LABEL, LEAD_ID
 from leadsieve.errors import InputError
-from leadsieve.functions.expressions import call, derive, literal, summarize
+from leadsieve.functions.expressions import call, derive, literal
 from leadsieve.functions.schema import require_columns
 from leadsieve.models.preprocessing import FeatureSet, Fills, category_term, number_term
+from leadsieve.models.rare_categories import telling_categories
 from leadsieve.models.training_set import BALANCED_WEIGHT, TrainingSet
-from leadsieve.operators.long_form import stack_texts
-from leadsieve.operators.ordering import top_per_group
 from leadsieve.operators.splitting import SEED
 from leadsieve.sources import files
 from leadsieve.sources.tables import local_table, read_table, write_table
@@ -45,12 +44,6 @@ LEAF_SIZE = 100
 # Boosting passes over its leads once per tree level, so more leads than this are sampled.
 MAX_LEADS = 200_000
 
-# A feature has codes for so many of its most frequent categories. All others count as the commonest.
-MAX_CODES = 1000
-
-# Rare categories matter if their rates vary this many times as much as by chance, and by so many standard errors more.
-SPREAD_RATIO, SPREAD_ERRORS = 2, 4
-
 # MLlib's default number of bins per input, and its greatest depth.
 BINS = 32
 FULL_DEPTH = 30
@@ -74,7 +67,7 @@ class TreeInputs:
         learned = training.preprocessing
         frequent = learned.categories.where(f"n >= {literal(leaf_size * training.size / sample.size)}")
         indicators = sorted(frequent.select("slot", "value").collect())
-        return cls(learned.features, learned.fills, indicators, _telling_codes(sample, leaf_size))
+        return cls(learned.features, learned.fills, indicators, telling_categories(sample, leaf_size))
 
     @property
     def names(self) -> list[str]:
@@ -228,20 +221,3 @@ def _fit(
     vectors = inputs.apply(sample.rows).select(LEAD_ID, LABEL, BALANCED_WEIGHT, VECTOR)
     estimator.setParams(featuresCol=VECTOR, labelCol=LABEL, minInstancesPerNode=trees.leaf_size, maxBins=inputs.bins)
     return TreeModel(inputs, estimator.fit(sample.lay_out(vectors, per_task)))
-
-
-def _telling_codes(sample: TrainingSet, leaf_size: int) -> dict[str, list[str]]:
-    """The categories to be coded, for the features whose rare ones pass a chi-squared test of equal rates."""
-    names, rate = sample.preprocessing.features.categories, sample.positives / sample.size
-    stacked = stack_texts(sample.rows, names, LABEL).where("value IS NOT NULL")
-    counts = summarize(stacked, "slot", "value", n="count(*)", rate=f"avg({LABEL})")
-    by_feature, codes = {name: [] for name in names}, {}
-    for category in top_per_group(counts, ["slot"], "n DESC, value", MAX_CODES, "place").collect():
-        by_feature[names[category.slot]].append(category)
-    for name, categories in by_feature.items():
-        rare = [category for category in categories if category.n < leaf_size]
-        spread = math.fsum(own.n * (own.rate - rate) ** 2 for own in rare) / (rate * (1 - rate))
-        needed = max(SPREAD_RATIO * len(rare), len(rare) + SPREAD_ERRORS * math.sqrt(2 * len(rare)))
-        if sum(own.n for own in rare) >= 2 * leaf_size and spread > needed:
-            codes[name] = sorted(category.value for category in categories if category.place > 1)
-    return codes

@@ -104,13 +104,17 @@ def with_standing(leads: DataFrame, counts: DataFrame, shortlisted: DataFrame) -
 
 def lead_detail(ranked: DataFrame, rank: int, shown: Sequence[str] = DETAIL) -> DataFrame:
     """(field, value) for every filled field among ``shown`` of the lead with that rank."""
-    lead = with_display_name(ranked.where(F.col("rank") == rank))
+    return filled_fields(with_display_name(ranked.where(F.col("rank") == rank)), shown)
+
+
+def filled_fields(leads: DataFrame, shown: Sequence[str], *kept: str) -> DataFrame:
+    """The ``kept`` columns and (field, value) for every filled field among ``shown`` of each lead."""
     values = {
         name: quoted(name) if kind == "string" else short_decimals(quoted(name), DETAIL_DECIMALS)
-        for name, kind in project(lead, *present(lead, shown)).dtypes
+        for name, kind in project(leads, *present(leads, shown)).dtypes
     }
     fields = (record(field=literal(name), value=value) for name, value in values.items())
-    return lead.selectExpr(one_row_each(fields)).where("value IS NOT NULL")
+    return leads.selectExpr(*kept, one_row_each(fields)).where("value IS NOT NULL")
 
 
 def call_lists(scorecard: DataFrame, size: int = LIST_SIZE) -> DataFrame:

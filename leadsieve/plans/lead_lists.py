@@ -120,6 +120,12 @@ def look_up_scored_leads(
     return project(found, *MATCH_KEY, ROW_ID, *views.LOOKED_UP)
 
 
+def open_scored_leads(spark: SparkSession, list_path: str, requests: Sequence[str]) -> DataFrame:
+    """Show every lead that ``look_up_scored_leads`` finds as a list of its filled fields and their values."""
+    found = look_up_scored_leads(spark, list_path, requests, full_record=True)
+    return views.filled_fields(found, found.columns[len(MATCH_KEY) :], *MATCH_KEY)
+
+
 def review_ranked_list(
     spark: SparkSession,
     list_path: str,

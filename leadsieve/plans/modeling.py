@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from leadsieve.columns import CONTEXT_FEATURES, CONVERTED, FEATURES, LABEL, LEAD_ID, SCORECARD
 from leadsieve.functions.expressions import derive, literal, project
 from leadsieve.functions.schema import numeric_columns, require_columns, text_columns
-from leadsieve.models import selection, shapley
+from leadsieve.models import rare_categories, selection, shapley
 from leadsieve.models.logistic import Logistic
 from leadsieve.models.preprocessing import FeatureSet, Preprocessing, category_counts, preprocessing_statistics
 from leadsieve.models.selection import BENCHMARKS, BOOSTED, LEAD_TABLE_CANDIDATES, Classifiers
 from leadsieve.models.training_set import TrainingSet
-from leadsieve.models.trees import Boosting, Forest
+from leadsieve.models.trees import LEAF_SIZE, Boosting, Forest
 from leadsieve.operators import evaluation, scorecards
 from leadsieve.operators.cleaning import union_all
 from leadsieve.operators.distributions import median
@@ -200,6 +200,12 @@ def owner_feature_ablation(
     return outputs.report("model_comparison_combined", union_all(reports))
 
 
+def rare_category_effects(spark: SparkSession, data_dir: str, rare_below: int = LEAF_SIZE) -> DataFrame:
+    """Test whether owners, or other categories with few training leads each, convert more unevenly than by chance."""
+    training, _ = _holdout(spark, data_dir)
+    return rare_categories.rare_category_effects(training, rare_below)
+
+
 def cross_validate_models(
     spark: SparkSession,
     data_dir: str,

@@ -55,6 +55,12 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """Hadoop's handles for the file system of a path, and for the path."""
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into the shared folder, so that reading it again survives lost executors."""
     shared_folder(frame.sparkSession)
@@ -77,11 +83,13 @@ def spill(frame: DataFrame) -> DataFrame:
     """Like :func:`checkpoint`, but through a Parquet table.
 
     Loops use this. A checkpoint inherits the size estimate of its plan, which every further join would
-    multiply; a written table starts again from its true size.
+    multiply; a written table starts again from its true size. It is removed when the application ends.
     """
     spark = frame.sparkSession
     path = scratch_folder(spark, "step")
     frame.write.parquet(path)
+    system, location = locate(spark, path)
+    system.deleteOnExit(location)
     return spark.read.schema(frame.schema).parquet(path)
 
 

@@ -9,19 +9,14 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from leadsieve.errors import InputError, MissingInputError
-from leadsieve.runtime import scratch_folder
+from leadsieve.runtime import locate, scratch_folder
 
 # Lists the files of an output that have names of their own.
 NAMED_FILES = "_files.json"
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
-
-
 def _matches(spark: SparkSession, path: str, pattern: str) -> Any:
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.listStatus(location, getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern))
 
 
@@ -30,10 +25,15 @@ def _count(spark: SparkSession, path: str, pattern: str) -> int:
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    system, location = locate(spark, path)
+    return system.isDirectory(location)
+
+
 def require(spark: SparkSession, path: str) -> str:
     """Return ``path`` if it exists."""
     if not exists(spark, path):
@@ -43,13 +43,13 @@ def require(spark: SparkSession, path: str) -> str:
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The full URI of a path, with the scheme of its file system."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.makeQualified(location).toString()
 
 
 def make_folder(spark: SparkSession, path: str) -> str:
     """Create a folder, or accept an empty one, and return its full URI."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     if system.exists(location) and _count(spark, path, "*"):
         raise InputError(f"{path} is not empty")
     system.mkdirs(location)
@@ -63,7 +63,7 @@ def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
     try:
         yield folder
     finally:
-        system, location = _locate(spark, folder)
+        system, location = locate(spark, folder)
         system.delete(location, True)
 
 
@@ -98,16 +98,16 @@ def name_partitions(spark: SparkSession, folder: str, names: Mapping[str, str])
     """Turn each partition folder that Spark has just written, with its one part, into a file of the given name."""
     write_marker(spark, f"{folder}/{NAMED_FILES}", [*names, *names.values()])
     for partition, name in names.items():
-        system, location = _locate(spark, f"{folder}/{partition}")
+        system, location = locate(spark, f"{folder}/{partition}")
         (part,) = _matches(spark, f"{folder}/{partition}", "part-*")
-        if not system.rename(part.getPath(), _locate(spark, f"{folder}/{name}")[1]):
+        if not system.rename(part.getPath(), locate(spark, f"{folder}/{name}")[1]):
             raise OSError(f"{folder}/{name} cannot be created")
         system.delete(location, True)
 
 
 def size(spark: SparkSession, path: str) -> int:
     """The bytes of all files at or below ``path``."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.getContentSummary(location).getLength()
 
 
@@ -121,17 +121,17 @@ def visible_copies(spark: SparkSession, folder: str, pattern: str, prefix: str)
 
     Spark's readers pass over such names even when they are given them. None if there is no such file.
     """
-    system, matches = _locate(spark, folder)[0], _matches(spark, folder, f"_{pattern}")
+    system, matches = locate(spark, folder)[0], _matches(spark, folder, f"_{pattern}")
     hidden, copies = [match.getPath() for match in matches if match.isFile()], scratch_folder(spark, "visible")
     for source in hidden:
-        target = _locate(spark, f"{copies}/{prefix}{source.getName()}")
+        target = locate(spark, f"{copies}/{prefix}{source.getName()}")
         getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").copy(system, source, *target, False, system.getConf())
     return copies if hidden else None
 
 
 def read_marker(spark: SparkSession, path: str) -> Any:
     """The content of a JSON marker, or None if there is none."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     if not system.exists(location):
         return None
     stream = system.open(location)
@@ -143,8 +143,8 @@ def read_marker(spark: SparkSession, path: str) -> Any:
 
 def write_marker(spark: SparkSession, path: str, content: Any) -> None:
     """Create a JSON marker that appears whole or not at all. An existing marker is never replaced."""
-    system, location = _locate(spark, path)
-    _, draft = _locate(spark, f"{path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}")
+    system, location = locate(spark, path)
+    _, draft = locate(spark, f"{path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}")
     stream = system.create(draft)
     try:
         stream.write(json.dumps(content).encode())

@@ -24,6 +24,9 @@ CSV_FILES = "*.[cC][sS][vV]"
 # Spark's defaults would escape with a backslash and strip padding.
 DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
+# Far above Spark's default, so that a file that is no table at all, such as a line of JSON, does not fail the scan.
+MAX_FIELDS = 1 << 22
+
 
 def scan_records(spark: SparkSession, paths: Sequence[str], single_line: bool = False, **options: str) -> DataFrame:
     """(file_name, split, at, line) per record, headers included. ``at`` counts up within a split of a file.
@@ -37,8 +40,9 @@ def scan_records(spark: SparkSession, paths: Sequence[str], single_line: bool =
         # The reader hands over the text of each record that does not fit its schema, and none fits this one.
         never = uuid.uuid4().hex
         unfit = {"dateFormat": f"'{never}'", "nullValue": never, "enableDateTimeParsingFallback": False}
-        reader = reader.options(multiLine=True, columnNameOfCorruptRecord="text", **DIALECT, **unfit)
-        scanned = reader.csv(list(paths), "never date, text string").where("coalesce(string(never), text) != ''")
+        reader = reader.options(multiLine=True, maxColumns=MAX_FIELDS, columnNameOfCorruptRecord="text", **DIALECT)
+        parsed = reader.options(**unfit).csv(list(paths), "never date, text string")
+        scanned = parsed.where("coalesce(string(never), text) != ''")
         line = f"explode(IF({swallows_lines('text')}, array_remove(split(text, r'{LINE_BREAK}'), ''), array(text)))"
     name = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
     records = project(scanned, file_name=name, split="_metadata.file_block_start", line=line)
@@ -63,8 +67,8 @@ def read_records(spark: SparkSession, path: str, single_line: bool = False) -> D
     """The :func:`numbered` records of a CSV file or of those in a folder. Line 0, which is null, lists every file."""
     prefix = uuid.uuid4().hex
     paths = list(filter(None, [files.require(spark, path), files.visible_copies(spark, path, CSV_FILES, prefix)]))
-    scanned = scan_records(spark, paths, single_line, pathGlobFilter=CSV_FILES)
-    listing = [(unquote(path.rpartition("/")[2]), 0, None) for path in scanned.inputFiles()]
+    scanned = scan_records(spark, paths, single_line, pathGlobFilter=CSV_FILES if files.is_folder(spark, path) else "*")
+    listing = [(unquote(uri.rpartition("/")[2]), 0, None) for uri in scanned.inputFiles()]
     listed = numbered(scanned).union(local_table(spark, listing, "file_name string, line_no bigint, line string"))
     return derive(listed, file_name=f"replace(file_name, '{prefix}', '')")
 

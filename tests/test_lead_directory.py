@@ -5,7 +5,7 @@ from leadsieve.errors import MissingInputError
 from leadsieve.functions.expressions import project
 from leadsieve.operators import lead_directory, scorecards
 from leadsieve.operators.lead_directory import LeadDirectory
-from leadsieve.plans.lead_lists import index_ranked_list, look_up_scored_leads
+from leadsieve.plans.lead_lists import index_ranked_list, look_up_scored_leads, open_scored_leads
 from leadsieve.plans.uploads import score_upload_bundle
 from leadsieve.sources.tables import local_table
 from tests.support import final_plan, rows_of, run_sql, session_options
@@ -51,6 +51,12 @@ def test_the_full_record_comes_back_as_it_was_stored(spark, folder):
         look_up_scored_leads(spark, str(folder / "nothing"), ["A1"])
 
 
+def test_a_lead_is_opened_by_its_id_as_fields_and_values(spark, folder):
+    fields = {row[1:3]: row.value for row in open_scored_leads(spark, str(folder / "directory"), ["B2", "?"]).collect()}
+    assert [fields[match, name] for match in (1, 2) for name in ("rank", "task_count")] == ["3", "5", "4", "3"]
+    assert fields[1, "xai_summary"].startswith("This lead is ranked") and (1, "input_Request") not in fields
+
+
 def test_a_request_is_pushed_into_sorted_tables_with_bloom_filters(spark, tmp_path, monkeypatch):
     scans, narrowed = [], lead_directory._with_any
     monkeypatch.setattr(lead_directory, "_with_any", lambda *given: scans.append(narrowed(*given)) or scans[-1])

@@ -1,6 +1,9 @@
 """The jobs that compare classifiers. They are given small ensembles; how well trees learn is tested elsewhere."""
 
+import shutil
+
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from leadsieve.columns import CONTEXT_FEATURES, DAY_COUNTS, REASONS, TASK_COUNTS
@@ -86,6 +89,22 @@ def test_ablation_differs_only_in_the_owner(spark, medium_dir, tmp_path):
         assert {term.term for term in best.terms} == set(coefficients.index)
 
 
+@pytest.mark.parametrize("gifted_share", [0, 0.5], ids=["random owners", "planted effect"])
+def test_the_ablation_shows_trees_an_owner_effect_only_where_there_is_one(spark, medium_dir, tmp_path, gifted_share):
+    # The owners are made up for the test. None has enough leads for a leaf, and the gifted ones convert most of theirs.
+    is_won = f"hash(id) % 300 < 300 * {gifted_share} AND hash(id || '!') % 10 < 7"
+    changes = f"'owner ' || hash(id) % 300 AS owner_id, IF({is_won}, 'true', is_converted) AS is_converted"
+    pq.write_table(run_sql(f"SELECT * REPLACE ({changes}) FROM crm_leads", medium_dir), tmp_path / "crm_leads.parquet")
+    for table in ("crm_tasks.parquet", "crm_users.parquet"):
+        shutil.copyfile(f"{medium_dir}/{table}", tmp_path / table)
+    models = {"logistic": Logistic(), "forest": Forest(trees=40), "boosted": Boosting(trees=12, learning_rate=0.2)}
+    report = modeling.owner_feature_ablation(spark, str(tmp_path), classifiers=models).toPandas()
+    areas = report.pivot(index="model", columns="dataset", values="roc_auc")
+    gains = areas["with_owner"] - areas["no_owner"]
+    assert gains.min() > 0.08 if gifted_share else gains.max() < 0.005
+    assert (areas >= areas.loc["logistic"] - 0.07).all(axis=None)
+
+
 def test_cross_validation_agrees_with_exact_fits_per_fold(spark, medium_dir):
     found = modeling.cross_validate_models(spark, medium_dir, classifiers={"only": Logistic(balanced=False)}).first()
     rows, areas = with_split("lead_contact_features", medium_dir).fillna("missing"), []

@@ -1,7 +1,9 @@
 import pytest
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import DecisionTreeClassifier, LinearSVC, LogisticRegression
+from pyspark.ml.classification import DecisionTreeClassifier, LinearSVC, LogisticRegression, NaiveBayes
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, RFormula, StringIndexer, VectorAssembler
+from pyspark.ml.tuning import TrainValidationSplit
 
 from leadsieve.errors import MissingColumnError, MissingInputError, UnusableModelError
 from leadsieve.functions.expressions import derive
@@ -55,17 +57,29 @@ def test_a_saved_pipeline_supplies_the_probability_and_changes_nothing_else(spar
     assert rows_of(scored.drop("model_probability")) == rows_of(by_rules.drop("model_probability"))
 
 
-def test_a_formula_and_a_tree_predict_the_same_after_being_saved_here(spark, history, tmp_path):
-    stages = [RFormula(formula="label ~ status + budget"), DecisionTreeClassifier(maxDepth=2)]
-    pipeline = Pipeline(stages=stages).fit(history)
+@pytest.mark.parametrize(("label", "class_of_1"), [("label", 1), ("won", 0)])
+def test_a_formula_and_a_tree_predict_the_same_after_being_saved_here(spark, history, tmp_path, label, class_of_1):
+    formula = RFormula(formula=f"{label} ~ status + budget", labelCol="outcome")
+    pipeline = Pipeline(stages=[formula, DecisionTreeClassifier(maxDepth=2, labelCol="outcome")]).fit(history)
     for _ in range(2):
         OutsideModel(pipeline).save(spark, str(tmp_path))
-    expected = sorted((row.lead_id, row.probability[1]) for row in pipeline.transform(history).collect())
+    expected = sorted((row.lead_id, row.probability[class_of_1]) for row in pipeline.transform(history).collect())
     assert rows_of(load_model(spark, str(tmp_path)).predict(history), "lead_id", "probability") == expected
     with pytest.raises(UnusableModelError, match="budget"):
         OutsideModel(pipeline).predict(history.drop("budget"))
 
 
+def test_the_winner_of_a_saved_search_is_used(spark, history, tmp_path):
+    bayes = NaiveBayes(modelType="gaussian")
+    pipeline = Pipeline(stages=[VectorAssembler(inputCols=["budget"], outputCol="features"), bayes])
+    search = TrainValidationSplit(
+        estimator=pipeline, estimatorParamMaps=[{bayes.smoothing: 1.0}], evaluator=BinaryClassificationEvaluator()
+    ).fit(history)
+    search.save(str(tmp_path / "search"))
+    expected = sorted((row.lead_id, row.probability[1]) for row in search.transform(history).collect())
+    assert rows_of(load_model(spark, str(tmp_path / "search")).predict(history), "lead_id", "probability") == expected
+
+
 def test_a_model_must_score_every_row(history):
     strange = derive(history, status="IF(budget = 7, 'Lost', status)")
     with pytest.raises(UnusableModelError, match="Unseen label: Lost"):

@@ -117,3 +117,13 @@ def test_files_whose_names_start_with_an_underscore_are_previewed_or_listed(spar
         ("_more_leads.csv", 2, 3, 3, "Note", None),
     ]
     assert read_report(tmp_path / "out/skipped_files") == [{"file_name": "_no_leads.csv", "state": "unreadable"}]
+
+
+def test_files_that_are_no_tables_are_listed_and_fail_nothing(spark, tmp_path):
+    # The contents are made up for the test.
+    (tmp_path / "wide.csv").write_text("a\n" + "1," * 50_000)
+    (tmp_path / "binary.csv").write_bytes(bytes(range(256)) * 50)
+    (tmp_path / "leads.csv").write_bytes(b"id,name\r1,Ana\r2,Ben\r")
+    assert rows_of(uploads.upload_intake_summary(spark, str(tmp_path)), "file_name", "state", "row_count") == [
+        ("binary.csv", "unreadable", None), ("leads.csv", "usable", 2), ("wide.csv", "unreadable", None),
+    ]
