@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from leadsieve.functions.expressions import derive, project
-from leadsieve.llm.html_roles import COMMENTS_HEADING, LITERAL_TEXT, Role, role_of
+from leadsieve.llm.html_roles import COMMENTS_HEADING, Role, is_anchor_of, role_of
 from leadsieve.llm.html_tree import BLOCKS, HEADINGS, Page
 from leadsieve.llm.tasks import Columns, map_slices
 from leadsieve.llm.text import strings
@@ -25,6 +25,10 @@ from leadsieve.llm.text import strings
 PARAGRAPHS = HEADINGS | {"p", "pre", "blockquote", "li", "dd", "dt", "figcaption", "caption", "address"}
 PARTS_OF_TEXT = PARAGRAPHS | {"ul", "ol", "dl", "figure", "table", "thead", "tbody", "tfoot", "tr"}
 
+# On and within these, names are anchors, highlighting or emphasis. On the parts of a data table, they name columns.
+LITERAL_TEXT = HEADINGS | {"code", "em", "kbd", "pre", "samp"}
+TABLE_PARTS = {"thead", "tbody", "tfoot", "tr", "td", "th"}
+
 # The shares of a paragraph's points that go to its container and the ancestors above that.
 ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 FULL_PARAGRAPH_CHARS = 25
@@ -34,15 +38,17 @@ TYPICAL_PARAGRAPH_POINTS = 3.75
 # of its own with a paragraph's worth of text below it.
 NAME_POINTS, HEADLINE_POINTS = 25, 15
 
-# What a doubtful name costs a box, and a section or a box with a heading. In the choice of the best container,
-# paragraphs under such a name count only for a share.
-DOUBT_POINTS, SECTION_DOUBT_POINTS, DOUBTED_SHARE = 3, 0.5, 0.25
+# What a doubtful name costs, or half of that for a section or a box with a heading, and what a suspect one costs a
+# section that is not named after its heading. Towards the best container, their paragraphs count only for a share.
+DOUBT_POINTS, SUSPICION_POINTS, DOUBTED_SHARE = 3, 10, 0.25
+DOUBTED = (Role.DOUBTFUL, Role.SUSPECT)
 
 # A sibling must score this share of the best score, and this many points.
 SIBLING_SHARE, SIBLING_POINTS = 0.2, 10
 MENU_LINK_DENSITY = 0.5
 
-# The share of a page's text above which a badly named element is a wrapper, if it holds a headline or a good name.
+# The share of a page's text above which a badly named element is a wrapper: if it is an article or holds a
+# headline, and if it holds a good name.
 HEADLINED_WRAPPER, NAMED_WRAPPER = 0.5, 0.9
 
 
@@ -81,8 +87,7 @@ class _ScoredPage:
     def __init__(self, page: Page):
         self.blocks, self.elements = page.blocks, page.elements
         self.tags = [element.tag for element in self.elements]
-        literal = self._passed_down(tag in LITERAL_TEXT for tag in self.tags)
-        self.roles = [role_of(own.tag, own.attributes, inside) for own, inside in zip(self.elements, literal)]
+        self.roles = [role_of(own.tag, own.attributes, named) for own, named in zip(self.elements, self._names_count())]
         self.in_link = self._passed_down(own.tag == "a" and "href" in own.attributes.lower() for own in self.elements)
         self.dropped = self._outweighed(self._furniture())
         self.chars, self.link_chars = self._text_sizes(self.dropped)
@@ -108,7 +113,7 @@ class _ScoredPage:
         for holder, text in self._paragraphs(self.dropped):
             earned[holder] += _points(text)
             blocks[holder] += 1
-        own, prose, doubted = Counter(), Counter(), self._passed_down(role is Role.DOUBTFUL for role in self.roles)
+        own, prose, doubted = Counter(), Counter(), self._passed_down(role in DOUBTED for role in self.roles)
         for holder, points in earned.items():
             above = self.containers[self.elements[holder].parent]
             is_plain_line = self.tags[holder] == "div" and blocks[holder] == 1 and self.roles[holder] is Role.PLAIN
@@ -149,7 +154,7 @@ class _ScoredPage:
         An ``<article>`` says where it ends, so only another one can continue it.
         """
         own, other = self.elements[sibling], self.elements[best]
-        share = DOUBTED_SHARE if self.roles[sibling] is Role.DOUBTFUL and own.tag != "section" else 1
+        share = DOUBTED_SHARE if self.roles[sibling] in DOUBTED else 1
         scores_well = share * self.prose[sibling] * (1 - self._links(sibling)) >= needed
         if other.tag in ("article", "main"):
             return scores_well and own.tag == other.tag
@@ -166,6 +171,18 @@ class _ScoredPage:
         is_box = tag in BLOCKS and tag not in PARAGRAPHS and tag not in ("tr", "td", "th", "header")
         return is_box and self._links(position) > MENU_LINK_DENSITY
 
+    def _names_count(self) -> list[bool]:
+        """Not in literal text, nor on the parts of a table that has column heads and no table inside it."""
+        literal, in_data = self._passed_down(tag in LITERAL_TEXT for tag in self.tags), [False] * len(self.tags)
+        if "th" in self.tags:
+            heads, tables = (self._summed_up(tag == kind for tag in self.tags) for kind in ("th", "table"))
+            is_data = (tag == "table" and heads[at] > 0 and tables[at] == 1 for at, tag in enumerate(self.tags))
+            in_data = self._passed_down(is_data)
+        return [
+            not (in_data[at] if tag in TABLE_PARTS else literal[at] and (tag in LITERAL_TEXT or tag not in BLOCKS))
+            for at, tag in enumerate(self.tags)
+        ]
+
     def _furniture(self) -> list[bool]:
         """Names mislead: a form or a ``has-sidebar`` may wrap the page, and an article's header holds its headline."""
         certain = self._passed_down(role is Role.FURNITURE for role in self.roles)
@@ -174,8 +191,10 @@ class _ScoredPage:
         named = self._summed_up(role in (Role.ARTICLE, Role.CONTENT) for role in self.roles)
 
         def wraps_page(at: int) -> bool:
-            is_named = (named[at] or self.tags[at] == "article") and self.roles[at] is not Role.DISCUSSION
-            return plain[at] > plain[0] * (HEADLINED_WRAPPER if headlines[at] else NAMED_WRAPPER if is_named else 1)
+            may_be_text = self.roles[at] is not Role.DISCUSSION
+            if headlines[at] or self.tags[at] == "article" and may_be_text:
+                return plain[at] > plain[0] * HEADLINED_WRAPPER
+            return named[at] > 0 and may_be_text and plain[at] > plain[0] * NAMED_WRAPPER
 
         for position in self._under_comment_headings(certain, plain):
             self.roles[position] = Role.DISCUSSION
@@ -211,20 +230,29 @@ class _ScoredPage:
 
     def _outweighed(self, dropped: list[bool]) -> list[bool]:
         """Drop too the elements whose prose, discounted by its links, does not make up for their doubtful name."""
-        if Role.DOUBTFUL not in self.roles:
+        if not any(role in self.roles for role in DOUBTED):
             return dropped
-        own = [0.0] * len(self.tags)
+        own, direct, anchored = [0.0] * len(self.tags), Counter(), set()
         for holder, text in self._paragraphs(dropped):
-            own[holder] += _points(text) * (self.tags[holder] not in HEADINGS)
+            parent = self.elements[holder].parent
+            if self.tags[holder] not in HEADINGS:
+                own[holder] += _points(text)
+                direct[parent] += _points(text) * (self.tags[holder] == "p")
+            elif is_anchor_of(self.elements[parent].attributes, text):
+                anchored.add(parent)
         points, headings = self._summed_up(own), self._summed_up(tag in HEADINGS for tag in self.tags)
         chars, link_chars = self._text_sizes(dropped)
 
         def falls_short(at: int) -> bool:
-            cost = SECTION_DOUBT_POINTS if headings[at] or self.tags[at] == "section" else DOUBT_POINTS
-            return points[at] * (chars[at] - link_chars[at]) < cost * chars[at]
+            """A suspect section has only its own paragraphs, since boxes within it are comments or teasers."""
+            if self.roles[at] is Role.SUSPECT:
+                earned, cost = direct[at], DOUBT_POINTS if at in anchored else SUSPICION_POINTS
+            else:
+                earned, cost = points[at], DOUBT_POINTS / (2 if headings[at] or self.tags[at] == "section" else 1)
+            return earned * (chars[at] - link_chars[at]) < cost * chars[at]
 
-        doubtful = (role is Role.DOUBTFUL and falls_short(at) for at, role in enumerate(self.roles))
-        return self._passed_down(map(max, dropped, doubtful))
+        outweighed = self._passed_down(role in DOUBTED and falls_short(at) for at, role in enumerate(self.roles))
+        return list(map(max, dropped, outweighed))
 
     def _paragraphs(self, dropped: list[bool], tags: frozenset[str] | None = None) -> Iterator[tuple[int, str]]:
         """What is left of each block of text, or of those in the given tags, with the element that holds it."""

@@ -6,7 +6,8 @@ from functools import lru_cache
 
 from leadsieve.llm.html_tree import BLOCKS, HEADINGS
 
-LITERAL_TEXT = HEADINGS | {"code", "kbd", "pre", "samp"}
+# Elements whose id is as a rule an anchor, made from the words of their text.
+ANCHORED_TAGS = frozenset("article blockquote dd dt figure li p section table".split())
 
 # Tags, ARIA roles and words in classes or ids that mark what surrounds an article, and what holds one.
 FURNITURE_TAGS = frozenset(
@@ -26,7 +27,9 @@ HEADER_WORDS = frozenset(("head", "header"))
 ARTICLE_WORDS = frozenset(("article", "entry", "post", "story"))
 CONTENT_WORDS = frozenset(("body", "content", "main", "text"))
 
-# Those of the words above that may just as well name the subject of a text, as in "side-effects".
+LISTED_WORDS = FURNITURE_WORDS | DISCUSSION_WORDS
+
+# Those of the listed words that may just as well name the subject of a text, as in "side-effects".
 SUBJECT_WORDS = frozenset(
     """advertising alert banner consent cookie cookies copyright discussion foot login menu modal navigation notice
     recommended related responses share sharing side social sponsor""".split()
@@ -59,30 +62,39 @@ GENERATED_NAME = re.compile(r"(?<![a-zA-Z0-9])[a-zA-Z]*+[0-9]++[a-zA-Z][a-zA-Z0-
 
 
 class Role(Enum):
-    """Only ``FURNITURE`` is certain. The others rest on names, which a page's structure may overrule."""
+    """Only ``FURNITURE`` is certain. The others rest on names, which a page's structure may overrule.
+
+    ``DOUBTFUL`` is a name such as "side-effects", and ``SUSPECT`` a section that is simply called "social".
+    """
 
     PLAIN = auto()
     ARTICLE = auto()
     CONTENT = auto()
     HEADER = auto()
     DOUBTFUL = auto()
+    SUSPECT = auto()
     DISCUSSION = auto()
     LIKELY_FURNITURE = auto()
     FURNITURE = auto()
 
 
 @lru_cache(maxsize=1024)
-def role_of(tag: str, attributes: str, in_literal_text: bool = False) -> Role:
-    """Names say nothing on a heading or on code, or inside one, where they are anchors and highlighting."""
-    values = {name.lower(): "".join(value) for name, *value in ATTRIBUTE.findall(attributes)}
+def role_of(tag: str, attributes: str, names_count: bool = True) -> Role:
+    values = _values(attributes)
     aria = values.get("role", "").lower()
     hidden = "hidden" in values or values.get("aria-hidden") == "true" or HIDING_STYLE.search(values.get("style", ""))
     if hidden or tag in FURNITURE_TAGS or aria in FURNITURE_ROLES:
         return Role.FURNITURE
-    names = [] if tag in LITERAL_TEXT or in_literal_text and tag not in BLOCKS else _names(values)
-    words = set().union(*names)
-    if damning := set().union(*(name for name in names if _is_outspoken(name, tag))):
-        return Role.DISCUSSION if damning & DISCUSSION_WORDS else Role.LIKELY_FURNITURE
+    classes, ids = (_names(values, *kinds) if names_count else [] for kinds in (("class", "itemprop"), ("id",)))
+    is_section = tag == "section" or {"section"} in classes
+    if is_section or tag in ANCHORED_TAGS:
+        ids = [name for name in ids if not _own_words(name) or name & DISCUSSION_WORDS - SUBJECT_WORDS]
+    words = set().union(*classes, *ids)
+    if outspoken := LISTED_WORDS & set().union(*(name for name in classes + ids if not _may_be_subject(name))):
+        if outspoken & DISCUSSION_WORDS:
+            return Role.SUSPECT if is_section and outspoken in ids and outspoken <= SUBJECT_WORDS else Role.DISCUSSION
+        is_one_word = is_section and len(outspoken) == 1 and (outspoken in ids or outspoken <= SUBJECT_WORDS)
+        return Role.SUSPECT if is_one_word else Role.LIKELY_FURNITURE
     if tag == "form":
         return Role.LIKELY_FURNITURE
     if tag in BLOCKS and tag not in ("article", "main", "header") and words & SUBJECT_WORDS:
@@ -93,15 +105,26 @@ def role_of(tag: str, attributes: str, in_literal_text: bool = False) -> Role:
     return Role.PLAIN
 
 
-def _names(values: dict[str, str]) -> list[set[str]]:
-    """The words of each class, id and item property."""
-    names = GENERATED_NAME.sub("", " ".join(values.get(name, "") for name in ("class", "id", "itemprop"))).split()
+def is_anchor_of(attributes: str, heading: str) -> bool:
+    """Whether an element's id has just the words of a heading."""
+    return _names(_values(attributes), "id") == [set(NAME_WORD.findall(heading.lower()))]
+
+
+def _values(attributes: str) -> dict[str, str]:
+    return {name.lower(): "".join(value) for name, *value in ATTRIBUTE.findall(attributes)}
+
+
+def _names(values: dict[str, str], *kinds: str) -> list[set[str]]:
+    """The words of each name in the given attributes."""
+    names = GENERATED_NAME.sub("", " ".join(values.get(kind, "") for kind in kinds)).split()
     worded = ([word.lower() for word in NAME_WORD.findall(name)] for name in names)
     return [set(words) for words in worded if words and words[0] not in REMARK_WORDS]
 
 
-def _is_outspoken(name: set[str], tag: str) -> bool:
-    """Whether a name marks furniture or a discussion, and cannot be read as the subject of a part of the article."""
-    listed = name & FURNITURE_WORDS | name & DISCUSSION_WORDS
-    may_be_subject = len(listed) == 1 and listed <= SUBJECT_WORDS and (tag == "section" or name - listed - LAYOUT_WORDS)
-    return bool(listed) and not may_be_subject
+def _own_words(name: set[str]) -> set[str]:
+    return name - LISTED_WORDS - LAYOUT_WORDS
+
+
+def _may_be_subject(name: set[str]) -> bool:
+    listed = name & LISTED_WORDS
+    return len(listed) == 1 and listed <= SUBJECT_WORDS and bool(_own_words(name))

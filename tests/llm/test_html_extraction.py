@@ -42,6 +42,9 @@ LINKS = "<ul>" + "<li><a href='/x'>Another story, with a long headline, that you
         f"<article>{STORY}<section><h2>3 Comments</h2><div><p>{OTHER}</div></section></article>",
         f"<article>{STORY}<div><h3>Leave a reply</h3></div><div><p>{OTHER}</div><p>{OTHER}</article>",
         f"<article>{STORY}<section id=related><h2>More</h2>{LINKS}</section><div class=share-it>Share</div></article>",
+        f"<article>{STORY}<section class=related><div><p>{OTHER}</div></section><section class=notice><p>{FIRST}",
+        f"<main><div>{STORY}</div><section class=responses><h2>Your views</h2><p>{OTHER}</section></main>",
+        f"<p>News of the valley, and of the hills</p><article class='post sponsored'>{STORY}</article>",
         f"<div class=cookie-law><p>{OTHER}</div><div>{STORY}</div>",
         f"<title>a<p>b</title><SCRIPT>x = '</p><p>no, no'</SCRIPT ><style>p{{}}</style><!-- <p>no -->{STORY}<script>y",
         f"<p title='a > b' data-x=\"<p>\"><b>{FIRST}<br><p>{SECOND}</i></div><a href='unfinished",
@@ -63,6 +66,11 @@ def test_nothing_of_the_article_is_lost():
         (f"<section id=side-effects><p>{FIRST}</section><section id=related-work><p>{SECOND}</section>", BOTH),
         (f"<section id=discussion><h2>Discussion</h2>{STORY}</section>", f"Discussion\n{BOTH}"),
         (f"<div class=social-history>{STORY}</div>", BOTH),
+        (f"<section class=social>{STORY * 2}</section>", f"{BOTH}\n{BOTH}"),
+        (f"<div class=section id=widgets><h2>Widgets</h2><p>{SECOND}</div>", f"Widgets\n{SECOND}"),
+        ("<section id=head-injuries><p id=ad-hoc>None, <em class=side>so far</em>.</section>", "None, so far."),
+        ("<table><tr class=header><th>Mill<tr><td class=comment>wet<td class=share>5%</table>", "Mill\nwet\n5%"),
+        ("<header><h2>Later</h2></header><div class=share-it>Share</div>", "Later"),
         ("<h2 id=social-history>Then</h2><h2><span id=Ads>Ads</span></h2>", "Then\nAds"),
         ("<h2>Comments</h2><pre><code>x <span class=hljs-comment># one</span></code></pre>", "Comments\nx # one"),
         ("<h2>2 comments</h2><p>First!<h2>Aftermath</h2><p>All dried.", "Aftermath\nAll dried."),
