@@ -39,7 +39,8 @@ def closed_field_count(line: str) -> str:
 
 def fault(line: str, width: int) -> str:
     """Why a record cannot be read under a header of ``width`` fields, or null. A short record can."""
-    fits = rf"{line} RLIKE r'\A{FIELD}(?:,{FIELD}){{0,{width - 1}}}+\z'"
+    commas = f"octet_length({line}) - octet_length(replace({line}, ','))"
+    fits = rf"IF({_has_quote(line)}, {line} RLIKE r'\A{FIELD}(?:,{FIELD}){{0,{width - 1}}}+\z', {commas} < {width})"
     return f"CASE WHEN {fits} THEN NULL WHEN {leaves_quote_open(line)} THEN '{OPEN_QUOTE}' ELSE '{EXTRA_FIELDS}' END"
 
 

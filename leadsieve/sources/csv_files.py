@@ -45,18 +45,12 @@ def read_text_columns(
     usable = all(header) and len({name.lower() for name in (*header, FILE_ORDER)}) == len(header) + 1
     names = header if usable else [f"_c{position}" for position in range(len(header))]
     schema = StructType([StructField(name, StringType()) for name in names])
-    scanned, verdict = scan_records(spark, [path], single_line), fault("line", len(header))
     if rejects_path:
-        records = _below_header(derive(numbered(scanned), verdict=verdict), header)
+        records = _below_header(_judged(spark, path, len(header), single_line), header)
         rejects = records.where("verdict IS NOT NULL").select("file_name", "line_no", "verdict", "line")
         write_csv(rejects, files.require_apart(spark, rejects_path, path))
         return _parsed(records.where("verdict IS NULL"), schema)
-    if malformed := scanned.where(f"{verdict} IS NOT NULL").count():
-        first = derive(numbered(scanned), verdict=verdict).dropna().orderBy("file_name", "line_no").first()
-        raise MalformedRecordError(
-            f"Malformed records in {path}: {malformed}. The first is record {first.line_no} of {first.file_name} "
-            f"({first.verdict}). Set them aside with a rejects path or with quarantine-upload-records."
-        )
+    _require_well_formed(spark, path, len(header), single_line)
     reader = spark.read.options(header=True, multiLine=not single_line, enforceSchema=not usable, **DIALECT)
     # Only the order of the ids within a split is used, and that is the same in every attempt of a task.
     order = "struct(input_file_name(), input_file_block_start(), monotonically_increasing_id())"
@@ -80,6 +74,20 @@ def write_csv(frame: DataFrame, path: str) -> None:
     writer.csv(files.require_replaceable(frame.sparkSession, path), mode="overwrite")
 
 
+def _judged(spark: SparkSession, path: str, width: int, single_line: bool) -> DataFrame:
+    return derive(numbered(scan_records(spark, [path], single_line)), verdict=fault("line", width))
+
+
+def _require_well_formed(spark: SparkSession, path: str, width: int, single_line: bool) -> None:
+    """One quick scan counts the malformed records. Only if there are any are the records numbered."""
+    if count := scan_records(spark, [path], single_line, width).where(f"{fault('line', width)} IS NOT NULL").count():
+        first = _judged(spark, path, width, single_line).dropna().orderBy("file_name", "line_no").first()
+        raise MalformedRecordError(
+            f"Malformed records in {path}: {count}. The first is record {first.line_no} of {first.file_name} "
+            f"({first.verdict}). Set them aside with a rejects path or with quarantine-upload-records."
+        )
+
+
 def _below_header(records: DataFrame, header: Sequence[str]) -> DataFrame:
     filled = records.where("line != ''")
     firsts = summarize(filled, "file_name", header_line="min(line_no)", line="min_by(line, line_no)")

@@ -9,7 +9,7 @@ import uuid
 from collections.abc import Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from leadsieve.errors import InputError
 from leadsieve.functions.csv_fields import LINE_BREAK, swallows_lines
@@ -28,21 +28,19 @@ DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhite
 MAX_FIELDS = 1 << 22
 
 
-def scan_records(spark: SparkSession, paths: Sequence[str], single_line: bool = False, **options: str) -> DataFrame:
-    """(file_name, split, at, line) per record, headers included. ``at`` counts up within a split of a file.
+def scan_records(
+    spark: SparkSession, paths: Sequence[str], single_line: bool = False, width: int = 0, pattern: str = "*"
+) -> DataFrame:
+    """(file_name, split, at, line) per record of the files that match ``pattern``. ``at`` counts up within a split.
 
-    Lines that a stray quote has run together are parted again, so that only its own line is malformed.
+    Lines that a stray quote has run together are parted again, so that only its own line is malformed. Giving the
+    header's ``width`` makes the scan three times as fast, but a record with more fields may then lose their text.
     """
-    reader = spark.read.options(**options)
+    reader = spark.read.options(pathGlobFilter=pattern)
     if single_line:
         scanned, line = reader.text(list(paths)), "value"
     else:
-        # The reader hands over the text of each record that does not fit its schema, and none fits this one.
-        never = uuid.uuid4().hex
-        unfit = {"dateFormat": f"'{never}'", "nullValue": never, "enableDateTimeParsingFallback": False}
-        reader = reader.options(multiLine=True, maxColumns=MAX_FIELDS, columnNameOfCorruptRecord="text", **DIALECT)
-        parsed = reader.options(**unfit).csv(list(paths), "never date, text string")
-        scanned = parsed.where("coalesce(string(never), text) != ''")
+        scanned = _record_texts(reader, paths, width)
         line = f"explode(IF({swallows_lines('text')}, array_remove(split(text, r'{LINE_BREAK}'), ''), array(text)))"
     name = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
     records = project(scanned, file_name=name, split="_metadata.file_block_start", line=line)
@@ -67,7 +65,7 @@ def read_records(spark: SparkSession, path: str, single_line: bool = False) -> D
     """The :func:`numbered` records of a CSV file or of those in a folder. Line 0, which is null, lists every file."""
     prefix = uuid.uuid4().hex
     paths = list(filter(None, [files.require(spark, path), files.visible_copies(spark, path, CSV_FILES, prefix)]))
-    scanned = scan_records(spark, paths, single_line, pathGlobFilter=CSV_FILES if files.is_folder(spark, path) else "*")
+    scanned = scan_records(spark, paths, single_line, pattern=CSV_FILES if files.is_folder(spark, path) else "*")
     listing = [(unquote(uri.rpartition("/")[2]), 0, None) for uri in scanned.inputFiles()]
     listed = numbered(scanned).union(local_table(spark, listing, "file_name string, line_no bigint, line string"))
     return derive(listed, file_name=f"replace(file_name, '{prefix}', '')")
@@ -82,3 +80,15 @@ def write_records(records: DataFrame, folder: str) -> None:
     ordered = keyed.repartition("file").sortWithinPartitions("file", "line_no").select("file", "line")
     ordered.write.partitionBy("file").mode("overwrite").text(files.require_replaceable(spark, folder))
     files.name_partitions(spark, folder, {f"file={key}": name for key, name in names.items()})
+
+
+def _record_texts(reader: DataFrameReader, paths: Sequence[str], width: int) -> DataFrame:
+    """The CSV reader hands over the text of each record that does not fit its schema.
+
+    So after ``width`` fields the schema asks for one more, a date in a format that nothing has.
+    """
+    never, skipped = uuid.uuid4().hex, "".join(f"field_{place} string, " for place in range(width))
+    reader = reader.options(dateFormat=f"'{never}'", nullValue=never, enableDateTimeParsingFallback=False)
+    reader = reader.options(multiLine=True, columnPruning=False, maxColumns=MAX_FIELDS, **DIALECT)
+    parsed = reader.csv(list(paths), f"{skipped}never date, text string", columnNameOfCorruptRecord="text")
+    return derive(parsed, text=f"coalesce(text, string(never), repeat(',', {width}))")

@@ -136,6 +136,7 @@ def test_records_keep_their_text_whatever_ends_their_lines(spark, tmp_path, line
     texts = random_texts(400)
     records = ["a,b", *(as_record(pair) for pair in zip(texts, reversed(texts)))]
     records[100:100] = [as_record(["longer than a split\n" * 60]), 'a 5" screen,b', " ", '"Big" Co', "2024-01-01", '""']
+    records += [",".join([field] * width) for field in ("", "2024-01-01") for width in (2, 3, 256)]
     contents = {"50% + more.csv": records, "cut off.CSV": ["a,b", '1,"never closed', *["next"] * 100], "empty.csv": []}
     for name, lines in contents.items():
         (tmp_path / name).write_bytes("".join(line + line_end for line in lines).encode())
