@@ -4,9 +4,15 @@ Trust is the personalised PageRank of the trusted seeds: good sites rarely link
 and Pedersen, "Combating Web Spam with TrustRank", 2004). Distrust is that of the blocked seeds on the reversed links,
 so it falls on the hosts that link to bad ones and never on those that bad ones link to (Krishnan and Raj, "Web Spam
 Detection with Anti-Trust Rank", 2006). One pass over the edges advances both.
+
+The edges are stored once, as lists of bounded length in a table that is bucketed by host. A pass brings the hosts'
+scores to those lists, so the edges themselves never move again.
 """
 
 import math
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -16,9 +22,15 @@ from leadsieve.functions.expressions import derive, literal, one_row_each, proje
 from leadsieve.functions.numeric import ratio, total
 from leadsieve.operators.lookups import lookup
 from leadsieve.runtime import spill, spill_measured
+from leadsieve.sources.files import temporary_folder
 
 SCORES = ("trust", "distrust")
 
+# The neighbours of a much-linked host are dealt into lists of about this length, which lie in different buckets.
+NEIGHBOURS_PER_LIST = 10_000
+NEIGHBOURS_PER_BUCKET = 2_000_000
+MAX_BUCKETS = 100_000
+
 
 @dataclass(frozen=True)
 class Propagation:
@@ -49,10 +61,11 @@ def propagate(edges: DataFrame, seeds: DataFrame, propagation: Propagation = Pro
     links = edges.select("source", "target").where("source != target").distinct()
     arcs = spill(links.selectExpr(one_row_each([forwards, backwards])))
     hosts, sums = _stored(_seeded_hosts(arcs, seeds))
-    for _ in range(propagation.sufficient_passes):
-        hosts, sums = _stored(_advanced(hosts, sums, arcs, propagation.damping))
-        if all(sums[f"{score}_moved"] <= propagation.tolerance * sums[f"{score}_seed"] for score in SCORES):
-            break
+    with _neighbour_lists(arcs, hosts) as neighbours:
+        for _ in range(propagation.sufficient_passes):
+            hosts, sums = _stored(_advanced(hosts, sums, neighbours, propagation.damping))
+            if all(sums[f"{score}_moved"] <= propagation.tolerance * sums[f"{score}_seed"] for score in SCORES):
+                break
     return hosts.select("host", *SCORES)
 
 
@@ -69,17 +82,40 @@ def _seeded_hosts(arcs: DataFrame, seeds: DataFrame) -> DataFrame:
     return derive(described, **start)
 
 
+def _list_count() -> str:
+    return f"((trust_takers + distrust_takers) div {NEIGHBOURS_PER_LIST} + 1)"
+
+
+@contextmanager
+def _neighbour_lists(arcs: DataFrame, hosts: DataFrame) -> Iterator[DataFrame]:
+    """(host, list, takers). Only the catalog knows of buckets, so the table has a name there until the block ends."""
+    spark, name = arcs.sparkSession, f"host_links_{uuid.uuid4().hex}"
+    crowded = project(hosts, "host", lists=_list_count()).where("lists > 1")
+    dealt = derive(lookup(arcs, crowded, ["host"], ["taker"]), list="pmod(xxhash64(taker), coalesce(lists, 1))")
+    buckets = min(arcs.count() // NEIGHBOURS_PER_BUCKET + 1, MAX_BUCKETS)
+    takers = "collect_list(struct(taker, forwards))"
+    lists = summarize(dealt.repartition(buckets, "host", "list"), "host", "list", takers=takers)
+    with temporary_folder(spark, "links") as folder:
+        lists.write.bucketBy(buckets, "host", "list").saveAsTable(name, "parquet", path=f"{folder}/{name}")
+        try:
+            yield spark.table(name)
+        finally:
+            spark.sql(f"DROP TABLE {name}")
+
+
 def _stored(hosts: DataFrame) -> tuple[DataFrame, dict[str, float]]:
     sums = {f"{score}_{part}": total(f"{score}_{part}") for score in SCORES for part in ("seed", "moved")}
     passed = {f"{score}_passed": total(f"IF({score}_takers > 0, {score}, 0)") for score in SCORES}
     return spill_measured(hosts, **sums, **passed)
 
 
-def _advanced(hosts: DataFrame, sums: dict[str, float], arcs: DataFrame, damping: float) -> DataFrame:
-    """One pass. The arcs of a much-linked host are spread by the lookup, and what it takes is added up per task."""
-    shares = project(hosts, "host", **{score: ratio(score, f"{score}_takers") for score in SCORES})
+def _advanced(hosts: DataFrame, sums: dict[str, float], neighbours: DataFrame, damping: float) -> DataFrame:
+    """One pass. What a much-linked host takes is added up in every task before it is shuffled."""
+    shares = {score: ratio(score, f"{score}_takers") for score in SCORES}
+    giving = derive(hosts.where("trust + distrust > 0"), list=f"explode(sequence(0, {_list_count()} - 1))")
+    offers = neighbours.join(project(giving, "host", "list", **shares), ["host", "list"])
     flows = project(
-        lookup(arcs, shares, ["host"], ["taker"]),
+        offers.selectExpr(*SCORES, "inline(takers)"),
         host="taker",
         trust_taken="IF(forwards, trust, 0)",
         distrust_taken="IF(forwards, 0, distrust)",

@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from leadsieve.errors import InputError
-from leadsieve.llm import jobs
+from leadsieve.llm import jobs, link_graph
 from leadsieve.llm.link_graph import Propagation, propagate
 from leadsieve.llm.url_filter import Standing, judge_urls, page_links, rule_table
 from leadsieve.sources.tables import local_table
@@ -47,7 +47,8 @@ def test_job_follows_the_longest_rule_and_runs_no_python(spark, medium_dir):
     assert [row[:5] for row in rows_of(judged)] == sorted(expected)
 
 
-def test_scores_solve_the_pagerank_equations_around_a_much_linked_host(spark):
+def test_scores_solve_the_pagerank_equations_around_a_much_linked_host(spark, monkeypatch):
+    monkeypatch.setattr(link_graph, "NEIGHBOURS_PER_LIST", 4)
     chance = random.Random(1)
     edges = [(chance.randrange(25), chance.choice([0, *chance.sample(range(30), 2)])) for _ in range(120)]
     trust, distrust = np.eye(32)[[1, 2, 31]].sum(axis=0), 3 * np.eye(32)[28]
@@ -58,6 +59,17 @@ def test_scores_solve_the_pagerank_equations_around_a_much_linked_host(spark):
     assert found[1] == pytest.approx(exact_pagerank([edge[::-1] for edge in edges], distrust, 0.7), abs=2e-4)
 
 
+def test_a_pass_shuffles_scores_and_what_hosts_take_but_not_the_links(spark, monkeypatch):
+    plans, stored = [], link_graph._stored
+    monkeypatch.setattr(link_graph, "_stored", lambda hosts: plans.append(final_plan(hosts)) or stored(hosts))
+    monkeypatch.setattr(link_graph, "NEIGHBOURS_PER_BUCKET", 50)
+    links = spark.range(100).selectExpr("id AS source", "id % 3 AS target")
+    with session_options(spark, AS_IF_LARGE):
+        propagate(links, spark.sql("SELECT 7L AS host, 1 AS trust, 0 AS distrust"), Propagation(0.1, 0.5))
+    assert "Bucketed: true" in plans[-1] and plans[-1].count("Exchange") == 2
+    assert not [table for table in spark.catalog.listTables() if table.name.startswith("host_links")]
+
+
 def test_hosts_without_a_rule_are_judged_by_the_company_they_keep(spark):
     links = {
         "good": ["friend", "paper"], "friend": [], "paper": ["elsewhere.spam", "friend"],
