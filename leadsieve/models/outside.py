@@ -66,8 +66,9 @@ class OutsideModel:
         PipelineModel(self._stages).save(f"{path}/{OWN_COPY}")
 
     def predict(self, rows: DataFrame, row_key: Sequence[str] = (LEAD_ID,)) -> DataFrame:
-        """Add ``probability`` to a stored table with a unique ``row_key``."""
-        return rows.drop("probability").join(self.probabilities(rows, row_key), list(row_key))
+        """Add ``probability``. The table's own columns stay as they are."""
+        whole = derive(rows.drop("probability"), _row="struct(*)")
+        return self.probabilities(whole, ["_row"]).select("_row.*", "probability")
 
     def probabilities(self, rows: DataFrame, row_key: Sequence[str]) -> DataFrame:
         """A stored table of ``row_key`` and each row's ``probability`` of label 1. The model may read any column.

@@ -1,4 +1,4 @@
-"""Bringing the date and time columns of raw CRM tables into the one form that all other jobs read."""
+"""Bringing the date and time columns of raw tables and foreign lists into the one form that all other jobs read."""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from leadsieve.errors import InputError
 from leadsieve.functions.date_formats import ISO_CLOCK, ISO_DATE, UTC, DateFormat, read_clock, read_date
 from leadsieve.functions.expressions import derive, first_match, literal, project, summarize
+from leadsieve.functions.schema import present
 from leadsieve.operators.cleaning import union_all
 from leadsieve.operators.long_form import slot_name, stack_texts
 from leadsieve.sources.schemas import Entity, Kind
@@ -88,3 +89,10 @@ class DateStandard:
     def _reading(self, text: str, kind: Kind) -> str:
         formats = self.formats[kind]
         return read_clock(text, formats, self.zone) if kind is Kind.CLOCK else read_date(text, formats)
+
+
+def with_standard_dates(rows: DataFrame, columns: Sequence[str], formats: Sequence[str | DateFormat]) -> DataFrame:
+    """Rewrite those of the date ``columns`` that a list has. A value that fits none of the formats stays as it is."""
+    parsed = list(map(DateFormat.of, formats))
+    dates = present(rows, columns if parsed else ())
+    return derive(rows, **{name: f"coalesce({read_date(name, parsed)}.standard_value, {name})" for name in dates})

@@ -5,7 +5,7 @@ a row per file says where each column stands, and every record is parsed by whic
 the column names leave the cluster.
 """
 
-from collections.abc import Collection, Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -17,6 +17,7 @@ from leadsieve.functions.expressions import call, derive, first_match, literal,
 from leadsieve.functions.parsing import null_if_missing
 from leadsieve.functions.schema import with_absent_as_null
 from leadsieve.operators.activity import task_rollup
+from leadsieve.operators.dates import with_standard_dates
 from leadsieve.operators.headers import UNKNOWN_ROLE, canonical_name_sql, distinct_names
 from leadsieve.operators.lookups import lookup, lookup_all
 from leadsieve.operators.ordering import first_per_group, top_per_group
@@ -43,6 +44,7 @@ CLOSED_STATUS_PARTS = ("closed", "won", "done", "complete")
 
 TASK_KEYS = (LEAD_ID, "who_id")
 TASK_DETAILS = ("status", "is_closed", "priority", "created_date", "activity_date")
+SCORED_DATES = ("created_date", "activity_date", *TASK_DATES)
 USER_DETAILS = ("owner_role", "owner_department", "owner_is_active", "owner_hire_date")
 
 # Per role, the possible keys of the primary table and of that role's table. On each side the first present is used.
@@ -60,10 +62,13 @@ MAX_COLUMNS = 10_000
 
 
 class UploadBundle:
-    """The files of one upload. ``roles`` corrects the role of files, by name, where the name misleads."""
+    """The files of one upload. ``roles`` corrects the role of files, by name, where the name misleads.
 
-    def __init__(self, records: DataFrame, roles: Mapping[str, str] | None = None):
-        self._records = records
+    ``date_formats`` are those, besides ``YYYY-MM-DD``, in which the files may give the dates of tasks.
+    """
+
+    def __init__(self, records: DataFrame, roles: Mapping[str, str] | None = None, date_formats: Sequence[str] = ()):
+        self._records, self._date_formats = records, date_formats
         self._files = checkpoint(describe_files(records, roles or {}))
 
     def intake_summary(self) -> DataFrame:
@@ -124,7 +129,8 @@ class UploadBundle:
         texts = derive(parsed, **{slot: f"get(_fields, {slot})" for slot in places})
         names = distinct_names(slots, RECORD_KEY)
         values = {names[name]: call("coalesce", map(null_if_missing, own)) for name, own in slots.items()}
-        return end_generated_code(project(texts, *RECORD_KEY, **values))
+        stacked = end_generated_code(project(texts, *RECORD_KEY, **values))
+        return with_standard_dates(stacked, SCORED_DATES, self._date_formats)
 
     def task_rollup(self) -> DataFrame:
         """The task rollup of all task files; empty if none of them names a lead."""

@@ -14,6 +14,7 @@ from leadsieve.functions.schema import present, require_columns, with_absent_as_
 from leadsieve.models.outside import OutsideModel
 from leadsieve.models.selection import Model, load_model
 from leadsieve.operators import scorecards, views
+from leadsieve.operators.dates import with_standard_dates
 from leadsieve.operators.features import complete_features, model_inputs
 from leadsieve.operators.headers import canonicalize_columns
 from leadsieve.operators.lead_directory import MATCH_KEY, LeadDirectory
@@ -73,15 +74,17 @@ def score_lead_file(
     model_path: str | None = None,
     single_line: bool = False,
     rejects_path: str | None = None,
+    date_formats: Sequence[str] = (),
 ) -> DataFrame:
     """Turn any lead-like CSV file into a ranked list with score, next action and reasons, and export it if asked.
 
     ``single_line`` declares that no field holds a line break, so that many tasks can read the file. A malformed record
-    is an error, unless ``rejects_path`` says where to set such records aside.
+    is an error, unless ``rejects_path`` says where to set such records aside. ``date_formats``, such as
+    ``us=MM/dd/yyyy``, are tried on the dates of the last tasks.
     """
     model = load_model(spark, model_path) if model_path else None
     rows = spread_if_small(_read_lead_file(spark, input_path, single_line, rejects_path), FILE_ORDER)
-    ranked = rank_wide_list(rows, [FILE_ORDER], model).drop(FILE_ORDER)
+    ranked = rank_wide_list(with_standard_dates(rows, TASK_DATES, date_formats), [FILE_ORDER], model).drop(FILE_ORDER)
     return export_ranked(ranked, output_path) if output_path else ranked
 
 

@@ -4,7 +4,7 @@
 ``single_line`` declares that no field of those files holds a line break, so that many tasks can read each.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,10 +39,14 @@ REPORTED_ADDITIONS = {
 
 
 def open_bundle(
-    spark: SparkSession, bundle_dir: str, roles: Mapping[str, str] | None = None, single_line: bool = False
+    spark: SparkSession,
+    bundle_dir: str,
+    roles: Mapping[str, str] | None = None,
+    single_line: bool = False,
+    date_formats: Sequence[str] = (),
 ) -> UploadBundle:
     """The bundle in a folder. ``roles`` corrects the role of files whose names mislead."""
-    return UploadBundle(_records(spark, bundle_dir, single_line), roles)
+    return UploadBundle(_records(spark, bundle_dir, single_line), roles, date_formats)
 
 
 def upload_intake_summary(spark: SparkSession, bundle_dir: str, single_line: bool = False) -> DataFrame:
@@ -123,14 +127,21 @@ def score_upload_bundle(
     model_path: str | None = None,
     roles: Mapping[str, str] | None = None,
     single_line: bool = False,
+    repair: bool = False,
+    date_formats: Sequence[str] = (),
 ) -> DataFrame:
     """Join, rank and explain an upload; export all columns and return the main ones.
 
-    The intake summary, which lists the files that were skipped, is written even if nothing can be scored.
+    The intake summary, which lists the files that were skipped, is written even if nothing can be scored. With
+    ``repair``, malformed records are first quarantined, so that their files need not be skipped. ``date_formats``,
+    such as ``us=MM/dd/yyyy``, are tried on the dates of tasks.
     """
     outputs = Outputs(spark, output_dir)
     model = load_model(spark, model_path) if model_path else None
-    bundle = open_bundle(spark, bundle_dir, roles, single_line)
+    if repair:
+        quarantine_upload_records(spark, bundle_dir, outputs.folder, single_line, roles=roles)
+        bundle_dir = outputs.path("repaired")
+    bundle = open_bundle(spark, bundle_dir, roles, single_line, date_formats)
     report_intake = partial(outputs.report, "intake_summary", bundle.intake_summary())
     _, rows = concurrently(spark, [report_intake, bundle.scoring_input])
     ranked = export_ranked(rank_wide_list(rows, RECORD_KEY, model), outputs.path("ranked_leads"))

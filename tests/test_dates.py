@@ -2,7 +2,7 @@ import pytest
 
 from leadsieve.errors import InputError
 from leadsieve.operators.dates import DateStandard
-from leadsieve.plans import exports, quality
+from leadsieve.plans import exports, lead_lists, quality, uploads
 from leadsieve.sources.crm import read_raw
 from leadsieve.sources.schemas import EVENTS
 from tests.support import raw_table, read_report, rows_of, session_options
@@ -95,3 +95,15 @@ def test_other_jobs_read_the_result_and_standardizing_it_again_changes_nothing(s
     assert rows_of(zoned, "sum(row_count)") == [(starts["zoned"],)]
     with pytest.raises(InputError, match="folder of their own"):
         exports.standardize_crm_dates(spark, once, f"{once}/")
+
+
+def test_lists_and_uploads_take_named_formats_too(spark, tmp_path):
+    (tmp_path / "leads.csv").write_text("id,last_task_created_date\na,2024-03-20\nb,03/14/2024\nc,TBD\n")
+    (tmp_path / "tasks.csv").write_text("lead_id,activity_date\na,2024-03-01\na,03/14/2024\n")
+    scored = lead_lists.score_lead_file(spark, str(tmp_path / "leads.csv"), date_formats=["us=MM/dd/yyyy"])
+    assert rows_of(scored, "lead_id", "string(last_task_created_date)", "days_since_last_task_created") == [
+        ("a", "2024-03-20", 0), ("b", "2024-03-14", 6), ("c", None, 0),
+    ]
+    for formats, latest in (([], "2024-03-01"), (["us=MM/dd/yyyy"], "2024-03-14")):
+        rollup = uploads.open_bundle(spark, str(tmp_path), date_formats=formats).task_rollup()
+        assert rows_of(rollup, "string(last_task_activity_date)") == [(latest,)]

@@ -50,7 +50,11 @@ def test_every_record_is_either_delivered_or_set_aside(spark, upload, tmp_path):
     for bundle in ("repaired", "repaired_files"):
         summary = uploads.upload_intake_summary(spark, str(tmp_path / bundle))
         assert rows_of(summary, "state", "row_count") == [("usable", 2), ("usable", 3)]
-    assert rows_of(uploads.score_upload_bundle(spark, str(tmp_path / "repaired")), "lead_id") == list(zip("13567"))
+
+
+def test_a_broken_record_no_longer_keeps_its_file_from_being_scored(spark, upload, tmp_path):
+    scored = uploads.score_upload_bundle(spark, str(upload), str(tmp_path), repair=True)
+    assert rows_of(scored, "lead_id") == list(zip("13567")) and len(read_report(tmp_path / "quarantine")) == 3
 
 
 def test_a_second_run_replaces_the_outputs_but_never_the_upload(spark, upload, tmp_path):
