@@ -61,8 +61,8 @@ class Tiling:
     shortest_quote: int = 2
 
     def __post_init__(self) -> None:
-        if not 1 <= self.shortest_quote <= self.shortest_tile or not 0 < self.coverage <= 1:
-            raise InputError("A quote needs a word and a tile no fewer, and the coverage must be above 0 and at most 1")
+        if min(self.shortest_tile, self.shortest_quote) < 1 or not 0 < self.coverage <= 1:
+            raise InputError("Tiles and quotes need at least one word, and the coverage must be above 0 and at most 1")
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, tiling: Tiling = Tiling()) -> DataFrame:
@@ -154,7 +154,8 @@ def _excerpts(batch: pa.RecordBatch, widths: Sequence[int], tiling: Tiling, seed
     for column, width in enumerate(widths):
         seeds[:, column] = ngram_hashes(tokens, width).values
         places, bits = _filter_bits(seeds[:, column], len(seed_filter))
-        counts = np.repeat((tokens.lengths == width) | (width >= tiling.shortest_quote), tokens.lengths)
+        is_quotable = width >= min(tiling.shortest_quote, tiling.shortest_tile)
+        counts = np.repeat((tokens.lengths == width) | is_quotable, tokens.lengths)
         hits = np.flatnonzero((seed_filter[places] & bits == bits) & (left >= width) & counts)
         is_hit[hits, column] = inside[hits[:, None] + np.arange(width)] = True
     kept = inside | np.roll(inside, 1)
