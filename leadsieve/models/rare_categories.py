@@ -1,57 +1,88 @@
-"""Whether the rare categories of a feature, such as individual owners, say anything about conversion.
+"""What the rare categories of a feature, such as individual owners, say about conversion.
 
 Each alone has too few leads to tell. Together they do: by chance, Pearson's chi-squared sum over their conversion
-rates is about their number. At twice that, half of the differences between them are real, which is where a model that
-takes those differences at face value begins to gain more than it loses.
+rates is about their number. A feature that clearly exceeds that is given to trees as one number, the lift of each
+lead's category, by which a single split can part many categories at once.
+
+The lifts are cross-fitted. A training lead gets the lift that the other folds show, so its own label never reaches
+its inputs, and trees can trust the number no more than it deserves. Splitting on the bare categories would let every
+node choose its own grouping of them, most of which fits noise.
 """
 
+from collections.abc import Sequence
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 
-from leadsieve.columns import LABEL
-from leadsieve.functions.expressions import derive, literal, project, summarize
+from leadsieve.columns import LABEL, LEAD_ID
+from leadsieve.functions.expressions import call, derive, literal, project, record, summarize
+from leadsieve.functions.numeric import constant_array, total
 from leadsieve.models.training_set import TrainingSet
 from leadsieve.operators.long_form import slot_name, stack_texts
 from leadsieve.operators.ordering import top_per_group
 
-# Rates must vary this many times as much as by chance, and by so many standard errors more.
-SPREAD_RATIO, SPREAD_ERRORS = 2, 4
+# The chi-squared sum must exceed its mean by so many standard errors.
+SPREAD_ERRORS = 4
 
-# A feature has codes for so many of its most frequent categories. All others count as the commonest.
-MAX_CODES = 1000
+FOLDS = 5
+FOLD = f"int(pmod(xxhash64('fold', {LEAD_ID}), {FOLDS}))"
 
+# A lift is shrunk as if its category had so many more leads, all average.
+SMOOTHING_LEADS = 50
 
-def rare_category_effects(training: TrainingSet, rare_below: int) -> DataFrame:
-    """Per categorical feature with values: its categories, those with fewer leads than given, and their test."""
-    tested = _tested(_rates(training), training, rare_below)
-    feature = slot_name(training.preprocessing.features.categories)
-    return project(derive(tested, feature=feature), "feature", *tested.columns[1:])
+# A model holds the lifts of so many of a feature's most frequent categories. All others have none.
+MAX_LIFTS = 10_000
 
 
-def telling_categories(training: TrainingSet, rare_below: int) -> dict[str, list[str]]:
-    """The categories that deserve a code, by feature. The commonest needs none, since it stands for all the rest."""
-    frequent = top_per_group(_rates(training), ["slot"], "n DESC, value", MAX_CODES, "place")
-    tested = _tested(frequent, training, rare_below, coded="sort_array(collect_list(value) FILTER (WHERE place > 1))")
-    names = training.preprocessing.features.categories
-    return {names[slot]: coded for slot, coded in sorted(tested.where("is_telling").select("slot", "coded").collect())}
+class Lifts(NamedTuple):
+    """How far each category's conversion rate lies above the overall one: without each fold, and then with all."""
 
+    categories: Sequence[str]
+    values: Sequence[Sequence[float]]
 
-def _rates(training: TrainingSet) -> DataFrame:
-    stacked = stack_texts(training.rows, training.preprocessing.features.categories, LABEL)
-    return summarize(stacked.where("value IS NOT NULL"), "slot", "value", n="count(*)", rate=f"avg({LABEL})")
+    def of(self, place: str, is_training: bool) -> str:
+        """SQL for the lift of the category at ``place``, or 0 beyond the last."""
+        table = constant_array([repr(lift) for own in self.values for lift in own], "double")
+        return f"coalesce(get({table}, int({place}) * {FOLDS + 1} + {FOLD if is_training else FOLDS}), 0D)"
 
 
-def _tested(rates: DataFrame, training: TrainingSet, rare_below: int, **more: str) -> DataFrame:
-    """Categories that could not fill two groups of ``rare_below`` leads between them are never telling."""
-    overall, is_rare = literal(training.positives / training.size), f"n < {rare_below}"
+def rare_category_effects(training: TrainingSet, rare_below: int) -> DataFrame:
+    """Per categorical feature with values: its categories, those with fewer leads than given, and their test.
+
+    Categories that could not fill two groups of ``rare_below`` leads between them are never telling.
+    """
+    names, overall = training.preprocessing.features.categories, literal(training.positives / training.size)
+    rates = _per_category(training, names, rate=f"avg({LABEL})")
     summed = summarize(
-        rates,
-        "slot",
+        derive(rates, feature=slot_name(names), is_rare=f"n < {rare_below}"),
+        "feature",
         category_count="count(*)",
-        rare_count=f"count_if({is_rare})",
-        rare_leads=f"sum(IF({is_rare}, n, 0))",
-        chi_squared=f"sum(IF({is_rare}, n * pow(rate - {overall}, 2), 0)) / {overall} / (1 - {overall})",
-        **more,
+        rare_count="count_if(is_rare)",
+        rare_leads="sum(IF(is_rare, n, 0))",
+        chi_squared=f"sum(IF(is_rare, n * pow(rate - {overall}, 2), 0)) / {overall} / (1 - {overall})",
     )
-    needed = f"greatest({SPREAD_RATIO} * rare_count, rare_count + {SPREAD_ERRORS} * sqrt(2 * rare_count))"
-    is_telling = f"rare_leads >= {2 * rare_below} AND chi_squared > {needed}"
+    is_telling = f"rare_leads >= {2 * rare_below} AND chi_squared > rare_count + {SPREAD_ERRORS} * sqrt(2 * rare_count)"
     return derive(summed, spread_ratio="try_divide(chi_squared, rare_count)", is_telling=is_telling)
+
+
+def telling_lifts(training: TrainingSet, rare_below: int) -> dict[str, Lifts]:
+    """The lifts of each feature whose rare categories pass the test of :func:`rare_category_effects`."""
+    names = sorted(row.feature for row in rare_category_effects(training, rare_below).where("is_telling").collect())
+    if not names:
+        return {}
+    labels = [f"IF(_fold = {fold}, NULL, {LABEL})" for fold in range(FOLDS + 1)]
+    overall = derive(training.rows, _fold=FOLD).selectExpr(*(f"coalesce(avg({own}), 0)" for own in labels)).first()
+    lifts = (
+        f"({total(own)} - {literal(rate)} * count({own})) / (count({own}) + {SMOOTHING_LEADS})"
+        for own, rate in zip(labels, overall, strict=True)
+    )
+    measured = _per_category(training, names, lifts=call("array", lifts))
+    held = top_per_group(measured, ["slot"], "n DESC, value", MAX_LIFTS, "place")
+    listed = summarize(held, "slot", entries=f"sort_array(collect_list({record(value='value', lifts='lifts')}))")
+    found = project(listed, "slot", categories="entries.value", lifts="entries.lifts").collect()
+    return {names[slot]: Lifts(*parts) for slot, *parts in sorted(found)}
+
+
+def _per_category(training: TrainingSet, names: Sequence[str], **measures: str) -> DataFrame:
+    stacked = stack_texts(derive(training.rows, _fold=FOLD), names, LABEL, "_fold")
+    return summarize(stacked.where("value IS NOT NULL"), "slot", "value", n="count(*)", **measures)

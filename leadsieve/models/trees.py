@@ -1,9 +1,7 @@
 """Random forests and gradient-boosted trees, fitted by MLlib.
 
-No input depends on any label. A category with enough training leads to fill a leaf has a sparse indicator. Rarer ones,
-such as most owners, can only be split off together, so their feature also enters as a code, which MLlib parts into
-two sets of categories. Such a split has the freedom to fit noise. It is offered only for a feature whose rare
-categories differ in conversion clearly more than chance would make them.
+A category with enough training leads to fill a leaf has a sparse indicator. Rarer ones, such as most owners, can only
+be split off together, by the lifts of :mod:`leadsieve.models.rare_categories`. No input depends on a lead's own label.
 """
 
 import math
@@ -26,7 +24,7 @@ from leadsieve.errors import InputError
 from leadsieve.functions.expressions import call, derive, literal
 from leadsieve.functions.schema import require_columns
 from leadsieve.models.preprocessing import FeatureSet, Fills, category_term, number_term
-from leadsieve.models.rare_categories import telling_categories
+from leadsieve.models.rare_categories import Lifts, telling_lifts
 from leadsieve.models.training_set import BALANCED_WEIGHT, TrainingSet
 from leadsieve.operators.splitting import SEED
 from leadsieve.sources import files
@@ -44,22 +42,18 @@ LEAF_SIZE = 100
 # Boosting passes over its leads once per tree level, so more leads than this are sampled.
 MAX_LEADS = 200_000
 
-# MLlib's default number of bins per input, and its greatest depth.
-BINS = 32
+# The greatest depth that MLlib allows.
 FULL_DEPTH = 30
 
 
 @dataclass(frozen=True)
 class TreeInputs:
-    """How a lead becomes a vector.
-
-    ``indicators`` lists the (slot, value) of each category that has one, and ``codes`` the coded categories by feature.
-    """
+    """How a lead becomes a vector. ``indicators`` lists the (slot, value) of each category that has one."""
 
     features: FeatureSet
     fills: Fills
     indicators: Sequence[tuple[int, str]]
-    codes: Mapping[str, Sequence[str]]
+    lifts: Mapping[str, Lifts]
 
     @classmethod
     def fit(cls, training: TrainingSet, sample: TrainingSet, leaf_size: int) -> "TreeInputs":
@@ -67,18 +61,14 @@ class TreeInputs:
         learned = training.preprocessing
         frequent = learned.categories.where(f"n >= {literal(leaf_size * training.size / sample.size)}")
         indicators = sorted(frequent.select("slot", "value").collect())
-        return cls(learned.features, learned.fills, indicators, telling_categories(sample, leaf_size))
+        return cls(learned.features, learned.fills, indicators, telling_lifts(sample, leaf_size))
 
     @property
     def names(self) -> list[str]:
         categories = (category_term(self.features.categories[slot], value) for slot, value in self.indicators)
-        return [*map(number_term, self.features.numbers), *categories, *(f"cat__{name}" for name in self.codes)]
-
-    @property
-    def bins(self) -> int:
-        return max([BINS, *(len(categories) + 1 for categories in self.codes.values())])
+        return [*map(number_term, self.features.numbers), *categories, *(f"lift__{name}" for name in self.lifts)]
 
-    def apply(self, rows: DataFrame) -> DataFrame:
+    def apply(self, rows: DataFrame, is_training: bool = False) -> DataFrame:
         """Add ``VECTOR``, without a shuffle. The table's own columns keep their gaps."""
         require_columns(rows, self.fills, "The table to be scored")
         values = {name: f"coalesce({name}, {literal(fill)})" for name, fill in self.fills.items()}
@@ -90,10 +80,11 @@ class TreeInputs:
             encoder = CountVectorizerModel.from_vocabulary(known, "_categories", "_indicators")
             encoded = encoder.transform(derive(encoded, _categories=call("array", own))).drop("_categories")
             columns.append("_indicators")
-        for place, (name, categories) in enumerate(self.codes.items()):
-            columns.append(f"_code_{place}")
-            coder = StringIndexerModel.from_labels(list(categories), "_category", columns[-1], handleInvalid="keep")
-            encoded = coder.transform(derive(encoded, _category=values[name])).drop("_category")
+        for number, (name, lifts) in enumerate(self.lifts.items()):
+            columns.append(f"_lift_{number}")
+            places = StringIndexerModel.from_labels(list(lifts.categories), "_category", "_place", handleInvalid="keep")
+            placed = places.transform(derive(encoded, _category=values[name]))
+            encoded = derive(placed, **{columns[-1]: lifts.of("_place", is_training)}).drop("_category", "_place")
         return VectorAssembler(inputCols=columns, outputCol=VECTOR).transform(encoded).drop(*columns)
 
 
@@ -123,7 +114,7 @@ class TreeModel:
             "ensemble": type(self.ensemble).__name__,
             "features": asdict(self.inputs.features),
             "fills": self.inputs.fills,
-            "codes": self.inputs.codes,
+            "lifts": self.inputs.lifts,
         }
         files.write_marker(spark, f"{path}/_model.json", description)
 
@@ -136,7 +127,8 @@ class TreeModel:
         features = FeatureSet(**description["features"])
         indicators = sorted(read_table(spark, path).collect())
         ensemble = ENSEMBLES[description["ensemble"]].load(f"{path}/_ensemble")
-        return cls(TreeInputs(features, description["fills"], indicators, description.get("codes", {})), ensemble)
+        lifts = {name: Lifts(*parts) for name, parts in description.get("lifts", {}).items()}
+        return cls(TreeInputs(features, description["fills"], indicators, lifts), ensemble)
 
 
 @dataclass(frozen=True)
@@ -186,7 +178,8 @@ class Boosting:
     """Gradient-boosted trees on the log loss. ``sample`` is the share of rows per tree and of inputs per split.
 
     ``leaf_size`` and ``max_leads`` are as for :class:`Forest`. The last two settings change only the time of a fit:
-    whether MLlib keeps each lead's node between levels, and after how many trees it stores the predictions so far.
+    whether MLlib keeps each lead's node between levels, which slows shallow trees down, and after how many trees it
+    stores the predictions so far.
     """
 
     trees: int = 300
@@ -218,6 +211,6 @@ def _fit(
 ) -> TreeModel:
     sample = training.at_most(trees.max_leads, trees.seed)
     inputs = TreeInputs.fit(training, sample, trees.leaf_size)
-    vectors = inputs.apply(sample.rows).select(LEAD_ID, LABEL, BALANCED_WEIGHT, VECTOR)
-    estimator.setParams(featuresCol=VECTOR, labelCol=LABEL, minInstancesPerNode=trees.leaf_size, maxBins=inputs.bins)
+    vectors = inputs.apply(sample.rows, is_training=True).select(LEAD_ID, LABEL, BALANCED_WEIGHT, VECTOR)
+    estimator.setParams(featuresCol=VECTOR, labelCol=LABEL, minInstancesPerNode=trees.leaf_size)
     return TreeModel(inputs, estimator.fit(sample.lay_out(vectors, per_task)))

@@ -11,6 +11,6 @@ SELECT feature, count(*) AS category_count, count(*) FILTER (leads < 100) AS rar
        coalesce(sum((converted - expected) ** 2 * (1 / expected + 1 / (leads - expected))) FILTER (leads < 100), 0)
            AS chi_squared,
        chi_squared / nullif(rare_count, 0) AS spread_ratio,
-       rare_leads >= 200 AND spread_ratio > 2 AND chi_squared > rare_count + 4 * sqrt(2 * rare_count) AS is_telling
+       rare_leads >= 200 AND chi_squared > rare_count + 4 * sqrt(2 * rare_count) AS is_telling
 FROM categories
 GROUP BY feature

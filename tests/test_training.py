@@ -10,9 +10,10 @@ from leadsieve.functions.expressions import derive, project
 from leadsieve.models import newton, selection
 from leadsieve.models.logistic import CORE_TERMS, Logistic
 from leadsieve.models.preprocessing import FeatureSet
+from leadsieve.models.rare_categories import FOLD, SMOOTHING_LEADS
 from leadsieve.models.shapley import tree_shapley_values
 from leadsieve.models.training_set import TrainingSet
-from leadsieve.models.trees import VECTOR, Boosting, Forest
+from leadsieve.models.trees import VECTOR, Boosting, Forest, TreeInputs
 from leadsieve.operators.splitting import IS_TEST, IS_TRAIN
 from leadsieve.plans.inputs import split_features
 from tests.exact_models import exact_auc, exact_logistic
@@ -124,14 +125,26 @@ def test_trees_find_an_effect_of_owners_who_are_each_too_rare_for_a_leaf(spark,
         for owner in ([], ["lead_owner_id"])
     )
     for name, model in seeing.items():
-        assert list(model.inputs.codes) == ["lead_owner_id"] and not blind[name].inputs.codes
-        assert selection.top_inputs(spark, model, 1).first().term == "cat__lead_owner_id"
+        assert list(model.inputs.lifts) == ["lead_owner_id"] and not blind[name].inputs.lifts
+        assert selection.top_inputs(spark, model, 1).first().term == "lift__lead_owner_id"
         model.save(spark, str(tmp_path))
         assert area(selection.load_model(spark, str(tmp_path)), test) > area(blind[name], test) + 0.1
     unseen = seeing["forest"].predict(derive(test, lead_owner_id="IF(label = 1, 'new', NULL)")).toPandas()
     assert unseen["probability"].between(0, 1).all()
 
 
+def test_a_training_lead_s_lift_comes_from_the_labels_of_the_other_folds_alone(with_gifted_owners):
+    training = TrainingSet.of(with_gifted_owners.where(IS_TRAIN), FeatureSet(["task_count"], ["lead_owner_id"]))
+    inputs = TreeInputs.fit(training, training, leaf_size=100)
+    for is_training in (True, False):
+        leads = derive(inputs.apply(training.rows, is_training), fold=FOLD).toPandas()
+        for fold, own in leads.groupby("fold"):
+            others = leads[leads["fold"] != fold] if is_training else leads
+            surplus = (others["label"] - others["label"].mean()).groupby(others["lead_owner_id"])
+            expected = own["lead_owner_id"].map(surplus.sum() / (surplus.size() + SMOOTHING_LEADS))
+            assert [vector[-1] for vector in own[VECTOR]] == pytest.approx(list(expected))
+
+
 def test_a_fully_grown_forest_fits_its_training_leads_but_keeps_to_its_nodes(split):
     training = TrainingSet.of(split.where(IS_TRAIN), FeatureSet())
     full = Forest(trees=8, depth=None, leaf_size=1)
@@ -171,9 +184,9 @@ def test_constant_and_empty_features_do_no_harm(spark):
 
 
 @pytest.mark.parametrize("trees", [Forest(trees=3, depth=5), Boosting(trees=3, depth=4)], ids=["forest", "boosted"])
-def test_shapley_values_agree_with_trying_every_order(spark, with_gifted_owners, tmp_path, trees):
-    split = derive(with_gifted_owners, status="IF(status = 'Qualified', status, 'other')")
-    features = FeatureSet(["task_count", "lead_age_days"], ["status", "lead_owner_id"])
+def test_shapley_values_agree_with_trying_every_order(spark, split, tmp_path, trees):
+    split = derive(split, status="IF(status = 'Qualified', status, 'other')")
+    features = FeatureSet(["task_count", "lead_age_days"], ["status"])
     model = trees.fit(TrainingSet.of(split.where(IS_TRAIN), features))
     model.ensemble.save(str(tmp_path / "trees"))
     saved = spark.read.parquet(str(tmp_path / "trees/data")).collect()
@@ -186,21 +199,20 @@ def test_shapley_values_agree_with_trying_every_order(spark, with_gifted_owners,
             return counts[1] / sum(counts) / 3 if is_forest else 2 * weights[tree] * node.prediction
         children = [nodes[tree, node.leftChild], nodes[tree, node.rightChild]]
         if node.split.featureIndex in known:
-            value, left = known[node.split.featureIndex], node.split.leftCategoriesOrThreshold
-            goes_right = value > left[0] if node.split.numCategories < 0 else value not in left
+            goes_right = known[node.split.featureIndex] > node.split.leftCategoriesOrThreshold[0]
             return expected_output(tree, children[goes_right], known)
         covers = [sum(child.impurityStats) if is_forest else child.rawCount for child in children]
         return np.average([expected_output(tree, child, known) for child in children], weights=covers)
 
     weights, leads = model.ensemble.treeWeights, split.where(IS_TEST).orderBy("lead_id").limit(8)
     found = {(row.lead_id, row.term): row for row in tree_shapley_values(model, leads).collect()}
-    assert len(found) == 8 * 5
+    assert len(found) == 8 * 4
     for lead in model.inputs.apply(model.predict(leads)).collect():
-        shares = np.zeros(5)
-        for order in itertools.permutations(range(5)):
-            known = ({slot: float(lead[VECTOR][slot]) for slot in order[:count]} for count in range(6))
+        shares = np.zeros(4)
+        for order in itertools.permutations(range(4)):
+            known = ({slot: float(lead[VECTOR][slot]) for slot in order[:count]} for count in range(5))
             outputs = [sum(expected_output(tree, nodes[tree, 0], each) for tree in range(3)) for each in known]
-            shares[list(order)] += np.diff(outputs) / 120
+            shares[list(order)] += np.diff(outputs) / 24
         own = [found[lead.lead_id, term] for term in model.inputs.names]
         assert [row.shapley_value for row in own] == pytest.approx(shares, abs=1e-12)
         assert own[0].base_value + shares.sum() == pytest.approx(own[0].model_output)
