@@ -43,7 +43,7 @@ class Variants:
     min_length: int = 5
     min_count: int = 3
     form_ratio: float = 2.0
-    section_letters: int = 4_000_000
+    section_letters: int = 1_000_000
 
     def __post_init__(self) -> None:
         if min(self.min_length, self.min_count, self.section_letters) < 1 or self.form_ratio <= 1:
