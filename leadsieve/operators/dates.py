@@ -1,6 +1,6 @@
 """Bringing the date and time columns of raw tables and foreign lists into the one form that all other jobs read."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Container, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import DateTimeException
@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leadsieve.errors import InputError
 from leadsieve.functions.date_formats import ISO_CLOCK, ISO_DATE, UTC, DateFormat, read_clock, read_date
-from leadsieve.functions.expressions import derive, first_match, literal, project, summarize
+from leadsieve.functions.expressions import call, derive, first_match, literal, project, summarize
 from leadsieve.functions.schema import present
 from leadsieve.operators.cleaning import union_all
 from leadsieve.operators.long_form import slot_name, stack_texts
@@ -53,7 +53,7 @@ class DateStandard:
 
     def standardize(self, raw: DataFrame, entity: Entity) -> DataFrame:
         """The same rows with each date and time in standard form, or null where no format fits. Nothing is shuffled."""
-        columns = self._columns(entity)
+        columns = self.columns(entity)
         return derive(raw, **{name: f"{self._reading(name, kind)}.standard_value" for name, kind in columns.items()})
 
     def readings(self, tables: Mapping[Entity, DataFrame]) -> DataFrame:
@@ -61,8 +61,7 @@ class DateStandard:
 
         Rows are counted first, so a value is parsed once however many hold it.
         """
-        cells = union_all(self._cells(raw, entity) for entity, raw in tables.items()).where("raw_value IS NOT NULL")
-        counted = summarize(cells, *COLUMN_KEY, "kind", "raw_value", row_count="count(*)")
+        counted = self.value_counts(tables)
         reading = first_match((f"kind = '{kind}'", self._reading("raw_value", kind)) for kind in self.formats)
         return derive(counted, reading=reading).select(*COLUMN_KEY, "raw_value", "reading.*", "row_count")
 
@@ -71,23 +70,34 @@ class DateStandard:
         every_format = [
             (entity.table, column, name, 0)
             for entity in entities
-            for column, kind in self._columns(entity).items()
+            for column, kind in self.columns(entity).items()
             for name in (*(form.name for form in self.formats[kind]), NO_FORMAT)
         ]
         found = readings.select(*COLUMN_KEY, "format_name", "row_count").fillna(NO_FORMAT, "format_name")
         listed = found.union(local_table(readings.sparkSession, every_format, found.schema.toDDL()))
         return summarize(listed, *COLUMN_KEY, "format_name", value_count="sum(row_count)")
 
-    def _columns(self, entity: Entity) -> dict[str, Kind]:
+    def value_counts(self, tables: Mapping[Entity, DataFrame]) -> DataFrame:
+        """The ``row_count`` of each distinct ``raw_value`` in each column, with the column's ``kind``."""
+        cells = union_all(self._cells(raw, entity) for entity, raw in tables.items()).where("raw_value IS NOT NULL")
+        return summarize(cells, *COLUMN_KEY, "kind", "raw_value", row_count="count(*)")
+
+    def all_fits(self, text: str, kind: Kind, among: Container[str] | None = None) -> str:
+        """SQL for the (format_name, standard_value) of every format that fits, or of those that ``among`` names."""
+        formats = (form for form in self.formats[kind] if among is None or form.name in among)
+        return f"array_compact({call('array', (self._reading(text, kind, [form]) for form in formats))})"
+
+    def columns(self, entity: Entity) -> dict[str, Kind]:
+        """The date and clock columns of a table."""
         return {name: kind for name, kind in entity.columns.items() if kind in self.formats}
 
     def _cells(self, raw: DataFrame, entity: Entity) -> DataFrame:
-        names, kinds = zip(*self._columns(entity).items())
+        names, kinds = zip(*self.columns(entity).items())
         described = {"table_name": literal(entity.table), "column_name": slot_name(names), "kind": slot_name(kinds)}
         return project(stack_texts(raw, names), **described, raw_value="value")
 
-    def _reading(self, text: str, kind: Kind) -> str:
-        formats = self.formats[kind]
+    def _reading(self, text: str, kind: Kind, formats: Sequence[DateFormat] = ()) -> str:
+        formats = formats or self.formats[kind]
         return read_clock(text, formats, self.zone) if kind is Kind.CLOCK else read_date(text, formats)
 
 
