@@ -2,20 +2,32 @@
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import compress
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.feature import Binarizer, Bucketizer, ImputerModel, RFormulaModel, StringIndexerModel, VectorAssembler
+from pyspark.ml.feature import (
+    Binarizer,
+    Bucketizer,
+    FeatureHasher,
+    ImputerModel,
+    Interaction,
+    OneHotEncoderModel,
+    RFormulaModel,
+    StringIndexerModel,
+    TargetEncoderModel,
+    VectorAssembler,
+)
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.tuning import CrossValidatorModel, TrainValidationSplitModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadsieve.columns import LEAD_ID
+from leadsieve.columns import CATEGORY_FEATURES, LEAD_ID
 from leadsieve.errors import MissingColumnError, UnusableModelError
 from leadsieve.functions.expressions import derive, project, quoted
-from leadsieve.functions.parsing import TRUE_WORDS, to_number
+from leadsieve.functions.parsing import TRUE_WORDS, to_flag, to_number
 from leadsieve.functions.schema import text_columns
 from leadsieve.runtime import checkpoint_measured
 from leadsieve.sources import files
@@ -30,7 +42,9 @@ INPUT_PARAMETERS = ("inputCol", "inputCols")
 OUTPUT_PARAMETERS = ("outputCol", "outputCols", "rawPredictionCol", "probabilityCol", "predictionCol")
 
 # The stages that need numbers, which a CSV file delivers as text.
-NUMERIC_STAGES = (Binarizer, Bucketizer, ImputerModel, VectorAssembler)
+NUMERIC_STAGES = (
+    Binarizer, Bucketizer, ImputerModel, Interaction, OneHotEncoderModel, TargetEncoderModel, VectorAssembler,
+)
 
 SPARK_ERRORS = (Py4JJavaError, PySparkException)
 
@@ -73,8 +87,8 @@ class OutsideModel:
     def probabilities(self, rows: DataFrame, row_key: Sequence[str]) -> DataFrame:
         """A stored table of ``row_key`` and each row's ``probability`` of label 1. The model may read any column.
 
-        Text that a stage needs as a number is parsed. A column that the model needs and the table lacks is an error,
-        and so is a model that fails on a row, leaves one out or gives it no probability.
+        Text that a stage needs as a number is parsed, with flags as 1 and 0. A column that the model needs and the
+        table lacks is an error, and so is a model that fails on a row, leaves one out or gives it no probability.
         """
         chances = vector_to_array(F.col(quoted(self._stages[-1].getProbabilityCol())))
         try:
@@ -126,8 +140,7 @@ class OutsideModel:
             inputs = [name for name in _columns(stage, INPUT_PARAMETERS) if name != label]
             if absent := [name for name in inputs if name not in rows.columns]:
                 raise MissingColumnError(f"The list lacks the columns {', '.join(absent)}, which the model needs")
-            if isinstance(stage, NUMERIC_STAGES):
-                rows = derive(rows, **{name: to_number(quoted(name)) for name in text_columns(rows) if name in inputs})
+            rows = derive(rows, **{name: _to_input(quoted(name)) for name in _texts_needed_as_numbers(stage, rows)})
             assembled = ("featuresCol", "labelCol") if isinstance(stage, RFormulaModel) else ()
             outputs = set(_columns(stage, OUTPUT_PARAMETERS + assembled)).difference(inputs, [label])
             rows = stage.transform(rows.drop(*outputs))
@@ -144,6 +157,32 @@ def _flattened(stage: Transformer) -> Iterator[Transformer]:
         yield stage
 
 
+def _texts_needed_as_numbers(stage: Transformer, rows: DataFrame) -> list[str]:
+    """A hasher takes both kinds and does not record which it was fitted to, so there the values have to tell."""
+    inputs = _formula_numbers(stage) if isinstance(stage, RFormulaModel) else _columns(stage, INPUT_PARAMETERS)
+    texts = [name for name in text_columns(rows) if name in inputs]
+    if isinstance(stage, FeatureHasher):
+        categories = (*CATEGORY_FEATURES, *_columns(stage, ["categoricalCols"]))
+        return _wholly_numeric(rows, [name for name in texts if name not in categories])
+    return texts if isinstance(stage, (*NUMERIC_STAGES, RFormulaModel)) else []
+
+
+def _formula_numbers(formula: RFormulaModel) -> list[str]:
+    """The columns that a formula uses without indexing them. Its inner stages are not offered to Python."""
+    numeric = {stage.__name__ for stage in NUMERIC_STAGES}
+    stages = (each for each in formula._java_obj.pipelineModel().stages() if each.getClass().getSimpleName() in numeric)
+    return [name for stage in stages for name in stage.getInputCols()]
+
+
+def _wholly_numeric(rows: DataFrame, columns: Sequence[str]) -> list[str]:
+    checks = [f"bool_and({text} IS NULL OR {to_number(text)} IS NOT NULL)" for text in map(quoted, columns)]
+    return list(compress(columns, rows.selectExpr(*checks).first())) if columns else []
+
+
+def _to_input(text: str) -> str:
+    return f"coalesce({to_number(text)}, double({to_flag(text)}))"
+
+
 def _gives_probabilities(stage: Transformer) -> bool:
     return stage.hasParam("probabilityCol") and stage.hasParam("labelCol")
 

@@ -2,7 +2,7 @@ import pytest
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import DecisionTreeClassifier, LinearSVC, LogisticRegression, NaiveBayes
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import OneHotEncoder, RFormula, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, Interaction, OneHotEncoder, RFormula, StringIndexer, VectorAssembler
 from pyspark.ml.tuning import TrainValidationSplit
 
 from leadsieve.errors import MissingColumnError, MissingInputError, UnusableModelError
@@ -69,6 +69,28 @@ def test_a_formula_and_a_tree_predict_the_same_after_being_saved_here(spark, his
         OutsideModel(pipeline).predict(history.drop("budget"))
 
 
+@pytest.mark.parametrize(
+    "encoder",
+    [
+        lambda: RFormula(formula="label ~ status + region + budget + budget:seats + is_partner"),
+        lambda: FeatureHasher(inputCols=["status", "budget", "region"], categoricalCols=["region"], numFeatures=64),
+        lambda: Interaction(inputCols=["budget", "seats"]),
+        lambda: OneHotEncoder(inputCol="seats"),
+        lambda: VectorAssembler(inputCols=["budget", "is_partner"]),
+    ],
+    ids=["formula", "hasher", "interaction", "codes", "flags"],
+)
+def test_numbers_and_flags_that_arrive_as_text_score_as_they_did_in_training(history, encoder):
+    typed = derive(history, seats="int(budget % 4)", region="string(int(budget % 7))", is_partner="budget % 3 = 1")
+    stage = encoder()
+    stage = stage.setOutputCol("features") if stage.hasParam("outputCol") else stage
+    pipeline = Pipeline(stages=[stage, LogisticRegression(regParam=0.1, maxIter=2)]).fit(typed)
+    expected = sorted((row.lead_id, row.probability[1]) for row in pipeline.transform(typed).collect())
+    as_text = derive(typed, **{name: f"string({name})" for name in ("budget", "seats", "is_partner")})
+    assert len({chance for _, chance in expected}) > 1
+    assert rows_of(OutsideModel(pipeline).predict(as_text), "lead_id", "probability") == expected
+
+
 def test_the_winner_of_a_saved_search_is_used(spark, history, tmp_path):
     bayes = NaiveBayes(modelType="gaussian")
     pipeline = Pipeline(stages=[VectorAssembler(inputCols=["budget"], outputCol="features"), bayes])
