@@ -3,6 +3,9 @@
 The rules also seed the link graph. A host whose front page is blocked is a blocked seed. One whose front page is
 allowed, or that has allowing rules and no blocking one, is a trusted seed. All of this is Spark SQL, and rules are
 found by equi-joins, so a list of millions of them costs no more per page than a short one.
+
+Rules see a host as it is written. The graph knows it by its bare name, without user, port or closing dot, so a blocked
+site neither escapes its standing as ``spam.example:8080`` nor splits its links over many spellings.
 """
 
 from collections.abc import Mapping
@@ -22,6 +25,9 @@ ALLOW, BLOCK = "allow", "block"
 
 HOST_AND_PATH = r"://([^/?#]*+)([^?#]*+)"
 
+# An IPv6 address stands in brackets and has colons of its own.
+BEFORE_PORT = r"\A(?:\[[^\]]*+\]|[^:]*+)"
+
 # Comments and scripts are matched only so that the anchors inside them are passed over.
 ANCHOR = r"(?is)<(?:!--.*?(?:-->|\z)|script\b.*?(?:</script|\z)|a(\s[^>]*+))"
 ABSOLUTE_TARGET = r"""(?i)\shref\s*+=\s*+["']?+\s*+(?:https?:)?+(//[^\s"']*+)"""
@@ -78,13 +84,15 @@ def judge_urls(
     rules, depth = _distinct_rules(rules)
     located = {"host": _host("url"), "path": f"coalesce(regexp_extract(url, {literal(HOST_AND_PATH)}, 2), '')"}
     urls = spill(project(pages, "page_id", **located, serial="monotonically_increasing_id()"))
-    links = project(page_links(pages) if links is None else links, source=_host("url"), target=_host("target"))
+    ends = {"source": _bare_name(_host("url")), "target": _bare_name(_host("target"))}
+    links = project(page_links(pages) if links is None else links, **ends)
     edges = spill(links.where("source != '' AND target != ''").distinct())
-    names = urls.select("host").union(edges.selectExpr("explode(array(source, target))")).distinct()
-    hosts = spill(_with_rule_shapes(names, rules, depth))
-    scores = propagate(edges, hosts, standing.propagation)
+    spellings = project(urls, host=f"explode(array(host, {_bare_name('host')}))")
+    names = spellings.union(edges.selectExpr("explode(array(source, target))")).distinct()
+    hosts = spill(derive(_with_rule_shapes(names, rules, depth), name=_bare_name("host")))
+    scores = propagate(edges, hosts.where("host = name"), standing.propagation).withColumnRenamed("host", "name")
     suspicion = f"round(distrust / (trust + distrust + {literal(standing.doubt)}), 9)"
-    known = derive(hosts.select("host", "shapes").join(scores, "host"), suspicion=suspicion)
+    known = derive(hosts.select("host", "name", "shapes").join(scores, "name").drop("name"), suspicion=suspicion)
     judged = _with_longest_rule(lookup(urls, spill(known), ["host"], ["serial"]), rules)
     verdict = f"coalesce(verdict, IF(suspicion > {literal(standing.threshold)}, '{BLOCK}', '{ALLOW}'))"
     judged = derive(judged, rule="IF(verdict IS NULL, NULL, domain || prefix)", verdict=verdict)
@@ -95,6 +103,10 @@ def _host(url: str) -> str:
     return ascii_lower(f"coalesce(regexp_extract({url}, {literal(HOST_AND_PATH)}, 1), '')")
 
 
+def _bare_name(host: str) -> str:
+    return f"trim(TRAILING '.' FROM regexp_extract(substring_index({host}, '@', -1), {literal(BEFORE_PORT)}, 0))"
+
+
 def _distinct_rules(rules: DataFrame) -> tuple[DataFrame, int]:
     """A stored table of (domain, prefix, verdict), and the most labels that a domain has."""
     named = project(rules.where("host != ''"), "verdict", domain=ascii_lower("host"), prefix="coalesce(path, '')")

@@ -86,6 +86,17 @@ def test_hosts_without_a_rule_are_judged_by_the_company_they_keep(spark):
     assert {row.host for row in judged if row.trust} == {"good.test", "friend.test", "paper.test"}
 
 
+def test_a_port_a_user_or_a_closing_dot_does_not_change_a_host_s_standing(spark):
+    spellings = ["spam.test", "spam.test:8080", "spam.test.", "good.test@spam.test", "a:b@spam.test.:"]
+    rows = [(key, f"http://{host}/", None) for key, host in enumerate([*spellings, "spam.test@good.test", "[::2]:80"])]
+    rows += [(7, "http://[::1]:80/", '<a href="http://Spam.test:443/">'), (8, "http://[::1]/", None)]
+    judged = judge_urls(local_table(spark, rows, PAGES), rule_table(spark, {"spam.test/": "block"}), standing=QUICKLY)
+    judged = {row.host: row for row in judged.collect()}
+    assert {host for host, row in judged.items() if row.verdict == "allow"} == {"spam.test@good.test", "[::2]:80"}
+    assert [host for host, row in judged.items() if row.rule] == ["spam.test"]
+    assert len({judged[host].distrust for host in spellings}) == 1 and len(judged) == len(rows)
+
+
 def test_only_links_that_a_page_shows_and_vouches_for_count(spark):
     html = """<A id=x\nHREF = 'HTTP://One.test/a'><a href=//two.test><a href="/to?http://no.test"><abbr href=//no.test>
         <a rel="noopener nofollow" href="https://no.test"><a href=//no.test rel=ugc><a rel=me href="//three.test/ugc">
@@ -105,7 +116,7 @@ def test_odd_rows(spark):
     pages = with_clashing_columns(local_table(spark, rows, PAGES), "host", "path", "rule", "verdict", "serial")
     judged = rows_of(judge_urls(pages, rule_table(spark, rules)))
     assert [row[:4] for row in judged] == [(key, *plain_rule(url, rules)) for key, url, _ in rows[-2:] + rows[:-2]]
-    assert all(row[4] == rules.get(row[3], "block" if row[1].endswith(".net") else "allow") for row in judged)
+    assert all(row[4] == rules.get(row[3], "block" if ".net" in row[1] else "allow") for row in judged)
     assert rows_of(judge_urls(pages.limit(0), rule_table(spark, {}))) == []
     with pytest.raises(InputError, match="net/ is neither"):
         judge_urls(pages, rule_table(spark, {"net/": "deny"}))
