@@ -46,7 +46,9 @@ class Mining:
 def mine_hard_negatives(anchors: DataFrame, rows: DataFrame, mining: Mining = Mining()) -> DataFrame:
     """(anchor_id, positive_id, rank, negative_id, positive_score, negative_score), the best negative ranking 1.
 
-    Both tables have ``vec_id``, an integer ``embedding`` and a ``label`` of one type; other columns are ignored.
+    Both tables have ``vec_id``, an integer ``embedding`` and a ``label``; other columns are ignored. Integer labels of
+    any width are compared by value. Others must have one type on both sides, and are compared by a 64-bit hash.
+
     Higher scores come first, and ties go to the smaller id. A row takes no part if its id, label, vector or a
     component is null. Rows with the same id count once, with the greatest of their vectors, and an anchor never meets
     its own id. Vectors may be of any length; shorter ones are padded with zeros. A positive whose window holds no row,
@@ -55,7 +57,8 @@ def mine_hard_negatives(anchors: DataFrame, rows: DataFrame, mining: Mining = Mi
     """
     if not all(isinstance(table.schema["embedding"].dataType.elementType, IntegralType) for table in (anchors, rows)):
         raise InputError("Exact scores need integer vectors: quantize them first")
-    anchors, rows = (usable_vectors(table, "bigint", label=_label_code("label")) for table in (anchors, rows))
+    label = _label_code(anchors, rows)
+    anchors, rows = (usable_vectors(table, "bigint", label=label) for table in (anchors, rows))
     search, size = partial(_positives, k=mining.positives), mining.block_values
     positives = best_in_blocks(anchors, rows, search, "anchor_id bigint", mining.positives, size)
     lowest = f"bigint(ceil(CAST(score AS decimal(19, 0)) * {mining.percent} / 100))"
@@ -67,8 +70,14 @@ def mine_hard_negatives(anchors: DataFrame, rows: DataFrame, mining: Mining = Mi
     return renamed.select("anchor_id", "positive_id", "rank", "negative_id", "positive_score", "negative_score")
 
 
-def _label_code(label: str) -> str:
-    return f"IF({label} IS NULL, NULL, xxhash64({label}))"
+def _label_code(anchors: DataFrame, rows: DataFrame) -> str:
+    """SQL for a long that stands for the label. A hash depends on the type as well as on the value."""
+    one, other = (table.schema["label"].dataType for table in (anchors, rows))
+    if isinstance(one, IntegralType) and isinstance(other, IntegralType):
+        return "bigint(label)"
+    if one != other:
+        raise InputError(f"Labels of the types {one.simpleString()} and {other.simpleString()} cannot be compared")
+    return "IF(label IS NULL, NULL, xxhash64(label))"
 
 
 class _Labelled:

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from leadsieve.errors import InputError
+from leadsieve.functions.expressions import derive
 from leadsieve.llm import jobs
 from leadsieve.llm.hard_negatives import Mining, mine_hard_negatives
 from leadsieve.llm.residues import DIMENSIONS_AT_ONCE, PRIMES, exact_products, moduli_for, residues
@@ -64,6 +65,14 @@ def test_many_blocks_and_a_third_of_equal_vectors_change_nothing(spark):
     assert rows_of(found) == brute_force(rows, range(40), mining)
 
 
+def test_integer_labels_match_across_widths_and_other_mixed_types_are_refused(spark):
+    rows = local_table(spark, [(0, [1], 7), (1, [10], 7), (2, [9], 8)], "vec_id int, embedding array<int>, label int")
+    anchors = rows.where("vec_id = 0")
+    assert rows_of(mine_hard_negatives(derive(anchors, label="bigint(label)"), rows)) == [(0, 1, 1, 2, 10, 9)]
+    with pytest.raises(InputError, match="string and int"):
+        mine_hard_negatives(derive(anchors, label="string(label)"), rows)
+
+
 def test_both_ends_of_the_window_count_and_odd_rows_take_no_part(spark):
     alike = [(0, [1.0, 0.0], 0), (1, [10.0], 0), (1, [10.0], 0), (2, [], 0), (3, [-5.0], 0)]
     others = [(key, [value], 1) for key, value in enumerate([11.0, 10.0, 8.0, 8.5, 7.9, 0.0, -4.0, -5.0], 10)]
