@@ -5,6 +5,8 @@ opens a field only as its first character, a doubled quote inside stands for one
 quote is kept. All repetitions are possessive: the patterns run in linear time and constant stack.
 """
 
+from leadsieve.functions.expressions import first_match
+
 QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
 FIELD = rf'(?:"{QUOTED_TEXT}"|(?!"))[^,]*+'
 
@@ -12,6 +14,10 @@ FIELD = rf'(?:"{QUOTED_TEXT}"|(?!"))[^,]*+'
 TIDY_FIELD = rf'(?>"{QUOTED_TEXT}"(?=,|\z)|"(?:[^"\r\n]++|"")*+"[^,]*+|(?!")[^,]*+)'
 LINE_BREAK = r"\r\n?|\n"
 
+# The fields up to the first line break that is not between quotes.
+FIELD_ON_LINE = rf'(?:"{QUOTED_TEXT}"|(?!"))[^,\r\n]*+'
+RECORD = rf"{FIELD_ON_LINE}(?:,{FIELD_ON_LINE})*+"
+
 # The faults for which a record cannot be read under its header.
 OPEN_QUOTE, EXTRA_FIELDS = "open_quote", "extra_fields"
 
@@ -49,6 +55,18 @@ def swallows_lines(text: str) -> str:
     return rf"({_has_quote(text)} AND NOT {text} RLIKE r'\A{TIDY_FIELD}(?:,{TIDY_FIELD})*+\z')"
 
 
+def has_bare_line_break(text: str) -> str:
+    """Whether a line break stands outside quotes, so that the text is more than one record."""
+    return rf"((contains({text}, '\n') OR contains({text}, '\r')) AND {text} RLIKE r'\A{RECORD}[\r\n]')"
+
+
+def parted_records(text: str) -> str:
+    """The array of records in a text that a reader has taken for one, misled by a stray quote or by mixed line ends."""
+    records = rf"regexp_extract_all({text}, r'{RECORD}(?![^\r\n])|[^\r\n]++', 0)"
+    cuts = {swallows_lines(text): f"split({text}, r'{LINE_BREAK}')", has_bare_line_break(text): records}
+    return f"array_remove({first_match(cuts.items(), f'array({text})')}, '')"
+
+
 def _has_quote(line: str) -> str:
     return f"""contains({line}, '"')"""
 

@@ -16,7 +16,7 @@ from leadsieve.functions.parsing import null_if_missing
 from leadsieve.operators.lookups import lookup
 from leadsieve.runtime import checkpoint
 from leadsieve.sources import files
-from leadsieve.sources.records import DIALECT, numbered, scan_records
+from leadsieve.sources.records import DIALECT, doubtful_lines, is_regular, numbered, scan_records
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
@@ -39,9 +39,11 @@ def read_text_columns(
 
     So does a record that leaves a quote open or has more fields than the header, unless ``rejects_path`` is given:
     such records are then reported there, as (file_name, line_no, verdict, line), and the others are returned.
-    ``single_line`` declares that no field holds a line break, which lets many tasks read one file. A header with blank
-    or repeated fields cannot name columns; they are then named by position.
+    Many tasks read one file if all lines prove to be whole records, or if ``single_line`` declares that no field holds
+    a line break. A header with blank or repeated fields cannot name columns; they are then named by position.
     """
+    is_proven = not single_line and doubtful_lines(spark, [path], len(header)).isEmpty()
+    single_line = single_line or is_proven
     usable = all(header) and len({name.lower() for name in (*header, FILE_ORDER)}) == len(header) + 1
     names = header if usable else [f"_c{position}" for position in range(len(header))]
     schema = StructType([StructField(name, StringType()) for name in names])
@@ -50,7 +52,9 @@ def read_text_columns(
         rejects = records.where("verdict IS NOT NULL").select("file_name", "line_no", "verdict", "line")
         write_csv(rejects, files.require_apart(spark, rejects_path, path))
         return _parsed(records.where("verdict IS NULL"), schema)
-    _require_well_formed(spark, path, len(header), single_line)
+    if not (is_proven or is_regular(spark, path, len(header), single_line)):
+        records = _require_well_formed(_judged(spark, path, len(header), single_line), path)
+        return _parsed(_below_header(records, header), schema)
     reader = spark.read.options(header=True, multiLine=not single_line, enforceSchema=not usable, **DIALECT)
     # Only the order of the ids within a split is used, and that is the same in every attempt of a task.
     order = "struct(input_file_name(), input_file_block_start(), monotonically_increasing_id())"
@@ -78,14 +82,15 @@ def _judged(spark: SparkSession, path: str, width: int, single_line: bool) -> Da
     return derive(numbered(scan_records(spark, [path], single_line)), verdict=fault("line", width))
 
 
-def _require_well_formed(spark: SparkSession, path: str, width: int, single_line: bool) -> None:
-    """One quick scan counts the malformed records. Only if there are any are the records numbered."""
-    if count := scan_records(spark, [path], single_line, width).where(f"{fault('line', width)} IS NOT NULL").count():
-        first = _judged(spark, path, width, single_line).dropna().orderBy("file_name", "line_no").first()
+def _require_well_formed(records: DataFrame, path: str) -> DataFrame:
+    malformed = records.where("verdict IS NOT NULL")
+    if count := malformed.count():
+        first = malformed.orderBy("file_name", "line_no").first()
         raise MalformedRecordError(
             f"Malformed records in {path}: {count}. The first is record {first.line_no} of {first.file_name} "
             f"({first.verdict}). Set them aside with a rejects path or with quarantine-upload-records."
         )
+    return records
 
 
 def _below_header(records: DataFrame, header: Sequence[str]) -> DataFrame:

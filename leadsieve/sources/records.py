@@ -1,19 +1,20 @@
 """The records of CSV files as unchanged text, whatever their headers and however malformed they are.
 
 Spark's CSV reader finds where records end, at LF, CRLF or CR outside quotes. It has to read such a file from its
-start, in one task. A caller who knows that no field holds a line break says ``single_line``: every text line is then
-a record, and many tasks share one file. The size of a file never decides between the two.
+start, in one task. If every text line is a record, many tasks can share one file. A caller who knows that says
+``single_line``, and otherwise a scan of the lines may prove it. The size of a file never decides between the two.
 """
 
 import uuid
 from collections.abc import Sequence
+from functools import partial
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from leadsieve.errors import InputError
-from leadsieve.functions.csv_fields import LINE_BREAK, swallows_lines
-from leadsieve.functions.expressions import derive, project, summarize
+from leadsieve.functions.csv_fields import fault, has_bare_line_break, leaves_quote_open, parted_records, swallows_lines
+from leadsieve.functions.expressions import call, derive, literals, project, summarize
 from leadsieve.operators.lookups import lookup
 from leadsieve.runtime import checkpoint
 from leadsieve.sources import files
@@ -28,22 +29,49 @@ DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhite
 MAX_FIELDS = 1 << 22
 
 
+def doubtful_lines(spark: SparkSession, paths: Sequence[str], width: int = 0, pattern: str = "*") -> DataFrame:
+    """The text lines that may not be whole records, of at most ``width`` fields if given. Many tasks scan each file.
+
+    A field with a line break leaves a quote open on its first line, so a file without such lines can be split. Blank
+    lines are in doubt too, because Spark's readers do not agree on which of them to skip.
+    """
+    is_broken = f"{fault('value', width)} IS NOT NULL" if width else leaves_quote_open("value")
+    lines = spark.read.options(pathGlobFilter=pattern).text(list(paths))
+    return lines.where(rf"{is_broken} OR value RLIKE r'\A[\x00-\x20]*+\z'")
+
+
+def is_regular(spark: SparkSession, path: str, width: int, single_line: bool = False) -> bool:
+    """Whether Spark's CSV reader gets all records right by itself: none is malformed, and their lines end alike.
+
+    A reader of whole files goes by a file's first line end. Any other kind joins two records or stays in a field.
+    """
+    if single_line:
+        return spark.read.text(path).where(f"{fault('value', width)} IS NOT NULL").isEmpty()
+    last_field = call("coalesce", (f"field_{place}" for place in reversed(range(width))))
+    irregular = (
+        swallows_lines("text"),
+        has_bare_line_break("text"),
+        f"{fault('text', width)} IS NOT NULL",
+        rf"""endswith({last_field}, '\r') AND NOT endswith(text, '\r"')""",
+    )
+    return not _record_texts(spark.read, [path], width).selectExpr(f"count_if({' OR '.join(irregular)})").first()[0]
+
+
 def scan_records(
-    spark: SparkSession, paths: Sequence[str], single_line: bool = False, width: int = 0, pattern: str = "*"
+    spark: SparkSession, paths: Sequence[str], single_line: bool = False, pattern: str = "*", only: str = "true"
 ) -> DataFrame:
     """(file_name, split, at, line) per record of the files that match ``pattern``. ``at`` counts up within a split.
 
-    Lines that a stray quote has run together are parted again, so that only its own line is malformed. Giving the
-    header's ``width`` makes the scan three times as fast, but a record with more fields may then lose their text.
+    Lines that a stray quote has run together are parted again, so that only its own line is malformed. A file may mix
+    its line ends. ``only`` is a condition on ``_metadata``; the files that fail it are not opened.
     """
     reader = spark.read.options(pathGlobFilter=pattern)
     if single_line:
         scanned, line = reader.text(list(paths)), "value"
     else:
-        scanned = _record_texts(reader, paths, width)
-        line = f"explode(IF({swallows_lines('text')}, array_remove(split(text, r'{LINE_BREAK}'), ''), array(text)))"
+        scanned, line = _record_texts(reader, paths), f"explode({parted_records('text')})"
     name = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
-    records = project(scanned, file_name=name, split="_metadata.file_block_start", line=line)
+    records = project(scanned.where(only), file_name=name, split="_metadata.file_block_start", line=line)
     # Only differences within a split are used, and those are the same in every attempt of a task.
     return derive(records, at="monotonically_increasing_id()")
 
@@ -62,10 +90,13 @@ def numbered(scanned: DataFrame) -> DataFrame:
 
 
 def read_records(spark: SparkSession, path: str, single_line: bool = False) -> DataFrame:
-    """The :func:`numbered` records of a CSV file or of those in a folder. Line 0, which is null, lists every file."""
-    prefix = uuid.uuid4().hex
+    """The :func:`numbered` records of a CSV file or of those in a folder. Line 0, which is null, lists every file.
+
+    Only a file with :func:`doubtful_lines` is read by one task, and under ``single_line`` none is.
+    """
+    prefix, pattern = uuid.uuid4().hex, CSV_FILES if files.is_folder(spark, path) else "*"
     paths = list(filter(None, [files.require(spark, path), files.visible_copies(spark, path, CSV_FILES, prefix)]))
-    scanned = scan_records(spark, paths, single_line, pattern=CSV_FILES if files.is_folder(spark, path) else "*")
+    scanned = scan_records(spark, paths, True, pattern=pattern) if single_line else _scan_by_file(spark, paths, pattern)
     listing = [(unquote(uri.rpartition("/")[2]), 0, None) for uri in scanned.inputFiles()]
     listed = numbered(scanned).union(local_table(spark, listing, "file_name string, line_no bigint, line string"))
     return derive(listed, file_name=f"replace(file_name, '{prefix}', '')")
@@ -82,10 +113,20 @@ def write_records(records: DataFrame, folder: str) -> None:
     files.name_partitions(spark, folder, {f"file={key}": name for key, name in names.items()})
 
 
-def _record_texts(reader: DataFrameReader, paths: Sequence[str], width: int) -> DataFrame:
+def _scan_by_file(spark: SparkSession, paths: Sequence[str], pattern: str) -> DataFrame:
+    scan = partial(scan_records, spark, paths, pattern=pattern)
+    in_doubt = doubtful_lines(spark, paths, pattern=pattern).select("_metadata.file_name").distinct().collect()
+    if not in_doubt:
+        return scan(single_line=True)
+    is_in_doubt = f"_metadata.file_name IN ({literals(name for (name,) in in_doubt)})"
+    return scan(single_line=True, only=f"NOT {is_in_doubt}").union(scan(only=is_in_doubt))
+
+
+def _record_texts(reader: DataFrameReader, paths: Sequence[str], width: int = 0) -> DataFrame:
     """The CSV reader hands over the text of each record that does not fit its schema.
 
-    So after ``width`` fields the schema asks for one more, a date in a format that nothing has.
+    So after ``width`` fields the schema asks for one more, a date in a format that nothing has. Giving the header's
+    width makes the scan three times as fast, but a record with more fields may then lose their text.
     """
     never, skipped = uuid.uuid4().hex, "".join(f"field_{place} string, " for place in range(width))
     reader = reader.options(dateFormat=f"'{never}'", nullValue=never, enableDateTimeParsingFallback=False)

@@ -1,11 +1,13 @@
 import csv
 import io
 import random
+from itertools import cycle
 
 import pytest
 from py4j.protocol import Py4JJavaError
 
 from leadsieve.errors import InputError, MalformedRecordError, MissingColumnError, MissingInputError
+from leadsieve.sources import records as record_source
 from leadsieve.sources.crm import SINGLE_LINE_EXPORTS, read_raw
 from leadsieve.sources.csv_files import FILE_ORDER, read_header, read_text_columns, write_csv
 from leadsieve.sources.records import read_records
@@ -69,18 +71,65 @@ def test_a_malformed_record_is_reported_and_costs_no_other(spark, tmp_path, sing
     assert read_report(rejects) == [{"file_name": "leads.csv", "line_no": "3", "verdict": verdict, "line": broken}]
 
 
-def test_many_tasks_read_one_file_in_order_only_if_it_is_declared_single_line(spark, tmp_path):
-    rows = [(str(number), f'"{number}", a') for number in range(3000)]
+@pytest.mark.parametrize(
+    ("last", "declared", "is_split"),
+    [(("z", "z"), False, True), (("z", "two\nlines"), False, False), ((), False, False), ((), True, True)],
+    ids=["proven", "line break", "blank line", "declared"],
+)
+def test_many_tasks_read_one_file_in_order_if_each_line_is_a_record(spark, tmp_path, last, declared, is_split):
+    rows = [*((str(number), f'"{number}", a') for number in range(3000)), last]
     with (tmp_path / "one.csv").open("w", newline="") as file:
-        csv.writer(file).writerows([("a", "b"), *rows])
-    (tmp_path / LEADS.export_file).write_text(",".join(LEADS.columns) + "\nx" * 5000)
+        csv.writer(file, lineterminator="\n").writerows([("a", "b"), *rows])
+    with session_options(spark, {"spark.sql.files.maxPartitionBytes": "5000"}):
+        found = read_text_columns(spark, str(tmp_path), ["a", "b"], declared)
+        assert found.rdd.getNumPartitions() > 8 if is_split else found.rdd.getNumPartitions() == 1
+        assert [row[:2] for row in found.orderBy(FILE_ORDER).collect()] == list(filter(None, rows))
+
+
+def test_a_session_can_declare_all_exports_single_line(spark, tmp_path):
+    (tmp_path / LEADS.export_file).write_text(",".join(LEADS.columns) + "\n\nx" * 5000)
     with session_options(spark, {"spark.sql.files.maxPartitionBytes": "5000", SINGLE_LINE_EXPORTS: "true"}):
-        whole, split = (read_text_columns(spark, str(tmp_path / "one.csv"), ["a", "b"], flag) for flag in (False, True))
-        assert whole.rdd.getNumPartitions() == 1 and split.rdd.getNumPartitions() > 8
-        assert [row[:2] for row in split.orderBy(FILE_ORDER).collect()] == rows
         assert read_raw(spark, str(tmp_path), LEADS).rdd.getNumPartitions() > 1
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n", "\r"])
+def test_splitting_a_file_changes_none_of_its_rows(spark, tmp_path, line_end):
+    dice, fields = random.Random(2), ["", " ", "a", '""', '" x, ""y"""', '"Big" Co', 'a 5" screen', "\\", "#", "\té "]
+    lines = ["\ufeffa,b,c", *(",".join(dice.choices(fields, k=dice.randint(2, 3))) for _ in range(500))]
+    for name, more in (("split.csv", []), ("whole.csv", [f'"two{line_end}lines"'])):
+        (tmp_path / name).write_bytes(line_end.join(lines + more).encode())
+    with session_options(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        split, whole = (read_text_columns(spark, f"{tmp_path}/{name}.csv", list("abc")) for name in ("split", "whole"))
+        assert split.rdd.getNumPartitions() > whole.rdd.getNumPartitions() == 1
+        split, whole = ([row[:3] for row in rows.orderBy(FILE_ORDER).collect()] for rows in (split, whole))
+        assert len(split) == 500 and split == whole[:-1]
+        records = rows_of(read_records(spark, str(tmp_path)), "line_no", "line")
+    assert len(records) == 1005 and records[:-1:2] == records[1::2]
+
+
+@pytest.mark.parametrize(
+    "ends", [["\n", "\r\n"], ["\r\n", "\n"], ["\n", "\r", "\r\n\r\n"], ["\r", "\n", "\r\n"]], ids=repr
+)
+def test_mixed_line_ends_neither_join_records_nor_stay_in_their_fields(spark, tmp_path, ends):
+    rows = {"1,x": ("1", "x"), '2,", ""z"""': ("2", ', "z"'), "3": ("3", None), "4,": ("4", None), '5,6"': ("5", '6"')}
+    lines = ["a,b", *list(rows) * len(ends), '7,"two\nlines"']
+    (tmp_path / "mixed.csv").write_bytes("".join(map(str.__add__, lines, cycle(ends))).encode())
+    found = read_text_columns(spark, str(tmp_path), read_header(spark, str(tmp_path))).orderBy(FILE_ORDER).collect()
+    assert [row[:2] for row in found] == [*list(rows.values()) * len(ends), ("7", "two\nlines")]
+    assert rows_of(read_records(spark, str(tmp_path)), "line_no", "line") == list(enumerate([None, *lines]))
+
+
+def test_line_breaks_in_one_file_of_a_bundle_do_not_hold_up_the_others(spark, tmp_path, monkeypatch):
+    scans, numbered = [], record_source.numbered
+    monkeypatch.setattr(record_source, "numbered", lambda scanned: scans.append(scanned) or numbered(scanned))
+    (tmp_path / "notes.csv").write_text("a,b\n" + '1,"two\nlines"\n' * 300)
+    (tmp_path / "tasks.csv").write_text("a,b\n" + '1,"one line"\n' * 300)
+    with session_options(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        assert read_records(spark, str(tmp_path)).dropna().count() == 602
+        splits = scans[0].select("file_name", "split").distinct().groupBy("file_name").count()
+        assert rows_of(splits) == [("notes.csv", 1), ("tasks.csv", 4)]
+
+
 @pytest.mark.parametrize("write", [write_csv, write_table])
 @pytest.mark.parametrize("target", [".", "notes.txt"])
 def test_only_earlier_output_is_replaced(spark, tmp_path, write, target):
