@@ -40,7 +40,8 @@ def test_each_column_settles_the_order_of_day_and_month_for_itself(spark):
 @pytest.mark.parametrize(("witnesses", "reading"), [(3, ("2024-03-04", "inferred")), (2, (None, "ambiguous"))])
 def test_a_stray_value_is_outweighed_but_a_mixed_column_is_not_guessed_at(spark, witnesses, reading):
     found = inferred(spark, odds=3, created_date=["3/4/2024", "25/12/2024", *["3/14/2024"] * witnesses])["created_date"]
-    assert found == {"3/4/2024": reading, "25/12/2024": ("2024-12-25", "certain"), "3/14/2024": ("2024-03-14", "certain")}
+    assert found.pop("3/4/2024") == reading
+    assert found == {"25/12/2024": ("2024-12-25", "certain"), "3/14/2024": ("2024-03-14", "certain")}
 
 
 def test_other_forms_dirt_and_empty_tables(spark):
