@@ -4,9 +4,11 @@ import re
 
 import pytest
 
+from leadsieve.operators.activity import activity_summary
 from leadsieve.plans import accounts, preparation, scoring, uploads, validation
 from leadsieve.plans.inputs import crm_features
-from tests.support import AS_IF_LARGE, final_plan, session_options
+from leadsieve.sources.schemas import EVENTS, TASKS
+from tests.support import AS_IF_LARGE, final_plan, raw_table, rows_of, session_options
 
 
 @pytest.mark.parametrize(
@@ -35,3 +37,11 @@ def test_features_read_no_free_text_or_personal_data(spark, small_dir):
     with session_options(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         read = " ".join(re.findall("ReadSchema: (.*)", final_plan(crm_features(spark, small_dir))))
     assert "who_id" in read and not re.findall("subject|name|email|phone|company", read)
+
+
+def test_distinct_tasks_and_days_are_counted_without_multiplying_the_rows(spark):
+    versions = [("t", "a", "2024-01-01"), ("t", "a", "2024-01-02"), ("t", "b", "soon"), ("u", "a", "2024-01-01")] * 2
+    tasks = raw_table(spark, TASKS, *(dict(zip(("id", "who_id", "created_date"), row)) for row in versions))
+    summary = activity_summary(tasks, raw_table(spark, EVENTS, {"id": "e", "who_id": "c"}))
+    assert "Expand" not in final_plan(summary)
+    assert rows_of(summary, "who_id", "task_count", "active_days") == [("a", 2, 2), ("b", 1, 0), ("c", 0, 0)]
