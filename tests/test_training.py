@@ -84,6 +84,16 @@ def test_several_large_features_are_fitted_from_vectors_as_long_as_the_model(spl
     assert 0 < sum(len(sums) == newton.SLOPES + 1 for sums in passes) < len(model.terms) / 10
 
 
+def test_a_model_of_a_few_hundred_terms_takes_one_pass_per_step(split, monkeypatch):
+    monkeypatch.setattr(newton.LogLoss, "hessian_times", lambda *_: pytest.fail("a step took a further pass"))
+    split = derive(split, city="string(pmod(xxhash64(lead_id), 90))", team="string(pmod(hash(lead_id), 90))")
+    features = FeatureSet(["task_count", "lead_age_days"], ["status", "city", "team"])
+    model = Logistic().fit(TrainingSet.of(split.where(IS_TRAIN), features))
+    rows = split.toPandas()
+    coefficients, _ = exact_logistic(rows, rows["split"] == "train", features)
+    assert {term.term: term.coefficient for term in model.terms} == pytest.approx(coefficients.to_dict(), abs=1e-5)
+
+
 @pytest.mark.parametrize("name", CLASSIFIERS)
 def test_every_model_finds_the_signal_in_held_out_leads(split, models, name):
     test = models[name].predict(split.where(IS_TEST)).toPandas()
