@@ -46,9 +46,9 @@ class MergeTable:
             self._rewrite_from(last, self._first_small_part(last))
         return True
 
-    def read(self) -> DataFrame:
-        """The current rows."""
-        return self._rows(self._last_commit().parts)
+    def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """The current rows. ``narrow`` keeps the rows of some keys, before the parts are combined."""
+        return self._rows(self._last_commit().parts, narrow)
 
     def compact(self) -> None:
         """Rewrite the table as one part, which any Parquet reader can then use as it is."""
@@ -68,10 +68,11 @@ class MergeTable:
     def _rewrite_from(self, last: _Commit, first: int) -> None:
         self._commit(last, parts=[*last.parts[:first], self._write_part(self._rows(last.parts[first:]))])
 
-    def _rows(self, parts: list[str]) -> DataFrame:
+    def _rows(self, parts: list[str], narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         if not parts:
             raise MissingInputError(f"Missing input: nothing has been merged into {self._folder}")
         rows = self._spark.read.parquet(*map(self._part_path, parts))
+        rows = narrow(rows) if narrow else rows
         return rows if len(parts) == 1 else self._combine(rows)
 
     def _part_path(self, part: str) -> str:

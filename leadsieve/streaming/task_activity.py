@@ -3,10 +3,13 @@
 from pyspark.sql import DataFrame
 
 from leadsieve.columns import LEAD_ID
-from leadsieve.functions.expressions import derive, project, summarize
+from leadsieve.errors import InputError
+from leadsieve.functions.expressions import derive, literal, project, summarize
 from leadsieve.functions.parsing import to_date
 from leadsieve.operators.activity import IS_HIGH_PRIORITY, task_rollup
-from leadsieve.streaming.batches import keep_current
+from leadsieve.operators.lookups import narrowed_to
+from leadsieve.sources.merge_table import MergeTable
+from leadsieve.streaming.batches import current_rows, keep_current, latest_per_key, process_available
 
 # A row is late if it was exported more than this many calendar days after its task was created.
 LATE_AFTER_DAYS = 7
@@ -20,29 +23,57 @@ def keep_task_rollup(tasks: DataFrame, folder: str) -> DataFrame:
 
 
 def keep_weekly_owner_activity(tasks: DataFrame, folder: str) -> DataFrame:
-    """Keep the weekly activity of a stream of raw tasks in ``folder``, correcting past weeks, and return it."""
-    return keep_current(weekly_owner_activity(tasks), OWNER_WEEK, folder)
+    """Keep the weekly activity of a stream of raw tasks in ``folder``, correcting past weeks, and return it.
 
+    No row is too late to count, so every task is remembered. That is done in a table, written and read in bulk, since
+    a state store would take several lookups and writes per row. A batch recounts the weeks that it touches.
+    """
+    spark, facts = tasks.sparkSession, task_facts(tasks)
+    totals = weekly_owner_activity(facts)
+    known, weekly = MergeTable(spark, f"{folder}/tasks", _per_task), latest_per_key(totals, OWNER_WEEK, folder)
+    if weekly.live_parts() and not known.live_parts():
+        raise InputError(f"{folder} holds weekly totals without their tasks; build the table again in a new folder")
 
-def weekly_owner_activity(tasks: DataFrame) -> DataFrame:
-    """Per owner and week of creation: distinct tasks, those ever of high priority, and those only exported late.
+    def merge(rows: DataFrame, batch: int) -> None:
+        known.merge(str(batch), _per_task(rows))
+        touched = spark.read.parquet(known.live_parts()[-1]).select(*OWNER_WEEK)
+        # The bound lets the scan skip files of older weeks.
+        earliest = f"date_from_unix_date({literal(touched.selectExpr('unix_date(min(week_start))').first()[0])})"
+        affected = known.read(lambda stored: narrowed_to(stored.where(f"week_start >= {earliest}"), touched))
+        weekly.merge(str(batch), derive(weekly_owner_activity(affected), _batch=f"{batch}L"))
 
-    A stream cannot count distinct values or take a count back. So each row states facts about its task that
-    stay true once they are, each fact is let through once, and late tasks are those not known to be on time.
-    """
+    process_available(facts, folder, merge)
+    return current_rows(weekly, totals)
+
+
+def task_facts(tasks: DataFrame) -> DataFrame:
+    """(id, owner_id, week_start, is_high, is_on_time) per raw row with an owner and a day of creation."""
     dated = derive(tasks, created=to_date("created_date")).where("owner_id IS NOT NULL AND created IS NOT NULL")
-    on_time = f"datediff(date(exported_at), created) <= {LATE_AFTER_DAYS}"
-    facts = project(
+    return project(
         dated,
         "id",
         "owner_id",
         week_start="date_sub(created, weekday(created))",
-        fact=f"explode(array('exists', IF({IS_HIGH_PRIORITY}, 'high', NULL), IF({on_time}, 'on time', NULL)))",
+        is_high=IS_HIGH_PRIORITY,
+        is_on_time=f"datediff(date(exported_at), created) <= {LATE_AFTER_DAYS}",
     )
+
+
+def weekly_owner_activity(facts: DataFrame) -> DataFrame:
+    """Per owner and week of creation: distinct tasks, those ever of high priority, and those only exported late.
+
+    ``facts`` are :func:`task_facts` with one row per task, owner and week.
+    """
     return summarize(
-        facts.where("fact IS NOT NULL").dropDuplicates(),
+        facts,
         *OWNER_WEEK,
-        task_count="count_if(fact = 'exists')",
-        high_priority_task_count="count_if(fact = 'high')",
-        late_task_count="count_if(fact = 'exists') - count_if(fact = 'on time')",
+        task_count="count(*)",
+        high_priority_task_count="count_if(is_high)",
+        late_task_count="count(*) - count_if(is_on_time)",
     )
+
+
+def _per_task(facts: DataFrame) -> DataFrame:
+    """A fact holds if any row states it. Repeats are too few to be worth a hash table before the shuffle."""
+    task = ("id", *OWNER_WEEK)
+    return summarize(facts.repartition(*task), *task, is_high="max(is_high)", is_on_time="max(is_on_time)")

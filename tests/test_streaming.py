@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from leadsieve.errors import MissingInputError
+from leadsieve.errors import InputError, MissingInputError
 from leadsieve.plans.inputs import saved_model
 from leadsieve.plans.sql import statement, with_definitions
 from leadsieve.sources.crm import read_crm, read_raw
@@ -54,6 +54,23 @@ def test_later_rows_correct_past_weeks(spark, tmp_path):
     assert rows_of(table) == [("u", datetime.date(2024, 1, 1), 2, 1, 1), ("u", datetime.date(2024, 1, 8), 1, 0, 0)]
 
 
+def test_a_batch_recounts_only_its_own_weeks_and_needs_no_state_store(spark, tmp_path):
+    days = [[("a", "2024-01-01"), ("b", "2024-01-08")], [("undated", None)], [("a", "2024-01-02"), ("c", "2024-01-03")]]
+    deliveries = [[{"id": key, "owner_id": "u", "created_date": day} for key, day in rows] for rows in days]
+    files = [raw_table(spark, TASKS, *rows) for rows in deliveries]
+    table = run_with_stops(spark, tmp_path, TASKS, files, keep_weekly_owner_activity)
+    assert rows_of(table, "day(week_start)", "task_count", "late_task_count") == [(1, 2, 2), (8, 1, 1)]
+    written = spark.read.parquet(*map(str, (tmp_path / "state/table/parts").iterdir()))
+    assert rows_of(written, "_batch", "day(week_start)") == [(0, 1), (0, 8), (2, 1)]
+    assert not (tmp_path / "state/progress/state").exists()
+
+
+def test_totals_without_their_tasks_are_not_continued(spark, tmp_path):
+    run_with_stops(spark, tmp_path, TASKS, [raw_table(spark, TASKS, {"id": "a", "who_id": "b"})], keep_task_rollup)
+    with pytest.raises(InputError, match="without their tasks"):
+        keep_weekly_owner_activity(arriving(spark, str(tmp_path / "arrivals"), TASKS), str(tmp_path / "state"))
+
+
 def test_leads_scored_on_arrival_get_their_batch_scores(spark, spoiled_dir, tmp_path):
     leads, tasks, users = read_crm(spark, spoiled_dir, LEADS, TASKS, USERS)
     frozen = str(tmp_path / "frozen")
