@@ -25,7 +25,7 @@ from leadsieve.functions.expressions import named, project
 from leadsieve.llm import binary_files, simple8b
 from leadsieve.llm.binary_files import CorruptFileError
 from leadsieve.llm.ragged import Ragged
-from leadsieve.llm.tasks import Columns, map_partitions, shard_count, slices
+from leadsieve.llm.tasks import Columns, kept_for_stage, map_partitions, shard_count, slices
 from leadsieve.llm.tokenizing import worker_encoder
 from leadsieve.operators.lookups import lookup
 from leadsieve.operators.ordering import place
@@ -83,7 +83,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 def _write_file(
     folder: str, definition: Broadcast, special_strings_are_text: bool, end_id: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[Columns]:
-    encoder, documents, total = worker_encoder(definition.value, special_strings_are_text), 0, 0
+    encoder, documents, total = kept_for_stage(worker_encoder, definition.value, special_strings_are_text), 0, 0
     with binary_files.partition_file(folder, SUFFIX) as (name, stream):
         stream.write(MAGIC)
         for batch in slices(batches, "text", SEGMENT_TEXT_BYTES):

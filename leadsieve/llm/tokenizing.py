@@ -6,7 +6,6 @@ are the same as for the whole texts. Any other tokenizer is given the whole text
 """
 
 import os
-from functools import lru_cache
 from itertools import chain, compress, islice
 
 import numpy as np
@@ -83,9 +82,8 @@ class PieceEncoder(TextEncoder):
         return pc.replace_with_mask(found, pc.invert(is_word), of_others.to_binary())
 
 
-@lru_cache(maxsize=1)
 def worker_encoder(definition: str, special_strings_are_text: bool) -> TextEncoder:
-    """One encoder per worker process, so that later tasks profit from the pieces that earlier ones met."""
+    """An encoder for a worker process. Tasks that share it profit from the pieces that earlier ones met."""
     # Spark already runs a task per core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(definition)
