@@ -7,6 +7,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from leadsieve.errors import InputError, MalformedRecordError, MissingColumnError, MissingInputError
+from leadsieve.settings import WHOLE_FILE_BYTES
 from leadsieve.sources import records as record_source
 from leadsieve.sources.crm import SINGLE_LINE_EXPORTS, read_raw
 from leadsieve.sources.csv_files import FILE_ORDER, read_header, read_text_columns, write_csv
@@ -86,6 +87,31 @@ def test_many_tasks_read_one_file_in_order_if_each_line_is_a_record(spark, tmp_p
         assert [row[:2] for row in found.orderBy(FILE_ORDER).collect()] == list(filter(None, rows))
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_many_tasks_read_a_large_file_with_line_breaks_in_its_fields(spark, tmp_path, line_end):
+    texts = ["plain"] * 400 + random_texts(300) + ['looks,like\n\n"a",record\r\n' * 200] + ["plain"] * 400
+    with (tmp_path / "50% + more.csv").open("w", newline="", encoding="utf-8-sig") as file:
+        writer = csv.writer(file, lineterminator=line_end, quoting=csv.QUOTE_NONNUMERIC)
+        writer.writerows([("a", "b"), *enumerate(texts), (), (0,)])
+    whole = read_text_columns(spark, str(tmp_path), ["a", "b"]).orderBy(FILE_ORDER).collect()
+    with session_options(spark, {"spark.sql.files.maxPartitionBytes": "3000", WHOLE_FILE_BYTES.key: "3000"}):
+        found = read_text_columns(spark, str(tmp_path), ["a", "b"])
+        assert found.selectExpr("spark_partition_id()").distinct().count() > 4
+        assert [row[:2] for row in found.orderBy(FILE_ORDER).collect()] == [row[:2] for row in whole]
+    assert len(whole) == len(texts) + 1
+
+
+def test_irregular_quotes_in_a_large_file_are_judged_as_in_a_small_one(spark, tmp_path):
+    # The damage is made up for the test.
+    (tmp_path / "inches.csv").write_text('a,b\n1,5" screen\n2,6" screen\n3,"two\nlines"\n')
+    (tmp_path / "open.csv").write_text('a,b\n1,"x\n2,y\n')
+    with session_options(spark, {WHOLE_FILE_BYTES.key: "0"}):
+        found = read_text_columns(spark, str(tmp_path / "inches.csv"), ["a", "b"])
+        assert rows_of(found, "a", "b") == [("1", '5" screen'), ("2", '6" screen'), ("3", "two\nlines")]
+        with pytest.raises(MalformedRecordError, match="record 2 of open.csv"):
+            read_text_columns(spark, str(tmp_path / "open.csv"), ["a", "b"])
+
+
 def test_a_session_can_declare_all_exports_single_line(spark, tmp_path):
     (tmp_path / LEADS.export_file).write_text(",".join(LEADS.columns) + "\n\nx" * 5000)
     with session_options(spark, {"spark.sql.files.maxPartitionBytes": "5000", SINGLE_LINE_EXPORTS: "true"}):
