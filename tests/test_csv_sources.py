@@ -112,6 +112,14 @@ def test_irregular_quotes_in_a_large_file_are_judged_as_in_a_small_one(spark, tm
             read_text_columns(spark, str(tmp_path / "open.csv"), ["a", "b"])
 
 
+def test_a_large_task_export_with_a_line_break_is_shared_out_and_keeps_its_repeats(spark, tmp_path):
+    (tmp_path / TASKS.export_file).write_text(",".join(TASKS.columns) + '\nt,"two\nlines"' + "\nNA,NA" * 3000)
+    with session_options(spark, {"spark.sql.files.maxPartitionBytes": "5000", WHOLE_FILE_BYTES.key: "5000"}):
+        tasks = read_raw(spark, str(tmp_path), TASKS)
+        assert tasks.selectExpr("spark_partition_id()").distinct().count() > 2
+        assert rows_of(tasks, "id", "subject") == [("NA", None)] * 3000 + [("t", "two\nlines")]
+
+
 def test_a_session_can_declare_all_exports_single_line(spark, tmp_path):
     (tmp_path / LEADS.export_file).write_text(",".join(LEADS.columns) + "\n\nx" * 5000)
     with session_options(spark, {"spark.sql.files.maxPartitionBytes": "5000", SINGLE_LINE_EXPORTS: "true"}):
