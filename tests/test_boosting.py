@@ -69,3 +69,7 @@ def test_one_tree_at_a_time_gives_the_model_of_mllib(training):
     assert found.totalNumNodes == expected.ensemble.totalNumNodes
     assert chances(TreeModel(expected.inputs, found), training) == pytest.approx(chances(expected, training), abs=1e-6)
     assert TreeModel(expected.inputs, found).weights() == pytest.approx(expected.weights(), abs=1e-6)
+
+
+def test_the_indicators_of_a_feature_are_boosted_as_one_column(staggered):
+    assert staggered[0].inputs.columns == [range(1), range(1, 2), range(2, 7)]
