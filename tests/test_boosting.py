@@ -73,3 +73,9 @@ def test_one_tree_at_a_time_gives_the_model_of_mllib(training):
 
 def test_the_indicators_of_a_feature_are_boosted_as_one_column(staggered):
     assert staggered[0].inputs.columns == [range(1), range(1, 2), range(2, 7)]
+
+
+def test_the_sampling_preset_is_staggered_and_repeats_under_its_seed(training):
+    trees = replace(BOOSTED["boosted_depth_5"], trees=3, depth=2)
+    first, again, other = (chances(replace(trees, seed=seed).fit(training), training) for seed in (42, 42, 1))
+    assert trees.trees_at_once > 1 and (first == again).all() and (first != other).any()
