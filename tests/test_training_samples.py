@@ -1,11 +1,13 @@
+from dataclasses import replace
 from hashlib import md5
 
 import pytest
 
 from leadsieve.functions.expressions import project
-from leadsieve.models import training_set
+from leadsieve.models import selection, training_set
 from leadsieve.models.preprocessing import FeatureSet
 from leadsieve.models.training_set import TrainingSet
+from leadsieve.models.trees import Boosting, Forest
 from tests.support import rows_of
 
 
@@ -28,3 +30,22 @@ def test_a_sample_has_the_lowest_hashes_and_is_drawn_once_from_few_leads(spark,
     assert rows_of(sample.rows, "int(lead_id)") == [(key,) for key in sorted(expected)]
     assert training.at_most(100, seed=7) is sample
     assert ranked[0] < 400 and ranked[1:] == [4_000] * falls_short
+
+
+def test_tree_models_of_the_same_leads_share_their_inputs_and_stay_the_same(spark, monkeypatch):
+    layouts, lay_out = [], TrainingSet.lay_out
+    monkeypatch.setattr(TrainingSet, "lay_out", lambda *given: layouts.append(given[-1]) or lay_out(*given))
+    columns = {"label": "int(pmod(hash(id), 400) < id)", "x": "id", "kind": "string(id % 8)"}
+    rows = project(spark.range(0, 400, 1, 2), lead_id="string(id)", **columns)
+    training = TrainingSet.of(rows, FeatureSet(["x"], ["kind"]))
+    classifiers = {
+        "forest": Forest(trees=2, depth=2, leaf_size=10),
+        "stumps": Boosting(trees=2, depth=1, leaf_size=10, trees_at_once=2),
+        "sampled": Boosting(trees=2, depth=2, leaf_size=10, trees_at_once=2, sample=0.8),
+        "coarse": Forest(trees=2, depth=2, leaf_size=60),
+    }
+    forest, stumps, sampled, coarse = selection.fit_all(training, classifiers).values()
+    assert forest.inputs is stumps.inputs is sampled.inputs and len(layouts) == 3
+    assert (len(forest.inputs.indicators), len(coarse.inputs.indicators)) == (8, 0)
+    alone = classifiers["sampled"].fit(replace(training))
+    assert rows_of(sampled.predict(rows)) == rows_of(alone.predict(rows))
