@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 
 from leadsieve.functions.expressions import project
+from leadsieve.models import boosting as boosting_module
 from leadsieve.models.boosting import StaggeredBoosting
 from leadsieve.models.preprocessing import FeatureSet
 from leadsieve.models.selection import BOOSTED, load_model
@@ -79,3 +80,14 @@ def test_the_sampling_preset_is_staggered_and_repeats_under_its_seed(training):
     trees = replace(BOOSTED["boosted_depth_5"], trees=3, depth=2)
     first, again, other = (chances(replace(trees, seed=seed).fit(training), training) for seed in (42, 42, 1))
     assert trees.trees_at_once > 1 and (first == again).all() and (first != other).any()
+
+
+def test_columns_with_few_bins_are_summed_together_without_changing_the_model(training, monkeypatch):
+    formed, bundles = [], boosting_module._bundles
+    monkeypatch.setattr(boosting_module, "_bundles", lambda sizes: formed.append(bundles(sizes)) or formed[-1])
+    trees = replace(BOOSTED["boosted_depth_5"], trees=4, leaf_size=20)
+    together = chances(trees.fit(training), training)
+    monkeypatch.setattr(boosting_module, "BUNDLE_BINS", 1)
+    monkeypatch.setattr(boosting_module, "ROWS_AT_ONCE", 7)
+    assert (chances(trees.fit(training), training) == together).all()
+    assert list(map(len, formed)) == [2, 3]
