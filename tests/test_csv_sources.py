@@ -120,6 +120,22 @@ def test_a_large_task_export_with_a_line_break_is_shared_out_and_keeps_its_repea
         assert rows_of(tasks, "id", "subject") == [("NA", None)] * 3000 + [("t", "two\nlines")]
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_a_large_file_with_inch_marks_and_line_breaks_is_shared_out(spark, tmp_path, monkeypatch, line_end):
+    # The fields are made up for the test.
+    dice, broken = random.Random(3), ['"two\nlines"', '"\n"', '"a\n""b""\n,"', '"long' + '\n""' * 20 + '"']
+    fields = ["", "a", '""', '" x, ""y"""', '"Big" Co', 'a 5" screen', *broken]
+    lines = ["a,b,c", *(",".join(dice.choices(fields, k=3)) for _ in range(400)), *['1,6" nail,2'] * 900]
+    (tmp_path / "tasks.csv").write_bytes(line_end.join(lines).encode())
+    whole = read_text_columns(spark, str(tmp_path), list("abc")).orderBy(FILE_ORDER).collect()
+    monkeypatch.setattr("leadsieve.sources.split_records.LINES_PER_STRETCH", 7, raising=False)
+    with session_options(spark, {"spark.sql.files.maxPartitionBytes": "2000", WHOLE_FILE_BYTES.key: "2000"}):
+        found = read_text_columns(spark, str(tmp_path), list("abc"))
+        assert found.selectExpr("spark_partition_id()").distinct().count() > 2
+        assert [row[:3] for row in found.orderBy(FILE_ORDER).collect()] == [row[:3] for row in whole]
+    assert len(whole) == 1_300
+
+
 def test_a_session_can_declare_all_exports_single_line(spark, tmp_path):
     (tmp_path / LEADS.export_file).write_text(",".join(LEADS.columns) + "\n\nx" * 5000)
     with session_options(spark, {"spark.sql.files.maxPartitionBytes": "5000", SINGLE_LINE_EXPORTS: "true"}):
