@@ -9,10 +9,12 @@ from py4j.protocol import Py4JJavaError
 from leadsieve.errors import InputError, MalformedRecordError, MissingColumnError, MissingInputError
 from leadsieve.settings import WHOLE_FILE_BYTES
 from leadsieve.sources import records as record_source
+from leadsieve.sources import split_records as split_source
 from leadsieve.sources.crm import SINGLE_LINE_EXPORTS, read_raw
 from leadsieve.sources.csv_files import FILE_ORDER, read_header, read_text_columns, write_csv
 from leadsieve.sources.records import read_records
 from leadsieve.sources.schemas import LEADS, ORDERS, TASKS
+from leadsieve.sources.split_records import split_records
 from leadsieve.sources.tables import local_table, write_table
 from tests.spoiled_data import AWKWARD_TEXT
 from tests.support import read_report, rows_of, session_options
@@ -136,6 +138,51 @@ def test_a_large_file_with_inch_marks_and_line_breaks_is_shared_out(spark, tmp_p
     assert len(whole) == 1_300
 
 
+def test_the_lines_of_a_large_file_are_gone_through_three_times_once_they_are_numbered(spark, tmp_path, monkeypatch):
+    passes, numbered = spark.sparkContext.accumulator(0), split_source.numbered
+
+    def count_pass(batches):
+        for batch in batches:
+            passes.add(batch["line_no"].to_pylist().count(1))
+            yield batch
+
+    def watched(*given):
+        lines = numbered(*given)
+        return lines.mapInArrow(count_pass, lines.schema)
+
+    monkeypatch.setattr(split_source, "numbered", watched)
+    (tmp_path / "tasks.csv").write_text('a,b\n1,"two\nlines"' + "\n2,x" * 500)
+    with session_options(spark, {WHOLE_FILE_BYTES.key: "0"}):
+        rows = rows_of(read_text_columns(spark, str(tmp_path), ["a", "b"]), "a", "b")
+    assert rows == [("1", "two\nlines"), *[("2", "x")] * 500]
+    assert passes.value == 3
+
+
+def test_split_files_keep_their_own_line_ends_and_their_empty_short_and_repeated_records(spark, either_size, tmp_path):
+    # The records are made up for the test. The longest has whole blocks of lines without a quote.
+    long = "\n".join(["x,y,z", "", " "] * 200)
+    (tmp_path / "crlf.csv").write_bytes(b'a,"b\r\nc"\r\n1,"p\r\nq"\r\n\r\n,\r\n2\r\n2\r\n')
+    (tmp_path / "lf.csv").write_bytes(f'a,"b\nc"\n3,"p\r\nq"\n4,"{long}"\n5,"r\ns"'.encode())
+    (tmp_path / "no rows.csv").write_bytes(b'a,"b\nc"\n')
+    with session_options(spark, {"spark.sql.files.maxPartitionBytes": "300", WHOLE_FILE_BYTES.key: "0"}):
+        records = rows_of(split_records(spark, str(tmp_path), ["a", "b\nc"]))
+    assert [record[1:] for record in records] == [
+        (3, '1,"p\nq"'), (6, ","), (7, "2"), (8, "2"), (3, '3,"p\r\nq"'), (5, f'4,"{long}"'), (605, '5,"r\ns"'),
+    ]
+
+
+@pytest.mark.parametrize(
+    ("header", "last"),
+    [("b,a", "3,x"), ("a,b", "3,x,y"), ("a,b", " "), ("a,b", "3,x\r4,y"), ("a,b", '3,"x\ny",z'), ("a,b", '3,"x\ny')],
+    ids=["other header", "extra field", "white space", "bare CR", "extra field after a line break", "never closed"],
+)
+def test_one_irregular_record_anywhere_keeps_a_file_from_being_split(spark, tmp_path, header, last):
+    # The damage is made up for the test.
+    (tmp_path / "tasks.csv").write_bytes("\n".join([header, '1,"two\nlines"', *["2,x"] * 300, last]).encode())
+    with session_options(spark, {WHOLE_FILE_BYTES.key: "0"}):
+        assert split_records(spark, str(tmp_path), ["a", "b"]) is None
+
+
 def test_a_session_can_declare_all_exports_single_line(spark, tmp_path):
     (tmp_path / LEADS.export_file).write_text(",".join(LEADS.columns) + "\n\nx" * 5000)
     with session_options(spark, {"spark.sql.files.maxPartitionBytes": "5000", SINGLE_LINE_EXPORTS: "true"}):
