@@ -16,9 +16,10 @@ from leadsieve.columns import (
     SCORECARD,
 )
 from leadsieve.functions.expressions import project, summarize
+from leadsieve.functions.schema import present
 from leadsieve.operators import sales, score_reviews, scorecards, teams, views
 from leadsieve.operators.distributions import percentile_table
-from leadsieve.operators.features import fill_gaps
+from leadsieve.operators.features import FEATURE_INPUTS, fill_gaps, with_features
 from leadsieve.operators.weights import CONTEXT
 from leadsieve.plans.inputs import features_before, stored_features
 from leadsieve.runtime import checkpoint
@@ -35,9 +36,13 @@ def equal_scorecard_table(features: DataFrame) -> DataFrame:
 
 
 def context_scorecard_table(features: DataFrame) -> DataFrame:
-    """The context scorecard as it is stored: features, scores, label."""
+    """The context scorecard of a feature table as it is stored: features, scores, label.
+
+    Ratios, pace and recency follow from a lead's counts and days. They are derived again after the sort, not shuffled.
+    """
     scored = scorecards.context_scores(project(features, LEAD_ID, *FEATURES, CONVERTED))
-    return project(scorecards.with_priority(scored, [LEAD_ID]), LEAD_ID, *FEATURES, *SCORECARD, CONVERTED)
+    ranked = scorecards.with_priority(project(scored, *FEATURE_INPUTS, *present(scored, SCORECARD)), [LEAD_ID])
+    return project(with_features(ranked, signed_task_gaps=True), LEAD_ID, *FEATURES, *SCORECARD, CONVERTED)
 
 
 def context_priorities(features: DataFrame, *kept: str) -> DataFrame:

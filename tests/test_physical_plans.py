@@ -4,10 +4,15 @@ import re
 
 import pytest
 
+from leadsieve.columns import CONVERTED, FEATURES, LEAD_ID, RECENCY_SCORES, SCORECARD, TASK_RATIOS, VELOCITIES
+from leadsieve.operators import scorecards
 from leadsieve.operators.activity import activity_summary
+from leadsieve.operators.features import FEATURE_INPUTS, feature_table
 from leadsieve.plans import accounts, preparation, scoring, uploads, validation
 from leadsieve.plans.inputs import crm_features
+from leadsieve.settings import SINGLE_SORT_ROWS
 from leadsieve.sources.schemas import EVENTS, TASKS
+from leadsieve.sources.tables import local_table
 from tests.support import AS_IF_LARGE, final_plan, raw_table, rows_of, session_options
 
 
@@ -45,3 +50,24 @@ def test_distinct_tasks_and_days_are_counted_without_multiplying_the_rows(spark)
     summary = activity_summary(tasks, raw_table(spark, EVENTS, {"id": "e", "who_id": "c"}))
     assert "Expand" not in final_plan(summary)
     assert rows_of(summary, "who_id", "task_count", "active_days") == [("a", 2, 2), ("b", 1, 0), ("c", 0, 0)]
+
+
+@pytest.mark.parametrize("signed", [False, True], ids=["gaps from zero", "signed gaps"])
+def test_the_stored_scorecard_keeps_its_ratios_without_shuffling_them(spark, signed):
+    leads = [
+        *[("twice", "Open", "Web", "u", "AE", 7, 3, 4, 2, 10, 300, -5, 6, 1)] * 2,
+        ("no tasks", "Open", None, "u", "AE", 0, 0, 0, 0, 0, -1, None, None, 0),
+        ("odd days", None, "Web", None, None, 3, 1, 2, 3, -1, None, 2, -1, None),
+        (None,) * 14,
+    ]
+    kinds = [*["string"] * 5, *["bigint"] * 8, "int"]
+    master = local_table(spark, leads, ", ".join(map(" ".join, zip(FEATURE_INPUTS, kinds, strict=True))))
+    features = feature_table(master, signed_task_gaps=signed)
+    whole_rows = scorecards.with_priority(scorecards.context_scores(features), [LEAD_ID])
+    whole_rows = whole_rows.select(LEAD_ID, *FEATURES, *SCORECARD, CONVERTED)
+    with session_options(spark, {SINGLE_SORT_ROWS.key: "0", "spark.sql.debug.maxToStringFields": "1000"}):
+        table = scoring.context_scorecard_table(features)
+        shuffled = final_plan(table).partition("Exchange hashpartitioning")[2]
+    assert table.dtypes == whole_rows.dtypes and rows_of(table) == rows_of(whole_rows)
+    assert "task_count" in shuffled
+    assert not re.findall("|".join((*TASK_RATIOS, *VELOCITIES, *RECENCY_SCORES, "per_owner_day")), shuffled)
