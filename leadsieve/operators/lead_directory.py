look_up_scored_leads: index a ranked list without sorting it again

Symptom: Indexing a ranked export copied the whole list and then read that copy four times, although the export is already in rank order.
Evidence: On 250,000 leads the lookup read 3,775,498 rows in 63 stages; sorting the copy by rank cost a sampling scan, a second scan and 80 of the 266 MB shuffled.
Fix: The parsed export is written straight into a new directory, with a Bloom filter on rank, and the keys come from the stored rows; an existing directory is still replaced only after the export has been read without fault.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1295 -> 1126 s, shuffle 3.17 -> 1.91 GB, spill 0.00 -> 0.00 GB, read 8.12 -> 5.60 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 252 -> 252 MB; at 6 GB of input CPU 4814 -> 4009 s, shuffle 18.97 -> 11.46 GB, spill 0.00 -> 0.00 GB, read 49.32 -> 34.05 GB, longest task 28 -> 32 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 1287 -> 1104 s, shuffle 3.17 -> 1.92 GB, spill 0.00 -> 0.00 GB, read 8.13 -> 5.61 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 252 -> 252 MB.

@@ -1,7 +1,8 @@
 """Finding leads in a ranked list by who they are: by id, by name or by company.
 
-A stored directory has two Parquet tables. ``keys`` is sorted by search key and has Bloom filters, and ``leads`` is
-sorted by rank. A request is pushed into both scans, so it reads a few row groups however long the list is.
+A stored directory has two Parquet tables with Bloom filters. ``keys`` is sorted by search key, and ``leads`` keeps the
+order of the list, which an export has by rank. A request is pushed into both scans, so it reads a few row groups
+however long the list is.
 """
 
 from dataclasses import dataclass
@@ -22,13 +23,9 @@ NAMES = ("name", "company")
 MATCH_KEY = ("request", "match_no")
 
 # Small row groups let a lookup skip more of a file.
-LEAD_OPTIONS = {"parquet.block.size": str(16 * 1024 * 1024)}
-KEY_OPTIONS = {
-    **LEAD_OPTIONS,
-    "parquet.bloom.filter.enabled#key": "true",
-    "parquet.bloom.filter.adaptive.enabled": "true",
-    "parquet.enable.dictionary#key": "false",
-}
+TABLE_OPTIONS = {"parquet.block.size": str(16 * 1024 * 1024), "parquet.bloom.filter.adaptive.enabled": "true"}
+LEAD_OPTIONS = {**TABLE_OPTIONS, "parquet.bloom.filter.enabled#rank": "true", "parquet.enable.dictionary#rank": "false"}
+KEY_OPTIONS = {**TABLE_OPTIONS, "parquet.bloom.filter.enabled#key": "true", "parquet.enable.dictionary#key": "false"}
 
 # Up to so many wanted values become a filter of the scan; more are joined.
 MAX_PUSHED_VALUES = 1000
@@ -45,7 +42,7 @@ class LeadDirectory:
 
     @classmethod
     def of(cls, ranked: DataFrame) -> "LeadDirectory":
-        """The directory of a stored list with distinct ranks. Until it is saved, a lookup scans all of it."""
+        """The directory of a list with distinct ranks. Until it is saved, a lookup scans all of it, twice."""
         identified = with_absent_as_null(ranked, (LEAD_ID, *NAMES))
         return cls(ranked, project(identified, key=_each_key(LEAD_ID, *NAMES), rank="rank"))
 
@@ -57,9 +54,13 @@ class LeadDirectory:
         return cls(read_table(spark, f"{path}/leads"), read_table(spark, f"{path}/keys"))
 
     def save(self, path: str) -> "LeadDirectory":
-        """Replace the directory at ``path`` and return it. Its marker goes first and comes back last."""
-        keys = write_table(self.keys.orderBy("key", "rank"), f"{path}/keys", KEY_OPTIONS)
-        leads = write_table(self.leads.orderBy("rank"), f"{path}/leads", LEAD_OPTIONS)
+        """Replace the directory at ``path`` and return it. The list is read once; the keys come from its stored rows.
+
+        The marker goes first, when the table of keys is emptied, and comes back last.
+        """
+        write_table(self.keys.limit(0), f"{path}/keys")
+        leads = write_table(self.leads, f"{path}/leads", LEAD_OPTIONS)
+        keys = write_table(LeadDirectory.of(leads).keys.orderBy("key", "rank"), f"{path}/keys", KEY_OPTIONS)
         files.write_marker(leads.sparkSession, f"{path}/{MARKER}", {"columns": leads.columns})
         return LeadDirectory(leads, keys)
 

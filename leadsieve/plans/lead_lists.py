@@ -103,7 +103,11 @@ def score_with_outside_model(
 def index_ranked_list(spark: SparkSession, list_path: str, directory_path: str) -> DataFrame:
     """Store a ranked export as a directory, in which looking a lead up reads only a few row groups."""
     files.require_apart(spark, directory_path, list_path)
-    return LeadDirectory.of(spill(_read_ranked_list(spark, list_path))).save(directory_path).leads
+    ranked = _read_ranked_list(spark, list_path)
+    if files.exists(spark, directory_path):
+        # A faulty export has to fail before an earlier directory is touched.
+        ranked = spill(ranked)
+    return LeadDirectory.of(ranked).save(directory_path).leads
 
 
 def look_up_scored_leads(

@@ -1,10 +1,13 @@
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import NumberFormatException
 
-from leadsieve.errors import MissingInputError
+from leadsieve.columns import FEATURES, RANKING
+from leadsieve.errors import InputError, MissingInputError
 from leadsieve.functions.expressions import project
 from leadsieve.operators import lead_directory, scorecards
 from leadsieve.operators.lead_directory import LeadDirectory
+from leadsieve.plans import lead_lists
 from leadsieve.plans.lead_lists import index_ranked_list, look_up_scored_leads, open_scored_leads
 from leadsieve.plans.uploads import score_upload_bundle
 from leadsieve.sources.tables import local_table
@@ -71,6 +74,46 @@ def test_a_request_is_pushed_into_sorted_tables_with_bloom_filters(spark, tmp_pa
     assert keys == sorted(keys) and all(filters["bloom_filter_length"].to_pylist())
 
 
+def test_a_list_is_saved_in_one_pass_with_its_nulls_and_repeats(spark, tmp_path):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    rows = [(3, "a", None), (1, None, None), (2, "a", "A"), (2, "a", "A"), (None, " ", "b")]
+    ranked = local_table(spark, rows, "rank bigint, lead_id string, name string").coalesce(1)
+    directory = LeadDirectory.of(ranked.mapInArrow(count_rows, ranked.schema)).save(str(tmp_path))
+    assert rows_of(directory.leads) == rows_of(ranked)
+    assert rows_of(directory.keys) == [*[("id:a", 2)] * 2, ("id:a", 3), *[("name:a", 2)] * 2, ("name:b", None)]
+    assert rows_read.value == len(rows)
+    ranks = run_sql(f"FROM parquet_metadata('{tmp_path}/leads/*.parquet') WHERE path_in_schema = 'rank'", str(tmp_path))
+    assert all(ranks["bloom_filter_length"].to_pylist())
+    assert LeadDirectory.of(ranked.limit(0)).save(str(tmp_path)).keys.isEmpty()
+
+
+def test_a_new_directory_needs_no_copy_and_a_faulty_export_spares_an_earlier_one(spark, tmp_path, monkeypatch):
+    export, path, columns = tmp_path / "ranked.csv", str(tmp_path / "directory"), (*FEATURES, *RANKING)
+    export.write_text(",".join(columns) + "\n" + ",".join("1" * len(columns)))
+    with monkeypatch.context() as patch:
+        patch.delattr(lead_lists, "spill")
+        index_ranked_list(spark, str(export), path)
+    # The damage is made up for the test.
+    export.write_text(export.read_text() + "st")
+    with pytest.raises(NumberFormatException):
+        index_ranked_list(spark, str(export), path)
+    assert rows_of(LeadDirectory.load(spark, path).leads, "rank") == [(1,)]
+
+
+def test_a_replacement_that_fails_half_way_is_not_taken_for_a_directory(spark, tmp_path):
+    LeadDirectory.of(spark.sql("SELECT 1L AS rank, 'a' AS lead_id")).save(str(tmp_path))
+    (tmp_path / "leads" / "notes.txt").write_text("keep me")
+    with pytest.raises(InputError, match="not replaced"):
+        LeadDirectory.of(spark.sql("SELECT 1L AS rank, 'b' AS lead_id")).save(str(tmp_path))
+    assert LeadDirectory.load(spark, str(tmp_path)) is None
+
+
 def test_a_company_with_a_third_of_all_leads_and_very_many_requests(spark, either_size):
     ranked = project(spark.range(1, 6001), rank="id", lead_id="string(id)", company="IF(id % 3 = 0, 'Big', NULL)")
     requests = local_table(spark, zip(["big", None, *map(str, range(1, 1501))]), "request string")
