@@ -17,7 +17,7 @@ from leadsieve.sources.schemas import LEADS, ORDERS, TASKS
 from leadsieve.sources.split_records import split_records
 from leadsieve.sources.tables import local_table, write_table
 from tests.spoiled_data import AWKWARD_TEXT
-from tests.support import read_report, rows_of, session_options
+from tests.support import final_plan, read_report, rows_of, session_options
 
 
 def random_texts(count: int) -> list[str]:
@@ -165,7 +165,10 @@ def test_split_files_keep_their_own_line_ends_and_their_empty_short_and_repeated
     (tmp_path / "lf.csv").write_bytes(f'a,"b\nc"\n3,"p\r\nq"\n4,"{long}"\n5,"r\ns"'.encode())
     (tmp_path / "no rows.csv").write_bytes(b'a,"b\nc"\n')
     with session_options(spark, {"spark.sql.files.maxPartitionBytes": "300", WHOLE_FILE_BYTES.key: "0"}):
-        records = rows_of(split_records(spark, str(tmp_path), ["a", "b\nc"]))
+        found = split_records(spark, str(tmp_path), ["a", "b\nc"])
+        # A lambda would be interpreted for every line.
+        assert "lambdafunction" not in final_plan(found)
+        records = rows_of(found)
     assert [record[1:] for record in records] == [
         (3, '1,"p\nq"'), (6, ","), (7, "2"), (8, "2"), (3, '3,"p\r\nq"'), (5, f'4,"{long}"'), (605, '5,"r\ns"'),
     ]
